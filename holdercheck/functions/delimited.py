@@ -28,3 +28,10 @@ def split_fields(line: Column) -> Column:
     """The line's fields, unquoted. Most lines have no quotes and take a plain split."""
     quoted = F.regexp_extract_all(F.concat(F.lit(SEPARATOR), line), F.lit(_FIELD), 1)
     return F.when(line.contains('"'), F.transform(quoted, _unquote)).otherwise(F.split(line, SEPARATOR))
+
+
+def count_fields(line: Column) -> Column:
+    """The size of ``split_fields``, found without building the fields."""
+    separators = F.regexp_replace(F.concat(F.lit(SEPARATOR), line), _FIELD, SEPARATOR)
+    plain = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(SEPARATOR))) + 1
+    return F.when(line.contains('"'), F.length(separators)).otherwise(plain)

@@ -116,4 +116,5 @@ def text_of(fragment: Column) -> Column:
     """The text of some HTML: tags removed, entities decoded and white space squeezed."""
     bare = F.regexp_replace(fragment, f"(?is){_MARKUP}", "")
     pieces = F.regexp_extract_all(bare, F.lit(f"{_ENTITY}|[^&]++|&"), 0)
-    return squeeze(F.array_join(F.transform(pieces, _decode_piece), ""))
+    decoded = F.array_join(F.transform(pieces, _decode_piece), "")
+    return squeeze(F.when(fragment.contains("&"), decoded).when(fragment.contains("<"), bare).otherwise(fragment))

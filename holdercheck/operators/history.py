@@ -45,7 +45,7 @@ def status_periods(attempts: DataFrame) -> DataFrame:
     rows = slice_hot_groups(checks(attempts, "status = 'active' AS active"), STORED_IDS, TIME_ORDER)
     rows = neighbour(rows, STORED_IDS, TIME_ORDER, "active", "was_active")
     rows = rows.withColumn("flips", F.expr("int(coalesce(active <> was_active, false))"))
-    rows = sum_before(rows, STORED_IDS, TIME_ORDER, F.col("flips"), "earlier_flips")
+    rows = sum_before(rows, STORED_IDS, TIME_ORDER, "flips", "earlier_flips")
     rows = neighbour(rows, STORED_IDS, TIME_ORDER, "updated_at", "next_at", following=True)
     periods = rows.groupBy(*STORED_IDS, F.expr("earlier_flips + flips + 1 AS period_no"), "active").agg(
         F.expr("min(updated_at) AS valid_from"),

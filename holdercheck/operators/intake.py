@@ -44,8 +44,7 @@ def plan_intake(lines: DataFrame, imports: DataFrame, headers: Mapping[str, str]
     files = (
         lines.groupBy("filename")
         .agg(F.expr("count(*) AS lines"), F.expr("min_by(line, line_no) AS header"))
-        .withColumn("positions", contacts.column_positions(F.col("header"), headers))
-        .withColumn("loadable", contacts.has_identifiers("positions", headers))
+        .withColumn("loadable", contacts.has_identifiers(contacts.header_names("header"), headers))
     )
     action = f"""CASE WHEN NOT {contacts.IS_CSV} THEN 'ignore'
                       WHEN NOT loadable THEN 'reject'

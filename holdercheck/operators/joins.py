@@ -21,6 +21,14 @@ def broadcast_if_small(keys: DataFrame, count: int) -> DataFrame:
     return F.broadcast(keys) if count <= BROADCAST_ROWS else keys
 
 
+def narrow_to(stored: DataFrame, keys: DataFrame, count: int) -> DataFrame:
+    """Before a join with ``count`` keys, drop the stored rows that cannot match, if the keys are few.
+
+    A small increment then costs one scan of a large table instead of a shuffle of it.
+    """
+    return stored.join(F.broadcast(keys), keys.columns, "left_semi") if count <= BROADCAST_ROWS else stored
+
+
 def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join rows to a computed table that has one row per key. A null key is a key like any other.
 

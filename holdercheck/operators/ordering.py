@@ -77,33 +77,52 @@ def slice_hot_groups(rows: DataFrame, group: Sequence[str], order: Sequence[str]
     return whole.join(hot, list(group), "left_anti").unionByName(sliced)
 
 
-def _carried(rows: DataFrame, group: Sequence[str], summary: Column, carry: Column) -> DataFrame:
-    """The slices that take a value over from their neighbours, with that value as ``_carry``."""
-    slices = rows.where(F.isnotnull(SLICE)).groupBy(*group, SLICE).agg(summary.alias("_summary"))
-    return slices.select(*group, SLICE, carry.alias("_carry")).where("_carry IS NOT NULL")
+def _over(partition: Sequence[str], order: Sequence[str], frame: str = "") -> str:
+    partition_by = f"PARTITION BY {', '.join(partition)}" if partition else ""
+    return f"OVER ({partition_by} ORDER BY {', '.join(order)} {frame})"
 
 
-def sum_before(rows: DataFrame, group: Sequence[str], order: Sequence[str], value: Column, name: str) -> DataFrame:
-    """Add to sliced rows the sum of ``value`` over the earlier rows of their group, 0 for the first."""
-    earlier_slices = Window.partitionBy(*group).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    earlier_rows = Window.partitionBy(*group, SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    carried = _carried(rows, group, F.sum(value), F.sum("_summary").over(earlier_slices))
-    local = rows.withColumn(name, F.sum(value).over(earlier_rows)).join(carried, [*group, SLICE], "left")
-    return local.withColumn(name, F.expr(f"coalesce({name}, 0) + coalesce(_carry, 0)")).drop("_carry")
+def _across_slices(rows: DataFrame, group: Sequence[str], local: str, summary: str, carry: str, result: str) -> DataFrame:
+    """Add one column, given as four pieces of SQL.
+
+    ``local`` is a window within a slice. ``summary`` aggregates a slice, and ``carry`` is a window over those
+    summaries, of which there are few. ``result`` combines ``_local`` and ``_carry``.
+    """
+    key = [*group, SLICE]
+    slices = rows.where(f"{SLICE} IS NOT NULL").groupBy(*key).agg(F.expr(f"{summary} AS _summary"))
+    carried = slices.selectExpr(*key, f"{carry} AS _carry").where("_carry IS NOT NULL")
+    joined = rows.selectExpr("*", f"{local} AS _local").join(carried, key, "left")
+    return joined.selectExpr("* EXCEPT (_local, _carry)", result)
+
+
+def sum_before(rows: DataFrame, group: Sequence[str], order: Sequence[str], value: str, name: str) -> DataFrame:
+    """Add to sliced rows the sum of the SQL ``value`` over the earlier rows of their group, 0 for the first."""
+    earlier = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    return _across_slices(
+        rows,
+        group,
+        local=f"sum({value}) {_over([*group, SLICE], order, earlier)}",
+        summary=f"sum({value})",
+        carry=f"sum(_summary) {_over(group, [SLICE], earlier)}",
+        result=f"nvl(_local, 0) + nvl(_carry, 0) AS {name}",
+    )
 
 
 def neighbour(
     rows: DataFrame, group: Sequence[str], order: Sequence[str], column: str, name: str, following: bool = False
 ) -> DataFrame:
     """Add to sliced rows the never-null ``column`` of the previous, or following, row of their group."""
-    shift, at_edge = (F.lead, F.min_by) if following else (F.lag, F.max_by)
-    slices = Window.partitionBy(*group).orderBy(SLICE)
-    carried = _carried(rows, group, at_edge(column, F.struct(*order)), shift("_summary").over(slices))
-    within = shift(column).over(Window.partitionBy(*group, SLICE).orderBy(*order))
-    local = rows.withColumn(name, within).join(carried, [*group, SLICE], "left")
-    return local.withColumn(name, F.coalesce(name, "_carry")).drop("_carry")
+    shift, at_edge = ("lead", "min_by") if following else ("lag", "max_by")
+    return _across_slices(
+        rows,
+        group,
+        local=f"{shift}({column}) {_over([*group, SLICE], order)}",
+        summary=f"{at_edge}({column}, struct({', '.join(order)}))",
+        carry=f"{shift}(_summary) {_over(group, [SLICE])}",
+        result=f"nvl(_local, _carry) AS {name}",
+    )
 
 
 def close_gaps(rows: DataFrame, group: str, position: str, name: str) -> DataFrame:
     """Number each group's rows from 0 in the order of ``position``, an integer that may have gaps."""
-    return sum_before(slice_by_position(rows, position), [group], [position], F.lit(1), name).drop(SLICE)
+    return sum_before(slice_by_position(rows, position), [group], [position], "1", name).drop(SLICE)

@@ -9,13 +9,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdercheck.functions.dates import moment, second_key
-from holdercheck.operators.joins import broadcast_if_small, flag_members
+from holdercheck.operators.joins import broadcast_if_small, flag_members, narrow_to
 from holdercheck.operators.ordering import first_per_key, number_few, number_rows
+from holdercheck.scratch import materialize_counted
 
 BATCH_SIZE = 2000
 CLAIM_LIFETIME = timedelta(hours=2)
 QUEUE_ORDER = ("updated_at", "id")
 
+# How many batches long the head of the queue is that a claim looks at first.
+HEAD_BATCHES = 4
+
 
 def batch_size(requested: int | None) -> int:
     """The requested size, or the default if it is missing or not positive."""
@@ -44,6 +48,26 @@ def next_batch(queue: DataFrame, size: int | None = None) -> DataFrame:
     return number_few(queue.orderBy(*QUEUE_ORDER).limit(batch_size(size)), QUEUE_ORDER, "pos", start=0)
 
 
+def oldest_claimable(
+    attempts: DataFrame, customers: DataFrame, units: DataFrame, size: int | None = None
+) -> tuple[DataFrame, int]:
+    """The ``next_batch`` of the ``claimable`` attempts, materialized, and its size.
+
+    Nearly every attempt is claimable, so the head of the queue is tried first, which shuffles none of the
+    three tables. Only if that head has too few claimable attempts is the whole queue joined.
+    """
+    size = batch_size(size)
+    pending = attempts.where("status = 'pending'").select(*QUEUE_ORDER, "customer_id", "unit_id", "status")
+    head, head_size = materialize_counted(pending.orderBy(*QUEUE_ORDER).limit(HEAD_BATCHES * size))
+    their_customers = narrow_to(customers, head.selectExpr("customer_id AS id"), head_size)
+    their_units = narrow_to(units, head.selectExpr("unit_id AS id"), head_size)
+    resolved = with_pair(head, broadcast_if_small(their_customers, head_size), broadcast_if_small(their_units, head_size))
+    batch, found = materialize_counted(next_batch(resolved, size))
+    if found == size or head_size < HEAD_BATCHES * size:
+        return batch, found
+    return materialize_counted(next_batch(with_pair(pending, customers, units), size))
+
+
 def plan_batches(
     attempts: DataFrame,
     customers: DataFrame,

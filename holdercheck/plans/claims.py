@@ -14,7 +14,6 @@ from holdercheck.functions.dates import moment
 from holdercheck.operators import queue
 from holdercheck.operators.joins import broadcast_if_small
 from holdercheck.parallel import run_together
-from holdercheck.scratch import materialize_counted
 from holdercheck.sources.batch_files import Exchange, write_batches, write_manifests
 from holdercheck.sources.warehouse import Changes, Tables, Warehouse
 
@@ -34,8 +33,8 @@ def claim_batch(warehouse: Warehouse, now: datetime, size: int | None = None, dr
     """Claim the next batch and export it as a CSV with a manifest. An empty queue writes nothing."""
     tables = warehouse.current()
     if dry_run:
-        records = _next_records(tables, now, size)
-        return Claim(records, records.count())
+        batch = queue.next_batch(queue.claimable(*_queue_tables(tables)), size)
+        return Claim(_as_records(batch, tables, now), batch.count())
     claim, changes = prepare_claim(warehouse, tables, now, size)
     if claim.exchange is not None:
         warehouse.commit(tables, changes)
@@ -47,7 +46,8 @@ def prepare_claim(warehouse: Warehouse, tables: Tables, now: datetime, size: int
 
     The files come first and go to a new folder, so no attempt is ever claimed without them.
     """
-    records, count = materialize_counted(_next_records(tables, now, size))
+    batch, count = queue.oldest_claimable(*_queue_tables(tables), size)
+    records = _as_records(batch, tables, now)
     if count == 0:
         log.info("the queue has nothing to claim")
         return Claim(records, 0), Changes()
@@ -74,9 +74,12 @@ def release_stale_claims(warehouse: Warehouse, now: datetime, lifetime: timedelt
     return released
 
 
-def _next_records(tables: Tables, now: datetime, size: int | None) -> DataFrame:
-    claimable = queue.claimable(tables.open_rows("attempts"), tables["customers"], tables["units"])
-    return queue.next_batch(claimable, size).select(
+def _queue_tables(tables: Tables) -> tuple[DataFrame, DataFrame, DataFrame]:
+    return tables.open_rows("attempts"), tables["customers"], tables["units"]
+
+
+def _as_records(batch: DataFrame, tables: Tables, now: datetime) -> DataFrame:
+    return batch.select(
         F.lit(tables.last_id("batches") + 1).cast("bigint").alias("batch_id"),
         "pos",
         moment(now).alias("claimed_at"),

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdercheck.functions.dates import moment
@@ -16,7 +16,7 @@ from holdercheck.operators.joins import broadcast_if_small, join_summary, union_
 from holdercheck.operators.ordering import number_rows
 from holdercheck.operators.results import RESULT_KEY, UNMATCHED
 from holdercheck.schemas import OPEN, conform
-from holdercheck.scratch import materialize_with
+from holdercheck.scratch import materialize, materialize_with
 from holdercheck.sources.batch_files import read_manifest_records, read_results
 from holdercheck.sources.warehouse import Changes, Tables, Warehouse
 
@@ -24,6 +24,9 @@ log = logging.getLogger(__name__)
 
 CLAIM_ORDER = ("batch_id", "pos")
 
+# The highest batch id in the result log and the archive. Results of later batches cannot be repeats.
+_LAST_BATCH = "last_recorded_batch"
+
 
 @dataclass(frozen=True)
 class Recording:
@@ -78,14 +81,11 @@ def prepare_recording(
     order: Sequence[str] = RESULT_KEY,
 ) -> tuple[Recording, Changes]:
     """The changes of ``apply_results``. New history rows are numbered in ``order``."""
-    results, in_span = _with_batch_span(conform(results, "lookup_results").distinct())
-    records = records.where(in_span)
+    arrival = _Arrival(tables, records, results)
     attempts = tables.open_rows("attempts")
-
-    fresh = results.join(tables["result_log"].where(in_span), list(RESULT_KEY), "left_anti")
-    matched = result_rows.match(fresh, records)
+    matched = result_rows.match(arrival.absent_from("result_log", arrival.results, RESULT_KEY), arrival.records)
     outcomes, counts = materialize_with(
-        union_all([result_rows.correlate(matched, attempts), result_rows.explain_unmatched(matched, records)]),
+        union_all([result_rows.correlate(matched, attempts), result_rows.explain_unmatched(matched, arrival.records)]),
         received=F.count("*"),
         applied=F.expr("count_if(outcome = 'applies')"),
         unmatched=F.expr(f"count_if(outcome IN {UNMATCHED})"),
@@ -106,8 +106,9 @@ def prepare_recording(
         append={
             "attempts": history.where(f"NOT ({OPEN})"),
             "result_log": union_all([applied, outcomes.where("outcome <> 'applies'")]),
-            **_unarchived(tables, records, results, in_span),
+            **arrival.unarchived(),
         },
+        notes=arrival.notes,
     )
     return Recording(outcomes, **counts), changes
 
@@ -115,26 +116,43 @@ def prepare_recording(
 def archive_batches(warehouse: Warehouse, records: DataFrame, results: DataFrame) -> Tables:
     """Keep the manifest and results of every answered batch under the stamp of its latest result."""
     tables = warehouse.current()
-    results, in_span = _with_batch_span(results.distinct())
-    return warehouse.commit(tables, Changes(append=_unarchived(tables, records.where(in_span), results, in_span)))
-
-
-def _with_batch_span(results: DataFrame) -> tuple[DataFrame, Column]:
-    """The results, stored, and a filter on their range of batches, with which scans skip all older ones."""
-    results, span = materialize_with(results, first=F.min("batch_id"), last=F.max("batch_id"))
-    return results, F.col("batch_id").between(span["first"], span["last"])
-
-
-def _unarchived(tables: Tables, records: DataFrame, results: DataFrame, in_span: Column) -> dict[str, DataFrame]:
-    """The rows that the archive lacks. A batch keeps its first stamp, and late results join it there."""
-    stamps = result_rows.batch_stamps(records, results)
-    if "archived_manifests" in tables:
-        earlier = tables["archived_manifests"].where(in_span).selectExpr("batch_id", "batch_ts AS first_ts").distinct()
-        stamps = stamps.join(earlier, "batch_id", "left").selectExpr("batch_id", "nvl(first_ts, batch_ts) AS batch_ts")
-    sources = {"archived_manifests": (records, CLAIM_ORDER), "archived_results": (results, RESULT_KEY)}
-    return {
-        table: join_summary(rows, stamps, ["batch_id"], "inner")
-        .join(tables[table].where(in_span), list(key), "left_anti")
-        .sortWithinPartitions("batch_ts", *key)
-        for table, (rows, key) in sources.items()
-    }
+    arrival = _Arrival(tables, records, results)
+    return warehouse.commit(tables, Changes(append=arrival.unarchived(), notes=arrival.notes))
+
+
+class _Arrival:
+    """Results that have just come in, with the manifest records of their batches. Each is read only once."""
+
+    def __init__(self, tables: Tables, records: DataFrame, results: DataFrame):
+        distinct = conform(results, "lookup_results").distinct()
+        self.results, span = materialize_with(distinct, first=F.min("batch_id"), last=F.max("batch_id"))
+        # Batch ids grow with time, so this range lets scans skip all the older batches.
+        self._in_span = F.col("batch_id").between(span["first"], span["last"])
+        self.records = materialize(records.where(self._in_span))
+
+        last_batch = tables.notes.get(_LAST_BATCH)
+        known = [batch for batch in (last_batch, span["last"]) if batch is not None]
+        self.notes = {_LAST_BATCH: max(known, default=None)}
+        self._all_new = len(known) < 2 or span["first"] > last_batch
+        self._tables = tables
+
+    def absent_from(self, table: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """The rows whose key the stored table does not have."""
+        return rows if self._all_new else rows.join(self._tables[table].where(self._in_span), list(key), "left_anti")
+
+    def unarchived(self) -> dict[str, DataFrame]:
+        """The rows that the archive lacks. A batch keeps its first stamp, and late results join it there."""
+        stamps = result_rows.batch_stamps(self.records, self.results)
+        if not self._all_new:
+            archived = self._tables["archived_manifests"].where(self._in_span).select("batch_id", "batch_ts").distinct()
+            stamps = stamps.join(archived, "batch_id", "left_anti").union(archived)
+        stamps = materialize(stamps)
+
+        def missing(table: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+            stamped = join_summary(self.absent_from(table, rows, key), stamps, ["batch_id"], "inner")
+            return stamped.sortWithinPartitions("batch_ts", *key)
+
+        return {
+            "archived_manifests": missing("archived_manifests", self.records, CLAIM_ORDER),
+            "archived_results": missing("archived_results", self.results, RESULT_KEY),
+        }

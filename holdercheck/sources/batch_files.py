@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from holdercheck import schemas
 from holdercheck.functions.text import BYTE_ORDER_MARK
 from holdercheck.operators.joins import union_all
-from holdercheck.operators.ordering import SLICE, sum_before
+from holdercheck.sources.file_order import PIECE, number_scanned
 from holdercheck.sources.filesystem import Folder, escape_pattern
 
 # The headers of the two CSV formats, with our names for the columns.
@@ -73,42 +73,33 @@ def conform_header(rows: DataFrame, header: Mapping[str, str] = RESULT_HEADER) -
     return rows.toDF(*names).withColumns({name: F.lit("") for name in header.values() if name not in names})
 
 
-def _batch_id(given: int | None) -> Column:
+def _batch_id(given: int | None, file_path: str = "file_path") -> Column:
     if given is not None:
         return F.lit(given).cast("bigint")
-    return F.expr(
-        """coalesce(
-            try_cast(regexp_extract(_metadata.file_path, '/batch_id=(-?[0-9]+)/[^/]+$') AS bigint),
-            raise_error('no batch id was given for ' || _metadata.file_path))"""
-    )
+    from_folder = f"try_cast(regexp_extract({file_path}, '/batch_id=(-?[0-9]+)/[^/]+$') AS bigint)"
+    return F.expr(f"coalesce({from_folder}, raise_error('no batch id was given for ' || {file_path}))")
 
 
-def _scan_csv(
-    spark: SparkSession, paths: Sequence[str], header: Mapping[str, str], batch_id: int | None, encoding: str
+def _read_csv(
+    spark: SparkSession, sources: Sequence[Sequence[str]], header: Mapping[str, str], batch_id: int | None, encoding: str
 ) -> DataFrame:
-    """Rows of files that share one header, each with its file and its place in the scan.
+    """The rows of each batch, numbered from 0 through all of its files.
 
-    A file with another header fails the scan; Spark's default would read its columns by position.
+    The files of one source must share their header. One that does not fails the read, where Spark's
+    default would take its columns by position.
     """
+    if not sources:
+        return schemas.empty_table(spark, "lookup_results").selectExpr("batch_id", "line_no AS row_idx", *header.values())
     reader = spark.read.options(**_CSV_OPTIONS, multiLine=True, enforceSchema=False, recursiveFileLookup=True)
-    rows = conform_header(reader.csv([escape_pattern(path) for path in paths], encoding=encoding), header)
-    file_order = """struct(
-        regexp_replace(_metadata.file_path, '[^/]+$', '') AS folder,
-        length(_metadata.file_name) AS name_length,
-        _metadata.file_name AS name)"""
-    return rows.select(
-        _batch_id(batch_id).alias("batch_id"),
-        F.expr(f"{file_order} AS file"),
-        F.expr("monotonically_increasing_id() AS place"),
-        *(F.expr(f"coalesce({name}, '') AS {name}") for name in header.values()),
-    )
-
-
-def _in_file_order(scans: Sequence[DataFrame], header: Mapping[str, str]) -> DataFrame:
-    """Number the rows of each batch from 0, through all of its files and scan after scan."""
-    rows = union_all(scan.selectExpr("*", f"struct({turn}, file) AS {SLICE}") for turn, scan in enumerate(scans))
-    numbered = sum_before(rows, ["batch_id"], ["place"], F.lit(1), "row_idx")
-    return numbered.select("batch_id", "row_idx", *header.values())
+    scans = [reader.csv([escape_pattern(path) for path in paths], encoding=encoding) for paths in sources]
+    values = [f"coalesce({name}, '') AS {name}" for name in header.values()]
+    rows = union_all(conform_header(scan, header).selectExpr(*PIECE, *values) for scan in scans)
+    if len(rows.inputFiles()) == 1:
+        # Values may span lines, so Spark reads a file in one piece, and a single piece is already in order.
+        numbered = rows.withColumns({"batch_id": _batch_id(batch_id), "row_idx": F.monotonically_increasing_id()})
+        return numbered.select("batch_id", "row_idx", *header.values())
+    is_our_delivery = F.col("file_path").rlike(f"/{_DELIVERY.pattern}/")
+    return number_scanned(rows, "row_idx", "batch_id", _batch_id(batch_id), first_by=[is_our_delivery])
 
 
 def _write_csv(rows: DataFrame, path: str, header: Mapping[str, str], order: str, prefix: str = "") -> None:
@@ -128,7 +119,7 @@ def read_batches(spark: SparkSession, path: str, batch_id: int | None = None) ->
 
     They are read as Latin-1, which accepts any bytes, since operators also edit batches by hand.
     """
-    return _in_file_order([_scan_csv(spark, [path], BATCH_HEADER, batch_id, "ISO-8859-1")], BATCH_HEADER)
+    return _read_csv(spark, [[path]] if Folder(spark, path).names() else [], BATCH_HEADER, batch_id, "ISO-8859-1")
 
 
 def write_results(results: DataFrame, path: str, append: bool = True) -> None:
@@ -162,12 +153,7 @@ def _result_sources(folder: Folder) -> list[list[str]]:
 
 def read_results(spark: SparkSession, path: str, batch_id: int | None = None) -> DataFrame:
     """``batch_id``, ``row_idx`` and the five result columns as text, with '' for every empty value."""
-    sources = _result_sources(Folder(spark, path))
-    if not sources:
-        nothing = schemas.empty_table(spark, "lookup_results")
-        return nothing.selectExpr("batch_id", "line_no AS row_idx", *RESULT_HEADER.values())
-    scans = [_scan_csv(spark, paths, RESULT_HEADER, batch_id, "UTF-8") for paths in sources]
-    return _in_file_order(scans, RESULT_HEADER)
+    return _read_csv(spark, _result_sources(Folder(spark, path)), RESULT_HEADER, batch_id, "UTF-8")
 
 
 def write_manifests(records: DataFrame, path: str, dry_run: bool = False) -> None:
@@ -193,7 +179,7 @@ def read_manifests(spark: SparkSession, path: str, batch_id: int | None = None)
     """One row per manifest, indented or not. A damaged file fails the read instead of matching nothing."""
     reader = spark.read.schema(MANIFEST_SCHEMA).options(multiLine=True, mode="FAILFAST", recursiveFileLookup=True)
     return reader.json(escape_pattern(path)).select(
-        _batch_id(batch_id).alias("batch_id"),
+        _batch_id(batch_id, "_metadata.file_path").alias("batch_id"),
         F.expr("CAST(gerado_em AS timestamp_ntz) AS claimed_at"),
         "total",
         "dry_run",
