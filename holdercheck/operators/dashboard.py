@@ -56,7 +56,11 @@ class Dashboard(NamedTuple):
         }
         return union_all(
             tables[name].selectExpr(
-                f"'{name}' AS report", f"(place - 1) DIV {size} + 1 AS page", f"(place - 1) % {size} + 1 AS place", "label", "qty"
+                f"'{name}' AS report",
+                f"(place - 1) DIV {size} + 1 AS page",
+                f"(place - 1) % {size} + 1 AS place",
+                "label",
+                "qty",
             )
             for name, size in PAGE_SIZES.items()
         )

@@ -48,9 +48,8 @@ def file_weights(imports: DataFrame, staged: DataFrame) -> DataFrame:
 
 def with_totals(weights: DataFrame, attempts: DataFrame) -> DataFrame:
     """Put ``all_pairs`` and the ``overall`` counts beside each file, as scalar subqueries."""
-    overall = attempts.where(FINISHED).selectExpr(
-        "struct(count(*) AS processed, count_if(status = 'active') AS active, count_if(status = 'inactive') AS inactive)"
-    )
+    verdicts = "count_if(status = 'active') AS active, count_if(status = 'inactive') AS inactive"
+    overall = attempts.where(FINISHED).selectExpr(f"struct(count(*) AS processed, {verdicts})")
     return weights.withColumns({"all_pairs": weights.selectExpr("sum(pairs)").scalar(), "overall": overall.scalar()})
 
 
@@ -72,7 +71,8 @@ def allocate(files: DataFrame) -> DataFrame:
 def coverage(files: DataFrame) -> DataFrame:
     """The stored coverage table, from ``with_totals``. Rechecks can push it beyond 100%."""
     covered = F.when(F.col("pairs") > 0, percentage(F.col("overall.processed"), F.col("all_pairs"))).otherwise(0)
-    return conform(files.withColumns({"pairs_processed": _allocated("processed"), "pct_coverage": covered}), "coverage_agg")
+    counts = {"pairs_processed": _allocated("processed"), "pct_coverage": covered}
+    return conform(files.withColumns(counts), "coverage_agg")
 
 
 def file_report(file_table: DataFrame) -> DataFrame:

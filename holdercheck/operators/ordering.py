@@ -82,7 +82,9 @@ def _over(partition: Sequence[str], order: Sequence[str], frame: str = "") -> st
     return f"OVER ({partition_by} ORDER BY {', '.join(order)} {frame})"
 
 
-def _across_slices(rows: DataFrame, group: Sequence[str], local: str, summary: str, carry: str, result: str) -> DataFrame:
+def _across_slices(
+    rows: DataFrame, group: Sequence[str], local: str, summary: str, carry: str, result: str
+) -> DataFrame:
     """Add one column, given as four pieces of SQL.
 
     ``local`` is a window within a slice. ``summary`` aggregates a slice, and ``carry`` is a window over those

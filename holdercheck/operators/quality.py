@@ -84,7 +84,8 @@ def check_reports(daily: DataFrame, summary: DataFrame, messages: DataFrame, att
         "missing_response": (attempts.where("status <> 'pending' AND response_id IS NULL"), "count(*)"),
     }
     return union_all(
-        rows.selectExpr(f"'{name}' AS check_name", f"nvl({count}, 0) AS violations") for name, (rows, count) in rules.items()
+        rows.selectExpr(f"'{name}' AS check_name", f"nvl({count}, 0) AS violations")
+        for name, (rows, count) in rules.items()
     )
 
 

@@ -59,10 +59,9 @@ def oldest_claimable(
     size = batch_size(size)
     pending = attempts.where("status = 'pending'").select(*QUEUE_ORDER, "customer_id", "unit_id", "status")
     head, head_size = materialize_counted(pending.orderBy(*QUEUE_ORDER).limit(HEAD_BATCHES * size))
-    their_customers = narrow_to(customers, head.selectExpr("customer_id AS id"), head_size)
-    their_units = narrow_to(units, head.selectExpr("unit_id AS id"), head_size)
-    resolved = with_pair(head, broadcast_if_small(their_customers, head_size), broadcast_if_small(their_units, head_size))
-    batch, found = materialize_counted(next_batch(resolved, size))
+    its_customers = broadcast_if_small(narrow_to(customers, head.selectExpr("customer_id AS id"), head_size), head_size)
+    its_units = broadcast_if_small(narrow_to(units, head.selectExpr("unit_id AS id"), head_size), head_size)
+    batch, found = materialize_counted(next_batch(with_pair(head, its_customers, its_units), size))
     if found == size or head_size < HEAD_BATCHES * size:
         return batch, found
     return materialize_counted(next_batch(with_pair(pending, customers, units), size))

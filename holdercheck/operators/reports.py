@@ -81,7 +81,9 @@ def daily_counts(attempts: DataFrame, responses: DataFrame) -> DataFrame:
 
 def with_percentages(rows: DataFrame, active: str, inactive: str, total: str) -> DataFrame:
     """Add the labels ``pct_active`` and ``pct_inactive``."""
-    return rows.withColumns({"pct_active": percent_label(active, total), "pct_inactive": percent_label(inactive, total)})
+    return rows.withColumns(
+        {"pct_active": percent_label(active, total), "pct_inactive": percent_label(inactive, total)}
+    )
 
 
 def _status_sums(active: Sequence[str] = ("active",), inactive: Sequence[str] = ("inactive",)) -> list[Column]:
@@ -101,7 +103,9 @@ def daily_summary(
     days = daily.selectExpr("*", "string(day) AS label").rollup("label")
     summed = days.agg(*_status_sums(active, inactive), F.expr("min(day) < max(day) AS several_days"))
     rows = with_percentages(summed.where("label IS NOT NULL OR several_days"), "active", "inactive", "total")
-    return rows.selectExpr(f"coalesce(label, '{TOTAL}') AS day", "total", "active", "pct_active", "inactive", "pct_inactive")
+    return rows.selectExpr(
+        f"coalesce(label, '{TOTAL}') AS day", "total", "active", "pct_active", "inactive", "pct_inactive"
+    )
 
 
 def summarize_selections(counts: DataFrame, selections: Mapping[str, Selection]) -> DataFrame:

@@ -43,9 +43,12 @@ def describe_units(units: DataFrame, customers: DataFrame, addresses: DataFrame,
     )
     people = customers.selectExpr("id AS customer_id", "tax_id", "name", "vendor").join(numbers, "customer_id", "left")
     places = addresses.groupBy("unit_id").agg(
-        F.expr("count(*) AS addresses"), F.expr("count(postal_code) > 0 AS has_postal_code"), F.expr("min(state) AS state")
+        F.expr("count(*) AS addresses"),
+        F.expr("count(postal_code) > 0 AS has_postal_code"),
+        F.expr("min(state) AS state"),
     )
-    known = join_summary(units.withColumnRenamed("id", "unit_id"), people, ["customer_id"]).join(places, "unit_id", "left")
+    known = join_summary(units.withColumnRenamed("id", "unit_id"), people, ["customer_id"])
+    known = known.join(places, "unit_id", "left")
     return known.selectExpr("unit_id", *(f"nvl(string({sql}), '?') AS {name}" for name, sql in EVIDENCE.items()))
 
 

@@ -60,7 +60,8 @@ def prepare_claim(warehouse: Warehouse, tables: Tables, now: datetime, size: int
     log.info("exported %d attempts to %s", count, exchange.root)
     ids = broadcast_if_small(records.selectExpr("attempt_id AS id"), count)
     claimed = queue.claim(tables.open_rows("attempts"), ids, now)
-    return Claim(records, count, exchange), Changes(replace_open={"attempts": claimed}, append={"manifest_records": records})
+    changes = Changes(replace_open={"attempts": claimed}, append={"manifest_records": records})
+    return Claim(records, count, exchange), changes
 
 
 def release_stale_claims(warehouse: Warehouse, now: datetime, lifetime: timedelta = queue.CLAIM_LIFETIME) -> int:

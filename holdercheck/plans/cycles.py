@@ -62,8 +62,8 @@ def run_loop(
     for index in range(cycles):
         run_cycle(warehouse, resolver, start + index * interval, size)
     times = F.sequence(moment(start), moment(start + max(cycles - 1, 0) * interval), F.lit(interval))
-    numbered = cycle_reports(warehouse.current()).select(F.array_position(times, F.col("started_at")).cast("int").alias("cycle"), "*")
-    return numbered.where(F.col("cycle").between(1, cycles))
+    number = F.array_position(times, F.col("started_at")).cast("int").alias("cycle")
+    return cycle_reports(warehouse.current()).select(number, "*").where(F.col("cycle").between(1, cycles))
 
 
 def cycle_reports(tables: Tables) -> DataFrame:

@@ -26,8 +26,8 @@ OBSOLETE = {
 def seed_catalog(warehouse: Warehouse, answers: Sequence[tuple[int, str, str]] = CATALOG) -> DataFrame:
     """Merge the standard answers into the catalogue, creating it if absent; returns it with each ``change``."""
     tables = warehouse.current()
-    listed = F.inline(F.array(*(F.struct(*map(F.lit, answer)) for answer in answers)))
-    incoming = conform(warehouse.spark.range(1, numPartitions=1).select(listed).toDF(*columns("responses")), "responses")
+    listed = F.inline(F.array(*(F.struct(*map(F.lit, answer)) for answer in answers))).alias(*columns("responses"))
+    incoming = conform(warehouse.spark.range(1, numPartitions=1).select(listed), "responses")
     merged = maintenance.upsert(tables["responses"], incoming)
     warehouse.commit(tables, Changes(replace={"responses": merged}, notes={DAILY_MARK: None}))
     return merged
@@ -42,7 +42,9 @@ def repair_statuses(warehouse: Warehouse) -> DataFrame:
     }
     warehouse.commit(tables, Changes(replace=repaired, notes={DAILY_MARK: None}))
     return union_all(
-        rows.where("status <> old_status").selectExpr(f"'{table}' AS table_name", "id", "old_status", "status AS new_status")
+        rows.where("status <> old_status").selectExpr(
+            f"'{table}' AS table_name", "id", "old_status", "status AS new_status"
+        )
         for table, rows in repaired.items()
     )
 
@@ -64,12 +66,14 @@ def cascade_delete(warehouse: Warehouse, conditions: Mapping[str, Column | str])
         condition = F.expr(condition) if isinstance(condition, str) else condition
         marked[table] = maintenance.mark_deletes(table, tables[table], condition, deleted_ids)
         if any(parent == table for _, _, parent in FOREIGN_KEYS):
-            deleted_ids[table] = broadcast_if_small(*materialize_counted(marked[table].where("action = 'deleted'").select("id")))
+            ids, count = materialize_counted(marked[table].where("action = 'deleted'").select("id"))
+            deleted_ids[table] = broadcast_if_small(ids, count)
 
     kept = {table: rows.where("action IS DISTINCT FROM 'deleted'") for table, rows in marked.items()}
     warehouse.commit(tables, Changes(replace=kept, notes={DAILY_MARK: None}))
     return union_all(
-        rows.where("action IS NOT NULL").selectExpr(f"'{table}' AS table_name", "id", "action") for table, rows in marked.items()
+        rows.where("action IS NOT NULL").selectExpr(f"'{table}' AS table_name", "id", "action")
+        for table, rows in marked.items()
     )
 
 

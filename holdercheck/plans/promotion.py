@@ -7,6 +7,7 @@ from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,8 +15,7 @@ from pyspark.sql import functions as F
 from holdercheck.functions.dates import moment
 from holdercheck.operators import entities
 from holdercheck.operators.entities import ARRIVAL_ORDER, PAIR
-from holdercheck.operators.intake import completed_imports
-from holdercheck.operators.joins import flag_members, union_all
+from holdercheck.operators.joins import broadcast_if_small, flag_members, narrow_to, union_all
 from holdercheck.operators.ordering import number_rows
 from holdercheck.parallel import run_together
 from holdercheck.schemas import HAS_PAIR, conform
@@ -58,12 +58,13 @@ def promote(warehouse: Warehouse, now: datetime, import_id: int | None = None, d
     neither loses nor repeats a row.
     """
     tables = warehouse.current()
-    imports = tables["imports"] if import_id is None else tables["imports"].where(F.col("id") == import_id)
-    promotion = _find_new_rows(tables, imports, ENTITY_TABLES)
-    changes = Changes() if dry_run else _consume(tables, imports, now)
-    if changes.replace_open:
+    backlog = _find_backlog(tables, import_id)
+    promotion = _find_new_rows(tables, backlog, ENTITY_TABLES)
+    if backlog.rows and not dry_run:
+        changes = _consume(tables, backlog, now)
         changes.append |= _stored_rows(promotion.added, now)
-        log.info("promoted the waiting rows in version %d", warehouse.commit(tables, changes).version)
+        warehouse.commit(tables, changes)
+        log.info("promoted %d staged rows", backlog.rows)
     return promotion
 
 
@@ -74,7 +75,7 @@ def backfill(warehouse: Warehouse, table: str, now: datetime) -> DataFrame:
     """
     tables = warehouse.current()
     needed = {table, "customers", *(["units"] if table in ("attempts", "addresses") else [])}
-    added = _find_new_rows(tables, tables["imports"], needed).added
+    added = _find_new_rows(tables, _find_backlog(tables), needed).added
     warehouse.commit(tables, Changes(append=_stored_rows(added, now)))
     return added[table]
 
@@ -82,20 +83,48 @@ def backfill(warehouse: Warehouse, table: str, now: datetime) -> DataFrame:
 def mark_processed(warehouse: Warehouse, now: datetime) -> Tables:
     """Record the waiting rows as promoted without adding anything, as after backfilling every table."""
     tables = warehouse.current()
-    changes = _consume(tables, tables["imports"], now)
-    return warehouse.commit(tables, changes) if changes.replace_open else tables
+    backlog = _find_backlog(tables)
+    return warehouse.commit(tables, _consume(tables, backlog, now)) if backlog.rows else tables
 
 
-def _find_new_rows(tables: Tables, imports: DataFrame, wanted: Collection[str]) -> Promotion:
+class _Backlog(NamedTuple):
+    """The completed imports that have waiting rows, the range of their ids, and the number of those rows."""
+
+    import_ids: DataFrame
+    first: int | None
+    last: int | None
+    rows: int
+
+
+def _find_backlog(tables: Tables, import_id: int | None = None) -> _Backlog:
+    waiting = entities.waiting_rows(tables.open_rows("staged_rows"), tables["imports"])
+    if import_id is not None:
+        waiting = waiting.where(F.col("import_id") == import_id)
+    imports, seen = materialize_with(
+        waiting.groupBy("import_id").count(),
+        imports=F.count("*"),
+        first=F.min("import_id"),
+        last=F.max("import_id"),
+        rows=F.expr("nvl(sum(count), 0)"),
+    )
+    return _Backlog(broadcast_if_small(imports.select("import_id"), seen.pop("imports")), **seen)
+
+
+def _find_new_rows(tables: Tables, backlog: _Backlog, wanted: Collection[str]) -> Promotion:
     """The five searches compare with stored ids only, so they do not wait for one another."""
-    waiting = entities.waiting_rows(tables.open_rows("staged_rows"), imports)
-    kept = materialize(entities.arriving_pairs(waiting, tables["customers"], tables["units"]))
+
+    def relevant(stored: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+        return narrow_to(stored, rows.select(key), backlog.rows)
+
+    waiting = tables.open_rows("staged_rows").join(backlog.import_ids, "import_id", "left_semi")
+    customers, units = relevant(tables["customers"], waiting, "tax_id"), relevant(tables["units"], waiting, "unit")
+    kept = materialize(entities.arriving_pairs(waiting, customers, units))
     searches = {
         "customers": lambda: entities.unseen_customers(kept),
         "units": lambda: entities.unseen_units(kept),
-        "attempts": lambda: entities.unqueued_pairs(kept, tables.open_rows("attempts")),
-        "phones": lambda: entities.unseen_phones(kept, tables["phones"]),
-        "addresses": lambda: entities.unseen_addresses(kept, tables["addresses"]),
+        "attempts": lambda: entities.unqueued_pairs(kept, relevant(tables.open_rows("attempts"), kept, "unit_id")),
+        "phones": lambda: entities.unseen_phones(kept, relevant(tables["phones"], kept, "customer_id")),
+        "addresses": lambda: entities.unseen_addresses(kept, relevant(tables["addresses"], kept, "unit_id")),
     }
 
     def with_ids(table: str) -> tuple[str, DataFrame]:
@@ -120,17 +149,12 @@ def _stored_rows(added: dict[str, DataFrame], now: datetime) -> dict[str, DataFr
     return stored
 
 
-def _consume(tables: Tables, imports: DataFrame, now: datetime) -> Changes:
-    """Stamp the waiting rows of the completed ``imports``, and set their ``rows_ok`` to their distinct pairs."""
-    waiting = flag_members(tables.open_rows("staged_rows"), completed_imports(imports), "consumed")
-    promoted, span = materialize_with(
-        waiting.where("consumed").select("import_id").distinct(), first=F.min("import_id"), last=F.max("import_id")
-    )
-    if span["first"] is None:
-        return Changes()
+def _consume(tables: Tables, backlog: _Backlog, now: datetime) -> Changes:
+    """Stamp the backlog's rows, and set ``rows_ok`` of its imports to their distinct pairs."""
+    waiting = flag_members(tables.open_rows("staged_rows"), backlog.import_ids, "consumed")
     # Rows of the same files that were promoted earlier count too. The range lets the scan skip older files.
-    recent = tables["staged_rows"].where(F.col("import_id").between(span["first"], span["last"]))
-    pairs = entities.distinct_pair_counts(recent.join(promoted, "import_id", "left_semi"))
+    recent = tables["staged_rows"].where(F.col("import_id").between(backlog.first, backlog.last))
+    pairs = entities.distinct_pair_counts(recent.join(backlog.import_ids, "import_id", "left_semi"))
     ledger = tables["imports"].join(pairs.withColumnRenamed("import_id", "id"), "id", "left")
     return Changes(
         replace={"imports": ledger.withColumn("rows_ok", F.coalesce("pairs", "rows_ok"))},

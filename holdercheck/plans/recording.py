@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdercheck.functions.dates import moment
-from holdercheck.operators import queue, results as result_rows
+from holdercheck.operators import queue
+from holdercheck.operators import results as result_rows
 from holdercheck.operators.joins import broadcast_if_small, join_summary, union_all
 from holdercheck.operators.ordering import number_rows
 from holdercheck.operators.results import RESULT_KEY, UNMATCHED
@@ -39,11 +40,17 @@ class Recording:
 
 
 def apply_result_files(
-    warehouse: Warehouse, manifests: str, results: str, now: datetime, batch_id: int | None = None, dry_run: bool = False
+    warehouse: Warehouse,
+    manifests: str,
+    results: str,
+    now: datetime,
+    batch_id: int | None = None,
+    dry_run: bool = False,
 ) -> Recording:
     """Apply the result CSVs at one path against the JSON manifests at another."""
     records = read_manifest_records(warehouse.spark, manifests, batch_id)
-    return apply_results(warehouse, records, received(read_results(warehouse.spark, results, batch_id), now), now, dry_run=dry_run)
+    rows = received(read_results(warehouse.spark, results, batch_id), now)
+    return apply_results(warehouse, records, rows, now, dry_run=dry_run)
 
 
 def received(file_rows: DataFrame, now: datetime) -> DataFrame:

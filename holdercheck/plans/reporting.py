@@ -99,7 +99,9 @@ def dashboard(warehouse: Warehouse, selection: reports.Selection | None = None)
 def export_verified_contacts(warehouse: Warehouse, folder: str) -> DataFrame:
     """Write the currently confirmed pairs to a new Parquet folder, and return what it holds."""
     tables = warehouse.current()
-    contacts = history.verified_contacts(*(tables[name] for name in ("attempts", "customers", "units", "phones", "addresses")))
+    contacts = history.verified_contacts(
+        *(tables[name] for name in ("attempts", "customers", "units", "phones", "addresses"))
+    )
     contacts.write.parquet(folder)
     return warehouse.spark.read.schema(contacts.schema).parquet(folder)
 
@@ -109,7 +111,8 @@ def _daily_table(tables: Tables, attempts: DataFrame, attributed: bool) -> DataF
         return reports.daily_counts(attempts, tables["responses"])
     files = origins.latest_files(tables["staged_rows"], tables["imports"])
     rows = origins.attribute(attempts.where(FINISHED), tables["customers"], tables["units"], files)
-    return reports.sum_daily(reports.with_responses(rows.withColumn("qty", F.lit(1)), tables["responses"]), reports.DIMENSIONS)
+    answered = reports.with_responses(rows.withColumn("qty", F.lit(1)), tables["responses"])
+    return reports.sum_daily(answered, reports.DIMENSIONS)
 
 
 def _covered(mark: dict[str, Any]) -> str:

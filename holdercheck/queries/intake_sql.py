@@ -19,7 +19,8 @@ def _identifier(raw: str) -> str:
 
 
 _PHONE_CELLS = ", ".join(
-    f"if(list_contains(names, 'Telefone {k}'), {_cell(f'DDD{k}')}, NULL) AS area_{k}, {_cell(f'Telefone {k}')} AS phone_{k}"
+    f"if(list_contains(names, 'Telefone {k}'), {_cell(f'DDD{k}')}, NULL) AS area_{k}, "
+    f"{_cell(f'Telefone {k}')} AS phone_{k}"
     for k in range(1, 8)
 )
 SLOT_DIGITS = "[" + ", ".join(digits(f"concat(area_{k}, phone_{k})") for k in range(1, 8)) + "]"
@@ -52,7 +53,8 @@ new_imports AS (
     FROM intake_plan WHERE action IN ('load', 'reload')),
 new_rows AS MATERIALIZED (
     SELECT *, left(tax_cell, 50) AS raw_tax_id,
-           if(tax_cell IS NOT NULL AND length({_identifier("tax_cell")}) <= 11, {pad(_identifier("tax_cell"), 11)}, NULL) AS tax_id,
+           if(tax_cell IS NOT NULL AND length({_identifier("tax_cell")}) <= 11,
+              {pad(_identifier("tax_cell"), 11)}, NULL) AS tax_id,
            if({_identifier("unit_cell")} <> '', {pad(_identifier("unit_cell"), 10)}, NULL) AS unit,
            if(tax_id IS NULL OR unit IS NULL, 'invalid', 'valid') AS verdict,
            CASE WHEN tax_id IS NULL THEN 'invalid tax id' WHEN unit IS NULL THEN 'invalid unit' END AS reason
@@ -140,6 +142,7 @@ WINDOW same AS (PARTITION BY relative_name)
 MANGLED_TAX_IDS = f"""
 WITH found AS (SELECT *, {digits(f"regexp_replace({trim('raw_tax_id')}, '[.]0$', '')")} AS d FROM staged_rows)
 SELECT import_id, row_idx, raw_tax_id, tax_id, if(length(d) BETWEEN 1 AND 11, lpad(d, 11, '0'), NULL) AS strict_tax_id,
-       CASE WHEN strict_tax_id IS NULL THEN 'rejected' WHEN tax_id IS NULL THEN 'recovered' ELSE 'changed' END AS finding
+       CASE WHEN strict_tax_id IS NULL THEN 'rejected' WHEN tax_id IS NULL THEN 'recovered'
+            ELSE 'changed' END AS finding
 FROM found WHERE strict_tax_id IS DISTINCT FROM tax_id
 """

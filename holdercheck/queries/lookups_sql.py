@@ -146,9 +146,12 @@ history_{k} AS MATERIALIZED (
 
 def _cycle_report(k: int) -> str:
     appended = {"active": "active", "inactive": "inactive", "unresolved": "pending"}
-    counts = ", ".join(f"""{count(f"change = 'result' AND status = '{status}'")} AS {name}""" for name, status in appended.items())
+    counts = ", ".join(
+        f"""{count(f"change = 'result' AND status = '{status}'")} AS {name}""" for name, status in appended.items()
+    )
     return f"""
-    SELECT {k} AS cycle, (SELECT count(*) FROM claimed_{k}) AS claimed, {counts}, {count("change = 'released'")} AS released,
+    SELECT {k} AS cycle, (SELECT count(*) FROM claimed_{k}) AS claimed, {counts},
+           {count("change = 'released'")} AS released,
            (SELECT count(*) FROM history_{k} WHERE status = 'pending') AS pending_after,
            (SELECT count(*) FROM history_{k} WHERE status = 'processing') AS processing_after
     FROM changes_{k}"""

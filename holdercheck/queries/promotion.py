@@ -79,7 +79,8 @@ def insert_new_phones(spark: SparkSession, folder: str, now: datetime = AS_OF) -
 
 def insert_new_addresses(spark: SparkSession, folder: str, now: datetime = AS_OF) -> DataFrame:
     """Add the first address of each unit and postal code that is not stored yet, and list them."""
-    return _backfilled(spark, folder, "addresses", ("customers", "units"), now).select("id", *PAIR, "postal_key", *ADDRESS)
+    addresses = _backfilled(spark, folder, "addresses", ("customers", "units"), now)
+    return addresses.select("id", *PAIR, "postal_key", *ADDRESS)
 
 
 def mark_rows_processed(spark: SparkSession, folder: str, now: datetime = AS_OF) -> DataFrame:
@@ -90,7 +91,9 @@ def mark_rows_processed(spark: SparkSession, folder: str, now: datetime = AS_OF)
     for tables, name in ((before, "unstamped_before"), (after, "rows_unstamped")):
         unstamped = tables["staged_rows"].where("processed_at IS NULL").groupBy("import_id")
         report = report.join(unstamped.agg(F.count("*").alias(name)), "import_id", "left").fillna(0, [name])
-    return report.selectExpr("import_id", "unstamped_before - rows_unstamped AS rows_stamped", "rows_unstamped", "rows_ok")
+    return report.selectExpr(
+        "import_id", "unstamped_before - rows_unstamped AS rows_stamped", "rows_unstamped", "rows_ok"
+    )
 
 
 def promote_staged_rows(spark: SparkSession, folder: str, now: datetime = AS_OF) -> DataFrame:

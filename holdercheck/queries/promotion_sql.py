@@ -77,7 +77,8 @@ ledger AS MATERIALIZED (
 staged AS MATERIALIZED (
     SELECT * FROM staged_rows WHERE import_id NOT IN (FROM reloaded) UNION ALL BY NAME SELECT * FROM new_rows),
 {promotion("staged", "ledger")},
-all_customers AS MATERIALIZED (SELECT id, tax_id, name FROM customers UNION ALL SELECT id, tax_id, name FROM new_customers),
+all_customers AS MATERIALIZED (
+    SELECT id, tax_id, name FROM customers UNION ALL SELECT id, tax_id, name FROM new_customers),
 all_units AS MATERIALIZED (
     SELECT id, customer_id, unit FROM units
     UNION ALL SELECT n.id, c.id, unit FROM new_units n JOIN all_customers c USING (tax_id)),

@@ -60,6 +60,8 @@ def release_stale_claims(spark: SparkSession, folder: str, now: datetime = AS_OF
     return compared.selectExpr("id", "claimed_at", "status = 'pending' AS released", "status", "updated_at")
 
 
-def preview_queue_changes(spark: SparkSession, folder: str, now: datetime = AS_OF, size: int | None = None) -> DataFrame:
+def preview_queue_changes(
+    spark: SparkSession, folder: str, now: datetime = AS_OF, size: int | None = None
+) -> DataFrame:
     """Cell by cell, what releasing stale claims and then claiming a batch would change. Writes nothing."""
     return queue.preview_claim(*read_all(spark, folder, *QUEUE_TABLES), now, size)

@@ -20,10 +20,11 @@ from holdercheck.streaming import intake, reports, results
 
 def stream_stage_files(spark: SparkSession, folder: str, now: datetime = AS_OF) -> DataFrame:
     """Stage the landed files as they arrive, in no particular order, and list the staged rows."""
-    warehouse, root = sandbox(spark, folder, "imports"), new_folder(spark, "stream")
+    warehouse = sandbox(spark, folder, "imports")
+    landing, checkpoint = new_folder(spark, "landing"), new_folder(spark, "stream")
     for files in increments(read(spark, folder, "contact_lines"), "xxhash64(filename)"):
-        write_lines(files, f"{root}/landing")
-        intake.stage_arriving_files(warehouse, f"{root}/landing", f"{root}/checkpoint", clock=lambda: now).awaitTermination()
+        write_lines(files, landing)
+        intake.stage_arriving_files(warehouse, landing, checkpoint, clock=lambda: now).awaitTermination()
     return newly_staged(warehouse.current()).select("filename", "row_idx", "tax_id", "unit", "verdict", "reason")
 
 

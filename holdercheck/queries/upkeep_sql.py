@@ -30,7 +30,8 @@ UNION ALL SELECT 'message', coalesce({trim("message")}, '(none)'), {_SIDES} FROM
 def _repeats(target: str) -> str:
     table, key = target.split(".")
     columns = key.split("+")
-    return f"""SELECT 'unique' AS kind, '{target}' AS target, count(*) - count(DISTINCT ({", ".join(columns)})) AS violations
+    return f"""SELECT 'unique' AS kind, '{target}' AS target,
+                      count(*) - count(DISTINCT ({", ".join(columns)})) AS violations
                FROM {table} WHERE {" AND ".join(f"{column} IS NOT NULL" for column in columns)}"""
 
 
@@ -108,7 +109,8 @@ UNION ALL SELECT 'responses', id, 'deleted' FROM gone_responses
 UNION ALL SELECT 'imports', id, 'deleted' FROM gone_imports
 UNION ALL SELECT 'staged_rows', id, 'deleted' FROM staged_rows WHERE import_id IN (FROM gone_imports)
 UNION ALL SELECT 'addresses', id, 'unit nulled' FROM addresses WHERE unit_id IN (FROM gone_units)
-UNION ALL SELECT 'attempts', id, CASE WHEN u AND r THEN 'both nulled' WHEN u THEN 'unit nulled' ELSE 'response nulled' END
+UNION ALL SELECT 'attempts', id,
+                 CASE WHEN u AND r THEN 'both nulled' WHEN u THEN 'unit nulled' ELSE 'response nulled' END
 FROM (SELECT id, unit_id IN (FROM gone_units) AS u, response_id IN (FROM gone_responses) AS r FROM attempts)
 WHERE u OR r
 """

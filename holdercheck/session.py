@@ -15,6 +15,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Long-running loops and streams would otherwise keep every intermediate result.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One cycle generates more classes than the default cache holds, so a loop would compile them all again.
+    "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording the Python call site of every column expression takes longer than many small jobs do.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

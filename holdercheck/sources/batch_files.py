@@ -81,7 +81,11 @@ def _batch_id(given: int | None, file_path: str = "file_path") -> Column:
 
 
 def _read_csv(
-    spark: SparkSession, sources: Sequence[Sequence[str]], header: Mapping[str, str], batch_id: int | None, encoding: str
+    spark: SparkSession,
+    sources: Sequence[Sequence[str]],
+    header: Mapping[str, str],
+    batch_id: int | None,
+    encoding: str,
 ) -> DataFrame:
     """The rows of each batch, numbered from 0 through all of its files.
 
@@ -89,7 +93,9 @@ def _read_csv(
     default would take its columns by position.
     """
     if not sources:
-        return schemas.empty_table(spark, "lookup_results").selectExpr("batch_id", "line_no AS row_idx", *header.values())
+        return schemas.empty_table(spark, "lookup_results").selectExpr(
+            "batch_id", "line_no AS row_idx", *header.values()
+        )
     reader = spark.read.options(**_CSV_OPTIONS, multiLine=True, enforceSchema=False, recursiveFileLookup=True)
     scans = [reader.csv([escape_pattern(path) for path in paths], encoding=encoding) for paths in sources]
     values = [f"coalesce({name}, '') AS {name}" for name in header.values()]

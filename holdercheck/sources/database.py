@@ -34,7 +34,9 @@ class Database:
         which needs no server and which no other process can see.
         """
         settings = spark.conf.getAll.items()
-        options = {key.removeprefix(SETTINGS_PREFIX): value for key, value in settings if key.startswith(SETTINGS_PREFIX)}
+        options = {
+            key.removeprefix(SETTINGS_PREFIX): value for key, value in settings if key.startswith(SETTINGS_PREFIX)
+        }
         if "url" in options:
             return cls(options.pop("url"), options)
         if spark.sparkContext.master.partition("[")[0] != "local":

@@ -26,6 +26,10 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    def exists(self) -> bool:
+        """Whether there is anything at the path."""
+        return self._fs.exists(self._location)
+
     def is_file(self) -> bool:
         """Whether the path names a single file instead of a folder."""
         return self._fs.isFile(self._location)
@@ -40,7 +44,7 @@ class Folder:
 
     def names(self) -> list[str]:
         """The sorted names of the entries, except those that Spark treats as hidden."""
-        if not self._fs.exists(self._location):
+        if not self.exists():
             return []
         found = (status.getPath().getName() for status in self._fs.listStatus(self._location))
         return sorted(name for name in found if not name.startswith(("_", ".")))

@@ -159,6 +159,15 @@ class Warehouse:
         tables.id_marks |= base.id_marks
         return self._publish(tables)
 
+    def unused_folders(self) -> list[str]:
+        """The table folders that only older versions, or jobs that never committed, refer to.
+
+        They can be expired once they are older than the longest-running job.
+        """
+        used = {part.path for parts in self.current().parts.values() for part in parts}
+        folders = (Folder(self.spark, self.root / table) for table in schemas.SCHEMAS)
+        return [folder / name for folder in folders for name in folder.names() if folder / name not in used]
+
     def _publish(self, tables: Tables) -> Tables:
         tables.version += 1
         parts = {table: [part._asdict() for part in listed] for table, listed in tables.parts.items()}

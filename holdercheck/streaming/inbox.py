@@ -16,7 +16,11 @@ def read_inbox(spark: SparkSession, folder: str, table: str) -> DataFrame:
 
 
 def start(
-    stream: DataFrame, handle: Callable[[DataFrame, int], object], checkpoint: str, every: str | None, mode: str = "append"
+    stream: DataFrame,
+    handle: Callable[[DataFrame, int], object],
+    checkpoint: str,
+    every: str | None,
+    mode: str = "append",
 ) -> StreamingQuery:
     """Pass each increment and its number to ``handle``.
 

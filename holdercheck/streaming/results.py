@@ -14,6 +14,7 @@ from holdercheck.functions.identifiers import pair_keys
 from holdercheck.operators.queue import CLAIM_LIFETIME
 from holdercheck.operators.results import MATCH_KEY
 from holdercheck.plans.recording import apply_results
+from holdercheck.schemas import SCHEMAS
 from holdercheck.scratch import materialize_counted
 from holdercheck.sources.filesystem import Folder
 from holdercheck.sources.warehouse import Changes, Warehouse
@@ -56,17 +57,14 @@ def alert_on_timeouts(
     """
     spark = warehouse.spark
     advance_clock(warehouse, checkpoint, complete_until or datetime(1970, 1, 1))
-    ticks = spark.readStream.schema("at string").json(f"{checkpoint}/clock")
 
-    def watermarked(rows: DataFrame, time: str, side: str) -> DataFrame:
-        # Ticks move the watermark. Their keys are not null, which Spark would filter out first, and match nothing.
-        clock = ticks.selectExpr(f"CAST(at AS timestamp_ntz) AS {time}", "0L AS batch_id", f"'{side}' AS tax_key", "'' AS unit_key")
-        both = rows.withColumns(pair_keys()).unionByName(clock, allowMissingColumns=True)
-        timed = both.withColumn("time", _event_time(time))
-        return timed.withWatermark("time", f"{LATENESS.total_seconds():.0f} seconds").alias(side)
+    def watermarked(inbox: str, table: str, time: str) -> DataFrame:
+        ticks = spark.readStream.schema(SCHEMAS[table]).json(f"{checkpoint}/clock")
+        rows = read_inbox(spark, inbox, table).union(ticks).withColumns({**pair_keys(), "time": _event_time(time)})
+        return rows.withWatermark("time", f"{LATENESS.total_seconds():.0f} seconds")
 
-    claims = watermarked(read_inbox(spark, claims_inbox, "manifest_records"), "claimed_at", "claim")
-    results = watermarked(read_inbox(spark, results_inbox, "lookup_results"), "received_at", "result")
+    claims = watermarked(claims_inbox, "manifest_records", "claimed_at").alias("claim")
+    results = watermarked(results_inbox, "lookup_results", "received_at").alias("result")
     lifetime = f"INTERVAL {CLAIM_LIFETIME.total_seconds():.0f} SECONDS"
     same_pair = " AND ".join(f"claim.{key} = result.{key}" for key in MATCH_KEY)
     in_time = f"result.time >= claim.time AND result.time <= claim.time + {lifetime}"
@@ -84,10 +82,14 @@ def alert_on_timeouts(
 
 
 def advance_clock(warehouse: Warehouse, checkpoint: str, complete_until: datetime) -> None:
-    """Tell ``alert_on_timeouts`` that every claim and result up to this time has been delivered."""
+    """Tell ``alert_on_timeouts`` that every claim and result up to this time has been delivered.
+
+    Only rows move a watermark, so this writes one tick that both streams read. It belongs to no batch.
+    """
     clock, name = Folder(warehouse.spark, f"{checkpoint}/clock"), f"{complete_until:%Y%m%d_%H%M%S_%f}.json"
+    times = dict.fromkeys(("claimed_at", "received_at"), (complete_until + LATENESS).isoformat())
     if not clock.has(name):
-        clock.write_text(name, json.dumps({"at": str(complete_until + LATENESS)}))
+        clock.write_text(name, json.dumps({"batch_id": -(2**63), "tax_id": "0", "unit": "0", **times}))
 
 
 def _event_time(time: str) -> Column:
