@@ -27,9 +27,9 @@ ADDRESS = ("street", "city", "state", "postal_code")
 MAX_LENGTHS = {"name": 255, "street": 255, "city": 100, "postal_code": 20}
 
 
-def waiting_rows(staged: DataFrame, imports: DataFrame) -> DataFrame:
-    """The valid rows of completed imports that have not been promoted."""
-    return staged.where(WAITING).join(completed_imports(imports), "import_id", "left_semi")
+def waiting_imports(staged: DataFrame, imports: DataFrame) -> DataFrame:
+    """The completed imports that have valid rows to promote, with their ``count``."""
+    return staged.where(WAITING).groupBy("import_id").count().join(completed_imports(imports), "import_id")
 
 
 def clean_contacts(staged: DataFrame) -> DataFrame:
@@ -76,6 +76,11 @@ def arriving_pairs(waiting: DataFrame, customers: DataFrame, units: DataFrame) -
     return resolve_keys(clean_contacts(firsts), customers, units)
 
 
+def arrival_order(rows: DataFrame) -> list[str]:
+    """The columns that put new entities in the order in which they were delivered."""
+    return [name for name in (*ARRIVAL_ORDER, "slot") if name in rows.columns]
+
+
 def unseen_customers(arrivals: DataFrame) -> DataFrame:
     """New tax ids, each named by its last pair in the first file that has it."""
     unknown = arrivals.where("customer_id IS NULL").select(*ARRIVAL_ORDER, "tax_id", "name")
@@ -88,28 +93,28 @@ def unseen_units(arrivals: DataFrame) -> DataFrame:
     return first_per_key(unknown, PAIR, ARRIVAL_ORDER)
 
 
-def _not_stored(rows: DataFrame, stored: DataFrame, owner: str) -> DataFrame:
-    """The rows whose key is not in ``stored``.
+def _first_not_stored(rows: DataFrame, key: Sequence[str], stored: DataFrame, owner: str) -> DataFrame:
+    """The first row of each ``key`` that is not in ``stored``, which holds the same key in terms of ids.
 
-    Those whose ``owner`` id is null belong to a new customer or unit and cannot be. They bypass the join,
-    where their equal keys would all meet in one task.
+    Rows whose ``owner`` id is null belong to a new customer or unit and cannot be stored. They bypass the
+    join, where their equal keys would all meet in one task.
     """
-    unmatched = rows.where(F.isnotnull(owner)).join(stored.distinct(), stored.columns, "left_anti")
-    return unmatched.unionByName(rows.where(F.isnull(owner)))
+    of_known = first_per_key(rows.where(F.isnotnull(owner)), stored.columns, arrival_order(rows))
+    of_new = first_per_key(rows.where(F.isnull(owner)), key, arrival_order(rows))
+    return of_known.join(stored.distinct(), stored.columns, "left_anti").unionByName(of_new)
 
 
 def unqueued_pairs(arrivals: DataFrame, attempts: DataFrame) -> DataFrame:
     """Pairs that have no open attempt. A pair that was checked before is queued again."""
     pairs = arrivals.select(*ARRIVAL_ORDER, *PAIR, *STORED_IDS)
     queued = attempts.where(OPEN).select(*STORED_IDS)
-    return first_per_key(_not_stored(pairs, queued, "unit_id"), PAIR, ARRIVAL_ORDER)
+    return _first_not_stored(pairs, PAIR, queued, "unit_id")
 
 
 def unseen_phones(arrivals: DataFrame, phones: DataFrame) -> DataFrame:
     """Numbers that their customer does not have yet."""
     numbers = _usable_phones(arrivals, "slots", [*ARRIVAL_ORDER, "tax_id", "customer_id"])
-    unknown = _not_stored(numbers, phones.select("customer_id", "number"), "customer_id")
-    return first_per_key(unknown, ["tax_id", "number"], [*ARRIVAL_ORDER, "slot"])
+    return _first_not_stored(numbers, ["tax_id", "number"], phones.select("customer_id", "number"), "customer_id")
 
 
 def unseen_addresses(arrivals: DataFrame, addresses: DataFrame) -> DataFrame:
@@ -118,5 +123,5 @@ def unseen_addresses(arrivals: DataFrame, addresses: DataFrame) -> DataFrame:
         *ARRIVAL_ORDER, *PAIR, *STORED_IDS, *ADDRESS, "coalesce(postal_code, '') AS postal_key"
     )
     stored_key = F.coalesce(clean_text("postal_code", MAX_LENGTHS["postal_code"]), F.lit(""))
-    unknown = _not_stored(candidates, addresses.select("unit_id", stored_key.alias("postal_key")), "unit_id")
-    return first_per_key(unknown, [*PAIR, "postal_key"], ARRIVAL_ORDER)
+    stored = addresses.select("unit_id", stored_key.alias("postal_key"))
+    return _first_not_stored(candidates, [*PAIR, "postal_key"], stored, "unit_id")

@@ -95,6 +95,17 @@ def row_counts(staged: DataFrame) -> DataFrame:
     )
 
 
+def preview_staging(lines: DataFrame, imports: DataFrame) -> DataFrame:
+    """The rows that a staging run would load, by verdict, per file and, under a null name, in total."""
+    rows = contacts.validate(contacts.read_contacts(unloaded(lines.where(contacts.IS_CSV), imports)))
+    return rows.rollup("filename").agg(
+        F.expr("count(*) AS total_rows"),
+        F.expr(f"count_if({VALID}) AS valid"),
+        F.expr("count_if(reason = 'invalid tax id') AS invalid_tax_id"),
+        F.expr("count_if(reason = 'invalid unit') AS invalid_unit"),
+    )
+
+
 def completed_imports(imports: DataFrame, *columns: str) -> DataFrame:
     """The ``import_id``, and further SQL ``columns``, of the imports that were staged to the end."""
     return imports.where(COMPLETED).selectExpr("id AS import_id", *columns)
@@ -115,7 +126,8 @@ def reattach_sources(staged: DataFrame, imports: DataFrame, lines: DataFrame) ->
     """Each staged row of a file that is still there beside its source line: the same, changed or missing."""
     completed = completed_imports(imports, "filename")
     present = materialize(completed.join(lines.select("filename").distinct(), "filename", "left_semi"))
-    sources = contacts.read_contacts(lines.join(present, "filename", "left_semi"), any_header=True).selectExpr(
+    their_lines = join_summary(lines, present.select("filename").distinct(), ["filename"], "left_semi")
+    sources = contacts.read_contacts(their_lines, any_header=True).selectExpr(
         "filename", "row_idx", "line_no", "name AS source_name", "tax_id AS source_tax_id"
     )
     outcome = f"""CASE WHEN line_no IS NULL THEN 'missing'

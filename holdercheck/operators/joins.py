@@ -32,9 +32,10 @@ def narrow_to(stored: DataFrame, keys: DataFrame, count: int) -> DataFrame:
 def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join rows to a computed table that has one row per key. A null key is a key like any other.
 
-    Adaptive execution splits a hot key only if both sides of the join come straight from a shuffle. A
-    summary is already partitioned by its key, so a plain join would skip that shuffle and read all the
-    rows of a hot key in one task. A null-safe comparison hashes differently and brings it back.
+    Adaptive execution splits a hot key only if both sides come straight from a shuffle and no later step
+    relies on the join's partitioning. A summary is already partitioned by its key, and rows are often
+    grouped by it next, so a plain join would read a hot key in one task. A null-safe comparison hashes
+    differently from both, which leaves Spark free to split.
     """
     renamed = {key: f"_summary_{key}" for key in keys}
     condition = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))

@@ -24,6 +24,9 @@ SLICE_ROWS = 65_536
 # ``monotonically_increasing_id`` keeps the partition above these bits and the place within it below.
 _PLACE_BITS = 33
 
+# Every task of a top-k sends its own best rows to one last task, so their number must not grow with the data.
+_TOP_TASKS = 2000
+
 # How many rows of a group that is just large enough to be sliced are expected in the sample.
 _SAMPLED_PER_HOT_GROUP = 100
 
@@ -34,6 +37,11 @@ def first_per_key(rows: DataFrame, keys: Sequence[Column | str], order: Sequence
     return rows.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
 
 
+def top_rows(rows: DataFrame, order: Sequence[Column | str], count: int) -> DataFrame:
+    """The first ``count`` rows, found without sorting the others."""
+    return rows.coalesce(_TOP_TASKS).orderBy(*order).limit(count)
+
+
 def number_few(rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 1) -> DataFrame:
     """Number rows whose count does not grow with the data, such as a top-k or one row per day."""
     return rows.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("bigint") + (start - 1))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdercheck.operators.joins import join_summary
-from holdercheck.operators.ordering import number_few
+from holdercheck.operators.ordering import number_few, top_rows
 from holdercheck.schemas import ANSWERED, VALID
 
 DEFAULT_VENDOR = "vendor2"
@@ -60,4 +60,4 @@ def top_origins(attempts: DataFrame, customers: DataFrame, files: DataFrame, cou
     per_customer = dated(attempts.where(ANSWERED)).groupBy("customer_id", "historical").count()
     origins = with_source(per_customer, customers, files).groupBy("origin").agg(F.expr("sum(count) AS qty"))
     order = [F.desc("qty"), "origin"]
-    return number_few(origins.orderBy(*order).limit(count), order, "place").select("place", "origin", "qty")
+    return number_few(top_rows(origins, order, count), order, "place").select("place", "origin", "qty")

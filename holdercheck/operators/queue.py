@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from holdercheck.functions.dates import moment, second_key
 from holdercheck.operators.joins import broadcast_if_small, flag_members, narrow_to
-from holdercheck.operators.ordering import first_per_key, number_few, number_rows
+from holdercheck.operators.ordering import first_per_key, number_few, number_rows, top_rows
 from holdercheck.scratch import materialize_counted
 
 BATCH_SIZE = 2000
@@ -18,7 +18,7 @@ CLAIM_LIFETIME = timedelta(hours=2)
 QUEUE_ORDER = ("updated_at", "id")
 
 # How many batches long the head of the queue is that a claim looks at first.
-HEAD_BATCHES = 4
+HEAD_BATCHES = 2
 
 
 def batch_size(requested: int | None) -> int:
@@ -45,7 +45,7 @@ def latest_pending(attempts: DataFrame, customers: DataFrame, units: DataFrame)
 
 def next_batch(queue: DataFrame, size: int | None = None) -> DataFrame:
     """The attempts that have waited longest, with their ``pos`` from 0."""
-    return number_few(queue.orderBy(*QUEUE_ORDER).limit(batch_size(size)), QUEUE_ORDER, "pos", start=0)
+    return number_few(top_rows(queue, QUEUE_ORDER, batch_size(size)), QUEUE_ORDER, "pos", start=0)
 
 
 def oldest_claimable(
@@ -58,7 +58,7 @@ def oldest_claimable(
     """
     size = batch_size(size)
     pending = attempts.where("status = 'pending'").select(*QUEUE_ORDER, "customer_id", "unit_id", "status")
-    head, head_size = materialize_counted(pending.orderBy(*QUEUE_ORDER).limit(HEAD_BATCHES * size))
+    head, head_size = materialize_counted(top_rows(pending, QUEUE_ORDER, HEAD_BATCHES * size))
     its_customers = broadcast_if_small(narrow_to(customers, head.selectExpr("customer_id AS id"), head_size), head_size)
     its_units = broadcast_if_small(narrow_to(units, head.selectExpr("unit_id AS id"), head_size), head_size)
     batch, found = materialize_counted(next_batch(with_pair(head, its_customers, its_units), size))

@@ -12,7 +12,8 @@ from holdercheck.functions.dates import archive_stamp
 from holdercheck.functions.identifiers import pair_keys
 from holdercheck.functions.ratios import percentage
 from holdercheck.functions.text import strip_to_null
-from holdercheck.operators.joins import join_summary
+from holdercheck.operators.joins import join_summary, union_all
+from holdercheck.operators.ordering import first_per_key
 
 RESULT_KEY = ("batch_id", "line_no")
 MATCH_KEY = ("batch_id", "tax_key", "unit_key")
@@ -72,6 +73,20 @@ def correlate(matched: DataFrame, attempts: DataFrame) -> DataFrame:
     return compared.withColumn("outcome", F.expr(outcome)).drop("first_result")
 
 
+def with_outcomes(results: DataFrame, records: DataFrame, attempts: DataFrame) -> DataFrame:
+    """Each of the distinct results with its ``outcome``, from ``correlate`` or ``explain_unmatched``."""
+    matched = match(results, records)
+    return union_all([correlate(matched, attempts), explain_unmatched(matched, records)])
+
+
+def latest_answers(results: DataFrame) -> DataFrame:
+    """Per pair, its most recently received answer that gave a verdict, under the normalised identifiers."""
+    keyed = results.withColumns(pair_keys()).where(answers.attempt_status("flag") != "pending")
+    newest_first = [F.desc(name) for name in ("received_at", *RESULT_KEY)]
+    latest = first_per_key(keyed.dropna(subset=["tax_key", "unit_key"]), ["tax_key", "unit_key"], newest_first)
+    return latest.selectExpr("tax_key AS tax_id", "unit_key AS unit", "partner_no", "flag", "error")
+
+
 def batch_progress(records: DataFrame, results: DataFrame) -> DataFrame:
     """Per batch: its records, its results, their ratio, and how many results match a record."""
     totals = records.groupBy("batch_id").agg(F.expr("count(*) AS total"))

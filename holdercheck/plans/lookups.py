@@ -12,6 +12,7 @@ from holdercheck.operators.joins import broadcast_if_small, join_summary, union_
 from holdercheck.operators.lookup import Resolver, look_up
 from holdercheck.scratch import materialize, materialize_with
 from holdercheck.sources.batch_files import Exchange, read_batches, read_results, write_results
+from holdercheck.sources.filesystem import Folder
 
 log = logging.getLogger(__name__)
 
@@ -25,6 +26,8 @@ def look_up_batches(
     Without ``resume`` the results start afresh. A slow or costly resolver should set ``save_every``: the
     answers are then saved after that many rows of each batch, and a stop loses no more than those.
     """
+    if not Folder(spark, exchange.batches).exists():
+        raise FileNotFoundError(exchange.batches)
     records = read_batches(spark, exchange.batches)
     if resume:
         done = read_results(spark, exchange.results).groupBy("batch_id").count()

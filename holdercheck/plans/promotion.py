@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from holdercheck.functions.dates import moment
 from holdercheck.operators import entities
-from holdercheck.operators.entities import ARRIVAL_ORDER, PAIR
-from holdercheck.operators.joins import broadcast_if_small, flag_members, narrow_to, union_all
+from holdercheck.operators.entities import PAIR
+from holdercheck.operators.joins import broadcast_if_small, flag_members, join_summary, narrow_to, union_all
 from holdercheck.operators.ordering import number_rows
 from holdercheck.parallel import run_together
 from holdercheck.schemas import HAS_PAIR, conform
@@ -97,11 +97,11 @@ class _Backlog(NamedTuple):
 
 
 def _find_backlog(tables: Tables, import_id: int | None = None) -> _Backlog:
-    waiting = entities.waiting_rows(tables.open_rows("staged_rows"), tables["imports"])
+    waiting = entities.waiting_imports(tables.open_rows("staged_rows"), tables["imports"])
     if import_id is not None:
         waiting = waiting.where(F.col("import_id") == import_id)
     imports, seen = materialize_with(
-        waiting.groupBy("import_id").count(),
+        waiting,
         imports=F.count("*"),
         first=F.min("import_id"),
         last=F.max("import_id"),
@@ -116,7 +116,7 @@ def _find_new_rows(tables: Tables, backlog: _Backlog, wanted: Collection[str]) -
     def relevant(stored: DataFrame, rows: DataFrame, key: str) -> DataFrame:
         return narrow_to(stored, rows.select(key), backlog.rows)
 
-    waiting = tables.open_rows("staged_rows").join(backlog.import_ids, "import_id", "left_semi")
+    waiting = join_summary(tables.open_rows("staged_rows"), backlog.import_ids, ["import_id"], "left_semi")
     customers, units = relevant(tables["customers"], waiting, "tax_id"), relevant(tables["units"], waiting, "unit")
     kept = materialize(entities.arriving_pairs(waiting, customers, units))
     searches = {
@@ -128,8 +128,8 @@ def _find_new_rows(tables: Tables, backlog: _Backlog, wanted: Collection[str]) -
     }
 
     def with_ids(table: str) -> tuple[str, DataFrame]:
-        order = (*ARRIVAL_ORDER, "slot") if table == "phones" else ARRIVAL_ORDER
-        return table, number_rows(searches[table](), order, "id", start=tables.last_id(table) + 1)
+        rows = searches[table]()
+        return table, number_rows(rows, entities.arrival_order(rows), "id", start=tables.last_id(table) + 1)
 
     added = run_together(tables.spark, [partial(with_ids, table) for table in ENTITY_TABLES if table in wanted])
     return Promotion(waiting, kept, dict(added))
@@ -154,7 +154,7 @@ def _consume(tables: Tables, backlog: _Backlog, now: datetime) -> Changes:
     waiting = flag_members(tables.open_rows("staged_rows"), backlog.import_ids, "consumed")
     # Rows of the same files that were promoted earlier count too. The range lets the scan skip older files.
     recent = tables["staged_rows"].where(F.col("import_id").between(backlog.first, backlog.last))
-    pairs = entities.distinct_pair_counts(recent.join(backlog.import_ids, "import_id", "left_semi"))
+    pairs = entities.distinct_pair_counts(join_summary(recent, backlog.import_ids, ["import_id"], "left_semi"))
     ledger = tables["imports"].join(pairs.withColumnRenamed("import_id", "id"), "id", "left")
     return Changes(
         replace={"imports": ledger.withColumn("rows_ok", F.coalesce("pairs", "rows_ok"))},

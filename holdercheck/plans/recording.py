@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 
 from holdercheck.functions.dates import moment
 from holdercheck.operators import queue
-from holdercheck.operators import results as result_rows
 from holdercheck.operators.joins import broadcast_if_small, join_summary, union_all
 from holdercheck.operators.ordering import number_rows
-from holdercheck.operators.results import RESULT_KEY, UNMATCHED
+from holdercheck.operators.results import RESULT_KEY, UNMATCHED, batch_stamps, interpret, with_outcomes
 from holdercheck.schemas import OPEN, conform
 from holdercheck.scratch import materialize, materialize_with
 from holdercheck.sources.batch_files import read_manifest_records, read_results
+from holdercheck.sources.filesystem import Folder
 from holdercheck.sources.warehouse import Changes, Tables, Warehouse
 
 log = logging.getLogger(__name__)
@@ -48,6 +48,8 @@ def apply_result_files(
     dry_run: bool = False,
 ) -> Recording:
     """Apply the result CSVs at one path against the JSON manifests at another."""
+    if not Folder(warehouse.spark, results).exists():
+        raise FileNotFoundError(results)
     records = read_manifest_records(warehouse.spark, manifests, batch_id)
     rows = received(read_results(warehouse.spark, results, batch_id), now)
     return apply_results(warehouse, records, rows, now, dry_run=dry_run)
@@ -90,9 +92,9 @@ def prepare_recording(
     """The changes of ``apply_results``. New history rows are numbered in ``order``."""
     arrival = _Arrival(tables, records, results)
     attempts = tables.open_rows("attempts")
-    matched = result_rows.match(arrival.absent_from("result_log", arrival.results, RESULT_KEY), arrival.records)
+    fresh = arrival.absent_from("result_log", arrival.results, RESULT_KEY)
     outcomes, counts = materialize_with(
-        union_all([result_rows.correlate(matched, attempts), result_rows.explain_unmatched(matched, arrival.records)]),
+        with_outcomes(fresh, arrival.records, attempts),
         received=F.count("*"),
         applied=F.expr("count_if(outcome = 'applies')"),
         unmatched=F.expr(f"count_if(outcome IN {UNMATCHED})"),
@@ -100,7 +102,7 @@ def prepare_recording(
     if counts["unmatched"]:
         log.warning("%d results match no claim and are not applied; see result_log", counts["unmatched"])
 
-    applying = result_rows.interpret(outcomes.where("outcome = 'applies'"))
+    applying = interpret(outcomes.where("outcome = 'applies'"))
     applied = number_rows(applying, order, "result_id", start=tables.last_id("attempts") + 1)
     history = conform(applied.withColumns({"id": F.col("result_id"), "extracted_at": moment(now)}), "attempts", now)
     answered = broadcast_if_small(applied.selectExpr("attempt_id AS id"), counts["applied"])
@@ -149,7 +151,7 @@ class _Arrival:
 
     def unarchived(self) -> dict[str, DataFrame]:
         """The rows that the archive lacks. A batch keeps its first stamp, and late results join it there."""
-        stamps = result_rows.batch_stamps(self.records, self.results)
+        stamps = batch_stamps(self.records, self.results)
         if not self._all_new:
             archived = self._tables["archived_manifests"].where(self._in_span).select("batch_id", "batch_ts").distinct()
             stamps = stamps.join(archived, "batch_id", "left_anti").union(archived)

@@ -76,6 +76,13 @@ FROM body WHERE ends_with(filename, '.csv') AND (flaw IS NOT NULL OR NOT loadabl
 
 INTAKE_PLAN = f"WITH {LANDED_FILES} SELECT * FROM intake_plan"
 
+STAGING_COUNTS = f"""
+WITH {LANDED_FILES}
+SELECT filename, count(*) AS total_rows, {count("verdict = 'valid'")} AS valid,
+       {count("tax_id IS NULL")} AS invalid_tax_id, {count("tax_id IS NOT NULL AND unit IS NULL")} AS invalid_unit
+FROM new_rows GROUP BY ROLLUP (filename) HAVING count(*) > 0
+"""
+
 # Everything but the fingerprint, whose form is free: this compares whole contents instead.
 FILE_COPIES = """
 WITH contents AS (

@@ -41,6 +41,20 @@ def unmatched_results(spark: SparkSession, folder: str) -> DataFrame:
     return unmatched.selectExpr(*RESULT_KEY, *PAIR, "outcome AS cause")
 
 
+def result_outcome_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per batch, how many results would be applied, and how many would not for each reason."""
+    rows, records, attempts = read_all(spark, folder, "lookup_results", "manifest_records", "attempts")
+    outcomes = results.with_outcomes(results.without_repeats(rows, *PAIR), records, attempts)
+    return outcomes.groupBy("batch_id", "outcome").agg(F.count("*").alias("results"))
+
+
+def lookup_from_known_answers(spark: SparkSession, folder: str) -> DataFrame:
+    """Each claimed pair with the latest verdict that any batch got for it, which can spare a lookup."""
+    rows, records = read_all(spark, folder, "lookup_results", "manifest_records")
+    resolver = lookup.answer_table(results.latest_answers(rows))
+    return lookup.look_up(records.select("batch_id", "pos", *PAIR), resolver).drop("tries")
+
+
 def batch_progress(spark: SparkSession, folder: str) -> DataFrame:
     """How far each batch has got, and how many of its results match its manifest."""
     return results.batch_progress(*read_all(spark, folder, "manifest_records", "lookup_results"))

@@ -44,6 +44,19 @@ SELECT batch_id, line_no, tax_id, unit,
 FROM matched WHERE attempt_id IS NULL
 """
 
+OUTCOME_COUNTS = f"""
+SELECT batch_id, outcome, count(*) AS results FROM ({CORRELATED_RESULTS}) GROUP BY ALL
+UNION ALL SELECT batch_id, cause, count(*) FROM ({UNMATCHED_RESULTS}) GROUP BY ALL
+"""
+
+KNOWN_ANSWERS = f"""
+WITH {MATCHING}
+SELECT m.batch_id, pos, m.tax_id, m.unit, partner_no, flag, error
+FROM manifest_records m
+LEFT JOIN (SELECT DISTINCT ON (tax_key, unit_key) * FROM results WHERE upper({trim("flag")}) IN ('S', 'N')
+           ORDER BY received_at DESC, batch_id DESC, line_no DESC) ON tax_key = m.tax_id AND unit_key = m.unit
+"""
+
 BATCH_PROGRESS = f"""
 WITH {MATCHING},
 counted AS (

@@ -20,9 +20,13 @@ def _next_id(*columns: str, order: str = "import_id, row_idx") -> str:
     return f"greatest(0, {highest}) + row_number() OVER (ORDER BY {order}) AS id"
 
 
-def promotion(staged: str, ledger: str) -> str:
-    """The steps of a promotion, from the named tables to one ``new_*`` table per entity."""
-    owned = ("units", "attempts", "phones", "addresses")
+def promotion(
+    staged: str = "staged_rows",
+    ledger: str = "imports",
+    owned: tuple[str, ...] = ("units", "attempts", "phones", "addresses"),
+) -> str:
+    """The steps of a promotion, to one ``new_*`` table per entity. New ids pass the foreign keys in ``owned``."""
+    unit_ids = [f"{table}.unit_id" for table in ("attempts", "addresses") if table in owned]
     return f"""
 consumed AS (
     SELECT * FROM {staged}
@@ -42,7 +46,7 @@ new_customers AS (
     SELECT {_next_id("customers.id", *(f"{table}.customer_id" for table in owned))}, *
     FROM (SELECT DISTINCT ON (tax_id) * FROM kept WHERE customer_id IS NULL ORDER BY import_id, row_idx DESC)),
 new_units AS (
-    SELECT {_next_id("units.id", "attempts.unit_id", "addresses.unit_id")}, * FROM arrived_pairs WHERE unit_id IS NULL),
+    SELECT {_next_id("units.id", *unit_ids)}, * FROM arrived_pairs WHERE unit_id IS NULL),
 new_attempts AS (
     SELECT {_next_id("attempts.id")}, * FROM arrived_pairs p
     WHERE NOT EXISTS (SELECT 1 FROM attempts a WHERE a.customer_id = p.customer_id AND a.unit_id = p.unit_id
@@ -67,7 +71,7 @@ promoted_ledger AS (
 """
 
 
-PROMOTION = promotion("staged_rows", "imports")
+PROMOTION = promotion()
 
 INGESTION = f"""{LANDED_FILES},
 reloaded AS (SELECT import_id FROM intake_plan WHERE action = 'reload'),
@@ -112,10 +116,10 @@ LEFT JOIN units u ON u.customer_id = c.id AND u.unit = s.unit
 WHERE verdict = 'valid' AND processed_at IS NULL
 """
 
-NEW_CUSTOMERS = f"WITH {PROMOTION} SELECT id, tax_id, name, import_id, {NOW} AS created_at FROM new_customers"
+NEW_CUSTOMERS = f"WITH {promotion(owned=())} SELECT id, tax_id, name, import_id, {NOW} AS created_at FROM new_customers"
 
 NEW_UNITS = f"""
-WITH {PROMOTION}
+WITH {promotion(owned=("units",))}
 SELECT id, tax_id, unit, customer_id AS stored_customer_id, import_id, true AS enabled, {NOW} AS created_at
 FROM new_units
 """

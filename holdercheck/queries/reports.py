@@ -38,9 +38,9 @@ SAVED_SELECTIONS = {
 }
 
 
-def refreshed(warehouse: Warehouse, *names: str) -> Warehouse:
+def _refreshed(warehouse: Warehouse, *names: str, attributed: bool = False) -> Warehouse:
     """The warehouse with these report tables rebuilt; the first that fails raises its error."""
-    for error in reporting.refresh_reports(warehouse, names).values():
+    for error in reporting.refresh_reports(warehouse, names, attributed).values():
         raise error
     return warehouse
 
@@ -51,7 +51,13 @@ def _daily(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_status_agg(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild and show the daily table: finished checks by day, status and answer."""
-    return refreshed(sandbox(spark, folder, *DAILY_SOURCES), "daily_agg").current()["daily_agg"]
+    return _refreshed(sandbox(spark, folder, *DAILY_SOURCES), "daily_agg").current()["daily_agg"]
+
+
+def attributed_daily_agg(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild and show the daily table split by company, vendor and origin, so that those filters work."""
+    warehouse = sandbox(spark, folder, *REPORT_SOURCES, "customers", "units")
+    return _refreshed(warehouse, "daily_agg", attributed=True).current()["daily_agg"]
 
 
 def daily_summary_total(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,12 +102,12 @@ def file_distinct_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def allocate_by_file(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild and show the file table: the overall outcomes shared among the files by their pairs."""
-    return refreshed(sandbox(spark, folder, *FILE_SOURCES), "file_agg").current()["file_agg"]
+    return _refreshed(sandbox(spark, folder, *FILE_SOURCES), "file_agg").current()["file_agg"]
 
 
 def coverage_by_file(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild and show the coverage table: about what percentage of each file's pairs was processed."""
-    return refreshed(sandbox(spark, folder, *FILE_SOURCES), "coverage_agg").current()["coverage_agg"]
+    return _refreshed(sandbox(spark, folder, *FILE_SOURCES), "coverage_agg").current()["coverage_agg"]
 
 
 def file_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -125,7 +131,7 @@ def refresh_report_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 def dashboard_report(spark: SparkSession, folder: str, selection: Selection = DASHBOARD_SELECTION) -> DataFrame:
     """The dashboard for a selection: the daily summary, the answers by message and the results by file."""
-    warehouse = refreshed(sandbox(spark, folder, *REPORT_SOURCES), "daily_agg", "file_agg")
+    warehouse = _refreshed(sandbox(spark, folder, *REPORT_SOURCES), "daily_agg", "file_agg")
     return reporting.dashboard(warehouse, selection).sections()
 
 

@@ -166,6 +166,11 @@ LEFT JOIN ({LATEST_FILES}) f ON f.tax_id = c.tax_id
 WHERE a.status <> 'pending' AND a.response_id IS NOT NULL
 """
 
+ATTRIBUTED_DAILY_TABLE = f"""
+SELECT * EXCLUDE (id), count(*) AS qty
+FROM ({ATTRIBUTED_ATTEMPTS}) WHERE {FINISHED} AND response_status IS NOT NULL GROUP BY ALL
+"""
+
 TOP_ORIGINS = f"""
 SELECT row_number() OVER (ORDER BY count(*) DESC, origin) AS place, origin, count(*) AS qty
 FROM ({ATTRIBUTED_ATTEMPTS}) GROUP BY origin QUALIFY place <= 10

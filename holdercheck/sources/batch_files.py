@@ -123,9 +123,12 @@ def write_batches(records: DataFrame, path: str) -> None:
 def read_batches(spark: SparkSession, path: str, batch_id: int | None = None) -> DataFrame:
     """``batch_id``, ``row_idx``, ``tax_id`` and ``unit`` of batch files.
 
-    They are read as Latin-1, which accepts any bytes, since operators also edit batches by hand.
+    Operators edit batches by hand and save them as Latin-1, so that is how they are read. A value whose bytes
+    are valid UTF-8, as ``write_batches`` leaves them, is taken for that instead.
     """
-    return _read_csv(spark, [[path]] if Folder(spark, path).names() else [], BATCH_HEADER, batch_id, "ISO-8859-1")
+    rows = _read_csv(spark, [[path]] if Folder(spark, path).names() else [], BATCH_HEADER, batch_id, "ISO-8859-1")
+    decoded = "coalesce(try_validate_utf8(string(encode({0}, 'ISO-8859-1'))), {0}) AS {0}"
+    return rows.selectExpr("batch_id", "row_idx", *map(decoded.format, BATCH_HEADER.values()))
 
 
 def write_results(results: DataFrame, path: str, append: bool = True) -> None:
@@ -147,7 +150,9 @@ def _result_sources(folder: Folder) -> list[list[str]]:
     if folder.is_file():
         return [[folder.path]]
     names = folder.names()
-    foreign = [name for name in names if not _DELIVERY.fullmatch(name)]
+    foreign = [
+        name for name in names if name.lower().endswith(".csv") or folder.has_match(f"{escape_pattern(name)}/*.csv")
+    ]
     ours: list[str] = []
     for name in filter(_DELIVERY.fullmatch, names):
         if name.endswith("afresh"):

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -30,7 +29,7 @@ class Database:
     def from_settings(cls, spark: SparkSession) -> Database:
         """The database that the session's settings name.
 
-        A session that runs in a single process may name none. It then gets a new embedded Derby database,
+        A session that runs in a single process may name none. It then gets a Derby database in its own memory,
         which needs no server and which no other process can see.
         """
         settings = spark.conf.getAll.items()
@@ -41,7 +40,7 @@ class Database:
             return cls(options.pop("url"), options)
         if spark.sparkContext.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {SETTINGS_PREFIX}url to a database that every executor can reach")
-        return cls(f"jdbc:derby:{tempfile.mkdtemp(prefix='holdercheck-')}/database;create=true")
+        return cls("jdbc:derby:memory:holdercheck;create=true")
 
     def append(self, rows: DataFrame, table: str) -> None:
         """Insert rows in batches, creating the table if it is absent.

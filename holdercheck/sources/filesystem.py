@@ -40,7 +40,12 @@ class Folder:
 
     def has_match(self, pattern: str) -> bool:
         """Whether any entry matches a pattern such as ``*.csv``."""
-        return len(self._fs.globStatus(self._as_path(f"{escape_pattern(self.path)}/{pattern}")) or ()) > 0
+        return self.last_match(pattern) is not None
+
+    def last_match(self, pattern: str) -> str | None:
+        """The name of the entry that sorts last among those matching a pattern."""
+        found = self._fs.globStatus(self._as_path(f"{escape_pattern(self.path)}/{pattern}"))
+        return found[-1].getPath().getName() if found else None
 
     def names(self) -> list[str]:
         """The sorted names of the entries, except those that Spark treats as hidden."""

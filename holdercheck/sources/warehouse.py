@@ -113,13 +113,17 @@ class Tables:
 
 
 class Warehouse:
-    """The tables under one folder. Jobs that write different tables may run side by side."""
+    """The tables under one folder.
+
+    Jobs that write different tables may run side by side where a rename refuses to overwrite, as on HDFS.
+    On local disks and object stores, run one writing job at a time. Readers are always safe.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = Folder(spark, root)
         self._versions = Folder(spark, self.root / "versions")
-        self._latest = max((int(name.removesuffix(".json")) for name in self._versions.names()), default=0)
+        self._latest = int((self._versions.last_match("*.json") or "0").removesuffix(".json"))
 
     def current(self) -> Tables:
         """The latest version."""
@@ -151,7 +155,9 @@ class Warehouse:
         run_together(self.spark, [partial(rows.write.parquet, path) for _, _, rows, path in writes])
 
         tables = self.current()
-        if changed := {table for _, table, _, _ in writes if tables.parts.get(table) != base.parts.get(table)}:
+        changed = {table for _, table, _, _ in writes if tables.parts.get(table) != base.parts.get(table)}
+        changed |= {note for note in changes.notes if tables.notes.get(note) != base.notes.get(note)}
+        if changed:
             raise ConcurrentChange(f"changed by another job: {', '.join(sorted(changed))}")
         for mode, table, _, path in writes:
             tables.parts[table] = _with_part(tables.parts.get(table, []), Part(path, tables.version + 1), mode)
@@ -172,7 +178,10 @@ class Warehouse:
         tables.version += 1
         parts = {table: [part._asdict() for part in listed] for table, listed in tables.parts.items()}
         stored = {"parts": parts, "notes": tables.notes, "id_marks": tables.id_marks}
-        self._versions.write_text(_version_file(tables.version), json.dumps(stored, indent=1))
+        try:
+            self._versions.write_text(_version_file(tables.version), json.dumps(stored, indent=1))
+        except FileExistsError as taken:
+            raise ConcurrentChange(f"another job has just published version {tables.version}") from taken
         return tables
 
 

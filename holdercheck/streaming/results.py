@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from holdercheck.functions.identifiers import pair_keys
+from holdercheck.operators.joins import join_summary
 from holdercheck.operators.queue import CLAIM_LIFETIME
 from holdercheck.operators.results import MATCH_KEY
-from holdercheck.plans.recording import apply_results
+from holdercheck.plans.recording import CLAIM_ORDER, apply_results
 from holdercheck.schemas import SCHEMAS
-from holdercheck.scratch import materialize_counted
+from holdercheck.scratch import materialize_with
 from holdercheck.sources.filesystem import Folder
 from holdercheck.sources.warehouse import Changes, Warehouse
 from holdercheck.streaming.inbox import read_inbox, start
@@ -54,31 +55,42 @@ def alert_on_timeouts(
 
     A claim is decided once both streams have moved past its deadline. If either may fall silent, which
     is just when alerts matter, say how far the inboxes are complete, here or through ``advance_clock``.
+
+    A pair can fill much of a batch, and joining each of its records with each of its results would be
+    quadratic. Both streams are therefore reduced to distinct pairs and times first, and a timeout is
+    traced back to its records afterwards.
     """
     spark = warehouse.spark
     advance_clock(warehouse, checkpoint, complete_until or datetime(1970, 1, 1))
+    lifetime = f"INTERVAL {CLAIM_LIFETIME.total_seconds():.0f} SECONDS"
 
-    def watermarked(inbox: str, table: str, time: str) -> DataFrame:
+    def pair_times(inbox: str, table: str, time: str) -> DataFrame:
         ticks = spark.readStream.schema(SCHEMAS[table]).json(f"{checkpoint}/clock")
         rows = read_inbox(spark, inbox, table).union(ticks).withColumns({**pair_keys(), "time": _event_time(time)})
-        return rows.withWatermark("time", f"{LATENESS.total_seconds():.0f} seconds")
+        watermarked = rows.select(*MATCH_KEY, time, "time").withWatermark("time", f"{LATENESS.seconds} seconds")
+        return watermarked.dropDuplicates([*MATCH_KEY, "time"])
 
-    claims = watermarked(claims_inbox, "manifest_records", "claimed_at").alias("claim")
-    results = watermarked(results_inbox, "lookup_results", "received_at").alias("result")
-    lifetime = f"INTERVAL {CLAIM_LIFETIME.total_seconds():.0f} SECONDS"
+    def store(increment: DataFrame, _: int) -> None:
+        timeouts, span = materialize_with(increment, first=F.min("batch_id"), last=F.max("batch_id"))
+        if span["first"] is None:
+            return
+        tables, in_span = warehouse.current(), F.col("batch_id").between(span["first"], span["last"])
+        records = spark.read.schema(SCHEMAS["manifest_records"]).parquet(claims_inbox).where(in_span)
+        alerts = (
+            join_summary(records.withColumns(pair_keys()), timeouts, timeouts.columns, "left_semi")
+            .join(tables["claim_alerts"].where(in_span), list(CLAIM_ORDER), "left_anti")
+            .selectExpr(*CLAIM_ORDER, "attempt_id", f"claimed_at + {lifetime} AS deadline")
+        )
+        warehouse.commit(tables, Changes(append={"claim_alerts": alerts.distinct()}))
+
+    claims = pair_times(claims_inbox, "manifest_records", "claimed_at").alias("claim")
+    results = pair_times(results_inbox, "lookup_results", "received_at").alias("result")
     same_pair = " AND ".join(f"claim.{key} = result.{key}" for key in MATCH_KEY)
     in_time = f"result.time >= claim.time AND result.time <= claim.time + {lifetime}"
-    unanswered = claims.join(results, F.expr(f"{same_pair} AND {in_time}"), "left").where("result.time IS NULL")
-
-    def store(increment: DataFrame, _: int) -> None:
-        tables = warehouse.current()
-        new = increment.where("pos IS NOT NULL").join(tables["claim_alerts"], ["batch_id", "pos"], "left_anti")
-        alerts, count = materialize_counted(new)
-        if count:
-            warehouse.commit(tables, Changes(append={"claim_alerts": alerts.distinct()}))
-
-    alerts = unanswered.selectExpr("claim.batch_id", "pos", "attempt_id", f"claimed_at + {lifetime} AS deadline")
-    return start(alerts, store, f"{checkpoint}/stream", every)
+    joined = claims.join(results, F.expr(f"{same_pair} AND {in_time}"), "left")
+    return start(
+        joined.where("result.time IS NULL").select("claim.*").drop("time"), store, f"{checkpoint}/stream", every
+    )
 
 
 def advance_clock(warehouse: Warehouse, checkpoint: str, complete_until: datetime) -> None:

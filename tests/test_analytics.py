@@ -58,7 +58,8 @@ def test_recheck_quantiles_hold_their_ranks(spark, snapshot):
         for percent in (50, 90, 99):
             value, slack = month[f"p{percent}"], 0.001 * len(gaps) + 1
             assert value in gaps
-            assert bisect_left(gaps, value) + 1 - slack <= percent / 100 * len(gaps) <= bisect_right(gaps, value) + slack
+            lowest, highest = bisect_left(gaps, value) + 1, bisect_right(gaps, value)
+            assert lowest - slack <= percent / 100 * len(gaps) <= highest + slack
 
 
 def test_frequent_identifiers_are_found_and_rare_ones_are_not(spark, snapshot):

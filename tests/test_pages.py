@@ -21,7 +21,8 @@ def test_result_cells(spark):
         f"{TABLE}<thead><tr><td>a<td>b<td>c</thead><tfoot><tr><td>a<td>b<td>c<tbody><tr>{CELLS}<tr>{CELLS}9": found,
         f"<!-- {DECOY} --><script>'{DECOY}'</script><input value=\"{DECOY}\">{TABLE}<tr>{CELLS}": found,
         f"<table data-id=resultadoTable><tr><td><td><td>1</table>{TABLE}<tr>{CELLS}</table>{DECOY}": found,
-        f"{TABLE}<tr><th>x<td><table><tr><td>a<td><table></table></table><td>2<td><b>7</b><!-- <td> -->7<td>Ativo": found,
+        f"{TABLE}<tr><th>x<td><table><tr><td>a<td><table></table></table><td>2<td>77<td>Ativo": found,
+        f"{TABLE}<tr><td>1<td>2<td><b>7</b><!-- <td> -->7<td>Ativo": found,
         f"<input value='{'x' * 300_000}'>{'<br>' * 50_000}{TABLE}<tr>{CELLS}": found,
         f"{TABLE}<tr><td><td><td> a <  b&amp;\n&lt;c&gt;": ("a < b& <c>", None),
         f"{TABLE}<tr><td>Nothing to show<tr>{CELLS}": absent,
