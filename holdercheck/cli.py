@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from holdercheck.operators import intake, lookup, quality
 from holdercheck.operators.reports import Selection
 from holdercheck.plans import (
+    access,
     claims,
     cycles,
     end_to_end,
@@ -30,6 +31,7 @@ from holdercheck.schemas import SCHEMAS
 from holdercheck.session import build_session
 from holdercheck.sources.batch_files import Exchange
 from holdercheck.sources.contact_files import list_files, read_lines
+from holdercheck.sources.database import Database
 from holdercheck.sources.filesystem import Folder
 from holdercheck.sources.warehouse import Warehouse
 from holdercheck.streaming.intake import promote_arriving_rows, stage_arriving_files
@@ -66,7 +68,9 @@ def command(name: str, *options: Option) -> Callable[[Handler], Handler]:
 
 
 LANDING = option("path", "a contact list, or a folder of them")
+TABLE = option("table", "a table of the warehouse", choices=list(SCHEMAS), metavar="table")
 DRY_RUN = option("--dry-run", "report what would change, and change nothing", action="store_true")
+ATTRIBUTED = option("--attributed", "split the daily table by company, vendor and origin", action="store_true")
 CHECKPOINT = option("checkpoint", "the folder in which the stream remembers its progress")
 EVERY = option("--every", "keep running at this interval, such as '5 minutes', instead of stopping when caught up")
 CYCLE_SIZE = option("--size", "attempts per batch", type=int, default=cycles.CYCLE_BATCH_SIZE)
@@ -152,7 +156,8 @@ def _ingest(warehouse: Warehouse, args: Namespace) -> None:
 def _claim(warehouse: Warehouse, args: Namespace) -> None:
     """Claim the next batch and export it."""
     claim = claims.claim_batch(warehouse, args.now, args.size, args.dry_run)
-    print(f"{claim.size} attempts", f"in {claim.exchange.root}" if claim.exchange else "and nothing written")
+    place = f"in {claim.exchange.root}" if claim.exchange else "and was not written"
+    print(f"batch {claim.batch_id} has {claim.size} attempts {place}")
 
 
 @command("lookup", option("exchange", "the folder that 'claim' exported"), *RESOLVER, *RESUMING)
@@ -205,7 +210,7 @@ def _run(warehouse: Warehouse, args: Namespace) -> None:
     _show(board.files.orderBy(F.desc("import_id")), args)
 
 
-@command("refresh", option("--attributed", "split the daily table by company, vendor and origin", action="store_true"))
+@command("refresh", ATTRIBUTED)
 def _refresh(warehouse: Warehouse, args: Namespace) -> None:
     """Rebuild the three report tables."""
     failures = reporting.refresh_reports(warehouse, attributed=args.attributed)
@@ -214,10 +219,10 @@ def _refresh(warehouse: Warehouse, args: Namespace) -> None:
         raise SystemExit(f"could not refresh {', '.join(failures)}")
 
 
-@command("merge-daily")
+@command("merge-daily", ATTRIBUTED)
 def _merge_daily(warehouse: Warehouse, args: Namespace) -> None:
     """Add new checks to the daily table without recounting the history."""
-    reporting.merge_daily(warehouse)
+    reporting.merge_daily(warehouse, attributed=args.attributed)
 
 
 @command(
@@ -256,6 +261,25 @@ def _score(warehouse: Warehouse, args: Namespace) -> None:
     scoring.score_units(warehouse.current(), args.model).write.parquet(args.folder)
 
 
+@command("sql", option("query", "Spark SQL over the tables and the views pending_pairs and active_holders"))
+def _sql(warehouse: Warehouse, args: Namespace) -> None:
+    """Show the result of a query."""
+    access.register_views(warehouse.current())
+    _show(warehouse.spark.sql(args.query), args)
+
+
+@command("pull", TABLE, option("query", "SQL for the database, with the table's column names"))
+def _pull(warehouse: Warehouse, args: Namespace) -> None:
+    """Add new rows to a table from the database that spark.holdercheck.jdbc.url names."""
+    access.pull(warehouse, Database.from_settings(warehouse.spark), args.table, args.query, args.now)
+
+
+@command("push", TABLE, option("target", "the table in the database"))
+def _push(warehouse: Warehouse, args: Namespace) -> None:
+    """Append a table to one in the database that spark.holdercheck.jdbc.url names."""
+    Database.from_settings(warehouse.spark).append(warehouse.current()[args.table], args.target)
+
+
 @command("audit")
 def _audit(warehouse: Warehouse, args: Namespace) -> None:
     """Count the rows that break each constraint."""

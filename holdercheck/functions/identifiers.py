@@ -36,7 +36,9 @@ def normalize_tax_id(raw: Column | str, strict: bool = False) -> Column:
     rejects text without digits. Check digits are not tested.
     """
     found = digits(F.regexp_replace(strip(raw), r"\.0\z", "")) if strict else _digits_before_dot(raw)
-    return F.when(F.length(found).between(1 if strict else 0, TAX_ID_WIDTH), F.lpad(found, TAX_ID_WIDTH, "0"))
+    # Written so that ``found`` occurs once: in a filter, Spark would evaluate each occurrence anew.
+    fits = F.lit(f"^0{{{TAX_ID_WIDTH}}}[0-9]{{{1 if strict else 0},{TAX_ID_WIDTH}}}$")
+    return F.substring(F.regexp_substr(F.concat(F.lit("0" * TAX_ID_WIDTH), found), fits), -TAX_ID_WIDTH, TAX_ID_WIDTH)
 
 
 def normalize_unit(raw: Column | str) -> Column:

@@ -12,20 +12,19 @@ MIN_DIGITS = 8
 MAX_DIGITS = 13
 
 
-def slot_texts() -> Column:
-    """An array with each slot's area code followed by its number, as delivered; null counts as empty."""
-    return F.array(*(F.expr(f"concat_ws('', area_{slot}, phone_{slot})") for slot in PHONE_SLOTS))
+def slot_digits() -> Column:
+    """An array with the digits of each slot's area code followed by those of its number; null counts as empty."""
+    return F.array(*(digits(F.expr(f"concat_ws('', area_{slot}, phone_{slot})")) for slot in PHONE_SLOTS))
 
 
 def delivered_phones() -> Column:
-    """An array with the digits of every slot that has enough of them to be a number."""
-    return F.filter(F.transform(slot_texts(), digits), lambda found: F.length(found) >= MIN_DIGITS)
+    """The ``slot_digits`` that are long enough to be a number."""
+    return F.filter(slot_digits(), lambda found: F.length(found) >= MIN_DIGITS)
 
 
-def phone_number(text: Column | str) -> Column:
-    """The digits of ``text`` as an integer; null unless there are 8 to 13 and not all are zero."""
-    found = digits(text)
-    return F.nullifzero(F.when(F.length(found).between(MIN_DIGITS, MAX_DIGITS), found).cast("bigint"))
+def phone_number(found: Column) -> Column:
+    """A slot's digits as an integer; null unless there are 8 to 13 and not all are zero."""
+    return F.nullifzero(F.when(F.octet_length(found).between(MIN_DIGITS, MAX_DIGITS), found).cast("bigint"))
 
 
 def phone_kind(number: Column | str) -> Column:

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdercheck.functions.phones import phone_kind, phone_number, slot_texts
+from holdercheck.functions.phones import phone_kind, phone_number, slot_digits
 from holdercheck.functions.text import clean_text, normalize_state
 from holdercheck.operators.intake import completed_imports
 from holdercheck.operators.ordering import first_per_key
@@ -39,14 +39,14 @@ def clean_contacts(staged: DataFrame) -> DataFrame:
 
 
 def _usable_phones(rows: DataFrame, slots: Column | str, keep: Sequence[str]) -> DataFrame:
-    filled = rows.select(*keep, F.posexplode(slots).alias("index", "text")).where("text <> ''")
-    numbers = filled.select(*keep, F.expr("index + 1 AS slot"), phone_number("text").alias("number"))
+    filled = rows.select(*keep, F.posexplode(slots).alias("index", "digits")).where("digits <> ''")
+    numbers = filled.select(*keep, F.expr("index + 1 AS slot"), phone_number(F.col("digits")).alias("number"))
     return numbers.where("number IS NOT NULL").withColumn("kind", phone_kind("number"))
 
 
 def unpivot_phones(staged: DataFrame) -> DataFrame:
     """One row per usable phone slot of each staged row, with its ``slot``, ``number`` and ``kind``."""
-    return _usable_phones(staged, slot_texts(), ARRIVAL_ORDER)
+    return _usable_phones(staged, slot_digits(), ARRIVAL_ORDER)
 
 
 def first_row_per_pair(staged: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -71,7 +71,7 @@ def resolve_keys(rows: DataFrame, customers: DataFrame, units: DataFrame) -> Dat
 
 def arriving_pairs(waiting: DataFrame, customers: DataFrame, units: DataFrame) -> DataFrame:
     """Each file's first row of every pair, cleaned and with its stored ids. Later copies add nothing."""
-    rows = waiting.where(HAS_PAIR).select(*ARRIVAL_ORDER, *PAIR, "raw_name", *ADDRESS, slot_texts().alias("slots"))
+    rows = waiting.where(HAS_PAIR).select(*ARRIVAL_ORDER, *PAIR, "raw_name", *ADDRESS, slot_digits().alias("slots"))
     firsts = first_per_key(rows, ["import_id", *PAIR], ["row_idx"])
     return resolve_keys(clean_contacts(firsts), customers, units)
 

@@ -43,6 +43,12 @@ def latest_pending(attempts: DataFrame, customers: DataFrame, units: DataFrame)
     return first_per_key(pending, ["tax_id", F.expr("coalesce(unit, '')")], [F.desc(c) for c in QUEUE_ORDER])
 
 
+def active_holders(attempts: DataFrame, customers: DataFrame, units: DataFrame) -> DataFrame:
+    """Every check that confirmed a holder, with its pair. A pair that was confirmed twice appears twice."""
+    confirmed = with_pair(attempts.where("status = 'active'"), customers, units, need_unit=False)
+    return confirmed.select("id", "tax_id", "unit", "partner_no", "status", "created_at", "updated_at", "extracted_at")
+
+
 def next_batch(queue: DataFrame, size: int | None = None) -> DataFrame:
     """The attempts that have waited longest, with their ``pos`` from 0."""
     return number_few(top_rows(queue, QUEUE_ORDER, batch_size(size)), QUEUE_ORDER, "pos", start=0)

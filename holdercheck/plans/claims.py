@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import logging
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +25,7 @@ log = logging.getLogger(__name__)
 class Claim:
     """A batch: its manifest records with the time each was ``queued_at``, and its files, if any were written."""
 
+    batch_id: int
     records: DataFrame
     size: int
     exchange: Exchange | None = None
@@ -34,7 +36,7 @@ def claim_batch(warehouse: Warehouse, now: datetime, size: int | None = None, dr
     tables = warehouse.current()
     if dry_run:
         batch = queue.next_batch(queue.claimable(*_queue_tables(tables)), size)
-        return Claim(_as_records(batch, tables, now), batch.count())
+        return _as_claim(batch, batch.count(), tables, now)
     claim, changes = prepare_claim(warehouse, tables, now, size)
     if claim.exchange is not None:
         warehouse.commit(tables, changes)
@@ -46,22 +48,20 @@ def prepare_claim(warehouse: Warehouse, tables: Tables, now: datetime, size: int
 
     The files come first and go to a new folder, so no attempt is ever claimed without them.
     """
-    batch, count = queue.oldest_claimable(*_queue_tables(tables), size)
-    records = _as_records(batch, tables, now)
-    if count == 0:
+    claim = _as_claim(*queue.oldest_claimable(*_queue_tables(tables), size), tables, now)
+    if claim.size == 0:
         log.info("the queue has nothing to claim")
-        return Claim(records, 0), Changes()
+        return claim, Changes()
 
     exchange = Exchange(warehouse.root / f"exchange/{now:%Y%m%d_%H%M%S}-{uuid.uuid4().hex[:8]}")
-    run_together(
-        warehouse.spark,
-        [lambda: write_batches(records, exchange.batches), lambda: write_manifests(records, exchange.manifests)],
-    )
-    log.info("exported %d attempts to %s", count, exchange.root)
-    ids = broadcast_if_small(records.selectExpr("attempt_id AS id"), count)
+    files = ((write_batches, exchange.batches), (write_manifests, exchange.manifests))
+    run_together(warehouse.spark, [partial(write, claim.records, path) for write, path in files])
+    log.info("exported %d attempts to %s", claim.size, exchange.root)
+
+    ids = broadcast_if_small(claim.records.selectExpr("attempt_id AS id"), claim.size)
     claimed = queue.claim(tables.open_rows("attempts"), ids, now)
-    changes = Changes(replace_open={"attempts": claimed}, append={"manifest_records": records})
-    return Claim(records, count, exchange), changes
+    changes = Changes(replace_open={"attempts": claimed}, append={"manifest_records": claim.records})
+    return replace(claim, exchange=exchange), changes
 
 
 def release_stale_claims(warehouse: Warehouse, now: datetime, lifetime: timedelta = queue.CLAIM_LIFETIME) -> int:
@@ -79,9 +79,10 @@ def _queue_tables(tables: Tables) -> tuple[DataFrame, DataFrame, DataFrame]:
     return tables.open_rows("attempts"), tables["customers"], tables["units"]
 
 
-def _as_records(batch: DataFrame, tables: Tables, now: datetime) -> DataFrame:
-    return batch.select(
-        F.lit(tables.last_id("batches") + 1).cast("bigint").alias("batch_id"),
+def _as_claim(batch: DataFrame, size: int, tables: Tables, now: datetime) -> Claim:
+    batch_id = tables.last_id("batches") + 1
+    records = batch.select(
+        F.expr(f"bigint({batch_id}) AS batch_id"),
         "pos",
         moment(now).alias("claimed_at"),
         F.expr("id AS attempt_id"),
@@ -90,3 +91,4 @@ def _as_records(batch: DataFrame, tables: Tables, now: datetime) -> DataFrame:
         "status",
         F.expr("updated_at AS queued_at"),
     )
+    return Claim(batch_id, records, size)

@@ -6,7 +6,7 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime
 from functools import cache
-from typing import Any
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -72,21 +72,35 @@ def describe_reports(tables: Tables, failed: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def merge_daily(warehouse: Warehouse, created_before: datetime | None = None) -> Tables:
+class _Counted(NamedTuple):
+    """Which attempts a daily table has counted, and whether it is split by the dimensions."""
+
+    last_id: int
+    created_before: str
+    attributed: bool
+
+    def condition(self) -> str:
+        return f"id <= {self.last_id} AND created_at < TIMESTAMP_NTZ '{self.created_before}'"
+
+    def extends(self, earlier: _Counted) -> bool:
+        return self.attributed == earlier.attributed and self.created_before >= earlier.created_before
+
+
+def merge_daily(warehouse: Warehouse, created_before: datetime = datetime.max, attributed: bool = False) -> Tables:
     """Add to the daily table the attempts that it has not counted, optionally only up to a creation time.
 
     Finished attempts never change and ids only grow, so new rows are found by id, however late their day,
     and the scan skips the older history. The first merge after a full refresh or a repair recounts.
     """
     tables = warehouse.current()
-    counted = tables.notes.get(DAILY_MARK)
-    wanted = {"last_id": tables.last_id("attempts"), "before": created_before and created_before.isoformat()}
+    counted = _Counted(*mark) if (mark := tables.notes.get(DAILY_MARK)) else None
+    wanted = _Counted(tables.last_id("attempts"), created_before.isoformat(), attributed)
     if wanted == counted:
         return tables
-    attempts, stored = tables["attempts"].where(_covered(wanted)), []
-    if counted and (wanted["before"] or "9999") >= (counted["before"] or "9999"):
-        attempts, stored = attempts.where(f"NOT ({_covered(counted)})"), [tables["daily_agg"]]
-    merged = reports.sum_daily(union_all([reports.daily_counts(attempts, tables["responses"]), *stored]))
+    attempts, stored = tables["attempts"].where(wanted.condition()), []
+    if counted and wanted.extends(counted):
+        attempts, stored = attempts.where(f"NOT ({counted.condition()})"), [tables["daily_agg"]]
+    merged = reports.sum_daily(union_all([_daily_table(tables, attempts, attributed), *stored]), reports.DIMENSIONS)
     return warehouse.commit(tables, Changes(replace={"daily_agg": merged}, notes={DAILY_MARK: wanted}))
 
 
@@ -113,8 +127,3 @@ def _daily_table(tables: Tables, attempts: DataFrame, attributed: bool) -> DataF
     rows = origins.attribute(attempts.where(FINISHED), tables["customers"], tables["units"], files)
     answered = reports.with_responses(rows.withColumn("qty", F.lit(1)), tables["responses"])
     return reports.sum_daily(answered, reports.DIMENSIONS)
-
-
-def _covered(mark: dict[str, Any]) -> str:
-    early_enough = f" AND created_at < TIMESTAMP_NTZ '{mark['before']}'" if mark["before"] else ""
-    return f"id <= {mark['last_id']}{early_enough}"

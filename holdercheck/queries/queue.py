@@ -33,9 +33,7 @@ def priority_batch_plan(spark: SparkSession, folder: str, size: int | None = Non
 
 def active_holders_view(spark: SparkSession, folder: str) -> DataFrame:
     """Every check that confirmed a holder, with its pair and partner number."""
-    attempts, customers, units = read_all(spark, folder, *QUEUE_TABLES)
-    confirmed = queue.with_pair(attempts.where("status = 'active'"), customers, units, need_unit=False)
-    return confirmed.select("id", *PAIR, "partner_no", "status", "created_at", "updated_at", "extracted_at")
+    return queue.active_holders(*read_all(spark, folder, *QUEUE_TABLES))
 
 
 def queue_status_counts(spark: SparkSession, folder: str) -> DataFrame:

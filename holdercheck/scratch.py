@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from typing import Any
+from urllib.parse import urlsplit
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -18,11 +19,13 @@ def shared_folder(spark: SparkSession) -> str:
     Only a session on one machine may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if folder is None and not runs_on_one_machine(spark):
+    configured, in_use = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
+    if configured and (in_use is None or urlsplit(configured).path.strip("./") not in in_use):
+        context.setCheckpointDir(configured)
+    elif in_use is None:
+        if not runs_on_one_machine(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="holdercheck-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="holdercheck-"))
     return context.getCheckpointDir()
 
 

@@ -24,8 +24,8 @@ from holdercheck.sources.filesystem import Folder, escape_pattern
 BATCH_HEADER = {"CPF": "tax_id", "UC": "unit"}
 RESULT_HEADER = {**BATCH_HEADER, "PN": "partner_no", "ATIVO": "flag", "ERRO": "error"}
 
-# The JSON format of a manifest.
-MANIFEST_SCHEMA = """gerado_em string, total bigint, dry_run boolean,
+# The JSON format of a manifest. Only the later documents of a split manifest have ``first_pos``.
+MANIFEST_SCHEMA = """gerado_em string, total bigint, dry_run boolean, first_pos bigint,
     registros array<struct<macro_id: bigint, cpf: string, uc: string, status_atual: string>>"""
 
 _RECORDS = "array<struct<attempt_id: bigint, tax_id: string, unit: string, status: string>>"
@@ -74,10 +74,10 @@ def conform_header(rows: DataFrame, header: Mapping[str, str] = RESULT_HEADER) -
 
 
 def _batch_id(given: int | None, file_path: str = "file_path") -> Column:
-    if given is not None:
-        return F.lit(given).cast("bigint")
+    """The batch that a file's folder names, or else the ``given`` one."""
     from_folder = f"try_cast(regexp_extract({file_path}, '/batch_id=(-?[0-9]+)/[^/]+$') AS bigint)"
-    return F.expr(f"coalesce({from_folder}, raise_error('no batch id was given for ' || {file_path}))")
+    otherwise = f"raise_error('no batch id was given for ' || {file_path})" if given is None else given
+    return F.expr(f"coalesce({from_folder}, {otherwise})")
 
 
 def _read_csv(
@@ -167,15 +167,18 @@ def read_results(spark: SparkSession, path: str, batch_id: int | None = None) ->
     return _read_csv(spark, _result_sources(Folder(spark, path)), RESULT_HEADER, batch_id, "UTF-8")
 
 
-def write_manifests(records: DataFrame, path: str, dry_run: bool = False) -> None:
-    """Write one JSON object per batch, which ties each pair to the attempt that was claimed for it.
+def write_manifests(records: DataFrame, path: str, records_per_file: int | None = 100_000) -> None:
+    """Write each batch as a JSON object, which ties each pair to the attempt that was claimed for it.
 
-    The format puts a batch in one document, whose size the claim's batch size bounds.
+    One task builds a document, so a batch of more than ``records_per_file`` is split over several. Pass None
+    for a reader that needs each batch in one. Dry runs write no manifest, so that flag is always false.
     """
-    manifests = records.groupBy("batch_id").agg(
+    document = F.expr(f"{f'pos DIV {records_per_file}' if records_per_file else 'bigint(0)'} AS document")
+    manifests = records.groupBy("batch_id", document).agg(
         F.expr("replace(string(min(claimed_at)), ' ', 'T') AS gerado_em"),
         F.expr("count(*) AS total"),
-        F.lit(dry_run).alias("dry_run"),
+        F.expr("false AS dry_run"),
+        F.expr("min(pos) AS first_pos"),
         F.expr(
             """transform(
                 sort_array(collect_list(struct(pos, attempt_id, tax_id, unit, status))),
@@ -183,11 +186,12 @@ def write_manifests(records: DataFrame, path: str, dry_run: bool = False) -> Non
             ) AS registros"""
         ),
     )
-    manifests.write.partitionBy("batch_id").json(path)
+    manifests = manifests.withColumn("first_pos", F.expr("if(document = 0, NULL, first_pos)")).drop("document")
+    manifests.write.option("maxRecordsPerFile", 1).partitionBy("batch_id").json(path, ignoreNullFields=True)
 
 
 def read_manifests(spark: SparkSession, path: str, batch_id: int | None = None) -> DataFrame:
-    """One row per manifest, indented or not. A damaged file fails the read instead of matching nothing."""
+    """One row per document, indented or not. A damaged file fails the read instead of matching nothing."""
     reader = spark.read.schema(MANIFEST_SCHEMA).options(multiLine=True, mode="FAILFAST", recursiveFileLookup=True)
     return reader.json(escape_pattern(path)).select(
         _batch_id(batch_id, "_metadata.file_path").alias("batch_id"),
@@ -195,11 +199,12 @@ def read_manifests(spark: SparkSession, path: str, batch_id: int | None = None)
         "total",
         "dry_run",
         F.expr(f"CAST(registros AS {_RECORDS}) AS records"),
+        F.expr("nvl(first_pos, 0) AS first_pos"),
     )
 
 
 def read_manifest_records(spark: SparkSession, path: str, batch_id: int | None = None) -> DataFrame:
     """One row per record of each manifest, in the shape of ``manifest_records``."""
     manifests = read_manifests(spark, path, batch_id)
-    records = manifests.selectExpr("batch_id", "claimed_at", "posexplode(records) AS (pos, record)")
-    return records.selectExpr("batch_id", "bigint(pos) AS pos", "claimed_at", "record.*")
+    records = manifests.selectExpr("batch_id", "claimed_at", "first_pos", "posexplode(records) AS (pos, record)")
+    return records.selectExpr("batch_id", "first_pos + pos AS pos", "claimed_at", "record.*")

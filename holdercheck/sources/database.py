@@ -26,11 +26,11 @@ class Database:
     connections: int = 8
 
     @classmethod
-    def from_settings(cls, spark: SparkSession) -> Database:
+    def from_settings(cls, spark: SparkSession, or_embedded: bool = False) -> Database:
         """The database that the session's settings name.
 
-        A session that runs in a single process may name none. It then gets a Derby database in its own memory,
-        which needs no server and which no other process can see.
+        With ``or_embedded``, a session that runs in a single process may name none. It then gets a Derby
+        database in its own memory, which needs no server, and which ends with the session.
         """
         settings = spark.conf.getAll.items()
         options = {
@@ -38,7 +38,7 @@ class Database:
         }
         if "url" in options:
             return cls(options.pop("url"), options)
-        if spark.sparkContext.master.partition("[")[0] != "local":
+        if not or_embedded or spark.sparkContext.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {SETTINGS_PREFIX}url to a database that every executor can reach")
         return cls("jdbc:derby:memory:holdercheck;create=true")
 

@@ -9,7 +9,7 @@ from holdercheck.operators import history, reports
 from holdercheck.operators.entities import STORED_IDS
 from holdercheck.operators.joins import broadcast_if_small
 from holdercheck.plans.reporting import DAILY_MARK
-from holdercheck.scratch import materialize_counted
+from holdercheck.scratch import materialize, materialize_counted
 from holdercheck.sources.warehouse import Changes, Warehouse
 from holdercheck.streaming.inbox import read_inbox, start
 
@@ -25,7 +25,8 @@ def keep_daily_table(warehouse: Warehouse, inbox: str, checkpoint: str, every: s
 
     def replace(counts: DataFrame, _: int) -> None:
         tables = warehouse.current()
-        daily = reports.sum_daily(reports.with_responses(counts, tables["responses"]))
+        # The state is only saved if every partition is read, which the optimizer may skip under a join.
+        daily = reports.sum_daily(reports.with_responses(materialize(counts), tables["responses"]))
         warehouse.commit(tables, Changes(replace={"daily_agg": daily}, notes={DAILY_MARK: None}))
 
     counts = reports.count_finished(read_inbox(warehouse.spark, inbox, "attempts"))

@@ -7,6 +7,9 @@ from holdercheck.session import build_session
 from holdercheck.sources.warehouse import Warehouse
 from tests.support import write_tables
 
+# The tests run thousands of tiny jobs, which never repay the optimizing compiler or a concurrent collector.
+SHORT_JOB_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms2g"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -20,10 +23,7 @@ def spark(tmp_path_factory):
             # No result may depend on the session's zone, so the tests use one with daylight saving.
             "spark.sql.session.timeZone": "America/New_York",
             "spark.driver.memory": "6g",
-            # The tests run thousands of tiny jobs, which never repay the optimizing compiler.
-            "spark.driver.extraJavaOptions": (
-                f"-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Dderby.system.home={scratch}"
-            ),
+            "spark.driver.extraJavaOptions": f"{SHORT_JOB_OPTIONS} -Dderby.system.home={scratch}",
         },
     )
     session.sparkContext.setLogLevel("ERROR")

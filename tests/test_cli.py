@@ -41,6 +41,7 @@ def test_a_cycle_step_by_step(run, tmp_path):
     exchange = run("claim", "--size", 1).split()[-1]
     assert "|S|1|" in run("lookup", exchange)
     assert "|applies|1|" in run("apply", f"{exchange}/manifests", f"{exchange}/results")
+    assert "|700|2|" in run("sql", "SELECT partner_no, (SELECT count(*) FROM pending_pairs) FROM active_holders")
     assert run("release") == "0 claims released\n"
     assert "|attempts|deleted|2|" in run("erase", "id = 1")
     assert "/attempts/" in run("unused")

@@ -9,9 +9,10 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
+from holdercheck.plans import access
 from holdercheck.sources import batch_files, contact_files
 from holdercheck.sources.database import Database
-from tests.support import frame, rows, settings
+from tests.support import EARLIER, NOW, frame, rows, settings, tax_id
 
 MANY_TASKS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
@@ -21,7 +22,7 @@ MANY_TASKS = {
 
 
 def results(spark, batch_id, *tax_ids):
-    records = [{"batch_id": batch_id, "line_no": line, "tax_id": tax_id} for line, tax_id in enumerate(tax_ids)]
+    records = [{"batch_id": batch_id, "line_no": line, "tax_id": value} for line, value in enumerate(tax_ids)]
     return frame(spark, "lookup_results", records)
 
 
@@ -50,6 +51,12 @@ def test_a_file_written_by_many_tasks_reads_back_as_one(spark, tmp_path):
     assert rows(contact_files.read_lines(spark, str(tmp_path))) == rows(lines)
 
 
+def test_bytes_that_are_not_utf_8_become_replacement_characters(spark, tmp_path):
+    # Deliberately saved in the wrong encoding.
+    (tmp_path / "a.csv").write_text("José", encoding="latin-1")
+    assert rows(contact_files.read_lines(spark, str(tmp_path)).selectExpr("hex(line)")) == [("4A6F73EFBFBD",)]
+
+
 def test_a_missing_landing_folder_is_an_error_and_an_empty_one_is_not(spark, tmp_path):
     assert contact_files.list_files(spark, str(tmp_path)).isEmpty()
     with pytest.raises(FileNotFoundError):
@@ -121,9 +128,28 @@ def test_an_indented_manifest_is_read(spark, tmp_path):
     assert found == [(4, 0, datetime(2025, 3, 9, 2, 30, 0, 500_000), 2**63 - 1, "007", "08", "pending")]
 
 
+def test_a_large_manifest_may_be_split_over_documents(spark, tmp_path):
+    listed = [{"batch_id": 1, "pos": pos, "attempt_id": -pos, "tax_id": "1", "unit": "2"} for pos in range(25)]
+    records = frame(spark, "manifest_records", listed)
+    batch_files.write_manifests(records, str(tmp_path / "manifests"), records_per_file=10)
+    assert rows(batch_files.read_manifests(spark, str(tmp_path / "manifests")), "total") == [(5,), (10,), (10,)]
+    assert rows(batch_files.read_manifest_records(spark, str(tmp_path / "manifests"))) == rows(records)
+
+
+def test_rows_are_pulled_from_a_database_once(spark, warehouse_of):
+    warehouse = warehouse_of(customers=[{"id": 1, "tax_id": "stored"}])
+    with pytest.raises(RuntimeError, match="jdbc.url"):
+        Database.from_settings(spark)
+    database = Database.from_settings(spark, or_embedded=True)
+    database.append(spark.range(1, 3).selectExpr("id", "string(id * 7) AS code"), "clients")
+    for _ in range(2):
+        tables = access.pull(warehouse, database, "customers", 'SELECT "id", "code" AS "tax_id" FROM clients', NOW)
+    assert rows(tables["customers"], "id", "tax_id", "created_at") == [(1, "stored", EARLIER), (2, tax_id(14), NOW)]
+
+
 def test_a_database_is_appended_to_and_queried_in_parallel(spark):
     records = [{"id": id_, "name": "Ação" if id_ % 2 else None, "birth_date": date(1931, 2, 3)} for id_ in range(20)]
-    customers, database = frame(spark, "customers", records), Database.from_settings(spark)
+    customers, database = frame(spark, "customers", records), Database.from_settings(spark, or_embedded=True)
     database.append(customers.where("id < 5"), "people")
     database.append(customers.where("id >= 5"), "people")
     assert rows(database.read_table(spark, "people")) == rows(customers)

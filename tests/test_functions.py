@@ -48,7 +48,7 @@ EXAMPLES = {
         {"D:\\in (1)\\a\\b.csv": "a/b.csv", "/srv/in//srv/in/x": "/srv/in/x", "/srv/inbox/x": "/srv/inbox/x"},
     ),
     "phone number": (
-        phones.phone_number,
+        lambda raw: phones.phone_number(text.digits(raw)),
         {"(11)90000-0001": 11900000001, "01130000001": 1130000001, "00000000": None, "1" * 7: None, "1" * 14: None},
     ),
     "phone kind": (
