@@ -17,7 +17,8 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One cycle generates more classes than the default cache holds, so a loop would compile them all again.
     "spark.sql.codegen.cache.maxEntries": "4000",
-    # Recording the Python call site of every column expression takes longer than many small jobs do.
+    # Describing each adaptive plan in full, and the call site of each column, takes longer than small jobs do.
+    "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

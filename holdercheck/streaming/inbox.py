@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from holdercheck.schemas import SCHEMAS
 
+# A stream copies this setting from the session as it starts.
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_STARTING = Lock()
+
 
 def read_inbox(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """The rows of the Parquet files that arrive in a folder, which have the columns of ``table``."""
@@ -21,12 +26,26 @@ def start(
     checkpoint: str,
     every: str | None,
     mode: str = "append",
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Pass each increment and its number to ``handle``.
 
     The stream runs ``every`` so often, such as '5 minutes'. Without that it stops once it has caught up,
     which suits a scheduler. After a failure Spark repeats the last increment, so ``handle`` must be
     idempotent.
+
+    Every partition of a stream's state is saved on every increment, so the session's number of shuffle
+    partitions, chosen for whole tables, is usually far too high for it. The first start fixes the number.
     """
     writer = stream.writeStream.outputMode(mode).foreachBatch(handle).option("checkpointLocation", checkpoint)
-    return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    if state_partitions is None:
+        return writer.start()
+    with _STARTING:
+        settings = stream.sparkSession.conf
+        usual = settings.get(_PARTITIONS)
+        settings.set(_PARTITIONS, state_partitions)
+        try:
+            return writer.start()
+        finally:
+            settings.set(_PARTITIONS, usual)

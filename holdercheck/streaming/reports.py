@@ -13,6 +13,7 @@ from holdercheck.scratch import materialize, materialize_counted
 from holdercheck.sources.warehouse import Changes, Warehouse
 from holdercheck.streaming.inbox import read_inbox, start
 
+_DAILY_STATE_PARTITIONS = 4
 _PAIR_STATUS_MARK = "pair_status_increment"
 
 
@@ -30,7 +31,7 @@ def keep_daily_table(warehouse: Warehouse, inbox: str, checkpoint: str, every: s
         warehouse.commit(tables, Changes(replace={"daily_agg": daily}, notes={DAILY_MARK: None}))
 
     counts = reports.count_finished(read_inbox(warehouse.spark, inbox, "attempts"))
-    return start(counts, replace, checkpoint, every, mode="complete")
+    return start(counts, replace, checkpoint, every, mode="complete", state_partitions=_DAILY_STATE_PARTITIONS)
 
 
 def keep_pair_status(warehouse: Warehouse, inbox: str, checkpoint: str, every: str | None = None) -> StreamingQuery:

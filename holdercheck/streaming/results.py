@@ -50,6 +50,7 @@ def alert_on_timeouts(
     checkpoint: str,
     every: str | None = None,
     complete_until: datetime | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Append to ``claim_alerts`` every manifest record whose pair got no result within a claim's lifetime.
 
@@ -58,7 +59,7 @@ def alert_on_timeouts(
 
     A pair can fill much of a batch, and joining each of its records with each of its results would be
     quadratic. Both streams are therefore reduced to distinct pairs and times first, and a timeout is
-    traced back to its records afterwards.
+    traced back to its records afterwards. The state has one partition per core unless told otherwise.
     """
     spark = warehouse.spark
     advance_clock(warehouse, checkpoint, complete_until or datetime(1970, 1, 1))
@@ -88,9 +89,9 @@ def alert_on_timeouts(
     same_pair = " AND ".join(f"claim.{key} = result.{key}" for key in MATCH_KEY)
     in_time = f"result.time >= claim.time AND result.time <= claim.time + {lifetime}"
     joined = claims.join(results, F.expr(f"{same_pair} AND {in_time}"), "left")
-    return start(
-        joined.where("result.time IS NULL").select("claim.*").drop("time"), store, f"{checkpoint}/stream", every
-    )
+    unanswered = joined.where("result.time IS NULL").select("claim.*").drop("time")
+    partitions = state_partitions or spark.sparkContext.defaultParallelism
+    return start(unanswered, store, f"{checkpoint}/stream", every, state_partitions=partitions)
 
 
 def advance_clock(warehouse: Warehouse, checkpoint: str, complete_until: datetime) -> None:

@@ -22,6 +22,7 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(scratch / "catalog"),
             # No result may depend on the session's zone, so the tests use one with daylight saving.
             "spark.sql.session.timeZone": "America/New_York",
+            "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": f"{SHORT_JOB_OPTIONS} -Dderby.system.home={scratch}",
         },
