@@ -36,7 +36,7 @@ from holdercheck.sources.filesystem import Folder
 from holdercheck.sources.warehouse import Warehouse
 from holdercheck.streaming.intake import promote_arriving_rows, stage_arriving_files
 from holdercheck.streaming.reports import keep_daily_table, keep_pair_status
-from holdercheck.streaming.results import alert_on_timeouts, apply_arriving_results
+from holdercheck.streaming.results import LATENESS, alert_on_timeouts, apply_arriving_results
 
 Option = tuple[str, dict[str, Any]]
 Handler = Callable[[Warehouse, Namespace], None]
@@ -339,7 +339,8 @@ def _stream(warehouse: Warehouse, args: Namespace) -> None:
 )
 def _timeouts(warehouse: Warehouse, args: Namespace) -> None:
     """Store an alert for every claim that got no result in time."""
-    alert_on_timeouts(warehouse, args.claims, args.results, args.checkpoint, args.every, args.now).awaitTermination()
+    folders = args.claims, args.results, args.checkpoint
+    alert_on_timeouts(warehouse, *folders, args.every, complete_until=args.now - LATENESS).awaitTermination()
 
 
 def build_parser() -> ArgumentParser:

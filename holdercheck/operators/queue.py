@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdercheck.functions.dates import moment, second_key
-from holdercheck.operators.joins import broadcast_if_small, flag_members, narrow_to
+from holdercheck.operators.joins import broadcast_if_small, flag_members
 from holdercheck.operators.ordering import first_per_key, number_few, number_rows, top_rows
 from holdercheck.scratch import materialize_counted
 
@@ -26,10 +26,18 @@ def batch_size(requested: int | None) -> int:
     return requested if requested is not None and requested > 0 else BATCH_SIZE
 
 
+def _tax_ids(customers: DataFrame) -> DataFrame:
+    return customers.selectExpr("id AS customer_id", "tax_id")
+
+
+def _unit_numbers(units: DataFrame) -> DataFrame:
+    return units.selectExpr("id AS unit_id", "unit")
+
+
 def with_pair(attempts: DataFrame, customers: DataFrame, units: DataFrame, need_unit: bool = True) -> DataFrame:
     """Attempts of existing customers with their ``tax_id`` and ``unit``, which is null only if not needed."""
-    with_tax_id = attempts.join(customers.selectExpr("id AS customer_id", "tax_id"), "customer_id")
-    return with_tax_id.join(units.selectExpr("id AS unit_id", "unit"), "unit_id", "inner" if need_unit else "left")
+    with_tax_id = attempts.join(_tax_ids(customers), "customer_id")
+    return with_tax_id.join(_unit_numbers(units), "unit_id", "inner" if need_unit else "left")
 
 
 def claimable(attempts: DataFrame, customers: DataFrame, units: DataFrame) -> DataFrame:
@@ -65,9 +73,9 @@ def oldest_claimable(
     size = batch_size(size)
     pending = attempts.where("status = 'pending'").select(*QUEUE_ORDER, "customer_id", "unit_id", "status")
     head, head_size = materialize_counted(top_rows(pending, QUEUE_ORDER, HEAD_BATCHES * size))
-    its_customers = broadcast_if_small(narrow_to(customers, head.selectExpr("customer_id AS id"), head_size), head_size)
-    its_units = broadcast_if_small(narrow_to(units, head.selectExpr("unit_id AS id"), head_size), head_size)
-    batch, found = materialize_counted(next_batch(with_pair(head, its_customers, its_units), size))
+    named = broadcast_if_small(head, head_size).join(_tax_ids(customers), "customer_id")
+    resolved = broadcast_if_small(named, head_size).join(_unit_numbers(units), "unit_id")
+    batch, found = materialize_counted(next_batch(resolved, size))
     if found == size or head_size < HEAD_BATCHES * size:
         return batch, found
     return materialize_counted(next_batch(with_pair(pending, customers, units), size))

@@ -25,9 +25,6 @@ log = logging.getLogger(__name__)
 
 CLAIM_ORDER = ("batch_id", "pos")
 
-# The highest batch id in the result log and the archive. Results of later batches cannot be repeats.
-_LAST_BATCH = "last_recorded_batch"
-
 
 @dataclass(frozen=True)
 class Recording:
@@ -117,7 +114,6 @@ def prepare_recording(
             "result_log": union_all([applied, outcomes.where("outcome <> 'applies'")]),
             **arrival.unarchived(),
         },
-        notes=arrival.notes,
     )
     return Recording(outcomes, **counts), changes
 
@@ -126,7 +122,7 @@ def archive_batches(warehouse: Warehouse, records: DataFrame, results: DataFrame
     """Keep the manifest and results of every answered batch under the stamp of its latest result."""
     tables = warehouse.current()
     arrival = _Arrival(tables, records, results)
-    return warehouse.commit(tables, Changes(append=arrival.unarchived(), notes=arrival.notes))
+    return warehouse.commit(tables, Changes(append=arrival.unarchived()))
 
 
 class _Arrival:
@@ -138,11 +134,8 @@ class _Arrival:
         # Batch ids grow with time, so this range lets scans skip all the older batches.
         self._in_span = F.col("batch_id").between(span["first"], span["last"])
         self.records = materialize(records.where(self._in_span))
-
-        last_batch = tables.notes.get(_LAST_BATCH)
-        known = [batch for batch in (last_batch, span["last"]) if batch is not None]
-        self.notes = {_LAST_BATCH: max(known, default=None)}
-        self._all_new = len(known) < 2 or span["first"] > last_batch
+        # Usually the batches are later than all stored ones, and then nothing in them can be a repeat.
+        self._all_new = span["first"] is None or span["first"] > tables.last_id("answered batches")
         self._tables = tables
 
     def absent_from(self, table: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:

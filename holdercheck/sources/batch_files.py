@@ -93,9 +93,8 @@ def _read_csv(
     default would take its columns by position.
     """
     if not sources:
-        return schemas.empty_table(spark, "lookup_results").selectExpr(
-            "batch_id", "line_no AS row_idx", *header.values()
-        )
+        nothing = schemas.empty_table(spark, "lookup_results")
+        return nothing.selectExpr("batch_id", "line_no AS row_idx", *header.values())
     reader = spark.read.options(**_CSV_OPTIONS, multiLine=True, enforceSchema=False, recursiveFileLookup=True)
     scans = [reader.csv([escape_pattern(path) for path in paths], encoding=encoding) for paths in sources]
     values = [f"coalesce({name}, '') AS {name}" for name in header.values()]
@@ -123,8 +122,8 @@ def write_batches(records: DataFrame, path: str) -> None:
 def read_batches(spark: SparkSession, path: str, batch_id: int | None = None) -> DataFrame:
     """``batch_id``, ``row_idx``, ``tax_id`` and ``unit`` of batch files.
 
-    Operators edit batches by hand and save them as Latin-1, so that is how they are read. A value whose bytes
-    are valid UTF-8, as ``write_batches`` leaves them, is taken for that instead.
+    Lookup workers keep their batches in Latin-1, so that is how they are read. A value whose bytes are valid
+    UTF-8, as ``write_batches`` leaves them, is taken for that instead.
     """
     rows = _read_csv(spark, [[path]] if Folder(spark, path).names() else [], BATCH_HEADER, batch_id, "ISO-8859-1")
     decoded = "coalesce(try_validate_utf8(string(encode({0}, 'ISO-8859-1'))), {0}) AS {0}"
@@ -173,8 +172,8 @@ def write_manifests(records: DataFrame, path: str, records_per_file: int | None
     One task builds a document, so a batch of more than ``records_per_file`` is split over several. Pass None
     for a reader that needs each batch in one. Dry runs write no manifest, so that flag is always false.
     """
-    document = F.expr(f"{f'pos DIV {records_per_file}' if records_per_file else 'bigint(0)'} AS document")
-    manifests = records.groupBy("batch_id", document).agg(
+    document = F.expr(f"pos DIV {records_per_file}") if records_per_file else F.lit(0)
+    manifests = records.withColumn("document", document).groupBy("batch_id", "document").agg(
         F.expr("replace(string(min(claimed_at)), ' ', 'T') AS gerado_em"),
         F.expr("count(*) AS total"),
         F.expr("false AS dry_run"),

@@ -31,6 +31,7 @@ OPEN_ROWS = {"attempts": schemas.OPEN, "staged_rows": schemas.WAITING}
 # dangling foreign keys too, or they would inherit the rows of somebody who was deleted.
 _ID_COLUMNS = {
     "batches": [("manifest_records", "batch_id"), ("result_log", "batch_id")],
+    "answered batches": [("archived_results", "batch_id"), ("result_log", "batch_id")],
     **{
         kind: [(kind, "id"), *((table, key) for table, key, parent in schemas.FOREIGN_KEYS if parent == kind)]
         for kind in ("customers", "units")
@@ -91,7 +92,7 @@ class Tables:
         return self._read(table, parts).where(OPEN_ROWS[table])
 
     def last_id(self, kind: str) -> int:
-        """The highest id in use for a table, or for 'batches'; 0 if there is none.
+        """The highest id ever used in a table, or among 'batches' or 'answered batches'; 0 if there is none.
 
         The answer is kept with the next commit, so only folders that were added since are read.
         """

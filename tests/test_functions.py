@@ -1,3 +1,5 @@
+"""Column expressions on edge cases. The identifiers and phone numbers are made up."""
+
 import csv
 import random
 import sys

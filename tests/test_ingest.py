@@ -1,10 +1,14 @@
-"""Staging and promotion as jobs: reruns, restarts, dry runs and the tables that they leave."""
+"""Staging and promotion as jobs: reruns, restarts, dry runs and the tables that they leave.
+
+The contact lists are made up.
+"""
 
 import pytest
 
 from holdercheck.operators import intake
 from holdercheck.plans import end_to_end, promotion, staging
 from holdercheck.plans.staging import StagingTotals
+from holdercheck.sources.warehouse import Changes
 from tests.support import EARLIER, HEADER, NOW, contents, frame, killed_at_commit, rows, tax_id, unit
 
 STORED = {
@@ -105,6 +109,16 @@ def test_restarts_at_every_commit_give_the_same_tables(warehouse_of, landing):
     assert_ingested(warehouse)
 
 
+def test_a_restart_keeps_entries_that_another_loader_added_meanwhile(spark, warehouse_of, landing):
+    warehouse = warehouse_of()
+    with killed_at_commit(2):
+        staging.stage_files(warehouse, str(landing / "b.csv"), NOW)
+    other = frame(spark, "imports", [{"id": 7, "filename": "other.csv", "status": "processing"}])
+    warehouse.commit(warehouse.current(), Changes(append={"imports": other}))
+    staging.stage_files(warehouse, str(landing / "b.csv"), NOW)
+    assert rows(warehouse.current()["imports"], "id", "filename") == [(7, "other.csv"), (8, "b.csv")]
+
+
 def test_files_and_imports_may_be_taken_one_by_one(warehouse_of, landing, monkeypatch):
     monkeypatch.setattr(staging, "FILES_PER_PASS", 1)
     warehouse = warehouse_of(**STORED)
