@@ -27,7 +27,8 @@ def run_twice(warehouse, job, inbox, checkpoint, *tables):
 
 def test_arriving_files_are_staged_once(warehouse_of, tmp_path):
     warehouse, landing = warehouse_of(), tmp_path / "landing"
-    landing.mkdir()
+    (landing / "old").mkdir(parents=True)
+    (landing / "old" / "nested.csv").write_text(f"{HEADER}\nIgnored;9;9\n")
     (landing / "z 1.csv").write_text(f"{HEADER}\nA;1;2\n")
     intake.stage_arriving_files(warehouse, str(landing), str(tmp_path / "progress")).awaitTermination()
     (landing / "a.csv").write_text("Unidade (consumidora);CPF/CNPJ\n3;4\n;5\n")
