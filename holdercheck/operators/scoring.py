@@ -73,7 +73,8 @@ def train(labelled: DataFrame) -> PipelineModel:
     """
     profiles = labelled.groupBy(*EVIDENCE, "label").agg(F.expr("double(count(*)) AS weight"))
     prior = labelled.sparkSession.sql("SELECT explode(array(0D, 1D)) AS label, 0.5D AS weight")
-    profiles = materialize(profiles.unionByName(prior, allowMissingColumns=True).hint("rebalance"))
+    # Sorted, so that the floating-point sums do not depend on how the tables were laid out.
+    profiles = materialize(profiles.unionByName(prior, allowMissingColumns=True).orderBy(*EVIDENCE, "label"))
     total = profiles.agg(F.sum("weight")).first()[0]
     stages = [
         FeatureHasher(inputCols=list(EVIDENCE), outputCol="features", numFeatures=4096),

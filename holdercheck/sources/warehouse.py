@@ -135,7 +135,7 @@ class Warehouse:
         if version == 0:
             return Tables(self.spark)
         stored = json.loads(self._versions.read_text(_version_file(version)))
-        parts = {table: [Part(**part) for part in listed] for table, listed in stored["parts"].items()}
+        parts = {table: list(map(self._loaded, listed)) for table, listed in stored["parts"].items()}
         return Tables(self.spark, version, parts, stored["notes"], stored["id_marks"])
 
     def attach(self, paths: Mapping[str, str]) -> Tables:
@@ -175,9 +175,17 @@ class Warehouse:
         folders = (Folder(self.spark, self.root / table) for table in schemas.SCHEMAS)
         return [folder / name for folder in folders for name in folder.names() if folder / name not in used]
 
+    def _saved(self, part: Part) -> dict[str, Any]:
+        """Our own folders are saved relative to the root, so that the warehouse can be moved or restored."""
+        return part._replace(path=part.path.removeprefix(self.root / ""))._asdict()
+
+    def _loaded(self, saved: dict[str, Any]) -> Part:
+        part = Part(**saved)
+        return part if ":/" in part.path else part._replace(path=self.root / part.path)
+
     def _publish(self, tables: Tables) -> Tables:
         tables.version += 1
-        parts = {table: [part._asdict() for part in listed] for table, listed in tables.parts.items()}
+        parts = {table: list(map(self._saved, listed)) for table, listed in tables.parts.items()}
         stored = {"parts": parts, "notes": tables.notes, "id_marks": tables.id_marks}
         try:
             self._versions.write_text(_version_file(tables.version), json.dumps(stored, indent=1))

@@ -2,7 +2,9 @@
 
 from datetime import timedelta
 
+from holdercheck.plans import promotion
 from holdercheck.streaming import intake, reports, results
+from tests.odd_snapshot import odd_tables
 from tests.support import EARLIER, HEADER, NOW, contents, deliver, rows
 
 HOUR, SECOND = timedelta(hours=1), timedelta(seconds=1)
@@ -54,6 +56,22 @@ def test_repeated_rows_are_promoted_once(warehouse_of, tmp_path):
     assert (tables["attempts"].count(), tables.open_rows("staged_rows").count()) == (1, 0)
 
 
+def test_promoting_in_increments_gives_the_tables_of_one_run(warehouse_of, tmp_path):
+    tables = odd_tables(seed=4)
+    at_once = warehouse_of(**tables)
+    promotion.promote(at_once, NOW)
+
+    staged, inbox = tables.pop("staged_rows"), tmp_path / "inbox"
+    streamed = warehouse_of(**tables)
+    for later in (False, True):
+        deliver(inbox, "staged_rows", [row for row in staged if (row["import_id"] > 6) == later])
+        intake.promote_arriving_rows(
+            streamed, str(inbox), str(tmp_path / "progress"), clock=lambda: NOW
+        ).awaitTermination()
+    compared = ("imports", "staged_rows", *promotion.ENTITY_TABLES)
+    assert contents(streamed, *compared) == contents(at_once, *compared)
+
+
 def test_a_batch_may_arrive_in_pieces_and_with_repeats(warehouse_of, tmp_path):
     warehouse = warehouse_of(
         attempts=[{"id": n, "customer_id": n, "status": "processing"} for n in (1, 2, 3)],

@@ -1,3 +1,4 @@
+import shutil
 from types import SimpleNamespace
 
 import pytest
@@ -23,6 +24,15 @@ def test_a_commit_is_seen_whole_and_older_versions_stay_readable(spark, warehous
     assert before["attempts"].count() == 3
 
 
+def test_a_copied_warehouse_reads_its_own_folders(spark, warehouse_of, tmp_path):
+    warehouse = warehouse_of()
+    warehouse.commit(warehouse.current(), Changes(append={"units": spark.range(3)}))
+    shutil.copytree(warehouse.root.path.removeprefix("file:"), tmp_path / "restored")
+    restored = Warehouse(spark, str(tmp_path / "restored"))
+    assert restored.current()["units"].count() == 3
+    assert restored.unused_folders() == []
+
+
 def test_a_job_that_stops_before_publishing_changes_nothing(spark, warehouse_of):
     warehouse = warehouse_of(attempts=ATTEMPTS)
     before = contents(warehouse, "attempts", "units")
