@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from holdercheck.functions.phones import phone_kind, phone_number, slot_digits
 from holdercheck.functions.text import clean_text, normalize_state
 from holdercheck.operators.intake import completed_imports
+from holdercheck.operators.joins import join_summary
 from holdercheck.operators.ordering import first_per_key
 from holdercheck.schemas import HAS_PAIR, OPEN, VALID, WAITING
 
@@ -63,10 +64,13 @@ def distinct_pair_counts(staged: DataFrame) -> DataFrame:
 
 
 def resolve_keys(rows: DataFrame, customers: DataFrame, units: DataFrame) -> DataFrame:
-    """Add the stored ``customer_id`` and ``unit_id`` of each row's pair, null where there is none."""
-    with_customer = rows.join(customers.selectExpr("tax_id", "id AS customer_id"), "tax_id", "left")
-    unit_ids = units.selectExpr("customer_id", "unit", "id AS unit_id")
-    return with_customer.join(unit_ids, ["customer_id", "unit"], "left")
+    """Add the stored ``customer_id`` and ``unit_id`` of each row's pair, null where there is none.
+
+    Bulk loads can store a key twice. The oldest row then stands for it, so no row is ever repeated.
+    """
+    customer_ids = customers.groupBy("tax_id").agg(F.expr("min(id) AS customer_id")).dropna()
+    unit_ids = units.groupBy("customer_id", "unit").agg(F.expr("min(id) AS unit_id")).dropna()
+    return join_summary(join_summary(rows, customer_ids, ["tax_id"]), unit_ids, ["customer_id", "unit"])
 
 
 def arriving_pairs(waiting: DataFrame, customers: DataFrame, units: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from holdercheck.operators.entities import ADDRESS, ARRIVAL_ORDER, PAIR, STORED_
 from holdercheck.operators.joins import join_summary
 from holdercheck.operators.queue import with_pair
 from holdercheck.plans import end_to_end, promotion
-from holdercheck.queries.snapshot import AS_OF, landing_folder, read, read_all, sandbox
+from holdercheck.queries.snapshot import AS_OF, created_at, landing_folder, read, read_all, sandbox
 from holdercheck.schemas import VALID, WAITING
 from holdercheck.sources.warehouse import Tables
 
@@ -49,7 +49,7 @@ def _backfilled(spark: SparkSession, folder: str, table: str, parents: tuple[str
     """The rows that backfilling adds to a table, with their lineage and the defaults they were stored with."""
     warehouse = sandbox(spark, folder, *STAGING_TABLES, *parents, table)
     added = promotion.backfill(warehouse, table, now)
-    stored = warehouse.current()[table]
+    stored = created_at(warehouse.current()[table], now)
     return added.join(stored.drop(*set(added.columns) - {"id"}), "id")
 
 

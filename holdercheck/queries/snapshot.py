@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from holdercheck.functions.dates import moment
 from holdercheck.schemas import SCHEMAS
 from holdercheck.scratch import new_folder
 from holdercheck.sources.contact_files import write_lines
@@ -39,6 +40,11 @@ def sandbox(spark: SparkSession, folder: str, *tables: str) -> Warehouse:
     return warehouse
 
 
+def created_at(rows: DataFrame, now: datetime) -> DataFrame:
+    """The rows that a job may have added at ``now``. The scan skips the older ones."""
+    return rows.where(F.col("created_at") == moment(now))
+
+
 def landing_folder(spark: SparkSession, folder: str) -> str:
     """Restore the snapshot's ``contact_lines`` as the landing folder that they were taken from."""
     landing = new_folder(spark, "landing")

@@ -12,7 +12,7 @@ from holdercheck.operators.results import RESULT_KEY
 from holdercheck.plans.promotion import ENTITY_TABLES
 from holdercheck.queries.intake import newly_staged
 from holdercheck.queries.promotion import newly_queued
-from holdercheck.queries.snapshot import AS_OF, increments, read, replay, sandbox
+from holdercheck.queries.snapshot import AS_OF, created_at, increments, read, replay, sandbox
 from holdercheck.scratch import new_folder
 from holdercheck.sources.contact_files import write_lines
 from holdercheck.streaming import intake, reports, results
@@ -43,7 +43,8 @@ def stream_apply_results(spark: SparkSession, folder: str, now: datetime = AS_OF
     apply = partial(results.apply_arriving_results, warehouse, clock=lambda: now)
     replay(read(spark, folder, "lookup_results"), "batch_id", apply)
     tables = warehouse.current()
-    applied = tables["result_log"].join(tables["attempts"].withColumnRenamed("id", "result_id"), "result_id")
+    appended = created_at(tables["attempts"], now).withColumnRenamed("id", "result_id")
+    applied = tables["result_log"].join(appended, "result_id")
     return applied.select("attempt_id", *RESULT_KEY, "response_id", "status", "partner_no")
 
 

@@ -5,7 +5,7 @@ The contact lists are made up.
 
 import pytest
 
-from holdercheck.operators import intake
+from holdercheck.operators import entities, intake
 from holdercheck.plans import end_to_end, promotion, staging
 from holdercheck.plans.staging import StagingTotals
 from holdercheck.sources.warehouse import Changes
@@ -140,6 +140,13 @@ def test_dry_runs_report_without_changing_anything(warehouse_of, landing):
     assert warehouse.current().version == tables.version
 
 
+def test_a_key_that_is_stored_twice_resolves_to_its_oldest_row(spark):
+    customers = frame(spark, "customers", [{"id": id_, "tax_id": "1"} for id_ in (8, 3)])
+    units = frame(spark, "units", [{"id": id_, "customer_id": 3, "unit": "2"} for id_ in (9, 4)])
+    staged = frame(spark, "staged_rows", [{"tax_id": "1", "unit": "2"}, {"tax_id": None, "unit": "2"}])
+    assert rows(entities.resolve_keys(staged, customers, units), "customer_id", "unit_id") == [(None, None), (3, 4)]
+
+
 def test_fingerprints_depend_on_the_lines_and_their_order_only(spark):
     files = {
         "a": {0: "x", 1: "y"},
