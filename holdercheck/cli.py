@@ -79,6 +79,7 @@ RESOLVER = (
     option("--answers", "answer from this Parquet table of answers"),
     option("--service", "answer from a live service; MODULE:FUNCTION opens a session", type=pkgutil.resolve_name),
     option("--sessions", "the most sessions of the service at once", type=int, default=8),
+    option("--pause", "seconds to wait after the service failed to answer", type=float, default=2.0),
 )
 RESUMING = (
     option("--afresh", "look an unfinished batch up again from its start", action="store_true"),
@@ -88,7 +89,7 @@ RESUMING = (
 
 def _resolver(warehouse: Warehouse, args: Namespace) -> lookup.Resolver:
     if args.service:
-        return lookup.service(args.service, args.sessions)
+        return lookup.service(args.service, args.sessions, pause=args.pause)
     if args.answers:
         return lookup.answer_table(warehouse.spark.read.parquet(args.answers))
     if args.pages:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from holdercheck.functions.dates import day_key, month_key
 from holdercheck.operators.history import recheck_gaps
 from holdercheck.operators.intake import completed_imports
+from holdercheck.operators.ordering import bound_tasks
 from holdercheck.schemas import FINISHED, HAS_PAIR, VALID
 
 # HyperLogLog with 2^15 registers has a standard error of 0.6%.
@@ -72,7 +73,7 @@ def frequent_values(values: DataFrame, share: float = 0.0015) -> DataFrame:
     tracks ``m`` items overestimates by at most ``3.5 / m`` of the total: here a tenth of ``share``.
     """
     most, tracked = math.ceil(2 / share), math.ceil(35 / share)
-    kinds = values.where("value IS NOT NULL").groupBy("kind").agg(
+    kinds = bound_tasks(values.where("value IS NOT NULL")).groupBy("kind").agg(
         F.expr(f"approx_top_k(value, {most}, {tracked}) AS top"), F.expr("count(*) AS total")
     )
     return kinds.selectExpr("kind", "inline(top) AS (value, estimate)", "total").where(f"estimate >= total * {share}")

@@ -5,6 +5,7 @@ Three are provided: over stored portal pages, over a table of answers, and over
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager, ExitStack
 
@@ -85,30 +86,40 @@ def service(
     sessions: int = 8,
     max_tries: int = MAX_TRIES,
     retry_on: tuple[type[Exception], ...] = (ConnectionError, TimeoutError),
+    reopen_on: tuple[type[Exception], ...] = (PermissionError,),
+    pause: float = 0.0,
 ) -> Resolver:
     """Answer by asking a live service, over at most ``sessions`` connections at once.
 
     ``open_session`` returns a context manager that yields ``ask(tax_id, unit)``, which in turn returns
-    the partner number, flag and error. Logging in is costly, so a task opens one session, and only once
-    it has a pair to ask about. A pair whose tries all raise one of ``retry_on`` is left without a flag;
-    any other error fails the task. Spark may run a task again, so asking must have no side effects.
+    the partner number, flag and error. Logging in is costly, so a task opens a session only once it has a
+    pair to ask about, and keeps it until ``ask`` raises one of ``reopen_on``, as when it was logged out.
+
+    Such an error, or one of ``retry_on``, costs the pair a try and ``pause`` seconds. A pair that has used up
+    its tries is left without a flag. Any other error, and any failure to open a session, fails the task.
+    Spark may run a task again, so asking must have no side effects.
     """
     schema = pa.schema([*((name, pa.string()) for name in (*PAIR, *ANSWER)), ("tries", pa.int32())])
 
-    def answer(ask: Ask, tax_id: str, unit: str) -> tuple:
-        for tries in range(1, max_tries + 1):
-            try:
-                return (tax_id, unit, *ask(tax_id, unit), tries)
-            except retry_on:
-                continue
-        return (tax_id, unit, None, None, None, max_tries)
-
     def answer_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with ExitStack() as stack:
-            ask = None
+        session, ask = ExitStack(), None
+
+        def answer(tax_id: str, unit: str) -> tuple:
+            nonlocal ask
+            for tries in range(1, max_tries + 1):
+                ask = ask or session.enter_context(open_session())
+                try:
+                    return (tax_id, unit, *ask(tax_id, unit), tries)
+                except (*retry_on, *reopen_on) as error:
+                    if isinstance(error, reopen_on):
+                        ask = None
+                        session.close()
+                    time.sleep(pause)
+            return (tax_id, unit, None, None, None, max_tries)
+
+        with session:
             for batch in batches:
-                ask = ask or stack.enter_context(open_session())
-                rows = [dict(zip(schema.names, answer(ask, **pair))) for pair in batch.to_pylist()]
+                rows = [dict(zip(schema.names, answer(**pair))) for pair in batch.to_pylist()]
                 yield pa.RecordBatch.from_pylist(rows, schema)
 
     columns = "tax_id string, unit string, partner_no string, flag string, error string, tries int"

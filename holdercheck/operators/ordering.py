@@ -24,9 +24,6 @@ SLICE_ROWS = 65_536
 # ``monotonically_increasing_id`` keeps the partition above these bits and the place within it below.
 _PLACE_BITS = 33
 
-# Every task of a top-k sends its own best rows to one last task, so their number must not grow with the data.
-_TOP_TASKS = 2000
-
 # How many rows of a group that is just large enough to be sliced are expected in the sample.
 _SAMPLED_PER_HOT_GROUP = 100
 
@@ -37,9 +34,17 @@ def first_per_key(rows: DataFrame, keys: Sequence[Column | str], order: Sequence
     return rows.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
 
 
+def bound_tasks(rows: DataFrame) -> DataFrame:
+    """Let the number of tasks grow with the cluster, not with the data.
+
+    This is for top-k and sketches, where every task sends a result of fixed size to one last task.
+    """
+    return rows.coalesce(max(1000, rows.sparkSession.sparkContext.defaultParallelism))
+
+
 def top_rows(rows: DataFrame, order: Sequence[Column | str], count: int) -> DataFrame:
     """The first ``count`` rows, found without sorting the others."""
-    return rows.coalesce(_TOP_TASKS).orderBy(*order).limit(count)
+    return bound_tasks(rows).orderBy(*order).limit(count)
 
 
 def number_few(rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 1) -> DataFrame:

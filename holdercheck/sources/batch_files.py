@@ -125,7 +125,9 @@ def read_batches(spark: SparkSession, path: str, batch_id: int | None = None) ->
     Lookup workers keep their batches in Latin-1, so that is how they are read. A value whose bytes are valid
     UTF-8, as ``write_batches`` leaves them, is taken for that instead.
     """
-    rows = _read_csv(spark, [[path]] if Folder(spark, path).names() else [], BATCH_HEADER, batch_id, "ISO-8859-1")
+    folder = Folder(spark, path)
+    sources = [[folder.path]] if folder.is_file() or folder.has_match("[^_.]*") else []
+    rows = _read_csv(spark, sources, BATCH_HEADER, batch_id, "ISO-8859-1")
     decoded = "coalesce(try_validate_utf8(string(encode({0}, 'ISO-8859-1'))), {0}) AS {0}"
     return rows.selectExpr("batch_id", "row_idx", *map(decoded.format, BATCH_HEADER.values()))
 

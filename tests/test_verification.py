@@ -153,6 +153,23 @@ def test_a_service_reuses_sessions_and_tries_three_times(spark, tmp_path):
     assert (len(calls_per_session), sum(calls_per_session)) == (2, 10 * (1 + 2 + 3 + 3))
 
 
+def test_a_session_that_was_logged_out_is_replaced(spark):
+    @contextmanager
+    def open_session():
+        allowed = ["first", "second"]
+
+        def ask(tax_id, unit):
+            if not allowed:
+                raise PermissionError
+            return allowed.pop(0), "S", ""
+
+        yield ask
+
+    records = spark.range(4).selectExpr("string(id) AS tax_id", "'1' AS unit")
+    answers = rows(lookup.look_up(records, lookup.service(open_session, sessions=1)), "partner_no", "tries")
+    assert answers == [("first", 1), ("first", 2), ("second", 1), ("second", 1)]
+
+
 def test_a_bug_in_a_service_is_not_taken_for_an_outage(spark):
     @contextmanager
     def open_session():
