@@ -1,11 +1,13 @@
-"""Reading portal pages. All pages here are made up, and most are malformed on purpose."""
+"""Reading portal pages. The pages written out here are made up, and most are malformed on purpose."""
 
 import html
+from html.parser import HTMLParser
 
 from pyspark.sql import functions as F
 
 from holdercheck.functions.markup import text_of
 from holdercheck.operators.lookup import page_answers, page_state
+from holdercheck.queries.snapshot import read
 from tests.support import evaluate, result_page, rows, texts
 
 TABLE = "<table id=resultadoTable>"
@@ -83,3 +85,48 @@ def test_page_states(spark):
         "": "fine",
     }
     assert dict(zip(expected, evaluate(spark, page_state(F.col("text")), list(expected)))) == expected
+
+
+class PageModel(HTMLParser):
+    """Every element of a page with its attributes, ancestors and text, by Python's own parser."""
+
+    def __init__(self, page):
+        super().__init__()
+        self.elements, self.open = [], []
+        self.feed(page)
+
+    def handle_starttag(self, tag, attributes):
+        self.elements.append(dict(attributes, tag=tag, text="", place=len(self.elements), within=list(self.open)))
+        if tag not in ("br", "img", "input", "meta"):
+            self.open.append(len(self.elements) - 1)
+
+    def handle_endtag(self, tag):
+        depths = [depth for depth, place in enumerate(self.open) if self.elements[place]["tag"] == tag]
+        if depths:
+            del self.open[depths[-1] :]
+
+    def handle_data(self, text):
+        for place in self.open:
+            self.elements[place]["text"] += text
+
+    def result_cells(self):
+        found = [e for e in self.elements if (e["tag"], e.get("id")) == ("table", "resultadoTable")]
+        for tag in ("tbody", "tr", "td"):
+            found = [e for e in self.elements if found and e["tag"] == tag and found[0]["place"] in e["within"]]
+        return [*(" ".join(cell["text"].split()) for cell in found[2:4]), None, None][:2]
+
+    def state(self, page):
+        titles = [e["text"].lower() for e in self.elements if "modal-title" in e.get("class", "").split()]
+        if any(e.get("id") == "txtLoginUser" for e in self.elements):
+            return "logged out"
+        if "custom error module" in page.lower():
+            return "server error"
+        return "access denied" if titles and "acesso negado" in titles[0] else "fine"
+
+
+def test_the_sample_pages_read_as_with_a_real_parser(spark, data_dir):
+    pages = read(spark, str(data_dir / "sf0.1"), "lookup_pages").where("html IS NOT NULL")
+    judged = page_answers(pages.withColumns({"page": F.col("html"), "state": page_state(F.col("html"))}))
+    for page, state, *cells in judged.select("page", "state", "partner_cell", "state_cell").collect():
+        model = PageModel(page)
+        assert (state, cells) == (model.state(page), model.result_cells()), page
