@@ -18,7 +18,7 @@ from holdercheck.operators.entities import PAIR
 from holdercheck.operators.joins import broadcast_if_small, flag_members, join_summary, narrow_to, union_all
 from holdercheck.operators.ordering import number_rows
 from holdercheck.parallel import run_together
-from holdercheck.schemas import HAS_PAIR, conform
+from holdercheck.schemas import HAS_PAIR, conform, empty_table
 from holdercheck.scratch import materialize, materialize_with
 from holdercheck.sources.warehouse import Changes, Tables, Warehouse
 
@@ -59,8 +59,11 @@ def promote(warehouse: Warehouse, now: datetime, import_id: int | None = None, d
     """
     tables = warehouse.current()
     backlog = _find_backlog(tables, import_id)
+    if backlog.rows == 0:
+        nothing = empty_table(warehouse.spark, "staged_rows")
+        return Promotion(nothing, nothing, dict.fromkeys(ENTITY_TABLES, nothing))
     promotion = _find_new_rows(tables, backlog, ENTITY_TABLES)
-    if backlog.rows and not dry_run:
+    if not dry_run:
         changes = _consume(tables, backlog, now)
         changes.append |= _stored_rows(promotion.added, now)
         warehouse.commit(tables, changes)

@@ -107,14 +107,12 @@ def prepare_recording(
     if release_stale:
         attempts = queue.release_stale(attempts, now)
 
-    changes = Changes(
-        replace_open={"attempts": attempts.unionByName(history.where(OPEN))},
-        append={
-            "attempts": history.where(f"NOT ({OPEN})"),
-            "result_log": union_all([applied, outcomes.where("outcome <> 'applies'")]),
-            **arrival.unarchived(),
-        },
-    )
+    logged = union_all([applied, outcomes.where("outcome <> 'applies'")])
+    changes = Changes(append={"result_log": logged, **arrival.unarchived()} if counts["received"] else {})
+    if counts["applied"]:
+        changes.append["attempts"] = history.where(f"NOT ({OPEN})")
+    if counts["applied"] or release_stale:
+        changes.replace_open["attempts"] = attempts.unionByName(history.where(OPEN))
     return Recording(outcomes, **counts), changes
 
 

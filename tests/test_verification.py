@@ -84,6 +84,17 @@ def test_old_results_are_not_applied_to_a_new_claim(spark, warehouse_of, portal)
     assert rows(tables["archived_results"], "batch_ts", "batch_id", "flag") == [("20250701_000000", 1, "S")]
 
 
+def test_results_that_change_no_attempt_do_not_rewrite_the_queue(spark, warehouse_of):
+    warehouse = warehouse_of(**queue_of(1))
+    before = warehouse.current().parts["attempts"]
+    stray = frame(spark, "lookup_results", [{"batch_id": 1, "line_no": 0, "tax_id": "1", "unit": "1"}])
+    for _ in range(2):
+        recording.apply_results(warehouse, frame(spark, "manifest_records", []), stray, NOW, release_stale=False)
+    tables = warehouse.current()
+    assert (tables.parts["attempts"], len(tables.parts["result_log"])) == (before, 1)
+    assert rows(tables["result_log"], "outcome") == [("no manifest",)]
+
+
 def test_late_results_join_their_batch_in_the_archive(spark, warehouse_of):
     warehouse = warehouse_of()
     records = frame(spark, "manifest_records", [{"batch_id": batch, "pos": 0} for batch in (1, 2)])
