@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from holdercheck.scratch import new_folder
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
-WORD = r"[^\x20\x09-\x0D]+"
+
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -77,14 +78,27 @@ def with_findings(
     return joined.withColumns(derive(F.col(name))).drop(name, *own_key)
 
 
+def keeping_columns(docs: DataFrame, operator: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Let an operator drop rows and change ``text``, but return exactly the columns of ``docs``, the others intact."""
+    name = _unused_name()
+    result = operator(docs.select("doc_id", "text", F.struct(F.expr("* EXCEPT (text)")).alias(name)))
+    return result.select([column if column == "text" else F.col(name)[column].alias(column) for column in docs.columns])
+
+
 def store(rows: DataFrame, label: str) -> DataFrame:
     """Cut the lineage with a table in the shared folder.
 
-    Narrow rows take a fraction of a checkpoint's space as Parquet, and later joins know their size.
+    Narrow rows take a fraction of a checkpoint's space as Parquet, and later joins know their size. Nothing
+    needs the shuffles behind a stored table, so Spark frees them at once and not at some garbage collection.
     """
-    folder = new_folder(rows.sparkSession, label)
-    rows.write.parquet(folder, compression="zstd")
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    spark = rows.sparkSession
+    folder, setting = new_folder(spark, label), spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        rows.write.parquet(folder, compression="zstd")
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, setting)
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 def store_counted(rows: DataFrame, label: str) -> tuple[DataFrame, int]:

@@ -15,7 +15,10 @@ from holdercheck.llm.frames import text_or_empty
 from holdercheck.llm.language import fit_filters, identify_language
 from holdercheck.llm.licenses import scan_licenses
 from holdercheck.llm.line_dedup import drop_repeated_lines
+from holdercheck.llm.main_text import extract_main_text
+from holdercheck.llm.near_duplicates import duplicate_groups
 from holdercheck.llm.packing import pack_documents
+from holdercheck.llm.personal_data import PATTERNS, find_personal_data
 from holdercheck.llm.quality import judge_quality
 from holdercheck.llm.urls import ALLOW, BLOCK, Rule, judge_urls
 
@@ -73,6 +76,12 @@ def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each page's article as plain text."""
+    texts = extract_main_text(read(spark, folder, "pages"))
+    return texts.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"), "n_repeated")
+
+
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page's address is allowed, with the rule or the terms that decide."""
     judged = judge_urls(read(spark, folder, "pages"), URL_RULES)
@@ -93,6 +102,28 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's personal data as ``kind:start:end``, with counts and a digest of what patterns found."""
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+
+    return find_personal_data(read(spark, folder, "documents")).select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("bigint").alias(f"n_{kind}") for kind in PATTERNS),
+        _sha256(listed(of_kind(*PATTERNS))).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of near duplicates, named by its smallest id."""
+    return duplicate_groups(read(spark, folder, "documents")).select("doc_id", "n_shingles", "component_id")
+
+
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """The licence that each document is, if any, and all that it states, joined by commas."""
     scanned = scan_licenses(read(spark, folder, "documents"))

@@ -45,7 +45,7 @@ def encode_by_word(tokenizer: Tokenizer, texts: pa.Array, cache: dict[str, bytes
     """Each text's ids and the counts of ids at which a sentence or line ends, encoding each distinct word once."""
     lines = pc.split_pattern(texts, "\n")
     words = split_words(lines.flatten())
-    encoded = _word_ids(tokenizer, words.vocabulary.to_pylist(), cache)
+    encoded = _word_ids(tokenizer, words.vocabulary.to_numpy(zero_copy_only=False).tolist(), cache)
     sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // TOKEN_ID.itemsize
     before_word = offsets_of(sizes[words.codes])
     source = np.repeat(offsets_of(sizes)[words.codes] - before_word[:-1], sizes[words.codes])
