@@ -14,9 +14,9 @@ from holdercheck.operators.joins import broadcast_if_small
 _NO_LETTERS = r"[^\p{L}\p{N}]"
 
 # A line that states who holds the copyright. A wrapped clause that starts with that word has no sign or year.
-_COPYRIGHT_LINE = rf"^{_NO_LETTERS}*?(?:©|\(c\)\s*\d{{4}}|copyright\s*(?:©|\(c\)|\d{{4}}|[\[<](?:year|yyyy))).*?"
+_COPYRIGHT_LINE = rf"{_NO_LETTERS}*?(?:©|\(c\)\s*\d{{4}}|copyright\s*(?:©|\(c\)|\d{{4}}|[\[<](?:year|yyyy))).*?"
 _RESERVATION = r"(?=all rights reserved|\z)"
-_LIST_MARK = rf"^{_NO_LETTERS}*+(?:\d{{1,2}}|[a-z])[.)]\s+(?=\p{{L}})"
+_LIST_MARK = rf"{_NO_LETTERS}*+(?:\d{{1,2}}|[a-z])[.)]\s+(?=\p{{L}})"
 
 # Spellings that mean the same in a licence, as they read once case and punctuation are gone.
 EQUIVALENT_SPELLINGS = {
@@ -38,7 +38,7 @@ def _canonical_lines() -> Column:
     """The lines of ``text`` as lower-case letters and digits, without copyright statements and list marks."""
 
     def squeeze(line: Column) -> Column:
-        wording = F.regexp_extract(F.lower(line), rf"(?s)(?:{_COPYRIGHT_LINE}{_RESERVATION}|{_LIST_MARK})?(.*)", 1)
+        wording = F.regexp_replace(F.lower(line), rf"(?s)\A(?:{_COPYRIGHT_LINE}{_RESERVATION}|{_LIST_MARK})", "")
         return F.regexp_replace(F.replace(wording, F.lit(" "), F.lit("")), r"[^\p{L}\p{N}&]+", "")
 
     return F.array_remove(F.transform(text_lines(), squeeze), "")
@@ -50,9 +50,11 @@ def _whole(lines: Column) -> Column:
 
 
 def _digest(canonical: Column) -> Column:
+    respelled, has_variant = canonical, F.lit(False)
     for variant, spelling in EQUIVALENT_SPELLINGS.items():
-        canonical = F.replace(canonical, F.lit(variant), F.lit(spelling))
-    return F.sha2(canonical, 256)
+        respelled = F.replace(respelled, F.lit(variant), F.lit(spelling))
+        has_variant |= canonical.contains(variant)
+    return F.sha2(F.when(has_variant, respelled).otherwise(canonical), 256)
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:

@@ -18,8 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from holdercheck.llm.batches import byte_sizes, chunk_bounds, offsets_of
-from holdercheck.llm.tokens import TOKEN_ID, encode_by_word, encode_whole, ignores_spacing
+from holdercheck.llm.batches import byte_sizes, chunk_bounds, offsets_of, run_starts
+from holdercheck.llm.tokens import TOKEN_ID, encode_by_word, encode_whole, word_encoder
 
 _PIECES = "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"
 
@@ -79,7 +79,8 @@ def _plan(documents: Sequence[_Document], starts: np.ndarray, packing: Packing)
     sentences = [
         start - doc.done + doc.sentence_ends[doc.sentence_ends > doc.done] for doc, start in zip(documents, starts)
     ]
-    natural = np.union1d(starts, np.concatenate(sentences))
+    natural = np.sort(np.concatenate([starts, *sentences]))
+    natural = natural[run_starts(natural)]
     step = min(packing.forced_cut_every, packing.length)
     forced = [np.arange(natural[gap] + step, natural[gap + 1], step) for gap in np.flatnonzero(np.diff(natural) > step)]
     places = np.sort(np.concatenate([natural, *forced]))
@@ -139,7 +140,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, packing: P
     tokenizer = Tokenizer.from_file(tokenizer_file)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    by_word = ignores_spacing(tokenizer)
+    by_word = word_encoder(tokenizer)
     # A worker keeps a broadcast between its tasks, and with it the words that it has encoded.
     shared = docs.sparkSession.sparkContext.broadcast((tokenizer, {}))
 
@@ -149,7 +150,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, packing: P
         for batch in batches:
             for chunk in chunk_bounds(byte_sizes(batch["text"])):
                 texts = batch["text"][chunk].fill_null("")
-                encoded = encode_by_word(encoder, texts, cache) if by_word else encode_whole(encoder, texts)
+                encoded = encode_by_word(encoder, by_word, texts, cache) if by_word else encode_whole(encoder, texts)
                 for doc_id, (ids, ends) in zip(batch["doc_id"][chunk].to_pylist(), encoded):
                     yield _Document(doc_id, np.concatenate([ids, end]), ends[ends < len(ids)])
 

@@ -1,14 +1,19 @@
-"""Turn chunks of texts into token ids and the places where their sentences end."""
+"""Turn chunks of texts into token ids and the places where their sentences end.
+
+Running a tokenizer over whole texts takes about a second per megabyte. If it drops white space, the same ids
+come several times faster by encoding each distinct word once. A probe text decides which way is taken.
+"""
 
 from __future__ import annotations
 
 import re
-from itertools import pairwise
+from collections.abc import Callable
+from itertools import compress, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer
+from tokenizers import Encoding, Tokenizer, pre_tokenizers
 
 from holdercheck.llm.batches import offsets_of, split_words
 
@@ -18,52 +23,77 @@ TOKEN_ID = np.dtype("<u4")
 CACHED_WORDS = 600_000
 _LONGEST_CACHED = 64
 
+WordEncoder = Callable[[Tokenizer, list[str]], list[bytes]]
+
 _SENTENCE_END = r"""[.!?…。！？]["'”’»)\]]*"""
-_SPACING_PROBE = " It's  two\twords,\nthen ÉTÉ 12 !\r\n"
+_PLAIN_WORD = "^[A-Za-zß-öø-ÿ]+[.,]?$"
+_PROBE = " It's  two\twords,\nthen ÉTÉ 12 !\r\nStraße. McCoy, así déjà Uncharacteristically."
 
+# The alphabet of byte-level models: printable Latin-1 stands for itself, and the other bytes follow from U+0100.
+_BYTE_SYMBOLS = {byte: 256 + index for index, byte in enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD])}
 
-def ignores_spacing(tokenizer: Tokenizer) -> bool:
-    """Whether the tokenizer drops white space, so that a text's ids are those of its words in a row."""
-    by_word = tokenizer.encode(_SPACING_PROBE.split(), is_pretokenized=True, add_special_tokens=False)
-    return by_word.ids == tokenizer.encode(_SPACING_PROBE, add_special_tokens=False).ids
 
+def _by_word(encoding: Encoding, pieces_per_word: np.ndarray) -> list[bytes]:
+    raw = np.array(encoding.ids, TOKEN_ID).tobytes()
+    bounds = TOKEN_ID.itemsize * np.searchsorted(np.array(encoding.word_ids, np.int64), offsets_of(pieces_per_word))
+    return [raw[start:end] for start, end in pairwise(bounds.tolist())]
 
-def _word_ids(tokenizer: Tokenizer, words: list[str], cache: dict[str, bytes]) -> list[bytes]:
-    encoded = list(map(cache.get, words))
-    missing = [index for index, ids in enumerate(encoded) if ids is None]
-    fresh = tokenizer.encode([words[index] for index in missing], is_pretokenized=True, add_special_tokens=False)
-    raw = np.array(fresh.ids, TOKEN_ID).tobytes()
-    bounds = TOKEN_ID.itemsize * np.searchsorted(np.array(fresh.word_ids, np.int64), np.arange(len(missing) + 1))
-    for index, (start, end) in zip(missing, pairwise(bounds.tolist())):
-        encoded[index] = raw[start:end]
-        if len(cache) < CACHED_WORDS and len(words[index]) <= _LONGEST_CACHED:
-            cache[words[index]] = encoded[index]
-    return encoded
-
-
-def encode_by_word(tokenizer: Tokenizer, texts: pa.Array, cache: dict[str, bytes]) -> list[tuple[np.ndarray, ...]]:
-    """Each text's ids and the counts of ids at which a sentence or line ends, encoding each distinct word once."""
+
+def _encode_words(tokenizer: Tokenizer, words: list[str]) -> list[bytes]:
+    return _by_word(tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False), np.ones(len(words), int))
+
+
+def _encode_uncased_words(tokenizer: Tokenizer, words: list[str]) -> list[bytes]:
+    """For lower-casing byte-level tokenizers: plain words skip the costly normaliser and go straight to the model."""
+    is_plain = pc.match_substring_regex(pa.array(words, pa.string()), _PLAIN_WORD).to_numpy(zero_copy_only=False)
+    plain = list(compress(words, is_plain))
+    pieces = " ".join(plain).lower().replace(".", " .").replace(",", " ,")
+    bare = Tokenizer(tokenizer.model)
+    bare.pre_tokenizer = pre_tokenizers.CharDelimiterSplit(chr(_BYTE_SYMBOLS[ord(" ")]))
+    symbols = np.array([_BYTE_SYMBOLS.get(byte, byte) for byte in range(256)], "<u2")
+    encoding = bare.encode(symbols[np.frombuffer(pieces.encode(), np.uint8)].tobytes().decode("utf-16-le"))
+    quick = iter(_by_word(encoding, np.array([1 + (word[-1] in ".,") for word in plain], int)))
+    others = iter(_encode_words(tokenizer, list(compress(words, ~is_plain))))
+    return [next(quick if plain_word else others) for plain_word in is_plain.tolist()]
+
+
+def word_encoder(tokenizer: Tokenizer) -> WordEncoder | None:
+    """The fastest way to encode word by word that agrees with the tokenizer, or None if white space matters to it."""
+    expected = np.array(tokenizer.encode(_PROBE, add_special_tokens=False).ids, TOKEN_ID).tobytes()
+    candidates = (_encode_uncased_words, _encode_words)
+    return next((encode for encode in candidates if b"".join(encode(tokenizer, _PROBE.split())) == expected), None)
+
+
+def encode_by_word(
+    tokenizer: Tokenizer, encode: WordEncoder, texts: pa.Array, cache: dict[str, bytes]
+) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Each text's ids, and the counts of ids at which a sentence or a line ends."""
     lines = pc.split_pattern(texts, "\n")
     words = split_words(lines.flatten())
-    encoded = _word_ids(tokenizer, words.vocabulary.to_numpy(zero_copy_only=False).tolist(), cache)
-    sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // TOKEN_ID.itemsize
-    before_word = offsets_of(sizes[words.codes])
-    source = np.repeat(offsets_of(sizes)[words.codes] - before_word[:-1], sizes[words.codes])
-    ids = np.frombuffer(b"".join(encoded), TOKEN_ID)[source + np.arange(len(source))]
-
+    distinct = words.vocabulary.to_numpy(zero_copy_only=False).tolist()
+    encoded = list(map(cache.get, distinct))
+    missing = [index for index, ids in enumerate(encoded) if ids is None]
+    has_room = len(cache) < CACHED_WORDS
+    for index, ids in zip(missing, encode(tokenizer, [distinct[index] for index in missing])):
+        encoded[index] = ids
+        if has_room and len(ids) <= _LONGEST_CACHED:
+            cache[distinct[index]] = ids
+
+    _, offsets, data = pa.array(encoded, pa.large_binary()).take(words.codes).buffers()
+    before_word = np.frombuffer(offsets, np.int64, len(words.codes) + 1) // TOKEN_ID.itemsize
+    ids = np.frombuffer(data, TOKEN_ID, before_word[-1])
     closes = pc.match_substring_regex(words.vocabulary, f"{_SENTENCE_END}$").to_numpy(zero_copy_only=False)
     is_end = np.concatenate([[False], closes[words.codes]])
     is_end[words.offsets] = True
-    ends = before_word[is_end]
-    bounds = before_word[words.offsets[lines.offsets.to_numpy()]]
+    ends, bounds = before_word[is_end], before_word[words.offsets[lines.offsets.to_numpy()]]
     return [
         (ids[start:stop], ends[first:last] - start)
         for (start, stop), (first, last) in zip(pairwise(bounds), pairwise(np.searchsorted(ends, bounds)))
     ]
 
 
-def encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> list[tuple[np.ndarray, ...]]:
-    """The same for tokenizers to which white space matters."""
+def encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The same for any tokenizer."""
     results = []
     for text in texts.to_pylist():
         encoding = tokenizer.encode(text, add_special_tokens=False)
