@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdercheck.llm.frames import document_key, let, named, store_counted, text_lines, with_findings
-from holdercheck.llm.license_texts import wordings
+from holdercheck.llm.license_texts import ALL_RIGHTS_RESERVED, wordings
 from holdercheck.operators.joins import broadcast_if_small
 
 _NO_LETTERS = r"[^\p{L}\p{N}]"
@@ -44,9 +44,13 @@ def _canonical_lines() -> Column:
     return F.array_remove(F.transform(text_lines(), squeeze), "")
 
 
+def _unless_alone(values: Column, reservation: str) -> Column:
+    """Beside a licence, "all rights reserved" is only part of the copyright statement."""
+    return F.when(F.size(values) > 1, F.array_remove(values, reservation)).otherwise(values)
+
+
 def _whole(lines: Column) -> Column:
-    """The lines as one text. Beside other wording, "all rights reserved" belongs to the copyright statement."""
-    return F.array_join(F.when(F.size(lines) > 1, F.array_remove(lines, "allrightsreserved")).otherwise(lines), "")
+    return F.array_join(_unless_alone(lines, "allrightsreserved"), "")
 
 
 def _digest(canonical: Column) -> Column:
@@ -82,7 +86,7 @@ def scan_licenses(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
     matches = parts.withColumn("digest", _digest(F.col("wording"))).join(broadcast_if_small(digests, count), "digest")
     findings = matches.groupBy(*key).agg(
         F.min(F.when(F.col("part") == 0, F.col("license"))).alias("text_license"),
-        F.sort_array(F.collect_set("license")).alias("licenses"),
+        _unless_alone(F.sort_array(F.collect_set("license")), ALL_RIGHTS_RESERVED).alias("licenses"),
     )
     return with_findings(
         docs,

@@ -101,9 +101,9 @@ def _describe(vocabulary: pa.Array, known_words: Sequence[str]) -> tuple[np.ndar
     columns[_ENDING, :-1] = _first_fit([pc.ends_with(vocabulary, ending) for ending in _ENDINGS])
 
     variable = np.flatnonzero(pc.match_substring_regex(cores, r"[\p{Lu}0-9]").to_numpy(zero_copy_only=False))
-    cores = cores.take(variable)
+    cores = pc.replace_substring_regex(cores.take(variable), "['’][sS]$", "")
     columns[_SHAPE, variable] = _first_fit([pc.match_substring_regex(cores, f"^(?:{shape})$") for shape in _SHAPES])
-    folded = pc.replace_substring_regex(pc.utf8_normalize(pc.utf8_lower(cores), "NFD"), r"\p{Mn}|['’]s$", "")
+    folded = pc.replace_substring_regex(pc.utf8_normalize(pc.utf8_lower(cores), "NFD"), r"\p{Mn}", "")
     likeness[variable] = folded.dictionary_encode().indices.to_numpy()
     return columns, likeness
 
