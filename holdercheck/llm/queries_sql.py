@@ -57,7 +57,8 @@ wanted AS {_windows("items", "item")},
 present AS {_windows("texts, (SELECT DISTINCT n FROM items WHERE n > 0)", "doc_id")},
 hits AS (
     SELECT doc_id, count(DISTINCT word) AS words_hit, list_sort(list(DISTINCT item)) AS found
-    FROM (SELECT doc_id, item, unnest(range(place, place + n)) AS word FROM present JOIN wanted USING (n, passage))
+    FROM (SELECT doc_id, item, unnest(range(p.place, p.place + n)) AS word
+          FROM present p JOIN wanted USING (n, passage))
     GROUP BY doc_id)
 SELECT doc_id, len(words) AS n_words, coalesce(words_hit, 0) AS n_hit, coalesce(len(found), 0) AS n_items,
        sha256(coalesce(array_to_string(found, ','), '')) AS items_sha256,
