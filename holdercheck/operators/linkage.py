@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from itertools import count
 
@@ -49,7 +50,7 @@ def _shorten_locally(links: DataFrame) -> DataFrame:
         if held:
             yield to_stars(held)
 
-    return links.repartitionByRange("a", "b").mapInArrow(shorten, "a bigint, b bigint")
+    return links.mapInArrow(shorten, "a bigint, b bigint")
 
 
 def _rename(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
@@ -57,18 +58,20 @@ def _rename(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
     return renamed.withColumn(column, F.coalesce("merged_into", column)).drop("merged_into")
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, at_most: float = math.inf) -> DataFrame:
     """``node`` and ``component`` for links ``(a, b)``. A node that is not listed is its own component.
 
-    Every pass merges each node into one of its neighbours and links the merged nodes, until no links
-    are left. Passes take turns at preferring the lowest id, which collapses a star at once, and the lowest
-    hash, which shrinks any graph by a constant factor (Bögeholz, Brand and Todor, "In-database connected
-    component analysis", 2020). The neighbours of a node are only ever aggregated, never collected.
+    Every pass merges each node into one of its neighbours and links the merged nodes, until the links are few
+    enough for a task to finish, which ``at_most`` can tell from the start. Passes take turns at preferring the
+    lowest id, which collapses a star at once, and the lowest hash, which shrinks any graph by a constant factor
+    (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). The neighbours of a node are
+    only ever aggregated, never collected.
     """
-    history = []
+    history, remaining = [], at_most
     for step in count():
-        links, remaining = materialize_counted(_shorten_locally(links.where("a <> b")))
-        if remaining == 0:
+        if remaining > LOCAL_LINKS:
+            links, remaining = materialize_counted(_shorten_locally(links.where("a <> b").repartitionByRange("a", "b")))
+        if remaining <= LOCAL_LINKS:
             break
         neighbours = links.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, other)")
         preference = f"xxhash64(other, {step})" if step % 2 else "other"
@@ -78,7 +81,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         links = _rename(_rename(links, "a", merges), "b", merges)
         links = links.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
-    components = links.toDF("node", "component")
+    components = materialize(_shorten_locally(links.coalesce(1)).selectExpr("b AS node", "a AS component"))
     for merges in reversed(history):
         components = materialize(_rename(merges, "component", components)).select("node", "component")
     return components
