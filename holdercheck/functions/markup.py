@@ -2,7 +2,7 @@
 
 Every pattern walks the page token by token from its start. A marker inside a comment, a script or an
 attribute value is therefore never taken for an element, and because all repeats are possessive the
-time is linear in the length of the page.
+time is linear in the length of the page. Patterns cannot count, so nesting is followed by a fold.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ import html
 import html.entities
 import json
 import re
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,14 +21,16 @@ from holdercheck.functions.text import squeeze
 _TAG_PIECE = r"""(?:[^>=\s]++|=\s*+(?:"[^"]*+"|'[^']*+')|[^>])"""
 _TAG_END = rf"{_TAG_PIECE}*+(?:>|\z)"
 _NAME_END = r"(?=[\s/>])"
-_HIDDEN = "|".join(
-    [r"<!--.*?(?:-->|\z)"]
-    + [rf"<{name}{_NAME_END}.*?(?:</{name}\s*>|\z)" for name in ("script", "style")]
-)
-_MARKUP = rf"{_HIDDEN}|<[/!?]?[a-z]{_TAG_END}"
+_NAME = r"[a-z][\w:-]*+"
+
+
+def _with_content(*names: str) -> str:
+    """Whole elements in which a tag is mere text."""
+    return "|".join(rf"<{name}{_NAME_END}.*?(?:</{name}\s*>|\z)" for name in names)
+
 
-# Tables inside tables are skipped as a whole down to this depth.
-_TABLE_DEPTH = 4
+_MARKUP = rf"<!--.*?(?:-->|\z)|{_with_content('script', 'style')}|<[/!?]?[a-z]{_TAG_END}"
+_VERBATIM = _with_content("textarea", "title", "xmp", "iframe", "noembed", "noframes")
 
 
 def _tag(names: str) -> str:
@@ -36,13 +39,7 @@ def _tag(names: str) -> str:
 
 def _until(stop: str, skip: str = "(?!)") -> str:
     """Every token before the first that matches ``stop``; what matches ``skip`` counts as one token."""
-    return f"(?:[^<]++|(?!{stop})(?:{skip}|{_MARKUP}|<))*+"
-
-
-def _table(depth: int) -> str:
-    if depth == 0:
-        return "(?!)"
-    return f"{_tag('table')}{_TAG_END}{_until(_tag('/table'), _table(depth - 1))}(?:</table{_TAG_END})?+"
+    return f"(?:[^<]++|(?!{stop})(?:{skip}|{_VERBATIM}|{_MARKUP}|<))*+"
 
 
 def _start_tag(name: str, attribute: str, value: str) -> str:
@@ -51,7 +48,7 @@ def _start_tag(name: str, attribute: str, value: str) -> str:
     return f"{_tag(name)}(?:(?!{assignment}){_TAG_PIECE})*+{assignment}(?:{value})"
 
 
-def _with_id(element_id: str, name: str = r"[a-z][^\s/>]*+") -> str:
+def _with_id(element_id: str, name: str = _NAME) -> str:
     exact = f"(?-i:{re.escape(element_id)})"
     return _start_tag(name, "id", rf""""{exact}"|'{exact}'|{exact}(?=[\s>])""")
 
@@ -59,7 +56,7 @@ def _with_id(element_id: str, name: str = r"[a-z][^\s/>]*+") -> str:
 def _with_class(class_name: str) -> str:
     exact = f"(?-i:{re.escape(class_name)})"
     listed = [rf"{quote}(?:[^{quote}]*?\s)?{exact}(?:\s[^{quote}]*+)?{quote}" for quote in "\"'"]
-    return _start_tag(r"[a-z][^\s/>]*+", "class", "|".join([*listed, rf"{exact}(?=[\s>])"]))
+    return _start_tag(_NAME, "class", "|".join([*listed, rf"{exact}(?=[\s>])"]))
 
 
 def has_element(page: Column, element_id: str) -> Column:
@@ -68,27 +65,49 @@ def has_element(page: Column, element_id: str) -> Column:
     return page.contains(element_id) & page.rlike(rf"(?is)\A{_until(element)}{element}")
 
 
+def _inner_html(page: Column, start: str, name: Column, nested: Callable[[Column], Column]) -> Column:
+    """What the first element that begins like ``start`` holds; empty if there is none.
+
+    The page is cut before each start and end tag of that ``name``, and the pieces are joined until the depth is
+    back at zero. Those inside a namesake, however deep, go through ``nested``.
+    """
+    namesake = _tag("/?%1$s")
+    piece = rf"(?is)\G(?:\A{_until(start)})?+({namesake}{_TAG_END}{_until(namesake)})"
+
+    def add(seen: Column, part: Column) -> Column:
+        depth = F.coalesce(seen["depth"], F.lit(0)) + F.when(part.startswith("</"), -1).otherwise(1)
+        inner = F.when(depth > 1, nested(part)).when(depth == 1, part).otherwise("")
+        extended = F.struct(depth.alias("depth"), F.concat(seen["html"], inner).alias("html"))
+        return F.when(seen["depth"] == 0, seen).otherwise(extended)
+
+    pieces = F.regexp_extract_all(page, F.format_string(piece, name), 1)
+    element = F.aggregate(pieces, F.expr("named_struct('depth', int(NULL), 'html', '')"), add)["html"]
+    return F.regexp_replace(element, rf"\A<{_TAG_END}", "")
+
+
 def first_of_class(page: Column, class_name: str) -> Column:
     """The inner HTML of the first element that has this class; empty if there is none."""
     element = _with_class(class_name)
-    opening, closing = _tag(r"\1"), _tag(r"/\1")
-    namesake = f"{opening}{_TAG_END}{_until(closing)}(?:{closing}{_TAG_END})?+"
-    pattern = rf"(?is)\A{_until(element)}<([^\s/>]++){_TAG_END}({_until(closing, namesake)})"
-    return F.when(page.contains(class_name), F.regexp_extract(page, pattern, 2)).otherwise("")
+    name = F.regexp_extract(page, rf"(?is)\A{_until(element)}<({_NAME})", 1)
+    return F.when(page.contains(class_name), _inner_html(page, element, name, lambda part: part)).otherwise("")
 
 
 def first_row_cells(page: Column, table_id: str) -> Column:
     """The inner HTML of each ``td`` in the first body row of the first table with this id.
 
-    As in a browser, ``tbody`` and the end tags of rows and cells may be left out.
+    As in a browser, ``tbody`` and the end tags of rows and cells may be left out. Of a table within the table,
+    only the text remains.
     """
-    table, nested = _with_id(table_id, "table"), _table(_TABLE_DEPTH)
-    head_or_foot = f"{_tag('thead|tfoot')}{_until(_tag('/thead|/tfoot|tbody|/table'), nested)}"
-    before_row = _until(_tag("tr|/table"), f"{head_or_foot}|{nested}")
-    row = _until(_tag("/?(?:tr|tbody|thead|tfoot)|/table"), nested)
-    first_row = rf"(?is)\A{_until(table)}<table{_TAG_END}{before_row}<tr{_TAG_END}({row})"
-    next_cell = rf"(?is)\G{_until(_tag('td'), nested)}<td{_TAG_END}({_until(_tag('/?t[dh]'), nested)})"
-    return F.regexp_extract_all(F.regexp_extract(page, first_row, 1), F.lit(next_cell), 1)
+
+    def without_structure(part: Column) -> Column:
+        return F.regexp_replace(part, f"(?is){_MARKUP}", "<wbr>")
+
+    table = _inner_html(page, _with_id(table_id, "table"), F.lit("table"), without_structure)
+    head_or_foot = f"{_tag('thead|tfoot')}{_until(_tag('/thead|/tfoot|tbody'))}"
+    row = _until(_tag("/?(?:tr|tbody|thead|tfoot)"))
+    first_row = rf"(?is)\A{_until(_tag('tr'), head_or_foot)}<tr{_TAG_END}({row})"
+    next_cell = rf"(?is)\G{_until(_tag('td'))}<td{_TAG_END}({_until(_tag('/?t[dh]'))})"
+    return F.regexp_extract_all(F.regexp_extract(table, first_row, 1), F.lit(next_cell), 1)
 
 
 _ENTITY = r"&(?:#[0-9]++|#[xX][0-9a-fA-F]++|[A-Za-z][A-Za-z0-9]*+);?"
@@ -99,6 +118,9 @@ _ENTITIES = json.dumps(
     | {str(number): html.unescape(f"&#{number};") for number in (0, *range(0x80, 0xA0))}
 )
 
+# The oldest entities need no semicolon, even where a word or number follows directly.
+_BARE_NAMES = sorted((name for name in html.entities.html5 if not name.endswith(";")), key=len, reverse=True)
+
 
 def _decode_piece(piece: Column) -> Column:
     number = F.coalesce(
@@ -109,7 +131,9 @@ def _decode_piece(piece: Column) -> Column:
     character = F.decode(F.unhex(F.lpad(F.hex(F.when(is_character, number)), 8, "0")), "UTF-32")
     entities = F.from_json(F.lit(_ENTITIES), "map<string,string>")
     listed = F.try_element_at(entities, F.coalesce(number.cast("string"), piece))
-    return F.when(piece.startswith("&"), F.coalesce(listed, character, piece)).otherwise(piece)
+    bare = F.regexp_extract(piece, f"^&(?:{'|'.join(_BARE_NAMES)})", 0)
+    with_rest = F.concat(F.try_element_at(entities, bare), F.substr(piece, F.length(bare) + 1))
+    return F.when(piece.startswith("&"), F.coalesce(listed, character, with_rest, piece)).otherwise(piece)
 
 
 def text_of(fragment: Column) -> Column:

@@ -24,6 +24,9 @@ def test_result_cells(spark):
         f"<!-- {DECOY} --><script>'{DECOY}'</script><input value=\"{DECOY}\">{TABLE}<tr>{CELLS}": found,
         f"<table data-id=resultadoTable><tr><td><td><td>1</table>{TABLE}<tr>{CELLS}</table>{DECOY}": found,
         f"{TABLE}<tr><th>x<td><table><tr><td>a<td><table></table></table><td>2<td>77<td>Ativo": found,
+        f"{TABLE}<tr><td>{'<table><tr><td>a<td>b<td>c' * 50}{'</table>' * 50}<td>2<td>77<td>Ativo": found,
+        f"{TABLE}<tr><td>1<td>2<td>{'<table><tr><td>' * 50}7<td>7{'</TABLE>' * 50}<td>Ativo": found,
+        f"<textarea>{DECOY}</textarea>{TABLE}<tr><td><textarea></table></textarea><td>2<td>&nbsp77<td>Ativo": found,
         f"{TABLE}<tr><td>1<td>2<td><b>7</b><!-- <td> -->7<td>Ativo": found,
         f"<input value='{'x' * 300_000}'>{'<br>' * 50_000}{TABLE}<tr>{CELLS}": found,
         f"{TABLE}<tr><td><td><td> a <  b&amp;\n&lt;c&gt;": ("a < b& <c>", None),
@@ -62,6 +65,7 @@ def test_entities_decode_as_in_the_html_module(spark):
         "&amp;lt;",
         "a & b &unknown; &#;",
         "&amp x",
+        "&ltb&gt &notit; &copy2025 &notin;",
     ]
     assert evaluate(spark, text_of(F.col("text")), fragments) == [html.unescape(fragment) for fragment in fragments]
 
@@ -80,6 +84,9 @@ def test_page_states(spark):
         "<!-- Custom ERROR module --><h4 class=modal-title>Acesso negado": "server error",
         "<h4 class='big modal-title red'><b>Acesso</b>\n NEGADO</h4>": "access denied",
         '<div class="modal-title"><div>!</div>acesso&nbsp;negado</div>': "access denied",
+        f"<div class=modal-title>{'<div>' * 50}!{'</DIV>' * 50}Acesso negado</div>": "access denied",
+        f"<div class=modal-title>{'<div>' * 50}!{'</div>' * 51}Acesso negado": "fine",
+        "<textarea><input id='txtLoginUser'><h4 class=modal-title>Acesso negado</h4></textarea>": "fine",
         '<h4 class="modal-title">Dica</h4><h4 class="modal-title">Acesso negado</h4>': "fine",
         '<h4 class="modal-title-small">Acesso negado</h4>': "fine",
         "": "fine",
