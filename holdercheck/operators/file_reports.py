@@ -40,9 +40,9 @@ def distinct_counts(imports: DataFrame, staged: DataFrame) -> DataFrame:
 
 def file_weights(imports: DataFrame, staged: DataFrame) -> DataFrame:
     """The loaded files with their distinct valid ``tax_ids`` and ``pairs``."""
-    counts = staged.where(VALID).groupBy("import_id").agg(
-        F.expr("count(DISTINCT tax_id) AS tax_ids"), F.expr("count(DISTINCT tax_id, unit) AS pairs")
-    )
+    pairs = staged.where(f"{VALID} AND tax_id IS NOT NULL").select("import_id", *PAIR).distinct()
+    tax_ids = pairs.groupBy("import_id", "tax_id").agg(F.expr("count(unit) AS pairs"))
+    counts = tax_ids.groupBy("import_id").agg(F.expr("count(*) AS tax_ids"), F.expr("sum(pairs) AS pairs"))
     return loaded_files(imports).join(counts, "import_id", "left").fillna(0)
 
 
