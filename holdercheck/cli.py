@@ -6,13 +6,14 @@ import logging
 import pkgutil
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdercheck.operators import intake, lookup, quality
+from holdercheck.operators import intake, lookup, quality, reports
+from holdercheck.operators.queue import Policy
 from holdercheck.operators.reports import Selection
 from holdercheck.plans import (
     access,
@@ -34,9 +35,10 @@ from holdercheck.sources.contact_files import list_files, read_lines
 from holdercheck.sources.database import Database
 from holdercheck.sources.filesystem import Folder
 from holdercheck.sources.warehouse import Warehouse
+from holdercheck.streaming.exchange import watch_exchange
 from holdercheck.streaming.intake import promote_arriving_rows, stage_arriving_files
 from holdercheck.streaming.reports import keep_daily_table, keep_pair_status
-from holdercheck.streaming.results import LATENESS, alert_on_timeouts, apply_arriving_results
+from holdercheck.streaming.results import alert_on_timeouts, apply_arriving_results
 
 Option = tuple[str, dict[str, Any]]
 Handler = Callable[[Warehouse, Namespace], None]
@@ -46,6 +48,7 @@ COMMANDS: dict[str, tuple[Handler, Sequence[Option]]] = {}
 STREAMS = {
     "files": stage_arriving_files,
     "staged-rows": promote_arriving_rows,
+    "exchange": watch_exchange,
     "results": apply_arriving_results,
     "daily-table": keep_daily_table,
     "pair-status": keep_pair_status,
@@ -81,10 +84,16 @@ RESOLVER = (
     option("--sessions", "the most sessions of the service at once", type=int, default=8),
     option("--pause", "seconds to wait after the service failed to answer", type=float, default=2.0),
 )
-RESUMING = (
-    option("--afresh", "look an unfinished batch up again from its start", action="store_true"),
-    option("--save-every", "save the answers after this many rows of a batch", type=int),
+SAVE_EVERY = option("--save-every", "save the answers after this many rows of a batch", type=int)
+RESUMING = (option("--afresh", "look an unfinished batch up again from its start", action="store_true"), SAVE_EVERY)
+POLICY = (
+    option("--statuses", "the statuses to claim, in order, such as: pending reprocess", nargs="+", default=["pending"]),
+    option("--deduplicate", "claim only one attempt of each pair", action="store_true"),
 )
+FILTERS = {
+    part: option(f"--{part}", f"keep only these {part}", nargs="+", default=())
+    for part in ("days", "months", "companies", "origins")
+}
 
 
 def _resolver(warehouse: Warehouse, args: Namespace) -> lookup.Resolver:
@@ -116,9 +125,9 @@ def _init(warehouse: Warehouse, args: Namespace) -> None:
 @command("inspect", LANDING)
 def _inspect(warehouse: Warehouse, args: Namespace) -> None:
     """Show what staging would do with each file, and which files are copies of others."""
-    lines, imports = read_lines(warehouse.spark, args.path), warehouse.current()["imports"]
-    copies = intake.duplicate_files(lines, imports).select("filename", "is_duplicate", "original")
-    _show(intake.plan_intake(lines, imports).join(copies, "filename").orderBy("filename"), args)
+    lines, tables = read_lines(warehouse.spark, args.path), warehouse.current()
+    copies = intake.duplicate_files(lines, tables["imports"]).select("filename", "is_duplicate", "original")
+    _show(staging.plan_staging(tables, lines).drop("open_id").join(copies, "filename").orderBy("filename"), args)
 
 
 @command("quarantine", LANDING)
@@ -128,10 +137,16 @@ def _quarantine(warehouse: Warehouse, args: Namespace) -> None:
     _show(lines.groupBy("filename", "reason").count().orderBy("filename", "reason"), args)
 
 
-@command("stage", LANDING, option("--root", "name files in the ledger by their path below this folder"), DRY_RUN)
+@command(
+    "stage",
+    LANDING,
+    option("--root", "name files in the ledger by their path below this folder"),
+    option("--skip-copies", "skip lists whose content was staged under another name", action="store_true"),
+    DRY_RUN,
+)
 def _stage(warehouse: Warehouse, args: Namespace) -> None:
     """Load new contact lists into staging."""
-    print(staging.stage_files(warehouse, args.path, args.now, args.root, args.dry_run))
+    print(staging.stage_files(warehouse, args.path, args.now, args.root, args.dry_run, args.skip_copies))
 
 
 @command("recover", LANDING)
@@ -153,10 +168,10 @@ def _ingest(warehouse: Warehouse, args: Namespace) -> None:
     print(staged, promoted.totals(), sep="\n")
 
 
-@command("claim", option("--size", "attempts in the batch", type=int), DRY_RUN)
+@command("claim", option("--size", "attempts in the batch", type=int), *POLICY, DRY_RUN)
 def _claim(warehouse: Warehouse, args: Namespace) -> None:
     """Claim the next batch and export it."""
-    claim = claims.claim_batch(warehouse, args.now, args.size, args.dry_run)
+    claim = claims.claim_batch(warehouse, args.now, args.size, args.dry_run, Policy(args.statuses, args.deduplicate))
     place = f"in {claim.exchange.root}" if claim.exchange else "and was not written"
     print(f"batch {claim.batch_id} has {claim.size} attempts {place}")
 
@@ -190,10 +205,18 @@ def _release(warehouse: Warehouse, args: Namespace) -> None:
     print(claims.release_stale_claims(warehouse, args.now), "claims released")
 
 
-@command("cycle", CYCLE_SIZE, *RESOLVER, *RESUMING)
+@command("cycle", CYCLE_SIZE, *RESOLVER, *RESUMING, *POLICY)
 def _cycle(warehouse: Warehouse, args: Namespace) -> None:
     """Claim a batch, look it up and record the answers."""
-    cycles.run_cycle(warehouse, _resolver(warehouse, args), args.now, args.size, not args.afresh, args.save_every)
+    resolver, policy = _resolver(warehouse, args), Policy(args.statuses, args.deduplicate)
+    cycles.run_cycle(warehouse, resolver, args.now, args.size, not args.afresh, args.save_every, policy)
+    _show(cycles.cycle_reports(warehouse.current()).orderBy(F.desc("started_at")), args)
+
+
+@command("verify-all", option("--size", "attempts per batch", type=int), *RESOLVER, SAVE_EVERY)
+def _verify_all(warehouse: Warehouse, args: Namespace) -> None:
+    """Check every waiting pair once, and update the daily table."""
+    cycles.verify_whole_queue(warehouse, _resolver(warehouse, args), args.now, args.size, args.save_every)
     _show(cycles.cycle_reports(warehouse.current()).orderBy(F.desc("started_at")), args)
 
 
@@ -226,22 +249,37 @@ def _merge_daily(warehouse: Warehouse, args: Namespace) -> None:
     reporting.merge_daily(warehouse, attributed=args.attributed)
 
 
-@command(
-    "dashboard",
-    *(
-        option(f"--{part}", f"keep only these {part}", nargs="+", default=())
-        for part in ("days", "months", "companies", "origins")
-    ),
-    option("--vendor", "keep only this vendor", default=()),
-)
+@command("dashboard", *FILTERS.values(), option("--vendor", "keep only this vendor", default=()))
 def _dashboard(warehouse: Warehouse, args: Namespace) -> None:
     """Show the daily summary, the answers by message and the results by file."""
     board = reporting.dashboard(warehouse, Selection(args.days, args.months, args.vendor, args.companies, args.origins))
-    _show(board.summary.orderBy("day"), args)
+    board.summary.orderBy("day").show(board.summary.count(), truncate=False)
     _show(board.messages.orderBy("place"), args)
     _show(board.files.orderBy(F.desc("loaded_on"), F.desc("import_id")), args)
 
 
+@command("options", option("--vendor", "only this vendor's"))
+def _options(warehouse: Warehouse, args: Namespace) -> None:
+    """List what the dashboard can be filtered by, vendor by vendor."""
+    _show(reporting.filter_options(warehouse, args.vendor).orderBy("vendor", "kind", "value"), args)
+
+
+@command("reconcile", FILTERS["days"], FILTERS["months"], FILTERS["companies"])
+def _reconcile(warehouse: Warehouse, args: Namespace) -> None:
+    """Compare the attributed daily table with the attempts, unexplained differences first."""
+    compared = reporting.reconcile_filters(warehouse, Selection(args.days, args.months, companies=args.companies))
+    _show(compared.orderBy("ok", "kind", "day", "company"), args)
+
+
+@command("check")
+def _check(warehouse: Warehouse, args: Namespace) -> None:
+    """Count the violations of each structural rule of the dashboard."""
+    tables = warehouse.current()
+    daily = tables["daily_agg"]
+    shown = reports.daily_summary(daily), reports.message_distribution(daily)
+    _show(quality.check_reports(daily, *shown, tables["attempts"]), args)
+
+
 @command("export", option("folder", "a new folder"))
 def _export(warehouse: Warehouse, args: Namespace) -> None:
     """Write the confirmed pairs with their contact details."""
@@ -316,7 +354,7 @@ def _compact(warehouse: Warehouse, args: Namespace) -> None:
 @command("unused")
 def _unused(warehouse: Warehouse, args: Namespace) -> None:
     """List the table folders that the current version no longer needs."""
-    print(*warehouse.unused_folders(), sep="\n")
+    print(*maintenance.unused_folders(warehouse), sep="\n")
 
 
 @command(
@@ -337,11 +375,13 @@ def _stream(warehouse: Warehouse, args: Namespace) -> None:
     option("results", "that of results"),
     CHECKPOINT,
     EVERY,
+    option("--grace", "minutes that a result may take to reach its inbox", type=float, default=10.0),
 )
 def _timeouts(warehouse: Warehouse, args: Namespace) -> None:
     """Store an alert for every claim that got no result in time."""
+    behind = datetime.now() - args.now + timedelta(minutes=args.grace)
     folders = args.claims, args.results, args.checkpoint
-    alert_on_timeouts(warehouse, *folders, args.every, complete_until=args.now - LATENESS).awaitTermination()
+    alert_on_timeouts(warehouse, *folders, args.every, clock=lambda: datetime.now() - behind).awaitTermination()
 
 
 def build_parser() -> ArgumentParser:

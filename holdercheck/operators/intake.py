@@ -10,28 +10,18 @@ from pyspark.sql import functions as F
 from holdercheck.functions.identifiers import normalize_tax_id
 from holdercheck.functions.text import relative_filename
 from holdercheck.operators import contacts
-from holdercheck.operators.joins import flag_members, join_summary
+from holdercheck.operators.joins import flag_members, join_summary, union_all
 from holdercheck.operators.ordering import close_gaps, number_rows
 from holdercheck.schemas import COMPLETED, VALID
 from holdercheck.scratch import materialize
 
-# What ``imported_by`` says in the ledger entries that this library writes.
-LOADER = "holdercheck"
-
 
 def ledger_state(imports: DataFrame) -> DataFrame:
-    """Per filename: its oldest entry's ``import_id`` and ``import_status``, and whether it is ``interrupted``.
-
-    A name can have several stuck entries. Once this library has loaded it, the others no longer count as
-    interrupted, or every run would load the file again.
-    """
+    """Per filename: its oldest entry's ``import_id`` and ``import_status``, and whether that is ``interrupted``."""
     entries = imports.groupBy("filename").agg(
-        F.expr("min(id) AS import_id"),
-        F.expr("min_by(status, id) AS import_status"),
-        F.expr(f"any({COMPLETED} AND imported_by <=> '{LOADER}') AS loaded_here"),
+        F.expr("min(id) AS import_id"), F.expr("min_by(status, id) AS import_status")
     )
-    interrupted = F.expr("import_status = 'processing' AND NOT loaded_here")
-    return entries.withColumn("interrupted", interrupted).drop("loaded_here")
+    return entries.withColumn("interrupted", F.col("import_status") == "processing")
 
 
 def unloaded(files: DataFrame, imports: DataFrame) -> DataFrame:
@@ -86,6 +76,24 @@ def duplicate_files(lines: DataFrame, imports: DataFrame) -> DataFrame:
     )
 
 
+def mark_copies(plan: DataFrame, lines: DataFrame, imports: DataFrame, contents: DataFrame) -> DataFrame:
+    """Turn 'load' into 'duplicate' for the files whose content is known, and name their ``original``.
+
+    Known are the originals among the stored ``contents``, by ``version``, and then the files of this plan that get a
+    ``content_hash``, by name. Those are the ones that it loads or reloads, or skips because they were completed.
+    """
+    completed = imports.where(COMPLETED).select("filename").distinct()
+    files = flag_members(plan, completed, "completed").join(content_hashes(lines), "filename")
+    counts = "action IN ('load', 'reload') OR action = 'skip' AND completed"
+    files = materialize(files.withColumn("content_hash", F.expr(f"if({counts}, content_hash, NULL)")))
+    known = union_all([contents.where("original IS NULL"), files.select("filename", "content_hash")])
+    firsts = known.groupBy("content_hash").agg(F.expr("min(struct(isnull(version), version, filename)).filename AS first"))
+    is_copy = "action = 'load' AND first <> filename"
+    return join_summary(files, firsts, ["content_hash"]).withColumns(
+        {"action": F.expr(f"if({is_copy}, 'duplicate', action)"), "original": F.expr(f"if({is_copy}, first, NULL)")}
+    )
+
+
 def row_counts(staged: DataFrame) -> DataFrame:
     """Per import, the ledger's three counters as the staged rows give them."""
     return staged.groupBy("import_id").agg(

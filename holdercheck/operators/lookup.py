@@ -1,13 +1,15 @@
 """Answering pairs. A *resolver* maps distinct ``(tax_id, unit)`` rows to the ``ANSWER`` columns.
 
-Three are provided: over stored portal pages, over a table of answers, and over a live service.
+They are provided over stored portal pages, a table of answers, a live service, and the log of a service's replies.
 """
 
 from __future__ import annotations
 
+import threading
 import time
+import uuid
 from collections.abc import Callable, Iterator
-from contextlib import AbstractContextManager, ExitStack
+from contextlib import AbstractContextManager, ExitStack, nullcontext, suppress
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -23,6 +25,9 @@ from holdercheck.operators.ordering import first_per_key
 MAX_TRIES = 3
 ANSWER = ("partner_no", "flag", "error")
 
+# Up to this many units are handed to the scan of stored pages, which can then skip row groups without them.
+PUSHED_UNITS = 2000
+
 # The landmarks of the portal's pages.
 RESULT_TABLE_ID = "resultadoTable"
 LOGIN_FIELD_ID = "txtLoginUser"
@@ -31,12 +36,12 @@ DIALOG_TITLE_CLASS = "modal-title"
 DENIED_TEXT = "acesso negado"
 
 Resolver = Callable[[DataFrame], DataFrame]
-Ask = Callable[[str, str], tuple[str | None, str | None, str | None]]
+Ask = Callable[..., tuple[str | None, str | None, str | None]]
 
 
 def page_state(page: Column) -> Column:
     """'missing', 'logged out', 'server error', 'access denied' or 'fine'."""
-    dialog_title = markup.text_of(markup.first_of_class(page, DIALOG_TITLE_CLASS))
+    dialog_title = F.transform(F.array(markup.first_of_class(page, DIALOG_TITLE_CLASS)), markup.text_of)[0]
     return (
         F.when(page.isNull(), "missing")
         .when(markup.has_element(page, LOGIN_FIELD_ID), "logged out")
@@ -65,6 +70,9 @@ def stored_pages(pages: DataFrame, max_tries: int = MAX_TRIES) -> Resolver:
     def resolve(pairs: DataFrame) -> DataFrame:
         key = ["padded", "unit"]
         fetched = pages.withColumn("padded", pad_tax_id("tax_id")).drop("tax_id")
+        units = [unit for (unit,) in pairs.select("unit").take(PUSHED_UNITS + 1)]
+        if len(units) <= PUSHED_UNITS:
+            fetched = fetched.where(F.col("unit").isin(units))
         asked = fetched.join(pairs.withColumn("padded", pad_tax_id("tax_id")), key)
         parsed = page_answers(asked).select(*PAIR, "fetched_at", "page_id", "answered", *ANSWER).distinct()
         turn = "row_number() OVER (PARTITION BY tax_id, unit ORDER BY fetched_at, page_id)"
@@ -81,6 +89,33 @@ def answer_table(answers: DataFrame) -> Resolver:
     return lambda pairs: answers.join(pairs, list(PAIR), "left_semi").selectExpr(*PAIR, *ANSWER, "1 AS tries")
 
 
+def _session_keeper(seconds: float) -> tuple[Callable, Callable]:
+    """Two functions: one leaves a session in the Python worker when a task ends, and one takes it up in the next.
+
+    The session waits with the timer that will close it. These are closures, so executors need not import us.
+    """
+    name = f"lookup-session-{uuid.uuid4().hex}"
+
+    def close(waiting: list[tuple[ExitStack, Ask]]) -> None:
+        with suppress(IndexError):
+            waiting.pop()[0].close()
+
+    def leave(session: ExitStack, ask: Ask) -> None:
+        timer = threading.Timer(seconds, close, [[(session, ask)]])
+        timer.name, timer.daemon = name, True
+        timer.start()
+
+    def take_up() -> tuple[ExitStack, Ask | None]:
+        for timer in threading.enumerate():
+            if timer.name == name:
+                timer.cancel()
+                with suppress(IndexError):
+                    return timer.args[0].pop()
+        return ExitStack(), None
+
+    return leave, take_up
+
+
 def service(
     open_session: Callable[[], AbstractContextManager[Ask]],
     sessions: int = 8,
@@ -88,28 +123,32 @@ def service(
     retry_on: tuple[type[Exception], ...] = (ConnectionError, TimeoutError),
     reopen_on: tuple[type[Exception], ...] = (PermissionError,),
     pause: float = 0.0,
+    keep_alive: float = 50.0,
 ) -> Resolver:
-    """Answer by asking a live service, over at most ``sessions`` connections at once.
+    """Answer by asking a live service, from at most ``sessions`` tasks at once.
 
     ``open_session`` returns a context manager that yields ``ask(tax_id, unit)``, which in turn returns
-    the partner number, flag and error. Logging in is costly, so a task opens a session only once it has a
-    pair to ask about, and keeps it until ``ask`` raises one of ``reopen_on``, as when it was logged out.
+    the partner number, flag and error; further columns of a pair are passed by name. Logging in is costly,
+    so a Python worker opens a session only once it has a pair to ask about, and keeps it from task to task,
+    and so across chunks and batches. It ends after ``keep_alive`` idle seconds, or when ``ask`` raises one
+    of ``reopen_on``, as when it was logged out.
 
     Such an error, or one of ``retry_on``, costs the pair a try and ``pause`` seconds. A pair that has used up
     its tries is left without a flag. Any other error, and any failure to open a session, fails the task.
     Spark may run a task again, so asking must have no side effects.
     """
     schema = pa.schema([*((name, pa.string()) for name in (*PAIR, *ANSWER)), ("tries", pa.int32())])
+    leave_session, take_up_session = _session_keeper(keep_alive)
 
     def answer_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        session, ask = ExitStack(), None
+        session, ask = take_up_session()
 
-        def answer(tax_id: str, unit: str) -> tuple:
+        def answer(tax_id: str, unit: str, **more: object) -> tuple:
             nonlocal ask
             for tries in range(1, max_tries + 1):
                 ask = ask or session.enter_context(open_session())
                 try:
-                    return (tax_id, unit, *ask(tax_id, unit), tries)
+                    return (tax_id, unit, *ask(tax_id, unit, **more), tries)
                 except (*retry_on, *reopen_on) as error:
                     if isinstance(error, reopen_on):
                         ask = None
@@ -121,11 +160,37 @@ def service(
             for batch in batches:
                 rows = [dict(zip(schema.names, answer(**pair))) for pair in batch.to_pylist()]
                 yield pa.RecordBatch.from_pylist(rows, schema)
+            if ask and keep_alive:
+                leave_session(session.pop_all(), ask)
 
     columns = "tax_id string, unit string, partner_no string, flag string, error string, tries int"
     return lambda pairs: pairs.repartition(sessions, *PAIR).mapInArrow(answer_all, columns)
 
 
+def replayed_service(replies: DataFrame, max_tries: int = MAX_TRIES) -> Resolver:
+    """Ask a ``service`` that sends back what a log of replies holds for each pair and ``try_no``.
+
+    A try fails if its reply is missing or its ``outcome`` is not 'ok'. Of several, the one with the lowest id counts.
+    """
+
+    def open_session() -> AbstractContextManager[Ask]:
+        def ask(tax_id: str, unit: str, script: list[dict | None] | None) -> tuple:
+            reply = (script.pop(0) if script else None) or {}
+            if reply.get("outcome") != "ok":
+                raise PermissionError if reply.get("outcome") == "logged out" else ConnectionError
+            return reply["partner_no"], reply["flag"], reply["error"]
+
+        return nullcontext(ask)
+
+    reply = F.struct("outcome", *ANSWER)
+    script = F.array(*(F.min_by(reply, F.expr(f"if(try_no = {number}, id, NULL)")) for number in range(1, max_tries + 1)))
+    scripts = replies.groupBy(pad_tax_id("tax_id").alias("padded"), "unit").agg(script.alias("script"))
+    resolve = service(open_session, replies.sparkSession.sparkContext.defaultParallelism, max_tries)
+    return lambda pairs: resolve(
+        pairs.withColumn("padded", pad_tax_id("tax_id")).join(scripts, ["padded", "unit"], "left").drop("padded")
+    )
+
+
 def look_up(records: DataFrame, resolver: Resolver, pairs: DataFrame | None = None) -> DataFrame:
     """Add to each record the answer for its pair, and the ``tries`` it took. No pair is asked twice."""
     answers = resolver(records.select(*PAIR).distinct() if pairs is None else pairs)

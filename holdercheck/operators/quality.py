@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from holdercheck.functions.dates import day_key, month_key
 from holdercheck.functions.text import strip
-from holdercheck.operators import reports
-from holdercheck.operators.joins import union_all
+from holdercheck.operators import origins, reports
+from holdercheck.operators.joins import flag_members, union_all
 from holdercheck.schemas import ANSWERED, FOREIGN_KEYS
 
 UNIQUE_KEYS = {
@@ -111,3 +111,33 @@ def reconcile(daily: DataFrame, attempts: DataFrame, responses: DataFrame) -> Da
         F.expr("sum(base_qty) AS base_qty"),
         F.expr("sum(report_qty - base_qty) AS difference"),
     )
+
+
+def reconcile_filters(
+    daily: DataFrame, attempts: DataFrame, units: DataFrame, responses: DataFrame, selection: reports.Selection
+) -> DataFrame:
+    """The daily table against a recount under each day, each company, and each day with each company.
+
+    A row is ``ok`` if the difference is just what the report has ``left_out``: claims, and unknown responses.
+    """
+    answered = origins.with_company(origins.dated(attempts.where(ANSWERED)), units)
+    base = answered.groupBy("day", "company", "status", "response_id").count()
+    base = flag_members(base, responses.selectExpr("id AS response_id"), "known")
+    sides = daily.selectExpr("day", "company", "qty AS report_qty", "0L AS base_qty", "0L AS left_out").union(
+        base.selectExpr("day", "company", "0L", "count", "if(status = 'processing' OR NOT known, count, 0)")
+    )
+    filters = sides.where(selection.condition()).groupingSets([["day"], ["company"], ["day", "company"]], "day", "company")
+    sums = filters.agg(
+        F.expr("CASE grouping_id() WHEN 0 THEN 'both' WHEN 1 THEN 'day' ELSE 'company' END AS kind"),
+        *(F.sum(name).alias(name) for name in ("report_qty", "base_qty", "left_out")),
+    )
+    return sums.where("kind = 'day' OR company IS NOT NULL").selectExpr(
+        "kind",
+        "day",
+        "company",
+        "report_qty",
+        "base_qty",
+        "report_qty - base_qty AS difference",
+        "left_out",
+        "report_qty + left_out = base_qty AS ok",
+    )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -21,6 +22,25 @@ QUEUE_ORDER = ("updated_at", "id")
 HEAD_BATCHES = 2
 
 
+@dataclass(frozen=True)
+class Policy:
+    """Which attempts are claimed: those with these ``statuses``, in that order, and maybe only one per pair."""
+
+    statuses: Sequence[str] = ("pending",)
+    deduplicate: bool = False
+
+    def waiting(self) -> Column:
+        """Whether an attempt has one of the statuses."""
+        return F.col("status").isin(*self.statuses)
+
+    def priority(self) -> Column:
+        """The place of an attempt's status."""
+        return F.array_position(F.lit(list(self.statuses)), F.col("status"))
+
+
+EACH_PAIR_ONCE = Policy(("pending", "reprocess"), deduplicate=True)
+
+
 def batch_size(requested: int | None) -> int:
     """The requested size, or the default if it is missing or not positive."""
     return requested if requested is not None and requested > 0 else BATCH_SIZE
@@ -40,9 +60,15 @@ def with_pair(attempts: DataFrame, customers: DataFrame, units: DataFrame, need_
     return with_tax_id.join(_unit_numbers(units), "unit_id", "inner" if need_unit else "left")
 
 
-def claimable(attempts: DataFrame, customers: DataFrame, units: DataFrame) -> DataFrame:
-    """The pending attempts that can be looked up, because their customer and unit exist."""
-    return with_pair(attempts.where("status = 'pending'"), customers, units)
+def claimable(attempts: DataFrame, customers: DataFrame, units: DataFrame, policy: Policy = Policy()) -> DataFrame:
+    """The waiting attempts that can be looked up, because their customer and unit exist.
+
+    If the policy deduplicates, a pair keeps the newest of the attempts whose status comes first.
+    """
+    waiting = with_pair(attempts.where(policy.waiting()), customers, units)
+    if not policy.deduplicate:
+        return waiting
+    return first_per_key(waiting, ["tax_id", "unit"], [policy.priority(), *map(F.desc, QUEUE_ORDER)])
 
 
 def latest_pending(attempts: DataFrame, customers: DataFrame, units: DataFrame) -> DataFrame:
@@ -57,44 +83,44 @@ def active_holders(attempts: DataFrame, customers: DataFrame, units: DataFrame)
     return confirmed.select("id", "tax_id", "unit", "partner_no", "status", "created_at", "updated_at", "extracted_at")
 
 
-def next_batch(queue: DataFrame, size: int | None = None) -> DataFrame:
-    """The attempts that have waited longest, with their ``pos`` from 0."""
-    return number_few(top_rows(queue, QUEUE_ORDER, batch_size(size)), QUEUE_ORDER, "pos", start=0)
+def next_batch(queue: DataFrame, size: int | None = None, policy: Policy = Policy()) -> DataFrame:
+    """The attempts that have waited longest, status by status, with their ``pos`` from 0."""
+    order = [policy.priority(), *QUEUE_ORDER]
+    return number_few(top_rows(queue, order, batch_size(size)), order, "pos", start=0)
 
 
 def oldest_claimable(
-    attempts: DataFrame, customers: DataFrame, units: DataFrame, size: int | None = None
+    attempts: DataFrame, customers: DataFrame, units: DataFrame, size: int | None = None, policy: Policy = Policy()
 ) -> tuple[DataFrame, int]:
     """The ``next_batch`` of the ``claimable`` attempts, materialized, and its size.
 
     Nearly every attempt is claimable, so the head of the queue is tried first, which shuffles none of the
-    three tables. Only if that head has too few claimable attempts is the whole queue joined.
+    three tables. The whole queue is joined only if that head has too few, or to deduplicate it.
     """
     size = batch_size(size)
-    pending = attempts.where("status = 'pending'").select(*QUEUE_ORDER, "customer_id", "unit_id", "status")
-    head, head_size = materialize_counted(top_rows(pending, QUEUE_ORDER, HEAD_BATCHES * size))
-    named = broadcast_if_small(head, head_size).join(_tax_ids(customers), "customer_id")
-    resolved = broadcast_if_small(named, head_size).join(_unit_numbers(units), "unit_id")
-    batch, found = materialize_counted(next_batch(resolved, size))
-    if found == size or head_size < HEAD_BATCHES * size:
-        return batch, found
-    return materialize_counted(next_batch(with_pair(pending, customers, units), size))
+    waiting = attempts.where(policy.waiting()).select(*QUEUE_ORDER, "customer_id", "unit_id", "status")
+    if not policy.deduplicate:
+        head, head_size = materialize_counted(top_rows(waiting, [policy.priority(), *QUEUE_ORDER], HEAD_BATCHES * size))
+        named = broadcast_if_small(head, head_size).join(_tax_ids(customers), "customer_id")
+        resolved = broadcast_if_small(named, head_size).join(_unit_numbers(units), "unit_id")
+        batch, found = materialize_counted(next_batch(resolved, size, policy))
+        if found == size or head_size < HEAD_BATCHES * size:
+            return batch, found
+    return materialize_counted(next_batch(claimable(waiting, customers, units, policy), size, policy))
 
 
 def plan_batches(
     attempts: DataFrame,
     customers: DataFrame,
     units: DataFrame,
-    priorities: Sequence[str] = ("pending", "reprocess"),
     size: int | None = None,
+    policy: Policy = Policy(EACH_PAIR_ONCE.statuses),
 ) -> DataFrame:
-    """The whole queue cut into batches, status by status, with ``batch_no`` from 1 and ``pos`` from 0."""
+    """All ``claimable`` attempts cut into batches, status by status, with ``batch_no`` from 1 and ``pos`` from 0."""
     size = batch_size(size)
-    queue = with_pair(attempts.where(F.col("status").isin(*priorities)), customers, units)
-    priority = F.array_position(F.lit(list(priorities)), F.col("status"))
-    narrow = queue.select(*QUEUE_ORDER, "status", "tax_id", "unit")
-    return number_rows(narrow, [priority, *QUEUE_ORDER], "place", start=0).selectExpr(
-        "id AS attempt_id", f"place DIV {size} + 1 AS batch_no", f"place % {size} AS pos", "status", "tax_id", "unit"
+    narrow = claimable(attempts, customers, units, policy).select(*QUEUE_ORDER, "status", "tax_id", "unit")
+    return number_rows(narrow, [policy.priority(), *QUEUE_ORDER], "place", start=0).selectExpr(
+        "* EXCEPT (place)", f"place DIV {size} + 1 AS batch_no", f"place % {size} AS pos"
     )
 
 
@@ -121,19 +147,19 @@ def _move(attempts: DataFrame, condition: Column, status: str, now: datetime) ->
     )
 
 
-def _move_chosen(attempts: DataFrame, ids: DataFrame, source: str, target: str, now: datetime) -> DataFrame:
+def _move_chosen(attempts: DataFrame, ids: DataFrame, movable: Column, target: str, now: datetime) -> DataFrame:
     marked = flag_members(attempts, ids.select("id"), "chosen")
-    return _move(marked, F.expr(f"chosen AND status = '{source}'"), target, now).drop("chosen")
+    return _move(marked, F.col("chosen") & movable, target, now).drop("chosen")
 
 
-def claim(attempts: DataFrame, ids: DataFrame, now: datetime) -> DataFrame:
-    """Mark the attempts with these ids as being processed, if they are still pending."""
-    return _move_chosen(attempts, ids, "pending", "processing", now)
+def claim(attempts: DataFrame, ids: DataFrame, now: datetime, policy: Policy = Policy()) -> DataFrame:
+    """Mark the attempts with these ids as being processed, if they are still waiting."""
+    return _move_chosen(attempts, ids, policy.waiting(), "processing", now)
 
 
 def requeue(attempts: DataFrame, ids: DataFrame, now: datetime) -> DataFrame:
     """Send answered claims to the back of the queue, so that every pair is checked again in its turn."""
-    return _move_chosen(attempts, ids, "processing", "pending", now)
+    return _move_chosen(attempts, ids, F.col("status") == "processing", "pending", now)
 
 
 def is_stale(now: datetime, lifetime: timedelta = CLAIM_LIFETIME) -> Column:

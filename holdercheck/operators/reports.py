@@ -139,3 +139,23 @@ def filter_options(daily: DataFrame) -> DataFrame:
     periods = days.select("*", choices.alias("kind", "value", "label")).groupBy("kind", "value", "label")
     everything = days.agg(*amounts).selectExpr("'all' AS kind", "'all' AS value", "'all' AS label", "*")
     return periods.agg(*amounts).union(everything)
+
+
+def vendor_options(daily: DataFrame) -> DataFrame:
+    """Per vendor, its days, months, companies and origins, and 'all', with the amount of data behind each."""
+    values = {
+        "day": day_key("day"),
+        "month": month_key("day"),
+        "company": F.col("company"),
+        "origin": F.col("origin"),
+        "all": F.lit("all"),
+    }
+    choices = F.explode(F.map_from_arrays(F.lit(list(values)), F.array(*values.values()))).alias("kind", "value")
+    label = F.when(F.col("kind") == "month", month_label("day")).otherwise(F.col("value")).alias("label")
+    return daily.select("*", choices).where("value IS NOT NULL").groupBy("vendor", "kind", "value", label).agg(
+        F.expr("count(*) AS agg_rows"),
+        F.expr("sum(qty) AS qty"),
+        F.expr("count(DISTINCT day) AS days"),
+        F.expr("count(DISTINCT company) AS companies"),
+        F.expr("count(DISTINCT origin) AS origins"),
+    )

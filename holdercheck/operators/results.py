@@ -19,6 +19,8 @@ RESULT_KEY = ("batch_id", "line_no")
 MATCH_KEY = ("batch_id", "tax_key", "unit_key")
 UNMATCHED = ("no manifest", "missing id", "unknown pair")
 
+_CLAIM = ("attempt_id", "pos", "claimed_at")
+
 
 def without_repeats(results: DataFrame, *columns: str) -> DataFrame:
     """Each result once, with its key and ``columns``. Rows with the same key are exact copies."""
@@ -37,9 +39,9 @@ def interpret(results: DataFrame, rules: Sequence[tuple[str, int]] = answers.REF
 
 
 def last_claims(records: DataFrame) -> DataFrame:
-    """Per batch and pair, the ``attempt_id`` and ``pos`` of its last record, which receives the answer."""
+    """Per batch and pair, ``attempt_id``, ``pos`` and ``claimed_at`` of its last record, which receives the answer."""
     keyed = records.where("tax_id <> '' AND unit <> ''").withColumns(pair_keys())
-    return keyed.groupBy(*MATCH_KEY).agg(F.expr("max_by(attempt_id, pos) AS attempt_id"), F.expr("max(pos) AS pos"))
+    return keyed.groupBy(*MATCH_KEY).agg(*(F.max_by(name, "pos").alias(name) for name in _CLAIM))
 
 
 def match(results: DataFrame, records: DataFrame) -> DataFrame:
@@ -47,6 +49,12 @@ def match(results: DataFrame, records: DataFrame) -> DataFrame:
     return join_summary(results.withColumns(pair_keys()), last_claims(records), MATCH_KEY)
 
 
+def match_in_order(results: DataFrame, records: DataFrame) -> DataFrame:
+    """Like ``match``, for results that are known to answer their batch line by line."""
+    claims = records.selectExpr("batch_id", "pos AS line_no", *_CLAIM)
+    return results.withColumns(pair_keys()).join(claims, list(RESULT_KEY), "left")
+
+
 def explain_unmatched(matched: DataFrame, records: DataFrame) -> DataFrame:
     """The rows that ``match`` found no claim for, with one of ``UNMATCHED`` as their ``outcome``."""
     batches = records.select("batch_id").distinct().withColumn("has_manifest", F.lit(True))
@@ -57,20 +65,22 @@ def explain_unmatched(matched: DataFrame, records: DataFrame) -> DataFrame:
     return unmatched.withColumn("outcome", F.expr(outcome)).drop("has_manifest")
 
 
-def correlate(matched: DataFrame, attempts: DataFrame) -> DataFrame:
+def correlate(
+    matched: DataFrame, attempts: DataFrame, precedence: Sequence[str] = RESULT_KEY, settled: DataFrame | None = None
+) -> DataFrame:
     """The rows that ``match`` found a claim for, with their ``outcome``.
 
-    The first result of an attempt that is being processed 'applies' and later ones are a 'repeat'; both
-    get its ``customer_id`` and ``unit_id``. Results for any other attempt are 'not claimed'.
+    Of the results for an attempt that is being processed, the first by the SQL ``precedence`` 'applies' and
+    the others are a 'repeat'; both get its ``customer_id`` and ``unit_id``. Results for any other attempt are
+    'not claimed'. None applies if its ``batch_id`` and ``attempt_id`` are ``settled`` by an earlier result.
     """
-    answered = matched.where("attempt_id IS NOT NULL")
+    answered = matched.where("attempt_id IS NOT NULL").withColumn("turn", F.expr(f"struct({', '.join(precedence)})"))
+    eligible = answered if settled is None else answered.join(settled, ["batch_id", "attempt_id"], "left_anti")
     claims = attempts.where("status = 'processing'").selectExpr("id AS attempt_id", "customer_id", "unit_id")
-    firsts = answered.groupBy("attempt_id").agg(F.min(F.struct(*RESULT_KEY)).alias("first_result"))
-    outcome = """CASE WHEN first_result IS NULL THEN 'not claimed'
-                      WHEN first_result = struct(batch_id, line_no) THEN 'applies'
-                      ELSE 'repeat' END"""
+    firsts = eligible.groupBy("attempt_id").agg(F.min("turn").alias("first_turn"))
+    outcome = "CASE WHEN first_turn IS NULL THEN 'not claimed' WHEN first_turn = turn THEN 'applies' ELSE 'repeat' END"
     compared = join_summary(answered, firsts.join(claims, "attempt_id"), ["attempt_id"])
-    return compared.withColumn("outcome", F.expr(outcome)).drop("first_result")
+    return compared.withColumn("outcome", F.expr(outcome)).drop("turn", "first_turn")
 
 
 def with_outcomes(results: DataFrame, records: DataFrame, attempts: DataFrame) -> DataFrame:
@@ -79,6 +89,18 @@ def with_outcomes(results: DataFrame, records: DataFrame, attempts: DataFrame) -
     return union_all([correlate(matched, attempts), explain_unmatched(matched, records)])
 
 
+def unanswered(records: DataFrame, results: DataFrame, in_time: str) -> DataFrame:
+    """The records whose pair has no result for which ``in_time``, SQL over ``claimed_at`` and ``received_at``, holds.
+
+    A pair can fill much of a batch, so both sides are reduced to distinct pairs and times before they meet.
+    """
+    keyed, key = records.withColumns(pair_keys()), [*MATCH_KEY, "claimed_at"]
+    claims = keyed.select(*key).distinct().alias("claim")
+    answers = results.withColumns(pair_keys()).select(*MATCH_KEY, "received_at").distinct().alias("result")
+    same_pair = " AND ".join(f"claim.{name} = result.{name}" for name in MATCH_KEY)
+    return join_summary(keyed, claims.join(answers, F.expr(f"{same_pair} AND {in_time}"), "left_semi"), key, "left_anti")
+
+
 def latest_answers(results: DataFrame) -> DataFrame:
     """Per pair, its most recently received answer that gave a verdict, under the normalised identifiers."""
     keyed = results.withColumns(pair_keys()).where(answers.attempt_status("flag") != "pending")

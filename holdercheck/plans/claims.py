@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 from holdercheck.functions.dates import moment
 from holdercheck.operators import queue
 from holdercheck.operators.joins import broadcast_if_small
+from holdercheck.operators.queue import Policy
 from holdercheck.parallel import run_together
+from holdercheck.plans.reporting import DAILY_MARK
+from holdercheck.sources import partitions
 from holdercheck.sources.batch_files import Exchange, write_batches, write_manifests
 from holdercheck.sources.warehouse import Changes, Tables, Warehouse
 
@@ -23,7 +26,7 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Claim:
-    """A batch: its manifest records with the time each was ``queued_at``, and its files, if any were written."""
+    """Batches from ``batch_id`` on: their manifest records with ``queued_at``, and their files, if written."""
 
     batch_id: int
     records: DataFrame
@@ -31,24 +34,38 @@ class Claim:
     exchange: Exchange | None = None
 
 
-def claim_batch(warehouse: Warehouse, now: datetime, size: int | None = None, dry_run: bool = False) -> Claim:
+def claim_batch(
+    warehouse: Warehouse, now: datetime, size: int | None = None, dry_run: bool = False, policy: Policy = Policy()
+) -> Claim:
     """Claim the next batch and export it as a CSV with a manifest. An empty queue writes nothing."""
     tables = warehouse.current()
-    if dry_run:
-        batch = queue.next_batch(queue.claimable(*_queue_tables(tables)), size)
-        return _as_claim(batch, batch.count(), tables, now)
-    claim, changes = prepare_claim(warehouse, tables, now, size)
-    if claim.exchange is not None:
-        warehouse.commit(tables, changes)
+    claim = choose_batch(tables, now, size, policy)
+    if not dry_run:
+        claim, changes = prepare_claim(warehouse, tables, claim, now, policy)
+        if claim.exchange is not None:
+            warehouse.commit(tables, changes)
     return claim
 
 
-def prepare_claim(warehouse: Warehouse, tables: Tables, now: datetime, size: int | None) -> tuple[Claim, Changes]:
-    """Write the next batch's files, and return the changes that claim it.
+def choose_batch(tables: Tables, now: datetime, size: int | None, policy: Policy) -> Claim:
+    """The next batch, which is not claimed yet."""
+    batch, count = queue.oldest_claimable(*_queue_tables(tables), size, policy)
+    return _as_claim(batch.withColumn("batch_no", F.lit(1)), count, tables, now)
+
+
+def choose_all(tables: Tables, now: datetime, size: int | None, policy: Policy) -> Claim:
+    """The whole queue as consecutive batches, which are not claimed yet."""
+    batches = queue.plan_batches(*_queue_tables(tables), size, policy)
+    return _as_claim(batches, batches.count(), tables, now)
+
+
+def prepare_claim(
+    warehouse: Warehouse, tables: Tables, claim: Claim, now: datetime, policy: Policy
+) -> tuple[Claim, Changes]:
+    """Write the files of chosen batches, and return the changes that claim them.
 
     The files come first and go to a new folder, so no attempt is ever claimed without them.
     """
-    claim = _as_claim(*queue.oldest_claimable(*_queue_tables(tables), size), tables, now)
     if claim.size == 0:
         log.info("the queue has nothing to claim")
         return claim, Changes()
@@ -59,20 +76,24 @@ def prepare_claim(warehouse: Warehouse, tables: Tables, now: datetime, size: int
     log.info("exported %d attempts to %s", claim.size, exchange.root)
 
     ids = broadcast_if_small(claim.records.selectExpr("attempt_id AS id"), claim.size)
-    claimed = queue.claim(tables.open_rows("attempts"), ids, now)
-    changes = Changes(replace_open={"attempts": claimed}, append={"manifest_records": claim.records})
+    head = partitions.holding(tables, "attempts", lambda rows: rows.join(ids, "id", "left_semi"), open_only=True)
+    changes = head.replaced_by(queue.claim(head.rows, ids, now, policy))
+    changes.append["manifest_records"] = claim.records
+    if set(policy.statuses) != {"pending"}:
+        # The reports count the other statuses as finished, and lose these attempts.
+        changes.notes[DAILY_MARK] = None
     return replace(claim, exchange=exchange), changes
 
 
 def release_stale_claims(warehouse: Warehouse, now: datetime, lifetime: timedelta = queue.CLAIM_LIFETIME) -> int:
     """Return the claims older than ``lifetime`` to the queue, and tell how many there were."""
     tables = warehouse.current()
-    attempts = tables.open_rows("attempts")
-    released = attempts.where(queue.is_stale(now, lifetime)).count()
-    if released:
-        warehouse.commit(tables, Changes(replace_open={"attempts": queue.release_stale(attempts, now, lifetime)}))
-    log.info("released %d stale claims", released)
-    return released
+    is_stale = queue.is_stale(now, lifetime)
+    stale = partitions.holding(tables, "attempts", lambda rows: rows.where(is_stale), open_only=True)
+    if stale.chosen:
+        warehouse.commit(tables, stale.replaced_by(queue.release_stale(stale.rows, now, lifetime)))
+    log.info("released %d stale claims", stale.chosen)
+    return stale.chosen
 
 
 def _queue_tables(tables: Tables) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -82,7 +103,7 @@ def _queue_tables(tables: Tables) -> tuple[DataFrame, DataFrame, DataFrame]:
 def _as_claim(batch: DataFrame, size: int, tables: Tables, now: datetime) -> Claim:
     batch_id = tables.last_id("batches") + 1
     records = batch.select(
-        F.expr(f"bigint({batch_id}) AS batch_id"),
+        F.expr(f"bigint({batch_id - 1}) + batch_no AS batch_id"),
         "pos",
         moment(now).alias("claimed_at"),
         F.expr("id AS attempt_id"),

@@ -8,6 +8,7 @@ stopped, or does nothing if it had finished.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -15,7 +16,9 @@ from pyspark.sql import functions as F
 
 from holdercheck.functions.dates import moment
 from holdercheck.operators.lookup import Resolver
-from holdercheck.plans import claims, lookups, recording
+from holdercheck.operators.queue import EACH_PAIR_ONCE, Policy
+from holdercheck.operators.results import match, match_in_order
+from holdercheck.plans import claims, lookups, recording, reporting
 from holdercheck.sources.batch_files import Exchange, read_manifest_records, read_results
 from holdercheck.sources.warehouse import Changes, Tables, Warehouse
 
@@ -35,19 +38,32 @@ def run_cycle(
     size: int = CYCLE_BATCH_SIZE,
     resume: bool = True,
     save_every: int | None = None,
+    policy: Policy = Policy(),
 ) -> None:
     """Run the cycle that starts at ``now``, unless it or a later one has already started.
 
     An unfinished cycle is finished first. Without ``resume`` its batch is looked up afresh instead of from
     where it stopped. If the lookup fails, the answers saved so far are recorded before the error is raised.
     """
-    notes = warehouse.current().notes
-    if notes.get(_OPEN_BATCH):
-        _finish(warehouse, resolver, now, resume, save_every)
-    if _LAST_START in notes and now <= datetime.fromisoformat(notes[_LAST_START]):
-        log.info("no new cycle for %s: the last one started at %s", now, notes[_LAST_START])
-    elif _start(warehouse, now, size):
-        _finish(warehouse, resolver, now, True, save_every)
+    _run(warehouse, resolver, now, lambda: _start(warehouse, now, size, policy, whole_queue=False), resume, save_every)
+
+
+def verify_whole_queue(
+    warehouse: Warehouse,
+    resolver: Resolver,
+    now: datetime,
+    size: int | None = None,
+    save_every: int | None = None,
+    policy: Policy = EACH_PAIR_ONCE,
+) -> None:
+    """Check every waiting pair once, release stale claims and bring the daily table up to date.
+
+    This is one cycle over all batches at once, so the number of jobs does not grow with the backlog. Restart it
+    with the same ``now``.
+    """
+    _run(warehouse, resolver, now, lambda: _start(warehouse, now, size, policy, whole_queue=True), True, save_every)
+    claims.release_stale_claims(warehouse, now)
+    reporting.merge_daily(warehouse)
 
 
 def run_loop(
@@ -76,15 +92,34 @@ def cycle_reports(tables: Tables) -> DataFrame:
     )
 
 
-def _start(warehouse: Warehouse, now: datetime, size: int) -> bool:
-    """Claim the cycle's batch, and tell whether there was anything to claim."""
+def _run(
+    warehouse: Warehouse,
+    resolver: Resolver,
+    now: datetime,
+    start: Callable[[], bool],
+    resume: bool,
+    save_every: int | None,
+) -> None:
+    notes = warehouse.current().notes
+    if notes.get(_OPEN_BATCH):
+        _finish(warehouse, resolver, now, resume, save_every)
+    if _LAST_START in notes and now <= datetime.fromisoformat(notes[_LAST_START]):
+        log.info("no new cycle for %s: the last one started at %s", now, notes[_LAST_START])
+    elif start():
+        _finish(warehouse, resolver, now, True, save_every)
+
+
+def _start(warehouse: Warehouse, now: datetime, size: int | None, policy: Policy, whole_queue: bool) -> bool:
+    """Claim the cycle's batches, and tell whether there was anything to claim."""
     tables = warehouse.current()
-    claim, changes = claims.prepare_claim(warehouse, tables, now, size)
+    chosen = (claims.choose_all if whole_queue else claims.choose_batch)(tables, now, size, policy)
+    claim, changes = claims.prepare_claim(warehouse, tables, chosen, now, policy)
     changes.notes[_LAST_START] = now.isoformat()
     if claim.exchange is None:
-        changes.append["cycle_log"] = _log_entry(tables, changes, now, claimed=0, applied=0)
+        changes.append["cycle_log"] = _log_entry(tables, now)
     else:
         changes.notes[_OPEN_BATCH] = {"exchange": claim.exchange.root, "claimed": claim.size}
+        changes.notes[_OPEN_BATCH]["deduplicated"] = policy.deduplicate
     warehouse.commit(tables, changes)
     return claim.exchange is not None
 
@@ -104,31 +139,38 @@ def _record(warehouse: Warehouse, exchange: Exchange, now: datetime, close: bool
     spark, tables = warehouse.spark, warehouse.current()
     records = read_manifest_records(spark, exchange.manifests)
     results = recording.received(read_results(spark, exchange.results), now)
+    batch, started_at = tables.notes[_OPEN_BATCH], datetime.fromisoformat(tables.notes[_LAST_START])
+    # Where no pair repeats, every claim gets its own line, even if its identifiers look like another's.
+    rules = recording.Rules(match_in_order if batch.get("deduplicated") else match, numbering=recording.CLAIM_ORDER)
     # While the batch stays open its own claims must not be released, however long the outage lasts.
-    recorded, changes = recording.prepare_recording(tables, records, results, now, close, recording.CLAIM_ORDER)
-    started_at = datetime.fromisoformat(tables.notes[_LAST_START])
-    claimed = tables.notes[_OPEN_BATCH]["claimed"]
-    changes.append["cycle_log"] = _log_entry(tables, changes, started_at, claimed, recorded.applied)
+    recorded, changes = recording.prepare_recording(tables, records, results, now, close, rules)
+    counts = recorded.applied, recorded.active, recorded.inactive, recorded.released
+    changes.append["cycle_log"] = _log_entry(tables, started_at, batch["claimed"], *counts)
     if close:
         changes.notes[_OPEN_BATCH] = None
     warehouse.commit(tables, changes)
-    log.info("the cycle of %s recorded %d answers to %d claims", started_at, recorded.applied, claimed)
+    log.info("the cycle of %s recorded %d answers to %d claims", started_at, recorded.applied, batch["claimed"])
 
 
-def _log_entry(tables: Tables, changes: Changes, started_at: datetime, claimed: int, applied: int) -> DataFrame:
-    """What ``changes`` do to the attempts, as one row. Claims that end without an answer were released."""
-    before = tables.open_rows("attempts")
-    after = changes.replace_open.get("attempts", before)
-    verdicts = changes.append.get("attempts", before.limit(0))
-    statuses = after.select("status").union(verdicts.select("status")).union(before.selectExpr("'was ' || status"))
-    return statuses.selectExpr(
+def _log_entry(
+    tables: Tables,
+    started_at: datetime,
+    claimed: int = 0,
+    applied: int = 0,
+    active: int = 0,
+    inactive: int = 0,
+    released: int = 0,
+) -> DataFrame:
+    """What a cycle does to the attempts in ``tables``, as one row. An unresolved answer is queued as well."""
+    unresolved, returned = applied - active - inactive, applied + released
+    return tables.open_rows("attempts").selectExpr(
         f"TIMESTAMP_NTZ '{started_at}' AS started_at",
         f"{tables.version} AS version",
         f"{claimed} AS claimed",
-        "count_if(status = 'active') AS active",
-        "count_if(status = 'inactive') AS inactive",
-        f"{applied} - count_if(status IN ('active', 'inactive')) AS unresolved",
-        f"count_if(status = 'was processing') - count_if(status = 'processing') - {applied} AS released",
-        "count_if(status = 'pending') AS pending_after",
-        "count_if(status = 'processing') AS processing_after",
+        f"{active} AS active",
+        f"{inactive} AS inactive",
+        f"{unresolved} AS unresolved",
+        f"{released} AS released",
+        f"count_if(status = 'pending') + {returned + unresolved} AS pending_after",
+        f"count_if(status = 'processing') - {returned} AS processing_after",
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from holdercheck.operators.entities import PAIR
 from holdercheck.operators.joins import broadcast_if_small, join_summary, union_all
 from holdercheck.operators.lookup import Resolver, look_up
-from holdercheck.scratch import materialize, materialize_with
+from holdercheck.scratch import materialize, materialize_with, new_folder
 from holdercheck.sources.batch_files import Exchange, read_batches, read_results, write_results
 from holdercheck.sources.filesystem import Folder
 
@@ -41,6 +41,11 @@ def look_up_batches(
     )
     log.info("looking up %d rows of %s", seen["rows"], exchange.root)
 
+    if seen["last_chunk"]:
+        chunks = new_folder(spark, "chunks")
+        remaining.write.partitionBy("chunk").parquet(chunks)
+        remaining = spark.read.parquet(chunks)
+
     saved = []
     for index in range(seen["last_chunk"] + 1):
         asked = remaining.where(f"chunk = {index}").drop("chunk")

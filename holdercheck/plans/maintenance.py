@@ -11,8 +11,10 @@ from holdercheck.functions.answers import CATALOG
 from holdercheck.operators import maintenance
 from holdercheck.operators.joins import broadcast_if_small, union_all
 from holdercheck.plans.reporting import DAILY_MARK
-from holdercheck.schemas import FOREIGN_KEYS, columns, conform
+from holdercheck.schemas import FOREIGN_KEYS, SCHEMAS, columns, conform
 from holdercheck.scratch import materialize_counted
+from holdercheck.sources.filesystem import Folder
+from holdercheck.sources.partitions import STORED_ORDER
 from holdercheck.sources.warehouse import OPEN_ROWS, Changes, Tables, Warehouse
 
 # Rows that are no longer of use: disabled units, answers with retired statuses and unfinished imports.
@@ -78,11 +80,26 @@ def cascade_delete(warehouse: Warehouse, conditions: Mapping[str, Column | str])
 
 
 def compact(warehouse: Warehouse, names: Sequence[str]) -> Tables:
-    """Rewrite tables that many small commits have scattered over many folders."""
+    """Rewrite tables that many small commits have scattered, putting rows that change together side by side."""
+
+    def ordered(rows: DataFrame, name: str) -> DataFrame:
+        return rows.orderBy(*STORED_ORDER[name]) if name in STORED_ORDER else rows
+
     tables = warehouse.current()
     changes = Changes()
     for name in names:
-        changes.replace[name] = tables[name].where(f"NOT ({OPEN_ROWS.get(name, 'false')})")
+        changes.replace[name] = ordered(tables[name].where(f"NOT ({OPEN_ROWS.get(name, 'false')})"), name)
         if name in OPEN_ROWS:
-            changes.replace_open[name] = tables.open_rows(name)
+            changes.replace_open[name] = ordered(tables.open_rows(name), name)
     return warehouse.commit(tables, changes)
+
+
+def unused_folders(warehouse: Warehouse) -> list[str]:
+    """The table folders that only older versions, or jobs that never committed, refer to.
+
+    They can be expired once they are older than the longest-running job.
+    """
+    used = {part.path for parts in warehouse.current().parts.values() for part in parts}
+    used |= {path.rpartition("/")[0] for path in used}
+    folders = (Folder(warehouse.spark, warehouse.root / table) for table in SCHEMAS)
+    return [folder / name for folder in folders for name in folder.names() if folder / name not in used]

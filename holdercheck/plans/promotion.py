@@ -148,6 +148,7 @@ def _stored_rows(added: dict[str, DataFrame], now: datetime) -> dict[str, DataFr
                 rows = joined.withColumn(column, F.coalesce(column, "new_id")).drop("new_id")
         stored[table] = conform(rows, table, now)
     if "attempts" in added:
+        stored["attempts"] = stored["attempts"].sortWithinPartitions("id")
         stored["attempt_sources"] = added["attempts"].withColumnRenamed("id", "attempt_id")
     return stored
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -12,11 +12,20 @@ from pyspark.sql import functions as F
 
 from holdercheck.functions.dates import moment
 from holdercheck.operators import queue
-from holdercheck.operators.joins import broadcast_if_small, join_summary, union_all
+from holdercheck.operators.joins import broadcast_if_small, flag_members, join_summary, union_all
 from holdercheck.operators.ordering import number_rows
-from holdercheck.operators.results import RESULT_KEY, UNMATCHED, batch_stamps, interpret, with_outcomes
+from holdercheck.operators.results import (
+    RESULT_KEY,
+    UNMATCHED,
+    batch_stamps,
+    correlate,
+    explain_unmatched,
+    interpret,
+    match,
+)
 from holdercheck.schemas import OPEN, conform
 from holdercheck.scratch import materialize, materialize_with
+from holdercheck.sources import partitions
 from holdercheck.sources.batch_files import read_manifest_records, read_results
 from holdercheck.sources.filesystem import Folder
 from holdercheck.sources.warehouse import Changes, Tables, Warehouse
@@ -25,15 +34,31 @@ log = logging.getLogger(__name__)
 
 CLAIM_ORDER = ("batch_id", "pos")
 
+# Every file numbers its rows from 0, so a row is known by its content as well as its place.
+_ROW_HASH = "xxhash64(to_json(struct(tax_id, unit, partner_no, flag, error))) AS row_hash"
+_ROW = (*RESULT_KEY, "row_hash")
+
+
+@dataclass(frozen=True)
+class Rules:
+    """How results find their claims, which result of a claim applies, and how the new rows are numbered."""
+
+    find_claims: Callable[[DataFrame, DataFrame], DataFrame] = match
+    precedence: Sequence[str] = RESULT_KEY
+    numbering: Sequence[str] = RESULT_KEY
+
 
 @dataclass(frozen=True)
 class Recording:
-    """The results that were new, each with its ``outcome``, and how many were applied or unmatched."""
+    """The results that were new, each with its ``outcome``, and what they did. ``released`` counts stale claims."""
 
     outcomes: DataFrame
     received: int
     applied: int
     unmatched: int
+    active: int
+    inactive: int
+    released: int
 
 
 def apply_result_files(
@@ -67,9 +92,9 @@ def apply_results(
 ) -> Recording:
     """Append each claim's first result to the history and send the claim back to the queue.
 
-    Every result is entered in ``result_log`` with its outcome, unmatched ones included, and a result
-    that is in the log is never looked at again. Applying a file twice therefore changes nothing, even
-    if its attempts have been claimed anew in between.
+    Every result is entered in ``result_log`` with its outcome. A batch answers each of its claims only once, so
+    applying a file twice changes nothing, even if its attempts have been claimed anew in between. Further files
+    of the batch are applied, and results that matched no claim are tried again.
     """
     tables = warehouse.current()
     recording, changes = prepare_recording(tables, records, results, now, release_stale)
@@ -84,36 +109,40 @@ def prepare_recording(
     results: DataFrame,
     now: datetime,
     release_stale: bool = True,
-    order: Sequence[str] = RESULT_KEY,
+    rules: Rules = Rules(),
 ) -> tuple[Recording, Changes]:
-    """The changes of ``apply_results``. New history rows are numbered in ``order``."""
+    """The changes of ``apply_results``."""
     arrival = _Arrival(tables, records, results)
-    attempts = tables.open_rows("attempts")
-    fresh = arrival.absent_from("result_log", arrival.results, RESULT_KEY)
     outcomes, counts = materialize_with(
-        with_outcomes(fresh, arrival.records, attempts),
+        interpret(arrival.new_outcomes(rules)),
         received=F.count("*"),
         applied=F.expr("count_if(outcome = 'applies')"),
         unmatched=F.expr(f"count_if(outcome IN {UNMATCHED})"),
+        **{name: F.expr(f"count_if(outcome = 'applies' AND status = '{name}')") for name in ("active", "inactive")},
     )
     if counts["unmatched"]:
         log.warning("%d results match no claim and are not applied; see result_log", counts["unmatched"])
 
-    applying = interpret(outcomes.where("outcome = 'applies'"))
-    applied = number_rows(applying, order, "result_id", start=tables.last_id("attempts") + 1)
+    order = [*map(F.expr, rules.numbering), "attempt_id"]
+    applied = number_rows(outcomes.where("outcome = 'applies'"), order, "result_id", tables.last_id("attempts") + 1)
     history = conform(applied.withColumns({"id": F.col("result_id"), "extracted_at": moment(now)}), "attempts", now)
     answered = broadcast_if_small(applied.selectExpr("attempt_id AS id"), counts["applied"])
-    attempts = queue.requeue(attempts, answered, now)
-    if release_stale:
-        attempts = queue.release_stale(attempts, now)
 
-    logged = union_all([applied, outcomes.where("outcome <> 'applies'")])
-    changes = Changes(append={"result_log": logged, **arrival.unarchived()} if counts["received"] else {})
+    def ending(attempts: DataFrame) -> DataFrame:
+        claims = flag_members(attempts.where("status = 'processing'"), answered, "answered")
+        return claims.where(F.col("answered") | (queue.is_stale(now) & release_stale))
+
+    claimed, changes = partitions.holding(tables, "attempts", ending, open_only=True), Changes()
+    if claimed.chosen:
+        attempts = queue.requeue(claimed.rows, answered, now)
+        attempts = queue.release_stale(attempts, now) if release_stale else attempts
+        changes = claimed.replaced_by(attempts.unionByName(history.where(OPEN)))
+    if counts["received"]:
+        changes.append["result_log"] = union_all([applied, outcomes.where("outcome <> 'applies'")])
+        changes.append |= arrival.unarchived()
     if counts["applied"]:
         changes.append["attempts"] = history.where(f"NOT ({OPEN})")
-    if counts["applied"] or release_stale:
-        changes.replace_open["attempts"] = attempts.unionByName(history.where(OPEN))
-    return Recording(outcomes, **counts), changes
+    return Recording(outcomes, **counts, released=claimed.chosen - counts["applied"]), changes
 
 
 def archive_batches(warehouse: Warehouse, records: DataFrame, results: DataFrame) -> Tables:
@@ -127,7 +156,9 @@ class _Arrival:
     """Results that have just come in, with the manifest records of their batches. Each is read only once."""
 
     def __init__(self, tables: Tables, records: DataFrame, results: DataFrame):
-        distinct = conform(results, "lookup_results").distinct()
+        results = conform(results, "lookup_results")
+        distinct = results.groupBy(results.drop("received_at").columns).agg(F.min("received_at").alias("received_at"))
+        distinct = distinct.selectExpr("*", _ROW_HASH)
         self.results, span = materialize_with(distinct, first=F.min("batch_id"), last=F.max("batch_id"))
         # Batch ids grow with time, so this range lets scans skip all the older batches.
         self._in_span = F.col("batch_id").between(span["first"], span["last"])
@@ -136,23 +167,32 @@ class _Arrival:
         self._all_new = span["first"] is None or span["first"] > tables.last_id("answered batches")
         self._tables = tables
 
-    def absent_from(self, table: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """The rows whose key the stored table does not have."""
-        return rows if self._all_new else rows.join(self._tables[table].where(self._in_span), list(key), "left_anti")
+    def _stored(self, table: str) -> DataFrame:
+        """What a table already has of these batches."""
+        return self._tables[table].where(self._in_span & (not self._all_new))
+
+    def new_outcomes(self, rules: Rules) -> DataFrame:
+        """The results that the log lacks, or has as unmatched for a reason that no longer holds."""
+        logged = self._stored("result_log")
+        fresh = self.results.join(logged.where(f"outcome NOT IN {UNMATCHED}"), list(_ROW), "left_anti")
+        matched = rules.find_claims(fresh, self.records)
+        settled = self._stored("result_log").where("outcome = 'applies'")
+        correlated = correlate(matched, self._tables.open_rows("attempts"), [*rules.precedence, "row_hash"], settled)
+        unmatched = explain_unmatched(matched, self.records)
+        return union_all([correlated, unmatched.join(self._stored("result_log"), [*_ROW, "outcome"], "left_anti")])
 
     def unarchived(self) -> dict[str, DataFrame]:
         """The rows that the archive lacks. A batch keeps its first stamp, and late results join it there."""
-        stamps = batch_stamps(self.records, self.results)
-        if not self._all_new:
-            archived = self._tables["archived_manifests"].where(self._in_span).select("batch_id", "batch_ts").distinct()
-            stamps = stamps.join(archived, "batch_id", "left_anti").union(archived)
-        stamps = materialize(stamps)
+        archived = self._stored("archived_manifests").select("batch_id", "batch_ts").distinct()
+        stamps = batch_stamps(self.records, self.results).join(archived, "batch_id", "left_anti")
+        stamps = materialize(stamps.union(archived))
 
-        def missing(table: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-            stamped = join_summary(self.absent_from(table, rows, key), stamps, ["batch_id"], "inner")
-            return stamped.sortWithinPartitions("batch_ts", *key)
+        def missing(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+            absent = join_summary(rows, stored.select(*key).distinct(), key, "left_anti")
+            return join_summary(absent, stamps, ["batch_id"], "inner").sortWithinPartitions("batch_ts", *key)
 
+        manifests, results = self._stored("archived_manifests"), self._stored("archived_results")
         return {
-            "archived_manifests": missing("archived_manifests", self.records, CLAIM_ORDER),
-            "archived_results": missing("archived_results", self.results, RESULT_KEY),
+            "archived_manifests": missing(self.records, manifests, [*CLAIM_ORDER, "attempt_id"]),
+            "archived_results": missing(self.results, results.selectExpr("*", _ROW_HASH), _ROW),
         }

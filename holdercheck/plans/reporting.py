@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdercheck.operators import file_reports, history, origins, reports
+from holdercheck.operators import file_reports, history, origins, quality, reports
 from holdercheck.operators.dashboard import Dashboard, build_dashboard
 from holdercheck.operators.joins import union_all
 from holdercheck.schemas import FINISHED
@@ -73,28 +73,33 @@ def describe_reports(tables: Tables, failed: Sequence[str] = ()) -> DataFrame:
 
 
 class _Counted(NamedTuple):
-    """Which attempts a daily table has counted, and whether it is split by the dimensions."""
+    """Which attempts a daily table has counted, whether it is split by the dimensions, and as of which deliveries."""
 
     last_id: int
     created_before: str
     attributed: bool
+    deliveries_version: int = 0
 
     def condition(self) -> str:
         return f"id <= {self.last_id} AND created_at < TIMESTAMP_NTZ '{self.created_before}'"
 
     def extends(self, earlier: _Counted) -> bool:
-        return self.attributed == earlier.attributed and self.created_before >= earlier.created_before
+        same_split = (self.attributed, self.deliveries_version) == (earlier.attributed, earlier.deliveries_version)
+        return same_split and self.created_before >= earlier.created_before
 
 
 def merge_daily(warehouse: Warehouse, created_before: datetime = datetime.max, attributed: bool = False) -> Tables:
     """Add to the daily table the attempts that it has not counted, optionally only up to a creation time.
 
     Finished attempts never change and ids only grow, so new rows are found by id, however late their day,
-    and the scan skips the older history. The first merge after a full refresh or a repair recounts.
+    and the scan skips the older history. The first merge after a full refresh or a repair recounts. So does
+    an ``attributed`` one after files were staged or removed, because that changes the origin of old attempts.
     """
     tables = warehouse.current()
     counted = _Counted(*mark) if (mark := tables.notes.get(DAILY_MARK)) else None
-    wanted = _Counted(tables.last_id("attempts"), created_before.isoformat(), attributed)
+    deliveries = [part.version for name in ("imports", "staged_rows") for part in tables.parts.get(name, [])]
+    deliveries_version = max(deliveries, default=0) if attributed else 0
+    wanted = _Counted(tables.last_id("attempts"), created_before.isoformat(), attributed, deliveries_version)
     if wanted == counted:
         return tables
     attempts, stored = tables["attempts"].where(wanted.condition()), []
@@ -110,6 +115,20 @@ def dashboard(warehouse: Warehouse, selection: reports.Selection | None = None)
     return build_dashboard(tables["daily_agg"], tables["file_agg"], selection)
 
 
+def filter_options(warehouse: Warehouse, vendor: str | None = None) -> DataFrame:
+    """What the dashboard can be filtered by once a vendor is chosen, for one or each, from the attributed table."""
+    return reports.vendor_options(warehouse.current()["daily_agg"].where(reports.Selection(vendor=vendor).condition()))
+
+
+def reconcile_filters(warehouse: Warehouse, selection: reports.Selection = reports.Selection()) -> DataFrame:
+    """The stored, attributed daily table against the attempts, for the selected days, months and companies."""
+    if selection.vendor or selection.origins:
+        raise ValueError("only days, months and companies can be reconciled")
+    tables = warehouse.current()
+    sources = (tables[name] for name in ("daily_agg", "attempts", "units", "responses"))
+    return quality.reconcile_filters(*sources, selection)
+
+
 def export_verified_contacts(warehouse: Warehouse, folder: str) -> DataFrame:
     """Write the currently confirmed pairs to a new Parquet folder, and return what it holds."""
     tables = warehouse.current()

@@ -98,6 +98,27 @@ STAGED_CONTACTS = f"""
 WITH {LANDED_FILES} SELECT filename, row_idx, raw_tax_id, tax_id, unit, verdict, reason FROM new_rows
 """
 
+UNSEEN_CONTENT = f"""
+WITH {LANDED_FILES},
+files AS (
+    SELECT filename, if(import_id IS NULL, 2, 1) AS run, action, content,
+           action IN ('load', 'reload')
+               OR action = 'skip' AND filename IN (SELECT filename FROM imports WHERE status = 'completed') AS kept
+    FROM intake_plan
+    JOIN (SELECT filename, list(line ORDER BY line_no) AS content FROM contact_lines GROUP BY ALL) USING (filename)),
+judged AS (
+    SELECT *, if(action = 'load', nullif(first_value(filename) OVER equals, filename), NULL) AS original
+    FROM files WINDOW equals AS (PARTITION BY content, kept ORDER BY run, filename)),
+loaded AS (
+    SELECT filename, (SELECT coalesce(max(id), 0) FROM imports) + row_number() OVER (ORDER BY run, filename) AS id,
+           {count("verdict = 'valid'")} AS rows_ok, {count("verdict = 'invalid'")} AS rows_failed
+    FROM judged LEFT JOIN new_rows USING (filename)
+    WHERE action IN ('load', 'reload') AND original IS NULL GROUP BY run, filename)
+SELECT filename, run, if(original IS NULL, action, 'duplicate') AS action, original, id AS import_id, rows_ok,
+       rows_failed
+FROM judged LEFT JOIN loaded USING (filename)
+"""
+
 LEDGER_AFTER_STAGING = f"""
 WITH {LANDED_FILES}
 SELECT id, filename, status, total_rows, rows_ok, rows_failed, finished_at, false AS is_new

@@ -55,6 +55,12 @@ def lookup_from_known_answers(spark: SparkSession, folder: str) -> DataFrame:
     return lookup.look_up(records.select("batch_id", "pos", *PAIR), resolver).drop("tries")
 
 
+def lookup_with_external_resolver(spark: SparkSession, folder: str) -> DataFrame:
+    """Each claimed pair with what the lookup service answers within three tries, as its logged replies show."""
+    records, replies = read_all(spark, folder, "manifest_records", "service_replies")
+    return lookup.look_up(records.select("batch_id", "pos", *PAIR), lookup.replayed_service(replies))
+
+
 def batch_progress(spark: SparkSession, folder: str) -> DataFrame:
     """How far each batch has got, and how many of its results match its manifest."""
     return results.batch_progress(*read_all(spark, folder, "manifest_records", "lookup_results"))
@@ -128,6 +134,17 @@ def verification_cycle(spark: SparkSession, folder: str, now: datetime = AS_OF)
     return _changed_attempts(before, warehouse.current(), now)
 
 
+def verify_whole_queue(spark: SparkSession, folder: str, now: datetime = AS_OF, size: int | None = None) -> DataFrame:
+    """Check every waiting pair once against the service's logged replies, and list the attempts that this touches."""
+    warehouse = sandbox(spark, folder, *QUEUE_TABLES, "responses")
+    before = warehouse.current()
+    cycles.verify_whole_queue(warehouse, lookup.replayed_service(read(spark, folder, "service_replies")), now, size)
+    after = warehouse.current()
+    batches = after["result_log"].selectExpr("explode(array(attempt_id, result_id)) AS id", "batch_id AS batch_no")
+    changed = _changed_attempts(before, after, now).join(batches, "id", "left")
+    return changed.selectExpr("id", "change", "batch_no", "* EXCEPT (id, change, batch_no)")
+
+
 def verification_loop(spark: SparkSession, folder: str, start: datetime = AS_OF, count: int = 5) -> DataFrame:
     """Run cycles a minute apart against the stored pages, and report each."""
     resolver = lookup.stored_pages(read(spark, folder, "lookup_pages"))

@@ -7,6 +7,7 @@ from html.entities import name2codepoint
 
 from holdercheck.queries.common_sql import NOW, SPACE, count, digits, half_up, pad, trim
 from holdercheck.queries.promotion_sql import INGESTION
+from holdercheck.queries.queue_sql import WAITING_PAIRS
 from holdercheck.queries.reports_sql import file_report
 
 _KEYS = f"""{pad(digits("nullif(tax_id, '')"), 11)} AS tax_key, {pad(digits("nullif(unit, '')"), 10)} AS unit_key"""
@@ -190,3 +191,24 @@ history_0 AS MATERIALIZED (
 {_cycle(1, "all_customers", "all_units")}
 {file_report("promoted_ledger", "staged", "history_1")}
 """
+
+_SERVICE_ANSWERS = f"""(
+    SELECT DISTINCT ON (padded, unit) padded, unit, try_no, partner_no, flag, error
+    FROM (SELECT DISTINCT ON (padded, unit, try_no) *, {pad("tax_id", 11)} AS padded FROM service_replies ORDER BY id)
+    WHERE try_no BETWEEN 1 AND 3 AND outcome = 'ok' ORDER BY try_no)"""
+
+SERVICE_LOOKUPS = f"""
+SELECT batch_id, pos, tax_id, m.unit, partner_no, flag, error, coalesce(try_no, 3)::INT AS tries
+FROM manifest_records m LEFT JOIN {_SERVICE_ANSWERS} s ON padded = {pad("tax_id", 11)} AND s.unit = m.unit
+"""
+
+WHOLE_QUEUE_CHANGES = f"""
+WITH answers AS MATERIALIZED (
+    SELECT id AS attempt_id, pos, s.partner_no, flag, error
+    FROM ({WAITING_PAIRS}) w LEFT JOIN {_SERVICE_ANSWERS} s ON padded = {pad("tax_id", 11)} AND s.unit = w.unit),
+batches AS (
+    SELECT unnest([attempt_id, (SELECT max(id) FROM attempts) + pos + 1]) AS id, pos // 2000 + 1 AS batch_no
+    FROM answers)
+SELECT id, change, batch_no, * EXCLUDE (id, change, batch_no)
+FROM ({_changes("attempts", "answers", "pos", NOW)}) LEFT JOIN batches USING (id)
+"""

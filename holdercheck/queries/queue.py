@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from holdercheck.operators import queue
 from holdercheck.operators.entities import PAIR
+from holdercheck.operators.queue import EACH_PAIR_ONCE, Policy
 from holdercheck.plans import claims
 from holdercheck.queries.snapshot import AS_OF, read, read_all, sandbox
 
@@ -28,7 +29,8 @@ def deduplicated_batch(spark: SparkSession, folder: str, size: int | None = None
 
 def priority_batch_plan(spark: SparkSession, folder: str, size: int | None = None) -> DataFrame:
     """The whole queue cut into batches, with pending work before reprocessing."""
-    return queue.plan_batches(*read_all(spark, folder, *QUEUE_TABLES), size=size)
+    batches = queue.plan_batches(*read_all(spark, folder, *QUEUE_TABLES), size)
+    return batches.selectExpr("id AS attempt_id", "batch_no", "pos", "status", *PAIR)
 
 
 def active_holders_view(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,12 +43,22 @@ def queue_status_counts(spark: SparkSession, folder: str) -> DataFrame:
     return queue.status_counts(*read_all(spark, folder, *QUEUE_TABLES))
 
 
-def claim_batch_export(spark: SparkSession, folder: str, now: datetime = AS_OF, size: int | None = None) -> DataFrame:
-    """Claim and export the next batch, and list its attempts as they are stored afterwards."""
+def _claimed(spark: SparkSession, folder: str, now: datetime, size: int | None, policy: Policy) -> DataFrame:
     warehouse = sandbox(spark, folder, *QUEUE_TABLES)
-    records = claims.claim_batch(warehouse, now, size).records.drop("status")
+    records = claims.claim_batch(warehouse, now, size, policy=policy).records
     stored = warehouse.current().open_rows("attempts").withColumnRenamed("id", "attempt_id")
-    return records.join(stored, "attempt_id").select("pos", "attempt_id", *PAIR, "queued_at", "status", "updated_at")
+    claimed = records.withColumnRenamed("status", "queued_status").join(stored, "attempt_id")
+    return claimed.select("pos", "attempt_id", *PAIR, "queued_status", "queued_at", "status", "updated_at")
+
+
+def claim_batch_export(spark: SparkSession, folder: str, now: datetime = AS_OF, size: int | None = None) -> DataFrame:
+    """Claim and export the next batch, and list its attempts as they are stored afterwards."""
+    return _claimed(spark, folder, now, size, Policy()).drop("queued_status")
+
+
+def claim_priority_pairs(spark: SparkSession, folder: str, now: datetime = AS_OF, size: int | None = None) -> DataFrame:
+    """Claim and export a batch that holds no pair twice and takes reprocessing after the pending work."""
+    return _claimed(spark, folder, now, size, EACH_PAIR_ONCE)
 
 
 def release_stale_claims(spark: SparkSession, folder: str, now: datetime = AS_OF) -> DataFrame:

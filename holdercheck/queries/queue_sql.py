@@ -41,6 +41,19 @@ SELECT row_number() OVER (ORDER BY a.updated_at, id) - 1 AS pos, id AS attempt_i
 FROM {_WITH_PAIR} a WHERE a.status = 'pending' AND unit IS NOT NULL QUALIFY pos < 2000
 """
 
+WAITING_PAIRS = f"""
+SELECT *, row_number() OVER (ORDER BY status = 'reprocess', updated_at, id) - 1 AS pos
+FROM (SELECT DISTINCT ON (tax_id, unit) * FROM {_WITH_PAIR}
+      WHERE status IN ('pending', 'reprocess') AND unit IS NOT NULL
+      ORDER BY status = 'reprocess', updated_at DESC, id DESC)
+"""
+
+CLAIMED_PAIRS = f"""
+SELECT pos, id AS attempt_id, tax_id, unit, w.status AS queued_status, w.updated_at AS queued_at,
+       'processing' AS status, {NOW} AS updated_at
+FROM ({WAITING_PAIRS}) w WHERE pos < 2000
+"""
+
 RELEASED_CLAIMS = f"""
 SELECT id, updated_at AS claimed_at, stale AS released, if(stale, 'pending', status) AS status,
        if(stale, {NOW}, updated_at) AS updated_at

@@ -15,6 +15,7 @@ from holdercheck.operators.reports import DAILY_KEY, DIMENSIONS, Selection
 from holdercheck.plans import reporting
 from holdercheck.queries.snapshot import read, read_all, sandbox
 from holdercheck.schemas import ANSWERED
+from holdercheck.scratch import materialize
 from holdercheck.sources.warehouse import Warehouse
 
 DAILY_SOURCES = ("attempts", "responses")
@@ -54,10 +55,19 @@ def daily_status_agg(spark: SparkSession, folder: str) -> DataFrame:
     return _refreshed(sandbox(spark, folder, *DAILY_SOURCES), "daily_agg").current()["daily_agg"]
 
 
+def attributed_sandbox(spark: SparkSession, folder: str) -> Warehouse:
+    """A sandbox whose daily table is split by company, vendor and origin."""
+    return _refreshed(sandbox(spark, folder, *REPORT_SOURCES, "customers", "units"), "daily_agg", attributed=True)
+
+
 def attributed_daily_agg(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild and show the daily table split by company, vendor and origin, so that those filters work."""
-    warehouse = sandbox(spark, folder, *REPORT_SOURCES, "customers", "units")
-    return _refreshed(warehouse, "daily_agg", attributed=True).current()["daily_agg"]
+    return attributed_sandbox(spark, folder).current()["daily_agg"]
+
+
+def vendor_filter_options(spark: SparkSession, folder: str, vendor: str | None = None) -> DataFrame:
+    """For each vendor, or one, the days, months, companies and origins that can then be chosen."""
+    return reporting.filter_options(attributed_sandbox(spark, folder), vendor)
 
 
 def daily_summary_total(spark: SparkSession, folder: str) -> DataFrame:
@@ -113,7 +123,7 @@ def coverage_by_file(spark: SparkSession, folder: str) -> DataFrame:
 def file_report(spark: SparkSession, folder: str) -> DataFrame:
     """Results by loaded file, with its pending pairs and its active and inactive shares."""
     imports, staged, attempts = read_all(spark, folder, *FILE_SOURCES)
-    files = file_reports.with_totals(file_reports.file_weights(imports, staged), attempts)
+    files = file_reports.with_totals(materialize(file_reports.file_weights(imports, staged)), attempts)
     return file_reports.file_report(file_reports.allocate(files))
 
 

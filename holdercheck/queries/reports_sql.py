@@ -188,3 +188,13 @@ FROM (SELECT 'all' AS selection, * FROM answered
       UNION ALL SELECT 'december', * FROM answered WHERE strftime(day, '%Y-%m') = '2024-12')
 GROUP BY selection, day
 """
+
+VENDOR_OPTIONS = f"""
+SELECT vendor, kind, value, if(kind = 'month', value[6:7] || '/' || value[1:4], value) AS label, count(*) AS agg_rows,
+       sum(qty)::BIGINT AS qty, count(DISTINCT day) AS days, count(DISTINCT company) AS companies,
+       count(DISTINCT origin) AS origins
+FROM (SELECT *, unnest(['day', 'month', 'company', 'origin', 'all']) AS kind,
+             unnest([day::VARCHAR, strftime(day, '%Y-%m'), company, origin, 'all']) AS value
+      FROM ({ATTRIBUTED_DAILY_TABLE}))
+WHERE value IS NOT NULL GROUP BY vendor, kind, value
+"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
-from datetime import datetime
+from datetime import datetime, timedelta
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,6 +60,19 @@ def increments(rows: DataFrame, position: str, count: int = INCREMENTS) -> list[
     return [rows.where((place > low) & (place <= high)) for low, high in pairwise(edges)]
 
 
+def periods(times: DataFrame, count: int = INCREMENTS) -> list[tuple[datetime, datetime]]:
+    """Consecutive periods that cover all time, with about equally many of the ``times``, a single column, in each."""
+    epoch = datetime(1970, 1, 1)
+    seconds = (F.col(times.columns[0]) - moment(epoch)).cast("bigint")
+    cuts = times.agg(F.percentile_approx(seconds, [index / count for index in range(1, count)], 100)).first()[0]
+    return list(pairwise([datetime.min, *(epoch + timedelta(seconds=cut) for cut in cuts or ()), datetime.max]))
+
+
+def during(rows: DataFrame, time: str, period: tuple[datetime, datetime]) -> DataFrame:
+    """The rows whose ``time`` is in the period, which includes its start but not its end."""
+    return rows.where((F.col(time) >= moment(period[0])) & (F.col(time) < moment(period[1])))
+
+
 def replay(rows: DataFrame, position: str, start: Callable[[str, str], StreamingQuery]) -> None:
     """Deliver rows to an inbox in increments, and after each let ``start(inbox, checkpoint)`` catch up."""
     root = new_folder(rows.sparkSession, "stream")

@@ -6,16 +6,22 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from holdercheck.functions.identifiers import pair_keys
 from holdercheck.operators.entities import STORED_IDS
-from holdercheck.operators.results import RESULT_KEY
+from holdercheck.operators.joins import flag_members, join_summary
+from holdercheck.operators.ordering import close_gaps
+from holdercheck.operators.results import MATCH_KEY, RESULT_KEY
 from holdercheck.plans.promotion import ENTITY_TABLES
 from holdercheck.queries.intake import newly_staged
 from holdercheck.queries.promotion import newly_queued
-from holdercheck.queries.snapshot import AS_OF, created_at, increments, read, replay, sandbox
-from holdercheck.scratch import new_folder
+from holdercheck.queries.snapshot import AS_OF, created_at, during, increments, periods, read, read_all, replay, sandbox
+from holdercheck.scratch import materialize, new_folder
+from holdercheck.sources.batch_files import Exchange, write_manifests, write_results
 from holdercheck.sources.contact_files import write_lines
-from holdercheck.streaming import intake, reports, results
+from holdercheck.sources.warehouse import Tables
+from holdercheck.streaming import exchange, intake, reports, results
 
 
 def stream_stage_files(spark: SparkSession, folder: str, now: datetime = AS_OF) -> DataFrame:
@@ -51,16 +57,49 @@ def stream_apply_results(spark: SparkSession, folder: str, now: datetime = AS_OF
 def stream_claim_timeouts(spark: SparkSession, folder: str, now: datetime = AS_OF) -> DataFrame:
     """Follow claims and results in time order up to ``now``, and list the claims that timed out."""
     warehouse, root = sandbox(spark, folder), new_folder(spark, "stream")
-    age = "bigint({} - TIMESTAMP_NTZ '1970-01-01')"
-    claims = increments(read(spark, folder, "manifest_records"), age.format("claimed_at"), count=2)
-    answers = increments(read(spark, folder, "lookup_results"), age.format("received_at"), count=2)
-    for claimed, answered, complete_until in zip(claims, answers, (None, now)):
-        claimed.write.mode("append").parquet(f"{root}/claims")
-        answered.write.mode("append").parquet(f"{root}/results")
-        results.alert_on_timeouts(
-            warehouse, f"{root}/claims", f"{root}/results", f"{root}/checkpoint", complete_until=complete_until
-        ).awaitTermination()
-    return warehouse.current()["claim_alerts"].where(f"deadline < TIMESTAMP_NTZ '{now}'")
+    claims, answers = read_all(spark, folder, "manifest_records", "lookup_results")
+    folders = f"{root}/claims", f"{root}/results", f"{root}/checkpoint"
+    for period in periods(claims.select("claimed_at"), count=2):
+        during(claims, "claimed_at", period).write.mode("append").parquet(folders[0])
+        during(answers, "received_at", period).write.mode("append").parquet(folders[1])
+        results.alert_on_timeouts(warehouse, *folders, clock=partial(min, period[1], now)).awaitTermination()
+    return warehouse.current()["claim_alerts"]
+
+
+def stream_exchange_folder(spark: SparkSession, folder: str, now: datetime = AS_OF) -> DataFrame:
+    """Deliver the manifests and hourly result files to a watched folder, and show what became of every claim."""
+
+    def dated(rows: DataFrame, file: list[str], time: str, extreme: str) -> DataFrame:
+        times = rows.groupBy(*file).agg(F.expr(f"{extreme}({time}) AS {time}"))
+        return materialize(join_summary(rows.drop(time), times, file))
+
+    records, answers = read_all(spark, folder, "manifest_records", "lookup_results")
+    records = dated(records, ["batch_id"], "claimed_at", "min")
+    answers = answers.distinct().selectExpr("*", "left(string(received_at), 13) AS hour")
+    answers = dated(answers, ["batch_id", "hour"], "received_at", "max")
+    warehouse, root = sandbox(spark, folder, "attempts"), new_folder(spark, "stream")
+    for number, period in enumerate(periods(answers.select("received_at"))):
+        files, clock = Exchange(f"{root}/exchange/{number}"), partial(min, period[1], now)
+        write_manifests(during(records, "claimed_at", period), files.manifests)
+        write_results(during(answers, "received_at", period), files.results, dated=True)
+        exchange.watch_exchange(warehouse, f"{root}/exchange", f"{root}/checkpoint", clock=clock).awaitTermination()
+    return _fate_of_claims(records, warehouse.current())
+
+
+def _fate_of_claims(records: DataFrame, tables: Tables) -> DataFrame:
+    """Each record's first answer, alert and applied result. A manifest numbers its records without gaps."""
+    place = ["batch_id", "pos AS place"]
+    answers = tables["archived_results"].withColumns(pair_keys()).dropna(subset=MATCH_KEY)
+    firsts = answers.groupBy(*MATCH_KEY).agg(F.min("received_at").alias("received_at"))
+    applied = tables["result_log"].join(tables["attempts"].withColumnRenamed("id", "result_id"), "result_id")
+    verdict = ["response_id", "status", "partner_no"]
+
+    fates = close_gaps(records.drop("status"), "batch_id", "pos", "place").withColumns(pair_keys())
+    fates = flag_members(join_summary(fates, firsts, MATCH_KEY), tables["claim_alerts"].selectExpr(*place), "timed_out")
+    answered_at = f"nvl2(received_at, {exchange.ARRIVAL}, NULL) AS answered_at"
+    return fates.join(applied.selectExpr(*place, *verdict), ["batch_id", "place"], "left").selectExpr(
+        "batch_id", "pos", "attempt_id", answered_at, "timed_out", *verdict
+    )
 
 
 def stream_daily_agg(spark: SparkSession, folder: str) -> DataFrame:

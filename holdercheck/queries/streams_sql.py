@@ -28,6 +28,25 @@ WHERE claimed_at + INTERVAL 2 HOUR < {NOW}
                     AND received_at BETWEEN claimed_at AND claimed_at + INTERVAL 2 HOUR)
 """
 
+CLAIM_FATES = f"""
+WITH {MATCHING},
+claims AS (SELECT *, min(claimed_at) OVER (PARTITION BY batch_id) AS written FROM records),
+files AS (
+    SELECT *, max(received_at) OVER (PARTITION BY batch_id, date_trunc('hour', received_at)) AS landed FROM results),
+met AS (
+    SELECT batch_id, pos, attempt_id, line_no, landed, greatest(landed, written) AS arrival, partner_no, flag, error,
+           pos = max(pos) OVER (PARTITION BY batch_id, line_no) AS receives
+    FROM claims JOIN files USING (batch_id, tax_key, unit_key)),
+applied AS (
+    SELECT batch_id, pos, {INTERPRETATION} FROM met
+    WHERE receives AND attempt_id IN (SELECT id FROM attempts WHERE attempts.status = 'processing')
+    QUALIFY row_number() OVER (PARTITION BY attempt_id ORDER BY arrival, batch_id, landed, line_no) = 1)
+SELECT batch_id, pos, attempt_id, answered_at,
+       written + INTERVAL 2 HOUR < least({NOW}, answered_at) AS timed_out, response_id, applied.status, partner_no
+FROM claims LEFT JOIN (SELECT batch_id, pos, min(arrival) AS answered_at FROM met GROUP BY ALL) USING (batch_id, pos)
+LEFT JOIN applied USING (batch_id, pos)
+"""
+
 DAILY_COUNTS = f"SELECT day, status, message, response_status, qty FROM ({DAILY_TABLE})"
 
 PAIR_STATUS = f"""

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from holdercheck.operators import quality, reports
 from holdercheck.operators.linkage import PLACEHOLDER_TAX_ID
-from holdercheck.plans import maintenance
+from holdercheck.plans import maintenance, reporting
 from holdercheck.plans.promotion import ENTITY_TABLES
-from holdercheck.queries.reports import DAILY_SOURCES, daily_status_agg
+from holdercheck.queries.reports import DAILY_SOURCES, attributed_sandbox, daily_status_agg
 from holdercheck.queries.snapshot import read, read_all, sandbox
 
 
@@ -25,6 +25,11 @@ def reconcile_aggregates(spark: SparkSession, folder: str) -> DataFrame:
     return quality.reconcile(daily_status_agg(spark, folder), *read_all(spark, folder, *DAILY_SOURCES))
 
 
+def reconcile_under_filters(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored daily table against the base rows under every day and company filter, with differences explained."""
+    return reporting.reconcile_filters(attributed_sandbox(spark, folder))
+
+
 def check_constraints(spark: SparkSession, folder: str) -> DataFrame:
     """The keys, required values, status domains and widths that a database would enforce, audited."""
     return quality.check_constraints({table: read(spark, folder, table) for table in quality.AUDITED_TABLES})

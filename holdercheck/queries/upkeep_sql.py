@@ -114,3 +114,14 @@ UNION ALL SELECT 'attempts', id,
 FROM (SELECT id, unit_id IN (FROM gone_units) AS u, response_id IN (FROM gone_responses) AS r FROM attempts)
 WHERE u OR r
 """
+
+FILTERED_RECONCILIATION = """
+WITH base AS (
+    SELECT a.updated_at::DATE AS day, company, unnest(['day', 'company', 'both']) AS kind,
+           a.status = 'processing' OR response_id NOT IN (SELECT id FROM responses) AS omitted
+    FROM attempts a LEFT JOIN units u ON u.id = a.unit_id WHERE a.status <> 'pending' AND response_id IS NOT NULL)
+SELECT kind, if(kind = 'company', NULL, day) AS day, if(kind = 'day', NULL, company) AS company,
+       count(*) FILTER (NOT omitted) AS report_qty, count(*) AS base_qty, -count(*) FILTER (omitted) AS difference,
+       count(*) FILTER (omitted) AS left_out, true AS ok
+FROM base WHERE kind = 'day' OR base.company IS NOT NULL GROUP BY 1, 2, 3
+"""

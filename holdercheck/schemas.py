@@ -36,6 +36,7 @@ SCHEMAS = {
     "imports": """id bigint, filename string, target_table string, total_rows bigint, rows_ok bigint,
         rows_failed bigint, status string, imported_by string, created_at timestamp_ntz,
         started_at timestamp_ntz, finished_at timestamp_ntz""",
+    "file_contents": "filename string, content_hash string, original string, version bigint",
     "staged_rows": f"""id bigint, import_id bigint, row_idx bigint, raw_tax_id string, tax_id string,
         unit string, verdict string, reason string, processed_at timestamp_ntz, raw_name string,
         street string, city string, state string, postal_code string,
@@ -58,10 +59,14 @@ SCHEMAS = {
     "manifest_records": _MANIFEST_RECORD,
     "lookup_results": _RESULT,
     "lookup_pages": "page_id bigint, tax_id string, unit string, fetched_at timestamp_ntz, html string",
+    "service_replies": """id bigint, tax_id string, unit string, try_no bigint, outcome string,
+        partner_no string, flag string, error string""",
+    "held_results": _RESULT,
+    "watched_claims": _MANIFEST_RECORD,
     "archived_manifests": f"batch_ts string, {_MANIFEST_RECORD}",
     "archived_results": f"batch_ts string, {_RESULT}",
     "result_log": """batch_id bigint, line_no bigint, tax_id string, unit string, outcome string,
-        attempt_id bigint, result_id bigint""",
+        attempt_id bigint, result_id bigint, pos bigint, row_hash bigint""",
     "cycle_log": """started_at timestamp_ntz, version bigint, claimed bigint, active bigint, inactive bigint,
         unresolved bigint, released bigint, pending_after bigint, processing_after bigint""",
     "claim_alerts": "batch_id bigint, pos bigint, attempt_id bigint, deadline timestamp_ntz",
@@ -87,6 +92,9 @@ DEFAULTS = {
     "staged_rows": {"verdict": "'new'"},
 }
 
+# The most rows in a file of the tables whose rows change. A change rewrites only the files that hold its rows.
+FILE_ROWS = {"attempts": 100_000, "staged_rows": 1_000_000, "pair_status": 1_000_000}
+
 # (table, column, the table whose id the column holds)
 FOREIGN_KEYS = (
     ("units", "customer_id", "customers"),

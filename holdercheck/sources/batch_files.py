@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,14 +19,14 @@ from holdercheck import schemas
 from holdercheck.functions.text import BYTE_ORDER_MARK
 from holdercheck.operators.joins import union_all
 from holdercheck.sources.file_order import PIECE, number_scanned
-from holdercheck.sources.filesystem import Folder, escape_pattern
+from holdercheck.sources.filesystem import Folder, escape_pattern, scan
 
 # The headers of the two CSV formats, with our names for the columns.
 BATCH_HEADER = {"CPF": "tax_id", "UC": "unit"}
 RESULT_HEADER = {**BATCH_HEADER, "PN": "partner_no", "ATIVO": "flag", "ERRO": "error"}
 
-# The JSON format of a manifest. Only the later documents of a split manifest have ``first_pos``.
-MANIFEST_SCHEMA = """gerado_em string, total bigint, dry_run boolean, first_pos bigint,
+# The JSON format of a manifest.
+MANIFEST_SCHEMA = """gerado_em string, total bigint, dry_run boolean,
     registros array<struct<macro_id: bigint, cpf: string, uc: string, status_atual: string>>"""
 
 _RECORDS = "array<struct<attempt_id: bigint, tax_id: string, unit: string, status: string>>"
@@ -80,6 +81,20 @@ def _batch_id(given: int | None, file_path: str = "file_path") -> Column:
     return F.expr(f"coalesce({from_folder}, {otherwise})")
 
 
+def _scan_csv(
+    spark: SparkSession, sources: Sequence[Sequence[str]], header: Mapping[str, str], encoding: str, *more: str
+) -> DataFrame:
+    """The values of CSV files with their ``PIECE``, and ``more`` columns in SQL.
+
+    The files of one source must share their header. One that does not fails the read, where Spark's
+    default would take its columns by position.
+    """
+    options = {**_CSV_OPTIONS, "multiLine": True, "enforceSchema": False, "encoding": encoding}
+    values = [f"coalesce({name}, '') AS {name}" for name in header.values()]
+    scans = (rows for paths in sources for rows in scan(spark, paths, "csv", **options))
+    return union_all(conform_header(rows, header).selectExpr(*PIECE, *values, *more) for rows in scans)
+
+
 def _read_csv(
     spark: SparkSession,
     sources: Sequence[Sequence[str]],
@@ -87,18 +102,11 @@ def _read_csv(
     batch_id: int | None,
     encoding: str,
 ) -> DataFrame:
-    """The rows of each batch, numbered from 0 through all of its files.
-
-    The files of one source must share their header. One that does not fails the read, where Spark's
-    default would take its columns by position.
-    """
+    """The rows of each batch, numbered from 0 through all of its files."""
     if not sources:
         nothing = schemas.empty_table(spark, "lookup_results")
         return nothing.selectExpr("batch_id", "line_no AS row_idx", *header.values())
-    reader = spark.read.options(**_CSV_OPTIONS, multiLine=True, enforceSchema=False, recursiveFileLookup=True)
-    scans = [reader.csv([escape_pattern(path) for path in paths], encoding=encoding) for paths in sources]
-    values = [f"coalesce({name}, '') AS {name}" for name in header.values()]
-    rows = union_all(conform_header(scan, header).selectExpr(*PIECE, *values) for scan in scans)
+    rows = _scan_csv(spark, sources, header, encoding)
     if len(rows.inputFiles()) == 1:
         # Values may span lines, so Spark reads a file in one piece, and a single piece is already in order.
         numbered = rows.withColumns({"batch_id": _batch_id(batch_id), "row_idx": F.monotonically_increasing_id()})
@@ -107,16 +115,18 @@ def _read_csv(
     return number_scanned(rows, "row_idx", "batch_id", _batch_id(batch_id), first_by=[is_our_delivery])
 
 
-def _write_csv(rows: DataFrame, path: str, header: Mapping[str, str], order: str, prefix: str = "") -> None:
-    first, *others = header
-    ordered = rows.orderBy("batch_id", order).select("batch_id", *header.values())
-    named = ordered.toDF("batch_id", prefix + first, *others)
-    named.write.options(**_CSV_OPTIONS, emptyValue="").partitionBy("batch_id").csv(path)
+def _write_csv(
+    rows: DataFrame, path: str, header: Mapping[str, str], order: Sequence[str], prefix: str = ""
+) -> None:
+    """Write rows in ``order``, of which all columns but the last become folders."""
+    (first, *others), folders = header, order[:-1]
+    named = rows.orderBy(*order).select(*folders, *header.values()).toDF(*folders, prefix + first, *others)
+    named.write.options(**_CSV_OPTIONS, emptyValue="").partitionBy(*folders).csv(path)
 
 
 def write_batches(records: DataFrame, path: str) -> None:
     """Write the pairs of manifest records in queue order, as UTF-8."""
-    _write_csv(records, path, BATCH_HEADER, "pos")
+    _write_csv(records, path, BATCH_HEADER, ["batch_id", "pos"])
 
 
 def read_batches(spark: SparkSession, path: str, batch_id: int | None = None) -> DataFrame:
@@ -132,16 +142,21 @@ def read_batches(spark: SparkSession, path: str, batch_id: int | None = None) ->
     return rows.selectExpr("batch_id", "row_idx", *map(decoded.format, BATCH_HEADER.values()))
 
 
-def write_results(results: DataFrame, path: str, append: bool = True) -> None:
+def write_results(results: DataFrame, path: str, append: bool = True, dated: bool = False) -> None:
     """Write results in ``line_no`` order, after the folder's earlier ones or in place of them.
 
     Each call publishes one numbered delivery, whole or not at all. Starting afresh only hides the
     earlier deliveries from ``read_results``; lookups are too costly to delete. The byte order mark
-    makes spreadsheets open the files as UTF-8.
+    makes spreadsheets open the files as UTF-8. Results that are ``dated`` get one file per batch and
+    ``received_at``, in a folder that is named for that time.
     """
     folder = Folder(results.sparkSession, path)
     draft = folder.draft_name()
-    _write_csv(results, folder / draft, RESULT_HEADER, "line_no", prefix=BYTE_ORDER_MARK)
+    order = ["batch_id", "line_no"]
+    if dated:
+        results = results.withColumn("received_at", F.expr("translate(string(received_at), ' :', 'T_')"))
+        order = ["received_at", *order]
+    _write_csv(results, folder / draft, RESULT_HEADER, order, prefix=BYTE_ORDER_MARK)
     last = max((int(name[:8]) for name in folder.names() if _DELIVERY.fullmatch(name)), default=0)
     folder.publish(draft, f"{last + 1:08d}-{'append' if append else 'afresh'}")
 
@@ -152,15 +167,18 @@ def _result_sources(folder: Folder) -> list[list[str]]:
         return [[folder.path]]
     names = folder.names()
     foreign = [
-        name for name in names if name.lower().endswith(".csv") or folder.has_match(f"{escape_pattern(name)}/*.csv")
+        folder / name
+        for name in names
+        if name.lower().endswith(".csv") or folder.has_match(f"{escape_pattern(name)}/[^_.]*.csv")
     ]
+    foreign += [*folder.files_matching("[_.]*.csv"), *folder.files_matching("[^_.]*/[_.]*.csv")]
     ours: list[str] = []
     for name in filter(_DELIVERY.fullmatch, names):
         if name.endswith("afresh"):
             foreign, ours = [], []
-        if folder.has_match(f"{name}/batch_id=*"):
-            ours.append(name)
-    return [[folder / name for name in group] for group in (foreign, ours) if group]
+        if folder.has_match(f"{name}/*=*"):
+            ours.append(folder / name)
+    return [group for group in (foreign, ours) if group]
 
 
 def read_results(spark: SparkSession, path: str, batch_id: int | None = None) -> DataFrame:
@@ -168,18 +186,33 @@ def read_results(spark: SparkSession, path: str, batch_id: int | None = None) ->
     return _read_csv(spark, _result_sources(Folder(spark, path)), RESULT_HEADER, batch_id, "UTF-8")
 
 
-def write_manifests(records: DataFrame, path: str, records_per_file: int | None = 100_000) -> None:
-    """Write each batch as a JSON object, which ties each pair to the attempt that was claimed for it.
+def read_result_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Single result files in the shape of ``lookup_results``. Each is numbered from 0, together with its other parts.
 
-    One task builds a document, so a batch of more than ``records_per_file`` is split over several. Pass None
-    for a reader that needs each batch in one. Dry runs write no manifest, so that flag is always false.
+    A file was received at the time in its folder's name or else, in this machine's zone, when it was written.
+    """
+    if not paths:
+        return schemas.empty_table(spark, "lookup_results")
+    ours = {path for path in paths if re.search(f"/{_DELIVERY.pattern}/", path)}
+    sources = [sorted(ours), *([path] for path in paths if path not in ours)]
+    epoch = datetime(1970, 1, 1) + datetime.now().astimezone().utcoffset()
+    named = "translate(regexp_extract(_metadata.file_path, '/received_at=([^/]+)/'), '_', ':')"
+    written = f"timestampadd(MICROSECOND, unix_micros(_metadata.file_modification_time), TIMESTAMP_NTZ '{epoch}')"
+    received_at = f"coalesce(try_cast({named} AS timestamp_ntz), {written}) AS received_at"
+    whole_file = F.regexp_replace("file_path", f"(/{_DELIVERY.pattern}/.*/part-)[^/]+$", "$1")
+    rows = number_scanned(_scan_csv(spark, sources, RESULT_HEADER, "UTF-8", received_at), "line_no", "file", whole_file)
+    return schemas.conform(rows.withColumn("batch_id", _batch_id(None, "file")), "lookup_results")
+
+
+def write_manifests(records: DataFrame, path: str) -> None:
+    """Write each batch as one JSON object, which ties each pair to the attempt that was claimed for it.
+
+    One task builds a document, and the batch size bounds it. Dry runs write none, so that flag is always false.
     """
-    document = F.expr(f"pos DIV {records_per_file}") if records_per_file else F.lit(0)
-    manifests = records.withColumn("document", document).groupBy("batch_id", "document").agg(
+    manifests = records.groupBy("batch_id").agg(
         F.expr("replace(string(min(claimed_at)), ' ', 'T') AS gerado_em"),
         F.expr("count(*) AS total"),
         F.expr("false AS dry_run"),
-        F.expr("min(pos) AS first_pos"),
         F.expr(
             """transform(
                 sort_array(collect_list(struct(pos, attempt_id, tax_id, unit, status))),
@@ -187,25 +220,23 @@ def write_manifests(records: DataFrame, path: str, records_per_file: int | None
             ) AS registros"""
         ),
     )
-    manifests = manifests.withColumn("first_pos", F.expr("if(document = 0, NULL, first_pos)")).drop("document")
-    manifests.write.option("maxRecordsPerFile", 1).partitionBy("batch_id").json(path, ignoreNullFields=True)
+    manifests.write.partitionBy("batch_id").json(path, ignoreNullFields=True)
 
 
-def read_manifests(spark: SparkSession, path: str, batch_id: int | None = None) -> DataFrame:
+def read_manifests(spark: SparkSession, path: str | Sequence[str], batch_id: int | None = None) -> DataFrame:
     """One row per document, indented or not. A damaged file fails the read instead of matching nothing."""
     reader = spark.read.schema(MANIFEST_SCHEMA).options(multiLine=True, mode="FAILFAST", recursiveFileLookup=True)
-    return reader.json(escape_pattern(path)).select(
+    return reader.json(list(map(escape_pattern, [path] if isinstance(path, str) else path))).select(
         _batch_id(batch_id, "_metadata.file_path").alias("batch_id"),
         F.expr("CAST(gerado_em AS timestamp_ntz) AS claimed_at"),
         "total",
         "dry_run",
         F.expr(f"CAST(registros AS {_RECORDS}) AS records"),
-        F.expr("nvl(first_pos, 0) AS first_pos"),
     )
 
 
-def read_manifest_records(spark: SparkSession, path: str, batch_id: int | None = None) -> DataFrame:
+def read_manifest_records(spark: SparkSession, path: str | Sequence[str], batch_id: int | None = None) -> DataFrame:
     """One row per record of each manifest, in the shape of ``manifest_records``."""
     manifests = read_manifests(spark, path, batch_id)
-    records = manifests.selectExpr("batch_id", "claimed_at", "first_pos", "posexplode(records) AS (pos, record)")
-    return records.selectExpr("batch_id", "first_pos + pos AS pos", "claimed_at", "record.*")
+    records = manifests.selectExpr("batch_id", "claimed_at", "posexplode(records) AS (pos, record)")
+    return records.selectExpr("batch_id", "bigint(pos) AS pos", "claimed_at", "record.*")

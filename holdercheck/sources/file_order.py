@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from holdercheck.operators.joins import broadcast_if_small
 from holdercheck.scratch import materialize, materialize_counted
+from holdercheck.sources.filesystem import FILE_PATH
 
 # What a scan must select for ``number_scanned``: the piece of a file that one task reads from start to end.
-PIECE = ("_metadata.file_path", "_metadata.file_block_start")
+PIECE = (f"{FILE_PATH} AS file_path", "_metadata.file_block_start")
 
 # Folder by folder, and shorter names first, so that part-9 comes before part-10.
 _PIECE_ORDER = ("regexp_replace(file_path, '[^/]+$', '')", "length(file_path)", "file_path", "file_block_start")

@@ -4,8 +4,13 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+# The URL of the file that a row of ``scan`` came from. An alias is that URL in hexadecimal.
+FILE_PATH = """if(startswith(_metadata.file_path, 'viewfs://aliases-'),
+    string(unhex(_metadata.file_name)), _metadata.file_path)"""
 
 
 def escape_pattern(path: str) -> str:
@@ -13,6 +18,36 @@ def escape_pattern(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def is_hidden(path: str) -> bool:
+    """Whether Spark's readers pass over a file because of its name, even when they are asked for it."""
+    return path.rpartition("/")[2].startswith(("_", "."))
+
+
+def scan(spark: SparkSession, paths: Sequence[str], file_format: str, **options: object) -> list[DataFrame]:
+    """Scans that together read these files and folders.
+
+    Files with hidden names are mounted under an alias in a Hadoop view that only their scan knows, so tasks
+    read them where they are and nothing is copied or renamed.
+    """
+
+    def load(sources: Sequence[str], **mounts: str) -> DataFrame:
+        reader = spark.read.options(recursiveFileLookup=True, **options, **mounts)
+        return reader.load([escape_pattern(path) for path in sources], format=file_format)
+
+    view, aliases, mounts = f"aliases-{uuid.uuid4().hex}", [], {"fs.viewfs.impl.disable.cache": "true"}
+    for url in (Folder(spark, path).url() for path in paths if is_hidden(path)):
+        aliases.append(f"viewfs://{view}/{url.encode().hex()}")
+        mounts[f"fs.viewfs.mounttable.{view}.link./{url.encode().hex()}"] = url
+    visible = [path for path in paths if not is_hidden(path)]
+    return [*([load(visible)] if visible else []), *([load(aliases, **mounts)] if aliases else [])]
+
+
+def listed_urls(scanned: DataFrame) -> list[str]:
+    """What ``inputFiles`` returns, which includes empty files, fetched in one call instead of one per file."""
+    files = scanned.sparkSession._jvm.scala.Predef.genericWrapArray(scanned._jdf.inputFiles())
+    return files.mkString("\n").splitlines()
+
+
 class Folder:
     """A folder, which need not exist yet. Nothing here deletes or overwrites."""
 
@@ -26,6 +61,10 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    def url(self) -> str:
+        """The path, percent-encoded."""
+        return self._location.toUri().toString()
+
     def exists(self) -> bool:
         """Whether there is anything at the path."""
         return self._fs.exists(self._location)
@@ -44,9 +83,16 @@ class Folder:
 
     def last_match(self, pattern: str) -> str | None:
         """The name of the entry that sorts last among those matching a pattern."""
-        found = self._fs.globStatus(self._as_path(f"{escape_pattern(self.path)}/{pattern}"))
+        found = self._glob(pattern)
         return found[-1].getPath().getName() if found else None
 
+    def files_matching(self, pattern: str) -> list[str]:
+        """The paths of the files that match a pattern, hidden or not."""
+        return [status.getPath().toString() for status in self._glob(pattern) or () if status.isFile()]
+
+    def _glob(self, pattern: str) -> Sequence | None:
+        return self._fs.globStatus(self._as_path(f"{escape_pattern(self.path)}/{pattern}"))
+
     def names(self) -> list[str]:
         """The sorted names of the entries, except those that Spark treats as hidden."""
         if not self.exists():

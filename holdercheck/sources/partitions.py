@@ -1,0 +1,64 @@
+"""Changing a few rows of a large table by rewriting only the Parquet files that hold them."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from dataclasses import dataclass, replace
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame
+
+from holdercheck.schemas import SCHEMAS
+from holdercheck.sources.filesystem import Folder
+from holdercheck.sources.warehouse import Changes, Part, Tables
+
+# Rows that change together are stored together: a claim takes the head of the queue, and a reload one import.
+STORED_ORDER = {
+    "attempts": ("updated_at", "id"),
+    "staged_rows": ("import_id", "row_idx"),
+    "pair_status": ("customer_id", "unit_id"),
+}
+
+
+@dataclass(frozen=True)
+class Partitions:
+    """Some files of a table, their ``rows``, and how many of those were ``chosen``."""
+
+    table: str
+    rows: DataFrame
+    chosen: int
+    open_only: bool
+    parts: list[Part]
+    others: list[Part]
+
+    def replaced_by(self, rows: DataFrame) -> Changes:
+        """The changes that put these rows in their place and leave the other files alone."""
+        replacement = {self.table: rows.sortWithinPartitions(*STORED_ORDER[self.table])}
+        within = {self.table: (self.parts, self.others)}
+        if self.open_only:
+            return Changes(replace_open=replacement, within=within)
+        return Changes(replace=replacement, within=within)
+
+
+def holding(
+    tables: Tables, table: str, choose: Callable[[DataFrame], DataFrame], open_only: bool = False
+) -> Partitions:
+    """The files with any row that ``choose`` keeps. With ``open_only``, only their open rows are to be replaced."""
+    stored, counts = tables.parts.get(table, []), {}
+    if paths := [part.path for part in stored if not (open_only and part.rows == "closed")]:
+        rows = tables.spark.read.schema(SCHEMAS[table]).parquet(*paths).select("*", "_metadata.file_path")
+        found = choose(rows).groupBy("file_path").count().collect()
+        counts = {unquote(url).replace(":///", ":/"): count for url, count in found}
+
+    parts, others = [], []
+    for part in stored:
+        inside = [path for path in counts if f"{path}/".startswith(f"{part.path}/")]
+        if inside and all(path.rpartition("/")[0] == part.path for path in inside):
+            for name in Folder(tables.spark, part.path).names():
+                file = part._replace(path=f"{part.path}/{name}")
+                (parts if file.path in counts else others).append(file)
+        else:
+            (parts if inside else others).append(part)
+    narrowed = replace(tables, parts={table: parts})
+    rows = narrowed.open_rows(table) if open_only else narrowed[table]
+    return Partitions(table, rows, sum(counts.values()), open_only, parts, others)

@@ -44,7 +44,7 @@ class ConcurrentChange(RuntimeError):
 
 
 class Part(NamedTuple):
-    """A Parquet folder of a table, the version that added it, and which of its rows still count."""
+    """A Parquet folder or file of a table, the version that added it, and which of its rows still count."""
 
     path: str
     version: int
@@ -55,13 +55,14 @@ class Part(NamedTuple):
 class Changes:
     """What a job wants to commit, by table name. Rows are appended after any replacement.
 
-    ``replace_open`` takes the place of a table's ``OPEN_ROWS`` and must hold only such rows. ``notes``
-    are small JSON values in which jobs remember how far they got.
+    ``replace_open`` takes the place of a table's ``OPEN_ROWS`` and must hold only such rows. ``within`` limits
+    a replacement to the first of two lists of parts. In ``notes``, jobs remember how far they got.
     """
 
     append: dict[str, DataFrame] = field(default_factory=dict)
     replace: dict[str, DataFrame] = field(default_factory=dict)
     replace_open: dict[str, DataFrame] = field(default_factory=dict)
+    within: dict[str, tuple[list[Part], list[Part]]] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
 
 
@@ -153,7 +154,7 @@ class Warehouse:
             for mode in ("replace", "replace_open", "append")
             for table, rows in getattr(changes, mode).items()
         ]
-        run_together(self.spark, [partial(rows.write.parquet, path) for _, _, rows, path in writes])
+        run_together(self.spark, [partial(_write, *write) for write in writes])
 
         tables = self.current()
         changed = {table for _, table, _, _ in writes if tables.parts.get(table) != base.parts.get(table)}
@@ -161,20 +162,12 @@ class Warehouse:
         if changed:
             raise ConcurrentChange(f"changed by another job: {', '.join(sorted(changed))}")
         for mode, table, _, path in writes:
-            tables.parts[table] = _with_part(tables.parts.get(table, []), Part(path, tables.version + 1), mode)
+            parts, spared = (mode != "append" and changes.within.get(table)) or (tables.parts.get(table, []), [])
+            tables.parts[table] = spared + _with_part(parts, Part(path, tables.version + 1), mode)
         tables.notes |= changes.notes
         tables.id_marks |= base.id_marks
         return self._publish(tables)
 
-    def unused_folders(self) -> list[str]:
-        """The table folders that only older versions, or jobs that never committed, refer to.
-
-        They can be expired once they are older than the longest-running job.
-        """
-        used = {part.path for parts in self.current().parts.values() for part in parts}
-        folders = (Folder(self.spark, self.root / table) for table in schemas.SCHEMAS)
-        return [folder / name for folder in folders for name in folder.names() if folder / name not in used]
-
     def _saved(self, part: Part) -> dict[str, Any]:
         """Our own folders are saved relative to the root, so that the warehouse can be moved or restored."""
         return part._replace(path=part.path.removeprefix(self.root / ""))._asdict()
@@ -194,6 +187,11 @@ class Warehouse:
         return tables
 
 
+def _write(mode: str, table: str, rows: DataFrame, path: str) -> None:
+    is_history = (mode, table) == ("replace", "attempts")
+    rows.write.option("maxRecordsPerFile", 0 if is_history else schemas.FILE_ROWS.get(table, 0)).parquet(path)
+
+
 def _version_file(version: int) -> str:
     return f"{version:010d}.json"
 

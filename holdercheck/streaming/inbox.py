@@ -20,6 +20,12 @@ def read_inbox(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.readStream.schema(SCHEMAS[table]).parquet(folder)
 
 
+def with_heartbeat(stream: DataFrame) -> DataFrame:
+    """The same rows, but every trigger makes an increment, if only an empty one. Silence can then be noticed."""
+    beats = stream.sparkSession.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+    return stream.unionByName(beats.where("value < 0").select(), allowMissingColumns=True)
+
+
 def start(
     stream: DataFrame,
     handle: Callable[[DataFrame, int], object],

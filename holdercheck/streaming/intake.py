@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from holdercheck.plans.promotion import promote
-from holdercheck.plans.staging import stage_lines
+from holdercheck.plans.staging import StagingRun
 from holdercheck.scratch import materialize_with
 from holdercheck.sources import contact_files
 from holdercheck.sources.warehouse import Changes, Warehouse
-from holdercheck.streaming.inbox import read_inbox, start
+from holdercheck.streaming.inbox import read_inbox, start, with_heartbeat
 
 
 def stage_arriving_files(
@@ -27,9 +27,12 @@ def stage_arriving_files(
     """Stage each contact list that appears in the landing folder. The ledger keeps any from loading twice."""
 
     def stage(increment: DataFrame, _: int) -> None:
-        stage_lines(warehouse, contact_files.number_lines(increment), clock())
+        run = StagingRun(warehouse, clock())
+        if not increment.isEmpty():
+            run.stage_lines(contact_files.number_lines(increment))
+        run.stage_listed(contact_files.overlooked_files(warehouse.spark, landing))
 
-    return start(contact_files.stream_lines(warehouse.spark, landing), stage, checkpoint, every)
+    return start(with_heartbeat(contact_files.stream_lines(warehouse.spark, landing)), stage, checkpoint, every)
 
 
 def promote_arriving_rows(

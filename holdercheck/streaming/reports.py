@@ -10,6 +10,7 @@ from holdercheck.operators.entities import STORED_IDS
 from holdercheck.operators.joins import broadcast_if_small
 from holdercheck.plans.reporting import DAILY_MARK
 from holdercheck.scratch import materialize, materialize_counted
+from holdercheck.sources import partitions
 from holdercheck.sources.warehouse import Changes, Warehouse
 from holdercheck.streaming.inbox import read_inbox, start
 
@@ -38,7 +39,8 @@ def keep_pair_status(warehouse: Warehouse, inbox: str, checkpoint: str, every: s
     """Keep each pair's latest verdict and check counts in ``pair_status``, whatever order checks arrive in.
 
     The table itself is the state, and it is committed together with the number of the last increment in
-    it. A new checkpoint reads the inbox from the start, and so starts the table afresh.
+    it. An increment rewrites only the files that hold its pairs. A new checkpoint reads the inbox from the
+    start, and so starts the table afresh.
     """
 
     def merge(increment: DataFrame, number: int) -> None:
@@ -47,12 +49,19 @@ def keep_pair_status(warehouse: Warehouse, inbox: str, checkpoint: str, every: s
         last_stream, last_number = tables.notes.get(_PAIR_STATUS_MARK, (None, None))
         if stream == last_stream and number <= last_number:
             return
-        merged = history.pair_status(increment)
+        arrived, count = materialize_counted(history.pair_status(increment).orderBy(*STORED_IDS))
+        changes = Changes(replace={"pair_status": arrived})
         if stream == last_stream:
-            arrived, count = materialize_counted(merged)
-            keys, stored = broadcast_if_small(arrived.select(*STORED_IDS), count), tables["pair_status"]
-            touched = history.merge_pair_status(stored.join(keys, list(STORED_IDS), "left_semi").unionByName(arrived))
-            merged = stored.join(keys, list(STORED_IDS), "left_anti").unionByName(touched)
-        warehouse.commit(tables, Changes(replace={"pair_status": merged}, notes={_PAIR_STATUS_MARK: (stream, number)}))
+            keys = broadcast_if_small(arrived.select(*STORED_IDS), count)
+
+            def rechecked(rows: DataFrame) -> DataFrame:
+                return rows.join(keys, list(STORED_IDS), "left_semi")
+
+            stored = partitions.holding(tables, "pair_status", rechecked)
+            merged = history.merge_pair_status(rechecked(stored.rows).unionByName(arrived))
+            rows = stored.rows.join(keys, list(STORED_IDS), "left_anti").unionByName(merged)
+            changes = stored.replaced_by(rows.repartitionByRange(*STORED_IDS))
+        changes.notes[_PAIR_STATUS_MARK] = (stream, number)
+        warehouse.commit(tables, changes)
 
     return start(read_inbox(warehouse.spark, inbox, "attempts"), merge, checkpoint, every)

@@ -1,28 +1,19 @@
-"""Continuous recording of lookup results, and alerts for claims that get none."""
+"""Results and alerts for claims that another system delivers as Parquet rows. ``exchange`` follows our own files."""
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable
-from datetime import datetime, timedelta
+from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from holdercheck.functions.identifiers import pair_keys
-from holdercheck.operators.joins import join_summary
-from holdercheck.operators.queue import CLAIM_LIFETIME
-from holdercheck.operators.results import MATCH_KEY
-from holdercheck.plans.recording import CLAIM_ORDER, apply_results
-from holdercheck.schemas import SCHEMAS
-from holdercheck.scratch import materialize_with
+from holdercheck.plans.alerts import WITHIN_CLAIM, prepare_alerts
+from holdercheck.plans.recording import apply_results
+from holdercheck.schemas import SCHEMAS, empty_table
 from holdercheck.sources.filesystem import Folder
-from holdercheck.sources.warehouse import Changes, Warehouse
-from holdercheck.streaming.inbox import read_inbox, start
-
-# How far out of time order claims and results may arrive.
-LATENESS = timedelta(minutes=10)
+from holdercheck.sources.warehouse import Warehouse
+from holdercheck.streaming.inbox import read_inbox, start, with_heartbeat
 
 
 def apply_arriving_results(
@@ -49,62 +40,21 @@ def alert_on_timeouts(
     results_inbox: str,
     checkpoint: str,
     every: str | None = None,
-    complete_until: datetime | None = None,
-    state_partitions: int | None = None,
+    clock: Callable[[], datetime] = datetime.now,
 ) -> StreamingQuery:
     """Append to ``claim_alerts`` every manifest record whose pair got no result within a claim's lifetime.
 
-    A claim is decided once both streams have moved past its deadline. If either may fall silent, which
-    is just when alerts matter, say how far the inboxes are complete, here or through ``advance_clock``.
-
-    A pair can fill much of a batch, and joining each of its records with each of its results would be
-    quadratic. Both streams are therefore reduced to distinct pairs and times first, and a timeout is
-    traced back to its records afterwards. The state has one partition per core unless told otherwise.
+    The ``clock`` tells up to when the results are complete. It is read on every trigger, also while both inboxes
+    are silent, which is just when alerts matter. Claims may arrive in any order.
     """
     spark = warehouse.spark
-    advance_clock(warehouse, checkpoint, complete_until or datetime(1970, 1, 1))
-    lifetime = f"INTERVAL {CLAIM_LIFETIME.total_seconds():.0f} SECONDS"
-
-    def pair_times(inbox: str, table: str, time: str) -> DataFrame:
-        ticks = spark.readStream.schema(SCHEMAS[table]).json(f"{checkpoint}/clock")
-        rows = read_inbox(spark, inbox, table).union(ticks).withColumns({**pair_keys(), "time": _event_time(time)})
-        watermarked = rows.select(*MATCH_KEY, time, "time").withWatermark("time", f"{LATENESS.seconds} seconds")
-        return watermarked.dropDuplicates([*MATCH_KEY, "time"])
-
-    def store(increment: DataFrame, _: int) -> None:
-        timeouts, span = materialize_with(increment, first=F.min("batch_id"), last=F.max("batch_id"))
-        if span["first"] is None:
-            return
-        tables, in_span = warehouse.current(), F.col("batch_id").between(span["first"], span["last"])
-        records = spark.read.schema(SCHEMAS["manifest_records"]).parquet(claims_inbox).where(in_span)
-        alerts = (
-            join_summary(records.withColumns(pair_keys()), timeouts, timeouts.columns, "left_semi")
-            .join(tables["claim_alerts"].where(in_span), list(CLAIM_ORDER), "left_anti")
-            .selectExpr(*CLAIM_ORDER, "attempt_id", f"claimed_at + {lifetime} AS deadline")
-        )
-        warehouse.commit(tables, Changes(append={"claim_alerts": alerts.distinct()}))
-
-    claims = pair_times(claims_inbox, "manifest_records", "claimed_at").alias("claim")
-    results = pair_times(results_inbox, "lookup_results", "received_at").alias("result")
-    same_pair = " AND ".join(f"claim.{key} = result.{key}" for key in MATCH_KEY)
-    in_time = f"result.time >= claim.time AND result.time <= claim.time + {lifetime}"
-    joined = claims.join(results, F.expr(f"{same_pair} AND {in_time}"), "left")
-    unanswered = joined.where("result.time IS NULL").select("claim.*").drop("time")
-    partitions = state_partitions or spark.sparkContext.defaultParallelism
-    return start(unanswered, store, f"{checkpoint}/stream", every, state_partitions=partitions)
-
-
-def advance_clock(warehouse: Warehouse, checkpoint: str, complete_until: datetime) -> None:
-    """Tell ``alert_on_timeouts`` that every claim and result up to this time has been delivered.
-
-    Only rows move a watermark, so this writes one tick that both streams read. It belongs to no batch.
-    """
-    clock, name = Folder(warehouse.spark, f"{checkpoint}/clock"), f"{complete_until:%Y%m%d_%H%M%S_%f}.json"
-    times = dict.fromkeys(("claimed_at", "received_at"), (complete_until + LATENESS).isoformat())
-    if not clock.has(name):
-        clock.write_text(name, json.dumps({"batch_id": -(2**63), "tax_id": "0", "unit": "0", **times}))
 
+    def decide(claims: DataFrame, _: int) -> None:
+        tables, now, results = warehouse.current(), clock(), empty_table(spark, "lookup_results")
+        if Folder(spark, results_inbox).exists():
+            results = spark.read.schema(SCHEMAS["lookup_results"]).parquet(results_inbox)
+        changes = prepare_alerts(tables, claims, results, now, WITHIN_CLAIM)
+        if changes.replace:
+            warehouse.commit(tables, changes)
 
-def _event_time(time: str) -> Column:
-    """Watermarks need an instant. Reading the time as UTC keeps durations free of daylight saving."""
-    return F.expr(f"CAST(string({time}) || 'Z' AS timestamp_ltz)")
+    return start(with_heartbeat(read_inbox(spark, claims_inbox, "manifest_records")), decide, checkpoint, every)

@@ -33,6 +33,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder with the sample snapshots")
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -7,6 +7,7 @@ between and above the stored ids, and some times fall into a daylight-saving gap
 import random
 from datetime import date, datetime, timedelta
 
+from holdercheck.plans.staging import LOADER
 from holdercheck.schemas import PHONE_SLOTS
 from tests.support import NOW, result_page, tax_id, unit
 
@@ -178,7 +179,7 @@ def odd_tables(seed):
         "responses": records(
             6, message=[None, " ", "Closed", " Closed\t"], status=["inactive", "inactive", "pending", "exclude"]
         ),
-        "imports": imports,
+        "imports": [entry | {"imported_by": LOADER} for entry in imports],
         "staged_rows": [record | {"row_idx": index} for index, record in enumerate(staged)],
         "contact_lines": [
             {"filename": name, "line_no": number, "line": line}
@@ -188,4 +189,14 @@ def odd_tables(seed):
         "manifest_records": manifest,
         "lookup_results": results + rng.sample(results, 10),
         "lookup_pages": pages + rng.sample(pages, 40),
+        "service_replies": records(
+            300,
+            tax_id=TAX_IDS[:10],
+            unit=UNITS,
+            try_no=[1, 1, 2, 3, 4],
+            outcome=["ok", "ok", "timeout", "logged out", None],
+            partner_no=[None, " 7 "],
+            flag=[None, "", " s", "N", "?"],
+            error=ERRORS,
+        ),
     }

@@ -72,6 +72,12 @@ def contents(warehouse, *names):
     return {name: rows(tables[name]) for name in names}
 
 
+def rows_written(before, after, table):
+    """How many rows lie in the files of a table that are new since an earlier version."""
+    new = set(after[table].inputFiles()) - set(before[table].inputFiles())
+    return sum(pq.read_metadata(path).num_rows for path in new)
+
+
 def run_sql(folder, sql):
     """The result of DuckDB SQL over a snapshot, as one dict per row."""
     with duckdb.connect() as connection:

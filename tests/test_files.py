@@ -128,12 +128,15 @@ def test_an_indented_manifest_is_read(spark, tmp_path):
     assert found == [(4, 0, datetime(2025, 3, 9, 2, 30, 0, 500_000), 2**63 - 1, "007", "08", "pending")]
 
 
-def test_a_large_manifest_may_be_split_over_documents(spark, tmp_path):
-    listed = [{"batch_id": 1, "pos": pos, "attempt_id": -pos, "tax_id": "1", "unit": "2"} for pos in range(25)]
-    records = frame(spark, "manifest_records", listed)
-    batch_files.write_manifests(records, str(tmp_path / "manifests"), records_per_file=10)
-    assert rows(batch_files.read_manifests(spark, str(tmp_path / "manifests")), "total") == [(5,), (10,), (10,)]
-    assert rows(batch_files.read_manifest_records(spark, str(tmp_path / "manifests"))) == rows(records)
+def test_files_whose_names_spark_hides_are_read_in_place(spark, tmp_path):
+    names = sorted([".a.csv", "_B c%20[1].csv", "_b c%20[1].csv", "_x=1.csv", "plain.csv"])
+    for name in names:
+        (tmp_path / name).write_text(f"CPF;UC\n{name};1\n")
+    assert rows(contact_files.list_files(spark, str(tmp_path)), "filename") == [(name,) for name in names]
+    lines = contact_files.read_lines(spark, str(tmp_path)).where("line_no = 1")
+    assert rows(lines, "filename", "line") == [(name, f"{name};1") for name in names]
+    assert contact_files.read_lines(spark, str(tmp_path / ".a.csv")).count() == 2
+    assert rows(batch_files.read_results(spark, str(tmp_path), batch_id=1), "tax_id") == [(name,) for name in names]
 
 
 def test_rows_are_pulled_from_a_database_once(spark, warehouse_of):

@@ -5,11 +5,12 @@ The contact lists are made up.
 
 import pytest
 
+from holdercheck import schemas
 from holdercheck.operators import entities, intake
-from holdercheck.plans import end_to_end, promotion, staging
+from holdercheck.plans import end_to_end, maintenance, promotion, staging
 from holdercheck.plans.staging import StagingTotals
 from holdercheck.sources.warehouse import Changes
-from tests.support import EARLIER, HEADER, NOW, contents, frame, killed_at_commit, rows, tax_id, unit
+from tests.support import EARLIER, HEADER, NOW, contents, frame, killed_at_commit, rows, rows_written, tax_id, unit
 
 STORED = {
     "imports": [
@@ -116,7 +117,60 @@ def test_a_restart_keeps_entries_that_another_loader_added_meanwhile(spark, ware
     other = frame(spark, "imports", [{"id": 7, "filename": "other.csv", "status": "processing"}])
     warehouse.commit(warehouse.current(), Changes(append={"imports": other}))
     staging.stage_files(warehouse, str(landing / "b.csv"), NOW)
-    assert rows(warehouse.current()["imports"], "id", "filename") == [(7, "other.csv"), (8, "b.csv")]
+    assert rows(warehouse.current()["imports"], "id", "filename") == [(1, "b.csv"), (7, "other.csv")]
+
+
+def test_a_stuck_entry_whose_file_is_gone_stays_and_ids_count_on_above_it(warehouse_of, landing):
+    warehouse = warehouse_of(imports=[{"id": 9, "filename": "gone.csv", "status": "processing", "imported_by": staging.LOADER}])
+    with killed_at_commit(2):
+        staging.stage_files(warehouse, str(landing / "a.csv"), NOW)
+    staging.stage_files(warehouse, str(landing / "b.csv"), NOW)
+    assert rows(warehouse.current()["imports"], "id", "filename", "status") == [
+        (9, "gone.csv", "processing"),
+        (10, "a.csv", "processing"),
+        (11, "b.csv", "completed"),
+    ]
+
+
+def test_hidden_names_are_staged_and_empty_files_reported(warehouse_of, tmp_path, caplog):
+    (tmp_path / "_b.csv").write_text(f"{HEADER}\nA;1;2\n")
+    (tmp_path / "empty.csv").touch()
+    warehouse = warehouse_of()
+    assert staging.stage_files(warehouse, str(tmp_path), NOW) == StagingTotals(1, rejected_files=1, rows=1, valid=1)
+    assert rows(warehouse.current()["imports"], "filename") == [("_b.csv",)]
+    assert "empty, such as empty.csv" in caplog.text
+
+
+def test_a_copy_is_skipped_after_its_original_has_left(warehouse_of, landing, tmp_path):
+    warehouse = warehouse_of()
+    staging.stage_files(warehouse, str(landing / "b.csv"), NOW, skip_copies=True)
+    (landing / "b.csv").rename(tmp_path / "resent.csv")
+    for _ in range(2):
+        assert staging.stage_files(warehouse, str(tmp_path), NOW, skip_copies=True) == StagingTotals(duplicate_files=1)
+    tables = warehouse.current()
+    assert rows(tables["file_contents"], "filename", "original") == [("b.csv", None), ("resent.csv", "b.csv")]
+    assert rows(tables["imports"], "filename") == [("b.csv",)]
+
+
+def test_removing_an_import_rewrites_only_the_files_that_hold_it(spark, warehouse_of, monkeypatch):
+    monkeypatch.setitem(schemas.FILE_ROWS, "staged_rows", 20)
+    staged = [{"id": n, "import_id": n // 10, "row_idx": n, "verdict": "invalid"} for n in range(400)]
+    warehouse = warehouse_of(imports=STORED["imports"], staged_rows=staged)
+    before = maintenance.compact(warehouse, ["staged_rows"])
+    after = staging.recover_interrupted(warehouse, spark.sql("SELECT 'b.csv' AS filename"))
+    assert rows(after["staged_rows"]) == rows(before["staged_rows"].where("import_id <> 1"))
+    assert rows_written(before, after, "staged_rows") == 10
+    assert not any("staged_rows" in folder for folder in maintenance.unused_folders(warehouse))
+
+
+def test_backfilling_and_marking_twice_equals_one_promotion(warehouse_of, landing):
+    warehouse = warehouse_of(**STORED)
+    staging.stage_files(warehouse, str(landing), NOW)
+    for table in promotion.ENTITY_TABLES:
+        promotion.backfill(warehouse, table, NOW)
+        assert promotion.backfill(warehouse, table, NOW).isEmpty()
+    assert promotion.mark_processed(warehouse, NOW).version == promotion.mark_processed(warehouse, NOW).version
+    assert_ingested(warehouse)
 
 
 def test_files_and_imports_may_be_taken_one_by_one(warehouse_of, landing, monkeypatch):

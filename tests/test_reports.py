@@ -143,3 +143,35 @@ def test_nothing_points_to_a_deleted_row(warehouse_of):
         [(1,)],
         [(2,)],
     ]
+
+
+def test_an_attributed_merge_follows_a_newer_delivery(spark, warehouse_of):
+    warehouse = warehouse_of(**TABLES)
+    tables = reporting.merge_daily(warehouse, attributed=True)
+    newer = {
+        "staged_rows": frame(spark, "staged_rows", [TABLES["staged_rows"][0] | {"id": 3, "import_id": 3}]),
+        "attempts": frame(spark, "attempts", [TABLES["attempts"][0] | {"id": 4}]),
+    }
+    warehouse.commit(tables, Changes(append=newer))
+    merged = reporting.merge_daily(warehouse, attributed=True)["daily_agg"]
+    assert rows(merged.where("status = 'active'"), "origin", "qty") == [("3.csv", 2)]
+
+
+def test_options_and_reconciliation_under_a_filter(spark, warehouse_of):
+    warehouse, check = warehouse_of(**TABLES), TABLES["attempts"][0]
+    reporting.refresh_reports(warehouse, ["daily_agg"], attributed=True)
+    assert rows(reporting.filter_options(warehouse, "vendor1"), "kind", "label", "qty") == [
+        ("all", "all", 1),
+        ("company", "north", 1),
+        ("day", "2025-03-31", 1),
+        ("month", "03/2025", 1),
+        ("origin", "2.csv", 1),
+    ]
+
+    claimed_and_uncounted = [check | {"id": 4, "status": "processing"}, check | {"id": 5, "updated_at": APRIL}]
+    warehouse.commit(warehouse.current(), Changes(append={"attempts": frame(spark, "attempts", claimed_and_uncounted)}))
+    assert rows(reporting.reconcile_filters(warehouse, Selection(companies="north")).where("kind <> 'day'")) == [
+        ("both", MARCH.date(), "north", 1, 2, -1, 1, True),
+        ("both", APRIL.date(), "north", 1, 2, -1, 0, False),
+        ("company", None, "north", 2, 4, -2, 1, False),
+    ]

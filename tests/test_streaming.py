@@ -1,11 +1,16 @@
 """Restarts and repeated increments. That each stream ends like its batch job is tested with the queries."""
 
-from datetime import timedelta
-
-from holdercheck.plans import promotion
-from holdercheck.streaming import intake, reports, results
+import time
+from datetime import datetime, timedelta
+from functools import partial
+
+from holdercheck import schemas
+from holdercheck.operators import lookup
+from holdercheck.plans import claims, lookups, promotion
+from holdercheck.sources.batch_files import write_manifests
+from holdercheck.streaming import exchange, intake, reports, results
 from tests.odd_snapshot import odd_tables
-from tests.support import EARLIER, HEADER, NOW, contents, deliver, rows
+from tests.support import EARLIER, HEADER, NOW, contents, deliver, frame, queue_of, rows, rows_written, tax_id, unit
 
 HOUR, SECOND = timedelta(hours=1), timedelta(seconds=1)
 
@@ -34,8 +39,9 @@ def test_arriving_files_are_staged_once(warehouse_of, tmp_path):
     (landing / "z 1.csv").write_text(f"{HEADER}\nA;1;2\n")
     intake.stage_arriving_files(warehouse, str(landing), str(tmp_path / "progress")).awaitTermination()
     (landing / "a.csv").write_text("Unidade (consumidora);CPF/CNPJ\n3;4\n;5\n")
+    (landing / "_b.csv").write_text(HEADER)
     tables = run_twice(warehouse, intake.stage_arriving_files, landing, tmp_path / "progress", "imports", "staged_rows")
-    assert rows(tables["imports"], "id", "filename") == [(1, "z 1.csv"), (2, "a.csv")]
+    assert rows(tables["imports"], "id", "filename") == [(1, "z 1.csv"), (2, "a.csv"), (3, "_b.csv")]
     assert rows(tables["staged_rows"], "id", "raw_tax_id", "verdict") == [
         (1, "1", "valid"),
         (2, "4", "valid"),
@@ -99,8 +105,8 @@ def test_a_batch_may_arrive_in_pieces_and_with_repeats(warehouse_of, tmp_path):
 
 def test_late_checks_count_once_and_never_replace_a_newer_verdict(warehouse_of, tmp_path):
     warehouse, inbox = warehouse_of(responses=[{"id": 1, "status": "active"}]), tmp_path / "inbox"
-    for id_, status, time in ((1, "inactive", NOW), (2, "active", EARLIER)):
-        check = {"id": id_, "customer_id": 1, "unit_id": 1, "response_id": 1, "status": status, "updated_at": time}
+    for id_, status, when in ((1, "inactive", NOW), (2, "active", EARLIER)):
+        check = {"id": id_, "customer_id": 1, "unit_id": 1, "response_id": 1, "status": status, "updated_at": when}
         deliver(inbox, "attempts", [check])
         run_twice(warehouse, reports.keep_daily_table, inbox, tmp_path / "daily", "daily_agg")
         run_twice(warehouse, reports.keep_pair_status, inbox, tmp_path / "pairs", "pair_status")
@@ -116,19 +122,80 @@ def test_alerts_follow_the_deadline_to_the_second(warehouse_of, tmp_path):
     times = [claimed] * 4 + [claimed + SECOND]
     answers = [claimed - SECOND, claimed, claimed + 2 * HOUR, claimed + 2 * HOUR + SECOND]
     pairs = [{"batch_id": 1, "pos": n, "line_no": n, "attempt_id": n, "tax_id": f"{n}", "unit": "1"} for n in range(5)]
-    deliver(tmp_path / "claims", "manifest_records", [pair | {"claimed_at": time} for pair, time in zip(pairs, times)])
+    deliver(tmp_path / "claims", "manifest_records", [pair | {"claimed_at": when} for pair, when in zip(pairs, times)])
     deliver(
-        tmp_path / "results", "lookup_results", [pair | {"received_at": time} for pair, time in zip(pairs, answers)]
+        tmp_path / "results", "lookup_results", [pair | {"received_at": when} for pair, when in zip(pairs, answers)]
     )
 
-    results.alert_on_timeouts(warehouse, *folders, complete_until=NOW).awaitTermination()
+    results.alert_on_timeouts(warehouse, *folders, clock=lambda: NOW).awaitTermination()
     assert rows(warehouse.current()["claim_alerts"], "pos") == [(0,), (3,)]
 
-    forget_last_increment(tmp_path / "progress" / "stream")
+    forget_last_increment(tmp_path / "progress")
     for _ in range(2):
-        results.alert_on_timeouts(warehouse, *folders, complete_until=NOW + SECOND).awaitTermination()
+        results.alert_on_timeouts(warehouse, *folders, clock=lambda: NOW + SECOND).awaitTermination()
     assert rows(warehouse.current()["claim_alerts"], "pos", "deadline") == [
         (0, NOW - SECOND),
         (3, NOW - SECOND),
         (4, NOW),
     ]
+
+
+def test_a_claim_that_is_delivered_far_out_of_order_still_alerts(warehouse_of, tmp_path):
+    warehouse, folders = warehouse_of(), [str(tmp_path / name) for name in ("claims", "results", "progress")]
+    for batch, age in enumerate([3 * HOUR, 3.25 * HOUR, 900 * HOUR]):
+        deliver(tmp_path / "claims", "manifest_records", [{"batch_id": batch, "pos": 0, "claimed_at": NOW - age}])
+        results.alert_on_timeouts(warehouse, *folders, clock=lambda: NOW).awaitTermination()
+    assert rows(warehouse.current()["claim_alerts"], "batch_id") == [(0,), (1,), (2,)]
+
+
+def test_a_running_stream_alerts_while_the_inboxes_are_silent(warehouse_of, tmp_path):
+    warehouse, folders = warehouse_of(), [str(tmp_path / name) for name in ("claims", "results", "progress")]
+    deliver(tmp_path / "claims", "manifest_records", [{"batch_id": 1, "pos": 0, "claimed_at": NOW}])
+    clock = partial(next, iter([NOW, NOW + HOUR]), NOW + 3 * HOUR)
+    stream, give_up = results.alert_on_timeouts(warehouse, *folders, "100 milliseconds", clock), time.monotonic() + 120
+    while "claim_alerts" not in warehouse.current() and time.monotonic() < give_up:
+        stream.awaitTermination(0.2)
+    stream.stop()
+    assert rows(warehouse.current()["claim_alerts"], "deadline") == [(NOW + 2 * HOUR,)]
+
+
+def test_claim_lookup_and_stream_work_together(spark, warehouse_of, tmp_path):
+    warehouse, now = warehouse_of(**queue_of(1, 2)), datetime.now()
+    answered, _ = (claims.claim_batch(warehouse, now, size=1) for _ in range(2))
+    known = frame(spark, "lookup_results", [{"tax_id": tax_id(1), "unit": unit(1), "flag": "S"}])
+    lookups.look_up_batches(spark, answered.exchange, lookup.answer_table(known))
+
+    watch = partial(exchange.watch_exchange, clock=lambda: now + 3 * HOUR)
+    compared = "attempts", "claim_alerts", "archived_results", "manifest_records"
+    tables = run_twice(warehouse, watch, warehouse.root / "exchange", tmp_path, *compared)
+    assert rows(tables["attempts"], "id", "status") == [(1, "pending"), (2, "processing"), (3, "active")]
+    assert rows(tables["claim_alerts"], "attempt_id") == [(2,)]
+
+
+def test_results_wait_for_their_manifest_and_a_file_sent_again_adds_nothing(spark, warehouse_of, tmp_path):
+    warehouse, folder = warehouse_of(attempts=[{"id": 1, "status": "processing"}]), tmp_path / "exchange"
+    watch = partial(exchange.watch_exchange, warehouse, str(folder), str(tmp_path / "progress"), clock=lambda: NOW)
+    (folder / "batch_id=7").mkdir(parents=True)
+    (folder / "batch_id=7" / "first.csv").write_text("uc;cpf;ativo\n2;1;S\n9;9;S\n")
+    watch().awaitTermination()
+    assert warehouse.current()["held_results"].count() == 2
+
+    record = {"batch_id": 7, "pos": 0, "attempt_id": 1, "tax_id": "1", "unit": "2"}
+    write_manifests(frame(spark, "manifest_records", [record]), str(folder / "manifests"))
+    (folder / "batch_id=7" / "sent again.csv").write_text("CPF;UC;ATIVO\n1;2;S\n9;9;S\n")
+    watch().awaitTermination()
+    tables = warehouse.current()
+    assert rows(tables["result_log"], "outcome") == [("applies",), ("unknown pair",)]
+    assert (tables["held_results"].count(), tables["archived_results"].count()) == (0, 2)
+
+
+def test_a_recheck_rewrites_only_the_file_of_its_pair(warehouse_of, tmp_path, monkeypatch):
+    monkeypatch.setitem(schemas.FILE_ROWS, "pair_status", 10)
+    warehouse, versions = warehouse_of(), []
+    for ids in (range(200), [255]):
+        checks = [{"id": n, "customer_id": n % 200, "unit_id": 1, "status": "active"} for n in ids]
+        deliver(tmp_path / "inbox", "attempts", checks)
+        reports.keep_pair_status(warehouse, str(tmp_path / "inbox"), str(tmp_path / "progress")).awaitTermination()
+        versions.append(warehouse.current())
+    assert rows(versions[1]["pair_status"].groupBy("checks").count()) == [(1, 199), (2, 1)]
+    assert rows_written(*versions, "pair_status") == 10

@@ -1,6 +1,8 @@
 """Claims, lookups, recording and whole cycles as jobs. The lookup services here are made up."""
 
 import json
+import os
+import time
 import uuid
 from contextlib import contextmanager
 from datetime import timedelta
@@ -9,10 +11,23 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PythonException
 
-from holdercheck.operators import lookup
-from holdercheck.plans import claims, cycles, lookups, recording
+from holdercheck import schemas
+from holdercheck.operators import lookup, queue
+from holdercheck.plans import claims, cycles, lookups, maintenance, recording, reporting
 from holdercheck.sources.batch_files import read_results
-from tests.support import NOW, contents, frame, killed_at_commit, queue_of, result_page, rows, tax_id, unit
+from holdercheck.sources.warehouse import Changes
+from tests.support import (
+    NOW,
+    contents,
+    frame,
+    killed_at_commit,
+    queue_of,
+    result_page,
+    rows,
+    rows_written,
+    tax_id,
+    unit,
+)
 
 LATER = NOW + timedelta(minutes=1)
 
@@ -55,6 +70,26 @@ def test_a_claim_is_exported_in_queue_order(warehouse_of):
     assert warehouse.current().version == version
 
 
+def test_a_batch_of_any_size_has_one_manifest(spark, warehouse_of):
+    warehouse = warehouse_of(**queue_of(1))
+    more = spark.range(2, 100_002).selectExpr("id", "1 AS customer_id", "1 AS unit_id")
+    warehouse.commit(warehouse.current(), Changes(append={"attempts": more}))
+    manifest = json.loads(only_file(claims.claim_batch(warehouse, NOW, size=100_001).exchange.manifests))
+    assert (manifest["total"], len(manifest["registros"]), len(manifest)) == (100_001, 100_001, 4)
+
+
+def test_a_policy_claims_each_pair_once_and_reprocessing_last(warehouse_of):
+    tables = queue_of(1, 2, 2, 3, 3)
+    for place in (0, 4):
+        tables["attempts"][place]["status"] = "reprocess"
+    warehouse = warehouse_of(**tables, responses=[{"id": 4, "status": "pending"}])
+    reporting.merge_daily(warehouse)
+    records = claims.claim_batch(warehouse, NOW, policy=queue.EACH_PAIR_ONCE).records
+    assert rows(records, "pos", "attempt_id", "status") == [(0, 3, "pending"), (1, 4, "pending"), (2, 1, "reprocess")]
+    assert rows(warehouse.current()["attempts"].where("status = 'processing'"), "id") == [(1,), (3,), (4,)]
+    assert rows(reporting.merge_daily(warehouse)["daily_agg"], "status", "qty") == [("reprocess", 1)]
+
+
 def test_a_claim_looks_past_a_head_of_orphans(warehouse_of):
     tables = queue_of(*[9] * 20, 1)
     warehouse = warehouse_of(**tables | {"customers": [{"id": 1, "tax_id": tax_id(1)}]})
@@ -84,6 +119,53 @@ def test_old_results_are_not_applied_to_a_new_claim(spark, warehouse_of, portal)
     assert rows(tables["archived_results"], "batch_ts", "batch_id", "flag") == [("20250701_000000", 1, "S")]
 
 
+def test_further_files_of_a_batch_and_retries_with_the_right_manifest_apply(warehouse_of, tmp_path):
+    warehouse = warehouse_of(**queue_of(1, 2, 3))
+    right, wrong = (claims.claim_batch(warehouse, NOW, size=2).exchange.manifests for _ in range(2))
+    for name, line in {"one": "1;1;S", "two": "2;2;N", "second thoughts": "1;1;N"}.items():
+        (tmp_path / f"{name}.csv").write_text(f"CPF;UC;ATIVO\n{line}\n")
+
+    def apply(manifests, name):
+        recorded = recording.apply_result_files(warehouse, manifests, str(tmp_path / f"{name}.csv"), NOW, batch_id=1)
+        return recorded.received, recorded.applied, recorded.unmatched
+
+    assert [apply(wrong, "one"), apply(right, "one"), apply(right, "two")] == [(1, 0, 1), (1, 1, 0), (1, 1, 0)]
+    claims.claim_batch(warehouse, LATER)
+    assert [apply(right, "two"), apply(right, "second thoughts")] == [(0, 0, 0), (1, 0, 0)]
+    tables = warehouse.current()
+    assert rows(tables["attempts"].where("id > 3"), "customer_id", "status") == [(1, "active"), (2, "inactive")]
+    assert rows(tables["archived_results"], "tax_id", "flag") == [("1", "N"), ("1", "S"), ("2", "N")]
+
+
+@pytest.mark.parametrize("length", [10, 1000])
+def test_what_a_cycle_writes_does_not_grow_with_the_queue(warehouse_of, portal, monkeypatch, length):
+    monkeypatch.setitem(schemas.FILE_ROWS, "attempts", 10)
+    warehouse = warehouse_of(**queue_of(*range(1, length + 1)))
+    before = maintenance.compact(warehouse, ["attempts"])
+    cycles.run_cycle(warehouse, portal, NOW, size=2)
+    after = warehouse.current()
+    assert rows_written(before, after, "attempts") == 10 + 2
+    assert rows(after["attempts"].groupBy("status").count()) == [("active", 1), ("inactive", 1), ("pending", length)]
+
+
+def test_the_whole_queue_is_checked_once_across_a_stop(warehouse_of, portal):
+    catalog = [{"id": n, "status": "any"} for n in (1, 2)]
+    warehouse, asked = warehouse_of(**queue_of(3, 1, 2, 1), responses=catalog), []
+
+    def counting(pairs):
+        asked.extend(rows(pairs, "unit"))
+        return portal(pairs)
+
+    with killed_at_commit(2):
+        cycles.verify_whole_queue(warehouse, counting, NOW, size=2)
+    for _ in range(2):
+        cycles.verify_whole_queue(warehouse, counting, NOW, size=2)
+    tables = warehouse.current()
+    assert asked == [(unit(n),) for n in (1, 2, 3)]
+    assert rows(tables["result_log"], "result_id", "attempt_id", "batch_id") == [(5, 1, 1), (6, 3, 1), (7, 4, 2)]
+    assert rows(tables["daily_agg"], "status", "qty") == [("active", 1), ("inactive", 1)]
+
+
 def test_results_that_change_no_attempt_do_not_rewrite_the_queue(spark, warehouse_of):
     warehouse = warehouse_of(**queue_of(1))
     before = warehouse.current().parts["attempts"]
@@ -156,7 +238,8 @@ def test_a_service_reuses_sessions_and_tries_three_times(spark, tmp_path):
         (tmp_path / uuid.uuid4().hex).write_text(str(len(calls)))
 
     records = spark.range(80).selectExpr("string(id % 10) AS tax_id", "string(id DIV 20) AS unit")
-    answers = rows(lookup.look_up(records, lookup.service(open_session, sessions=2)), "unit", "flag", "tries")
+    service = lookup.service(open_session, sessions=2, keep_alive=0)
+    answers = rows(lookup.look_up(records, service), "unit", "flag", "tries")
     assert answers == [
         answer for answer in (("0", "S", 1), ("1", "S", 2), ("2", "S", 3), ("3", None, 3)) for _ in range(20)
     ]
@@ -164,6 +247,29 @@ def test_a_service_reuses_sessions_and_tries_three_times(spark, tmp_path):
     assert (len(calls_per_session), sum(calls_per_session)) == (2, 10 * (1 + 2 + 3 + 3))
 
 
+def test_a_worker_logs_in_once_however_many_chunks_it_answers(spark, warehouse_of):
+    @contextmanager
+    def open_session():
+        session = uuid.uuid4().hex
+        yield lambda tax_id, unit: (str(os.getpid()), "S", session)
+
+    chunks = spark.sparkContext.defaultParallelism + 4
+    exchange = claims.claim_batch(warehouse_of(**queue_of(*range(chunks))), NOW).exchange
+    answers = lookups.look_up_batches(spark, exchange, lookup.service(open_session, sessions=4), save_every=1)
+    workers, sessions = zip(*rows(answers, "partner_no", "error"))
+    assert len(set(sessions)) == len(set(workers)) < len(sessions) == chunks
+
+
+def test_an_idle_session_is_closed(spark, tmp_path):
+    @contextmanager
+    def open_session():
+        yield lambda tax_id, unit: ("7", "S", "")
+        (tmp_path / "closed").touch()
+
+    lookup.service(open_session, keep_alive=0.2)(spark.sql("SELECT '1' AS tax_id, '1' AS unit")).collect()
+    assert any((tmp_path / "closed").exists() or time.sleep(0.1) for _ in range(300))
+
+
 def test_a_session_that_was_logged_out_is_replaced(spark):
     @contextmanager
     def open_session():

@@ -4,7 +4,7 @@ from types import SimpleNamespace
 import pytest
 
 from holdercheck import scratch
-from holdercheck.plans.maintenance import compact
+from holdercheck.plans.maintenance import compact, unused_folders
 from holdercheck.sources.warehouse import Changes, ConcurrentChange, Warehouse
 from tests.support import contents, frame, killed_at_commit, rows
 
@@ -30,7 +30,7 @@ def test_a_copied_warehouse_reads_its_own_folders(spark, warehouse_of, tmp_path)
     shutil.copytree(warehouse.root.path.removeprefix("file:"), tmp_path / "restored")
     restored = Warehouse(spark, str(tmp_path / "restored"))
     assert restored.current()["units"].count() == 3
-    assert restored.unused_folders() == []
+    assert unused_folders(restored) == []
 
 
 def test_a_job_that_stops_before_publishing_changes_nothing(spark, warehouse_of):
@@ -39,7 +39,7 @@ def test_a_job_that_stops_before_publishing_changes_nothing(spark, warehouse_of)
     with killed_at_commit(1):
         warehouse.commit(warehouse.current(), Changes(replace={"attempts": spark.range(0), "units": spark.range(3)}))
     assert contents(warehouse, "attempts", "units") == before
-    assert len(warehouse.unused_folders()) == 2
+    assert len(unused_folders(warehouse)) == 2
 
 
 def test_replacing_open_rows_leaves_the_history_alone(spark, warehouse_of):
