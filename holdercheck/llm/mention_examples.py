@@ -71,17 +71,20 @@ class _Writer:
         alphabet = self.random.choice([string.hexdigits[:16], string.ascii_letters + string.digits])
         return "".join(self.random.choices(alphabet, k=self.random.choice([8, 12, 24, 38]))) + "a7"
 
+    def capitalised(self) -> str:
+        letter, function_word = self.random.choice(string.ascii_lowercase), self.random.choice(FUNCTION_WORDS)
+        return self.random.choices([self.word(), function_word, letter], [6, 2, 1])[0].title()
+
     def harmless(self) -> str:
         """Something that looks like a mention but has no cue: a place, shouting, a number, a date or a checksum."""
-        titled = self.random.choice([self.word(), self.word(), self.random.choice(FUNCTION_WORDS)]).title()
-        count = self.random.randint(1, 6)
+        titled, count = self.capitalised(), self.random.randint(1, 6)
         lookalikes = [
             lambda: titled,
             lambda: titled.upper(),
             lambda: f"{self.word().upper()} {titled}",
             lambda: f"{titled} {self.word().title()}",
             lambda: self.random.choice([" ", ", ", ". "]).join([titled] * count),
-            lambda: " ".join(self.word().upper() + self.random.choice(["", "!!"]) for _ in range(count)),
+            lambda: " ".join(self.capitalised().upper() + self.random.choice(["", "!!"]) for _ in range(count)),
             lambda: str(self.random.randrange(10 ** self.random.choice([1, 3, 4, 16]))),
             lambda: f"{count} {titled}",
             self.date,
@@ -90,14 +93,12 @@ class _Writer:
         return self.random.choice(lookalikes)()
 
     def prose(self) -> str:
-        def any_word(chance: float) -> str:
-            return self.random.choice(COMMON_WORDS) if chance < 0.5 else self.word() if chance < 0.9 else self.harmless()
-
-        return " ".join(any_word(self.random.random()) for _ in range(self.random.randint(0, 4)))
+        sources = [lambda: self.random.choice(COMMON_WORDS), self.word, self.harmless]
+        return " ".join(source() for source in self.random.choices(sources, [5, 4, 1], k=self.random.randint(0, 4)))
 
     def mentions(self) -> list[tuple[str, str, str | None]]:
         """The cue, text and kind of what one example mentions. A name recurs without a cue, and so does a place."""
-        pick, surname, place = self.random.choice, self.word().title(), self.word().title()
+        pick, surname, place = self.random.choice, self.word().title(), self.capitalised()
         mentions = [("", pick([place, place, place.upper()]), None) for _ in range(pick([0, 1, 2, 3, 6, 16]))]
         kind = pick(["name", "name", "name", *CUES])
         if kind == "name":
@@ -118,7 +119,8 @@ class _Writer:
             if kind:
                 spans.append((kind, len(text), len(text) + len(mention)))
             closing = '"' if cue.endswith('"') else self.random.choice(["", "", "", ","])
-            rest = self.random.choice(["", f"{self.word()} {self.prose()}", f"{self.random.choice(COMMON_WORDS)} {self.prose()}"])
+            following = self.random.choice(["", self.word(), self.random.choice(COMMON_WORDS)])
+            rest = following and f"{following} {self.prose()}"
             text += f"{mention}{closing} {rest}".rstrip(" ,") + self.random.choice([". ", ". ", ".\n", "\n", "! "])
         return text, spans
 

@@ -97,7 +97,8 @@ def _describe(vocabulary: pa.Array, known_words: Sequence[str]) -> tuple[np.ndar
     """Each distinct token's description, and a number that similar ones share. The last is for beyond the text."""
     cores = pc.utf8_trim(vocabulary, _PUNCTUATION)
     columns, likeness = np.zeros((3, len(cores) + 1), np.int64), np.zeros(len(cores), np.int64)
-    columns[_WORD, :-1] = pc.index_in(pc.utf8_lower(cores), pa.array(known_words, pa.string())).fill_null(-1).to_numpy() + 1
+    known = pc.index_in(pc.utf8_lower(cores), pa.array(known_words, pa.string()))
+    columns[_WORD, :-1] = known.fill_null(-1).to_numpy() + 1
     columns[_ENDING, :-1] = _first_fit([pc.ends_with(vocabulary, ending) for ending in _ENDINGS])
 
     variable = np.flatnonzero(pc.match_substring_regex(cores, r"[\p{Lu}0-9]").to_numpy(zero_copy_only=False))
@@ -125,9 +126,10 @@ def _graph(texts: pa.Array, known_words: Sequence[str]) -> _Graph:
         features.append(used + np.ravel_multi_index([value(*part) for part in parts], shape))
         used += np.prod(shape)
 
-    adjacent = np.flatnonzero((np.diff(at) == 1) & (np.diff(text) == 0))
-    apart = value(_ENDING, 0)[adjacent] > 0
     kin = text * len(likeness) + likeness[words.codes[at]]
+    # Similar neighbours get only their skip edge. Two edges would form a loop in which messages reinforce themselves.
+    adjacent = np.flatnonzero((np.diff(at) == 1) & (np.diff(text) == 0) & (np.diff(kin) != 0))
+    apart = value(_ENDING, 0)[adjacent] > 0
     order = np.argsort(kin, kind="stable")
     skips = np.flatnonzero(np.diff(kin[order]) == 0)
     edges = [(adjacent[kind], adjacent[kind] + 1) for kind in (~apart, apart)] + [(order[skips], order[skips + 1])]
