@@ -47,8 +47,8 @@ class Repeats:
 
     min_tokens: int = 8
     min_cover: float = 0.8
-    template_share: float = 0.6
-    template_pages: int = 5
+    template_share: float = 0.8
+    template_pages: int = 8
     pages_per_array: int = 200
 
 
@@ -114,7 +114,8 @@ def extract_main_text(pages: DataFrame, repeats: Repeats = Repeats()) -> DataFra
     """
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for start in range(0, len(batch), 100) for row in batch[start:][:100].to_pylist())
+        few_at_a_time = (batch.slice(start, 100) for batch in batches for start in range(0, len(batch), 100))
+        rows = (row for few in few_at_a_time for row in few.to_pylist())
         for _, group in groupby(rows, lambda row: row["array"]):
             held, chars = [], 0
             for row in group:
@@ -125,7 +126,8 @@ def extract_main_text(pages: DataFrame, repeats: Repeats = Repeats()) -> DataFra
                 chars += sum(map(len, row["blocks"]["text"]))
             yield _extract_group(held, repeats)
 
-    pages = pages.select(F.col("page_id").cast("bigint"), "url", "html", F.xxhash64(url_host(F.col("url"))).alias("host"))
+    host = F.xxhash64(url_host(F.col("url"))).alias("host")
+    pages = pages.select(F.col("page_id").cast("bigint"), "url", "html", host)
     sizes = pages.groupBy("host").agg(F.ceil(F.count("*") / repeats.pages_per_array).alias("arrays"))
     large_hosts = broadcast_if_small(*store_counted(sizes.where("arrays > 1"), "large-hosts"))
     parsed = pages.withColumn("blocks", text_udf(_parse, _BLOCKS_SQL)("html")).join(large_hosts, "host", "left")

@@ -1,5 +1,7 @@
 """Every query on the sample tables, on deliberately awkward ones and on empty ones."""
 
+import html
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow.parquet as pq
@@ -63,7 +65,8 @@ def test_query_reports_on_every_row(results, snapshots, query, snapshot):
 
 @pytest.mark.parametrize(("query", "snapshot"), [(queries.predicted_languages, "sample")])
 def test_held_out_languages_are_recognised(results, snapshots, query, snapshot):
-    labels = {row["doc_id"]: row["lang"] for row in pq.read_table(snapshots[snapshot] / "documents.parquet").to_pylist()}
+    documents = pq.read_table(snapshots[snapshot] / "documents.parquet").to_pylist()
+    labels = {row["doc_id"]: row["lang"] for row in documents}
     right = [row["lang_pred"] == labels[row["doc_id"]] for row in results[query, snapshot].result() if row["held_out"]]
     assert len(right) > len(labels) / 5 and sum(right) >= 0.97 * len(right)
 
@@ -72,3 +75,15 @@ def test_held_out_languages_are_recognised(results, snapshots, query, snapshot):
 def test_sequences_need_little_padding(results, query, snapshot):
     pieces = results[query, snapshot].result()
     assert sum(piece["length"] for piece in pieces) >= 0.98 * 4096 * len({piece["sequence_id"] for piece in pieces})
+
+
+@pytest.mark.parametrize(("query", "snapshot"), [(queries.main_texts, "sample")])
+def test_the_sample_pages_give_exactly_their_articles(results, snapshots, query, snapshot):
+    def article(page):
+        blocks = re.split("</?(?:p|h1)>", page.partition("<article>")[2].partition("</article>")[0])
+        texts = (" ".join(html.unescape(re.sub("<[^>]*>", "", block)).split()) for block in blocks)
+        return "\n\n".join(filter(None, texts))
+
+    pages = pq.read_table(snapshots[snapshot] / "pages.parquet").to_pylist()
+    found = {row["page_id"]: row["text"] for row in results[query, snapshot].result()}
+    assert found == {page["page_id"]: article(page["html"]) for page in pages}
