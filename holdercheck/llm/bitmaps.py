@@ -40,7 +40,7 @@ def keep_bitmaps(dropped: DataFrame, key: Sequence[str], totals: Sequence[str] =
 def kept_text(text: Column, bitmap: Column) -> Column:
     """The lines of a text that its bitmap keeps. Without a bitmap the text is returned as it is."""
     ones = F.lit(-1).cast("bigint")
-    expanded = F.flatten(F.transform(bitmap, lambda run: F.array_append(F.array_repeat(ones, run["skip"]), run["bits"])))
+    runs = F.transform(bitmap, lambda run: F.array_append(F.array_repeat(ones, run["skip"]), run["bits"]))
 
     def kept_lines(words: Column) -> Column:
         def is_kept(_: Column, pos: Column) -> Column:
@@ -48,4 +48,4 @@ def kept_text(text: Column, bitmap: Column) -> Column:
 
         return F.filter(F.split(text, "\n"), is_kept)
 
-    return F.when(bitmap.isNull(), text).otherwise(F.array_join(let(expanded, kept_lines), "\n"))
+    return F.when(bitmap.isNull(), text).otherwise(F.array_join(let(F.flatten(runs), kept_lines), "\n"))

@@ -42,7 +42,8 @@ _SCAN_SQL = """
 
 
 def _normalised_words(texts: pa.Array) -> Words:
-    return split_words(pa.array([raw.translate(_NORMALISE) for raw in texts.cast(pa.binary()).to_pylist()], pa.string()))
+    normalised = [raw.translate(_NORMALISE) for raw in texts.cast(pa.binary()).to_pylist()]
+    return split_words(pa.array(normalised, pa.string()))
 
 
 def _symbols(word_ids: np.ndarray) -> str:
@@ -53,7 +54,8 @@ def _symbols(word_ids: np.ndarray) -> str:
 def _compile(items: pa.Table, window: int) -> tuple[pa.Array, ahocorasick.Automaton, dict[bytes, list[str]]]:
     """The items' vocabulary, the automaton of their windows, and the items that hold each window."""
     words = _normalised_words(items["text"].combine_chunks())
-    symbols, automaton, holders = _symbols(words.codes), ahocorasick.Automaton(ahocorasick.STORE_LENGTH), defaultdict(list)
+    symbols, holders = _symbols(words.codes), defaultdict(list)
+    automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
     for item, first, end in zip(items["item_id"].to_pylist(), words.offsets, words.offsets[1:]):
         length = min(window, end - first)
         for start in range(first, end - length + 1):

@@ -11,7 +11,9 @@ from typing import NamedTuple
 FURNITURE, UNMARKED, MAIN, ARTICLE = range(4)
 
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-_UNSEEN = frozenset("button canvas iframe noscript object script select style svg template textarea title video".split())
+_UNSEEN = frozenset(
+    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+)
 _BLOCKS = frozenset(
     """address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure
     footer form h1 h2 h3 h4 h5 h6 header hr li main menu nav ol p pre section summary table td th tr ul""".split()
@@ -78,14 +80,14 @@ class _BlockReader(HTMLParser):
             return FURNITURE
         if tag == "article":
             # An article within another is a comment on it. Some sites wrap the whole page in one form.
-            outermost = next((element.tag for element in self._open if element.zone == FURNITURE), "form")
-            return ARTICLE if outermost == "form" and not self._counts["article"] else FURNITURE
+            furniture = (element.tag for element in self._open if element.zone == FURNITURE)
+            return FURNITURE if self._counts["article"] or next(furniture, "form") != "form" else ARTICLE
         return FURNITURE if tag == "header" and around == UNMARKED else around
 
     def end_block(self) -> None:
         if text := " ".join("".join(self._parts).split()):
-            element = self._open[-1]
-            self.blocks.append(Block(text, element.path, element.parent, element.zone, 2 * self._link_chars > len(text)))
+            element, is_link = self._open[-1], 2 * self._link_chars > len(text)
+            self.blocks.append(Block(text, element.path, element.parent, element.zone, is_link))
         self._parts, self._link_chars = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:

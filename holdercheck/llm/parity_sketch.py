@@ -96,7 +96,8 @@ def shingle_sets(texts: pa.Array, length: int) -> ShingleSets:
 def bit_sketches(sets: ShingleSets) -> np.ndarray:
     """For each text, ``BIT_SKETCH_WORDS`` words whose bits are the parities of its shingles."""
     bits, texts = 64 * BIT_SKETCH_WORDS, len(sets.offsets) - 1
-    counts = np.bincount(owners_of(sets.offsets) * bits + (sets.hashes.view(np.int64) & bits - 1), minlength=texts * bits)
+    cells = sets.hashes.view(np.int64) & (bits - 1)
+    counts = np.bincount(owners_of(sets.offsets) * bits + cells, minlength=texts * bits)
     return np.packbits(counts & 1).view(np.int64).reshape(texts, BIT_SKETCH_WORDS)
 
 

@@ -24,20 +24,21 @@ def _digits(match: re.Match) -> list[int]:
     return [int(digit) for digit in re.findall("[0-9]", match[0])]
 
 
-def _is_address(match: re.Match) -> bool:
+def _is_ip_address(match: re.Match) -> bool:
     return all(int(part.lstrip("0")[:4] or 0) <= 255 for part in match[0].split("."))
 
 
 def _is_card(match: re.Match) -> bool:
     digits = _digits(match)
-    return 14 <= len(digits) <= 19 and (sum(digits[::-2]) + sum(sum(divmod(2 * d, 10)) for d in digits[-2::-2])) % 10 == 0
+    luhn_sum = sum(digits[::-2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[-2::-2])
+    return 14 <= len(digits) <= 19 and luhn_sum % 10 == 0
 
 
 # For each kind: what a text must contain to be worth searching, the pattern, and the test that a match must pass.
 # The first two patterns never start again within a run that has failed, which would take quadratic time.
 PATTERNS = {
     "email": ("@", r"[A-Za-z0-9._%+-]++(@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++)?", lambda match: match[1]),
-    "ip": (r"[0-9]\.[0-9]+\.[0-9]", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", _is_address),
+    "ip": (r"[0-9]\.[0-9]+\.[0-9]", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", _is_ip_address),
     "card": ("[0-9](?:[ -]?[0-9]){13}", r"[0-9](?:[ -]?[0-9])+", _is_card),
     "phone": (r"\+[0-9]", r"\+[0-9][ ().0-9-]+[0-9]", lambda match: 10 <= len(_digits(match)) <= 15),
 }
@@ -90,7 +91,8 @@ def masked(text: Column, spans: Column) -> Column:
     def add(done: Column, span: Column) -> Column:
         before = F.substring(text, (done["end"] + 1).cast("int"), (span["start"] - done["end"]).cast("int"))
         mark = F.when(span["start"] >= done["end"], F.concat(before, F.lit("["), F.upper(span["kind"]), F.lit("]")))
-        return F.struct(F.concat_ws("", done["text"], mark).alias("text"), F.greatest(done["end"], span["end"]).alias("end"))
+        end = F.greatest(done["end"], span["end"])
+        return F.struct(F.concat_ws("", done["text"], mark).alias("text"), end.alias("end"))
 
     def finish(done: Column) -> Column:
         return F.concat(done["text"], F.substr(text, (done["end"] + 1).cast("int")))

@@ -50,7 +50,8 @@ def _repeated_words(words: Column) -> Column:
     """How many words lie in a window that occurs twice. Sorting the windows puts equal ones side by side."""
 
     def window(start: Column) -> Column:
-        return F.struct(F.xxhash64(*(words[start + step] for step in range(WINDOW_WORDS))).alias("hash"), start.alias("at"))
+        hashed = F.xxhash64(*(words[start + step] for step in range(WINDOW_WORDS)))
+        return F.struct(hashed.alias("hash"), start.alias("at"))
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(this: Column, index: Column) -> Column:

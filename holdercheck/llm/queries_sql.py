@@ -20,7 +20,8 @@ def _windows(table: str, key: str) -> str:
 
 
 DEDUPLICATED_LINES = rf"""
-WITH keyed AS (SELECT *, regexp_replace(lowered, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g') AS key FROM ({_LINES})),
+WITH
+keyed AS (SELECT *, regexp_replace(lowered, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g') AS key FROM ({_LINES})),
 judged AS (SELECT *, length(key) >= 10 AND doc_id > min(doc_id) OVER (PARTITION BY key) AS dropped FROM keyed)
 SELECT doc_id, count(*) AS n_lines, count(*) FILTER (dropped) AS n_dropped,
        sha256(coalesce(string_agg(line, chr(10) ORDER BY pos) FILTER (NOT dropped), '')) AS kept_sha256

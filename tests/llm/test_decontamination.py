@@ -32,4 +32,5 @@ def test_a_benchmark_in_blocks_gives_the_same_result(spark):
         rows(find_contamination(docs, benchmark, ["text", "answer"], automaton_words=size)) for size in (1000, 30)
     )
     assert whole == in_blocks
-    assert [(row[0], len(row[3]), len(row[4]), row[5]) for row in whole] == [(None, 1, 1, 2), *[(1, 2, 6, 21)] * 2, (2, 0, 0, 0)]
+    counts = [(doc_id, len(spans), len(items), n_hit) for doc_id, _, _, spans, items, n_hit, _ in whole]
+    assert counts == [(None, 1, 1, 2), *[(1, 2, 6, 21)] * 2, (2, 0, 0, 0)]

@@ -22,7 +22,8 @@ def filters(spark):
 
 def test_unseen_texts_are_recognised(spark, filters):
     docs = documents(spark, [prose(15, label, letters=letters).upper() for label, letters in ALPHABETS.items()])
-    found = rows(identify_language(docs.selectExpr("*", "'wrong' AS lang", "'x' AS score"), filters), "doc_id", "lang_pred", "score")
+    docs = docs.selectExpr("*", "'wrong' AS lang", "'x' AS score")
+    found = rows(identify_language(docs, filters), "doc_id", "lang_pred", "score")
     assert [label for _, label, _ in found] == list(ALPHABETS)
     assert all(0.4 < score <= 1 for _, _, score in found)
 

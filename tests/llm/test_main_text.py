@@ -11,6 +11,7 @@ from tests.llm.corpora import prose, table
 from tests.support import rows
 
 NOTICE = "We value your privacy and so we store a great many cookies"
+SCRAPS = "<p> </p> <a </a> <b> <li> <![ <!-- <svg> </div> <div> & &# > ' x".split()
 
 
 def extract(spark, pages, *options):
@@ -57,7 +58,8 @@ def test_lone_repeated_and_empty_pages(spark):
         <ul><li>First<li>Second</ul><section id="comments"><article>Nice!</article></section></article></form>
         <aside>Also read</aside><footer>{NOTICE}"""
     pages = [("http://a.test/", lone), (None, None), ("", ""), (None, "<nav>Menu</nav>"), *[("x", NOTICE)] * 2]
-    assert extract(spark, pages) == ["Café &amp; bar\n\nOne bold line on.\n\nFirst\n\nSecond", "", "", "", NOTICE, NOTICE]
+    article = "Café &amp; bar\n\nOne bold line on.\n\nFirst\n\nSecond"
+    assert extract(spark, pages) == [article, "", "", "", NOTICE, NOTICE]
 
 
 def test_deep_nesting_and_absurd_references():
@@ -66,6 +68,6 @@ def test_deep_nesting_and_absurd_references():
 
 
 @settings(database=None, deadline=None, derandomize=True)
-@given(strategies.lists(strategies.sampled_from("<p> </p> <a </a> <b> <li> <![ <!-- <svg> </div> <div> & &# > ' x".split())))
+@given(strategies.lists(strategies.sampled_from(SCRAPS)))
 def test_any_markup_can_be_read(pieces):
     assert all(block.text == block.text.strip() != "" for block in read_blocks("".join(pieces)))

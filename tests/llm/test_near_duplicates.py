@@ -17,8 +17,8 @@ def shingles(text):
 
 
 def similar_pairs(texts):
-    sets = list(map(shingles, texts))
-    return [(a, b) for a, b in combinations(range(len(sets)), 2) if 4 * len(sets[a] & sets[b]) >= 3 * len(sets[a] | sets[b])]
+    pairs = combinations(enumerate(map(shingles, texts)), 2)
+    return [(a, b) for (a, one), (b, other) in pairs if 4 * len(one & other) >= 3 * len(one | other)]
 
 
 def borderline_texts():
@@ -66,7 +66,8 @@ def test_groups_equal_those_of_comparing_all_pairs(spark):
 def test_a_large_group_of_near_copies_among_odd_rows(spark):
     text = prose(80, 1)
     odd = [(None, text), (-5, "one"), (-5, "one"), (-5, "two"), (-4, "TWO"), (-3, None), (-2, " "), (-1, " ")]
-    docs = documents(spark, [*odd, *((n, f"{text} {n}") for n in range(3000))]).selectExpr("*", "1 AS bits", "2 AS digest")
+    docs = documents(spark, [*odd, *((n, f"{text} {n}") for n in range(3000))])
+    docs = docs.selectExpr("*", "1 AS bits", "2 AS digest")
     assert rows(duplicate_groups(docs).groupBy("component_id", "n_shingles").count()) == [
         (None, 76, 1),
         (-5, 1, 4),

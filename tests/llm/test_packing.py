@@ -42,7 +42,8 @@ def test_the_cuts_cost_no_more_than_any_others(seed):
 @given(strategies.lists(strategies.text() | strategies.text("aBcéßÿ'., \n1"), min_size=1, max_size=4))
 def test_encoding_word_by_word_equals_the_tokenizer(tokenizer, texts):
     encoded = encode_by_word(tokenizer, word_encoder(tokenizer), pa.array(texts), {})
-    assert [ids.tolist() for ids, _ in encoded] == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert [ids.tolist() for ids, _ in encoded] == expected
 
 
 @pytest.mark.parametrize("name", [TOKENIZER_FILE, "byte_bpe_50k.json"])

@@ -1,6 +1,7 @@
 """Every name, address, number and secret here is made up for the tests."""
 
 import re
+from dataclasses import replace
 from itertools import product
 
 import numpy as np
@@ -54,7 +55,7 @@ def test_held_out_mentions_are_found_and_skip_edges_find_more_of_them():
         return {(number, *span) for number, own in skip_chain.tag(pa.array(texts), tagger).items() for span in own}
 
     tagger = default_tagger()
-    plain_chain = skip_chain.Tagger(tagger.kinds, tagger.words, tagger.weights, tagger.potentials * [[[1]], [[1]], [[0]]])
+    plain_chain = replace(tagger, potentials=tagger.potentials * [[[1]], [[1]], [[0]]])
     found = found_by(tagger)
     assert len(found & truth) > 0.95 * max(len(found), len(truth))
     assert len(found_by(plain_chain) & truth) < 0.8 * len(truth)
@@ -73,7 +74,7 @@ def test_message_passing_agrees_with_enumerating_all_labellings():
 
 
 @settings(database=None, deadline=None, derandomize=True, max_examples=300)
-@given(strategies.lists(strategies.sampled_from(["a", "_", "@", ".", "1", "1.", "b.c", " ", "-"]), max_size=30).map("".join))
+@given(strategies.lists(strategies.sampled_from([*"a_@.1 -", "1.", "b.c"]), max_size=30).map("".join))
 def test_the_linear_patterns_match_like_the_plain_ones(text):
     plain = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+){3}"}
     for kind, pattern in plain.items():

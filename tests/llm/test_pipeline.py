@@ -25,7 +25,8 @@ def snapshot(tmp_path):
 
 
 def test_each_stage_removes_its_own_and_keeps_the_columns(spark, snapshot):
-    docs = spark.read.parquet(f"{snapshot}/documents.parquet").selectExpr("*", "'mine' AS score", "'too' AS contaminated")
+    docs = spark.read.parquet(f"{snapshot}/documents.parquet")
+    docs = docs.selectExpr("*", "'mine' AS score", "'too' AS contaminated")
     columns, kept = docs.dtypes, {}
     *filters, (_, pack) = corpus_pipeline.STAGES
     for name, stage in filters:
