@@ -87,7 +87,8 @@ def mark_copies(plan: DataFrame, lines: DataFrame, imports: DataFrame, contents:
     counts = "action IN ('load', 'reload') OR action = 'skip' AND completed"
     files = materialize(files.withColumn("content_hash", F.expr(f"if({counts}, content_hash, NULL)")))
     known = union_all([contents.where("original IS NULL"), files.select("filename", "content_hash")])
-    firsts = known.groupBy("content_hash").agg(F.expr("min(struct(isnull(version), version, filename)).filename AS first"))
+    first = F.expr("min(struct(isnull(version), version, filename)).filename AS first")
+    firsts = known.groupBy("content_hash").agg(first)
     is_copy = "action = 'load' AND first <> filename"
     return join_summary(files, firsts, ["content_hash"]).withColumns(
         {"action": F.expr(f"if({is_copy}, 'duplicate', action)"), "original": F.expr(f"if({is_copy}, first, NULL)")}

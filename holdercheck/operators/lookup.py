@@ -182,8 +182,8 @@ def replayed_service(replies: DataFrame, max_tries: int = MAX_TRIES) -> Resolver
 
         return nullcontext(ask)
 
-    reply = F.struct("outcome", *ANSWER)
-    script = F.array(*(F.min_by(reply, F.expr(f"if(try_no = {number}, id, NULL)")) for number in range(1, max_tries + 1)))
+    reply, tries = F.struct("outcome", *ANSWER), range(1, max_tries + 1)
+    script = F.array(*(F.min_by(reply, F.expr(f"if(try_no = {number}, id, NULL)")) for number in tries))
     scripts = replies.groupBy(pad_tax_id("tax_id").alias("padded"), "unit").agg(script.alias("script"))
     resolve = service(open_session, replies.sparkSession.sparkContext.defaultParallelism, max_tries)
     return lambda pairs: resolve(

@@ -126,8 +126,8 @@ def reconcile_filters(
     sides = daily.selectExpr("day", "company", "qty AS report_qty", "0L AS base_qty", "0L AS left_out").union(
         base.selectExpr("day", "company", "0L", "count", "if(status = 'processing' OR NOT known, count, 0)")
     )
-    filters = sides.where(selection.condition()).groupingSets([["day"], ["company"], ["day", "company"]], "day", "company")
-    sums = filters.agg(
+    filters = [["day"], ["company"], ["day", "company"]]
+    sums = sides.where(selection.condition()).groupingSets(filters, "day", "company").agg(
         F.expr("CASE grouping_id() WHEN 0 THEN 'both' WHEN 1 THEN 'day' ELSE 'company' END AS kind"),
         *(F.sum(name).alias(name) for name in ("report_qty", "base_qty", "left_out")),
     )

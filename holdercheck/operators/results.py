@@ -98,7 +98,8 @@ def unanswered(records: DataFrame, results: DataFrame, in_time: str) -> DataFram
     claims = keyed.select(*key).distinct().alias("claim")
     answers = results.withColumns(pair_keys()).select(*MATCH_KEY, "received_at").distinct().alias("result")
     same_pair = " AND ".join(f"claim.{name} = result.{name}" for name in MATCH_KEY)
-    return join_summary(keyed, claims.join(answers, F.expr(f"{same_pair} AND {in_time}"), "left_semi"), key, "left_anti")
+    answered = claims.join(answers, F.expr(f"{same_pair} AND {in_time}"), "left_semi")
+    return join_summary(keyed, answered, key, "left_anti")
 
 
 def latest_answers(results: DataFrame) -> DataFrame:

@@ -121,7 +121,8 @@ def test_a_restart_keeps_entries_that_another_loader_added_meanwhile(spark, ware
 
 
 def test_a_stuck_entry_whose_file_is_gone_stays_and_ids_count_on_above_it(warehouse_of, landing):
-    warehouse = warehouse_of(imports=[{"id": 9, "filename": "gone.csv", "status": "processing", "imported_by": staging.LOADER}])
+    stuck = {"id": 9, "filename": "gone.csv", "status": "processing", "imported_by": staging.LOADER}
+    warehouse = warehouse_of(imports=[stuck])
     with killed_at_commit(2):
         staging.stage_files(warehouse, str(landing / "a.csv"), NOW)
     staging.stage_files(warehouse, str(landing / "b.csv"), NOW)
