@@ -225,9 +225,10 @@ def write_manifests(records: DataFrame, path: str) -> None:
 
 def read_manifests(spark: SparkSession, path: str | Sequence[str], batch_id: int | None = None) -> DataFrame:
     """One row per document, indented or not. A damaged file fails the read instead of matching nothing."""
-    reader = spark.read.schema(MANIFEST_SCHEMA).options(multiLine=True, mode="FAILFAST", recursiveFileLookup=True)
-    return reader.json(list(map(escape_pattern, [path] if isinstance(path, str) else path))).select(
-        _batch_id(batch_id, "_metadata.file_path").alias("batch_id"),
+    paths = [path] if isinstance(path, str) else path
+    scans = scan(spark, paths, "json", MANIFEST_SCHEMA, multiLine=True, mode="FAILFAST")
+    return union_all(documents.selectExpr("*", *PIECE) for documents in scans).select(
+        _batch_id(batch_id).alias("batch_id"),
         F.expr("CAST(gerado_em AS timestamp_ntz) AS claimed_at"),
         "total",
         "dry_run",

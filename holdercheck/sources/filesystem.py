@@ -23,7 +23,9 @@ def is_hidden(path: str) -> bool:
     return path.rpartition("/")[2].startswith(("_", "."))
 
 
-def scan(spark: SparkSession, paths: Sequence[str], file_format: str, **options: object) -> list[DataFrame]:
+def scan(
+    spark: SparkSession, paths: Sequence[str], file_format: str, schema: str | None = None, **options: object
+) -> list[DataFrame]:
     """Scans that together read these files and folders.
 
     Files with hidden names are mounted under an alias in a Hadoop view that only their scan knows, so tasks
@@ -32,13 +34,14 @@ def scan(spark: SparkSession, paths: Sequence[str], file_format: str, **options:
 
     def load(sources: Sequence[str], **mounts: str) -> DataFrame:
         reader = spark.read.options(recursiveFileLookup=True, **options, **mounts)
-        return reader.load([escape_pattern(path) for path in sources], format=file_format)
+        return reader.load([escape_pattern(path) for path in sources], file_format, schema)
 
+    hidden = {path for path in paths if is_hidden(path) and Folder(spark, path).is_file()}
     view, aliases, mounts = f"aliases-{uuid.uuid4().hex}", [], {"fs.viewfs.impl.disable.cache": "true"}
-    for url in (Folder(spark, path).url() for path in paths if is_hidden(path)):
+    for url in (Folder(spark, path).url() for path in sorted(hidden)):
         aliases.append(f"viewfs://{view}/{url.encode().hex()}")
         mounts[f"fs.viewfs.mounttable.{view}.link./{url.encode().hex()}"] = url
-    visible = [path for path in paths if not is_hidden(path)]
+    visible = [path for path in paths if path not in hidden]
     return [*([load(visible)] if visible else []), *([load(aliases, **mounts)] if aliases else [])]
 
 

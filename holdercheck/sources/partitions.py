@@ -50,15 +50,18 @@ def holding(
         found = choose(rows).groupBy("file_path").count().collect()
         counts = {unquote(url).replace(":///", ":/"): count for url, count in found}
 
-    parts, others = [], []
+    parts, others, unplaced = [], [], set(counts)
     for part in stored:
         inside = [path for path in counts if f"{path}/".startswith(f"{part.path}/")]
+        unplaced.difference_update(inside)
         if inside and all(path.rpartition("/")[0] == part.path for path in inside):
             for name in Folder(tables.spark, part.path).names():
                 file = part._replace(path=f"{part.path}/{name}")
                 (parts if file.path in counts else others).append(file)
         else:
             (parts if inside else others).append(part)
+    if unplaced:
+        raise RuntimeError(f"{min(unplaced)} was read as part of {table}, but lies in none of its folders")
     narrowed = replace(tables, parts={table: parts})
     rows = narrowed.open_rows(table) if open_only else narrowed[table]
     return Partitions(table, rows, sum(counts.values()), open_only, parts, others)
