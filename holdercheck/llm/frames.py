@@ -5,6 +5,7 @@ from __future__ import annotations
 import string
 import uuid
 from collections.abc import Callable, Mapping
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -97,14 +98,21 @@ def store(rows: DataFrame, label: str) -> DataFrame:
     try:
         rows.write.parquet(folder, compression="zstd")
     finally:
-        spark.conf.set(_FREE_SHUFFLES, setting)
+        if setting != "true":
+            spark.conf.set(_FREE_SHUFFLES, setting)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def store_with(rows: DataFrame, label: str, *aggregates: Column) -> tuple[DataFrame, *tuple[Any, ...]]:
+    """Store rows and, in the same pass, compute aggregates over them. One without a value is 0."""
+    seen = Observation()
+    observed = rows.observe(seen, *(value.alias(f"_{place}") for place, value in enumerate(aggregates)))
+    return store(observed, label), *(seen.get[f"_{place}"] or 0 for place in range(len(aggregates)))
+
+
 def store_counted(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
     """Store rows and count them in the same pass."""
-    seen = Observation()
-    return store(rows.observe(seen, F.count("*").alias("rows")), label), seen.get["rows"]
+    return store_with(rows, label, F.count("*"))
 
 
 def shuffle_partitions(rows: DataFrame) -> int:

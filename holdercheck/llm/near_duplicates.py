@@ -14,11 +14,11 @@ from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdercheck.llm.batches import byte_sizes, chunk_bounds
-from holdercheck.llm.frames import document_key, named, store, store_counted
+from holdercheck.llm.frames import document_key, named, store, store_counted, store_with
 from holdercheck.llm.parity_sketch import BIT_SKETCH_WORDS, Similarity, shingle_sets
 from holdercheck.llm.sketch_buckets import candidate_buckets, profile
 from holdercheck.operators.joins import broadcast_if_small, join_summary
@@ -27,16 +27,16 @@ from holdercheck.operators.linkage import connected_components
 # Once no more pairs than this are open per bucket member, checking them all is cheaper than another pass of stars.
 _FEW_PAIRS_PER_MEMBER = 8
 
-_MEMBER = ["doc_id", "component", "n_shingles", "bits"]
+_SKETCH = ("doc_id", "n_shingles", "bits")
 
 
-def _may_link(similarity: Similarity) -> Column:
-    """Whether the members ``a`` and ``b`` are in different groups and neither size nor bit sketch rules them out."""
+def _plausible(pairs: DataFrame, similarity: Similarity) -> DataFrame:
+    """The distinct ids of those members ``a`` and ``b`` that neither their sizes nor their bit sketches rule out."""
     a, b, percent = F.col("a"), F.col("b"), similarity.percent
-    hamming = reduce(add, (F.bit_count(a["bits"][word].bitwiseXOR(b["bits"][word])) for word in range(BIT_SKETCH_WORDS)))
-    least_difference = F.greatest(hamming, F.abs(a["n_shingles"] - b["n_shingles"]))
+    differing = (F.bit_count(a["bits"][word].bitwiseXOR(b["bits"][word])) for word in range(BIT_SKETCH_WORDS))
+    least_difference = F.greatest(reduce(add, differing), F.abs(a["n_shingles"] - b["n_shingles"]))
     close = (100 + percent) * least_difference <= (100 - percent) * (a["n_shingles"] + b["n_shingles"])
-    return (a["component"] != b["component"]) & close
+    return pairs.where(close).selectExpr("a.doc_id AS a", "b.doc_id AS b").distinct()
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -57,62 +57,71 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
     return both.where(F.arrow_udf(similar, "boolean").asNondeterministic()("text_a", "text_b")).select("a", "b")
 
 
-def _star_pairs(members: DataFrame, seed: int) -> DataFrame:
-    """Each bucket's members with its hub. The first hubs are those with the most bucket mates."""
-    weight = F.xxhash64("doc_id", F.lit(seed)) if seed else F.struct("reach", "doc_id")
-    hubs = members.groupBy("bucket").agg(F.max_by(F.struct(*_MEMBER), weight).alias("a"))
-    return join_summary(members.select("bucket", F.struct(*_MEMBER).alias("b")), hubs, ["bucket"], "inner")
+def _pairs(members: DataFrame, first: str, condition: str) -> DataFrame:
+    """Each member ``a`` that is ``first``, with those members ``b`` of its bucket that meet the ``condition``."""
+    member = F.struct("doc_id", "component", "n_shingles", "bits")
+    firsts = members.where(first).select("bucket", member.alias("a"))
+    return members.withColumn("b", member).join(firsts, "bucket").where(condition)
 
 
-def _open_pairs(members: DataFrame) -> DataFrame:
-    """The pairs across the groups of each bucket. Its ``largest`` group is never paired with itself."""
-    outsiders = members.where("component <> largest").select("bucket", F.struct(*_MEMBER).alias("a"))
-    pairs = members.select("bucket", "largest", F.struct(*_MEMBER).alias("b")).join(outsiders, "bucket")
-    return pairs.where("b.component = largest OR a.component < b.component")
-
-
-def _in_component(rows: DataFrame, components: DataFrame) -> DataFrame:
-    labelled = rows.drop("component").join(components, "doc_id", "left")
+def _labelled(rows: DataFrame, components: DataFrame) -> DataFrame:
+    labelled = rows.join(components.toDF("doc_id", "component"), "doc_id", "left")
     return labelled.withColumn("component", F.coalesce("component", "doc_id"))
 
 
-def _unsettled(members: DataFrame) -> tuple[DataFrame, int, float]:
-    """The members of buckets that hold several groups, their number, and the pairs across those groups."""
-    sizes = members.groupBy("bucket", "component").agg(F.count("*").cast("double").alias("size"))
-    buckets = sizes.groupBy("bucket").agg(
-        F.expr("max_by(component, struct(size, component)) AS largest"),
-        F.expr("(sum(size) - sum(size * size) / sum(size)) / 2 AS pairs_each"),
-        F.count("*").alias("groups"),
+def _unsettled(members: DataFrame, seed: int) -> DataFrame:
+    """The buckets with several groups: their ``size``, ``pairs`` across groups, ``largest`` group and a ``hub``."""
+    draw = f"xxhash64(doc_id, {seed})"
+    groups = members.groupBy("bucket", "component").agg(
+        F.expr("double(count(*)) AS size"), F.expr(f"min_by(doc_id, {draw}) AS doc_id")
     )
-    members = store(join_summary(members, buckets.where("groups > 1"), ["bucket"], "inner"), "open-buckets")
-    return members, *members.agg(F.count("*"), F.sum("pairs_each")).first()
-
+    buckets = groups.groupBy("bucket").agg(
+        F.expr("sum(size) AS size"),
+        F.expr("(sum(size) * sum(size) - sum(size * size)) / 2 AS pairs"),
+        F.expr("max_by(component, size) AS largest"),
+        F.expr(f"min_by(doc_id, {draw}) AS hub"),
+        F.expr("count(*) AS groups"),
+    )
+    return buckets.where("groups > 1")
 
-def _smallest_ids(links: DataFrame) -> DataFrame:
-    """Each linked ``doc_id`` and its ``component``, the smallest id that it reaches."""
-    labels = connected_components(links)
-    smallest = labels.groupBy("component").agg(F.min(F.least("node", "component")).alias("smallest"))
-    labels = join_summary(labels, smallest, ["component"], "inner")
-    return store(labels.selectExpr("node AS doc_id", "smallest AS component"), "components")
 
+def _components(
+    members: DataFrame, links: DataFrame, n_links: int, texts: DataFrame, similarity: Similarity
+) -> tuple[DataFrame, int]:
+    """The components of the given links and all those within buckets, and how many nodes they have at most.
 
-def _components(members: DataFrame, links: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Add stars within the buckets to the links while that halves the open pairs, and then check all that are left."""
-    open_pairs, exhaustive = math.inf, False
+    Members are checked against their bucket's hub for as long as that halves the pairs across groups. Then all
+    of those pairs are checked.
+    """
+    unsettled, open_pairs, exhaustive = members.withColumn("component", F.col("doc_id")), math.inf, False
     for step in count():
-        pairs = _open_pairs(members) if exhaustive else _star_pairs(members, seed=step)
-        pairs = pairs.where(_may_link(similarity)).selectExpr("a.doc_id AS a", "b.doc_id AS b").distinct()
-        found, n_found = store_counted(_verified(pairs, texts, similarity), "links")
+        if exhaustive:
+            pairs = _pairs(unsettled, "component <> largest", "b.component = largest OR a.component < b.component")
+        else:
+            pairs = _pairs(unsettled, "doc_id = hub", "a.component <> b.component")
+        found, n_found = store_counted(_verified(_plausible(pairs, similarity), texts, similarity), "links")
         if n_found or step == 0:
-            links = links.union(found)
-            components = _smallest_ids(links)
+            links, n_links = links.union(found), n_links + n_found
+            components = connected_components(links, n_links)
         if exhaustive:
-            return components
-        members, left, pairs_left = _unsettled(_in_component(members.select("bucket", *_MEMBER), components))
-        if not left:
-            return components
-        exhaustive = pairs_left <= _FEW_PAIRS_PER_MEMBER * left or pairs_left > open_pairs / 2
+            break
+        members = _labelled(unsettled.select("bucket", *_SKETCH), broadcast_if_small(components, 2 * n_links))
+        buckets, n_buckets, n_members, pairs_left = store_with(
+            _unsettled(members, step), "open-buckets", F.count("*"), F.sum("size"), F.sum("pairs")
+        )
+        if not n_buckets:
+            break
+        buckets = broadcast_if_small(buckets.select("bucket", "largest", "hub"), n_buckets)
+        unsettled = store(members.join(buckets, "bucket"), "open-members")
+        exhaustive = pairs_left <= _FEW_PAIRS_PER_MEMBER * n_members or pairs_left > open_pairs / 2
         open_pairs = pairs_left
+    return components, 2 * n_links
+
+
+def _by_smallest_id(components: DataFrame, nodes: int) -> DataFrame:
+    smallest = components.groupBy("component").agg(F.min(F.least("node", "component")).alias("smallest"))
+    renamed = join_summary(components, broadcast_if_small(smallest, nodes), ["component"], "inner")
+    return broadcast_if_small(renamed.select("node", "smallest"), nodes)
 
 
 def duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -123,23 +132,23 @@ def duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) ->
     an id are one document with all their links. A row without an id has no links and no component.
     """
     docs, key = docs.select(F.col("doc_id").cast("bigint"), "text"), document_key()
-    profiles = store(profile(docs, similarity), "profiles")
+    profiles, shingles = store_with(profile(docs, similarity), "profiles", F.sum("n_shingles"))
     linkable = profiles.where("n_shingles > 0 AND doc_id IS NOT NULL")
     firsts = linkable.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
-    copies = join_summary(linkable, firsts.where("first_id < last_id"), ["digest"], "inner").where("doc_id > first_id")
+    firsts = broadcast_if_small(*store_counted(firsts.where("first_id < last_id"), "copied"))
+    copies = linkable.join(firsts, "digest").where("doc_id > first_id")
     copies, n_copies = store_counted(copies.select(*key, "first_id"), "copies")
 
     originals = docs.dropna().select(*named(key), "text")
     originals = originals.join(broadcast_if_small(copies, n_copies), list(key), "left_anti").select("doc_id", "text")
-    buckets = store(candidate_buckets(originals, linkable, similarity), "buckets")
-    suspects = buckets.groupBy("doc_id").agg(F.sum("size").alias("reach")).join(linkable, "doc_id")
-    suspects = suspects.selectExpr("doc_id", "doc_id AS component", "n_shingles", "bits", "reach").distinct()
-    suspects, n_suspects = store_counted(suspects, "suspects")
-    texts = store(originals.join(broadcast_if_small(suspects.select("doc_id"), n_suspects), "doc_id", "left_semi"), "texts")
-
-    members = buckets.join(suspects, "doc_id")
-    components = _components(members, copies.selectExpr("first_id AS a", "doc_id AS b"), texts, similarity)
-    grouped = _in_component(profiles.select(*key, "n_shingles"), components)
+    members = candidate_buckets(originals, linkable, shingles, similarity).join(linkable.select(*_SKETCH), "doc_id")
+    members = store(members, "members")
+    suspects = broadcast_if_small(*store_counted(members.select("doc_id").distinct(), "suspects"))
+    texts = store(originals.join(suspects, "doc_id", "left_semi"), "texts")
+
+    links = copies.selectExpr("first_id AS a", "doc_id AS b")
+    components = _by_smallest_id(*_components(members, links, n_copies, texts, similarity))
+    grouped = _labelled(profiles.select(*key, "n_shingles"), components)
     return grouped.withColumnRenamed("component", "component_id")
 
 

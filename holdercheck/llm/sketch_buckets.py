@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -12,13 +12,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdercheck.llm.batches import byte_sizes, chunk_bounds, mix, run_starts, text_udf
-from holdercheck.llm.frames import document_key, named, shuffle_partitions, store, with_fields
+from holdercheck.llm.frames import document_key, named, shuffle_partitions, store, store_counted, with_fields
 from holdercheck.llm.parity_sketch import BAND_MASK, Similarity, bit_sketches, cell_sketches, shingle_sets
-from holdercheck.operators.joins import join_summary
+from holdercheck.operators.joins import broadcast_if_small
 
-# The cells that one task sorts at a time, at about 60 bytes each.
+# The cells that a task sorts at a time, before and after the shuffle, at about 60 bytes each.
+CELLS_PER_DEAL = 1_500_000
 CELLS_PER_GROUP = 500_000
 
+# A cell that this many documents of one deal have is too common to send to one place.
+_COMMON = 4
+
 
 def profile(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Each row's key, ``n_shingles``, the ``digest`` of its set, its bit sketch, and the ``spare`` cells by band."""
@@ -40,73 +44,91 @@ def profile(docs: DataFrame, similarity: Similarity) -> DataFrame:
     return with_fields(docs.select(*named(document_key()), "text"), text_udf(measure, returns)("text")).drop("text")
 
 
-def _repeats(signatures: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Whether each signature occurs more than once, and whether this is its one leading occurrence."""
+def _tally(signatures: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each entry, the total weight of its signature, and whether it is the one entry that leads the others."""
     order = np.argsort(signatures)
-    starts = run_starts(signatures[order])
-    repeated, leading = np.empty_like(starts), np.empty_like(starts)
-    repeated[order], leading[order] = ~(starts & np.roll(starts, -1)), starts
-    return repeated, leading
+    starts = np.flatnonzero(run_starts(signatures[order]))
+    totals, leading = np.empty(len(order), np.int64), np.zeros(len(order), bool)
+    totals[order] = np.repeat(np.add.reduceat(weights[order], starts), np.diff(starts, append=len(order)))
+    leading[order[starts]] = True
+    return totals, leading
+
+
+def _cells_of(batches: Iterable[pa.RecordBatch], similarity: Similarity) -> Iterator[np.ndarray]:
+    """Signatures in one row and their documents' ids in another, about ``CELLS_PER_DEAL`` at a time."""
+    held = []
+    for batch in batches:
+        for chunk in chunk_bounds(byte_sizes(batch["text"])):
+            ids, sets = batch["doc_id"][chunk].to_numpy(), shingle_sets(batch["text"][chunk], similarity.words)
+            held += [np.stack([cells.signatures, ids[cells.owners]]) for cells in cell_sketches(sets, similarity)]
+            if sum(cells.shape[1] for cells in held) >= CELLS_PER_DEAL:
+                yield np.hstack(held)
+                held = []
+    if held:
+        yield np.hstack(held)
 
 
 def _shared_cells(docs: DataFrame, similarity: Similarity, groups: int) -> DataFrame:
-    """``doc_id`` and ``signature`` of each cell that another document has too.
+    """``doc_id``, ``signature`` and the number of ``holders`` of each cell that another document has too.
 
-    Nearly all cells are unique and die here, so they are shuffled in arrays instead of as rows. Of the copies
-    of a cell within a chunk only one goes to the cell's group, and the others, already known to be shared,
-    are spread over all groups. A cell that a third of the corpus has therefore overloads none.
+    Nearly all cells are unique and die here, so they are shuffled in arrays instead of as rows. Of the copies of
+    a common cell in a deal, one goes to the cell's group and weighs for all. The others are spread over all groups
+    without weight, so a cell that a third of the corpus has overloads none. They come back without ``holders``,
+    and one row of that cell is marked as the ``witness`` that has the number.
     """
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for chunk in chunk_bounds(byte_sizes(batch["text"])):
-                sketches = cell_sketches(shingle_sets(batch["text"][chunk], similarity.words), similarity)
-                signatures = np.concatenate([cells.signatures for cells in sketches])
-                ids = batch["doc_id"][chunk].to_numpy()[np.concatenate([cells.owners for cells in sketches])]
-                repeated, leading = _repeats(signatures)
-                group = mix(np.where(leading, signatures, signatures + ids).view(np.uint64)) % groups
-                order = np.argsort(group.astype(np.min_scalar_type(groups)), kind="stable")
-                starts = np.flatnonzero(run_starts(group[order]))
-                offsets = np.append(starts, len(order)).astype(np.int32)
-                lists = [pa.ListArray.from_arrays(offsets, values[order]) for values in (signatures, ids, repeated)]
-                yield pa.record_batch([group[order[starts]].view(np.int64), *lists], ["group", "cells", "ids", "known"])
+        for signatures, ids in _cells_of(batches, similarity):
+            copies, leading = _tally(signatures, np.ones(len(ids), np.int32))
+            weights = np.where(copies < _COMMON, 1, copies * leading).astype(np.int32)
+            group = mix(np.where(weights, signatures, signatures + ids).view(np.uint64)) % groups
+            order = np.argsort(group.astype(np.min_scalar_type(groups)), kind="stable")
+            starts = np.flatnonzero(run_starts(group[order]))
+            offsets = np.append(starts, len(order)).astype(np.int32)
+            lists = [pa.ListArray.from_arrays(offsets, values[order]) for values in (signatures, ids, weights)]
+            yield pa.record_batch([group[order[starts]].view(np.int64), *lists], ["group", "cells", "ids", "weights"])
 
     def keep_shared(group: pa.Table) -> pa.Table:
-        signatures, ids, known = (pc.list_flatten(group[name]).to_numpy() for name in ("cells", "ids", "known"))
-        shared = known | _repeats(signatures)[0]
-        return pa.table({"doc_id": ids[shared], "signature": signatures[shared]})
+        signatures, ids, weights = (pc.list_flatten(group[name]).to_numpy() for name in ("cells", "ids", "weights"))
+        holders, witness = _tally(signatures, weights)[0], weights > 1
+        witness[witness] = _tally(signatures[witness], weights[witness])[1]
+        spread = weights == 0
+        cells = {"doc_id": ids, "signature": signatures, "holders": pa.array(holders, mask=spread), "witness": witness}
+        return pa.table(cells).filter((holders > 1) | spread)
 
-    dealt = docs.mapInArrow(deal, "group bigint, cells array<bigint>, ids array<bigint>, known array<boolean>")
-    return dealt.groupBy("group").applyInArrow(keep_shared, "doc_id bigint, signature bigint")
+    dealt = docs.mapInArrow(deal, "group bigint, cells array<bigint>, ids array<bigint>, weights array<int>")
+    returns = "doc_id bigint, signature bigint, holders bigint, witness boolean"
+    return dealt.groupBy("group").applyInArrow(keep_shared, returns)
 
 
 def _rarest_cells(shared: DataFrame, profiles: DataFrame) -> DataFrame:
-    """What is left when each sketch leaves out its commonest ``spare`` cells.
+    """What is left when each sketch leaves out its commonest ``spare`` cells, and the holders that those ``reach``.
 
     All documents rank cells alike, so two similar ones both keep the rarest cell that they share. Boilerplate
     is left out by every document with enough text of its own.
     """
+    common = shared.where("witness").selectExpr("signature", "holders AS witnessed")
+    cells = shared.join(broadcast_if_small(*store_counted(common, "common-cells")), "signature", "left").selectExpr(
+        "doc_id", f"signature & {BAND_MASK} AS band", "signature AS bucket", "nvl(holders, witnessed) AS holders"
+    )
     spare = profiles.selectExpr("doc_id", "stack(2, own_band, spare, own_band - 1, spare_below) AS (band, spare)")
     spare = spare.groupBy("doc_id", "band").agg(F.min("spare").alias("spare"))
-    sketches = (
-        shared.withColumn("band", F.col("signature").bitwiseAND(BAND_MASK))
-        .repartition("doc_id", "band")
-        .groupBy("doc_id", "band")
-        .agg(F.array_distinct(F.collect_list("signature")).alias("signatures"))
-    )
-    sketches = store(sketches.join(spare, ["doc_id", "band"]).where("size(signatures) > spare"), "shared-cells")
-    cells = sketches.selectExpr("doc_id", "band", "spare", "explode(signatures) AS signature")
-    cells = join_summary(cells, cells.groupBy("signature").count(), ["signature"], "inner")
-    rank = F.row_number().over(Window.partitionBy("doc_id", "band").orderBy(F.desc("count"), "signature"))
-    return cells.withColumn("rank", rank).where("rank > spare").select("doc_id", F.col("signature").alias("bucket"))
+    sketch = Window.partitionBy("doc_id", "band")
+    ranked = cells.withColumn("rank", F.dense_rank().over(sketch.orderBy(F.desc("holders"), "bucket")))
+    rarest = ranked.join(spare, ["doc_id", "band"]).where("rank > spare")
+    return rarest.select("bucket", "doc_id", F.sum("holders").over(sketch).alias("reach"))
 
 
-def candidate_buckets(docs: DataFrame, profiles: DataFrame, similarity: Similarity) -> DataFrame:
-    """``bucket``, ``doc_id`` and the bucket's ``size``. Of buckets with the same members, only one is listed."""
-    shingles = profiles.agg(F.sum("n_shingles")).first()[0] or 0
+def candidate_buckets(docs: DataFrame, profiles: DataFrame, shingles: int, similarity: Similarity) -> DataFrame:
+    """``bucket``, ``doc_id`` and the bucket's ``hub``, its member whose cells reach most documents.
+
+    Near copies share many cells, so of the buckets with the same members only one is listed.
+    """
     groups = max(2 * shuffle_partitions(docs), shingles // CELLS_PER_GROUP)
-    members = store(_rarest_cells(_shared_cells(docs, similarity, groups), profiles), "rarest-cells")
-    membership = [F.bit_xor(F.xxhash64(F.lit(seed), "doc_id")).alias(f"members_{seed}") for seed in (0, 1)]
-    buckets = members.groupBy("bucket").agg(F.count("*").alias("size"), *membership).where("size > 1")
-    distinct = buckets.groupBy("size", "members_0", "members_1").agg(F.min("bucket").alias("bucket"))
-    return members.join(distinct.select("bucket", "size"), "bucket")
+    shared = store(_shared_cells(docs, similarity, groups), "shared-cells")
+    members = store(_rarest_cells(shared, profiles), "rarest-cells")
+    membership = {f"sum_{seed}": F.sum(F.xxhash64(F.lit(seed), "doc_id").cast("decimal(28)")) for seed in (0, 1)}
+    hub = F.max_by("doc_id", "reach").alias("hub")
+    buckets = members.groupBy("bucket").agg(F.count("*").alias("size"), hub, *named(membership)).where("size > 1")
+    distinct = buckets.groupBy(*membership).agg(F.min("bucket").alias("bucket"), F.min("hub").alias("hub"))
+    return members.drop("reach").join(broadcast_if_small(*store_counted(distinct.drop(*membership), "hubs")), "bucket")
