@@ -45,12 +45,12 @@ def profile(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _tally(signatures: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each entry, the total weight of its signature, and whether it is the one entry that leads the others."""
+    """For each entry, the total weight of its signature, and whether it is the first entry with it."""
     order = np.argsort(signatures)
     starts = np.flatnonzero(run_starts(signatures[order]))
     totals, leading = np.empty(len(order), np.int64), np.zeros(len(order), bool)
     totals[order] = np.repeat(np.add.reduceat(weights[order], starts), np.diff(starts, append=len(order)))
-    leading[order[starts]] = True
+    leading[np.minimum.reduceat(order, starts)] = True
     return totals, leading
 
 
@@ -96,7 +96,9 @@ def _shared_cells(docs: DataFrame, similarity: Similarity, groups: int) -> DataF
         cells = {"doc_id": ids, "signature": signatures, "holders": pa.array(holders, mask=spread), "witness": witness}
         return pa.table(cells).filter((holders > 1) | spread)
 
-    dealt = docs.mapInArrow(deal, "group bigint, cells array<bigint>, ids array<bigint>, weights array<int>")
+    # A task that is run again must deal exactly as before, or a cell could miss the groups that have finished.
+    ordered = docs.sortWithinPartitions("doc_id", "text")
+    dealt = ordered.mapInArrow(deal, "group bigint, cells array<bigint>, ids array<bigint>, weights array<int>")
     returns = "doc_id bigint, signature bigint, holders bigint, witness boolean"
     return dealt.groupBy("group").applyInArrow(keep_shared, returns)
 
