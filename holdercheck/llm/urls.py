@@ -105,6 +105,7 @@ def judge_urls(urls: DataFrame, rules: Sequence[Rule] = (), vocabulary: Vocabula
     The longest fitting rule wins, and block wins a tie. Otherwise the vocabulary decides: one automaton finds
     its terms anywhere in the percent-decoded address, and those with no letter on either side are listed as
     ``strict_terms`` and ``soft_terms``, with their ``soft_weight``. A null or empty address is allowed.
+    The rules become one expression, so keep them to some hundreds.
     """
     judged = with_fields(urls, _term_hits(urls, vocabulary))
     judged = judged.withColumns({"host": url_host(F.col("url")), "path": url_path(F.col("url"))})
