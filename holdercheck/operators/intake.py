@@ -30,11 +30,11 @@ def unloaded(files: DataFrame, imports: DataFrame) -> DataFrame:
 
 
 def plan_intake(lines: DataFrame, imports: DataFrame, headers: Mapping[str, str] = contacts.HEADERS) -> DataFrame:
-    """Per file, the ``action`` of a staging run: load, reload, skip, reject or ignore."""
+    """Per file, its ``header`` and the ``action`` of a staging run: load, reload, skip, reject or ignore."""
     files = (
         lines.groupBy("filename")
-        .agg(F.expr("count(*) AS lines"), F.expr("min_by(line, line_no) AS header"))
-        .withColumn("loadable", contacts.has_identifiers(contacts.header_names("header"), headers))
+        .agg(F.expr("count(*) AS lines"), F.expr(f"{contacts.FIRST_LINE} AS header"))
+        .withColumn("loadable", contacts.has_identifiers(contacts.header_names("header.line"), headers))
     )
     action = f"""CASE WHEN NOT {contacts.IS_CSV} THEN 'ignore'
                       WHEN NOT loadable THEN 'reject'
@@ -42,7 +42,7 @@ def plan_intake(lines: DataFrame, imports: DataFrame, headers: Mapping[str, str]
                       WHEN interrupted THEN 'reload'
                       ELSE 'skip' END"""
     known = files.join(ledger_state(imports), "filename", "left")
-    return known.selectExpr("filename", "lines", "import_id", "import_status", f"{action} AS action")
+    return known.selectExpr("filename", "lines", "import_id", "import_status", f"{action} AS action", "header")
 
 
 def recoverable_imports(imports: DataFrame, files: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ from holdercheck.operators.ordering import number_rows
 from holdercheck.parallel import run_together
 from holdercheck.schemas import HAS_PAIR, conform, empty_table
 from holdercheck.scratch import materialize, materialize_with
+from holdercheck.sources import partitions
 from holdercheck.sources.warehouse import Changes, Tables, Warehouse
 
 log = logging.getLogger(__name__)
@@ -157,11 +158,13 @@ def _consume(tables: Tables, backlog: _Backlog, now: datetime) -> Changes:
     """Stamp the backlog's rows, and set ``rows_ok`` of its imports to their distinct pairs."""
     waiting = flag_members(tables.open_rows("staged_rows"), backlog.import_ids, "consumed")
     # Rows of the same files that were promoted earlier count too. The range lets the scan skip older files.
-    recent = tables["staged_rows"].where(F.col("import_id").between(backlog.first, backlog.last))
+    span = backlog.first, backlog.last
+    recent = tables["staged_rows"].where(F.col("import_id").between(*span))
     pairs = entities.distinct_pair_counts(join_summary(recent, backlog.import_ids, ["import_id"], "left_semi"))
-    ledger = tables["imports"].join(pairs.withColumnRenamed("import_id", "id"), "id", "left")
-    return Changes(
-        replace={"imports": ledger.withColumn("rows_ok", F.coalesce("pairs", "rows_ok"))},
+    changes = Changes(
         replace_open={"staged_rows": waiting.where("NOT consumed")},
         append={"staged_rows": waiting.where("consumed").withColumn("processed_at", moment(now))},
     )
+    ledger = partitions.holding(tables, "imports", lambda rows: rows.where(F.col("id").between(*span)))
+    entries = ledger.rows.join(pairs.withColumnRenamed("import_id", "id"), "id", "left")
+    return ledger.replaced_by(entries.withColumn("rows_ok", F.coalesce("pairs", "rows_ok")), changes)

@@ -93,7 +93,7 @@ DEFAULTS = {
 }
 
 # The most rows in a file of the tables whose rows change. A change rewrites only the files that hold its rows.
-FILE_ROWS = {"attempts": 100_000, "staged_rows": 1_000_000, "pair_status": 1_000_000}
+FILE_ROWS = {"attempts": 100_000, "imports": 100_000, "staged_rows": 1_000_000, "pair_status": 1_000_000}
 
 # (table, column, the table whose id the column holds)
 FOREIGN_KEYS = (

@@ -15,6 +15,7 @@ from holdercheck.sources.warehouse import Changes, Part, Tables
 # Rows that change together are stored together: a claim takes the head of the queue, and a reload one import.
 STORED_ORDER = {
     "attempts": ("updated_at", "id"),
+    "imports": ("id",),
     "staged_rows": ("import_id", "row_idx"),
     "pair_status": ("customer_id", "unit_id"),
 }
@@ -31,13 +32,13 @@ class Partitions:
     parts: list[Part]
     others: list[Part]
 
-    def replaced_by(self, rows: DataFrame) -> Changes:
-        """The changes that put these rows in their place and leave the other files alone."""
-        replacement = {self.table: rows.sortWithinPartitions(*STORED_ORDER[self.table])}
-        within = {self.table: (self.parts, self.others)}
-        if self.open_only:
-            return Changes(replace_open=replacement, within=within)
-        return Changes(replace=replacement, within=within)
+    def replaced_by(self, rows: DataFrame, changes: Changes | None = None) -> Changes:
+        """The changes, new or added to, that put these rows in their place and leave the other files alone."""
+        changes = changes or Changes()
+        replacements = changes.replace_open if self.open_only else changes.replace
+        replacements[self.table] = rows.sortWithinPartitions(*STORED_ORDER[self.table])
+        changes.within[self.table] = self.parts, self.others
+        return changes
 
 
 def holding(
@@ -65,3 +66,10 @@ def holding(
     narrowed = replace(tables, parts={table: parts})
     rows = narrowed.open_rows(table) if open_only else narrowed[table]
     return Partitions(table, rows, sum(counts.values()), open_only, parts, others)
+
+
+def remove(tables: Tables, table: str, keys: DataFrame, changes: Changes) -> None:
+    """Add to ``changes`` the removal of the rows that have these keys."""
+    found = holding(tables, table, lambda rows: rows.join(keys, keys.columns, "left_semi"))
+    if found.chosen:
+        found.replaced_by(found.rows.join(keys, keys.columns, "left_anti"), changes)
