@@ -60,20 +60,24 @@ def _letter_table() -> np.ndarray:
 
 
 def _ngrams(texts: pa.Array, orders: Sequence[int], letters: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each order, the hashes of the n-grams of lower-cased letters and single spaces, and the text of each."""
+    """Part by part, the hashes of the n-grams of lower-cased letters and single spaces, and the text of each."""
     padded = [f" {text.lower()} " for text in texts.to_pylist()]
     offsets = offsets_of([len(text) for text in padded])
     points = letters[np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32)]
     kept = points != _SPACE
     kept[1:] |= points[:-1] != _SPACE
     kept[offsets[:-1]] = True
-    points, owners = points[kept].astype(np.uint64), owners_of(offsets)[kept]
-    rolling = np.zeros(len(points) + 1, np.uint64)
-    for order in range(1, max(orders) + 1):
-        rolling = rolling[:-1] * np.uint64(0x9E3779B97F4A7C15) + points[order - 1 :]
-        if order in orders:
-            within_text = owners[: len(rolling)] == owners[order - 1 :]
-            yield mix(rolling[within_text]), owners[order - 1 :][within_text]
+    points, owners = points[kept], owners_of(offsets)[kept]
+    for start in range(0, len(points), _CHUNK_BYTES):
+        part = slice(start, start + _CHUNK_BYTES + max(orders) - 1)
+        rolling = np.zeros(len(points[part]) + 1, np.uint64)
+        for order in range(1, max(orders) + 1):
+            rolling = rolling[:-1] * np.uint64(0x9E3779B97F4A7C15) + points[part][order - 1 :]
+            if order in orders:
+                owner = owners[part][order - 1 :]
+                counted = owners[part][: len(rolling)] == owner
+                counted[_CHUNK_BYTES:] = False
+                yield mix(rolling[counted]), owner[counted]
 
 
 def _probes(hashes: np.ndarray) -> list[np.ndarray]:

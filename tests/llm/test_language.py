@@ -5,6 +5,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
+from holdercheck.llm import language
 from holdercheck.llm.language import fit_filters, identify_language, keep_known_languages
 from tests.llm.corpora import documents, prose
 from tests.support import rows
@@ -35,6 +36,13 @@ def test_texts_without_letters_or_in_unknown_scripts_are_rejected(spark, filters
     assert rows(keep_known_languages(docs, filters), "doc_id", "lang_pred") == [(4, "l9")]
 
 
+def test_a_text_scores_the_same_when_it_is_hashed_in_parts(spark, filters, monkeypatch):
+    docs = documents(spark, [prose(count, count, letters=ALPHABETS["l1"]) for count in (1, 30)])
+    whole = rows(identify_language(docs, filters))
+    monkeypatch.setattr(language, "_CHUNK_BYTES", 7)
+    assert rows(identify_language(docs, filters)) == whole
+
+
 def test_an_overfull_filter_does_not_win_by_false_positives(spark, filters):
     slots = filters.slots.copy()
     slots[0] |= np.random.default_rng(0).random(slots.shape[1]) < 0.95
