@@ -2,7 +2,8 @@
 
 Documents with equal shingle sets collapse into one. The others are bucketed by their parity sketches, which
 loses no similar pair. Pairs from a bucket must pass the bit sketch and are then verified on their texts.
-Only pairs that could still join two groups are ever formed, so a million near copies cost a million checks.
+Only pairs that could still join two groups are ever formed, so a million near copies, or a million pages
+around one template, cost about a million checks.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdercheck.llm.batches import byte_sizes, chunk_bounds
+from holdercheck.llm.batches import byte_sizes, chunk_bounds, text_udf
 from holdercheck.llm.frames import document_key, named, store, store_counted, store_with
 from holdercheck.llm.parity_sketch import BIT_SKETCH_WORDS, Similarity, shingle_sets
 from holdercheck.llm.sketch_buckets import candidate_buckets, profile
@@ -69,29 +70,51 @@ def _labelled(rows: DataFrame, components: DataFrame) -> DataFrame:
     return labelled.withColumn("component", F.coalesce("component", "doc_id"))
 
 
-def _unsettled(members: DataFrame, seed: int) -> DataFrame:
-    """The buckets with several groups: their ``size``, ``pairs`` across groups, ``largest`` group and a ``hub``."""
-    draw = f"xxhash64(doc_id, {seed})"
+def _unsettled(members: DataFrame, step: int) -> DataFrame:
+    """The buckets with several groups: ``size``, ``pairs`` across groups, ``largest`` group, ``fewest`` shingles.
+
+    Their ``hub`` is at first the smallest member, which is the closest to a bare template, and later any member.
+    """
+    draw = f"xxhash64(doc_id, {step})" if step else "n_shingles"
     groups = members.groupBy("bucket", "component").agg(
-        F.expr("double(count(*)) AS size"), F.expr(f"min_by(doc_id, {draw}) AS doc_id")
+        F.expr("double(count(*)) AS size"),
+        F.expr("min(n_shingles) AS fewest"),
+        F.expr(f"min(struct({draw}, doc_id)) AS drawn"),
     )
     buckets = groups.groupBy("bucket").agg(
         F.expr("sum(size) AS size"),
         F.expr("(sum(size) * sum(size) - sum(size * size)) / 2 AS pairs"),
         F.expr("max_by(component, size) AS largest"),
-        F.expr(f"min_by(doc_id, {draw}) AS hub"),
+        F.expr("min(fewest) AS fewest"),
+        F.expr("min(drawn).doc_id AS hub"),
         F.expr("count(*) AS groups"),
     )
     return buckets.where("groups > 1")
 
 
+def _viable(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members that share enough shingles with other groups to be similar even to the smallest in their bucket."""
+
+    def hashes(chunk: pa.Array) -> pa.Array:
+        sets = shingle_sets(chunk, similarity.words)
+        return pa.ListArray.from_arrays(sets.offsets.astype(np.int32), sets.hashes.view(np.int64))
+
+    docs = texts.join(members.select("doc_id", "component").distinct(), "doc_id")
+    docs = docs.withColumn("hashes", text_udf(hashes, "array<bigint>")("text"))
+    shingles = store(docs.select("doc_id", "component", F.explode("hashes").alias("shingle")), "open-shingles")
+    crossing = shingles.groupBy("shingle").agg(F.expr("min(component) < max(component) AS crosses")).where("crosses")
+    shared = join_summary(shingles, crossing, ["shingle"], "left_semi").groupBy("doc_id").count()
+    enough = f"{100 + similarity.percent} * count >= {similarity.percent} * (n_shingles + fewest)"
+    return store(members.join(shared, "doc_id").where(enough), "viable-members")
+
+
 def _components(
     members: DataFrame, links: DataFrame, n_links: int, texts: DataFrame, similarity: Similarity
 ) -> tuple[DataFrame, int]:
     """The components of the given links and all those within buckets, and how many nodes they have at most.
 
-    Members are checked against their bucket's hub for as long as that halves the pairs across groups. Then all
-    of those pairs are checked.
+    Members are checked against their bucket's hub, and those that can link no further are set aside, for as long
+    as that halves the pairs across groups. Then all of those pairs are checked.
     """
     unsettled, open_pairs, exhaustive = members.withColumn("component", F.col("doc_id")), math.inf, False
     for step in count():
@@ -111,10 +134,10 @@ def _components(
         )
         if not n_buckets:
             break
-        buckets = broadcast_if_small(buckets.select("bucket", "largest", "hub"), n_buckets)
+        buckets = broadcast_if_small(buckets.select("bucket", "largest", "fewest", "hub"), n_buckets)
         unsettled = store(members.join(buckets, "bucket"), "open-members")
         exhaustive = pairs_left <= _FEW_PAIRS_PER_MEMBER * n_members or pairs_left > open_pairs / 2
-        open_pairs = pairs_left
+        unsettled, open_pairs = unsettled if exhaustive else _viable(unsettled, texts, similarity), pairs_left
     return components, 2 * n_links
 
 

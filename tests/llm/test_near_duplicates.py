@@ -5,6 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from holdercheck.llm import near_duplicates
 from holdercheck.llm.near_duplicates import duplicate_groups
 from holdercheck.llm.parity_sketch import ShingleSets, Similarity, bit_sketches, cell_sketches, shingle_sets
 from tests.llm.corpora import documents, prose, words
@@ -78,6 +79,22 @@ def test_a_large_group_of_near_copies_among_odd_rows(spark):
     ]
 
 
+def test_templates_and_rival_groups_are_not_compared_pair_by_pair(spark, monkeypatch):
+    # A page is linked if it and the barest one, with 40 words of its own, add at most a third to the template.
+    pages = [f"{prose(304, 'template')} {prose(40 + n % 40, n)}" for n in range(600)]
+    rivals = [f"{prose(304, 'stem')} {prose(55, f'branch {n % 2}')} {n}" for n in range(600)]
+    formed, plausible = [], near_duplicates._plausible
+
+    def counted(pairs, similarity):
+        formed.append(pairs.select("a.doc_id", "b.doc_id").distinct().count())
+        return plausible(pairs, similarity)
+
+    monkeypatch.setattr(near_duplicates, "_plausible", counted)
+    found = rows(duplicate_groups(documents(spark, pages + rivals)), "doc_id", "component_id")
+    assert found == [(n, 600 + n % 2 if n >= 600 else 0 if n % 40 <= 20 else n) for n in range(1200)]
+    assert sum(formed) < 20 * 1200
+
+
 def test_a_threshold_that_sketches_cannot_serve_is_refused():
     with pytest.raises(ValueError, match="similarity"):
         Similarity(percent=50)
