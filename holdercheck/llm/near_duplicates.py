@@ -22,7 +22,7 @@ from holdercheck.llm.batches import byte_sizes, chunk_bounds, text_udf
 from holdercheck.llm.frames import document_key, named, store, store_counted, store_with
 from holdercheck.llm.parity_sketch import BIT_SKETCH_WORDS, Similarity, shingle_sets
 from holdercheck.llm.sketch_buckets import candidate_buckets, profile
-from holdercheck.operators.joins import broadcast_if_small, join_summary
+from holdercheck.operators.joins import broadcast_if_small, join_summary, narrow_to
 from holdercheck.operators.linkage import connected_components
 
 # Once no more pairs than this are open per bucket member, checking them all is cheaper than another pass of stars.
@@ -92,20 +92,21 @@ def _unsettled(members: DataFrame, step: int) -> DataFrame:
     return buckets.where("groups > 1")
 
 
-def _viable(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members that share enough shingles with other groups to be similar even to the smallest in their bucket."""
+def _viable(members: DataFrame, texts: DataFrame, similarity: Similarity) -> tuple[DataFrame, int]:
+    """The members that share enough with other groups to match the smallest in their bucket, and their number."""
 
     def hashes(chunk: pa.Array) -> pa.Array:
         sets = shingle_sets(chunk, similarity.words)
         return pa.ListArray.from_arrays(sets.offsets.astype(np.int32), sets.hashes.view(np.int64))
 
-    docs = texts.join(members.select("doc_id", "component").distinct(), "doc_id")
-    docs = docs.withColumn("hashes", text_udf(hashes, "array<bigint>")("text"))
+    groups = broadcast_if_small(*store_counted(members.select("doc_id", "component").distinct(), "open-documents"))
+    docs = texts.join(groups, "doc_id").withColumn("hashes", text_udf(hashes, "array<bigint>")("text"))
     shingles = store(docs.select("doc_id", "component", F.explode("hashes").alias("shingle")), "open-shingles")
     crossing = shingles.groupBy("shingle").agg(F.expr("min(component) < max(component) AS crosses")).where("crosses")
-    shared = join_summary(shingles, crossing, ["shingle"], "left_semi").groupBy("doc_id").count()
+    crossing = broadcast_if_small(*store_counted(crossing, "crossing-shingles"))
+    shared = shingles.join(crossing, "shingle", "left_semi").groupBy("doc_id").count()
     enough = f"{100 + similarity.percent} * count >= {similarity.percent} * (n_shingles + fewest)"
-    return store(members.join(shared, "doc_id").where(enough), "viable-members")
+    return store_counted(members.join(shared, "doc_id").where(enough), "viable-members")
 
 
 def _components(
@@ -116,13 +117,14 @@ def _components(
     Members are checked against their bucket's hub, and those that can link no further are set aside, for as long
     as that halves the pairs across groups. Then all of those pairs are checked.
     """
-    unsettled, open_pairs, exhaustive = members.withColumn("component", F.col("doc_id")), math.inf, False
+    unsettled, open_texts = members.withColumn("component", F.col("doc_id")), texts
+    open_pairs, exhaustive = math.inf, False
     for step in count():
         if exhaustive:
             pairs = _pairs(unsettled, "component <> largest", "b.component = largest OR a.component < b.component")
         else:
             pairs = _pairs(unsettled, "doc_id = hub", "a.component <> b.component")
-        found, n_found = store_counted(_verified(_plausible(pairs, similarity), texts, similarity), "links")
+        found, n_found = store_counted(_verified(_plausible(pairs, similarity), open_texts, similarity), "links")
         if n_found or step == 0:
             links, n_links = links.union(found), n_links + n_found
             components = connected_components(links, n_links)
@@ -137,7 +139,9 @@ def _components(
         buckets = broadcast_if_small(buckets.select("bucket", "largest", "fewest", "hub"), n_buckets)
         unsettled = store(members.join(buckets, "bucket"), "open-members")
         exhaustive = pairs_left <= _FEW_PAIRS_PER_MEMBER * n_members or pairs_left > open_pairs / 2
-        unsettled, open_pairs = unsettled if exhaustive else _viable(unsettled, texts, similarity), pairs_left
+        if not exhaustive:
+            unsettled, n_members = _viable(unsettled, open_texts, similarity)
+        open_texts, open_pairs = narrow_to(texts, unsettled.select("doc_id"), n_members), pairs_left
     return components, 2 * n_links
 
 

@@ -17,7 +17,7 @@ from holdercheck.llm.parity_sketch import BAND_MASK, Similarity, bit_sketches, c
 from holdercheck.operators.joins import broadcast_if_small
 
 # The cells that a task sorts at a time, before and after the shuffle, at about 60 bytes each.
-CELLS_PER_DEAL = 1_500_000
+CELLS_PER_DEAL = 750_000
 CELLS_PER_GROUP = 500_000
 
 # A cell that this many documents of one deal have is too common to send to one place.
