@@ -127,7 +127,8 @@ def _inspect(warehouse: Warehouse, args: Namespace) -> None:
     """Show what staging would do with each file, and which files are copies of others."""
     lines, tables = read_lines(warehouse.spark, args.path), warehouse.current()
     copies = intake.duplicate_files(lines, tables["imports"]).select("filename", "is_duplicate", "original")
-    _show(staging.plan_staging(tables, lines).drop("header", "open_id").join(copies, "filename").orderBy("filename"), args)
+    plan = staging.plan_staging(tables, lines).drop("header", "open_id")
+    _show(plan.join(copies, "filename").orderBy("filename"), args)
 
 
 @command("quarantine", LANDING)
