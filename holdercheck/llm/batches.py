@@ -12,6 +12,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from holdercheck.llm.memory import releasing
+
 # Working arrays take up to some tens of bytes per byte of text, so batches are handled in chunks.
 CHUNK_BYTES = 2 << 20
 
@@ -30,6 +32,7 @@ def byte_sizes(texts: pa.Array) -> np.ndarray:
 def text_udf(function: Callable[[pa.Array], pa.Array], returns: str, limit: int = CHUNK_BYTES) -> Callable[..., Column]:
     """A column function that hands ``function`` whole texts in chunks, with null read as empty."""
 
+    @releasing
     def by_chunk(texts: pa.Array) -> pa.Array:
         texts = texts.fill_null("")
         return pa.concat_arrays([function(texts[chunk]) for chunk in chunk_bounds(byte_sizes(texts), limit)])

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from holdercheck.llm.batches import byte_sizes, chunk_bounds, mix, offsets_of, owners_of, text_udf
 from holdercheck.llm.frames import with_fields
+from holdercheck.llm.memory import releasing
 from holdercheck.scratch import materialize
 
 UNDETERMINED = "und"
@@ -85,6 +86,7 @@ def _probes(hashes: np.ndarray) -> list[np.ndarray]:
 
 
 def _ngram_counts(sample: DataFrame, orders: Sequence[int]) -> DataFrame:
+    @releasing
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         letters = _letter_table()
         for batch in batches:

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from holdercheck.llm.batches import byte_sizes, chunk_bounds, text_udf
 from holdercheck.llm.frames import document_key, named, store, store_counted, store_with
+from holdercheck.llm.memory import releasing
 from holdercheck.llm.parity_sketch import BIT_SKETCH_WORDS, Similarity, shingle_sets
 from holdercheck.llm.sketch_buckets import candidate_buckets, profile
 from holdercheck.operators.joins import broadcast_if_small, join_summary, narrow_to
@@ -43,6 +44,7 @@ def _plausible(pairs: DataFrame, similarity: Similarity) -> DataFrame:
 def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs of ids ``a`` and ``b`` whose texts are similar."""
 
+    @releasing
     def similar(left: pa.Array, right: pa.Array) -> pa.Array:
         verdicts = []
         for chunk in chunk_bounds(byte_sizes(left) + byte_sizes(right)):

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from holdercheck.llm.batches import byte_sizes, chunk_bounds, offsets_of, run_starts
+from holdercheck.llm.memory import releasing
 from holdercheck.llm.tokens import TOKEN_ID, encode_by_word, encode_whole, word_encoder
 
 _PIECES = "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"
@@ -154,6 +155,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, packing: P
                 for doc_id, (ids, ends) in zip(batch["doc_id"][chunk].to_pylist(), encoded):
                     yield _Document(doc_id, np.concatenate([ids, end]), ends[ends < len(ids)])
 
+    @releasing
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _pack_stream(encode(batches), packing, TaskContext.get().partitionId() << _PLACE_BITS)
 

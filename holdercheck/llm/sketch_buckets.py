@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from holdercheck.llm.batches import byte_sizes, chunk_bounds, mix, run_starts, text_udf
 from holdercheck.llm.frames import document_key, named, shuffle_partitions, store, store_counted, with_fields
+from holdercheck.llm.memory import releasing
 from holdercheck.llm.parity_sketch import BAND_MASK, Similarity, bit_sketches, cell_sketches, shingle_sets
 from holdercheck.operators.joins import broadcast_if_small
 
@@ -77,6 +78,7 @@ def _shared_cells(docs: DataFrame, similarity: Similarity, groups: int) -> DataF
     and one row of that cell is marked as the ``witness`` that has the number.
     """
 
+    @releasing
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for signatures, ids in _cells_of(batches, similarity):
             copies, leading = _tally(signatures, np.ones(len(ids), np.int32))
@@ -88,6 +90,7 @@ def _shared_cells(docs: DataFrame, similarity: Similarity, groups: int) -> DataF
             lists = [pa.ListArray.from_arrays(offsets, values[order]) for values in (signatures, ids, weights)]
             yield pa.record_batch([group[order[starts]].view(np.int64), *lists], ["group", "cells", "ids", "weights"])
 
+    @releasing
     def keep_shared(group: pa.Table) -> pa.Table:
         signatures, ids, weights = (pc.list_flatten(group[name]).to_numpy() for name in ("cells", "ids", "weights"))
         holders, witness = _tally(signatures, weights)[0], weights > 1

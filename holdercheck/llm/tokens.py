@@ -19,7 +19,7 @@ from holdercheck.llm.batches import offsets_of, split_words
 
 TOKEN_ID = np.dtype("<u4")
 
-# The distinct words whose ids a Python worker remembers, at about 150 bytes each.
+# The distinct words whose ids a Python worker remembers, at about 40 bytes each.
 CACHED_WORDS = 600_000
 _LONGEST_CACHED = 64
 
@@ -64,22 +64,30 @@ def word_encoder(tokenizer: Tokenizer) -> WordEncoder | None:
     return next((encode for encode in candidates if b"".join(encode(tokenizer, _PROBE.split())) == expected), None)
 
 
+def _cached_ids(tokenizer: Tokenizer, encode: WordEncoder, words: pa.Array, cache: dict[str, pa.Array]) -> pa.Array:
+    """The ids of each of the distinct ``words``. The cache starts empty and holds the columns ``words`` and ``ids``."""
+    known_words, known_ids = cache.get("words", words[:0]), cache.get("ids", pa.array([], pa.large_binary()))
+    places = pc.index_in(known_words, words)
+    found = places.drop_null().to_numpy()
+    missing = np.delete(np.arange(len(words)), found)
+    new_words = words.take(missing)
+    new_ids = pa.array(encode(tokenizer, new_words.to_numpy(zero_copy_only=False).tolist()), pa.large_binary())
+    if len(known_words) < CACHED_WORDS:
+        short = pc.less_equal(pc.binary_length(new_ids), _LONGEST_CACHED)
+        cache["words"] = pa.concat_arrays([known_words, new_words.filter(short)])
+        cache["ids"] = pa.concat_arrays([known_ids, new_ids.filter(short)])
+    order = np.empty(len(words), np.int64)
+    order[np.concatenate([found, missing])] = np.arange(len(words))
+    return pa.concat_arrays([known_ids.filter(places.is_valid()), new_ids]).take(order)
+
+
 def encode_by_word(
-    tokenizer: Tokenizer, encode: WordEncoder, texts: pa.Array, cache: dict[str, bytes]
+    tokenizer: Tokenizer, encode: WordEncoder, texts: pa.Array, cache: dict[str, pa.Array]
 ) -> list[tuple[np.ndarray, np.ndarray]]:
     """Each text's ids, and the counts of ids at which a sentence or a line ends."""
     lines = pc.split_pattern(texts, "\n")
     words = split_words(lines.flatten())
-    distinct = words.vocabulary.to_numpy(zero_copy_only=False).tolist()
-    encoded = list(map(cache.get, distinct))
-    missing = [index for index, ids in enumerate(encoded) if ids is None]
-    has_room = len(cache) < CACHED_WORDS
-    for index, ids in zip(missing, encode(tokenizer, [distinct[index] for index in missing])):
-        encoded[index] = ids
-        if has_room and len(ids) <= _LONGEST_CACHED:
-            cache[distinct[index]] = ids
-
-    _, offsets, data = pa.array(encoded, pa.large_binary()).take(words.codes).buffers()
+    _, offsets, data = _cached_ids(tokenizer, encode, words.vocabulary, cache).take(words.codes).buffers()
     before_word = np.frombuffer(offsets, np.int64, len(words.codes) + 1) // TOKEN_ID.itemsize
     ids = np.frombuffer(data, TOKEN_ID, before_word[-1])
     closes = pc.match_substring_regex(words.vocabulary, f"{_SENTENCE_END}$").to_numpy(zero_copy_only=False)
