@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdercheck.llm.batches import text_udf
-from holdercheck.llm.frames import ascii_lower, with_fields
+from holdercheck.llm.frames import ascii_lower, store_with, with_fields, with_findings
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -99,16 +99,46 @@ def _longest_rule(rules: Sequence[Rule]) -> Column:
     return F.coalesce(*fitting)
 
 
-def judge_urls(urls: DataFrame, rules: Sequence[Rule] = (), vocabulary: Vocabulary = Vocabulary()) -> DataFrame:
+def _listed_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
+    """The longest fitting ``rule`` of a table, and its ``verdict``, for each ``host`` and ``path`` that has one.
+
+    An address asks for its host's suffixes and, under each, for those prefixes of its path that are as long as some
+    rule's. Both joins are on equal keys, so a host's addresses are never paired with all of its rules.
+    """
+    rules = rules.select("verdict", F.col("host").alias("domain"), F.col("path").alias("prefix")).dropna().distinct()
+    rules, most_labels = store_with(rules, "url-rules", F.max(F.size(F.split("domain", r"\."))))
+    lengths = rules.groupBy("domain").agg(F.collect_set(F.length("prefix")).alias("lengths"))
+
+    places = urls.select(url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path")).distinct()
+    domains = F.expr(f"transform(sequence(1, {max(most_labels, 1)}), n -> substring_index(host, '.', -n))")
+    listed = places.withColumn("domain", F.explode(F.array_distinct(domains))).join(lengths, "domain")
+    prefixes = F.expr("transform(filter(lengths, n -> n <= length(path)), n -> left(path, n))")
+    fitting = listed.select("host", "path", "domain", F.explode(prefixes).alias("prefix"))
+    fitting = fitting.join(rules, ["domain", "prefix"]).withColumn("rule", F.concat("domain", "prefix"))
+    precedence = F.struct(-F.length("rule"), F.col("verdict") != BLOCK, "verdict", "domain", "rule")
+    best = fitting.groupBy("host", "path").agg(F.min(precedence).alias("best"))
+    return best.select("host", "path", "best.rule", "best.verdict")
+
+
+def judge_urls(
+    urls: DataFrame, rules: Sequence[Rule] | DataFrame = (), vocabulary: Vocabulary = Vocabulary()
+) -> DataFrame:
     """Add the ``host`` and ``path`` of ``url``, the ``rule`` that decides, if any, and the ``verdict``.
 
     The longest fitting rule wins, and block wins a tie. Otherwise the vocabulary decides: one automaton finds
     its terms anywhere in the percent-decoded address, and those with no letter on either side are listed as
     ``strict_terms`` and ``soft_terms``, with their ``soft_weight``. A null or empty address is allowed.
-    The rules become one expression, so keep them to some hundreds.
+
+    A sequence of rules becomes one expression and needs no shuffle, which suits some hundreds. Give a longer list as
+    a table with ``verdict``, ``host`` and ``path``. It is joined, with the same result; rows with a null are ignored.
     """
     judged = with_fields(urls, _term_hits(urls, vocabulary))
     judged = judged.withColumns({"host": url_host(F.col("url")), "path": url_path(F.col("url"))})
     several = (F.size("soft_terms") >= vocabulary.min_soft_terms) & (F.col("soft_weight") >= vocabulary.min_soft_weight)
     by_terms = F.when((F.size("strict_terms") > 0) | several, BLOCK).otherwise(ALLOW)
-    return with_fields(judged, _longest_rule(rules)).withColumn("verdict", F.coalesce("verdict", by_terms))
+    if isinstance(rules, DataFrame):
+        listed, place = _listed_rules(urls, rules), {"host": F.col("host"), "path": F.col("path")}
+        judged = with_findings(judged, listed, place, lambda found: {name: found[name] for name in ("rule", "verdict")})
+    else:
+        judged = with_fields(judged, _longest_rule(rules))
+    return judged.withColumn("verdict", F.coalesce("verdict", by_terms))

@@ -1,5 +1,7 @@
 """All addresses here are made up."""
 
+from itertools import product
+
 from holdercheck.llm.queries import URL_RULES
 from holdercheck.llm.urls import Rule, Vocabulary, judge_urls
 from tests.llm.corpora import table
@@ -41,3 +43,21 @@ def test_phrases_empty_vocabularies_and_tied_rules(spark):
     urls, tied = ["http://a.test/link_farm", "http://b.test/"], [Rule("allow", "b.test"), Rule("block", "b.test")]
     assert judge(spark, urls, ["verdict"], (), Vocabulary(["link farm"], {})) == [("block",), ("allow",)]
     assert judge(spark, urls, ["verdict"], tied, Vocabulary([], {})) == [("allow",), ("block",)]
+
+
+def test_a_table_of_rules_decides_like_a_sequence(spark):
+    hosts = ["net", "planet", "A.Example.NET", "badexample.net", "example.com", "a.b.c.org", ".org", "b.test", ""]
+    paths = ["", "/", "/en", "/en/", "/de/x", "/fr/casino", "/casino"]
+    urls = [None, "", *(f"http://{host}{path}" for host, path in product(hosts, paths))] * 2
+    rules = [*URL_RULES, *URL_RULES, Rule("allow", "b.test"), Rule("block", "b.test"), Rule("block", "c.org", "")]
+    listed = spark.createDataFrame([*rules, ("block", None, "/")], "verdict string, host string, path string")
+    columns = ["host", "path", "rule", "verdict"]
+    assert judge(spark, urls, columns, listed) == judge(spark, urls, columns, rules)
+    assert judge(spark, urls, columns, listed.limit(0)) == judge(spark, urls, columns)
+
+
+def test_a_host_may_have_very_many_rules(spark):
+    listed = spark.range(200_000).selectExpr("'block' AS verdict", "'a.test' AS host", "concat('/', id, '/') AS path")
+    urls = ["http://www.a.test/199999/page", "http://a.test/200000/", "http://b.test/1/"]
+    expected = [("a.test/199999/", "block"), (None, "allow"), (None, "allow")]
+    assert judge(spark, urls, ["rule", "verdict"], listed) == expected
