@@ -1,48 +1,64 @@
 """Extract the main text of web pages by removing what the other pages of their host repeat.
 
-Pages are parsed where they are read, so only their text is shuffled. The token streams of a host's pages are
-concatenated, and a suffix array finds the long substrings that distinct pages share. Blocks that these cover
-go and the unique runs stay. The markup then settles what repetition cannot: a reader's comment is unique
+Pages are parsed where they are read and stored in arrays of bounded size. The token streams of an array's pages are
+concatenated, and a suffix array finds the long substrings that distinct pages of a host share. The pages of all other
+arrays are added to its counts by the hashes of those substrings, so every page meets its whole host. Blocks that
+repeats cover go and the unique runs stay. The markup then settles what repetition cannot: a reader's comment is unique
 but no article, an article that was copied is repeated but no boilerplate, and a lone page repeats nothing.
 """
 
 from __future__ import annotations
 
+import json
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import groupby
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdercheck.llm.batches import offsets_of, owners_of, split_words, text_udf
-from holdercheck.llm.frames import store_counted
+from holdercheck.llm.batches import mix, offsets_of, owners_of, run_starts, split_words
+from holdercheck.llm.frames import shuffle_partitions, store, store_with
 from holdercheck.llm.html_blocks import FURNITURE, UNMARKED, Block, read_blocks
+from holdercheck.llm.memory import releasing
+from holdercheck.llm.shared_counts import (
+    COUNTS_SQL,
+    answer_counts,
+    buckets_of,
+    counted_elsewhere,
+    each_row,
+    packed_counts,
+)
 from holdercheck.llm.suffix_array import covered_by_repeats
 from holdercheck.llm.urls import url_host
-from holdercheck.operators.joins import broadcast_if_small
+from holdercheck.operators.joins import broadcast_if_small, join_summary, union_all
 
-# A page's blocks travel as one list per field, which shuffles smaller than a list of structs.
+# An array has one row per distinct page: its host, the rows that have it, and one list per field of its blocks.
 _FIELD_TYPES = [pa.string(), pa.string(), pa.int32(), pa.int8(), pa.bool_()]
-_BLOCKS = pa.struct([(name, pa.list_(kind)) for name, kind in zip(Block._fields, _FIELD_TYPES)])
-_BLOCKS_SQL = "text array<string>, path array<string>, parent array<int>, zone array<tinyint>, is_link array<boolean>"
+_LISTS = [("page_ids", pa.int64()), ("urls", pa.string()), *zip(Block._fields, _FIELD_TYPES)]
+_PAGES = pa.schema([("host", pa.int64()), *((name, pa.list_(kind)) for name, kind in _LISTS)])
+_ARRAYS = pa.schema([("pages", pa.binary()), ("digests", pa.list_(pa.binary())), ("chars", pa.int64())])
 _TEXTS = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("text", pa.string()), ("n_repeated", pa.int64())])
 
-# The text in one suffix array, whose working arrays take about 15 bytes per character.
+# The text in one suffix array, or behind one bucket of hashes. Working arrays take about 25 bytes per character.
 _ARRAY_CHARS = 8_000_000
 
+# The hashes take more room than the text, so they are shuffled one share after another.
+_SHARES = 4
+
 
 @dataclass(frozen=True)
 class Repeats:
     """What counts as boilerplate.
 
     A block is *repeated* if ``min_cover`` of its words lie in substrings of ``min_tokens`` words and block
-    starts that another page has. It is *template* if ``template_share`` of the pages have them, and at least
-    ``template_pages``. A host is dealt by hash into arrays of about ``pages_per_array`` pages, which each
-    hold its template in the same share.
+    starts that another page of its host has. It is *template* if ``template_share`` of the host's pages have them,
+    and at least ``template_pages``. ``pages_per_array`` bounds what a task holds at a time, and changes no result.
     """
 
     min_tokens: int = 8
@@ -52,20 +68,59 @@ class Repeats:
     pages_per_array: int = 200
 
 
-def _repetition(pages: Sequence[Sequence[Block]], repeats: Repeats) -> Iterator[tuple[list[bool], list[bool]]]:
-    """For each of the distinct pages, which of its blocks are repeated and which are template."""
-    runs = [
-        run
-        for number, blocks in enumerate(pages)
-        for run in (*(f"{block.path} {block.text}" for block in blocks), f"</page/{number}>")
-    ]
-    words = split_words(pa.array(runs, pa.string()))
-    first_runs, starts = offsets_of([len(blocks) + 1 for blocks in pages]), words.offsets[:-1]
-    supports = [2, max(repeats.template_pages, repeats.template_share * len(pages))]
-    covers = covered_by_repeats(words.codes, owners_of(words.offsets[first_runs]), repeats.min_tokens, supports)
-    enough = repeats.min_cover * (np.diff(words.offsets) - 1)
-    repeated, template = ((np.add.reduceat(cover, starts) - cover[starts] >= enough).tolist() for cover in covers)
-    return ((repeated[first : end - 1], template[first : end - 1]) for first, end in zip(first_runs, first_runs[1:]))
+class _Stream(NamedTuple):
+    """An array's tokens: each block's path and words, and an end mark after each page.
+
+    ``keys`` hashes the host with the substring at each of the ``starts``, and then once alone for each page, so
+    that the pages of a host are counted like those of a substring. ``key_pages`` says whose each key is.
+    """
+
+    codes: np.ndarray
+    pages: np.ndarray
+    block_starts: np.ndarray
+    block_ends: np.ndarray
+    starts: np.ndarray
+    keys: np.ndarray
+    key_pages: np.ndarray
+
+
+def _stream(array: pa.RecordBatch, length: int) -> _Stream:
+    words = split_words(pc.binary_join_element_wise(array["path"].flatten(), array["text"].flatten(), " "))
+    first_blocks = offsets_of(pc.list_value_length(array["text"]).to_numpy())
+    first_words, numbers = words.offsets[first_blocks], np.arange(len(array))
+    codes = np.insert(words.codes, first_words[1:], len(words.vocabulary) + numbers)
+    offsets = offsets_of(np.diff(first_words) + 1)
+    pages, marks_before = owners_of(offsets), owners_of(first_blocks)
+    starts = np.flatnonzero(np.arange(len(codes)) + length < offsets[1:][pages])
+
+    spellings = words.vocabulary.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    hosts = array["host"].to_numpy().view(np.uint64)
+    tokens = np.concatenate([np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64), hosts])[codes]
+    hashes = hosts[pages]
+    for shift in range(length):
+        following = tokens[shift:]
+        hashes = mix(hashes[: len(following)] + following)
+    keys, key_pages = np.concatenate([hashes[starts], hosts]), np.concatenate([pages[starts], numbers])
+    block_starts, block_ends = words.offsets[:-1] + marks_before, words.offsets[1:] + marks_before
+    return _Stream(codes, pages, block_starts, block_ends, starts, keys, key_pages)
+
+
+def _repetition(
+    array: pa.RecordBatch, counted: np.ndarray, answers: Iterable[dict], n_buckets: int, repeats: Repeats
+) -> list[list[bool]]:
+    """Which of all the array's blocks are repeated, and which are template."""
+    stream = _stream(array, repeats.min_tokens)
+    elsewhere, others = np.zeros(len(stream.codes), np.int64), counted_elsewhere(stream.keys, answers, n_buckets)
+    elsewhere[stream.starts], other_pages = np.split(others, [len(stream.starts)])
+    _, hosts = np.unique(array["host"].to_numpy(), return_inverse=True)
+    host_pages = np.bincount(hosts, counted)[hosts] + other_pages
+    supports = [2, np.maximum(repeats.template_pages, repeats.template_share * host_pages)[stream.pages]]
+    # The same word is a different token on each host.
+    tokens = pa.array(hosts[stream.pages] << 32 | stream.codes).dictionary_encode().indices.to_numpy()
+    covers = covered_by_repeats(tokens, stream.pages, repeats.min_tokens, supports, counted, elsewhere)
+    first_words, ends = stream.block_starts + 1, stream.block_ends
+    enough = repeats.min_cover * (ends - first_words)
+    return [(sums[ends] - sums[first_words] >= enough).tolist() for sums in map(offsets_of, covers)]
 
 
 def _unmarked_article(blocks: Sequence[Block], repeated: Sequence[bool], template: Sequence[bool]) -> Iterable[int]:
@@ -92,18 +147,71 @@ def _article_text(blocks: Sequence[Block], repeated: Sequence[bool], template: S
     return whole if is_copied_article else without_template
 
 
-def _extract_group(pages: Sequence[tuple[int, str, tuple[Block, ...]]], repeats: Repeats) -> pa.RecordBatch:
-    distinct = list(dict.fromkeys(blocks for _, _, blocks in pages))
-    outcomes = {
-        blocks: (_article_text(blocks, repeated, template), sum(repeated))
-        for blocks, (repeated, template) in zip(distinct, _repetition(distinct, repeats))
-    }
-    return pa.record_batch(list(zip(*((page_id, url, *outcomes[blocks]) for page_id, url, blocks in pages))), _TEXTS)
+def _packed(pages: dict[bytes, dict], chars: int) -> pa.RecordBatch:
+    """Distinct pages by their digests as one row, compressed so that it is as small in a shuffle as on disk."""
+    sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 3), use_threads=False)
+    with pa.ipc.new_stream(sink, _PAGES, options=options) as writer:
+        writer.write_batch(pa.RecordBatch.from_pylist(list(pages.values()), _PAGES))
+    return pa.record_batch([[sink.getvalue().to_pybytes()], [list(pages)], [chars]], _ARRAYS)
+
+
+def _unpacked(row: dict) -> tuple[pa.RecordBatch, np.ndarray]:
+    """An array's distinct pages, and which of them are counted here and not in another array."""
+    copies = set(row["copies"] or ())
+    array = pa.ipc.open_stream(row["pages"], options=pa.ipc.IpcReadOptions(use_threads=False)).read_next_batch()
+    return array, np.array([digest not in copies for digest in row["digests"]])
+
+
+def _stored_arrays(pages: DataFrame, pages_per_array: int) -> tuple[DataFrame, int]:
+    """One row per array, whose ``copies`` are the pages that an earlier one has too, and the characters in all."""
+
+    @releasing
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, count, chars = {}, 0, 0
+        for row in each_row(batches):
+            blocks = read_blocks(row["html"] or "")
+            digest = xxhash.xxh3_128_digest(json.dumps([row["host"], blocks]).encode())
+            if digest not in held:
+                fields = {name: [block[place] for block in blocks] for place, name in enumerate(Block._fields)}
+                held[digest] = {"host": row["host"], "page_ids": [], "urls": [], **fields}
+                chars += sum(map(len, fields["text"]))
+            held[digest]["page_ids"].append(row["page_id"])
+            held[digest]["urls"].append(row["url"])
+            count += 1
+            if count >= pages_per_array or chars > _ARRAY_CHARS:
+                yield _packed(held, chars)
+                held, count, chars = {}, 0, 0
+        if held:
+            yield _packed(held, chars)
+
+    host = F.xxhash64(url_host(F.col("url"))).alias("host")
+    pages = pages.select(F.col("page_id").cast("bigint"), "url", "html", host)
+    parsed = pages.mapInArrow(parse, "pages binary, digests array<binary>, chars bigint")
+    arrays, chars = store_with(parsed.withColumn("array", F.monotonically_increasing_id()), "arrays", F.sum("chars"))
 
+    held = arrays.select("array", F.explode("digests").alias("digest"))
+    firsts = held.groupBy("digest").agg(F.min("array").alias("first"), F.count("*").alias("arrays")).where("arrays > 1")
+    later = join_summary(held, firsts, ["digest"], "inner").where(F.col("array") != F.col("first"))
+    listed = later.groupBy("array").agg(F.collect_list("digest").alias("copies"))
+    copies = broadcast_if_small(*store_with(listed, "copied-pages", F.sum(F.size("copies"))))
+    return arrays.join(copies, "array", "left"), chars
 
-def _parse(htmls: pa.Array) -> pa.Array:
-    no_blocks = ((),) * len(Block._fields)
-    return pa.array([tuple(zip(*read_blocks(html))) or no_blocks for html in htmls.to_pylist()], _BLOCKS)
+
+def _page_counts(arrays: DataFrame, length: int, n_buckets: int, share: int) -> DataFrame:
+    """How many of each array's counted pages have each key in one share of the buckets."""
+
+    @releasing
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in each_row(batches):
+            array, counted = _unpacked(row)
+            stream = _stream(array, length)
+            chosen = np.flatnonzero(buckets_of(stream.keys, n_buckets) % _SHARES == share)
+            keys, codes = np.unique(stream.keys[chosen], return_inverse=True)
+            pairs = np.sort(codes * len(array) + stream.key_pages[chosen])
+            codes, pages = np.divmod(pairs[run_starts(pairs)], len(array))
+            yield packed_counts(row["array"], keys, np.bincount(codes, counted[pages]), n_buckets)
+
+    return arrays.mapInArrow(count, COUNTS_SQL)
 
 
 def extract_main_text(pages: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
@@ -112,26 +220,26 @@ def extract_main_text(pages: DataFrame, repeats: Repeats = Repeats()) -> DataFra
     Blocks are joined by a blank line, and a page with null html or no article has an empty text. Every row is
     returned. Pages with the same blocks count as one, and those without a host form a host of their own.
     """
+    arrays, chars = _stored_arrays(pages, repeats.pages_per_array)
+    n_buckets = max(_SHARES * shuffle_partitions(pages), chars // _ARRAY_CHARS)
 
+    @releasing
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        few_at_a_time = (batch.slice(start, 100) for batch in batches for start in range(0, len(batch), 100))
-        rows = (row for few in few_at_a_time for row in few.to_pylist())
-        for _, group in groupby(rows, lambda row: row["array"]):
-            held, chars = [], 0
-            for row in group:
-                if chars > _ARRAY_CHARS:
-                    yield _extract_group(held, repeats)
-                    held, chars = [], 0
-                held.append((row["page_id"], row["url"], tuple(map(Block, *row["blocks"].values()))))
-                chars += sum(map(len, row["blocks"]["text"]))
-            yield _extract_group(held, repeats)
-
-    host = F.xxhash64(url_host(F.col("url"))).alias("host")
-    pages = pages.select(F.col("page_id").cast("bigint"), "url", "html", host)
-    sizes = pages.groupBy("host").agg(F.ceil(F.count("*") / repeats.pages_per_array).alias("arrays"))
-    large_hosts = broadcast_if_small(*store_counted(sizes.where("arrays > 1"), "large-hosts"))
-    parsed = pages.withColumn("blocks", text_udf(_parse, _BLOCKS_SQL)("html")).join(large_hosts, "host", "left")
-    array = F.xxhash64("host", F.pmod(F.xxhash64("page_id", "url"), "arrays")).alias("array")
-    dealt = parsed.select(array, "page_id", "url", "blocks").repartition("array")
+        for row in each_row(batches):
+            array, counted = _unpacked(row)
+            repeated, template = _repetition(array, counted, row["answers"] or (), n_buckets, repeats)
+            texts, own = [], slice(0, 0)
+            for page in array.to_pylist():
+                blocks = list(map(Block, *(page[name] for name in Block._fields)))
+                own = slice(own.stop, own.stop + len(blocks))
+                outcome = _article_text(blocks, repeated[own], template[own]), sum(repeated[own])
+                texts += [(*place, *outcome) for place in zip(page["page_ids"], page["urls"])]
+            yield pa.record_batch(list(zip(*texts)), _TEXTS)
+
+    answers = union_all(
+        store(answer_counts(_page_counts(arrays, repeats.min_tokens, n_buckets, share)), "shared-substrings")
+        for share in range(_SHARES)
+    )
+    by_array = answers.groupBy("array").agg(F.collect_list(F.struct("bucket", "places", "counts")).alias("answers"))
     returns = "page_id bigint, url string, text string, n_repeated bigint"
-    return dealt.sortWithinPartitions("array", "page_id", "url").mapInArrow(extract, returns)
+    return arrays.join(by_array, "array", "left").mapInArrow(extract, returns)

@@ -28,17 +28,29 @@ def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray
     return positions, ranks
 
 
-def covered_by_repeats(tokens: np.ndarray, pages: np.ndarray, length: int, supports: Sequence[int]) -> list[np.ndarray]:
+def covered_by_repeats(
+    tokens: np.ndarray,
+    pages: np.ndarray,
+    length: int,
+    supports: Sequence[int | np.ndarray],
+    counted: np.ndarray | None = None,
+    elsewhere: int | np.ndarray = 0,
+) -> list[np.ndarray]:
     """For each support, which tokens lie in a substring of ``length`` or more that so many pages have.
 
     ``pages`` gives each token's page and never falls, and every page ends with a token that no other has.
     A longer repeat is covered by its repeats of exactly ``length``, so the suffixes need no deeper sort.
+    ``counted`` says which pages count, if not all do, and ``elsewhere`` how many pages beyond these have the
+    substring that starts at each token. A support may differ from token to token.
     """
     positions, ranks = suffix_array(tokens, length)
     new_prefix = run_starts(ranks)
     interval = np.cumsum(new_prefix) - 1
     n_pages = np.empty(len(tokens), np.int64)
-    n_pages[positions] = np.bincount(interval[new_prefix | run_starts(pages[positions])])[interval]
+    new_page = new_prefix | run_starts(pages[positions])
+    weights = None if counted is None else counted[pages[positions[new_page]]]
+    n_pages[positions] = np.bincount(interval[new_page], weights)[interval]
+    n_pages += elsewhere
 
     def covered(starts: np.ndarray) -> np.ndarray:
         open_repeats = np.cumsum(starts)

@@ -45,6 +45,26 @@ def test_repetition_alone_finds_the_article_on_a_host_of_several_arrays(spark):
     assert found == [f"Story{n}\n\n{prose(30, n)}\n\n{prose(9, -n - 1)}" for n in range(90)]
 
 
+@pytest.mark.parametrize("pages_per_array", [1, 7, 1000])
+def test_every_page_meets_its_whole_host_however_small_the_arrays(spark, pages_per_array):
+    def with_advert(number):
+        return f"<div><p>{prose(30, number)}</div><div>{prose(12, f'advert {number % 15}')}</div>"
+
+    def with_notice(number, pages):
+        return f"<article><p>{prose(30, number)}<p>{NOTICE * (number < pages)}</article>"
+
+    below_share = [f"{prose(30, n)}\n\n{NOTICE * (n < 8)}".strip() for n in range(11)]
+    cases = [
+        *(("http://pairs.test/", with_advert(n), prose(30, n), 1) for n in range(30)),
+        *(("http://most.test/", with_notice(n, 8), prose(30, n), int(n < 8)) for n in [*range(10), 9, 9]),
+        *(("http://some.test/", with_notice(n, 8), below_share[n], int(n < 8)) for n in [*range(11), *range(8)]),
+        *[("http://copies.test/", with_advert(0), f"{prose(30, 0)}\n\n{prose(12, 'advert 0')}", 0)] * 9,
+    ]
+    pages = table(spark, "pages", [(number, *case[:2]) for number, case in enumerate(cases)]).coalesce(1)
+    found = extract_main_text(pages, Repeats(pages_per_array=pages_per_array))
+    assert rows(found, "page_id", "text", "n_repeated") == [(number, *case[2:]) for number, case in enumerate(cases)]
+
+
 def test_template_goes_from_an_article_but_copied_articles_stay(spark):
     pages = [("http://a.test/", f"<article><p>{prose(40, n // 2)}<p>{n}<p>{NOTICE}</article>") for n in range(8)]
     mirrors = [("http://b.test/", f"<p>visitor {n}<article>{NOTICE}</article>") for n in range(8)]
