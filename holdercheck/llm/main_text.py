@@ -142,9 +142,8 @@ def _article_text(blocks: Sequence[Block], repeated: Sequence[bool], template: S
     else:
         article = _unmarked_article(blocks, repeated, template)
     own = [index for index in article if not (template[index] or (repeated[index] and blocks[index].is_link))]
-    whole, without_template = ("\n\n".join(blocks[index].text for index in kept) for kept in (article, own))
-    is_copied_article = zone > UNMARKED and 2 * len(without_template) < len(whole)
-    return whole if is_copied_article else without_template
+    is_copied_article = zone > UNMARKED and not own
+    return "\n\n".join(blocks[index].text for index in (article if is_copied_article else own))
 
 
 def _packed(pages: dict[bytes, dict], chars: int) -> pa.RecordBatch:

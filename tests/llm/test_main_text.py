@@ -71,6 +71,13 @@ def test_template_goes_from_an_article_but_copied_articles_stay(spark):
     assert extract(spark, pages + mirrors) == [f"{prose(40, n // 2)}\n\n{n}" for n in range(8)] + [NOTICE] * 8
 
 
+def test_template_goes_even_if_it_is_longer_than_the_article(spark):
+    articles = [prose(9, n % 8) for n in range(10)]
+    notice = f"<div>{NOTICE} {prose(60, 'terms')}</div>"
+    pages = [("http://a.test/", f"<p>visitor {n}<main><p>{text}{notice}</main>") for n, text in enumerate(articles)]
+    assert extract(spark, pages) == articles
+
+
 def test_lone_repeated_and_empty_pages(spark):
     lone = f"""<html><head><title>Tab</title><style>p {{}}</style><body class="has-sidebar"><header>Site</header>
         <form><nav>Menu</nav><article><header><h1>Caf&eacute; &amp;amp; bar</h1></header><script>"</p>"</script>
