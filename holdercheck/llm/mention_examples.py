@@ -41,6 +41,15 @@ CUES = {
     ],
 }
 
+# The cues that are clear enough for a mention without a capital or a digit. Ordinary words may follow the others.
+CLEAR_CUES = {
+    "name": [*"Mr. Mrs. Ms. Dr. Prof. Name: Author:".split(), *["my name is"] * 3],
+    "secret": [cue for cue in CUES["secret"] if not cue.endswith(" is ")],
+}
+OTHER_CUES = [cue.strip() for kind, cues in CUES.items() for cue in cues if cue and cue not in CLEAR_CUES.get(kind, ())]
+
+CASELESS_SCRIPTS = ["山川木本林森石村井上", "ابتجحدرسعكلمن", "אבגדהוזחטילמ", "कगचजतदनपमरलस", "김이박최정민서준"]
+
 FUNCTION_WORDS = """
     the of and to a in is was that it for on with as by at from this be are my we i you he she they not or an
     le la les de des du et un une en der die das und ein am zu el los que y
@@ -57,6 +66,9 @@ class _Writer:
     def word(self) -> str:
         return "".join(self.random.choices("aeioubcdfghklmnprstvéü", k=self.random.randint(3, 9)))
 
+    def caseless(self) -> str:
+        return "".join(self.random.choices(self.random.choice(CASELESS_SCRIPTS), k=self.random.randint(2, 6)))
+
     def date(self) -> str:
         day, month, year = self.random.randint(1, 28), self.random.randint(1, 12), self.random.randint(1930, 2020)
         spelled = [f"{day} {MONTHS[month - 1]} {year}", f"{MONTHS[month - 1]} {day}, {year}"]
@@ -87,6 +99,9 @@ class _Writer:
             lambda: " ".join(self.capitalised().upper() + self.random.choice(["", "!!"]) for _ in range(count)),
             lambda: str(self.random.randrange(10 ** self.random.choice([1, 3, 4, 16]))),
             lambda: f"{count} {titled}",
+            lambda: f"{self.random.choice(OTHER_CUES)} {self.word()}",
+            lambda: " ".join(self.caseless() for _ in range(count)),
+            lambda: self.random.choice([" | ", " * ", ", ", "\n"]).join(self.word() for _ in range(count)),
             self.date,
             self.code,
         ]
@@ -101,7 +116,13 @@ class _Writer:
         pick, surname, place = self.random.choice, self.word().title(), self.capitalised()
         mentions = [("", pick([place, place, place.upper()]), None) for _ in range(pick([0, 1, 2, 3, 6, 16]))]
         kind = pick(["name", "name", "name", *CUES])
-        if kind == "name":
+        is_plain = self.random.random() < 0.25
+        if kind == "name" and is_plain:
+            first, last = pick([[pick(FIRST_NAMES).lower(), surname.lower()], [self.caseless(), self.caseless()]])
+            mentions.append((f"{pick(CLEAR_CUES[kind])} ", pick([f"{first} {last}", last]), kind))
+        elif kind == "secret" and is_plain:
+            mentions.append((pick(CLEAR_CUES[kind]) + pick(["", '"']), self.word() + self.word(), kind))
+        elif kind == "name":
             full, unknown = f"{pick(FIRST_NAMES)} {surname}", f"{self.word().title()} {surname}"
             mentions.append(pick([("", full, kind), (f"{pick(CUES[kind])} ", pick([full, unknown, surname]), kind)]))
             forms = [surname, surname, surname, f"{surname}'s", surname.upper()]
@@ -109,7 +130,8 @@ class _Writer:
         elif kind == "secret":
             mentions.append((pick(CUES[kind]) + pick(["", '"']), self.code(), kind))
         elif kind:
-            mentions.append((f"{pick(CUES[kind])} ", self.address() if kind == "address" else self.date(), kind))
+            mention = self.address() if kind == "address" else self.date()
+            mentions.append((f"{pick(CUES[kind])} ", mention.lower() if is_plain else mention, kind))
         return self.random.sample(mentions, len(mentions))
 
     def example(self) -> tuple[str, list[Span]]:

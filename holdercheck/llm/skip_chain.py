@@ -2,8 +2,11 @@
 
 Neighbouring tokens share a potential, and so does each token with the next similar one in its text, however
 far away (Sutton and McCallum, "Collective segmentation and labeling of distant entities in information
-extraction", 2004). That makes loops, so marginals come from loopy belief propagation. Only tokens with a
-capital or a digit are variables; the others are outside every entity and serve as context.
+extraction", 2004). That makes loops, so marginals come from loopy belief propagation. Every word is a variable,
+whatever its case or script. Line breaks and bare punctuation hold nothing to mask and serve as context.
+
+*Plain* words, those without a capital or a digit, recur so often that a chain of them would talk itself into being a
+name. They have no skip edges. Instead they take the label of a similar word that was tagged, and give nothing back.
 """
 
 from __future__ import annotations
@@ -18,18 +21,22 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from holdercheck.llm.batches import Words, split_words
+from holdercheck.llm.batches import Words, byte_sizes, chunk_bounds, split_words
 
 Span = tuple[str, int, int]
 
 SWEEPS = 8
+_TOLERANCE = 0.01
 _LEARNING_RATE, _DECAY = 0.6, 0.004
 
+# Whole texts of about this size in all share a graph, whose messages take some hundred bytes per word.
+_GRAPH_BYTES = 500_000
+
 # Tokens end at white space and after ``=`` and ``:``. A line break is a token.
 _TOKEN = r"\n|[^\x20\x09-\x0D=:]++[=:]?|[=:]"
 _PUNCTUATION = "!\"#$%&'()*,.:;<=>?[]`{|}«»‘’“”"
 
-# A token has the first of these shapes that it fits, or else shape 0.
+# A word with a capital or a digit has the first of these shapes that it fits. What is no word has shape 0.
 _SHAPES = [
     r"\p{Lu}\p{Ll}+(?:['’-]?\p{L}+)*|\p{Lu}['’]\p{Lu}\p{Ll}+",
     r"\p{Lu}",
@@ -42,6 +49,8 @@ _SHAPES = [
     r"\S{6,}",
     r"\S*",
 ]
+# The shapes of all other words.
+_LOWER_CASE, _CASELESS = len(_SHAPES) + 1, len(_SHAPES) + 2
 _ENDINGS = [",", ".", "!", "?", ":", "=", ";", '"']
 
 # The columns of a token's description, and the features: each combines some columns at some distances.
@@ -61,12 +70,18 @@ _EDGE_KINDS = 3
 
 
 class _Graph(NamedTuple):
-    """The variables of a chunk: their token and text, their active features, and the edges of each kind."""
+    """The variables of a chunk: their token and text, their active features, and the edges of each kind.
+
+    Similar tokens of a text share their ``kin``. ``unknown`` words have no features of their own.
+    """
 
     tokens: np.ndarray
     texts: np.ndarray
     features: np.ndarray
     edges: list[tuple[np.ndarray, np.ndarray]]
+    kin: np.ndarray
+    plain: np.ndarray
+    unknown: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -90,23 +105,24 @@ def _first_fit(tests: Sequence[pa.Array]) -> np.ndarray:
 
 
 def _column_sizes(known_words: Sequence[str]) -> list[int]:
-    return [len(known_words) + 1, len(_SHAPES) + 1, len(_ENDINGS) + 1]
+    return [len(known_words) + 1, _CASELESS + 1, len(_ENDINGS) + 1]
 
 
 def _describe(vocabulary: pa.Array, known_words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     """Each distinct token's description, and a number that similar ones share. The last is for beyond the text."""
     cores = pc.utf8_trim(vocabulary, _PUNCTUATION)
-    columns, likeness = np.zeros((3, len(cores) + 1), np.int64), np.zeros(len(cores), np.int64)
+    columns = np.zeros((3, len(cores) + 1), np.int64)
     known = pc.index_in(pc.utf8_lower(cores), pa.array(known_words, pa.string()))
     columns[_WORD, :-1] = known.fill_null(-1).to_numpy() + 1
     columns[_ENDING, :-1] = _first_fit([pc.ends_with(vocabulary, ending) for ending in _ENDINGS])
 
-    variable = np.flatnonzero(pc.match_substring_regex(cores, r"[\p{Lu}0-9]").to_numpy(zero_copy_only=False))
-    cores = pc.replace_substring_regex(cores.take(variable), "['’][sS]$", "")
-    columns[_SHAPE, variable] = _first_fit([pc.match_substring_regex(cores, f"^(?:{shape})$") for shape in _SHAPES])
+    classes = _first_fit([pc.match_substring_regex(cores, sign) for sign in (r"[\p{Lu}0-9]", r"\p{Lo}", "[^¶]")])
+    columns[_SHAPE, :-1] = np.array([0, 0, _CASELESS, _LOWER_CASE])[classes]
+    cores, shaped = pc.replace_substring_regex(cores, "['’][sS]$", ""), np.flatnonzero(classes == 1)
+    to_fit = cores.take(shaped)
+    columns[_SHAPE, shaped] = _first_fit([pc.match_substring_regex(to_fit, f"^(?:{shape})$") for shape in _SHAPES])
     folded = pc.replace_substring_regex(pc.utf8_normalize(pc.utf8_lower(cores), "NFD"), r"\p{Mn}", "")
-    likeness[variable] = folded.dictionary_encode().indices.to_numpy()
-    return columns, likeness
+    return columns, folded.dictionary_encode().indices.to_numpy()
 
 
 def _graph(texts: pa.Array, known_words: Sequence[str]) -> _Graph:
@@ -126,34 +142,58 @@ def _graph(texts: pa.Array, known_words: Sequence[str]) -> _Graph:
         features.append(used + np.ravel_multi_index([value(*part) for part in parts], shape))
         used += np.prod(shape)
 
-    kin = text * len(likeness) + likeness[words.codes[at]]
+    kin, plain = text * len(likeness) + likeness[words.codes[at]], value(_SHAPE, 0) >= _LOWER_CASE
     # Similar neighbours get only their skip edge. Two edges would form a loop in which messages reinforce themselves.
-    adjacent = np.flatnonzero((np.diff(at) == 1) & (np.diff(text) == 0) & (np.diff(kin) != 0))
+    # Plain words are joined only to each other, or a name would run on into the prose after it.
+    adjacent = np.flatnonzero((np.diff(at) == 1) & (np.diff(text) == 0) & (np.diff(kin) != 0) & (plain[1:] == plain[:-1]))
     apart = value(_ENDING, 0)[adjacent] > 0
-    order = np.argsort(kin, kind="stable")
+    order = np.flatnonzero(~plain)[np.argsort(kin[~plain], kind="stable")]
     skips = np.flatnonzero(np.diff(kin[order]) == 0)
     edges = [(adjacent[kind], adjacent[kind] + 1) for kind in (~apart, apart)] + [(order[skips], order[skips + 1])]
-    return _Graph(at - first, text, np.array(features), edges)
+    return _Graph(at - first, text, np.array(features), edges, kin, plain, value(_WORD, 0) == 0)
 
 
 def _softmax(scores: np.ndarray) -> np.ndarray:
-    odds = np.exp(scores - scores.max(axis=0))
-    return odds / odds.sum(axis=0)
+    odds = scores - scores.max(axis=0)
+    np.exp(odds, out=odds)
+    return np.divide(odds, odds.sum(axis=0), out=odds)
 
 
 def _propagate(graph: _Graph, tagger: Tagger) -> tuple[np.ndarray, list[list[np.ndarray]]]:
     """Each variable's log belief, and the log messages that the edges of each kind send to their two ends."""
     beliefs = sum(tagger.weights.take(active, axis=1) for active in graph.features)
     messages = [[np.zeros((len(beliefs), len(end)), beliefs.dtype) for end in ends] for ends in graph.edges]
+    # A message is sent again only if its source's belief has moved since, which soon leaves plain prose at rest.
+    moved_at, step = np.zeros(len(graph.tokens), np.int16), 0
     for _ in range(SWEEPS):
         for ends, sent, potential in zip(graph.edges, messages, np.exp(tagger.potentials)):
             for source, table in ((0, potential.T), (1, potential)):
-                fresh = np.log(table @ _softmax(beliefs.take(ends[source], axis=1) - sent[source]))
-                beliefs[:, ends[1 - source]] += fresh - sent[1 - source]
-                sent[1 - source] = fresh
+                step += 1
+                due = np.flatnonzero(moved_at[ends[source]] >= step - 2 * _EDGE_KINDS)
+                own = beliefs.take(ends[source][due], axis=1) - sent[source].take(due, axis=1)
+                fresh, targets = np.log(table @ _softmax(own)), ends[1 - source][due]
+                changes = fresh - sent[1 - source].take(due, axis=1)
+                for label in range(len(beliefs)):
+                    np.add.at(beliefs[label], targets, changes[label])
+                    sent[1 - source][label][due] = fresh[label]
+                moved_at[targets[np.abs(changes).max(axis=0) > _TOLERANCE]] = step
     return beliefs, messages
 
 
+def _labels(graph: _Graph, tagger: Tagger) -> np.ndarray:
+    """The likeliest labels. Those that skip edges pass on also go to plain repeats, unless these are everyday words."""
+    labels, skip = _propagate(graph, tagger)[0].argmax(axis=0), tagger.potentials[-1]
+    is_passed_on = np.diagonal(_softmax(skip.T)) > 0.5
+    tagged = np.flatnonzero((labels > 0) & is_passed_on[labels])
+    kins, firsts = np.unique(graph.kin[tagged], return_index=True)
+    repeats = np.flatnonzero(graph.plain & (labels == 0) & np.isin(graph.kin, kins))
+    offered = labels[tagged[firsts]][np.searchsorted(kins, graph.kin[repeats])]
+    own_word = graph.features[_FEATURES.index([(_WORD, 0), (_SHAPE, 0)]), repeats]
+    fits = graph.unknown[repeats] | (tagger.weights[offered, own_word] >= tagger.weights[0, own_word])
+    labels[repeats[fits]] = offered[fits]
+    return labels
+
+
 def _token_places(text: str) -> list[tuple[int, int]]:
     """Where each token lies, without the punctuation around it."""
     places = []
@@ -163,10 +203,9 @@ def _token_places(text: str) -> list[tuple[int, int]]:
     return places
 
 
-def tag(texts: pa.Array, tagger: Tagger) -> dict[int, list[Span]]:
-    """The ``(kind, start, end)`` spans of each text that has any, by its index. Offsets count code points."""
+def _tag_chunk(texts: pa.Array, tagger: Tagger) -> dict[int, list[Span]]:
     graph = _graph(texts, tagger.words)
-    labels = _propagate(graph, tagger)[0].argmax(axis=0)
+    labels = _labels(graph, tagger)
     spans, previous = {}, None
     for variable in np.flatnonzero(labels):
         text, token, kind = int(graph.texts[variable]), graph.tokens[variable], tagger.kinds[labels[variable] - 1]
@@ -180,6 +219,12 @@ def tag(texts: pa.Array, tagger: Tagger) -> dict[int, list[Span]]:
     return spans
 
 
+def tag(texts: pa.Array, tagger: Tagger) -> dict[int, list[Span]]:
+    """The ``(kind, start, end)`` spans of each text that has any, by its index. Offsets count code points."""
+    chunks = chunk_bounds(byte_sizes(texts), _GRAPH_BYTES)
+    return {chunk.start + index: own for chunk in chunks for index, own in _tag_chunk(texts[chunk], tagger).items()}
+
+
 def _labelled_graphs(
     examples: Sequence[tuple[str, Sequence[Span]]], tagger: Tagger, size: int
 ) -> Iterator[tuple[_Graph, np.ndarray]]:

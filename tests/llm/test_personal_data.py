@@ -47,6 +47,19 @@ def test_a_cue_reaches_distant_mentions_in_its_own_text_only(spark):
     ]
 
 
+def test_mentions_need_no_capital_or_digit():
+    cases = {
+        "my name is john smith": [("name", "john smith")],
+        "password: correcthorse": [("secret", "correcthorse")],
+        "We met Dr. Okonkwo today and later okonkwo left.": [("name", "Okonkwo"), ("name", "okonkwo")],
+        "Name: 田中": [("name", "田中")],
+        "the key is under the mat and the patient was well": [],
+    }
+    found = skip_chain.tag(pa.array(list(cases)), default_tagger())
+    for number, (text, mentions) in enumerate(cases.items()):
+        assert [(kind, text[start:end]) for kind, start, end in found.get(number, [])] == mentions
+
+
 def test_held_out_mentions_are_found_and_skip_edges_find_more_of_them():
     texts, spans = zip(*made_up_examples(500, seed=1))
     truth = {(number, *span) for number, own in enumerate(spans) for span in own}
@@ -66,9 +79,9 @@ def test_message_passing_agrees_with_enumerating_all_labellings():
     graph = skip_chain._graph(pa.array(["dear Zed Quill, Zed and Quill"]), tagger.words)
     unary = sum(tagger.weights[:, active] for active in graph.features)
     exact = np.zeros(unary.shape)
-    for labels in map(np.array, product(range(len(unary)), repeat=4)):
+    for labels in map(np.array, product(range(len(unary)), repeat=6)):
         pairs = sum(table[labels[a], labels[b]].sum() for table, (a, b) in zip(tagger.potentials, graph.edges))
-        exact[labels, range(4)] += np.exp(unary[labels, range(4)].sum() + pairs)
+        exact[labels, range(6)] += np.exp(float(unary[labels, range(6)].sum() + pairs))
     beliefs, _ = skip_chain._propagate(graph, tagger)
     assert np.allclose(skip_chain._softmax(beliefs), exact / exact.sum(axis=0), atol=0.1)
 
