@@ -207,20 +207,32 @@ def read_result_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 def write_manifests(records: DataFrame, path: str) -> None:
     """Write each batch as one JSON object, which ties each pair to the attempt that was claimed for it.
 
-    One task builds a document, and the batch size bounds it. Dry runs write none, so that flag is always false.
+    Each record is one line of its document, so no row holds a whole batch and a large one spills to disk. The folder
+    must be new, and appears whole or not at all. Dry runs write none, so that flag is always false.
     """
-    manifests = records.groupBy("batch_id").agg(
-        F.expr("replace(string(min(claimed_at)), ' ', 'T') AS gerado_em"),
-        F.expr("count(*) AS total"),
-        F.expr("false AS dry_run"),
-        F.expr(
-            """transform(
-                sort_array(collect_list(struct(pos, attempt_id, tax_id, unit, status))),
-                r -> struct(r.attempt_id AS macro_id, r.tax_id AS cpf, r.unit AS uc, r.status AS status_atual)
-            ) AS registros"""
-        ),
+    batch = "PARTITION BY batch_id"
+    placed = records.selectExpr(
+        "batch_id",
+        "struct(attempt_id AS macro_id, tax_id AS cpf, unit AS uc, status AS status_atual) AS record",
+        f"row_number() OVER ({batch} ORDER BY pos, attempt_id, tax_id, unit, status) AS place",
+        f"replace(string(min(claimed_at) OVER ({batch})), ' ', 'T') AS gerado_em",
+        f"count(*) OVER ({batch}) AS total",
     )
-    manifests.write.partitionBy("batch_id").json(path, ignoreNullFields=True)
+    as_json = "to_json({}, map('ignoreNullFields', 'true'))".format
+    head = as_json("struct(gerado_em, total, false AS dry_run)")
+    opening = f"""trim(TRAILING '}}' FROM {head}) || ',"registros":['"""
+    line = f"concat(if(place = 1, {opening}, ''), {as_json('record')}, if(place = total, ']}}', ',')) AS line"
+    lines = placed.sortWithinPartitions("batch_id", "place").selectExpr("batch_id", line)
+
+    spark = records.sparkSession
+    above, _, name = Folder(spark, path).path.rpartition("/")
+    parent, draft = Folder(spark, f"{above}/"), Folder.draft_name()
+    written = Folder(spark, parent / draft)
+    lines.write.option("maxRecordsPerFile", 0).partitionBy("batch_id").text(written.path)
+    for file in written.files_matching("batch_id=*/part-*.txt"):
+        part = file.removeprefix(written / "")
+        written.publish(part, f"{part.removesuffix('.txt')}.json")
+    parent.publish(draft, name)
 
 
 def read_manifests(spark: SparkSession, path: str | Sequence[str], batch_id: int | None = None) -> DataFrame:

@@ -120,6 +120,22 @@ def test_a_batch_is_read_as_latin_1(spark, tmp_path):
     assert rows(batch_files.read_batches(spark, str(tmp_path / "batch.csv"), batch_id=3)) == [(3, 0, "nº 1", "02")]
 
 
+def test_a_manifest_is_written_a_record_at_a_time(spark, tmp_path):
+    places = random.Random(0).sample(range(300), 300)
+    records = [
+        {"batch_id": min(n, 1), "pos": n, "claimed_at": NOW, "attempt_id": -n, "tax_id": '"]}\n', "unit": "2"}
+        for n in places
+    ]
+    with settings(spark, MANY_TASKS | {"spark.sql.files.maxRecordsPerFile": "7"}):
+        batch_files.write_manifests(frame(spark, "manifest_records", records).repartition(5), str(tmp_path / "a [b]"))
+    for batch, ids in enumerate([[0], [-n for n in range(1, 300)]]):
+        (file,) = (tmp_path / "a [b]").glob(f"batch_id={batch}/part-*.json")
+        manifest = json.loads(file.read_text())
+        assert [(record["macro_id"], record["cpf"]) for record in manifest["registros"]] == [(n, '"]}\n') for n in ids]
+        assert (manifest["gerado_em"], manifest["dry_run"]) == (NOW.isoformat(), False)
+        assert manifest["total"] == len(file.read_text().splitlines()) == len(ids)
+
+
 def test_an_indented_manifest_is_read(spark, tmp_path):
     record = {"macro_id": 2**63 - 1, "cpf": "007", "uc": "08", "status_atual": "pending"}
     manifest = {"gerado_em": "2025-03-09T02:30:00.5", "total": 1, "dry_run": False, "registros": [record]}
