@@ -1,5 +1,6 @@
 """Builders for small corpora. All texts in these tests are made up."""
 
+import math
 import random
 
 import pyarrow as pa
@@ -11,6 +12,7 @@ SCHEMAS = {
     ),
     "pages": pa.schema({"page_id": pa.int64(), "url": pa.string(), "html": pa.string()}),
     "benchmark": pa.schema({"item_id": pa.int64(), "text": pa.string()}),
+    "embeddings": pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float32())}),
 }
 
 ODD_TEXTS = [
@@ -72,7 +74,10 @@ def odd_tables():
         f"{prose(100, 'a')} {item.upper().replace(' ', ', ')}",
         "one two three " * 40,
     ]
+    vectors = [[math.sin(n % 30 * place) for place in range(64)] for n in range(45)]
+    vectors += [None, [], [0.5] * 63, [0.5] * 65, *([0.5] * 63 + [odd] for odd in (None, math.nan, -math.inf, -0.0))]
     return {
+        "embeddings": [(7 * n - 30, vector) for n, vector in enumerate(vectors)],
         "documents": [
             (3 * n - 20, text, ["en", "en", None][n % 3], ["a", None][n % 2], None) for n, text in enumerate(texts)
         ],
