@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -58,6 +58,19 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return starts
 
 
+def each_run(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[list[pa.RecordBatch]]:
+    """The runs of rows with an equal integer ``key``, each whole in a batch of its own, several at a time."""
+    unfinished: list[pa.RecordBatch] = []
+    for batch in filter(len, batches):
+        rows = pa.concat_batches([*unfinished, batch])
+        starts = np.flatnonzero(run_starts(rows[key].to_numpy())).tolist()
+        unfinished = [rows[starts[-1] :]]
+        if len(starts) > 1:
+            yield [rows[start:end] for start, end in pairwise(starts)]
+    if unfinished:
+        yield unfinished
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit values one to one, with the SplitMix64 finalizer."""
     values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
