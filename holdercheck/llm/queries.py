@@ -1,21 +1,25 @@
-"""The corpus operators applied to a snapshot, a folder with ``documents``, ``pages`` and ``benchmark`` tables.
+"""The corpus operators applied to a snapshot, a folder with ``documents``, ``pages``, ``embeddings`` and ``benchmark``.
 
 Each query reports on every row. Where an operator returns texts, spans or ids, the query gives their digests.
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdercheck.llm.clustering import cluster_vectors
 from holdercheck.llm.decontamination import find_contamination
 from holdercheck.llm.frames import text_or_empty
 from holdercheck.llm.language import fit_filters, identify_language
+from holdercheck.llm.lexical_search import search
 from holdercheck.llm.licenses import scan_licenses
 from holdercheck.llm.line_dedup import drop_repeated_lines
 from holdercheck.llm.main_text import extract_main_text
+from holdercheck.llm.minhash_dedup import minhash_groups
 from holdercheck.llm.near_duplicates import duplicate_groups
 from holdercheck.llm.packing import pack_documents
 from holdercheck.llm.personal_data import PATTERNS, find_personal_data
@@ -24,6 +28,7 @@ from holdercheck.llm.urls import ALLOW, BLOCK, Rule, judge_urls
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
+EMBEDDING_DIMENSIONS = 64
 
 URL_RULES = (
     Rule(BLOCK, "net", "/"),
@@ -129,3 +134,26 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """The licence that each document is, if any, and all that it states, joined by commas."""
     scanned = scan_licenses(read(spark, folder, "documents"))
     return scanned.select("doc_id", "text_license", F.array_join("licenses", ",").alias("licenses"))
+
+
+def close_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of copies that share 85% of their shingles, and whether it is the one to keep."""
+    return minhash_groups(read(spark, folder, "documents"))
+
+
+def best_matching_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best, by BM25."""
+    return search(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's cluster among 16 after three rounds of k-means, with inertias and its centroid's digest."""
+    found = cluster_vectors(read(spark, folder, "embeddings"), EMBEDDING_DIMENSIONS)
+    digests = [hashlib.sha256(",".join(map(str, centroid)).encode()).hexdigest() for centroid in found.centroids]
+    return found.assignments.withColumns(
+        {
+            "cluster_inertia": F.get(F.lit(found.inertias).cast("array<bigint>"), "cluster"),
+            "inertia": F.lit(sum(found.inertias)).cast("bigint"),
+            "centroid_sha256": F.get(F.lit(digests).cast("array<string>"), "cluster"),
+        }
+    )

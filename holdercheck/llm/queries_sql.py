@@ -67,7 +67,10 @@ SELECT doc_id, len(words) AS n_words, coalesce(words_hit, 0) AS n_hit, coalesce(
 FROM texts LEFT JOIN hits USING (doc_id)
 """
 
-NEAR_DUPLICATE_GROUPS = f"""
+
+def _groups(percent: int) -> str:
+    """Each document's smallest relative among those that share ``percent`` of their shingles, step by step."""
+    return f"""
 WITH RECURSIVE
 texts AS (SELECT doc_id, regexp_extract_all({_LOWER}, {_WORD}) AS words, least(len(words), 5) AS n FROM documents),
 shingles AS MATERIALIZED (SELECT DISTINCT doc_id, passage AS shingle FROM {_windows("texts", "doc_id")}),
@@ -76,8 +79,64 @@ links AS MATERIALIZED (
     SELECT a, b
     FROM (SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS common FROM shingles x JOIN shingles y USING (shingle)
           GROUP BY ALL)
-    JOIN sizes x ON x.doc_id = a JOIN sizes y ON y.doc_id = b WHERE 100 * common >= 75 * (x.n + y.n - common)),
+    JOIN sizes x ON x.doc_id = a JOIN sizes y ON y.doc_id = b
+    WHERE 100 * common >= {percent} * (x.n + y.n - common)),
 reached(doc_id, other) AS (
     SELECT doc_id, doc_id FROM documents UNION SELECT doc_id, b FROM reached JOIN links ON a = other)
 SELECT doc_id, n AS n_shingles, min(other) AS component_id FROM reached JOIN sizes USING (doc_id) GROUP BY ALL
 """
+
+
+NEAR_DUPLICATE_GROUPS = _groups(75)
+
+CLOSE_COPY_GROUPS = f"SELECT *, doc_id = component_id AS kept FROM ({_groups(85)})"
+
+BEST_MATCHING_DOCUMENTS = f"""
+WITH counts AS MATERIALIZED (
+    SELECT doc_id, term, count(*) AS tf FROM (SELECT doc_id, unnest({_PLAIN_WORDS}) AS term FROM documents)
+    GROUP BY ALL),
+lengths AS (SELECT doc_id, sum(tf) AS n FROM counts GROUP BY doc_id),
+corpus AS (SELECT count(*) AS docs, sum(n) AS terms FROM lengths),
+weights AS (
+    SELECT term, floor(1000 * ln((2 * docs + 2) / (2 * count(*) + 1)))::BIGINT AS w FROM counts, corpus
+    GROUP BY term, docs),
+factors AS (SELECT doc_id, 50 + 50 * n * docs // terms AS m FROM lengths, corpus),
+scores AS (
+    SELECT item_id, doc_id, sum(w * (1000000000 * tf // (1000 * tf + 20 * m)))::BIGINT AS score
+    FROM (SELECT DISTINCT item_id, unnest({_PLAIN_WORDS}) AS term FROM benchmark)
+    JOIN counts USING (term) JOIN weights USING (term) JOIN factors USING (doc_id) GROUP BY ALL)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INT AS rank, doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 50
+"""
+
+
+def _assignment(step: int) -> str:
+    """Each vector's nearest among ``centroids_<step>``, and the centroids that follow from it."""
+    return f"""
+nearest_{step} AS MATERIALIZED (
+    SELECT vec_id, cluster, sum((x - c) * (x - c))::BIGINT AS distance FROM components JOIN centroids_{step} USING (i)
+    GROUP BY vec_id, cluster QUALIFY row_number() OVER (PARTITION BY vec_id ORDER BY distance, cluster) = 1),
+centroids_{step + 1} AS MATERIALIZED (
+    SELECT cluster, i, coalesce(((total - (total % n + n) % n) // n)::BIGINT, c) AS c
+    FROM centroids_{step}
+    LEFT JOIN (SELECT cluster, i, sum(x) AS total, count(*) AS n FROM nearest_{step} JOIN components USING (vec_id)
+               GROUP BY ALL) USING (cluster, i))"""
+
+
+EMBEDDING_CLUSTERS = f"""
+WITH usable AS (
+    FROM embeddings WHERE len(embedding) = 64 AND len(list_filter(embedding, lambda x: isfinite(x))) = 64),
+components AS MATERIALIZED (
+    SELECT vec_id, generate_subscripts(embedding, 1) AS i, floor(64 * unnest(embedding)::DOUBLE)::BIGINT AS x
+    FROM usable),
+centroids_0 AS (
+    SELECT cluster, i, x AS c
+    FROM (SELECT vec_id, (row_number() OVER (ORDER BY sha256('1:' || vec_id)) - 1)::INT AS cluster FROM usable)
+    JOIN components USING (vec_id) WHERE cluster < 16),
+{",".join(map(_assignment, range(4)))}
+SELECT vec_id, cluster, distance, (sum(distance) OVER (PARTITION BY cluster))::BIGINT AS cluster_inertia,
+       (sum(distance) OVER ())::BIGINT AS inertia, centroid_sha256
+FROM nearest_3
+JOIN (SELECT cluster, sha256(string_agg(c, ',' ORDER BY i)) AS centroid_sha256 FROM centroids_3 GROUP BY cluster)
+USING (cluster)
+"""

@@ -16,6 +16,9 @@ SQL = {
     queries.quality_verdicts: queries_sql.QUALITY_VERDICTS,
     queries.benchmark_contamination: queries_sql.BENCHMARK_CONTAMINATION,
     queries.near_duplicate_groups: queries_sql.NEAR_DUPLICATE_GROUPS,
+    queries.close_copy_groups: queries_sql.CLOSE_COPY_GROUPS,
+    queries.best_matching_documents: queries_sql.BEST_MATCHING_DOCUMENTS,
+    queries.embedding_clusters: queries_sql.EMBEDDING_CLUSTERS,
 }
 TABLES = {
     queries.packed_pieces: "documents",
