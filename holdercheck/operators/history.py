@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdercheck.operators.entities import ADDRESS, STORED_IDS
-from holdercheck.operators.joins import join_summary
+from holdercheck.operators.entities import ADDRESS, PAIR, STORED_IDS
+from holdercheck.operators.intake import completed_imports
+from holdercheck.operators.joins import broadcast_if_small, join_summary, union_all
 from holdercheck.operators.ordering import first_per_key, neighbour, slice_hot_groups, sum_before
-from holdercheck.schemas import CHECK
+from holdercheck.schemas import CHECK, HAS_PAIR, VALID
+from holdercheck.scratch import materialize, materialize_counted
 
 TIME_ORDER = ("updated_at", "id")
 
@@ -64,6 +66,51 @@ def recheck_gaps(attempts: DataFrame) -> DataFrame:
     return rows.where("previous_at IS NOT NULL").selectExpr("updated_at", "bigint(updated_at - previous_at) AS gap")
 
 
+def verdicts_as_of(moments: DataFrame, pair_checks: DataFrame) -> DataFrame:
+    """For distinct pairs and times ``at``: the ``status_then``, and when the pair was checked ``next_at``.
+
+    Times and checks are sorted into one line per pair instead of joined, so a pair with many of both costs their
+    sum and not their product. A check at the very time counts as earlier.
+    """
+    order = ("at", "is_asked", "id")
+    checked = pair_checks.selectExpr(*PAIR, "updated_at AS at", "false AS is_asked", "id", "status", "updated_at")
+    line = union_all([checked, moments.selectExpr(*PAIR, "at", "true AS is_asked", "0L AS id")])
+    line = neighbour(slice_hot_groups(line, PAIR, order), PAIR, order, "status", "status_then")
+    line = neighbour(line, PAIR, order, "updated_at", "next_at", following=True)
+    return line.where("is_asked").select(*PAIR, "at", "status_then", "next_at")
+
+
+def annotate_lists(
+    staged: DataFrame, imports: DataFrame, customers: DataFrame, units: DataFrame, attempts: DataFrame
+) -> DataFrame:
+    """Each row of a completed import with its pair's latest verdict, that at the time of loading, and the next check.
+
+    The ``outcome`` is the latest verdict, 'unchecked' if there is none, or 'unusable' for a row without a valid pair.
+    """
+    rows = staged.join(completed_imports(imports, "created_at AS at"), "import_id")
+    rows = rows.withColumn("usable", F.expr(f"({VALID} AND {HAS_PAIR}) IS TRUE"))
+    loads, count = materialize_counted(rows.where("usable").select(*PAIR, "at").distinct())
+    pairs = broadcast_if_small(loads.select(*PAIR).distinct(), count)
+    pairs = pairs.join(customers.selectExpr("id AS customer_id", "tax_id"), "tax_id")
+    pairs = pairs.join(units.selectExpr("id AS unit_id", "customer_id", "unit"), ["customer_id", "unit"])
+    pairs = broadcast_if_small(*materialize_counted(pairs))
+    pair_checks = materialize(join_summary(checks(attempts, "status", "partner_no"), pairs, STORED_IDS, "inner"))
+
+    latest = first_per_key(pair_checks, PAIR, [F.desc(name) for name in TIME_ORDER])
+    verdicts = join_summary(verdicts_as_of(loads, pair_checks), latest.drop("id"), PAIR, "inner")
+    return join_summary(rows, verdicts.withColumn("usable", F.lit(True)), [*PAIR, "at", "usable"]).selectExpr(
+        "id AS staged_id",
+        "import_id",
+        "row_idx",
+        *PAIR,
+        "if(usable, nvl(status, 'unchecked'), 'unusable') AS outcome",
+        "partner_no",
+        "updated_at AS checked_at",
+        "status_then AS status_at_load",
+        "next_at AS next_checked_at",
+    )
+
+
 def holder_conflicts(units: DataFrame, attempts: DataFrame) -> DataFrame:
     """Unit numbers listed under several customers: how many are confirmed, and who was confirmed last."""
     verdicts = latest_checks(attempts, per=("unit_id",)).drop("customer_id")

@@ -126,14 +126,14 @@ def sum_before(rows: DataFrame, group: Sequence[str], order: Sequence[str], valu
 def neighbour(
     rows: DataFrame, group: Sequence[str], order: Sequence[str], column: str, name: str, following: bool = False
 ) -> DataFrame:
-    """Add to sliced rows the never-null ``column`` of the previous, or following, row of their group."""
+    """Add to sliced rows the ``column`` of the nearest previous, or following, row of their group that has one."""
     shift, at_edge = ("lead", "min_by") if following else ("lag", "max_by")
     return _across_slices(
         rows,
         group,
-        local=f"{shift}({column}) {_over([*group, SLICE], order)}",
-        summary=f"{at_edge}({column}, struct({', '.join(order)}))",
-        carry=f"{shift}(_summary) {_over(group, [SLICE])}",
+        local=f"{shift}({column}) IGNORE NULLS {_over([*group, SLICE], order)}",
+        summary=f"{at_edge}({column}, struct({', '.join(order)})) FILTER (WHERE {column} IS NOT NULL)",
+        carry=f"{shift}(_summary) IGNORE NULLS {_over(group, [SLICE])}",
         result=f"nvl(_local, _carry) AS {name}",
     )
 
