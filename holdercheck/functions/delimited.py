@@ -16,6 +16,7 @@ SEPARATOR = ";"
 _QUOTED_TEXT = '(?:[^"]++|"")*+'
 _FIELD = f'{SEPARATOR}((?:"{_QUOTED_TEXT}"?)?+[^{SEPARATOR}]*+)'
 _QUOTED_FIELD = f'(?s)"({_QUOTED_TEXT})"?(.*)'
+_OPEN_QUOTE = rf'\A(?:(?:"{_QUOTED_TEXT}"|(?!"))[^{SEPARATOR}]*+{SEPARATOR})*+"{_QUOTED_TEXT}\z'
 
 
 def _unquote(field: Column) -> Column:
@@ -35,3 +36,8 @@ def count_fields(line: Column) -> Column:
     separators = F.regexp_replace(F.concat(F.lit(SEPARATOR), line), _FIELD, SEPARATOR)
     plain = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(SEPARATOR))) + 1
     return F.when(line.contains('"'), F.length(separators)).otherwise(plain)
+
+
+def ends_within_quotes(line: Column) -> Column:
+    """Whether the line's last field opens a quote and does not close it."""
+    return line.contains('"') & line.rlike(_OPEN_QUOTE)

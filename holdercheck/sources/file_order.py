@@ -15,7 +15,7 @@ from holdercheck.sources.filesystem import FILE_PATH
 PIECE = (f"{FILE_PATH} AS file_path", "_metadata.file_block_start")
 
 # Folder by folder, and shorter names first, so that part-9 comes before part-10.
-_PIECE_ORDER = ("regexp_replace(file_path, '[^/]+$', '')", "length(file_path)", "file_path", "file_block_start")
+PIECE_ORDER = ("regexp_replace(file_path, '[^/]+$', '')", "length(file_path)", "file_path", "file_block_start")
 
 
 def number_scanned(
@@ -29,7 +29,7 @@ def number_scanned(
     """
     piece = ["file_path", "file_block_start"]
     rows = materialize(scanned.selectExpr("*", "monotonically_increasing_id() AS _place"))
-    in_order = Window.partitionBy(group).orderBy(*first_by, *map(F.expr, _PIECE_ORDER))
+    in_order = Window.partitionBy(group).orderBy(*first_by, *map(F.expr, PIECE_ORDER))
     pieces = (
         rows.groupBy(*piece)
         .agg(F.expr("count(*) AS size"), F.expr("max(_place) AS last_place"))
