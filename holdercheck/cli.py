@@ -12,7 +12,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdercheck.operators import intake, lookup, quality, reports
+from holdercheck.operators import diff, intake, lookup, quality, reports
 from holdercheck.operators.queue import Policy
 from holdercheck.operators.reports import Selection
 from holdercheck.plans import (
@@ -28,15 +28,18 @@ from holdercheck.plans import (
     scoring,
     staging,
 )
-from holdercheck.schemas import SCHEMAS
+from holdercheck.plans.exchange import standing_rejects
+from holdercheck.plans.preview import Rehearsal
+from holdercheck.schemas import SCHEMAS, partition_columns
 from holdercheck.session import build_session
 from holdercheck.sources.batch_files import Exchange
 from holdercheck.sources.contact_files import list_files, read_lines
 from holdercheck.sources.database import Database
 from holdercheck.sources.filesystem import Folder
-from holdercheck.sources.warehouse import Warehouse
-from holdercheck.streaming.exchange import watch_exchange
-from holdercheck.streaming.intake import promote_arriving_rows, stage_arriving_files
+from holdercheck.sources.tables import gathered
+from holdercheck.sources.warehouse import Changes, Warehouse
+from holdercheck.streaming.exchange import MAX_REJECTS_IN_A_ROW, watch_exchange
+from holdercheck.streaming.intake import FILES_PER_INCREMENT, promote_arriving_rows, stage_arriving_files
 from holdercheck.streaming.reports import keep_daily_table, keep_pair_status
 from holdercheck.streaming.results import alert_on_timeouts, apply_arriving_results
 
@@ -54,6 +57,9 @@ STREAMS = {
     "pair-status": keep_pair_status,
 }
 
+# The commands that change nothing but tables, and can therefore be previewed.
+PREVIEWED = ("init", "stage", "recover", "promote", "ingest", "claim", "apply", "release", "repair", "erase", "purge")
+
 
 def option(name: str, description: str, **settings: Any) -> Option:
     """One argument of a command, with argparse's settings for it."""
@@ -112,13 +118,20 @@ def _show(rows: DataFrame, args: Namespace) -> None:
     rows.show(args.rows, truncate=False)
 
 
-@command("init", option("--snapshot", "start from the <table>.parquet files in this folder, without copying them"))
+@command(
+    "init",
+    option("--snapshot", "start from the <table>.parquet files in this folder, without copying them"),
+    option("--partition", "copy the changing tables, so that jobs do not scan their history", action="store_true"),
+)
 def _init(warehouse: Warehouse, args: Namespace) -> None:
     """Create the warehouse, or bring its catalogue of answers up to date."""
     if args.snapshot:
         snapshot, tables = Folder(warehouse.spark, args.snapshot), warehouse.current()
         found = [table for table in SCHEMAS if table not in tables and snapshot.has(f"{table}.parquet")]
-        warehouse.attach({table: snapshot / f"{table}.parquet" for table in found})
+        tables = warehouse.attach({table: snapshot / f"{table}.parquet" for table in found})
+        if args.partition:
+            copied = {table: gathered(tables[table], table) for table in found if partition_columns(table)}
+            warehouse.commit(tables, Changes(replace=copied))
     _show(maintenance.seed_catalog(warehouse).orderBy("id"), args)
 
 
@@ -287,6 +300,12 @@ def _export(warehouse: Warehouse, args: Namespace) -> None:
     print(reporting.export_verified_contacts(warehouse, args.folder).count(), "pairs exported")
 
 
+@command("annotate", option("folder", "a new folder"), option("--import-id", "only this import", type=int))
+def _annotate(warehouse: Warehouse, args: Namespace) -> None:
+    """Write the delivered lists with the verdict on each row."""
+    print(reporting.export_annotated_lists(warehouse, args.folder, args.import_id).count(), "rows exported")
+
+
 @command(
     "train", option("model", "a new folder"), option("cutoff", "hold out later checks", type=datetime.fromisoformat)
 )
@@ -346,16 +365,24 @@ def _purge(warehouse: Warehouse, args: Namespace) -> None:
     _show(maintenance.cascade_delete(warehouse, maintenance.OBSOLETE).groupBy("table_name", "action").count(), args)
 
 
-@command("compact", option("tables", "which", nargs="+", choices=list(SCHEMAS), metavar="table"))
-def _compact(warehouse: Warehouse, args: Namespace) -> None:
-    """Rewrite tables that are scattered over many small folders."""
-    maintenance.compact(warehouse, args.tables)
+@command(
+    "diff",
+    option("before", "a Parquet file or folder"),
+    option("after", "another version of it"),
+    option("--keys", "the columns that identify a row", nargs="+", default=["id"]),
+)
+def _diff(warehouse: Warehouse, args: Namespace) -> None:
+    """Compare two versions of any table."""
+    versions = [warehouse.spark.read.parquet(path) for path in (args.before, args.after)]
+    _show(diff.count_changes(*versions, args.keys), args)
+    _show(diff.changed_cells(*versions, args.keys).orderBy(*args.keys, "column_name"), args)
 
 
-@command("unused")
-def _unused(warehouse: Warehouse, args: Namespace) -> None:
-    """List the table folders that the current version no longer needs."""
-    print(*maintenance.unused_folders(warehouse), sep="\n")
+@command("rejects")
+def _rejects(warehouse: Warehouse, args: Namespace) -> None:
+    """List the damaged files that the exchange stream has set aside, newest first."""
+    rejected = standing_rejects(warehouse.current()).select("seen_at", "batch_id", "reason", "path")
+    _show(rejected.orderBy(F.desc("seen_at"), "path"), args)
 
 
 @command(
@@ -364,10 +391,18 @@ def _unused(warehouse: Warehouse, args: Namespace) -> None:
     option("inbox", "where it arrives"),
     CHECKPOINT,
     EVERY,
+    option("--max-files", "of 'files': the most lists in one increment", type=int, default=FILES_PER_INCREMENT),
+    option(
+        "--max-rejects",
+        "of 'exchange': stop after this many damaged files in a row; 0 never stops",
+        type=int,
+        default=MAX_REJECTS_IN_A_ROW,
+    ),
 )
 def _stream(warehouse: Warehouse, args: Namespace) -> None:
     """Follow a folder, and keep the warehouse current."""
-    STREAMS[args.kind](warehouse, args.inbox, args.checkpoint, args.every).awaitTermination()
+    limits = {"files": {"max_files": args.max_files}, "exchange": {"max_rejects": args.max_rejects}}.get(args.kind, {})
+    STREAMS[args.kind](warehouse, args.inbox, args.checkpoint, args.every, **limits).awaitTermination()
 
 
 @command(
@@ -400,7 +435,9 @@ def build_parser() -> ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
     for name, (handler, options) in COMMANDS.items():
         subparser = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
-        subparser.set_defaults(handler=handler)
+        subparser.set_defaults(handler=handler, preview=False)
+        if name in PREVIEWED:
+            subparser.add_argument("--preview", action="store_true", help="only show the cells that would change")
         for flag, settings in options:
             subparser.add_argument(flag, **settings)
     return parser
@@ -411,4 +448,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("holdercheck").setLevel(logging.INFO)
-    args.handler(Warehouse(build_session(args.master), args.warehouse), args)
+    warehouse = Warehouse(build_session(args.master), args.warehouse)
+    if not args.preview:
+        args.handler(warehouse, args)
+        return
+    rehearsal = Rehearsal(warehouse)
+    args.handler(rehearsal, args)
+    _show(rehearsal.summary(), args)
+    _show(rehearsal.changed_cells().orderBy("table_name", "id", "column_name"), args)

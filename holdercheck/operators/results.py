@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -102,6 +103,27 @@ def unanswered(records: DataFrame, results: DataFrame, in_time: str) -> DataFram
     return join_summary(keyed, answered, key, "left_anti")
 
 
+def decisive_results(records: DataFrame, results: DataFrame, lifetime: timedelta) -> DataFrame:
+    """Per batch and pair, the few times of results that tell whether any claim was answered within ``lifetime``.
+
+    Time is cut into slots of that length. A claim was answered in time if the last result of its slot, or the first
+    of the next, was. So two times per slot are all there is to know, however many results there are. This is one
+    aggregate, and both sides may be streams: a record adds nothing to it, but makes its slot show up in an update.
+    """
+
+    def slot(time: str) -> str:
+        return f"bigint({time} - TIMESTAMP_NTZ '0001-01-01 00:00:00') DIV {lifetime.total_seconds():.0f}"
+
+    own, before = f"{slot('received_at')}, received_at, NULL", f"{slot('received_at')} - 1, NULL, received_at"
+    events = [
+        results.withColumns(pair_keys()).selectExpr(*MATCH_KEY, f"stack(2, {own}, {before}) AS (slot, within, after)"),
+        records.withColumns(pair_keys()).selectExpr(*MATCH_KEY, f"{slot('claimed_at')} AS slot"),
+    ]
+    slots = union_all(events).dropna(subset=MATCH_KEY).groupBy(*MATCH_KEY, "slot")
+    times = slots.agg(F.expr("array_compact(array(max(within), min(after))) AS times"))
+    return times.selectExpr("batch_id", "tax_key AS tax_id", "unit_key AS unit", "explode(times) AS received_at")
+
+
 def latest_answers(results: DataFrame) -> DataFrame:
     """Per pair, its most recently received answer that gave a verdict, under the normalised identifiers."""
     keyed = results.withColumns(pair_keys()).where(answers.attempt_status("flag") != "pending")

@@ -9,7 +9,8 @@ from holdercheck.operators import queue
 from holdercheck.plans.reporting import DAILY_MARK
 from holdercheck.schemas import SCHEMAS, conform
 from holdercheck.sources.database import Database
-from holdercheck.sources.warehouse import Changes, Tables, Warehouse
+from holdercheck.sources.tables import Tables
+from holdercheck.sources.warehouse import Changes, Warehouse
 
 
 def register_views(tables: Tables) -> None:

@@ -11,8 +11,9 @@ from holdercheck.operators.joins import union_all
 from holdercheck.operators.queue import CLAIM_LIFETIME
 from holdercheck.operators.results import unanswered
 from holdercheck.plans.recording import CLAIM_ORDER
-from holdercheck.scratch import materialize_with
-from holdercheck.sources.warehouse import Changes, Tables
+from holdercheck.scratch import materialize, materialize_with
+from holdercheck.sources.tables import Tables
+from holdercheck.sources.warehouse import Changes
 
 DEADLINE = f"claimed_at + INTERVAL {CLAIM_LIFETIME.total_seconds():.0f} SECONDS"
 
@@ -21,25 +22,28 @@ BY_DEADLINE = f"received_at <= {DEADLINE}"
 WITHIN_CLAIM = f"received_at BETWEEN claimed_at AND {DEADLINE}"
 
 
-def prepare_alerts(tables: Tables, claims: DataFrame, results: DataFrame, now: datetime, in_time: str) -> Changes:
-    """Start watching the manifest records ``claims``, and decide every watched one whose deadline is before ``now``.
+def add_alerts(
+    changes: Changes, tables: Tables, claims: DataFrame | None, results: DataFrame, in_time: str, now: datetime | None
+) -> None:
+    """Watch the manifest records ``claims`` until ``results`` answer them, and alert on those that are overdue.
 
-    Undecided claims wait in ``watched_claims``, which thus holds two hours of them. There is no watermark, so
-    a claim is decided however late it is delivered. One that is delivered again raises no second alert.
+    ``claims`` is ``None`` if neither claims nor results have arrived, and ``now`` if results may still be missing.
+    Unanswered claims wait in ``watched_claims``, which thus holds two hours of them at most. There is no watermark,
+    so a claim is decided however late it is delivered. One that is delivered again raises no second alert.
     """
-    due = f"{DEADLINE} < TIMESTAMP_NTZ '{now}'"
+    due = f"{DEADLINE} < TIMESTAMP_NTZ '{now}'" if now else "false"
     watched, seen = materialize_with(
-        union_all([tables["watched_claims"], claims.withColumn("is_new", F.lit(True))]),
-        new=F.count("is_new"),
-        first=F.expr(f"min(if({due}, batch_id, NULL))"),
-        last=F.expr(f"max(if({due}, batch_id, NULL))"),
+        tables["watched_claims"] if claims is None else union_all([tables["watched_claims"], claims]),
+        due=F.expr(f"count_if({due})"),
+        first=F.min("batch_id"),
+        last=F.max("batch_id"),
     )
-    changes, watched = Changes(), watched.drop("is_new").distinct()
-    if seen["first"] is not None:
-        in_span = F.col("batch_id").between(seen["first"], seen["last"])
-        late = unanswered(watched.where(due), results.where(in_span), in_time)
-        alerts = late.join(tables["claim_alerts"].where(in_span), list(CLAIM_ORDER), "left_anti")
+    if seen["first"] is None or (claims is None and not seen["due"]):
+        return
+    in_span = F.col("batch_id").between(seen["first"], seen["last"])
+    waiting = unanswered(watched.distinct(), results.where(in_span), in_time)
+    if seen["due"]:
+        waiting = materialize(waiting)
+        alerts = waiting.where(due).join(tables["claim_alerts"].where(in_span), list(CLAIM_ORDER), "left_anti")
         changes.append["claim_alerts"] = alerts.withColumn("deadline", F.expr(DEADLINE))
-    if seen["new"] or changes.append:
-        changes.replace["watched_claims"] = watched.where(f"NOT ({due})")
-    return changes
+    changes.replace["watched_claims"] = waiting.where(f"NOT ({due})")

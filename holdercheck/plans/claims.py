@@ -17,9 +17,10 @@ from holdercheck.operators.joins import broadcast_if_small
 from holdercheck.operators.queue import Policy
 from holdercheck.parallel import run_together
 from holdercheck.plans.reporting import DAILY_MARK
-from holdercheck.sources import partitions
+from holdercheck.schemas import OPEN_PHASES
 from holdercheck.sources.batch_files import Exchange, write_batches, write_manifests
-from holdercheck.sources.warehouse import Changes, Tables, Warehouse
+from holdercheck.sources.tables import Tables
+from holdercheck.sources.warehouse import Changes, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -76,8 +77,8 @@ def prepare_claim(
     log.info("exported %d attempts to %s", claim.size, exchange.root)
 
     ids = broadcast_if_small(claim.records.selectExpr("attempt_id AS id"), claim.size)
-    head = partitions.holding(tables, "attempts", lambda rows: rows.join(ids, "id", "left_semi"), open_only=True)
-    changes = head.replaced_by(queue.claim(head.rows, ids, now, policy))
+    head = tables.partitions_with("attempts", lambda rows: rows.join(ids, "id", "left_semi"), *OPEN_PHASES["attempts"])
+    changes = Changes().overwrite(head, queue.claim(head.rows, ids, now, policy))
     changes.append["manifest_records"] = claim.records
     if set(policy.statuses) != {"pending"}:
         # The reports count the other statuses as finished, and lose these attempts.
@@ -89,9 +90,9 @@ def release_stale_claims(warehouse: Warehouse, now: datetime, lifetime: timedelt
     """Return the claims older than ``lifetime`` to the queue, and tell how many there were."""
     tables = warehouse.current()
     is_stale = queue.is_stale(now, lifetime)
-    stale = partitions.holding(tables, "attempts", lambda rows: rows.where(is_stale), open_only=True)
+    stale = tables.partitions_with("attempts", lambda rows: rows.where(is_stale), "processing")
     if stale.chosen:
-        warehouse.commit(tables, stale.replaced_by(queue.release_stale(stale.rows, now, lifetime)))
+        warehouse.commit(tables, Changes().overwrite(stale, queue.release_stale(stale.rows, now, lifetime)))
     log.info("released %d stale claims", stale.chosen)
     return stale.chosen
 

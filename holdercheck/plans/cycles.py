@@ -20,7 +20,8 @@ from holdercheck.operators.queue import EACH_PAIR_ONCE, Policy
 from holdercheck.operators.results import match, match_in_order
 from holdercheck.plans import claims, lookups, recording, reporting
 from holdercheck.sources.batch_files import Exchange, read_manifest_records, read_results
-from holdercheck.sources.warehouse import Tables, Warehouse
+from holdercheck.sources.tables import Tables
+from holdercheck.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 

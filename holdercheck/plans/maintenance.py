@@ -1,4 +1,4 @@
-"""Occasional upkeep: seeding the catalogue, repairing statuses, erasing rows and compacting tables."""
+"""Occasional upkeep: seeding the catalogue, repairing statuses and erasing rows."""
 
 from __future__ import annotations
 
@@ -11,11 +11,11 @@ from holdercheck.functions.answers import CATALOG
 from holdercheck.operators import maintenance
 from holdercheck.operators.joins import broadcast_if_small, union_all
 from holdercheck.plans.reporting import DAILY_MARK
-from holdercheck.schemas import FOREIGN_KEYS, SCHEMAS, columns, conform
+from holdercheck.plans.staging import staged_partitions
+from holdercheck.schemas import FOREIGN_KEYS, OPEN, columns, conform
 from holdercheck.scratch import materialize_counted
-from holdercheck.sources.filesystem import Folder
-from holdercheck.sources.partitions import STORED_ORDER
-from holdercheck.sources.warehouse import OPEN_ROWS, Changes, Tables, Warehouse
+from holdercheck.sources.tables import gathered
+from holdercheck.sources.warehouse import Changes, Warehouse
 
 # Rows that are no longer of use: disabled units, answers with retired statuses and unfinished imports.
 OBSOLETE = {
@@ -72,34 +72,16 @@ def cascade_delete(warehouse: Warehouse, conditions: Mapping[str, Column | str])
             deleted_ids[table] = broadcast_if_small(ids, count)
 
     kept = {table: rows.where("action IS DISTINCT FROM 'deleted'") for table, rows in marked.items()}
-    warehouse.commit(tables, Changes(replace=kept, notes={DAILY_MARK: None}))
+    changes = Changes(replace=kept, notes={DAILY_MARK: None})
+    if "staged_rows" in kept and "staged_rows" not in conditions:
+        del kept["staged_rows"]
+        changes.drop["staged_rows"] = staged_partitions(tables, deleted_ids["imports"].toDF("import_id"))
+    if "attempts" in kept:
+        # The joins may have scattered the queue over all tasks. The history is one partition and needs no shuffle.
+        queue, history = (kept["attempts"].where(f"({OPEN}) {test}") for test in ("IS TRUE", "IS NOT TRUE"))
+        kept["attempts"] = history.union(gathered(queue, "attempts"))
+    warehouse.commit(tables, changes)
     return union_all(
         rows.where("action IS NOT NULL").selectExpr(f"'{table}' AS table_name", "id", "action")
         for table, rows in marked.items()
     )
-
-
-def compact(warehouse: Warehouse, names: Sequence[str]) -> Tables:
-    """Rewrite tables that many small commits have scattered, putting rows that change together side by side."""
-
-    def ordered(rows: DataFrame, name: str) -> DataFrame:
-        return rows.orderBy(*STORED_ORDER[name]) if name in STORED_ORDER else rows
-
-    tables = warehouse.current()
-    changes = Changes()
-    for name in names:
-        changes.replace[name] = ordered(tables[name].where(f"NOT ({OPEN_ROWS.get(name, 'false')})"), name)
-        if name in OPEN_ROWS:
-            changes.replace_open[name] = ordered(tables.open_rows(name), name)
-    return warehouse.commit(tables, changes)
-
-
-def unused_folders(warehouse: Warehouse) -> list[str]:
-    """The table folders that only older versions, or jobs that never committed, refer to.
-
-    They can be expired once they are older than the longest-running job.
-    """
-    used = {part.path for parts in warehouse.current().parts.values() for part in parts}
-    used |= {path.rpartition("/")[0] for path in used}
-    folders = (Folder(warehouse.spark, warehouse.root / table) for table in SCHEMAS)
-    return [folder / name for folder in folders for name in folder.names() if folder / name not in used]

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
@@ -15,13 +15,14 @@ from pyspark.sql import functions as F
 from holdercheck.functions.dates import moment
 from holdercheck.operators import entities
 from holdercheck.operators.entities import PAIR
-from holdercheck.operators.joins import broadcast_if_small, flag_members, join_summary, narrow_to, union_all
+from holdercheck.operators.joins import broadcast_if_small, join_summary, union_all
+from holdercheck.operators.key_filters import narrowing
 from holdercheck.operators.ordering import number_rows
 from holdercheck.parallel import run_together
 from holdercheck.schemas import HAS_PAIR, conform, empty_table
 from holdercheck.scratch import materialize, materialize_with
-from holdercheck.sources import partitions
-from holdercheck.sources.warehouse import Changes, Tables, Warehouse
+from holdercheck.sources.tables import Tables
+from holdercheck.sources.warehouse import Changes, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -115,10 +116,17 @@ def _find_backlog(tables: Tables, import_id: int | None = None) -> _Backlog:
 
 
 def _find_new_rows(tables: Tables, backlog: _Backlog, wanted: Collection[str]) -> Promotion:
+    with narrowing(tables.spark, backlog.rows) as narrow:
+        return _search(tables, backlog, wanted, narrow)
+
+
+def _search(
+    tables: Tables, backlog: _Backlog, wanted: Collection[str], narrow: Callable[[DataFrame, DataFrame], DataFrame]
+) -> Promotion:
     """The five searches compare with stored ids only, so they do not wait for one another."""
 
     def relevant(stored: DataFrame, rows: DataFrame, key: str) -> DataFrame:
-        return narrow_to(stored, rows.select(key), backlog.rows)
+        return narrow(stored, rows.select(key))
 
     waiting = join_summary(tables.open_rows("staged_rows"), backlog.import_ids, ["import_id"], "left_semi")
     customers, units = relevant(tables["customers"], waiting, "tax_id"), relevant(tables["units"], waiting, "unit")
@@ -156,15 +164,16 @@ def _stored_rows(added: dict[str, DataFrame], now: datetime) -> dict[str, DataFr
 
 def _consume(tables: Tables, backlog: _Backlog, now: datetime) -> Changes:
     """Stamp the backlog's rows, and set ``rows_ok`` of its imports to their distinct pairs."""
-    waiting = flag_members(tables.open_rows("staged_rows"), backlog.import_ids, "consumed")
-    # Rows of the same files that were promoted earlier count too. The range lets the scan skip older files.
+
+    def of_backlog(rows: DataFrame) -> DataFrame:
+        return join_summary(rows.where(F.col("import_id").between(*span)), backlog.import_ids, ["import_id"], "semi")
+
     span = backlog.first, backlog.last
-    recent = tables["staged_rows"].where(F.col("import_id").between(*span))
-    pairs = entities.distinct_pair_counts(join_summary(recent, backlog.import_ids, ["import_id"], "left_semi"))
-    changes = Changes(
-        replace_open={"staged_rows": waiting.where("NOT consumed")},
-        append={"staged_rows": waiting.where("consumed").withColumn("processed_at", moment(now))},
-    )
-    ledger = partitions.holding(tables, "imports", lambda rows: rows.where(F.col("id").between(*span)))
+    consumed = tables.partitions_with("staged_rows", of_backlog, "waiting")
+    stamped = consumed.rows.withColumn("processed_at", moment(now))
+    changes = Changes(drop={"staged_rows": consumed}, append={"staged_rows": stamped})
+    # Rows of the same files that were promoted earlier count too.
+    pairs = entities.distinct_pair_counts(of_backlog(tables["staged_rows"]))
+    ledger = tables.partitions_with("imports", lambda rows: rows.where(F.col("id").between(*span)))
     entries = ledger.rows.join(pairs.withColumnRenamed("import_id", "id"), "id", "left")
-    return ledger.replaced_by(entries.withColumn("rows_ok", F.coalesce("pairs", "rows_ok")), changes)
+    return changes.overwrite(ledger, entries.withColumn("rows_ok", F.coalesce("pairs", "rows_ok")))

@@ -23,12 +23,12 @@ from holdercheck.operators.results import (
     interpret,
     match,
 )
-from holdercheck.schemas import OPEN, conform
+from holdercheck.schemas import conform
 from holdercheck.scratch import materialize, materialize_with
-from holdercheck.sources import partitions
 from holdercheck.sources.batch_files import read_manifest_records, read_results
 from holdercheck.sources.filesystem import Folder
-from holdercheck.sources.warehouse import Changes, Tables, Warehouse
+from holdercheck.sources.tables import Tables
+from holdercheck.sources.warehouse import Changes, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -128,20 +128,18 @@ def prepare_recording(
     history = conform(applied.withColumns({"id": F.col("result_id"), "extracted_at": moment(now)}), "attempts", now)
     answered = broadcast_if_small(applied.selectExpr("attempt_id AS id"), counts["applied"])
 
-    def ending(attempts: DataFrame) -> DataFrame:
-        claims = flag_members(attempts.where("status = 'processing'"), answered, "answered")
-        return claims.where(F.col("answered") | (queue.is_stale(now) & release_stale))
+    def ending(claims: DataFrame) -> DataFrame:
+        is_released = queue.is_stale(now) & release_stale
+        return flag_members(claims, answered, "answered").where(F.col("answered") | is_released)
 
-    claimed, changes = partitions.holding(tables, "attempts", ending, open_only=True), Changes()
+    claimed, changes = tables.partitions_with("attempts", ending, "processing"), Changes()
     if claimed.chosen:
         attempts = queue.requeue(claimed.rows, answered, now)
         attempts = queue.release_stale(attempts, now) if release_stale else attempts
-        changes = claimed.replaced_by(attempts.unionByName(history.where(OPEN)))
+        changes.overwrite(claimed, attempts.unionByName(history))
     if counts["received"]:
         changes.append["result_log"] = union_all([applied, outcomes.where("outcome <> 'applies'")])
         changes.append |= arrival.unarchived()
-    if counts["applied"]:
-        changes.append["attempts"] = history.where(f"NOT ({OPEN})")
     return Recording(outcomes, **counts, released=claimed.chosen - counts["applied"]), changes
 
 
@@ -177,7 +175,8 @@ class _Arrival:
         fresh = self.results.join(logged.where(f"outcome NOT IN {UNMATCHED}"), list(_ROW), "left_anti")
         matched = rules.find_claims(fresh, self.records)
         settled = self._stored("result_log").where("outcome = 'applies'")
-        correlated = correlate(matched, self._tables.open_rows("attempts"), [*rules.precedence, "row_hash"], settled)
+        claims = self._tables.open_rows("attempts", "processing")
+        correlated = correlate(matched, claims, [*rules.precedence, "row_hash"], settled)
         unmatched = explain_unmatched(matched, self.records)
         return union_all([correlated, unmatched.join(self._stored("result_log"), [*_ROW, "outcome"], "left_anti")])
 

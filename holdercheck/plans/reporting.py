@@ -16,7 +16,8 @@ from holdercheck.operators.dashboard import Dashboard, build_dashboard
 from holdercheck.operators.joins import union_all
 from holdercheck.schemas import FINISHED
 from holdercheck.scratch import materialize
-from holdercheck.sources.warehouse import Changes, Tables, Warehouse
+from holdercheck.sources.tables import Tables
+from holdercheck.sources.warehouse import Changes, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -51,7 +52,7 @@ def refresh_reports(
     for name in names:
         try:
             notes = {DAILY_MARK: None} if name == "daily_agg" else {}
-            warehouse.commit(tables, Changes(replace={name: builders[name]()}, notes=notes))
+            warehouse.commit(warehouse.current(), Changes(replace={name: builders[name]()}, notes=notes))
         except Exception as error:
             log.exception("could not refresh %s; it keeps its last content", name)
             failures[name] = error
@@ -97,8 +98,7 @@ def merge_daily(warehouse: Warehouse, created_before: datetime = datetime.max, a
     """
     tables = warehouse.current()
     counted = _Counted(*mark) if (mark := tables.notes.get(DAILY_MARK)) else None
-    deliveries = [part.version for name in ("imports", "staged_rows") for part in tables.parts.get(name, [])]
-    deliveries_version = max(deliveries, default=0) if attributed else 0
+    deliveries_version = max(tables.changed_in.get(name, 0) for name in ("imports", "staged_rows")) if attributed else 0
     wanted = _Counted(tables.last_id("attempts"), created_before.isoformat(), attributed, deliveries_version)
     if wanted == counted:
         return tables
@@ -139,6 +139,21 @@ def export_verified_contacts(warehouse: Warehouse, folder: str) -> DataFrame:
     return warehouse.spark.read.schema(contacts.schema).parquet(folder)
 
 
+def export_annotated_lists(warehouse: Warehouse, folder: str, import_id: int | None = None) -> DataFrame:
+    """Write the rows of all completed imports, or of one, with their verdicts, and return what the export holds.
+
+    The new Parquet folder has a partition for each ``import_id``, with the rows in the order of their list.
+    """
+    spark, tables = warehouse.spark, warehouse.current()
+    staged = tables["staged_rows"]
+    if import_id is not None:
+        staged = staged.where(F.col("import_id") == import_id)
+    rows = history.annotate_lists(staged, *(tables[name] for name in ("imports", "customers", "units", "attempts")))
+    tasks, order = int(spark.conf.get("spark.sql.shuffle.partitions")), ("import_id", "row_idx")
+    rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order).write.partitionBy("import_id").parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder).select(rows.columns)
+
+
 def _daily_table(tables: Tables, attempts: DataFrame, attributed: bool) -> DataFrame:
     if not attributed:
         return reports.daily_counts(attempts, tables["responses"])

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from holdercheck.operators import scoring
 from holdercheck.scratch import materialize, materialize_with
-from holdercheck.sources.warehouse import Tables
+from holdercheck.sources.tables import Tables
 
 log = logging.getLogger(__name__)
 

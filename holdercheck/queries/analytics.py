@@ -18,6 +18,12 @@ def verified_contact_export(spark: SparkSession, folder: str) -> DataFrame:
     return reporting.export_verified_contacts(sandbox(spark, folder, *ENTITY_TABLES), new_folder(spark, "export"))
 
 
+def annotate_delivered_lists(spark: SparkSession, folder: str, import_id: int | None = None) -> DataFrame:
+    """Export every delivered list, or one, with each row's verdict now and at its loading, and its next check."""
+    warehouse = sandbox(spark, folder, "staged_rows", "imports", "customers", "units", "attempts")
+    return reporting.export_annotated_lists(warehouse, new_folder(spark, "export"), import_id)
+
+
 def pair_status_periods(spark: SparkSession, folder: str) -> DataFrame:
     """Each pair's history as periods of unchanged verdict, which shows when accounts changed hands."""
     return history.status_periods(read(spark, folder, "attempts"))

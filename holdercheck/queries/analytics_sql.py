@@ -94,3 +94,21 @@ FROM units u
 LEFT JOIN customers c ON c.id = u.customer_id
 LEFT JOIN (SELECT DISTINCT ON (unit_id) * FROM {_CHECKS} ORDER BY updated_at, id) v ON v.unit_id = u.id
 """
+
+ANNOTATED_LISTS = """
+WITH delivered AS (
+    SELECT s.id AS staged_id, import_id, row_idx, tax_id, unit, i.created_at AS loaded_at,
+           verdict = 'valid' AND tax_id IS NOT NULL AND unit IS NOT NULL AS usable
+    FROM staged_rows s JOIN imports i ON i.id = import_id AND i.status = 'completed'),
+pair_checks AS (
+    SELECT tax_id, unit, true AS usable, a.updated_at,
+           {'at': a.updated_at, 'id': a.id, 'status': status, 'partner_no': partner_no} AS made
+    FROM attempts a JOIN customers c ON c.id = a.customer_id JOIN units u ON u.id = unit_id AND u.customer_id = c.id
+    WHERE status IN ('active', 'inactive'))
+SELECT staged_id, import_id, row_idx, tax_id, unit,
+       if(usable, coalesce(max(made).status, 'unchecked'), 'unusable') AS outcome, max(made).partner_no AS partner_no,
+       max(updated_at) AS checked_at, (max(made) FILTER (updated_at <= loaded_at)).status AS status_at_load,
+       min(updated_at) FILTER (updated_at > loaded_at) AS next_checked_at
+FROM delivered LEFT JOIN pair_checks USING (tax_id, unit, usable)
+GROUP BY staged_id, import_id, row_idx, tax_id, unit, usable
+"""

@@ -18,7 +18,7 @@ from holdercheck.queries.queue import QUEUE_TABLES
 from holdercheck.queries.snapshot import AS_OF, landing_folder, read, read_all, sandbox
 from holdercheck.scratch import new_folder
 from holdercheck.sources import batch_files
-from holdercheck.sources.warehouse import Tables
+from holdercheck.sources.tables import Tables
 
 
 def interpret_lookup_results(spark: SparkSession, folder: str) -> DataFrame:

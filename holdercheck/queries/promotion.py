@@ -14,7 +14,7 @@ from holdercheck.operators.queue import with_pair
 from holdercheck.plans import end_to_end, promotion
 from holdercheck.queries.snapshot import AS_OF, created_at, landing_folder, read, read_all, sandbox
 from holdercheck.schemas import VALID, WAITING
-from holdercheck.sources.warehouse import Tables
+from holdercheck.sources.tables import Tables
 
 STAGING_TABLES = ("imports", "staged_rows")
 

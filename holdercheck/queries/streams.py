@@ -13,6 +13,7 @@ from holdercheck.operators.entities import STORED_IDS
 from holdercheck.operators.joins import flag_members, join_summary
 from holdercheck.operators.ordering import close_gaps
 from holdercheck.operators.results import MATCH_KEY, RESULT_KEY
+from holdercheck.plans.exchange import ARRIVAL
 from holdercheck.plans.promotion import ENTITY_TABLES
 from holdercheck.queries.intake import newly_staged
 from holdercheck.queries.promotion import newly_queued
@@ -20,7 +21,7 @@ from holdercheck.queries.snapshot import AS_OF, created_at, during, increments,
 from holdercheck.scratch import materialize, new_folder
 from holdercheck.sources.batch_files import Exchange, write_manifests, write_results
 from holdercheck.sources.contact_files import write_lines
-from holdercheck.sources.warehouse import Tables
+from holdercheck.sources.tables import Tables
 from holdercheck.streaming import exchange, intake, reports, results
 
 
@@ -96,7 +97,7 @@ def _fate_of_claims(records: DataFrame, tables: Tables) -> DataFrame:
 
     fates = close_gaps(records.drop("status"), "batch_id", "pos", "place").withColumns(pair_keys())
     fates = flag_members(join_summary(fates, firsts, MATCH_KEY), tables["claim_alerts"].selectExpr(*place), "timed_out")
-    answered_at = f"nvl2(received_at, {exchange.ARRIVAL}, NULL) AS answered_at"
+    answered_at = f"nvl2(received_at, {ARRIVAL}, NULL) AS answered_at"
     return fates.join(applied.selectExpr(*place, *verdict), ["batch_id", "place"], "left").selectExpr(
         "batch_id", "pos", "attempt_id", answered_at, "timed_out", *verdict
     )

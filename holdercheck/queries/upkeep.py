@@ -1,16 +1,19 @@
-"""Audits, repairs and deletes."""
+"""Audits, repairs, deletes and previews."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdercheck.operators import quality, reports
 from holdercheck.operators.linkage import PLACEHOLDER_TAX_ID
-from holdercheck.plans import maintenance, reporting
+from holdercheck.plans import maintenance, recording, reporting
+from holdercheck.plans.preview import Rehearsal
 from holdercheck.plans.promotion import ENTITY_TABLES
 from holdercheck.queries.reports import DAILY_SOURCES, attributed_sandbox, daily_status_agg
-from holdercheck.queries.snapshot import read, read_all, sandbox
+from holdercheck.queries.snapshot import AS_OF, read, read_all, sandbox
 
 
 def check_report_invariants(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,13 +48,28 @@ def upsert_response_catalog(spark: SparkSession, folder: str) -> DataFrame:
     return maintenance.seed_catalog(sandbox(spark, folder, "responses"))
 
 
+def _placeholder_or_from(vendor: str) -> dict[str, Column]:
+    return {"customers": (F.col("tax_id") == PLACEHOLDER_TAX_ID) | (F.col("vendor") == vendor)}
+
+
 def cascade_delete_customers(spark: SparkSession, folder: str, vendor: str = "vendor5") -> DataFrame:
     """Erase the placeholder and one vendor's customers with all they own, and list the affected rows."""
-    erased = (F.col("tax_id") == PLACEHOLDER_TAX_ID) | (F.col("vendor") == vendor)
-    return maintenance.cascade_delete(sandbox(spark, folder, *ENTITY_TABLES), {"customers": erased})
+    return maintenance.cascade_delete(sandbox(spark, folder, *ENTITY_TABLES), _placeholder_or_from(vendor))
 
 
 def cascade_delete_references(spark: SparkSession, folder: str) -> DataFrame:
     """Purge disabled units, retired answers and unfinished imports, and list the affected rows."""
     warehouse = sandbox(spark, folder, *maintenance.OBSOLETE, "attempts", "addresses", "staged_rows")
     return maintenance.cascade_delete(warehouse, maintenance.OBSOLETE)
+
+
+def preview_table_changes(
+    spark: SparkSession, folder: str, now: datetime = AS_OF, vendor: str = "vendor5"
+) -> DataFrame:
+    """Cell by cell, what applying the results, repairing statuses and then erasing customers would change."""
+    compared = (*ENTITY_TABLES, "responses")
+    rehearsal = Rehearsal(sandbox(spark, folder, *compared))
+    recording.apply_results(rehearsal, *read_all(spark, folder, "manifest_records", "lookup_results"), now)
+    maintenance.repair_statuses(rehearsal)
+    maintenance.cascade_delete(rehearsal, _placeholder_or_from(vendor))
+    return rehearsal.changed_cells(compared)

@@ -1,7 +1,9 @@
 """The results of ``queries.upkeep`` in DuckDB SQL."""
 
 from holdercheck.queries.common_sql import count, trim
+from holdercheck.queries.lookups_sql import APPLIED_RESULTS
 from holdercheck.queries.reports_sql import REPORTED
+from holdercheck.schemas import columns
 
 REPORT_VIOLATIONS = f"""
 WITH covered AS {REPORTED}, odd AS (FROM covered WHERE status NOT IN ('active', 'inactive'))
@@ -100,6 +102,42 @@ FROM owned
 WHERE customer_id IN (FROM erased) OR unit_id IN (SELECT id FROM units WHERE customer_id IN (FROM erased))
 """
 
+
+def _changed_cells(table: str) -> str:
+    """The cells in which ``final_<table>`` differs from the table."""
+    as_text = {"timestamp_ntz": "strftime({}, '%Y-%m-%d %H:%M:%S')"}
+    return "\nUNION ALL ".join(
+        f"""SELECT '{table}' AS table_name, id, '{name}' AS column_name,
+               CASE WHEN a.id IS NULL THEN 'inserted' WHEN b.id IS NULL THEN 'deleted' ELSE 'updated' END AS change,
+               {as_text.get(kind, "{}::VARCHAR").format(f"a.{name}")} AS old_value,
+               {as_text.get(kind, "{}::VARCHAR").format(f"b.{name}")} AS new_value
+            FROM {table} a FULL JOIN final_{table} b USING (id) WHERE a.{name} IS DISTINCT FROM b.{name}"""
+        for name, kind in columns(table).items()
+    )
+
+
+_LOST_UNIT = "if(unit_id IN (SELECT id FROM units SEMI JOIN erased USING (customer_id)), NULL, unit_id) AS unit_id"
+_RESPELT = "if(status = 'exclude', 'excluded', status)"
+PREVIEWED_CELLS = f"""
+WITH recorded AS MATERIALIZED ({APPLIED_RESULTS}),
+history AS (
+    SELECT a.* REPLACE (coalesce(r.status, a.status) AS status, coalesce(r.updated_at, a.updated_at) AS updated_at)
+    FROM attempts a LEFT JOIN recorded r USING (id)
+    UNION ALL BY NAME
+    SELECT * EXCLUDE (change), false AS extracted, updated_at AS created_at, updated_at AS extracted_at
+    FROM recorded WHERE change = 'result'),
+erased AS (SELECT id AS customer_id FROM customers WHERE tax_id = '00000000000' OR vendor = 'vendor5'),
+final_customers AS (FROM customers ANTI JOIN erased ON customer_id = id),
+final_units AS (FROM units ANTI JOIN erased USING (customer_id)),
+final_phones AS (FROM phones ANTI JOIN erased USING (customer_id)),
+final_addresses AS (SELECT * REPLACE ({_LOST_UNIT}) FROM addresses ANTI JOIN erased USING (customer_id)),
+final_attempts AS MATERIALIZED (
+    SELECT * REPLACE ({_LOST_UNIT}, if(response_id IS NULL, 'pending', {_RESPELT}) AS status)
+    FROM history ANTI JOIN erased USING (customer_id)),
+final_responses AS (SELECT * REPLACE ({_RESPELT} AS status) FROM responses)
+{" UNION ALL ".join(map(_changed_cells, ("customers", "units", "phones", "addresses", "attempts", "responses")))}
+"""
+
 PURGED_ROWS = """
 WITH gone_units AS (SELECT id FROM units WHERE NOT enabled),
 gone_responses AS (SELECT id FROM responses WHERE status NOT IN ('active', 'inactive', 'pending')),

@@ -1,4 +1,4 @@
-"""The stored tables: their columns, defaults and foreign keys, and what their statuses mean."""
+"""The stored tables: their columns, defaults, partitions and foreign keys, and what their statuses mean."""
 
 from __future__ import annotations
 
@@ -28,6 +28,8 @@ _MANIFEST_RECORD = """batch_id bigint, pos bigint, claimed_at timestamp_ntz, att
     tax_id string, unit string, status string"""
 _RESULT = """batch_id bigint, line_no bigint, received_at timestamp_ntz, tax_id string, unit string,
     partner_no string, flag string, error string"""
+_EXCHANGE_FILE = """path string, modified_micros bigint, size bigint, batch_id bigint, kind string,
+    seen_at timestamp_ntz"""
 
 SCHEMAS = {
     # Intake
@@ -62,6 +64,8 @@ SCHEMAS = {
     "service_replies": """id bigint, tax_id string, unit string, try_no bigint, outcome string,
         partner_no string, flag string, error string""",
     "held_results": _RESULT,
+    "accepted_files": f"{_EXCHANGE_FILE}, row_count bigint",
+    "rejected_files": f"{_EXCHANGE_FILE}, reason string",
     "watched_claims": _MANIFEST_RECORD,
     "archived_manifests": f"batch_ts string, {_MANIFEST_RECORD}",
     "archived_results": f"batch_ts string, {_RESULT}",
@@ -92,8 +96,15 @@ DEFAULTS = {
     "staged_rows": {"verdict": "'new'"},
 }
 
-# The most rows in a file of the tables whose rows change. A change rewrites only the files that hold its rows.
-FILE_ROWS = {"attempts": 100_000, "imports": 100_000, "staged_rows": 1_000_000, "pair_status": 1_000_000}
+# In the two largest tables only these rows still change in daily work. The others are in the phase 'closed'.
+OPEN_ROWS = {"attempts": OPEN, "staged_rows": WAITING}
+OPEN_PHASES = {"attempts": ("pending", "processing", "parked"), "staged_rows": ("waiting",)}
+
+# The ids in one partition. This must not change once a warehouse exists.
+IDS_PER_RANGE = 250_000
+
+# The partition columns that are no columns of their table.
+PARTITION_TYPES = {"phase": "string", "queued_on": "date", "id_range": "bigint"}
 
 # (table, column, the table whose id the column holds)
 FOREIGN_KEYS = (
@@ -114,6 +125,26 @@ def columns(table: str) -> dict[str, str]:
     return dict(zip(words[::2], words[1::2]))
 
 
+def partition_columns(table: str) -> dict[str, str]:
+    """The columns, as SQL, by which a table whose rows change is partitioned. A change rewrites its partitions only.
+
+    The queue is cut by id range, and its pending part also by day. A claim takes the oldest attempts, so it empties
+    the earliest days and rewrites little else, even where their ids are scattered.
+    """
+    phase = f"CASE WHEN NOT ({FINISHED}) THEN status WHEN {OPEN} THEN 'parked' ELSE 'closed' END"
+    layouts = {
+        "attempts": {
+            "phase": phase,
+            "queued_on": "if(status = 'pending', date(updated_at), NULL)",
+            "id_range": f"if({OPEN}, id DIV {IDS_PER_RANGE}, NULL)",
+        },
+        "staged_rows": {"phase": f"if({WAITING}, 'waiting', 'closed')", "import_id": "import_id"},
+        "imports": {"id_range": f"id DIV {IDS_PER_RANGE}"},
+        "pair_status": {"id_range": f"unit_id DIV {IDS_PER_RANGE}"},
+    }
+    return layouts.get(table, {})
+
+
 def conform(rows: DataFrame, table: str, now: datetime | None = None) -> DataFrame:
     """Give ``rows`` exactly the table's columns and types, filling in defaults for those they lack."""
     values = dict(DEFAULTS.get(table, {}))

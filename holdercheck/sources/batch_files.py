@@ -10,7 +10,6 @@ from __future__ import annotations
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +17,9 @@ from pyspark.sql import functions as F
 from holdercheck import schemas
 from holdercheck.functions.text import BYTE_ORDER_MARK
 from holdercheck.operators.joins import union_all
-from holdercheck.sources.file_order import PIECE, number_scanned
+from holdercheck.sources.file_order import PIECE
 from holdercheck.sources.filesystem import Folder, escape_pattern, scan
+from holdercheck.sources.quoted_csv import TEXT_OPTIONS, parse_csv
 
 # The headers of the two CSV formats, with our names for the columns.
 BATCH_HEADER = {"CPF": "tax_id", "UC": "unit"}
@@ -29,6 +29,10 @@ RESULT_HEADER = {**BATCH_HEADER, "PN": "partner_no", "ATIVO": "flag", "ERRO": "e
 MANIFEST_SCHEMA = """gerado_em string, total bigint, dry_run boolean,
     registros array<struct<macro_id: bigint, cpf: string, uc: string, status_atual: string>>"""
 
+# The name of a folder that ``write_results`` publishes, and in SQL the batch that a file's folder names.
+DELIVERY = re.compile(r"\d{8}-(?:append|afresh)")
+BATCH_OF_FOLDER = "try_cast(regexp_extract(file_path, '/batch_id=(-?[0-9]+)/[^/]+$') AS bigint)"
+
 _RECORDS = "array<struct<attempt_id: bigint, tax_id: string, unit: string, status: string>>"
 _CSV_OPTIONS = {
     "sep": ";",
@@ -37,7 +41,8 @@ _CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_DELIVERY = re.compile(r"\d{8}-(?:append|afresh)")
+# Of Spark's writers only that for CSV lets tasks name their files ``*.json``. JSON text has no tab to quote.
+_PLAIN_JSON_LINES = {**_CSV_OPTIONS, "header": False, "sep": "\t", "escapeQuotes": False, "extension": "json"}
 
 
 @dataclass(frozen=True)
@@ -74,50 +79,33 @@ def conform_header(rows: DataFrame, header: Mapping[str, str] = RESULT_HEADER) -
     return rows.toDF(*names).withColumns({name: F.lit("") for name in header.values() if name not in names})
 
 
-def _batch_id(given: int | None, file_path: str = "file_path") -> Column:
+def _batch_id(given: int | None) -> Column:
     """The batch that a file's folder names, or else the ``given`` one."""
-    from_folder = f"try_cast(regexp_extract({file_path}, '/batch_id=(-?[0-9]+)/[^/]+$') AS bigint)"
-    otherwise = f"raise_error('no batch id was given for ' || {file_path})" if given is None else given
-    return F.expr(f"coalesce({from_folder}, {otherwise})")
+    otherwise = "raise_error('no batch id was given for ' || file_path)" if given is None else given
+    return F.expr(f"coalesce({BATCH_OF_FOLDER}, {otherwise})")
 
 
-def _scan_csv(
-    spark: SparkSession, sources: Sequence[Sequence[str]], header: Mapping[str, str], encoding: str, *more: str
+def _read_csv(
+    spark: SparkSession, paths: Sequence[str], header: Mapping[str, str], batch_id: int | None, decoding: str
 ) -> DataFrame:
-    """The values of CSV files with their ``PIECE``, and ``more`` columns in SQL.
+    """The rows of each batch, numbered from 0 through all of its files, those of others before our deliveries.
 
-    The files of one source must share their header. One that does not fails the read, where Spark's
-    default would take its columns by position.
+    ``decoding`` is SQL over the bytes of a line, its ``value``. A damaged file raises a ``ValueError``.
     """
-    options = {**_CSV_OPTIONS, "multiLine": True, "enforceSchema": False, "encoding": encoding}
-    values = [f"coalesce({name}, '') AS {name}" for name in header.values()]
-    scans = (rows for paths in sources for rows in scan(spark, paths, "csv", **options))
-    return union_all(conform_header(rows, header).selectExpr(*PIECE, *values, *more) for rows in scans)
-
-
-def _read_csv(
-    spark: SparkSession,
-    sources: Sequence[Sequence[str]],
-    header: Mapping[str, str],
-    batch_id: int | None,
-    encoding: str,
-) -> DataFrame:
-    """The rows of each batch, numbered from 0 through all of its files."""
-    if not sources:
+    if not paths:
         nothing = schemas.empty_table(spark, "lookup_results")
         return nothing.selectExpr("batch_id", "line_no AS row_idx", *header.values())
-    rows = _scan_csv(spark, sources, header, encoding)
-    if len(rows.inputFiles()) == 1:
-        # Values may span lines, so Spark reads a file in one piece, and a single piece is already in order.
-        numbered = rows.withColumns({"batch_id": _batch_id(batch_id), "row_idx": F.monotonically_increasing_id()})
-        return numbered.select("batch_id", "row_idx", *header.values())
-    is_our_delivery = F.col("file_path").rlike(f"/{_DELIVERY.pattern}/")
-    return number_scanned(rows, "row_idx", "batch_id", _batch_id(batch_id), first_by=[is_our_delivery])
-
-
-def _write_csv(
-    rows: DataFrame, path: str, header: Mapping[str, str], order: Sequence[str], prefix: str = ""
-) -> None:
+    scans = scan(spark, paths, "text", **TEXT_OPTIONS)
+    text = union_all(lines.selectExpr(f"{decoding} AS value", *PIECE) for lines in scans)
+    is_ours = F.col("file_path").rlike(f"/{DELIVERY.pattern}/")
+    text = text.withColumns({"batch_id": _batch_id(batch_id), "is_ours": is_ours})
+    parsed = parse_csv(text, header, list(BATCH_HEADER), "batch_id", first_by=["is_ours"])
+    if parsed.complaint:
+        raise ValueError(parsed.complaint)
+    return parsed.rows.select("batch_id", "row_idx", *header.values())
+
+
+def write_csv(rows: DataFrame, path: str, header: Mapping[str, str], order: Sequence[str], prefix: str = "") -> None:
     """Write rows in ``order``, of which all columns but the last become folders."""
     (first, *others), folders = header, order[:-1]
     named = rows.orderBy(*order).select(*folders, *header.values()).toDF(*folders, prefix + first, *others)
@@ -126,20 +114,19 @@ def _write_csv(
 
 def write_batches(records: DataFrame, path: str) -> None:
     """Write the pairs of manifest records in queue order, as UTF-8."""
-    _write_csv(records, path, BATCH_HEADER, ["batch_id", "pos"])
+    write_csv(records, path, BATCH_HEADER, ["batch_id", "pos"])
 
 
 def read_batches(spark: SparkSession, path: str, batch_id: int | None = None) -> DataFrame:
     """``batch_id``, ``row_idx``, ``tax_id`` and ``unit`` of batch files.
 
-    Lookup workers keep their batches in Latin-1, so that is how they are read. A value whose bytes are valid
+    Lookup workers keep their batches in Latin-1, so that is how they are read. A line whose bytes are valid
     UTF-8, as ``write_batches`` leaves them, is taken for that instead.
     """
     folder = Folder(spark, path)
-    sources = [[folder.path]] if folder.is_file() or folder.has_match("[^_.]*") else []
-    rows = _read_csv(spark, sources, BATCH_HEADER, batch_id, "ISO-8859-1")
-    decoded = "coalesce(try_validate_utf8(string(encode({0}, 'ISO-8859-1'))), {0}) AS {0}"
-    return rows.selectExpr("batch_id", "row_idx", *map(decoded.format, BATCH_HEADER.values()))
+    paths = [folder.path] if folder.is_file() or folder.has_match("[^_.]*") else []
+    decoding = "coalesce(try_validate_utf8(value), decode(binary(value), 'ISO-8859-1'))"
+    return _read_csv(spark, paths, BATCH_HEADER, batch_id, decoding)
 
 
 def write_results(results: DataFrame, path: str, append: bool = True, dated: bool = False) -> None:
@@ -156,15 +143,15 @@ def write_results(results: DataFrame, path: str, append: bool = True, dated: boo
     if dated:
         results = results.withColumn("received_at", F.expr("translate(string(received_at), ' :', 'T_')"))
         order = ["received_at", *order]
-    _write_csv(results, folder / draft, RESULT_HEADER, order, prefix=BYTE_ORDER_MARK)
-    last = max((int(name[:8]) for name in folder.names() if _DELIVERY.fullmatch(name)), default=0)
+    write_csv(results, folder / draft, RESULT_HEADER, order, prefix=BYTE_ORDER_MARK)
+    last = max((int(name[:8]) for name in folder.names() if DELIVERY.fullmatch(name)), default=0)
     folder.publish(draft, f"{last + 1:08d}-{'append' if append else 'afresh'}")
 
 
-def _result_sources(folder: Folder) -> list[list[str]]:
-    """The paths that count, grouped by author: files that others put in the folder, then our deliveries."""
+def _result_sources(folder: Folder) -> list[str]:
+    """The paths that count: files that others put in the folder, and our deliveries."""
     if folder.is_file():
-        return [[folder.path]]
+        return [folder.path]
     names = folder.names()
     foreign = [
         folder / name
@@ -173,42 +160,27 @@ def _result_sources(folder: Folder) -> list[list[str]]:
     ]
     foreign += [*folder.files_matching("[_.]*.csv"), *folder.files_matching("[^_.]*/[_.]*.csv")]
     ours: list[str] = []
-    for name in filter(_DELIVERY.fullmatch, names):
+    for name in filter(DELIVERY.fullmatch, names):
         if name.endswith("afresh"):
             foreign, ours = [], []
         if folder.has_match(f"{name}/*=*"):
             ours.append(folder / name)
-    return [group for group in (foreign, ours) if group]
+    return foreign + ours
 
 
 def read_results(spark: SparkSession, path: str, batch_id: int | None = None) -> DataFrame:
-    """``batch_id``, ``row_idx`` and the five result columns as text, with '' for every empty value."""
-    return _read_csv(spark, _result_sources(Folder(spark, path)), RESULT_HEADER, batch_id, "UTF-8")
-
-
-def read_result_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Single result files in the shape of ``lookup_results``. Each is numbered from 0, together with its other parts.
+    """``batch_id``, ``row_idx`` and the five result columns as text, with '' for every empty value.
 
-    A file was received at the time in its folder's name or else, in this machine's zone, when it was written.
+    Each file is read by its own header, and a large one by many tasks. One that lacks an identifier column, or ends
+    within quotes, raises a ``ValueError``.
     """
-    if not paths:
-        return schemas.empty_table(spark, "lookup_results")
-    ours = {path for path in paths if re.search(f"/{_DELIVERY.pattern}/", path)}
-    sources = [sorted(ours), *([path] for path in paths if path not in ours)]
-    epoch = datetime(1970, 1, 1) + datetime.now().astimezone().utcoffset()
-    named = "translate(regexp_extract(_metadata.file_path, '/received_at=([^/]+)/'), '_', ':')"
-    written = f"timestampadd(MICROSECOND, unix_micros(_metadata.file_modification_time), TIMESTAMP_NTZ '{epoch}')"
-    received_at = f"coalesce(try_cast({named} AS timestamp_ntz), {written}) AS received_at"
-    whole_file = F.regexp_replace("file_path", f"(/{_DELIVERY.pattern}/.*/part-)[^/]+$", "$1")
-    rows = number_scanned(_scan_csv(spark, sources, RESULT_HEADER, "UTF-8", received_at), "line_no", "file", whole_file)
-    return schemas.conform(rows.withColumn("batch_id", _batch_id(None, "file")), "lookup_results")
+    return _read_csv(spark, _result_sources(Folder(spark, path)), RESULT_HEADER, batch_id, "make_valid_utf8(value)")
 
 
-def write_manifests(records: DataFrame, path: str) -> None:
-    """Write each batch as one JSON object, which ties each pair to the attempt that was claimed for it.
+def manifest_lines(records: DataFrame) -> DataFrame:
+    """``batch_id``, ``place`` and ``line`` of each batch's JSON object, which has a line for every record.
 
-    Each record is one line of its document, so no row holds a whole batch and a large one spills to disk. The folder
-    must be new, and appears whole or not at all. Dry runs write none, so that flag is always false.
+    Dry runs write no manifest, so that flag is always false.
     """
     batch = "PARTITION BY batch_id"
     placed = records.selectExpr(
@@ -222,34 +194,50 @@ def write_manifests(records: DataFrame, path: str) -> None:
     head = as_json("struct(gerado_em, total, false AS dry_run)")
     opening = f"""trim(TRAILING '}}' FROM {head}) || ',"registros":['"""
     line = f"concat(if(place = 1, {opening}, ''), {as_json('record')}, if(place = total, ']}}', ',')) AS line"
-    lines = placed.sortWithinPartitions("batch_id", "place").selectExpr("batch_id", line)
+    return placed.selectExpr("batch_id", "place", line)
 
-    spark = records.sparkSession
+
+def write_manifest_lines(lines: DataFrame, path: str) -> None:
+    """Write the output of ``manifest_lines`` to a new folder, which appears whole or not at all."""
+    spark = lines.sparkSession
     above, _, name = Folder(spark, path).path.rpartition("/")
     parent, draft = Folder(spark, f"{above}/"), Folder.draft_name()
-    written = Folder(spark, parent / draft)
-    lines.write.option("maxRecordsPerFile", 0).partitionBy("batch_id").text(written.path)
-    for file in written.files_matching("batch_id=*/part-*.txt"):
-        part = file.removeprefix(written / "")
-        written.publish(part, f"{part.removesuffix('.txt')}.json")
+    ordered = lines.sortWithinPartitions("batch_id", "place").select("batch_id", "line")
+    ordered.write.options(**_PLAIN_JSON_LINES, maxRecordsPerFile=0).partitionBy("batch_id").csv(parent / draft)
     parent.publish(draft, name)
 
 
-def read_manifests(spark: SparkSession, path: str | Sequence[str], batch_id: int | None = None) -> DataFrame:
-    """One row per document, indented or not. A damaged file fails the read instead of matching nothing."""
-    paths = [path] if isinstance(path, str) else path
-    scans = scan(spark, paths, "json", MANIFEST_SCHEMA, multiLine=True, mode="FAILFAST")
-    return union_all(documents.selectExpr("*", *PIECE) for documents in scans).select(
-        _batch_id(batch_id).alias("batch_id"),
-        F.expr("CAST(gerado_em AS timestamp_ntz) AS claimed_at"),
+def write_manifests(records: DataFrame, path: str) -> None:
+    """Write each batch as one JSON object, which ties each pair to the attempt that was claimed for it.
+
+    No row holds a whole batch, so a large one spills to disk, and tasks give the files their final names.
+    """
+    write_manifest_lines(manifest_lines(records), path)
+
+
+def renamed_manifests(documents: DataFrame) -> DataFrame:
+    """Documents of ``MANIFEST_SCHEMA`` with their ``batch_id``, under our names and types."""
+    return documents.selectExpr(
+        "batch_id",
+        "CAST(gerado_em AS timestamp_ntz) AS claimed_at",
         "total",
         "dry_run",
-        F.expr(f"CAST(registros AS {_RECORDS}) AS records"),
+        f"CAST(registros AS {_RECORDS}) AS records",
     )
 
 
-def read_manifest_records(spark: SparkSession, path: str | Sequence[str], batch_id: int | None = None) -> DataFrame:
-    """One row per record of each manifest, in the shape of ``manifest_records``."""
-    manifests = read_manifests(spark, path, batch_id)
+def manifest_records(manifests: DataFrame) -> DataFrame:
+    """One row per record of each manifest, in the shape of the table ``manifest_records``."""
     records = manifests.selectExpr("batch_id", "claimed_at", "posexplode(records) AS (pos, record)")
     return records.selectExpr("batch_id", "bigint(pos) AS pos", "claimed_at", "record.*")
+
+
+def read_manifests(spark: SparkSession, path: str, batch_id: int | None = None) -> DataFrame:
+    """One row per document, indented or not. A damaged file fails the read instead of matching nothing."""
+    (documents,) = scan(spark, [path], "json", MANIFEST_SCHEMA, multiLine=True, mode="FAILFAST")
+    return renamed_manifests(documents.selectExpr("*", *PIECE).withColumn("batch_id", _batch_id(batch_id)))
+
+
+def read_manifest_records(spark: SparkSession, path: str, batch_id: int | None = None) -> DataFrame:
+    """The ``manifest_records`` of the documents at a path."""
+    return manifest_records(read_manifests(spark, path, batch_id))

@@ -6,12 +6,24 @@ import re
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # The URL of the file that a row of ``scan`` came from. An alias is that URL in hexadecimal.
 FILE_PATH = """if(startswith(_metadata.file_path, 'viewfs://aliases-'),
     string(unhex(_metadata.file_name)), _metadata.file_path)"""
 
+# By default a stream ignores a file that is a week older than its newest, as a copy that kept its time can be.
+ANY_AGE = {"maxFileAge": "36500d"}
+
+# For streams over folders that others write to. A file that is taken away again must not block the stream.
+WATCH_OPTIONS = {**ANY_AGE, "recursiveFileLookup": True, "ignoreMissingFiles": True}
+
+
+def decoded(url: Column) -> Column:
+    """Undo the percent-encoding of a path, in which a plus sign stands for itself."""
+    return F.url_decode(F.replace(url, F.lit("+"), F.lit("%2B")))
+
 
 def escape_pattern(path: str) -> str:
     """The path with those characters escaped that Spark's readers would take for wildcards."""
@@ -47,14 +59,18 @@ def scan(
 
 def listed_urls(scanned: DataFrame) -> list[str]:
     """What ``inputFiles`` returns, which includes empty files, fetched in one call instead of one per file."""
-    files = scanned.sparkSession._jvm.scala.Predef.genericWrapArray(scanned._jdf.inputFiles())
-    return files.mkString("\n").splitlines()
+    return _strings(scanned.sparkSession, scanned._jdf.inputFiles())
+
+
+def _strings(spark: SparkSession, java_array: Sequence) -> list[str]:
+    return spark._jvm.scala.Predef.genericWrapArray(java_array).mkString("\n").splitlines()
 
 
 class Folder:
     """A folder, which need not exist yet. Nothing here deletes or overwrites."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
         self._as_path = spark._jvm.org.apache.hadoop.fs.Path
         location = self._as_path(str(path))
         self._fs = location.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -72,6 +88,11 @@ class Folder:
         """Whether there is anything at the path."""
         return self._fs.exists(self._location)
 
+    def create(self) -> None:
+        """Make the folder, unless it is there."""
+        if not self.exists():
+            self._fs.mkdirs(self._location)
+
     def is_file(self) -> bool:
         """Whether the path names a single file instead of a folder."""
         return self._fs.isFile(self._location)
@@ -89,6 +110,11 @@ class Folder:
         found = self._glob(pattern)
         return found[-1].getPath().getName() if found else None
 
+    def matching(self, pattern: str) -> list[str]:
+        """The entries that match a pattern with wildcards, by their paths below the folder, in one call."""
+        paths = self._spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._glob(pattern))
+        return [path.removeprefix(self / "") for path in _strings(self._spark, paths)]
+
     def files_matching(self, pattern: str) -> list[str]:
         """The paths of the files that match a pattern, hidden or not."""
         return [status.getPath().toString() for status in self._glob(pattern) or () if status.isFile()]

@@ -1,9 +1,8 @@
-"""Where the tables live: plain Parquet folders, and a numbered list of the folders that are current.
+"""Publishing what a job has written to several tables in one step.
 
-Spark cannot update Parquet in place, and most jobs change several tables that must stay in step. A job
-therefore writes new folders and then publishes one small JSON file that lists each table's folders.
-Readers see all of a job's changes or none, and a job that stops midway has changed nothing. Folders
-are never overwritten or deleted.
+A job must not overwrite its own input, and most jobs change tables that must stay in step. So a job writes plain
+Parquet to new folders, and then publishes one small JSON file that names the current ones. Readers see all of its
+changes or none, and a job that stops midway has changed nothing. There is one writer at a time.
 """
 
 from __future__ import annotations
@@ -13,113 +12,35 @@ import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from functools import partial
-from typing import Any, Literal, NamedTuple
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdercheck import schemas
 from holdercheck.operators.joins import union_all
 from holdercheck.parallel import run_together
+from holdercheck.schemas import conform, partition_columns
 from holdercheck.sources.filesystem import Folder
-
-# In the two largest tables only these rows still change in daily work. Jobs rewrite them alone and
-# leave the much larger history where it is.
-OPEN_ROWS = {"attempts": schemas.OPEN, "staged_rows": schemas.WAITING}
-
-# Where each kind of id is held, if not only in its own table. New customers and units are numbered above
-# dangling foreign keys too, or they would inherit the rows of somebody who was deleted.
-_ID_COLUMNS = {
-    "batches": [("manifest_records", "batch_id"), ("result_log", "batch_id")],
-    "answered batches": [("archived_results", "batch_id"), ("result_log", "batch_id")],
-    **{
-        kind: [(kind, "id"), *((table, key) for table, key, parent in schemas.FOREIGN_KEYS if parent == kind)]
-        for kind in ("customers", "units")
-    },
-}
-
-
-class ConcurrentChange(RuntimeError):
-    """Another job changed a table after this one had read it. Running the job again is safe."""
-
-
-class Part(NamedTuple):
-    """A Parquet folder or file of a table, the version that added it, and which of its rows still count."""
-
-    path: str
-    version: int
-    rows: Literal["all", "open", "closed"] = "all"
+from holdercheck.sources.tables import Part, Partitions, Tables, gathered
 
 
 @dataclass
 class Changes:
-    """What a job wants to commit, by table name. Rows are appended after any replacement.
-
-    ``replace_open`` takes the place of a table's ``OPEN_ROWS`` and must hold only such rows. ``within`` limits
-    a replacement to the first of two lists of parts. In ``notes``, jobs remember how far they got.
-    """
+    """What a job wants to commit, by table name. In ``notes``, jobs remember how far they got."""
 
     append: dict[str, DataFrame] = field(default_factory=dict)
     replace: dict[str, DataFrame] = field(default_factory=dict)
-    replace_open: dict[str, DataFrame] = field(default_factory=dict)
-    within: dict[str, tuple[list[Part], list[Part]]] = field(default_factory=dict)
-    notes: dict[str, Any] = field(default_factory=dict)
-
-
-@dataclass
-class Tables:
-    """One version of all tables. It stays readable after later commits."""
-
-    spark: SparkSession
-    version: int = 0
-    parts: dict[str, list[Part]] = field(default_factory=dict)
+    drop: dict[str, Partitions] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
-    id_marks: dict[str, tuple[int, int]] = field(default_factory=dict)
 
-    def __contains__(self, table: str) -> bool:
-        return bool(self.parts.get(table))
-
-    def __getitem__(self, table: str) -> DataFrame:
-        """The table's rows; a table that was never written is empty."""
-        parts = self.parts.get(table, [])
-        rows = self._read(table, [part for part in parts if part.rows != "closed"])
-        if closed := [part for part in parts if part.rows == "closed"]:
-            return rows.union(self._read(table, closed).where(f"NOT ({OPEN_ROWS[table]})"))
-        return rows
-
-    def open_rows(self, table: str) -> DataFrame:
-        """The table's ``OPEN_ROWS``, read without touching the history."""
-        parts = [part for part in self.parts.get(table, []) if part.rows != "closed"]
-        return self._read(table, parts).where(OPEN_ROWS[table])
-
-    def last_id(self, kind: str) -> int:
-        """The highest id ever used in a table, or among 'batches' or 'answered batches'; 0 if there is none.
-
-        The answer is kept with the next commit, so only folders that were added since are read.
-        """
-        highest, version = self.id_marks.get(kind, (0, 0))
-        unseen = [
-            self._read(table, parts).select(F.col(column).alias("id"))
-            for table, column in _ID_COLUMNS.get(kind, [(kind, "id")])
-            if (parts := [part for part in self.parts.get(table, []) if part.version > version])
-        ]
-        if unseen:
-            highest = max(highest, union_all(unseen).agg(F.max("id")).first()[0] or 0)
-        self.id_marks[kind] = (highest, self.version)
-        return highest
-
-    def _read(self, table: str, parts: list[Part]) -> DataFrame:
-        if not parts:
-            return schemas.empty_table(self.spark, table)
-        return self.spark.read.schema(schemas.SCHEMAS[table]).parquet(*(part.path for part in parts))
+    def overwrite(self, partitions: Partitions, rows: DataFrame) -> Changes:
+        """Put these rows, which may belong to any partition, in the place of some partitions."""
+        self.drop[partitions.table], self.append[partitions.table] = partitions, gathered(rows, partitions.table)
+        return self
 
 
 class Warehouse:
-    """The tables under one folder.
-
-    Jobs that write different tables may run side by side where a rename refuses to overwrite, as on HDFS.
-    On local disks and object stores, run one writing job at a time. Readers are always safe.
-    """
+    """The tables under one folder."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -129,76 +50,69 @@ class Warehouse:
 
     def current(self) -> Tables:
         """The latest version."""
-        version = self._latest
-        while self._versions.has(_version_file(version + 1)):
-            version += 1
-        self._latest = version
-        if version == 0:
+        while self._versions.has(_version_file(self._latest + 1)):
+            self._latest += 1
+        if self._latest == 0:
             return Tables(self.spark)
-        stored = json.loads(self._versions.read_text(_version_file(version)))
-        parts = {table: list(map(self._loaded, listed)) for table, listed in stored["parts"].items()}
-        return Tables(self.spark, version, parts, stored["notes"], stored["id_marks"])
+        stored = json.loads(self._versions.read_text(_version_file(self._latest)))
+        for parts in stored["parts"].values():
+            parts[:] = (Part(path if ":/" in path else self.root / path, *rest) for path, *rest in parts)
+        return Tables(self.spark, **stored)
 
     def attach(self, paths: Mapping[str, str]) -> Tables:
         """Add existing Parquet data to tables without copying it. It is only ever read."""
-        tables = self.current()
-        for table, path in paths.items():
-            part = Part(Folder(self.spark, path).path, tables.version + 1)
-            tables.parts.setdefault(table, []).append(part)
-        return self._publish(tables)
+        base = self.current()
+        added = {table: Part(Folder(self.spark, path).path, base.version + 1) for table, path in paths.items()}
+        return self._publish(_following(base, Changes(), added))
 
     def commit(self, base: Tables, changes: Changes) -> Tables:
-        """Write changes that were computed from ``base`` and make them visible together."""
-        writes = [
-            (mode, table, schemas.conform(rows, table), self.root / f"{table}/{uuid.uuid4().hex}")
-            for mode in ("replace", "replace_open", "append")
-            for table, rows in getattr(changes, mode).items()
-        ]
-        run_together(self.spark, [partial(_write, *write) for write in writes])
-
-        tables = self.current()
-        changed = {table for _, table, _, _ in writes if tables.parts.get(table) != base.parts.get(table)}
-        changed |= {note for note in changes.notes if tables.notes.get(note) != base.notes.get(note)}
-        if changed:
-            raise ConcurrentChange(f"changed by another job: {', '.join(sorted(changed))}")
-        for mode, table, _, path in writes:
-            parts, spared = (mode != "append" and changes.within.get(table)) or (tables.parts.get(table, []), [])
-            tables.parts[table] = spared + _with_part(parts, Part(path, tables.version + 1), mode)
-        tables.notes |= changes.notes
-        tables.id_marks |= base.id_marks
-        return self._publish(tables)
-
-    def _saved(self, part: Part) -> dict[str, Any]:
-        """Our own folders are saved relative to the root, so that the warehouse can be moved or restored."""
-        return part._replace(path=part.path.removeprefix(self.root / ""))._asdict()
+        """Write changes that were computed from ``base`` and make them visible together.
 
-    def _loaded(self, saved: dict[str, Any]) -> Part:
-        part = Part(**saved)
-        return part if ":/" in part.path else part._replace(path=self.root / part.path)
+        If another job has committed since ``base``, this raises ``FileExistsError`` and changes nothing.
+        """
+        written = {
+            table: union_all(conform(by[table], table) for by in (changes.replace, changes.append) if table in by)
+            for table in changes.replace | changes.append
+        }
+        added = run_together(self.spark, [partial(self._write, *write, base.version + 1) for write in written.items()])
+        return self._publish(_following(base, changes, dict(zip(written, added))))
+
+    def _write(self, table: str, rows: DataFrame, version: int) -> Part:
+        folder = Folder(self.spark, self.root / f"{table}/commit={version}-{uuid.uuid4().hex[:12]}")
+        if not (layout := partition_columns(table)):
+            rows.write.parquet(folder.path)
+            return Part(folder.path, version)
+        placed = rows.withColumns({name: F.expr(value) for name, value in layout.items()})
+        placed.write.partitionBy(*layout).parquet(folder.path)
+        return Part(folder.path, version, folder.matching("/".join(f"{name}=*" for name in layout)))
 
     def _publish(self, tables: Tables) -> Tables:
-        tables.version += 1
-        parts = {table: list(map(self._saved, listed)) for table, listed in tables.parts.items()}
-        stored = {"parts": parts, "notes": tables.notes, "id_marks": tables.id_marks}
-        try:
-            self._versions.write_text(_version_file(tables.version), json.dumps(stored, indent=1))
-        except FileExistsError as taken:
-            raise ConcurrentChange(f"another job has just published version {tables.version}") from taken
+        """Our own folders are saved relative to the root, so that the warehouse can be moved or restored."""
+        stored = {name: value for name, value in vars(tables).items() if name != "spark"}
+        stored["parts"] = {
+            table: [(path.removeprefix(self.root / ""), *rest) for path, *rest in parts]
+            for table, parts in tables.parts.items()
+        }
+        self._versions.write_text(_version_file(tables.version), json.dumps(stored))
         return tables
 
 
-def _write(mode: str, table: str, rows: DataFrame, path: str) -> None:
-    is_history = (mode, table) == ("replace", "attempts")
-    rows.write.option("maxRecordsPerFile", 0 if is_history else schemas.FILE_ROWS.get(table, 0)).parquet(path)
-
-
 def _version_file(version: int) -> str:
     return f"{version:010d}.json"
 
 
-def _with_part(parts: list[Part], new: Part, mode: str) -> list[Part]:
-    if mode == "replace":
-        return [new]
-    if mode == "replace_open":
-        return [*(part._replace(rows="closed") for part in parts if part.rows != "open"), new._replace(rows="open")]
-    return [*parts, new]
+def _without(part: Part, names: set[str]) -> Part:
+    if part.partitions is None:
+        return part._replace(dropped=[*part.dropped, *sorted(names)])
+    return part._replace(partitions=[name for name in part.partitions if name not in names])
+
+
+def _following(base: Tables, changes: Changes, added: Mapping[str, Part]) -> Tables:
+    parts = base.parts | dict.fromkeys(changes.replace, [])
+    for table, dropped in changes.drop.items():
+        parts[table] = [_without(part, dropped.names.get(part.version, set())) for part in parts.get(table, [])]
+    for table, part in added.items():
+        parts[table] = [*parts.get(table, []), part]
+    parts = {table: [part for part in listed if part.partitions != []] for table, listed in parts.items()}
+    changed_in = base.changed_in | dict.fromkeys([*changes.drop, *added], base.version + 1)
+    return Tables(base.spark, base.version + 1, parts, changed_in, base.notes | changes.notes, dict(base.id_marks))

@@ -2,32 +2,28 @@
 
 from __future__ import annotations
 
-import logging
-import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from holdercheck.operators.joins import flag_members, union_all
-from holdercheck.plans.alerts import BY_DEADLINE, prepare_alerts
-from holdercheck.plans.recording import Rules, prepare_recording
-from holdercheck.schemas import empty_table
-from holdercheck.scratch import materialize, materialize_with
-from holdercheck.sources.batch_files import read_manifest_records, read_result_files
-from holdercheck.sources.filesystem import escape_pattern
-from holdercheck.sources.warehouse import Changes, Tables, Warehouse
-from holdercheck.streaming.inbox import start, with_heartbeat
+from holdercheck.operators.joins import union_all
+from holdercheck.plans import exchange
+from holdercheck.plans.alerts import BY_DEADLINE, add_alerts
+from holdercheck.plans.exchange import REJECTS_IN_A_ROW
+from holdercheck.scratch import materialize
+from holdercheck.sources import exchange_files
+from holdercheck.sources.filesystem import Folder
+from holdercheck.sources.tables import Tables
+from holdercheck.sources.warehouse import Changes, Warehouse
+from holdercheck.streaming.inbox import Increment, Sweeps, start_with_heartbeat
 
-log = logging.getLogger(__name__)
+MAX_REJECTS_IN_A_ROW = 3
 
-# A result that came before its manifest counts as arriving with it.
-ARRIVAL = "greatest(received_at, claimed_at)"
 
-_BY_ARRIVAL = (ARRIVAL, "batch_id", "received_at", "line_no")
-_LISTING = "path string, modificationTime timestamp_ltz, length bigint, content binary"
+class TooManyRejects(RuntimeError):
+    """So many files in a row were damaged that their sender needs attention. The stream can simply be restarted."""
 
 
 def watch_exchange(
@@ -36,64 +32,51 @@ def watch_exchange(
     checkpoint: str,
     every: str | None = None,
     clock: Callable[[], datetime] = datetime.now,
+    max_rejects: int | None = MAX_REJECTS_IN_A_ROW,
 ) -> StreamingQuery:
     """Apply each result file below ``folder`` as it lands, and alert on claims that pass their deadline unanswered.
 
-    A file belongs to the batch that its ``batch_id=<n>`` folder names. Results wait in ``held_results`` until
-    their manifest is there. No claim is released for its age, so a late result still applies. An increment is
-    one commit, and neither a restart nor a file that is delivered again adds anything twice.
+    A file belongs to the batch that its ``batch_id=<n>`` folder names. Results wait in ``held_results`` until a
+    sound manifest is there. No claim is released for its age, so a late result still applies. An increment is one
+    commit, and neither a restart nor a file that is delivered again adds or rejects anything twice.
+
+    A damaged file is entered in ``rejected_files`` with its reason and holds up no other. It may be sent again
+    under any name, its own included. After ``max_rejects`` damaged files in a row the stream stops with
+    ``TooManyRejects``, but only once it has committed the whole increment; ``None`` or 0 lets it carry on.
+
+    Hidden names and replaced files are found by ``Sweeps``. Alerts wait for those, so that none is false.
     """
-    spark = warehouse.spark
+    spark, sweeps = warehouse.spark, Sweeps()
 
-    def take_in(files: DataFrame, _: int) -> None:
+    def take_in(increment: Increment) -> None:
         tables, now = warehouse.current(), clock()
-        manifests, result_files = _by_kind([path for (path,) in files.collect()])
-        claims, changes = empty_table(spark, "manifest_records"), Changes()
-        if manifests:
-            claims = materialize(read_manifest_records(spark, manifests).distinct())
-        if manifests or result_files:
-            changes = _record(tables, claims, read_result_files(spark, result_files), now)
+        texts = [increment.rows] if increment.size else []
+        if swept := not increment.is_repeated and sweeps.is_due():
+            texts += _overlooked(tables, Folder(spark, folder))
+
+        changes, claims, in_a_row = Changes(), None, 0
+        if texts:
+            arrivals = exchange_files.sort_out(union_all(texts), exchange.known_files(tables))
+            changes = exchange.prepare_intake(tables, arrivals, now)
+            claims = arrivals.records if arrivals.accepted else None
+            before = tables.notes.get(REJECTS_IN_A_ROW, 0)
+            in_a_row, changes.notes[REJECTS_IN_A_ROW] = exchange.runs_of_rejects(arrivals, before)
+        if must_stop := max_rejects and in_a_row >= max_rejects:
+            changes.notes[REJECTS_IN_A_ROW] = 0
+
         archived = tables["archived_results"]
         results = union_all([archived, changes.append.get("archived_results", archived.limit(0))])
-        alerts = prepare_alerts(tables, claims, results, now, BY_DEADLINE)
-        changes.append |= alerts.append
-        changes.replace |= alerts.replace
+        add_alerts(changes, tables, claims, results, BY_DEADLINE, now if swept else None)
         if changes.append or changes.replace:
             warehouse.commit(tables, changes)
+        if must_stop:
+            raise TooManyRejects(f"{in_a_row} files in a row were damaged; see rejected_files")
+
+    return start_with_heartbeat(exchange_files.stream_text(spark, folder), take_in, checkpoint, every)
+
 
-    reader = spark.readStream.schema(_LISTING).option("recursiveFileLookup", True)
-    listing = reader.load(escape_pattern(folder), format="binaryFile").select("path")
-    return start(with_heartbeat(listing), take_in, checkpoint, every)
-
-
-def _by_kind(paths: Sequence[str]) -> tuple[list[str], list[str]]:
-    """The manifests and the result files among the paths. The CSVs under ``batches`` hold the questions."""
-    manifests, results = [], []
-    for path in paths:
-        if not re.search(r"/batch_id=-?\d+/[^/]+\.(?i:json|csv)$", path):
-            log.warning("not reading %s: it is no JSON or CSV file in a folder batch_id=<n>", path)
-        elif not re.search("/batches/[^/]+/[^/]+$", path):
-            (manifests if path.lower().endswith(".json") else results).append(path)
-    return manifests, results
-
-
-def _record(tables: Tables, claims: DataFrame, arrived: DataFrame, now: datetime) -> Changes:
-    """Store new manifests, apply the results that have one, and hold the others."""
-    results = tables["held_results"].unionByName(arrived)
-    batches = results.select("batch_id").union(claims.select("batch_id"))
-    in_span = F.col("batch_id").between(*batches.agg(F.min("batch_id"), F.max("batch_id")).first())
-    stored = tables["manifest_records"].where(in_span)
-    unstored = claims.join(stored.select("batch_id").distinct(), "batch_id", "left_anti")
-    records = stored.unionByName(unstored)
-
-    results = flag_members(results, records.select("batch_id").distinct(), "ready")
-    results, counts = materialize_with(results, ready=F.count_if("ready"), held=F.count_if(~F.col("ready")))
-    if counts["held"]:
-        log.warning("%d results wait for their manifest; see held_results", counts["held"])
-    changes = Changes()
-    if counts["ready"]:
-        rules = Rules(precedence=_BY_ARRIVAL, numbering=_BY_ARRIVAL)
-        _, changes = prepare_recording(tables, records, results.where("ready"), now, release_stale=False, rules=rules)
-    changes.append["manifest_records"] = unstored
-    changes.replace["held_results"] = results.where("NOT ready")
-    return changes
+def _overlooked(tables: Tables, folder: Folder) -> list[DataFrame]:
+    rejected = []
+    if "rejected_files" in tables:
+        rejected = [path for (path,) in exchange.standing_rejects(tables).select("path").distinct().collect()]
+    return list(map(materialize, exchange_files.overlooked_text(folder, rejected, exchange.known_files(tables))))

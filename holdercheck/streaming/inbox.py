@@ -2,28 +2,74 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import math
+import time
+from collections.abc import Callable, Mapping
 from threading import Lock
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from holdercheck.schemas import SCHEMAS
+from holdercheck.scratch import materialize_with
+from holdercheck.session import changed_settings
+from holdercheck.sources.filesystem import ANY_AGE
 
-# A stream copies this setting from the session as it starts.
-_PARTITIONS = "spark.sql.shuffle.partitions"
+SWEEP_SECONDS = 300
+
+_STATE_STORE = "spark.sql.streaming.stateStore"
 _STARTING = Lock()
 
 
+class Increment(NamedTuple):
+    """The stored ``rows`` of an increment and their number.
+
+    One that ``is_repeated`` was planned before the stream last stopped, so it lacks whatever has arrived since.
+    """
+
+    rows: DataFrame
+    size: int
+    is_repeated: bool
+
+
+class Sweeps:
+    """When to look for the files that Spark's file source overlooks: at the start, and then every ``SWEEP_SECONDS``.
+
+    All other triggers list the folder only once, through that source.
+    """
+
+    def __init__(self) -> None:
+        self._last = -math.inf
+
+    def is_due(self) -> bool:
+        """Whether to sweep now. If so, the next interval begins."""
+        if due := time.monotonic() - self._last >= SWEEP_SECONDS:
+            self._last = time.monotonic()
+        return due
+
+
 def read_inbox(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """The rows of the Parquet files that arrive in a folder, which have the columns of ``table``."""
-    return spark.readStream.schema(SCHEMAS[table]).parquet(folder)
+    return spark.readStream.schema(SCHEMAS[table]).options(**ANY_AGE).parquet(folder)
 
 
-def with_heartbeat(stream: DataFrame) -> DataFrame:
-    """The same rows, but every trigger makes an increment, if only an empty one. Silence can then be noticed."""
-    beats = stream.sparkSession.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
-    return stream.unionByName(beats.where("value < 0").select(), allowMissingColumns=True)
+def small_state(partitions: int) -> dict[str, Any]:
+    """Settings for state that fits in memory.
+
+    Every partition of the state is saved on every increment, so the session's number of shuffle partitions, chosen
+    for whole tables, is usually far too high for it. The first start fixes the number.
+    """
+    return {"spark.sql.shuffle.partitions": partitions}
+
+
+def large_state(spark: SparkSession, partitions: int | None = None) -> dict[str, Any]:
+    """Settings for state that grows with the data: it lies on disk, and an increment saves only its changes."""
+    return small_state(partitions or spark.sparkContext.defaultParallelism) | {
+        f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    }
 
 
 def start(
@@ -32,26 +78,32 @@ def start(
     checkpoint: str,
     every: str | None,
     mode: str = "append",
-    state_partitions: int | None = None,
+    state: Mapping[str, Any] | None = None,
 ) -> StreamingQuery:
     """Pass each increment and its number to ``handle``.
 
     The stream runs ``every`` so often, such as '5 minutes'. Without that it stops once it has caught up,
     which suits a scheduler. After a failure Spark repeats the last increment, so ``handle`` must be
-    idempotent.
-
-    Every partition of a stream's state is saved on every increment, so the session's number of shuffle
-    partitions, chosen for whole tables, is usually far too high for it. The first start fixes the number.
+    idempotent. A stream copies the settings for its ``state`` from the session as it starts.
     """
     writer = stream.writeStream.outputMode(mode).foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    if state_partitions is None:
+    with _STARTING, changed_settings(stream.sparkSession, state or {}):
         return writer.start()
-    with _STARTING:
-        settings = stream.sparkSession.conf
-        usual = settings.get(_PARTITIONS)
-        settings.set(_PARTITIONS, state_partitions)
-        try:
-            return writer.start()
-        finally:
-            settings.set(_PARTITIONS, usual)
+
+
+def start_with_heartbeat(
+    stream: DataFrame, handle: Callable[[Increment], object], checkpoint: str, every: str | None, **options: Any
+) -> StreamingQuery:
+    """Like ``start``, but every trigger makes an increment, if only an empty one. Silence can then be noticed."""
+    beats = stream.sparkSession.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+    # Within a stream this is the time at which the increment was planned, also when it is repeated.
+    beats = beats.select(F.unix_millis(F.current_timestamp()).alias("_planned"))
+    started = time.time_ns() // 1_000_000
+
+    def store_and_handle(increment: DataFrame, _: int) -> None:
+        rows, seen = materialize_with(increment, size=F.count_if(F.isnull("_planned")), planned=F.max("_planned"))
+        is_repeated = seen["planned"] is not None and seen["planned"] < started
+        handle(Increment(rows.where("_planned IS NULL").drop("_planned"), seen["size"], is_repeated))
+
+    return start(stream.unionByName(beats, allowMissingColumns=True), store_and_handle, checkpoint, every, **options)

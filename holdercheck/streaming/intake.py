@@ -14,7 +14,9 @@ from holdercheck.plans.staging import StagingRun
 from holdercheck.scratch import materialize_with
 from holdercheck.sources import contact_files
 from holdercheck.sources.warehouse import Changes, Warehouse
-from holdercheck.streaming.inbox import read_inbox, start, with_heartbeat
+from holdercheck.streaming.inbox import Increment, Sweeps, read_inbox, start, start_with_heartbeat
+
+FILES_PER_INCREMENT = 1000
 
 
 def stage_arriving_files(
@@ -23,16 +25,24 @@ def stage_arriving_files(
     checkpoint: str,
     every: str | None = None,
     clock: Callable[[], datetime] = datetime.now,
+    max_files: int = FILES_PER_INCREMENT,
 ) -> StreamingQuery:
-    """Stage each contact list that appears in the landing folder. The ledger keeps any from loading twice."""
+    """Stage each contact list that appears in the landing folder, oldest first and ``max_files`` per increment.
+
+    A backlog thus drains in commits of bounded size, and a stop loses one of them at most. The stream only brings
+    the names: the ledger keeps a list from being opened twice, and one in parts is read whole when its first part
+    is admitted. Hidden names are found by ``Sweeps``.
+    """
+    spark, sweeps = warehouse.spark, Sweeps()
 
-    def stage(increment: DataFrame, _: int) -> None:
-        run = StagingRun(warehouse, clock())
-        if not increment.isEmpty():
-            run.stage_lines(contact_files.number_lines(increment))
-        run.stage_listed(contact_files.overlooked_files(warehouse.spark, landing))
+    def stage(increment: Increment) -> None:
+        arrivals = [increment.rows] if increment.size else []
+        if sweeps.is_due():
+            arrivals += contact_files.hidden_urls(spark, landing)
+        for urls in arrivals:
+            StagingRun(warehouse, clock()).stage_listed(contact_files.deliveries(urls), per_pass=max_files)
 
-    return start(with_heartbeat(contact_files.stream_lines(warehouse.spark, landing)), stage, checkpoint, every)
+    return start_with_heartbeat(contact_files.stream_urls(spark, landing, max_files), stage, checkpoint, every)
 
 
 def promote_arriving_rows(

@@ -10,12 +10,11 @@ from holdercheck.operators.entities import STORED_IDS
 from holdercheck.operators.joins import broadcast_if_small
 from holdercheck.plans.reporting import DAILY_MARK
 from holdercheck.scratch import materialize, materialize_counted
-from holdercheck.sources import partitions
+from holdercheck.sources.tables import gathered
 from holdercheck.sources.warehouse import Changes, Warehouse
-from holdercheck.streaming.inbox import read_inbox, start
+from holdercheck.streaming.inbox import large_state, read_inbox, small_state, start
 
 _DAILY_STATE_PARTITIONS = 4
-_PAIR_STATUS_MARK = "pair_status_increment"
 
 
 def keep_daily_table(warehouse: Warehouse, inbox: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
@@ -32,36 +31,28 @@ def keep_daily_table(warehouse: Warehouse, inbox: str, checkpoint: str, every: s
         warehouse.commit(tables, Changes(replace={"daily_agg": daily}, notes={DAILY_MARK: None}))
 
     counts = reports.count_finished(read_inbox(warehouse.spark, inbox, "attempts"))
-    return start(counts, replace, checkpoint, every, mode="complete", state_partitions=_DAILY_STATE_PARTITIONS)
+    return start(counts, replace, checkpoint, every, mode="complete", state=small_state(_DAILY_STATE_PARTITIONS))
 
 
-def keep_pair_status(warehouse: Warehouse, inbox: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
+def keep_pair_status(
+    warehouse: Warehouse, inbox: str, checkpoint: str, every: str | None = None, state_partitions: int | None = None
+) -> StreamingQuery:
     """Keep each pair's latest verdict and check counts in ``pair_status``, whatever order checks arrive in.
 
-    The table itself is the state, and it is committed together with the number of the last increment in
-    it. An increment rewrites only the files that hold its pairs. A new checkpoint reads the inbox from the
+    A streaming aggregate gives the whole new row of each pair that an increment touches, so taking it twice changes
+    nothing, and only the partitions that hold those pairs are rewritten. A new checkpoint reads the inbox from the
     start, and so starts the table afresh.
     """
 
-    def merge(increment: DataFrame, number: int) -> None:
-        tables = warehouse.current()
-        stream = warehouse.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        last_stream, last_number = tables.notes.get(_PAIR_STATUS_MARK, (None, None))
-        if stream == last_stream and number <= last_number:
-            return
-        arrived, count = materialize_counted(history.pair_status(increment).orderBy(*STORED_IDS))
-        changes = Changes(replace={"pair_status": arrived})
-        if stream == last_stream:
-            keys = broadcast_if_small(arrived.select(*STORED_IDS), count)
-
-            def rechecked(rows: DataFrame) -> DataFrame:
-                return rows.join(keys, list(STORED_IDS), "left_semi")
-
-            stored = partitions.holding(tables, "pair_status", rechecked)
-            merged = history.merge_pair_status(rechecked(stored.rows).unionByName(arrived))
-            rows = stored.rows.join(keys, list(STORED_IDS), "left_anti").unionByName(merged)
-            changes = stored.replaced_by(rows.repartitionByRange(*STORED_IDS))
-        changes.notes[_PAIR_STATUS_MARK] = (stream, number)
-        warehouse.commit(tables, changes)
-
-    return start(read_inbox(warehouse.spark, inbox, "attempts"), merge, checkpoint, every)
+    def merge(updates: DataFrame, number: int) -> None:
+        tables, (updated, count) = warehouse.current(), materialize_counted(updates)
+        if number == 0:
+            warehouse.commit(tables, Changes(replace={"pair_status": gathered(updated, "pair_status")}))
+        elif count:
+            keys = broadcast_if_small(updated.select(*STORED_IDS), count)
+            stored = tables.partitions_with("pair_status", lambda rows: rows.join(keys, keys.columns, "left_semi"))
+            merged = stored.rows.join(keys, keys.columns, "left_anti").unionByName(updated)
+            warehouse.commit(tables, Changes().overwrite(stored, merged))
+
+    statuses = history.pair_status(read_inbox(warehouse.spark, inbox, "attempts"))
+    return start(statuses, merge, checkpoint, every, "update", large_state(warehouse.spark, state_partitions))

@@ -8,12 +8,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from holdercheck.plans.alerts import WITHIN_CLAIM, prepare_alerts
+from holdercheck.operators.joins import union_all
+from holdercheck.operators.queue import CLAIM_LIFETIME
+from holdercheck.operators.results import decisive_results
+from holdercheck.plans.alerts import WITHIN_CLAIM, add_alerts
 from holdercheck.plans.recording import apply_results
-from holdercheck.schemas import SCHEMAS, empty_table
 from holdercheck.sources.filesystem import Folder
-from holdercheck.sources.warehouse import Warehouse
-from holdercheck.streaming.inbox import read_inbox, start, with_heartbeat
+from holdercheck.sources.warehouse import Changes, Warehouse
+from holdercheck.streaming.inbox import Increment, large_state, read_inbox, start, start_with_heartbeat
 
 
 def apply_arriving_results(
@@ -41,20 +43,29 @@ def alert_on_timeouts(
     checkpoint: str,
     every: str | None = None,
     clock: Callable[[], datetime] = datetime.now,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Append to ``claim_alerts`` every manifest record whose pair got no result within a claim's lifetime.
 
+    Both inboxes are streams into one keyed state, so a result file is read once. The state keeps two times per pair
+    and slot of a batch, on disk and for good: claims may arrive in any order, even months after their results.
+
     The ``clock`` tells up to when the results are complete. It is read on every trigger, also while both inboxes
-    are silent, which is just when alerts matter. Claims may arrive in any order.
+    are silent, which is just when alerts matter.
     """
     spark = warehouse.spark
 
-    def decide(claims: DataFrame, _: int) -> None:
-        tables, now, results = warehouse.current(), clock(), empty_table(spark, "lookup_results")
-        if Folder(spark, results_inbox).exists():
-            results = spark.read.schema(SCHEMAS["lookup_results"]).parquet(results_inbox)
-        changes = prepare_alerts(tables, claims, results, now, WITHIN_CLAIM)
+    def decide(increment: Increment) -> None:
+        tables, changes = warehouse.current(), Changes()
+        claims = increment.rows.where("received_at IS NULL").drop("received_at") if increment.size else None
+        results = increment.rows.where("received_at IS NOT NULL")
+        add_alerts(changes, tables, claims, results, WITHIN_CLAIM, None if increment.is_repeated else clock())
         if changes.replace:
             warehouse.commit(tables, changes)
 
-    return start(with_heartbeat(read_inbox(spark, claims_inbox, "manifest_records")), decide, checkpoint, every)
+    for inbox in (claims_inbox, results_inbox):
+        Folder(spark, inbox).create()
+    records = read_inbox(spark, claims_inbox, "manifest_records")
+    decisive = decisive_results(records, read_inbox(spark, results_inbox, "lookup_results"), CLAIM_LIFETIME)
+    state = large_state(spark, state_partitions)
+    return start_with_heartbeat(union_all([records, decisive]), decide, checkpoint, every, mode="update", state=state)

@@ -3,6 +3,7 @@
 from collections import Counter
 from contextlib import contextmanager
 from datetime import datetime
+from pathlib import Path
 from unittest import mock
 
 import duckdb
@@ -72,10 +73,17 @@ def contents(warehouse, *names):
     return {name: rows(tables[name]) for name in names}
 
 
-def rows_written(before, after, table):
-    """How many rows lie in the files of a table that are new since an earlier version."""
-    new = set(after[table].inputFiles()) - set(before[table].inputFiles())
-    return sum(pq.read_metadata(path).num_rows for path in new)
+def rows_written(warehouse, table):
+    """How many rows have ever been written to a table, whether or not they still count."""
+    folder = Path((warehouse.root / table).removeprefix("file:"))
+    return sum(pq.read_metadata(path).num_rows for path in folder.rglob("part-*.parquet"))
+
+
+def forget_last_increment(checkpoint):
+    """Leave a stream's checkpoint as a crash would that came just after the sink had finished."""
+    last = max(int(path.name) for path in (checkpoint / "commits").glob("[0-9]*"))
+    for name in (f"{last}", f".{last}.crc"):
+        (checkpoint / "commits" / name).unlink()
 
 
 def run_sql(folder, sql):

@@ -37,14 +37,19 @@ def test_from_an_empty_warehouse_to_the_dashboard(run, tmp_path):
 
 def test_a_cycle_step_by_step(run, tmp_path):
     write_tables(tmp_path / "snapshot", lookup_pages=PAGES, **queue_of(1, 2))
-    run("init", "--snapshot", tmp_path / "snapshot")
+    run("init", "--snapshot", tmp_path / "snapshot", "--partition")
     exchange = run("claim", "--size", 1).split()[-1]
     assert "|S|1|" in run("lookup", exchange)
     assert "|applies|1|" in run("apply", f"{exchange}/manifests", f"{exchange}/results")
     assert "|700|2|" in run("sql", "SELECT partner_no, (SELECT count(*) FROM pending_pairs) FROM active_holders")
     assert run("release") == "0 claims released\n"
+    assert "|customers|1|tax_id|deleted|00000000001|NULL|" in run("erase", "id = 1", "--preview")
     assert "|attempts|deleted|2|" in run("erase", "id = 1")
-    assert "/attempts/" in run("unused")
+
+
+def test_two_versions_of_a_table_are_compared(run, tmp_path):
+    versions = [write_tables(tmp_path / name, units=[{"id": 1, "unit": name}])["units"] for name in ("old", "new")]
+    assert "|1|unit|updated|old|new|" in run("diff", *versions)
 
 
 @pytest.mark.parametrize("name", cli.COMMANDS)

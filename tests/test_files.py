@@ -1,17 +1,19 @@
 """The file formats and the database connection, also as other programs write and read them."""
 
 import csv
+import io
 import json
 import random
 from datetime import date, datetime
+from unittest import mock
 
 import pytest
-from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from holdercheck.plans import access
-from holdercheck.sources import batch_files, contact_files
+from holdercheck.sources import batch_files, contact_files, quoted_csv
 from holdercheck.sources.database import Database
+from holdercheck.sources.filesystem import Folder
 from tests.support import EARLIER, NOW, frame, rows, settings, tax_id
 
 MANY_TASKS = {
@@ -110,9 +112,30 @@ def test_results_without_an_identifier_column_fail(spark, tmp_path):
 
 def test_result_files_with_different_headers_are_not_read_by_position(spark, tmp_path):
     (tmp_path / "a.csv").write_text("CPF;UC\n1;2\n")
-    (tmp_path / "b.csv").write_text("UC;CPF\n2;1\n")
-    with pytest.raises((PySparkException, Py4JJavaError), match="FAILED_READ_FILE"):
-        batch_files.read_results(spark, str(tmp_path), batch_id=1).collect()
+    (tmp_path / "b.csv").write_text("UC;CPF\n4;3\n")
+    found = batch_files.read_results(spark, str(tmp_path), batch_id=1)
+    assert rows(found, "row_idx", "tax_id", "unit") == [(0, "1", "2"), (1, "3", "4")]
+
+
+def test_a_result_file_that_ends_within_quotes_fails(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('CPF;UC;ERRO\n1;2;"cut\no')
+    with pytest.raises(ValueError, match="unclosed quote in .*a.csv"):
+        batch_files.read_results(spark, str(tmp_path), batch_id=1)
+
+
+@pytest.mark.parametrize("quotes", [1, 30])
+def test_one_large_file_is_read_in_splits_exactly_as_python_reads_it(spark, tmp_path, quotes):
+    # Random text with stray quotes and all three line endings, and a value that spans several splits.
+    pieces, weights = ['"', ';"', ";", "\n", "\r\n", "\r", "çã"], [quotes, quotes, 40, 20, 9, 2, 90]
+    scraps = "".join(random.Random(quotes).choices(pieces, weights, k=12_000))
+    text = "\n" * 2500 + 'CPF;UC;PN;ATIVO;ERRO\r\n1;"' + 'a line;""of"" it\n\n' * 500 + f'"\n{scraps}x"\nlast'
+    (tmp_path / "large.csv").write_bytes(text.encode())
+    records = list(filter(None, csv.reader(io.StringIO(text, newline=""), delimiter=";")))[1:]
+
+    with settings(spark, MANY_TASKS), mock.patch.object(quoted_csv, "_lines", wraps=quoted_csv._lines) as scanned:
+        found = rows(batch_files.read_results(spark, str(tmp_path / "large.csv"), batch_id=1))
+        assert scanned.call_args.args[0].selectExpr("spark_partition_id()").distinct().count() > 15
+    assert found == [(1, index, *(record + [""] * 5)[:5]) for index, record in enumerate(records)]
 
 
 def test_a_batch_is_read_as_latin_1(spark, tmp_path):
@@ -136,6 +159,14 @@ def test_a_manifest_is_written_a_record_at_a_time(spark, tmp_path):
         assert manifest["total"] == len(file.read_text().splitlines()) == len(ids)
 
 
+def test_tasks_name_the_manifests_themselves(spark, tmp_path):
+    records = frame(spark, "manifest_records", [{"batch_id": n, "pos": 0, "tax_id": " \t\\ #"} for n in range(20)])
+    with mock.patch.object(Folder, "publish", autospec=True, side_effect=Folder.publish) as renames:
+        batch_files.write_manifests(records, str(tmp_path / "manifests"))
+    written = [json.loads(path.read_text())["registros"] for path in tmp_path.glob("manifests/batch_id=*/*.json")]
+    assert (written, renames.call_count) == ([[{"cpf": " \t\\ #"}]] * 20, 1)
+
+
 def test_an_indented_manifest_is_read(spark, tmp_path):
     record = {"macro_id": 2**63 - 1, "cpf": "007", "uc": "08", "status_atual": "pending"}
     manifest = {"gerado_em": "2025-03-09T02:30:00.5", "total": 1, "dry_run": False, "registros": [record]}

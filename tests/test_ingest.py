@@ -5,12 +5,23 @@ The contact lists are made up.
 
 import pytest
 
-from holdercheck import schemas
-from holdercheck.operators import entities, intake
-from holdercheck.plans import end_to_end, maintenance, promotion, staging
+from holdercheck.operators import entities, intake, joins
+from holdercheck.plans import end_to_end, promotion, staging
 from holdercheck.plans.staging import StagingTotals
 from holdercheck.sources.warehouse import Changes
-from tests.support import EARLIER, HEADER, NOW, contents, frame, killed_at_commit, rows, rows_written, tax_id, unit
+from tests.support import (
+    EARLIER,
+    HEADER,
+    NOW,
+    contents,
+    frame,
+    killed_at_commit,
+    rows,
+    rows_written,
+    settings,
+    tax_id,
+    unit,
+)
 
 STORED = {
     "imports": [
@@ -153,15 +164,68 @@ def test_a_copy_is_skipped_after_its_original_has_left(warehouse_of, landing, tm
     assert rows(tables["imports"], "filename") == [("b.csv",)]
 
 
-def test_removing_an_import_rewrites_only_the_files_that_hold_it(spark, warehouse_of, monkeypatch):
-    monkeypatch.setitem(schemas.FILE_ROWS, "staged_rows", 20)
+@pytest.mark.parametrize("attached", [True, False])
+def test_a_reload_replaces_only_the_partitions_of_its_import(spark, warehouse_of, landing, attached):
+    staged = [{"id": n, "import_id": (1, 2, 4)[n % 3], "verdict": ("valid", "invalid")[n % 2]} for n in range(60)]
+    warehouse = warehouse_of(imports=STORED["imports"], staged_rows=staged if attached else [])
+    if not attached:
+        warehouse.commit(warehouse.current(), Changes(append={"staged_rows": frame(spark, "staged_rows", staged)}))
+
+    def staged_by_import():
+        tables = warehouse.current()
+        entries = tables["imports"].selectExpr("id AS import_id", "status")
+        return rows(tables["staged_rows"].join(entries, "import_id", "left").groupBy("import_id", "status").count())
+
+    with killed_at_commit(2):
+        staging.stage_files(warehouse, str(landing / "b.csv"), NOW)
+    assert staged_by_import() == [(1, "processing", 20), (2, "processing", 20), (4, "failed", 20)]
+
+    written = rows_written(warehouse, "staged_rows")
+    staging.stage_files(warehouse, str(landing / "b.csv"), NOW)
+    assert staged_by_import() == [(2, "processing", 20), (4, "failed", 20), (5, "completed", 3)]
+    assert rows_written(warehouse, "staged_rows") == written + 3
+
+
+def test_removing_an_import_rewrites_no_staged_row(spark, warehouse_of):
     staged = [{"id": n, "import_id": n // 10, "row_idx": n, "verdict": "invalid"} for n in range(400)]
     warehouse = warehouse_of(imports=STORED["imports"], staged_rows=staged)
-    before = maintenance.compact(warehouse, ["staged_rows"])
-    after = staging.recover_interrupted(warehouse, spark.sql("SELECT 'b.csv' AS filename"))
+    before, after = warehouse.current(), staging.recover_interrupted(warehouse, spark.sql("SELECT 'b.csv' AS filename"))
     assert rows(after["staged_rows"]) == rows(before["staged_rows"].where("import_id <> 1"))
-    assert rows_written(before, after, "staged_rows") == 10
-    assert not any("staged_rows" in folder for folder in maintenance.unused_folders(warehouse))
+    assert rows_written(warehouse, "staged_rows") == 0
+
+
+def shuffled_rows(plan):
+    """How many rows each shuffle of an executed plan has written."""
+    kind, children = plan.getClass().getSimpleName(), plan.children()
+    if kind == "AdaptiveSparkPlanExec" or kind.endswith("QueryStageExec"):
+        return shuffled_rows(plan.executedPlan() if kind == "AdaptiveSparkPlanExec" else plan.plan())
+    own = [plan.metrics().apply("shuffleRecordsWritten").value()] if kind == "ShuffleExchangeExec" else []
+    return own + [count for index in range(children.size()) for count in shuffled_rows(children.apply(index))]
+
+
+def test_a_load_too_large_to_broadcast_does_not_shuffle_the_stored_tables(spark, warehouse_of, monkeypatch):
+    load, warehouse = joins.BROADCAST_ROWS + 2, warehouse_of(imports=[{"id": 1, "status": "completed"}])
+    pair = "string(id) AS tax_id", "string(id) AS unit"
+    stored = spark.range(3 * load - 3).selectExpr("id", *pair, "id AS customer_id", "id AS unit_id", "id AS number")
+    arriving = spark.range(0, 3 * load, 3).selectExpr(
+        *pair,
+        "id",
+        "id AS row_idx",
+        "1 AS import_id",
+        "'valid' AS verdict",
+        *(f"if(id = 3, '1130000001', NULL) AS {name}" for name in ("phone_1", "street", "postal_code")),
+    )
+    tables = dict.fromkeys(promotion.ENTITY_TABLES, stored) | {"staged_rows": arriving}
+    warehouse.commit(warehouse.current(), Changes(append=tables))
+
+    executed, checkpoint = [], type(stored).checkpoint
+    monkeypatch.setattr(type(stored), "checkpoint", lambda step: executed.append(step) or checkpoint(step))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        totals = promotion.promote(warehouse, NOW, dry_run=True).totals()
+    assert list(totals.values()) == [load, 0, 1, 1, 1, 1, 1]
+    plans = [step._jdf.queryExecution().executedPlan() for step in executed]
+    assert sum("might_contain" in plan.toString() for plan in plans) == 4
+    assert load <= max(count for plan in plans for count in shuffled_rows(plan)) < 1.1 * load
 
 
 def test_backfilling_and_marking_twice_equals_one_promotion(warehouse_of, landing):

@@ -1,5 +1,7 @@
 """Restarts and repeated increments. That each stream ends like its batch job is tested with the queries."""
 
+import os
+import random
 import time
 from datetime import datetime, timedelta
 from functools import partial
@@ -10,18 +12,24 @@ from holdercheck.plans import claims, lookups, promotion
 from holdercheck.sources.batch_files import write_manifests
 from holdercheck.streaming import exchange, intake, reports, results
 from tests.odd_snapshot import odd_tables
-from tests.support import EARLIER, HEADER, NOW, contents, deliver, frame, queue_of, rows, rows_written, tax_id, unit
+from tests.support import (
+    EARLIER,
+    HEADER,
+    NOW,
+    contents,
+    deliver,
+    forget_last_increment,
+    frame,
+    queue_of,
+    rows,
+    rows_written,
+    tax_id,
+    unit,
+)
 
 HOUR, SECOND = timedelta(hours=1), timedelta(seconds=1)
 
 
-def forget_last_increment(checkpoint):
-    """Leave the checkpoint as a crash would that came just after the sink had finished."""
-    last = max(int(path.name) for path in (checkpoint / "commits").glob("[0-9]*"))
-    for name in (f"{last}", f".{last}.crc"):
-        (checkpoint / "commits" / name).unlink()
-
-
 def run_twice(warehouse, job, inbox, checkpoint, *tables):
     """Catch up, then take the last increment a second time, which must change none of the tables."""
     job(warehouse, str(inbox), str(checkpoint)).awaitTermination()
@@ -49,6 +57,34 @@ def test_arriving_files_are_staged_once(warehouse_of, tmp_path):
     ]
 
 
+def test_a_backlog_drains_in_bounded_increments_and_no_file_is_skipped(warehouse_of, tmp_path):
+    warehouse, landing = warehouse_of(), tmp_path / "landing"
+    (landing / "filename=parts.csv").mkdir(parents=True)
+    files = {
+        "c.csv": f"{HEADER}\nA;1;1",
+        "filename=parts.csv/part-0": f"{HEADER}\nA;2;2",
+        "filename=parts.csv/part-1": "A;3;3",
+        "a.csv": f"{HEADER}\nA;4;4",
+    }
+    for year, (name, text) in enumerate(files.items(), start=10):
+        (landing / name).write_text(text)
+        os.utime(landing / name, (0, year * 365 * 86_400))
+    follow = partial(intake.stage_arriving_files, warehouse, str(landing), str(tmp_path / "progress"), max_files=2)
+    stream = follow(clock=partial(next, iter([EARLIER, NOW])))
+    stream.awaitTermination()
+    assert [progress.sources[0].numInputRows for progress in stream.recentProgress] == [2, 2]
+
+    (landing / "copied with its old time.csv").write_text(HEADER)
+    os.utime(landing / "copied with its old time.csv", (0, 1))
+    follow(clock=lambda: NOW + HOUR).awaitTermination()
+    assert rows(warehouse.current()["imports"], "id", "filename", "total_rows", "finished_at") == [
+        (1, "c.csv", 1, EARLIER),
+        (2, "parts.csv", 2, EARLIER),
+        (3, "a.csv", 1, NOW),
+        (4, "copied with its old time.csv", 0, NOW + HOUR),
+    ]
+
+
 def test_repeated_rows_are_promoted_once(warehouse_of, tmp_path):
     warehouse = warehouse_of(imports=[{"id": 1, "status": "completed"}])
     deliver(
@@ -148,6 +184,39 @@ def test_a_claim_that_is_delivered_far_out_of_order_still_alerts(warehouse_of, t
     assert rows(warehouse.current()["claim_alerts"], "batch_id") == [(0,), (1,), (2,)]
 
 
+def test_results_are_read_once_and_remembered_for_claims_that_come_long_after(warehouse_of, tmp_path):
+    warehouse, folders = warehouse_of(), [str(tmp_path / name) for name in ("claims", "results", "progress")]
+    rng = random.Random(0)
+
+    def events(count, time_column):
+        pairs = [{"batch_id": rng.randrange(3), "tax_id": f"{rng.randrange(9)}", "unit": "1"} for _ in range(count)]
+        return [pair | {"pos": n, time_column: EARLIER + rng.randrange(40) * HOUR / 4} for n, pair in enumerate(pairs)]
+
+    def answers(result, claim):
+        same_pair = all(result[name] == claim[name] for name in ("batch_id", "tax_id"))
+        return same_pair and claim["claimed_at"] <= result["received_at"] <= claim["claimed_at"] + 2 * HOUR
+
+    claimed, received = events(200, "claimed_at"), events(100, "received_at")
+    deliver(tmp_path / "results", "lookup_results", received)
+    results.alert_on_timeouts(warehouse, *folders, clock=lambda: NOW).awaitTermination()
+    (tmp_path / "results" / "0.parquet").write_text("Ruined on purpose: reading this again would fail.")
+    deliver(tmp_path / "claims", "manifest_records", claimed)
+    results.alert_on_timeouts(warehouse, *folders, clock=lambda: NOW).awaitTermination()
+    late = [(claim["pos"],) for claim in claimed if not any(answers(result, claim) for result in received)]
+    assert rows(warehouse.current()["claim_alerts"], "pos") == late and 50 < len(late) < 150
+
+
+def test_an_increment_that_is_repeated_after_an_outage_raises_no_false_alert(warehouse_of, tmp_path):
+    warehouse, folders = warehouse_of(), [str(tmp_path / name) for name in ("claims", "results", "progress")]
+    pairs = [{"batch_id": 1, "pos": n, "tax_id": f"{n}", "unit": "1"} for n in range(2)]
+    deliver(tmp_path / "claims", "manifest_records", pairs)
+    results.alert_on_timeouts(warehouse, *folders, clock=lambda: NOW).awaitTermination()
+    forget_last_increment(tmp_path / "progress")
+    deliver(tmp_path / "results", "lookup_results", pairs[:1])
+    results.alert_on_timeouts(warehouse, *folders, clock=lambda: NOW + 9 * HOUR).awaitTermination()
+    assert rows(warehouse.current()["claim_alerts"], "pos") == [(1,)]
+
+
 def test_a_running_stream_alerts_while_the_inboxes_are_silent(warehouse_of, tmp_path):
     warehouse, folders = warehouse_of(), [str(tmp_path / name) for name in ("claims", "results", "progress")]
     deliver(tmp_path / "claims", "manifest_records", [{"batch_id": 1, "pos": 0, "claimed_at": NOW}])
@@ -189,13 +258,12 @@ def test_results_wait_for_their_manifest_and_a_file_sent_again_adds_nothing(spar
     assert (tables["held_results"].count(), tables["archived_results"].count()) == (0, 2)
 
 
-def test_a_recheck_rewrites_only_the_file_of_its_pair(warehouse_of, tmp_path, monkeypatch):
-    monkeypatch.setitem(schemas.FILE_ROWS, "pair_status", 10)
-    warehouse, versions = warehouse_of(), []
+def test_a_recheck_rewrites_only_the_partition_of_its_pair(warehouse_of, tmp_path, monkeypatch):
+    monkeypatch.setattr(schemas, "IDS_PER_RANGE", 10)
+    warehouse = warehouse_of()
     for ids in (range(200), [255]):
-        checks = [{"id": n, "customer_id": n % 200, "unit_id": 1, "status": "active"} for n in ids]
+        checks = [{"id": n, "customer_id": 1, "unit_id": n % 200, "status": "active"} for n in ids]
         deliver(tmp_path / "inbox", "attempts", checks)
         reports.keep_pair_status(warehouse, str(tmp_path / "inbox"), str(tmp_path / "progress")).awaitTermination()
-        versions.append(warehouse.current())
-    assert rows(versions[1]["pair_status"].groupBy("checks").count()) == [(1, 199), (2, 1)]
-    assert rows_written(*versions, "pair_status") == 10
+    assert rows(warehouse.current()["pair_status"].groupBy("checks").count()) == [(1, 199), (2, 1)]
+    assert rows_written(warehouse, "pair_status") == 200 + 10

@@ -13,7 +13,7 @@ from pyspark.errors import PythonException
 
 from holdercheck import schemas
 from holdercheck.operators import lookup, queue
-from holdercheck.plans import claims, cycles, lookups, maintenance, recording, reporting
+from holdercheck.plans import claims, cycles, lookups, recording, reporting
 from holdercheck.sources.batch_files import read_results
 from holdercheck.sources.warehouse import Changes
 from tests.support import (
@@ -138,14 +138,29 @@ def test_further_files_of_a_batch_and_retries_with_the_right_manifest_apply(ware
 
 
 @pytest.mark.parametrize("length", [10, 1000])
-def test_what_a_cycle_writes_does_not_grow_with_the_queue(warehouse_of, portal, monkeypatch, length):
-    monkeypatch.setitem(schemas.FILE_ROWS, "attempts", 10)
+def test_what_cycles_write_does_not_grow_with_the_queue(warehouse_of, portal, monkeypatch, length):
+    monkeypatch.setattr(schemas, "IDS_PER_RANGE", 10)
     warehouse = warehouse_of(**queue_of(*range(1, length + 1)))
-    before = maintenance.compact(warehouse, ["attempts"])
-    cycles.run_cycle(warehouse, portal, NOW, size=2)
-    after = warehouse.current()
-    assert rows_written(before, after, "attempts") == 10 + 2
-    assert rows(after["attempts"].groupBy("status").count()) == [("active", 1), ("inactive", 1), ("pending", length)]
+    cycles.run_loop(warehouse, portal, NOW, cycles=2, size=2)
+    # Each cycle rewrites what is left of the first range, and then two claims and their two results.
+    assert rows_written(warehouse, "attempts") == (9 + 4) + (7 + 4)
+    statuses = rows(warehouse.current()["attempts"].groupBy("status").count())
+    assert statuses == [("active", 1), ("inactive", 1), ("pending", length + 2)]
+
+
+def test_a_claim_whose_ids_are_scattered_does_not_rewrite_the_later_days(warehouse_of, monkeypatch):
+    monkeypatch.setattr(schemas, "IDS_PER_RANGE", 100)
+    tables = queue_of(*range(1, 1001))
+    for attempt in tables["attempts"]:
+        attempt["updated_at"] = NOW - timedelta(days=1 + attempt["id"] % 100)
+    warehouse = warehouse_of(**tables)
+    claimed = claims.claim_batch(warehouse, NOW, size=10).records
+    assert rows(claimed, "attempt_id") == [(id_,) for id_ in range(99, 1000, 100)]
+    assert rows_written(warehouse, "attempts") == 10
+
+    assert claims.release_stale_claims(warehouse, NOW + timedelta(hours=3)) == 10
+    assert rows_written(warehouse, "attempts") == 20
+    assert warehouse.current().open_rows("attempts", "pending").count() == 1000
 
 
 def test_the_whole_queue_is_checked_once_across_a_stop(warehouse_of, portal):

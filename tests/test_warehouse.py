@@ -3,10 +3,9 @@ from types import SimpleNamespace
 
 import pytest
 
-from holdercheck import scratch
-from holdercheck.plans.maintenance import compact, unused_folders
-from holdercheck.sources.warehouse import Changes, ConcurrentChange, Warehouse
-from tests.support import contents, frame, killed_at_commit, rows
+from holdercheck import schemas, scratch
+from holdercheck.sources.warehouse import Changes, Warehouse
+from tests.support import contents, frame, killed_at_commit, rows, rows_written
 
 ATTEMPTS = [{"id": 1, "status": "active"}, {"id": 2, "status": "pending"}, {"id": 7, "status": "processing"}]
 
@@ -26,11 +25,11 @@ def test_a_commit_is_seen_whole_and_older_versions_stay_readable(spark, warehous
 
 def test_a_copied_warehouse_reads_its_own_folders(spark, warehouse_of, tmp_path):
     warehouse = warehouse_of()
-    warehouse.commit(warehouse.current(), Changes(append={"units": spark.range(3)}))
+    warehouse.commit(warehouse.current(), Changes(append={"units": spark.range(3), "attempts": spark.range(3)}))
     shutil.copytree(warehouse.root.path.removeprefix("file:"), tmp_path / "restored")
     restored = Warehouse(spark, str(tmp_path / "restored"))
-    assert restored.current()["units"].count() == 3
-    assert unused_folders(restored) == []
+    for table in map(restored.current().__getitem__, ("units", "attempts")):
+        assert table.count() == 3 and all("/restored/" in path for path in table.inputFiles())
 
 
 def test_a_job_that_stops_before_publishing_changes_nothing(spark, warehouse_of):
@@ -39,34 +38,39 @@ def test_a_job_that_stops_before_publishing_changes_nothing(spark, warehouse_of)
     with killed_at_commit(1):
         warehouse.commit(warehouse.current(), Changes(replace={"attempts": spark.range(0), "units": spark.range(3)}))
     assert contents(warehouse, "attempts", "units") == before
-    assert len(unused_folders(warehouse)) == 2
 
 
-def test_replacing_open_rows_leaves_the_history_alone(spark, warehouse_of):
+def test_overwriting_open_partitions_leaves_the_history_alone(spark, warehouse_of):
     warehouse = warehouse_of(attempts=ATTEMPTS)
     for id_ in (8, 9):
-        queue = frame(spark, "attempts", [{"id": id_, "status": "pending"}])
-        done = frame(spark, "attempts", [{"id": id_ + 10, "status": "inactive"}])
-        tables = warehouse.commit(
-            warehouse.current(), Changes(replace_open={"attempts": queue}, append={"attempts": done})
-        )
+        tables = warehouse.current()
+        queue = tables.partitions_with("attempts", lambda stored: stored, "pending", "processing")
+        written = frame(spark, "attempts", [{"id": id_, "status": "pending"}, {"id": id_ + 10, "status": "inactive"}])
+        tables = warehouse.commit(tables, Changes().overwrite(queue, written))
     assert rows(tables["attempts"], "id") == [(1,), (9,), (18,), (19,)]
     assert rows(tables.open_rows("attempts"), "id") == [(9,)]
-    assert not any(path.endswith("attempts.parquet") for path in tables.open_rows("attempts").inputFiles())
+    assert rows_written(warehouse, "attempts") == 4
 
-    compacted = compact(warehouse, ["attempts"])
-    assert rows(compacted["attempts"]) == rows(tables["attempts"])
-    assert len(compacted.parts["attempts"]) == 2
 
+def test_spark_prunes_the_partitions_that_a_change_does_not_touch(spark, warehouse_of, monkeypatch):
+    monkeypatch.setattr(schemas, "IDS_PER_RANGE", 10)
+    warehouse, attempts = warehouse_of(), spark.range(60).selectExpr("id", "if(id < 50, 'pending', 'active') AS status")
+    tables = warehouse.commit(warehouse.current(), Changes(append={"attempts": attempts.coalesce(1)}))
+    assert not any("phase=closed" in path for path in tables.open_rows("attempts").inputFiles())
 
-def test_only_jobs_that_write_the_same_table_conflict(spark, warehouse_of):
+    touched = tables.partitions_with("attempts", lambda stored: stored.where("id = 23"), "pending")
+    assert (touched.chosen, [row.id for row in touched.rows.collect()]) == (1, list(range(20, 30)))
+    scan = touched.rows._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert (len(touched.rows.inputFiles()), scan.metrics().apply("numFiles").value()) == (5, 1)
+
+
+def test_a_job_cannot_commit_over_another_that_it_has_not_seen(spark, warehouse_of):
     warehouse = warehouse_of()
     base = warehouse.current()
     warehouse.commit(base, Changes(append={"units": spark.range(1)}))
-    warehouse.commit(base, Changes(append={"phones": spark.range(2)}))
-    with pytest.raises(ConcurrentChange, match="units"):
+    with pytest.raises(FileExistsError):
         warehouse.commit(base, Changes(append={"units": spark.range(3)}))
-    assert [warehouse.current()[name].count() for name in ("units", "phones")] == [1, 2]
+    assert warehouse.current()["units"].count() == 1
 
 
 def test_ids_are_never_handed_out_twice(spark, warehouse_of):
