@@ -21,7 +21,7 @@ from holdercheck.operators.ordering import number_rows
 from holdercheck.parallel import run_together
 from holdercheck.schemas import HAS_PAIR, conform, empty_table
 from holdercheck.scratch import materialize, materialize_with
-from holdercheck.sources.tables import Tables
+from holdercheck.sources.tables import Tables, spread_imports
 from holdercheck.sources.warehouse import Changes, Warehouse
 
 log = logging.getLogger(__name__)
@@ -170,7 +170,7 @@ def _consume(tables: Tables, backlog: _Backlog, now: datetime) -> Changes:
 
     span = backlog.first, backlog.last
     consumed = tables.partitions_with("staged_rows", of_backlog, "waiting")
-    stamped = consumed.rows.withColumn("processed_at", moment(now))
+    stamped = spread_imports(consumed.rows.withColumn("processed_at", moment(now)), backlog.rows)
     changes = Changes(drop={"staged_rows": consumed}, append={"staged_rows": stamped})
     # Rows of the same files that were promoted earlier count too.
     pairs = entities.distinct_pair_counts(of_backlog(tables["staged_rows"]))

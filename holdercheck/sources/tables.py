@@ -17,6 +17,8 @@ from holdercheck.schemas import OPEN_ROWS, OPEN_PHASES, PARTITION_TYPES, SCHEMAS
 # What Spark calls the partition of a null value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+_ROWS_PER_TASK = 1_000_000
+
 # Where each kind of id is held, if not only in its own table. New customers and units are numbered above
 # dangling foreign keys too, or they would inherit the rows of somebody who was deleted.
 _ID_COLUMNS = {
@@ -160,3 +162,12 @@ def gathered(rows: DataFrame, table: str) -> DataFrame:
     """The rows with those of one partition together, so that it is written as few files. A large one is split."""
     together = rows.selectExpr("*", f"xxhash64({', '.join(partition_columns(table).values())}) AS _partition")
     return together.hint("rebalance", "_partition").drop("_partition")
+
+
+def spread_imports(staged: DataFrame, count: int) -> DataFrame:
+    """Deal a few staged rows to all cores by import, because one task would spend its time on opening their files.
+
+    Many rows are in many tasks already, each with its own imports, and are not shuffled.
+    """
+    cores = staged.sparkSession.sparkContext.defaultParallelism
+    return staged.repartition(cores, "import_id") if count <= _ROWS_PER_TASK else staged
