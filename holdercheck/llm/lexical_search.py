@@ -130,13 +130,13 @@ def _scan(batches: Iterable[pa.RecordBatch], queries: _Queries) -> Iterator[tupl
                 yield rows, _match(rows["text"].fill_null(""), queries.automaton)
 
 
-def _measure(docs: DataFrame, shared: Broadcast[_Queries], n_terms: int) -> _Corpus:
+def _measure(docs: DataFrame, shared: Broadcast[tuple], n_terms: int) -> _Corpus:
     """The first scan. Counter ``t`` is the document frequency of term ``t``, and two totals follow the last."""
 
     @releasing
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counters = np.zeros(n_terms + 2, np.int64)
-        for _, matches in _scan(batches, shared.value):
+        for _, matches in _scan(batches, _Queries(*shared.value)):
             np.add.at(counters, matches.terms, 1)
             counters[n_terms:] += np.count_nonzero(matches.lengths), matches.lengths.sum()
         yield pa.record_batch({"counter": np.flatnonzero(counters), "n": counters[counters > 0]})
@@ -194,17 +194,19 @@ def _best(hits: DataFrame, top: int, *within: Column) -> DataFrame:
 
 def _rank(docs: DataFrame, postings: DataFrame, top: int, bm25: Bm25) -> DataFrame:
     """The results of queries whose ``postings`` are known to fit in memory."""
-    context, queries = docs.sparkSession.sparkContext, _compile(postings.toArrow())
-    shared = context.broadcast(queries)
-    corpus = context.broadcast(_measure(docs, shared, len(queries.automaton)))
+    context, compiled = docs.sparkSession.sparkContext, _compile(postings.toArrow())
+    # A broadcast names its classes, which executors need not have, so these hold plain tuples.
+    shared = context.broadcast(tuple(compiled))
+    measured = context.broadcast(tuple(_measure(docs, shared, len(compiled.automaton))))
 
     @releasing
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        leaders = _Leaders(len(shared.value.item_ids), top)
-        for rows, matches in _scan(batches, shared.value):
-            leaders.offer(rows["doc_id"].to_numpy(), _scores(matches, shared.value, corpus.value, bm25))
+        queries, corpus = _Queries(*shared.value), _Corpus(*measured.value)
+        leaders = _Leaders(len(queries.item_ids), top)
+        for rows, matches in _scan(batches, queries):
+            leaders.offer(rows["doc_id"].to_numpy(), _scores(matches, queries, corpus, bm25))
         items, doc_ids, scores = leaders.settle()
-        yield pa.record_batch({"item_id": shared.value.item_ids.take(items), "doc_id": doc_ids, "score": scores})
+        yield pa.record_batch({"item_id": queries.item_ids.take(items), "doc_id": doc_ids, "score": scores})
 
     returns = f"item_id {postings.schema['item_id'].dataType.simpleString()}, doc_id bigint, score bigint"
     hits = docs.dropna().mapInArrow(score, returns)
