@@ -115,6 +115,21 @@ def store_counted(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
     return store_with(rows, label, F.count("*"))
 
 
+def store_in_buckets(rows: DataFrame, label: str, column: str) -> DataFrame:
+    """Store rows as a bucketed table, so that a join on ``column`` shuffles only its other side.
+
+    A task writes one file for each bucket that it has rows of. Only a catalogue can describe buckets to Spark, so the
+    folder is entered there for a moment as an external table.
+    """
+    spark, name = rows.sparkSession, f"holdercheck{_unused_name()}"
+    count = min(2 * shuffle_partitions(rows), int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+    rows.write.bucketBy(count, column).saveAsTable(name, "parquet", path=new_folder(spark, label), compression="zstd")
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """How many partitions the session deals a shuffle into."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -69,7 +69,7 @@ class _BlockReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
         self.blocks: list[Block] = []
-        self._open, self._counts = [_Element("", "", "", 0, 0, UNMARKED, False)], Counter()
+        self._open, self._counts = [_Element("", "", "</>", 0, 0, UNMARKED, False)], Counter()
         self._parts, self._link_chars, self._elements = [], 0, 0
 
     def _zone(self, tag: str, attributes: dict[str, str | None]) -> int:

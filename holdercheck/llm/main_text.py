@@ -22,21 +22,14 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdercheck.llm.batches import mix, offsets_of, owners_of, run_starts, split_words
-from holdercheck.llm.frames import shuffle_partitions, store, store_with
+from holdercheck.llm.batches import byte_sizes, mix, offsets_of, owners_of, run_starts, split_words
+from holdercheck.llm.frames import shuffle_partitions, store, store_in_buckets
 from holdercheck.llm.html_blocks import FURNITURE, UNMARKED, Block, read_blocks
 from holdercheck.llm.memory import releasing
-from holdercheck.llm.shared_counts import (
-    COUNTS_SQL,
-    answer_counts,
-    buckets_of,
-    counted_elsewhere,
-    each_row,
-    packed_counts,
-)
+from holdercheck.llm.shared_counts import COUNTS_SQL, answer_counts, buckets_of, counted_elsewhere, packed_counts
 from holdercheck.llm.suffix_array import covered_by_repeats
 from holdercheck.llm.urls import url_host
-from holdercheck.operators.joins import broadcast_if_small, join_summary, union_all
+from holdercheck.operators.joins import join_summary, union_all
 
 # An array has one row per distinct page: its host, the rows that have it, and one list per field of its blocks.
 _FIELD_TYPES = [pa.string(), pa.string(), pa.int32(), pa.int8(), pa.bool_()]
@@ -51,6 +44,11 @@ _ARRAY_CHARS = 8_000_000
 # The hashes take more room than the text, so they are shuffled one share after another.
 _SHARES = 4
 
+# ``monotonically_increasing_id`` numbers the arrays, and so tells which task has stored one.
+_TASK = "shiftright({}, 33)"
+
+_BASE = 0x9E3779B97F4A7C15
+
 
 @dataclass(frozen=True)
 class Repeats:
@@ -68,59 +66,70 @@ class Repeats:
     pages_per_array: int = 200
 
 
-class _Stream(NamedTuple):
-    """An array's tokens: each block's path and words, and an end mark after each page.
+class _Keys(NamedTuple):
+    """A hash of the host with each substring of a page, in order, and the ``pages`` that they belong to.
 
-    ``keys`` hashes the host with the substring at each of the ``starts``, and then once alone for each page, so
-    that the pages of a host are counted like those of a substring. ``key_pages`` says whose each key is.
+    One key per page follows for its host alone, so that the pages of a host are counted like those of a substring.
     """
 
-    codes: np.ndarray
-    pages: np.ndarray
-    block_starts: np.ndarray
-    block_ends: np.ndarray
-    starts: np.ndarray
     keys: np.ndarray
-    key_pages: np.ndarray
+    pages: np.ndarray
 
 
-def _stream(array: pa.RecordBatch, length: int) -> _Stream:
-    words = split_words(pc.binary_join_element_wise(array["path"].flatten(), array["text"].flatten(), " "))
-    first_blocks = offsets_of(pc.list_value_length(array["text"]).to_numpy())
-    first_words, numbers = words.offsets[first_blocks], np.arange(len(array))
-    codes = np.insert(words.codes, first_words[1:], len(words.vocabulary) + numbers)
-    offsets = offsets_of(np.diff(first_words) + 1)
-    pages, marks_before = owners_of(offsets), owners_of(first_blocks)
-    starts = np.flatnonzero(np.arange(len(codes)) + length < offsets[1:][pages])
+def _token_lines(array: pa.RecordBatch) -> tuple[pa.Array, np.ndarray]:
+    """Each block's path and words, every one followed by a space, and where each page's blocks begin."""
+    lines = pc.binary_join_element_wise(array["path"].flatten(), array["text"].flatten(), "", " ")
+    return lines, offsets_of(pc.list_value_length(array["text"]).to_numpy())
+
+
+def _powers(base: int, count: int) -> np.ndarray:
+    """``base`` to the powers from 1 to ``count``, modulo 2**64."""
+    low = np.cumprod(np.full(1024, base, np.uint64))
+    return np.outer(low[-1] ** np.arange(count // 1024 + 1, dtype=np.uint64), low).ravel()[:count]
+
 
-    spellings = words.vocabulary.cast(pa.binary()).to_numpy(zero_copy_only=False)
-    hosts = array["host"].to_numpy().view(np.uint64)
-    tokens = np.concatenate([np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64), hosts])[codes]
-    hashes = hosts[pages]
-    for shift in range(length):
-        following = tokens[shift:]
-        hashes = mix(hashes[: len(following)] + following)
-    keys, key_pages = np.concatenate([hashes[starts], hosts]), np.concatenate([pages[starts], numbers])
-    block_starts, block_ends = words.offsets[:-1] + marks_before, words.offsets[1:] + marks_before
-    return _Stream(codes, pages, block_starts, block_ends, starts, keys, key_pages)
+def _keys(array: pa.RecordBatch, length: int) -> _Keys:
+    """Hash by prefix sums over the bytes, which is several times cheaper than splitting the text into words."""
+    lines, first_blocks = _token_lines(array)
+    first_bytes = offsets_of(byte_sizes(lines))[first_blocks]
+    stream = np.frombuffer(lines.buffers()[2] or b"", np.uint8, first_bytes[-1])
+    bounds = np.concatenate([[0], np.flatnonzero(stream == ord(" ")) + 1])
+    terms = _powers(_BASE, len(stream))
+    terms *= stream
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(terms, out=terms)[bounds[1:] - 1]])
+
+    first_tokens = np.searchsorted(bounds, first_bytes)
+    pages, hosts = owners_of(first_tokens), array["host"].to_numpy().view(np.uint64)
+    starts = np.flatnonzero(np.arange(len(pages)) + length <= first_tokens[1:][pages])
+    hashes = (sums[starts + length] - sums[starts]) * _powers(pow(_BASE, -1, 2**64), len(stream))[bounds[starts]]
+    pages = pages[starts]
+    return _Keys(np.concatenate([mix(hashes + hosts[pages]), hosts]), np.concatenate([pages, np.arange(len(array))]))
 
 
 def _repetition(
-    array: pa.RecordBatch, counted: np.ndarray, answers: Iterable[dict], n_buckets: int, repeats: Repeats
+    array: pa.RecordBatch, counted: np.ndarray, answers: pa.StructArray | None, n_buckets: int, repeats: Repeats
 ) -> list[list[bool]]:
-    """Which of all the array's blocks are repeated, and which are template."""
-    stream = _stream(array, repeats.min_tokens)
-    elsewhere, others = np.zeros(len(stream.codes), np.int64), counted_elsewhere(stream.keys, answers, n_buckets)
-    elsewhere[stream.starts], other_pages = np.split(others, [len(stream.starts)])
+    """Which of all the array's blocks are repeated, and which are template. An end mark follows each page's tokens."""
+    lines, first_blocks = _token_lines(array)
+    words = split_words(lines)
+    first_words = words.offsets[first_blocks]
+    codes = np.insert(words.codes, first_words[1:], len(words.vocabulary) + np.arange(len(array)))
+    offsets = offsets_of(np.diff(first_words) + 1)
+    pages, marks_before = owners_of(offsets), owners_of(first_blocks)
+    starts = np.flatnonzero(np.arange(len(codes)) + repeats.min_tokens < offsets[1:][pages])
+
+    others = counted_elsewhere(_keys(array, repeats.min_tokens).keys, answers, n_buckets)
+    elsewhere = np.zeros(len(codes), np.int64)
+    elsewhere[starts], other_pages = np.split(others, [len(starts)])
     _, hosts = np.unique(array["host"].to_numpy(), return_inverse=True)
     host_pages = np.bincount(hosts, counted)[hosts] + other_pages
-    supports = [2, np.maximum(repeats.template_pages, repeats.template_share * host_pages)[stream.pages]]
+    supports = [2, np.maximum(repeats.template_pages, repeats.template_share * host_pages)[pages]]
     # The same word is a different token on each host.
-    tokens = pa.array(hosts[stream.pages] << 32 | stream.codes).dictionary_encode().indices.to_numpy()
-    covers = covered_by_repeats(tokens, stream.pages, repeats.min_tokens, supports, counted, elsewhere)
-    first_words, ends = stream.block_starts + 1, stream.block_ends
-    enough = repeats.min_cover * (ends - first_words)
-    return [(sums[ends] - sums[first_words] >= enough).tolist() for sums in map(offsets_of, covers)]
+    tokens = pa.array(hosts[pages] << 32 | codes).dictionary_encode().indices.to_numpy()
+    covers = covered_by_repeats(tokens, pages, repeats.min_tokens, supports, counted, elsewhere)
+    firsts, ends = words.offsets[:-1] + marks_before + 1, words.offsets[1:] + marks_before
+    enough = repeats.min_cover * (ends - firsts)
+    return [(sums[ends] - sums[firsts] >= enough).tolist() for sums in map(offsets_of, covers)]
 
 
 def _unmarked_article(blocks: Sequence[Block], repeated: Sequence[bool], template: Sequence[bool]) -> Iterable[int]:
@@ -154,11 +163,22 @@ def _packed(pages: dict[bytes, dict], chars: int) -> pa.RecordBatch:
     return pa.record_batch([[sink.getvalue().to_pybytes()], [list(pages)], [chars]], _ARRAYS)
 
 
-def _unpacked(row: dict) -> tuple[pa.RecordBatch, np.ndarray]:
-    """An array's distinct pages, and which of them are counted here and not in another array."""
-    copies = set(row["copies"] or ())
-    array = pa.ipc.open_stream(row["pages"], options=pa.ipc.IpcReadOptions(use_threads=False)).read_next_batch()
-    return array, np.array([digest not in copies for digest in row["digests"]])
+def _unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.StructScalar, pa.RecordBatch, np.ndarray]]:
+    """Each array's row, its distinct pages, and which of them are counted here and not in another array."""
+    for row in (row for batch in batches for row in batch.to_struct_array()):
+        copies, options = set(row["copies"].as_py() or ()), pa.ipc.IpcReadOptions(use_threads=False)
+        array = pa.ipc.open_stream(row["pages"].as_buffer(), options=options).read_next_batch()
+        yield row, array, np.array([digest not in copies for digest in row["digests"].as_py()])
+
+
+def _beside(arrays: DataFrame, findings: DataFrame) -> DataFrame:
+    """Add to the stored arrays what was found for each ``array``, without moving them.
+
+    They are bucketed by task, and Spark makes use of that only if the task is the sole equality of the join.
+    """
+    is_its_own = F.expr(f"task = {_TASK.format('found_for')} AND array BETWEEN found_for AND found_for")
+    findings = findings.withColumnRenamed("array", "found_for").hint("shuffle_hash")
+    return arrays.join(findings, is_its_own, "left").drop("found_for")
 
 
 def _stored_arrays(pages: DataFrame, pages_per_array: int) -> tuple[DataFrame, int]:
@@ -167,7 +187,7 @@ def _stored_arrays(pages: DataFrame, pages_per_array: int) -> tuple[DataFrame, i
     @releasing
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, count, chars = {}, 0, 0
-        for row in each_row(batches):
+        for row in (row.as_py() for batch in batches for row in batch.to_struct_array()):
             blocks = read_blocks(row["html"] or "")
             digest = xxhash.xxh3_128_digest(json.dumps([row["host"], blocks]).encode())
             if digest not in held:
@@ -186,14 +206,14 @@ def _stored_arrays(pages: DataFrame, pages_per_array: int) -> tuple[DataFrame, i
     host = F.xxhash64(url_host(F.col("url"))).alias("host")
     pages = pages.select(F.col("page_id").cast("bigint"), "url", "html", host)
     parsed = pages.mapInArrow(parse, "pages binary, digests array<binary>, chars bigint")
-    arrays, chars = store_with(parsed.withColumn("array", F.monotonically_increasing_id()), "arrays", F.sum("chars"))
+    numbered = parsed.withColumn("array", F.monotonically_increasing_id())
+    arrays = store_in_buckets(numbered.withColumn("task", F.expr(_TASK.format("array"))), "arrays", "task")
 
     held = arrays.select("array", F.explode("digests").alias("digest"))
     firsts = held.groupBy("digest").agg(F.min("array").alias("first"), F.count("*").alias("arrays")).where("arrays > 1")
     later = join_summary(held, firsts, ["digest"], "inner").where(F.col("array") != F.col("first"))
-    listed = later.groupBy("array").agg(F.collect_list("digest").alias("copies"))
-    copies = broadcast_if_small(*store_with(listed, "copied-pages", F.sum(F.size("copies"))))
-    return arrays.join(copies, "array", "left"), chars
+    copies = store(later.groupBy("array").agg(F.collect_list("digest").alias("copies")), "copied-pages")
+    return _beside(arrays, copies), arrays.agg(F.sum("chars")).first()[0] or 0
 
 
 def _page_counts(arrays: DataFrame, length: int, n_buckets: int, share: int) -> DataFrame:
@@ -201,14 +221,13 @@ def _page_counts(arrays: DataFrame, length: int, n_buckets: int, share: int) ->
 
     @releasing
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in each_row(batches):
-            array, counted = _unpacked(row)
-            stream = _stream(array, length)
-            chosen = np.flatnonzero(buckets_of(stream.keys, n_buckets) % _SHARES == share)
-            keys, codes = np.unique(stream.keys[chosen], return_inverse=True)
-            pairs = np.sort(codes * len(array) + stream.key_pages[chosen])
+        for row, array, counted in _unpacked(batches):
+            keys, pages = _keys(array, length)
+            chosen = np.flatnonzero(buckets_of(keys, n_buckets) % _SHARES == share)
+            keys, codes = np.unique(keys[chosen], return_inverse=True)
+            pairs = np.sort(codes * len(array) + pages[chosen])
             codes, pages = np.divmod(pairs[run_starts(pairs)], len(array))
-            yield packed_counts(row["array"], keys, np.bincount(codes, counted[pages]), n_buckets)
+            yield packed_counts(row["array"].as_py(), keys, np.bincount(codes, counted[pages]), n_buckets)
 
     return arrays.mapInArrow(count, COUNTS_SQL)
 
@@ -224,9 +243,8 @@ def extract_main_text(pages: DataFrame, repeats: Repeats = Repeats()) -> DataFra
 
     @releasing
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in each_row(batches):
-            array, counted = _unpacked(row)
-            repeated, template = _repetition(array, counted, row["answers"] or (), n_buckets, repeats)
+        for row, array, counted in _unpacked(batches):
+            repeated, template = _repetition(array, counted, row["answers"].values, n_buckets, repeats)
             texts, own = [], slice(0, 0)
             for page in array.to_pylist():
                 blocks = list(map(Block, *(page[name] for name in Block._fields)))
@@ -241,4 +259,4 @@ def extract_main_text(pages: DataFrame, repeats: Repeats = Repeats()) -> DataFra
     )
     by_array = answers.groupBy("array").agg(F.collect_list(F.struct("bucket", "places", "counts")).alias("answers"))
     returns = "page_id bigint, url string, text string, n_repeated bigint"
-    return arrays.join(by_array, "array", "left").mapInArrow(extract, returns)
+    return _beside(arrays, by_array).mapInArrow(extract, returns)

@@ -1,71 +1,76 @@
 """Add up what many arrays count under 64-bit keys, and tell each array what all the others have counted.
 
 There is about one key for every word of a corpus, so keys travel packed: one row per array and bucket, which is a
-range of keys. An answer names its keys by their places in that row, which takes less room than the keys.
+range of keys. An answer names its keys by their places in that row, which takes less room than the keys. Rows are cut
+from whole buffers, so the work in Python stays the same when there are so many buckets that a row has few keys.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-from itertools import groupby, pairwise
+from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from holdercheck.llm.batches import offsets_of, run_starts
+from holdercheck.llm.batches import byte_sizes, each_run, offsets_of, owners_of, run_starts
 from holdercheck.llm.memory import releasing
 
 COUNTS_SQL = "array bigint, bucket bigint, keys binary, counts binary"
 _ANSWERS_SQL = "array bigint, bucket bigint, places binary, counts binary"
-_COUNTS = pa.schema({"array": pa.int64(), "bucket": pa.int64(), "keys": pa.binary(), "counts": pa.binary()})
-_ANSWERS = pa.schema({"array": pa.int64(), "bucket": pa.int64(), "places": pa.binary(), "counts": pa.binary()})
 
 
-def each_row(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
-    """The rows as dictionaries, converted a few at a time because they can be large."""
-    few_at_a_time = (batch.slice(start, 10) for batch in batches for start in range(0, len(batch), 10))
-    return (row for few in few_at_a_time for row in few.to_pylist())
+def _cut(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The bytes of the values from each offset to the next."""
+    buffers = [None, pa.py_buffer((offsets * values.itemsize).astype(np.int32)), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
+def _joined(packed: pa.Array, dtype: str) -> np.ndarray:
+    together = pc.binary_join(pa.ListArray.from_arrays([0, len(packed)], packed), b"")[0]
+    return np.frombuffer(together.as_buffer(), dtype)
 
 
 def buckets_of(keys: np.ndarray, n_buckets: int) -> np.ndarray:
     """In which of so many equal ranges each unsigned key lies."""
-    return ((keys >> 32) * np.uint64(n_buckets) >> 32).astype(np.int64)
+    return ((keys >> 32) * np.uint64(n_buckets) >> 32).view(np.int64)
 
 
 def packed_counts(array: int, keys: np.ndarray, counts: np.ndarray, n_buckets: int) -> pa.RecordBatch:
     """An array's distinct, sorted keys and their counts as rows of ``COUNTS_SQL``."""
-    buckets, counts = buckets_of(keys, n_buckets), counts.astype("<u4")
-    runs = (slice(*ends) for ends in pairwise([*np.flatnonzero(run_starts(buckets)), len(keys)]))
-    rows = ((array, buckets[run.start], keys[run].astype("<u8").tobytes(), counts[run].tobytes()) for run in runs)
-    return pa.RecordBatch.from_pylist([dict(zip(_COUNTS.names, row)) for row in rows], _COUNTS)
+    buckets = buckets_of(keys, n_buckets)
+    starts = np.flatnonzero(run_starts(buckets))
+    packed = (_cut(values, np.append(starts, len(keys))) for values in (keys.astype("<u8"), counts.astype("<u4")))
+    columns = [np.full(len(starts), array), buckets[starts], *packed]
+    return pa.record_batch(columns, ["array", "bucket", "keys", "counts"])
 
 
 def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for bucket, group in groupby(each_row(batches), lambda row: row["bucket"]):
-        arrays, keys, counts = zip(*((row["array"], row["keys"], row["counts"]) for row in group))
-        own = np.frombuffer(b"".join(counts), "<u4")
-        _, codes = np.unique(np.frombuffer(b"".join(keys), "<u8"), return_inverse=True)
+    for rows in chain.from_iterable(each_run(batches, "bucket")):
+        own, offsets = _joined(rows["counts"], "<u4"), offsets_of(byte_sizes(rows["keys"]) // 8)
+        _, codes = np.unique(_joined(rows["keys"], "<u8"), return_inverse=True)
         others = (np.bincount(codes, own)[codes] - own).astype("<i8")
-        parts = np.split(others, offsets_of([len(packed) // 8 for packed in keys])[1:-1])
-        rows = (
-            (array, bucket, np.packbits(part > 0).tobytes(), part[part > 0].tobytes())
-            for array, part in zip(arrays, parts)
-            if part.any()
-        )
-        yield pa.RecordBatch.from_pylist([dict(zip(_ANSWERS.names, row)) for row in rows], _ANSWERS)
+        shared = others > 0
+        shared_before = offsets_of(shared)[offsets]
+        columns = [rows["array"], rows["bucket"], _cut(shared, offsets), _cut(others[shared], shared_before)]
+        yield pa.record_batch(columns, ["array", "bucket", "places", "counts"]).filter(np.diff(shared_before) > 0)
 
 
 def answer_counts(counts: DataFrame) -> DataFrame:
-    """For each row with a key that other arrays count too: a bitmap of those ``places``, and the others' ``counts``."""
+    """For each row with a key that other arrays count too: flags for those ``places``, and the others' ``counts``."""
     return counts.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(releasing(_answer), _ANSWERS_SQL)
 
 
-def counted_elsewhere(keys: np.ndarray, answers: Iterable[dict], n_buckets: int) -> np.ndarray:
+def counted_elsewhere(keys: np.ndarray, answers: pa.StructArray | None, n_buckets: int) -> np.ndarray:
     """What the other arrays count under each of an array's keys, which may repeat but must all be given."""
+    if answers is None:
+        return np.zeros(len(keys), np.int64)
     distinct, codes = np.unique(keys, return_inverse=True)
-    buckets, counts = buckets_of(distinct, n_buckets), np.zeros(len(distinct), np.int64)
-    for answer in answers:
-        places = np.flatnonzero(np.unpackbits(np.frombuffer(answer["places"], np.uint8)))
-        counts[np.searchsorted(buckets, answer["bucket"]) + places] = np.frombuffer(answer["counts"], "<i8")
+    buckets, places, others = answers.flatten()
+    offsets, counts = offsets_of(byte_sizes(places)), np.zeros(len(distinct), np.int64)
+    shifts = np.searchsorted(buckets_of(distinct, n_buckets), buckets.to_numpy()) - offsets[:-1]
+    flagged = np.flatnonzero(_joined(places, "?"))
+    counts[flagged + shifts[owners_of(offsets)[flagged]]] = _joined(others, "<i8")
     return counts[codes]

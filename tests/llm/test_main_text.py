@@ -89,6 +89,13 @@ def test_lone_repeated_and_empty_pages(spark):
     assert extract(spark, pages) == [article, "", "", "", NOTICE, NOTICE]
 
 
+def test_the_stored_text_is_never_shuffled_or_broadcast(spark):
+    found = extract_main_text(table(spark, "pages", [(1, "http://a.test/", NOTICE)]))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan.partition("FileScan parquet [pages#")[0]
+    assert "Broadcast" not in plan
+
+
 def test_deep_nesting_and_absurd_references():
     blocks = read_blocks(f"{'<div>' * 20_000}deep &#{'9' * 5000};{'</div>' * 20_000}<![odd]><footer>end")
     assert [(block.text, block.zone == FURNITURE) for block in blocks] == [("deep �", False), ("end", True)]
