@@ -25,22 +25,43 @@ _FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
 _FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
 _FURNITURE_WORDS = frozenset(
     """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies
-    disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo
-    related replies reply share sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".split()
+    discussion disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice pager pagination popup
+    promo related replies reply share sharing sidebar signup social sponsor sponsored subscribe toolbar
+    widget""".split()
+)
+# A name marks furniture if its other words are among these. With any other word, as in "related-work", it is a hint.
+_NEUTRAL_WORDS = frozenset(
+    """area article articles bar block body bottom box buttons container content entry item links list main page panel
+    post posts reader section site slot stories text thread top unit user wrap wrapper""".split()
 )
 _DESCRIPTIVE_PREFIXES = frozenset("category has no tag with".split())
 
 
 class Block(NamedTuple):
-    """``path`` names the block's element and its parent, and ``parent`` numbers that parent within the page."""
+    """``path`` names the block's element and its parent.
+
+    Elements are numbered within their page: the ``parent``, the ``region``, which is the nearest ``<article>`` or
+    ``<main>``, and the nearest one whose name is a ``hint`` at furniture. 0 stands for none.
+    """
 
     text: str
     path: str
     parent: int
     zone: int
+    region: int
+    hint: int
     is_link: bool
 
 
+class _Setting(NamedTuple):
+    """What the elements around a place say of it. ``fence`` numbers the nearest that is furniture."""
+
+    zone: int = UNMARKED
+    region: int = 0
+    hint: int = 0
+    fence: int = 0
+
+
 class _Element(NamedTuple):
     """An open element. An inline one repeats the ``block``, ``path``, ``number`` and ``parent`` around it."""
 
@@ -49,16 +70,20 @@ class _Element(NamedTuple):
     path: str
     number: int
     parent: int
-    zone: int
+    setting: _Setting
     unseen: bool
 
 
-def _is_named_furniture(attributes: dict[str, str | None]) -> bool:
+def _judge_names(attributes: dict[str, str | None]) -> tuple[bool, bool]:
+    """Whether an element's class, id or role marks it as furniture, and whether one hints at that."""
+    hints = False
     for name in f"{attributes.get('class') or ''} {attributes.get('id') or ''}".split():
         words = [word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", name)]
-        if words and words[0] not in _DESCRIPTIVE_PREFIXES and _FURNITURE_WORDS & {words[0], words[-1]}:
-            return True
-    return attributes.get("role") in _FURNITURE_ROLES
+        if _FURNITURE_WORDS.intersection(words) and words[0] not in _DESCRIPTIVE_PREFIXES:
+            if all(word in _FURNITURE_WORDS or word in _NEUTRAL_WORDS for word in words):
+                return True, False
+            hints = True
+    return attributes.get("role") in _FURNITURE_ROLES, hints
 
 
 def _is_hidden(attributes: dict[str, str | None]) -> bool:
@@ -68,26 +93,30 @@ def _is_hidden(attributes: dict[str, str | None]) -> bool:
 class _BlockReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
-        self.blocks: list[Block] = []
-        self._open, self._counts = [_Element("", "", "</>", 0, 0, UNMARKED, False)], Counter()
-        self._parts, self._link_chars, self._elements = [], 0, 0
+        self.blocks: list[tuple[Block, int]] = []
+        self._open, self._counts = [_Element("", "", "</>", 0, 0, _Setting(), False)], Counter()
+        self._parts, self._link_chars, self._elements, self._page_form = [], 0, 0, 0
 
-    def _zone(self, tag: str, attributes: dict[str, str | None]) -> int:
-        around = self._open[-1].zone
+    def _setting(self, tag: str, attributes: dict[str, str | None]) -> _Setting:
+        (zone, region, hint, fence), number = self._open[-1].setting, self._elements
         if tag == "main" or attributes.get("role") == "main":
-            return max(around, MAIN)
-        if tag in _FURNITURE_TAGS or (attributes and tag not in ("html", "body") and _is_named_furniture(attributes)):
-            return FURNITURE
+            return _Setting(ARTICLE, region) if zone == ARTICLE else _Setting(MAIN, number)
+        is_named, hints = _judge_names(attributes) if attributes and tag not in ("html", "body") else (False, False)
+        if tag == "form" and not fence:
+            self._page_form = number
         if tag == "article":
             # An article within another is a comment on it. Some sites wrap the whole page in one form.
-            furniture = (element.tag for element in self._open if element.zone == FURNITURE)
-            return FURNITURE if self._counts["article"] or next(furniture, "form") != "form" else ARTICLE
-        return FURNITURE if tag == "header" and around == UNMARKED else around
+            fence = number if zone == ARTICLE else 0 if fence == self._page_form else fence
+            zone, region = ARTICLE, number
+        if is_named or tag in _FURNITURE_TAGS or (tag == "header" and zone == UNMARKED and not fence):
+            fence = number
+        return _Setting(zone, region, number if hints else hint, fence)
 
     def end_block(self) -> None:
         if text := " ".join("".join(self._parts).split()):
             element, is_link = self._open[-1], 2 * self._link_chars > len(text)
-            self.blocks.append(Block(text, element.path, element.parent, element.zone, is_link))
+            *place, fence = element.setting
+            self.blocks.append((Block(text, element.path, element.parent, *place, is_link), fence))
         self._parts, self._link_chars = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -101,13 +130,14 @@ class _BlockReader(HTMLParser):
         if tag in _VOID:
             return
         attributes, outer = dict(attrs), self._open[-1]
-        zone, unseen = self._zone(tag, attributes), outer.unseen or tag in _UNSEEN or _is_hidden(attributes)
         self._counts[tag] += 1
         self._elements += 1
+        setting, unseen = self._setting(tag, attributes), outer.unseen or tag in _UNSEEN or _is_hidden(attributes)
         if tag in _BLOCKS:
-            self._open.append(_Element(tag, tag, f"<{outer.block}/{tag}>", self._elements, outer.number, zone, unseen))
+            path = f"<{outer.block}/{tag}>"
+            self._open.append(_Element(tag, tag, path, self._elements, outer.number, setting, unseen))
         else:
-            self._open.append(_Element(tag, *outer[1:-1], unseen or zone < outer.zone))
+            self._open.append(_Element(tag, *outer[1:-1], unseen or setting.fence == self._elements))
 
     def handle_endtag(self, tag: str) -> None:
         while self._counts[tag]:
@@ -130,6 +160,19 @@ class _BlockReader(HTMLParser):
         return self.parse_bogus_comment(start, report)
 
 
+def _wrapper(fenced: list[tuple[Block, int]]) -> int:
+    """The element that passes for furniture but holds most of the page, with its headline or as its only article."""
+    chars = Counter()
+    for block, fence in fenced:
+        chars[fence] += 0 if block.is_link else len(block.text)
+    largest = max(chars, key=chars.get, default=0)
+    if not largest or 2 * chars[largest] <= chars.total():
+        return 0
+    has_headline = {fence for block, fence in fenced if block.path.endswith("/h1>")} & {0, largest} == {largest}
+    marked = {fence for block, fence in fenced if block.zone > UNMARKED}
+    return largest if (has_headline and 0 not in marked) or (largest in marked and not chars[0]) else 0
+
+
 def read_blocks(html: str) -> list[Block]:
     """The blocks in page order, with references decoded and white space collapsed. Any string is accepted."""
     reader = _BlockReader()
@@ -137,4 +180,5 @@ def read_blocks(html: str) -> list[Block]:
     reader.feed(re.sub(r"&#0*([0-9]{1,8})[0-9]*", r"&#\1", html))
     reader.close()
     reader.end_block()
-    return reader.blocks
+    unfenced = 0, _wrapper(reader.blocks)
+    return [block if fence in unfenced else block._replace(zone=FURNITURE) for block, fence in reader.blocks]

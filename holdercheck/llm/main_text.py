@@ -3,15 +3,14 @@
 Pages are parsed where they are read and stored in arrays of bounded size. The token streams of an array's pages are
 concatenated, and a suffix array finds the long substrings that distinct pages of a host share. The pages of all other
 arrays are added to its counts by the hashes of those substrings, so every page meets its whole host. Blocks that
-repeats cover go and the unique runs stay. The markup then settles what repetition cannot: a reader's comment is unique
-but no article, an article that was copied is repeated but no boilerplate, and a lone page repeats nothing.
+repeats cover go and the unique runs stay. The markup is evidence for what repetition cannot tell: a reader's comment is
+unique but no article, an article that was copied is repeated but no boilerplate, and a lone page repeats nothing.
 """
 
 from __future__ import annotations
 
 import json
-from collections import Counter
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -22,9 +21,10 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from holdercheck.llm.articles import article_text
 from holdercheck.llm.batches import byte_sizes, mix, offsets_of, owners_of, run_starts, split_words
 from holdercheck.llm.frames import shuffle_partitions, store, store_in_buckets
-from holdercheck.llm.html_blocks import FURNITURE, UNMARKED, Block, read_blocks
+from holdercheck.llm.html_blocks import Block, read_blocks
 from holdercheck.llm.memory import releasing
 from holdercheck.llm.shared_counts import COUNTS_SQL, answer_counts, buckets_of, counted_elsewhere, packed_counts
 from holdercheck.llm.suffix_array import covered_by_repeats
@@ -32,7 +32,7 @@ from holdercheck.llm.urls import url_host
 from holdercheck.operators.joins import join_summary, union_all
 
 # An array has one row per distinct page: its host, the rows that have it, and one list per field of its blocks.
-_FIELD_TYPES = [pa.string(), pa.string(), pa.int32(), pa.int8(), pa.bool_()]
+_FIELD_TYPES = [pa.string(), pa.string(), pa.int32(), pa.int8(), pa.int32(), pa.int32(), pa.bool_()]
 _LISTS = [("page_ids", pa.int64()), ("urls", pa.string()), *zip(Block._fields, _FIELD_TYPES)]
 _PAGES = pa.schema([("host", pa.int64()), *((name, pa.list_(kind)) for name, kind in _LISTS)])
 _ARRAYS = pa.schema([("pages", pa.binary()), ("digests", pa.list_(pa.binary())), ("chars", pa.int64())])
@@ -132,29 +132,6 @@ def _repetition(
     return [(sums[ends] - sums[firsts] >= enough).tolist() for sums in map(offsets_of, covers)]
 
 
-def _unmarked_article(blocks: Sequence[Block], repeated: Sequence[bool], template: Sequence[bool]) -> Iterable[int]:
-    """The unique blocks, and all within the element that has the most unique text or, failing that, the most text."""
-    prose = [index for index, block in enumerate(blocks) if block.zone == UNMARKED and not block.is_link]
-    unique, chars = [index for index in prose if not repeated[index]], Counter()
-    for index in unique or [index for index in prose if not template[index]]:
-        chars[blocks[index].parent] += len(blocks[index].text)
-    body = max(chars, key=chars.get, default=None)
-    children = [index for index in prose if blocks[index].parent == body]
-    within = range(children[0], children[-1] + 1) if children else ()
-    return sorted({*unique, *(index for index in within if blocks[index].zone == UNMARKED)})
-
-
-def _article_text(blocks: Sequence[Block], repeated: Sequence[bool], template: Sequence[bool]) -> str:
-    zone = max((block.zone for block in blocks), default=FURNITURE)
-    if zone > UNMARKED:
-        article = [index for index, block in enumerate(blocks) if block.zone == zone]
-    else:
-        article = _unmarked_article(blocks, repeated, template)
-    own = [index for index in article if not (template[index] or (repeated[index] and blocks[index].is_link))]
-    is_copied_article = zone > UNMARKED and not own
-    return "\n\n".join(blocks[index].text for index in (article if is_copied_article else own))
-
-
 def _packed(pages: dict[bytes, dict], chars: int) -> pa.RecordBatch:
     """Distinct pages by their digests as one row, compressed so that it is as small in a shuffle as on disk."""
     sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 3), use_threads=False)
@@ -236,7 +213,9 @@ def extract_main_text(pages: DataFrame, repeats: Repeats = Repeats()) -> DataFra
     """``page_id``, ``url``, the ``text`` of the article in ``html``, and ``n_repeated``, the page's repeated blocks.
 
     Blocks are joined by a blank line, and a page with null html or no article has an empty text. Every row is
-    returned. Pages with the same blocks count as one, and those without a host form a host of their own.
+    returned, also a repeated one, and no rows give none. Pages with the same blocks count as one, and those without a
+    host form a host of their own. Of runs with equal weight the first is the article. A page of any length is taken
+    whole, at some tens of bytes of memory per character. Other columns are ignored.
     """
     arrays, chars = _stored_arrays(pages, repeats.pages_per_array)
     n_buckets = max(_SHARES * shuffle_partitions(pages), chars // _ARRAY_CHARS)
@@ -249,7 +228,7 @@ def extract_main_text(pages: DataFrame, repeats: Repeats = Repeats()) -> DataFra
             for page in array.to_pylist():
                 blocks = list(map(Block, *(page[name] for name in Block._fields)))
                 own = slice(own.stop, own.stop + len(blocks))
-                outcome = _article_text(blocks, repeated[own], template[own]), sum(repeated[own])
+                outcome = article_text(blocks, repeated[own], template[own]), sum(repeated[own])
                 texts += [(*place, *outcome) for place in zip(page["page_ids"], page["urls"])]
             yield pa.record_batch(list(zip(*texts)), _TEXTS)
 

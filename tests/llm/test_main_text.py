@@ -1,6 +1,11 @@
 """All pages here are made up, and some are broken on purpose."""
 
+import html
+import re
+from collections import Counter
+
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings, strategies
 
@@ -89,10 +94,68 @@ def test_lone_repeated_and_empty_pages(spark):
     assert extract(spark, pages) == [article, "", "", "", NOTICE, NOTICE]
 
 
+def test_names_of_wrappers_teasers_and_comments_do_not_decide_against_the_story(spark):
+    story, more, aside = prose(60, "story"), prose(20, "more"), prose(25, "aside")
+    both = f"{story}\n\n{more}"
+    cases = {
+        f'<p>{aside}<div class="sidebar-right"><main><article><p>{story}': story,
+        f'<div class="sidebar"><article><p>{story}': story,
+        f'<article class="post comments-open"><p>{story}<p>{more}</article>': both,
+        f'<div class="content sidebar-left"><p>{story}<p>{more}</div><div class="sidebar-right"><p>{aside}': both,
+        f"<form><div><h1>{more}</h1><p>{story}</div><footer>{aside}": f"{more}\n\n{story}",
+        f'<article><p>{story}<section id="related-work"><p>{more}</section></article>': both,
+        f'<article><p>{story}<ul class="related-reading"><li><a>{more}</a></ul></article>': story,
+        f"<div><article>{aside}</article></div><main><p>{story}<p>{more}</main>": both,
+        f'<article><p>{more}</article><div id="discussion"><article>{story}</article></div>': more,
+        f'<article><p>{story}</article><div id="voices"><article>{aside}</article></div>': story,
+        f'<div class="ad">{aside}</div><article></article>': "",
+    }
+    assert extract(spark, [(f"http://{n}.test/", page) for n, page in enumerate(cases)]) == list(cases.values())
+
+
+def test_copies_that_differ_in_a_counter_keep_their_article(spark):
+    story, counters = prose(60, "story"), ["Viewed {} times", "This page was viewed {} times since it first came out"]
+    cases = [(tag, counter.format(n)) for tag, counter in zip(("article", "div"), counters) for n in range(12)]
+    pages = [(f"http://{tag}.test/", f"<{tag}><p>{story}<p>{counter}</{tag}>") for tag, counter in cases]
+    assert extract(spark, pages) == [f"{story}\n\n{counter}" for _, counter in cases]
+
+
+def test_repeats_choose_between_marked_elements(spark):
+    pages = [("http://a.test/", f"<article>{prose(50, 'featured')}</article><main>{prose(30, n)}") for n in range(2)]
+    assert extract(spark, pages) == [prose(30, n) for n in range(2)]
+
+
+def test_repeats_find_the_articles_of_the_sample_pages_without_any_telling_markup(spark, data_dir):
+    def article(page):
+        inside = page.partition("<article>")[2].partition("</article>")[0]
+        return Counter(html.unescape(re.sub("<[^>]*>", " ", inside)).split())
+
+    def bare(page):
+        return re.sub(r'</?a\b[^>]*>| class="\w+"', "", re.sub("(</?)(?:article|nav|footer)>", r"\1div>", page))
+
+    pages = pq.read_table(data_dir / "sf0.1" / "pages.parquet").to_pylist()
+    host = Counter(page["url"].split("/")[2] for page in pages).most_common(1)[0][0]
+    pages = [page for page in pages if page["url"].split("/")[2] == host]
+    wanted, stripped = [article(page["html"]) for page in pages], [(page["url"], bare(page["html"])) for page in pages]
+
+    def exact_share(repeats):
+        found = [Counter(text.split()) for text in extract(spark, stripped, repeats)]
+        assert sum((want & got).total() for want, got in zip(wanted, found)) > 0.999 * sum(map(Counter.total, wanted))
+        return np.mean([want == got for want, got in zip(wanted, found)])
+
+    assert exact_share(Repeats(min_cover=2)) == 0
+    assert exact_share(Repeats()) > 0.9
+
+
+def test_a_very_long_page_is_returned_whole(spark):
+    paragraphs = [prose(2000, n) for n in range(150)]
+    assert extract(spark, [("http://a.test/", "<p>".join(["<div>", *paragraphs]))]) == ["\n\n".join(paragraphs)]
+
+
 def test_the_stored_text_is_never_shuffled_or_broadcast(spark):
     found = extract_main_text(table(spark, "pages", [(1, "http://a.test/", NOTICE)]))
     plan = found._jdf.queryExecution().executedPlan().toString()
-    assert "Exchange" not in plan.partition("FileScan parquet [pages#")[0]
+    assert "Exchange" not in plan.partition("Bucketed: true")[0]
     assert "Broadcast" not in plan
 
 
