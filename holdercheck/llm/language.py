@@ -25,16 +25,17 @@ UNDETERMINED = "und"
 ORDERS = (3, 5)
 MIN_SCORE = 0.2
 
-# Bounds on the model: the labelled rows that it learns from, its languages, and the n-grams of each.
+# Bounds on the model: the labelled rows that it learns from, and its languages.
 SAMPLE_DOCUMENTS = 2_000
 MAX_LANGUAGES = 256
-CAPACITY = 50_000
 
 # Labelled texts quote other languages, so a language only gets an n-gram that it uses at least this often
 # relative to the language that uses it most.
 _MIN_RELATIVE_RATE = 0.25
 
-_SLOT_BITS, _PROBES = 19, 3
+# The filter has at least this many slots for each n-gram of the richest language, so under 2% of hits are false.
+_SLOTS_PER_NGRAM, _FEWEST_SLOTS, _PROBES = 10, 1 << 19, 3
+
 _SPACE = ord(" ")
 _CHUNK_BYTES = 1 << 17
 _BITS_OF_BYTE = (np.arange(256)[:, None] >> np.arange(8)) & 1
@@ -81,8 +82,11 @@ def _ngrams(texts: pa.Array, orders: Sequence[int], letters: np.ndarray) -> Iter
                 yield mix(rolling[counted]), owner[counted]
 
 
-def _probes(hashes: np.ndarray) -> list[np.ndarray]:
-    return [(hashes.view(np.int64) >> probe * _SLOT_BITS) & ((1 << _SLOT_BITS) - 1) for probe in range(_PROBES)]
+def _probes(hashes: np.ndarray, n_slots: int) -> list[np.ndarray]:
+    """Each hash's slots, of which there are a power of two, by double hashing."""
+    first = hashes.view(np.int64)
+    step = first >> 32 | 1
+    return [(first + probe * step) & (n_slots - 1) for probe in range(_PROBES)]
 
 
 def _ngram_counts(sample: DataFrame, orders: Sequence[int]) -> DataFrame:
@@ -105,10 +109,9 @@ def fit_filters(
     labelled: DataFrame,
     label: str = "lang",
     sample_documents: int = SAMPLE_DOCUMENTS,
-    capacity: int = CAPACITY,
     orders: Sequence[int] = ORDERS,
 ) -> LanguageFilters:
-    """Learn the ``capacity`` commonest characteristic n-grams of each language from ``text`` and ``label``.
+    """Learn all characteristic n-grams of each language from ``text`` and ``label``, in a filter sized for them.
 
     About ``sample_documents`` distinct texts per language are used, chosen by their hash. Rows without a
     label or a text teach nothing; with no others the model has no languages.
@@ -119,9 +122,8 @@ def fit_filters(
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"column {label} has more than {MAX_LANGUAGES} languages")
     languages = [size["label"] for size in sizes]
-    slots = np.zeros((-(-len(languages) // 8), 1 << _SLOT_BITS), np.uint8)
     if not languages:
-        return LanguageFilters(languages, slots, orders)
+        return LanguageFilters(languages, np.zeros((0, _FEWEST_SLOTS), np.uint8), orders)
 
     indexed = labelled.select((F.array_position(F.lit(languages), F.col("label")) - 1).alias("language"), "text")
     texts_in_language = F.get(F.lit([size["texts"] for size in sizes]), F.col("language").cast("int"))
@@ -130,21 +132,31 @@ def fit_filters(
     totals = F.broadcast(counts.groupBy("language").agg(F.sum("n").alias("total")))
     rates = counts.join(totals, "language").withColumn("rate", F.col("n") / F.col("total"))
     rates = rates.withColumn("highest", F.max("rate").over(Window.partitionBy("gram")))
-    rank = F.row_number().over(Window.partitionBy("language").orderBy(F.desc("n"), "gram"))
-    ranked = rates.where(F.col("rate") >= _MIN_RELATIVE_RATE * F.col("highest")).withColumn("rank", rank)
-    members = ranked.where(F.col("rank") <= capacity).select("language", "gram").toArrow()
+    members = rates.where(F.col("rate") >= _MIN_RELATIVE_RATE * F.col("highest")).select("language", "gram")
+    return LanguageFilters(languages, _filled_slots(materialize(members), len(languages)), orders)
+
+
+def _filled_slots(members: DataFrame, n_languages: int) -> np.ndarray:
+    """Tasks set the bits of each language's n-grams, so the driver receives the filter and never the n-grams."""
+    most = members.groupBy("language").count().agg(F.max("count")).first()[0] or 0
+    n_slots = max(_FEWEST_SLOTS, 1 << (_SLOTS_PER_NGRAM * most).bit_length())
+
+    def fill(own: pa.Table) -> pa.Table:
+        filled = np.zeros(n_slots, bool)
+        filled[np.concatenate(_probes(own["gram"].to_numpy(), n_slots))] = True
+        return pa.table({"language": own["language"][:1], "bits": [np.packbits(filled).tobytes()]})
 
-    language = members["language"].to_numpy()
-    for probe in _probes(members["gram"].to_numpy()):
-        np.bitwise_or.at(slots, (language // 8, probe), (1 << language % 8).astype(np.uint8))
-    return LanguageFilters(languages, slots, orders)
+    slots = np.zeros((-(-n_languages // 8), n_slots), np.uint8)
+    for language, bits in members.groupBy("language").applyInArrow(fill, "language bigint, bits binary").collect():
+        slots[language // 8] |= np.unpackbits(np.frombuffer(bits, np.uint8)) << language % 8
+    return slots
 
 
 def _hit_shares(texts: pa.Array, slots: np.ndarray, orders: Sequence[int], letters: np.ndarray) -> np.ndarray:
     """For each text and language, the share of the text's n-grams that the language's filter claims."""
     hits, totals = np.zeros((len(texts), len(slots), 8)), np.zeros(len(texts))
     for hashes, owners in _ngrams(texts, orders, letters):
-        probes = _probes(hashes)
+        probes = _probes(hashes, slots.shape[1])
         totals += np.bincount(owners, minlength=len(texts))
         for index, plane in enumerate(slots):
             masks = np.bitwise_and.reduce([plane[probe] for probe in probes])
@@ -161,7 +173,8 @@ def identify_language(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
     """Add ``lang_pred`` and ``score``, the estimated share of the text's n-grams that this language really has.
 
     A tie goes to the commoner language. A text that is null or has no letter is ``und`` with score 0, as is
-    every text if the model has no languages. Only ``text`` is read, and nothing is shuffled.
+    every text if the model has no languages. A text of any length is scored whole, a part at a time. Only ``text``
+    is read, so repeated rows get the same result, and nothing is shuffled.
     """
     if not filters.languages:
         return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})

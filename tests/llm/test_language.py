@@ -1,5 +1,7 @@
 import random
+import re
 import string
+from collections import Counter
 from dataclasses import replace
 
 import numpy as np
@@ -53,3 +55,27 @@ def test_an_overfull_filter_does_not_win_by_false_positives(spark, filters):
 def test_without_labels_nothing_is_identified_and_texts_with_letters_stay(spark):
     docs = documents(spark, ["words", "1"], lang=[None, None])
     assert rows(keep_known_languages(docs, fit_filters(docs)), "doc_id", "lang_pred") == [(0, "und")]
+
+
+def ngrams(text):
+    spaced = f" {' '.join(re.findall('[a-z]+', text.lower()))} "
+    return Counter(spaced[at : at + order] for order in language.ORDERS for at in range(len(spaced) - order + 1))
+
+
+def test_scores_follow_exact_sets_of_ngrams_however_many_a_language_has(spark):
+    taught = {"rich": prose(60_000, 0, letters=string.ascii_lowercase), "poor": prose(3000, 0, letters="abcdef")}
+    rates = {label: ngrams(text) for label, text in taught.items()}
+    totals = {label: counts.total() for label, counts in rates.items()}
+    filters = fit_filters(documents(spark, list(taught.values()), lang=list(taught)))
+    assert len(rates["rich"]) > 300_000 and filters.false_positive_rates().max() < 0.02
+
+    def exact_score(text, label):
+        def is_known(gram):
+            return 4 * rates[label][gram] / totals[label] >= max(rates[any_][gram] / totals[any_] for any_ in rates) > 0
+
+        return sum(count for gram, count in ngrams(text).items() if is_known(gram)) / ngrams(text).total()
+
+    texts = [taught["rich"][-3000:], prose(400, 1, letters=string.ascii_letters), prose(400, 1, letters="abcdef,")]
+    for number, label, score in rows(identify_language(documents(spark, texts), filters).drop("text")):
+        best = max(taught, key=lambda candidate: exact_score(texts[number], candidate))
+        assert (label, score) == (best, pytest.approx(exact_score(texts[number], best), abs=0.01))
