@@ -1,15 +1,17 @@
 """Find passages of benchmark items in a corpus with an Aho-Corasick automaton, in one scan and no shuffle.
 
-The automaton reads one symbol per normalised word, which makes it a sixth the size of one over characters.
-Words share symbols, so each match is confirmed against the exact words before it counts.
+The automaton reads one symbol per normalised word. It holds each item cut into pieces of half a window, one of which
+lies within any window, so it has a state per word of the benchmark and not per word of every window. Words share
+symbols, so the windows around each match are confirmed against the exact words before they count.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import chain, islice, pairwise
+from typing import NamedTuple
 
 import ahocorasick
 import numpy as np
@@ -18,15 +20,17 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdercheck.llm.batches import Words, split_words, text_udf
+from holdercheck.llm.batches import Words, mix, owners_of, split_words, text_udf
 from holdercheck.llm.frames import document_key, let, named, store, with_fields, with_findings
 from holdercheck.operators.joins import union_all
 
 WINDOW_WORDS = 13
 MIN_HIT_PERCENT = 5
 
-# The benchmark words that one automaton holds, at about a kilobyte each in every Python worker.
-AUTOMATON_WORDS = 250_000
+# The benchmark words that may be broadcast as one automaton, at about 70 bytes each in every Python worker.
+AUTOMATON_WORDS = 4_000_000
+
+_MATCHES_AT_A_TIME = 20_000
 
 # A word is a run of ASCII letters, digits and characters beyond ASCII.
 _WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -51,50 +55,115 @@ def _symbols(word_ids: np.ndarray) -> str:
     return np.where(word_ids < 0, 0, word_ids % 63 + 1).astype(np.uint8).tobytes().decode("ascii")
 
 
-def _compile(items: pa.Table, window: int) -> tuple[pa.Array, ahocorasick.Automaton, dict[bytes, list[str]]]:
-    """The items' vocabulary, the automaton of their windows, and the items that hold each window."""
+def _columns(word_ids: np.ndarray, starts: np.ndarray, lengths: np.ndarray, window: int) -> Iterator[np.ndarray]:
+    """The first words of some passages, their second words and so on, with -2 beyond the end of a short one."""
+    return (np.where(step < lengths, word_ids.take(starts + step, mode="clip"), -2) for step in range(window))
+
+
+def _hashes(word_ids: np.ndarray, starts: np.ndarray, lengths: np.ndarray, window: int) -> np.ndarray:
+    hashes = np.zeros(len(starts), np.uint64)
+    for column in _columns(word_ids, starts, lengths, window):
+        hashes = mix(hashes + (column + 3).astype(np.uint64))
+    return hashes
+
+
+class _Benchmark(NamedTuple):
+    """The automaton, the items' ``words``, and their windows: the ``starts`` in the order of their ``hashes``."""
+
+    automaton: ahocorasick.Automaton
+    words: Words
+    item_ids: pa.Array
+    hashes: np.ndarray
+    starts: np.ndarray
+    window: int
+
+    def confirmed(self, word_ids: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Three rows for those passages that are windows: their starts, their ends and their place in ``hashes``."""
+        places = np.searchsorted(self.hashes[:-1], _hashes(word_ids, starts, lengths, self.window))
+        theirs = self.starts[places]
+        items = np.searchsorted(self.words.offsets, theirs, side="right")
+        equal = lengths == np.minimum(self.words.offsets[items] - theirs, self.window)
+        for column, expected in zip(
+            _columns(word_ids, starts, lengths, self.window), _columns(self.words.codes, theirs, lengths, self.window)
+        ):
+            equal &= column == expected
+        return np.stack([starts, starts + lengths, places])[:, equal]
+
+    def holders(self, places: np.ndarray) -> list[str]:
+        """The sorted ids of the items that have any of the windows at these places."""
+        places = np.unique(places)
+        ends = np.searchsorted(self.hashes, self.hashes[places], side="right")
+        starts = np.concatenate([self.starts[first:end] for first, end in zip(places, ends)])
+        items = np.unique(np.searchsorted(self.words.offsets, starts, side="right") - 1)
+        return sorted(set(self.item_ids.take(items).to_pylist()))
+
+
+def _piece_words(window: int) -> int:
+    return (window + 1) // 2
+
+
+def _compile(items: pa.Table, window: int) -> _Benchmark:
     words = _normalised_words(items["text"].combine_chunks())
-    symbols, holders = _symbols(words.codes), defaultdict(list)
-    automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
-    for item, first, end in zip(items["item_id"].to_pylist(), words.offsets, words.offsets[1:]):
-        length = min(window, end - first)
-        for start in range(first, end - length + 1):
+    symbols, automaton = _symbols(words.codes), ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
+    for first, end in pairwise(words.offsets.tolist()):
+        length = _piece_words(window) if end - first >= window else end - first
+        for start in range(first, end - length + 1, length):
             automaton.add_word(symbols[start : start + length])
-            holders[words.codes[start : start + length].tobytes()].append(item)
     automaton.make_automaton()
-    return words.vocabulary, automaton, dict(holders)
+
+    owners = owners_of(words.offsets)
+    lengths = np.minimum(np.diff(words.offsets), window)[owners]
+    starts = np.flatnonzero(np.arange(len(owners)) + lengths <= words.offsets[1:][owners])
+    hashes = _hashes(words.codes, starts, lengths[starts], window)
+    order = np.argsort(hashes)
+    return _Benchmark(automaton, words, items["item_id"].combine_chunks(), hashes[order], starts[order], window)
+
+
+def _windows(words: Words, benchmark: _Benchmark) -> np.ndarray:
+    """The result of ``confirmed`` for all windows in some texts, by their start."""
+    word_ids = pc.index_in(words.vocabulary, benchmark.words.vocabulary).fill_null(-1).to_numpy()[words.codes]
+    matches = benchmark.automaton.iter(_symbols(word_ids)) if len(benchmark.hashes) else iter(())
+    window, piece, found = benchmark.window, _piece_words(benchmark.window), [np.zeros((3, 0), np.int64)]
+    while len(some := np.fromiter(chain.from_iterable(islice(matches, _MATCHES_AT_A_TIME)), np.int64)):
+        lengths = some[1::2]
+        starts = some[::2] + 1 - lengths
+        around = np.unique(starts[lengths == piece, None] - np.arange(window - piece + 1))
+        starts, lengths = np.concatenate([starts, around]), np.concatenate([lengths, np.full(len(around), window)])
+        in_one_text = starts + lengths <= words.offsets[np.searchsorted(words.offsets, starts, side="right")]
+        found.append(benchmark.confirmed(word_ids, starts[in_one_text], lengths[in_one_text]))
+    found = np.hstack(found)
+    return found[:, np.argsort(found[0])]
 
 
 def _spans(text: str, windows: Iterable[tuple[int, int]]) -> list[tuple[int, int, int, int]]:
-    """Merge ranges of words, and add where each lies in the original text."""
+    """Merge ranges of words that are ordered by their start, and add where each lies in the original text."""
     merged = []
-    for first, end in sorted(windows):
+    for first, end in windows:
         if merged and first <= merged[-1][1]:
             merged[-1][1] = max(merged[-1][1], end)
         else:
             merged.append([first, end])
-    places = [word.span() for word in re.finditer(_WORD, text)]
+    edges = {number for first, end in merged for number in (first, end - 1)}
+    places = {number: word.span() for number, word in enumerate(re.finditer(_WORD, text)) if number in edges}
     return [(first, end, places[first][0], places[end - 1][1]) for first, end in merged]
 
 
 def _scan(items: DataFrame, window: int) -> Column:
     """What the automaton of these items, which the caller has found few enough, finds in ``text``."""
-    shared = items.sparkSession.sparkContext.broadcast(_compile(items.toArrow(), window))
+    compiled = _compile(items.toArrow(), window)
+    # A broadcast names its classes, which executors need not have, so it holds plain tuples.
+    shared = items.sparkSession.sparkContext.broadcast((compiled.automaton, tuple(compiled.words), *compiled[2:]))
 
     def scan(texts: pa.Array) -> pa.Array:
-        vocabulary, automaton, holders = shared.value
-        words = _normalised_words(texts)
-        word_ids = pc.index_in(words.vocabulary, vocabulary).fill_null(-1).to_numpy()[words.codes]
-        symbols, bounds, results = _symbols(word_ids), words.offsets.tolist(), []
-        for text, first, end in zip(texts, bounds, bounds[1:]):
-            windows, found = [], set()
-            for last, length in automaton.iter(symbols[first:end]) if holders else ():
-                exact = word_ids[first + last + 1 - length : first + last + 1].tobytes()
-                if exact in holders:
-                    windows.append((last + 1 - length, last + 1))
-                    found.add(exact)
-            spans = _spans(text.as_py(), windows) if windows else []
-            results.append((end - first, spans, sorted({item for exact in found for item in holders[exact]})))
+        automaton, item_words, *rest = shared.value
+        benchmark, words = _Benchmark(automaton, Words(*item_words), *rest), _normalised_words(texts)
+        windows = _windows(words, benchmark)
+        results = [(n_words, [], []) for n_words in np.diff(words.offsets).tolist()]
+        firsts = np.searchsorted(windows[0], words.offsets)
+        for text in np.flatnonzero(np.diff(firsts)).tolist():
+            own = windows[:, firsts[text] : firsts[text + 1]]
+            spans = _spans(texts[text].as_py(), zip(*(own[:2] - words.offsets[text]).tolist()))
+            results[text] = results[text][0], spans, benchmark.holders(own[2])
         return pa.array(results, _SCAN)
 
     return text_udf(scan, _SCAN_SQL)("text")
@@ -157,7 +226,8 @@ def find_contamination(
     contaminated if it has hits and they are at least ``min_hit_percent`` of its words.
 
     Null and empty texts have no words, on either side. Items that share an id are one item, and a null id is
-    listed as empty. A benchmark beyond ``automaton_words`` gives the same result with one scan per block.
+    listed as empty. A text of any length is scanned whole, repeated rows get the same result, and an empty benchmark
+    hits nothing. A benchmark beyond ``automaton_words`` gives the same result with one scan per block.
     """
     first, *others = _item_blocks(benchmark, columns, automaton_words)
     scanned = with_fields(docs, _scan(first, window))

@@ -1,3 +1,8 @@
+import random
+import re
+
+import pytest
+
 from holdercheck.llm.decontamination import find_contamination
 from tests.llm.corpora import documents, prose, table, words
 from tests.support import rows
@@ -34,3 +39,40 @@ def test_a_benchmark_in_blocks_gives_the_same_result(spark):
     assert whole == in_blocks
     counts = [(doc_id, len(spans), len(items), n_hit) for doc_id, _, _, spans, items, n_hit, _ in whole]
     assert counts == [(None, 1, 1, 2), *[(1, 2, 6, 21)] * 2, (2, 0, 0, 0)]
+
+
+@pytest.mark.parametrize("window", [1, 4, 13])
+def test_hits_equal_those_of_trying_every_window_everywhere(spark, window):
+    rng = random.Random(window)
+    items = [rng.choices(words(4 if n % 2 else 200, 0), k=rng.randint(3, 40)) for n in range(60)]
+
+    def excerpt():
+        item = rng.choice(items)
+        return " ".join(item[rng.randrange(len(item)) // 2 :][: rng.randint(1, 20)])
+
+    def plain_hits(text):
+        own, hit, found = re.findall("[a-z]+", text), set(), set()
+        for number, item in enumerate(items):
+            length = min(window, len(item))
+            windows = {tuple(item[at : at + length]) for at in range(len(item) - length + 1)}
+            for at in range(len(own)):
+                if tuple(own[at : at + length]) in windows:
+                    hit.update(range(at, at + length))
+                    found.add(str(number))
+        return len(own), len(hit), sorted(found)
+
+    halves = [" ".join(half) for item in items for half in (item[:9], item[9:])]
+    texts = [*(", ".join(excerpt() for _ in range(n % 5)) for n in range(150)), *halves]
+    benchmark = table(spark, "benchmark", list(enumerate(map(" ".join, items))))
+    found = find_contamination(documents(spark, texts).coalesce(1), benchmark, window=window)
+    expected = [(number, *plain_hits(text)) for number, text in enumerate(texts)]
+    assert rows(found, "doc_id", "n_words", "n_hit", "items") == expected
+
+
+def test_two_million_benchmark_words_take_one_automaton_and_one_scan_of_a_very_long_text(spark):
+    item = "array_join(transform(sequence(1, 100), place -> hex(pmod(xxhash64(id, place), 50000))), ' ')"
+    benchmark = spark.range(20_000).selectExpr("id AS item_id", f"{item} AS text")
+    quote = " ".join(benchmark.where("item_id = 19999").first().text.split()[50:64])
+    found = find_contamination(documents(spark, ["lorem ipsum " * 500_000 + quote]), benchmark)
+    assert found._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 1
+    assert rows(found, "n_words", "n_hit", "items") == [(1_000_014, 14, ["19999"])]
