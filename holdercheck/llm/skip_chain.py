@@ -7,6 +7,8 @@ whatever its case or script. Line breaks and bare punctuation hold nothing to ma
 
 *Plain* words, those without a capital or a digit, recur so often that a chain of them would talk itself into being a
 name. They have no skip edges. Instead they take the label of a similar word that was tagged, and give nothing back.
+No edge joins them to the other words either, so they are labelled a window at a time, and only those others need one
+graph for a whole text.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -31,6 +34,7 @@ _LEARNING_RATE, _DECAY = 0.6, 0.004
 
 # Whole texts of about this size in all share a graph, whose messages take some hundred bytes per word.
 _GRAPH_BYTES = 500_000
+_PLAIN_WINDOW = 100_000
 
 # Tokens end at white space and after ``=`` and ``:``. A line break is a token.
 _TOKEN = r"\n|[^\x20\x09-\x0D=:]++[=:]?|[=:]"
@@ -68,19 +72,29 @@ _FEATURES = [
 # Edges join neighbours, neighbours with punctuation between them, and similar tokens.
 _EDGE_KINDS = 3
 
+# No message gets further than this along a chain, so windows with such margins give the labels of the whole.
+_MARGIN = 2 * _EDGE_KINDS * SWEEPS
+
+
+class _Described(NamedTuple):
+    """The tokens of a chunk, and for each distinct one its description and a number that similar ones share."""
+
+    words: Words
+    columns: np.ndarray
+    likeness: np.ndarray
+    sizes: list[int]
+
 
 class _Graph(NamedTuple):
     """The variables of a chunk: their token and text, their active features, and the edges of each kind.
 
-    Similar tokens of a text share their ``kin``. ``unknown`` words have no features of their own.
+    ``unknown`` words have no features of their own.
     """
 
     tokens: np.ndarray
     texts: np.ndarray
     features: np.ndarray
     edges: list[tuple[np.ndarray, np.ndarray]]
-    kin: np.ndarray
-    plain: np.ndarray
     unknown: np.ndarray
 
 
@@ -108,13 +122,14 @@ def _column_sizes(known_words: Sequence[str]) -> list[int]:
     return [len(known_words) + 1, _CASELESS + 1, len(_ENDINGS) + 1]
 
 
-def _describe(vocabulary: pa.Array, known_words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Each distinct token's description, and a number that similar ones share. The last is for beyond the text."""
-    cores = pc.utf8_trim(vocabulary, _PUNCTUATION)
-    columns = np.zeros((3, len(cores) + 1), np.int64)
+def _describe(texts: pa.Array, known_words: Sequence[str]) -> _Described:
+    """The last description is for what lies beyond a text."""
+    words = _tokens(texts)
+    cores = pc.utf8_trim(words.vocabulary, _PUNCTUATION)
+    columns = np.zeros((3, len(cores) + 1), np.int32)
     known = pc.index_in(pc.utf8_lower(cores), pa.array(known_words, pa.string()))
     columns[_WORD, :-1] = known.fill_null(-1).to_numpy() + 1
-    columns[_ENDING, :-1] = _first_fit([pc.ends_with(vocabulary, ending) for ending in _ENDINGS])
+    columns[_ENDING, :-1] = _first_fit([pc.ends_with(words.vocabulary, ending) for ending in _ENDINGS])
 
     classes = _first_fit([pc.match_substring_regex(cores, sign) for sign in (r"[\p{Lu}0-9]", r"\p{Lo}", "[^¶]")])
     columns[_SHAPE, :-1] = np.array([0, 0, _CASELESS, _LOWER_CASE])[classes]
@@ -122,13 +137,17 @@ def _describe(vocabulary: pa.Array, known_words: Sequence[str]) -> tuple[np.ndar
     to_fit = cores.take(shaped)
     columns[_SHAPE, shaped] = _first_fit([pc.match_substring_regex(to_fit, f"^(?:{shape})$") for shape in _SHAPES])
     folded = pc.replace_substring_regex(pc.utf8_normalize(pc.utf8_lower(cores), "NFD"), r"\p{Mn}", "")
-    return columns, folded.dictionary_encode().indices.to_numpy()
+    return _Described(words, columns, folded.dictionary_encode().indices.to_numpy(), _column_sizes(known_words))
 
 
 def _graph(texts: pa.Array, known_words: Sequence[str]) -> _Graph:
-    words = _tokens(texts)
-    columns, likeness = _describe(words.vocabulary, known_words)
-    at = np.flatnonzero(columns[_SHAPE][words.codes])
+    described = _describe(texts, known_words)
+    return _subgraph(described, np.flatnonzero(described.columns[_SHAPE][described.words.codes]))
+
+
+def _subgraph(described: _Described, at: np.ndarray) -> _Graph:
+    """The variables of the tokens ``at`` these places, and the edges among them."""
+    words, columns, likeness, sizes = described
     text = np.searchsorted(words.offsets, at, side="right") - 1
     first, end = words.offsets[text], words.offsets[text + 1]
 
@@ -136,21 +155,21 @@ def _graph(texts: pa.Array, known_words: Sequence[str]) -> _Graph:
         within = (first <= at + distance) & (at + distance < end)
         return columns[column][np.where(within, words.codes[np.where(within, at + distance, at)], -1)]
 
-    features, used, sizes = [], 0, _column_sizes(known_words)
-    for parts in _FEATURES:
+    features, used = np.empty((len(_FEATURES), len(at)), np.int32), 0
+    for active, parts in zip(features, _FEATURES):
         shape = [sizes[column] for column, _ in parts]
-        features.append(used + np.ravel_multi_index([value(*part) for part in parts], shape))
+        active[:] = used + np.ravel_multi_index([value(*part) for part in parts], shape)
         used += np.prod(shape)
 
     kin, plain = text * len(likeness) + likeness[words.codes[at]], value(_SHAPE, 0) >= _LOWER_CASE
     # Similar neighbours get only their skip edge. Two edges would form a loop in which messages reinforce themselves.
     # Plain words are joined only to each other, or a name would run on into the prose after it.
-    adjacent = np.flatnonzero((np.diff(at) == 1) & (np.diff(text) == 0) & (np.diff(kin) != 0) & (plain[1:] == plain[:-1]))
+    adjacent = np.flatnonzero((np.diff(at) == 1) & (np.diff(text) == 0) & (np.diff(kin) != 0) & ~np.diff(plain))
     apart = value(_ENDING, 0)[adjacent] > 0
     order = np.flatnonzero(~plain)[np.argsort(kin[~plain], kind="stable")]
     skips = np.flatnonzero(np.diff(kin[order]) == 0)
     edges = [(adjacent[kind], adjacent[kind] + 1) for kind in (~apart, apart)] + [(order[skips], order[skips + 1])]
-    return _Graph(at - first, text, np.array(features), edges, kin, plain, value(_WORD, 0) == 0)
+    return _Graph(at - first, text, features, edges, value(_WORD, 0) == 0)
 
 
 def _softmax(scores: np.ndarray) -> np.ndarray:
@@ -180,39 +199,54 @@ def _propagate(graph: _Graph, tagger: Tagger) -> tuple[np.ndarray, list[list[np.
     return beliefs, messages
 
 
-def _labels(graph: _Graph, tagger: Tagger) -> np.ndarray:
-    """The likeliest labels. Those that skip edges pass on also go to plain repeats, unless these are everyday words."""
-    labels, skip = _propagate(graph, tagger)[0].argmax(axis=0), tagger.potentials[-1]
-    is_passed_on = np.diagonal(_softmax(skip.T)) > 0.5
+def _labels(described: _Described, tagger: Tagger) -> np.ndarray:
+    """Each token's likeliest label. Those that skip edges pass on also go to plain repeats, except everyday words."""
+    words, shapes = described.words, described.columns[_SHAPE].astype(np.int8)[described.words.codes]
+    marked, plain = np.flatnonzero((shapes > 0) & (shapes < _LOWER_CASE)), np.flatnonzero(shapes >= _LOWER_CASE)
+    labels = np.zeros(len(shapes), np.int16)
+    labels[marked] = _propagate(_subgraph(described, marked), tagger)[0].argmax(axis=0)
+    windows = [slice(start, start + _PLAIN_WINDOW) for start in range(0, len(plain), _PLAIN_WINDOW)]
+    for window in windows:
+        first = max(window.start - _MARGIN, 0)
+        beliefs, _ = _propagate(_subgraph(described, plain[first : window.stop + _MARGIN]), tagger)
+        labels[plain[window]] = beliefs[:, window.start - first : window.stop - first].argmax(axis=0)
+
+    def kin(at: np.ndarray) -> np.ndarray:
+        texts = np.searchsorted(words.offsets, at, side="right")
+        return texts * len(described.likeness) + described.likeness[words.codes[at]]
+
+    is_passed_on = np.diagonal(_softmax(tagger.potentials[-1].T)) > 0.5
     tagged = np.flatnonzero((labels > 0) & is_passed_on[labels])
-    kins, firsts = np.unique(graph.kin[tagged], return_index=True)
-    repeats = np.flatnonzero(graph.plain & (labels == 0) & np.isin(graph.kin, kins))
-    offered = labels[tagged[firsts]][np.searchsorted(kins, graph.kin[repeats])]
-    own_word = graph.features[_FEATURES.index([(_WORD, 0), (_SHAPE, 0)]), repeats]
-    fits = graph.unknown[repeats] | (tagger.weights[offered, own_word] >= tagger.weights[0, own_word])
-    labels[repeats[fits]] = offered[fits]
+    kins, firsts = np.unique(kin(tagged), return_index=True)
+    for window in windows:
+        repeats = plain[window][np.isin(kin(plain[window]), kins)]
+        graph, offered = _subgraph(described, repeats), labels[tagged[firsts]][np.searchsorted(kins, kin(repeats))]
+        own_word = graph.features[_FEATURES.index([(_WORD, 0), (_SHAPE, 0)])]
+        fits = graph.unknown | (tagger.weights[offered, own_word] >= tagger.weights[0, own_word])
+        labels[repeats[fits]] = offered[fits]
     return labels
 
 
+def _place(token: re.Match) -> tuple[int, int]:
+    """Where a token lies, without the punctuation around it."""
+    start = token.end() - len(token[0].lstrip(_PUNCTUATION))
+    return start, start + len(token[0].strip(_PUNCTUATION))
+
+
 def _token_places(text: str) -> list[tuple[int, int]]:
-    """Where each token lies, without the punctuation around it."""
-    places = []
-    for token in re.finditer(_TOKEN, text):
-        start = token.end() - len(token[0].lstrip(_PUNCTUATION))
-        places.append((start, start + len(token[0].strip(_PUNCTUATION))))
-    return places
+    return [_place(token) for token in re.finditer(_TOKEN, text)]
 
 
 def _tag_chunk(texts: pa.Array, tagger: Tagger) -> dict[int, list[Span]]:
-    graph = _graph(texts, tagger.words)
-    labels = _labels(graph, tagger)
-    spans, previous = {}, None
-    for variable in np.flatnonzero(labels):
-        text, token, kind = int(graph.texts[variable]), graph.tokens[variable], tagger.kinds[labels[variable] - 1]
+    described = _describe(texts, tagger.words)
+    labels, offsets = _labels(described, tagger), described.words.offsets
+    tagged, spans, previous = np.flatnonzero(labels), {}, None
+    for token, text in zip(tagged.tolist(), (np.searchsorted(offsets, tagged, side="right") - 1).tolist()):
         if text not in spans:
             content = texts[text].as_py()
-            spans[text], places = [], _token_places(content)
-        start, end = places[token]
+            spans[text], tokens, passed = [], re.finditer(_TOKEN, content), offsets[text]
+        (start, end), passed = _place(next(islice(tokens, token - passed, None))), token + 1
+        kind = tagger.kinds[labels[token] - 1]
         spans[text].append((kind, spans[text].pop()[1] if previous == (text, token - 1, kind) else start, end))
         ends_sentence = end - start > 2 and content[end : end + 1] in ".!?"
         previous = None if ends_sentence else (text, token, kind)

@@ -1,6 +1,7 @@
 """Every name, address, number and secret here is made up for the tests."""
 
 import re
+import tracemalloc
 from dataclasses import replace
 from itertools import product
 
@@ -15,6 +16,30 @@ from holdercheck.llm.personal_data import PATTERNS, default_tagger, find_persona
 from tests.llm.corpora import ODD_TEXTS, documents, prose
 from tests.support import rows
 
+# Ordinary sentences that share no generator with the training examples, with their mentions in brackets.
+ANNOTATED = """
+    The invoice was approved by Mr. [Haldane] on Tuesday, and [Haldane] will sign it next week.
+    Dear [Margaret Oyelaran], thank you for your letter about the Riverside project.
+    Please contact [Priya Raman] or [Wei Zhang] if the build fails again.
+    Our new office is at [14 Marlow Road], just behind the Central Library.
+    [Sarah Lindqvist] was born on [3 April 1987] and grew up in Malmö.
+    Set api_key = [9f8e7d6c5b4a39281706f5e4d3c2b1a0] before you start the server.
+    The committee met on 12 March 2019 and published its findings in London.
+    According to [Tanaka], the results were weaker than the Ministry had hoped.
+    I spoke to Dr. [Amara Nwosu] yesterday; she thinks the Pfizer trial will end in June.
+    Send the parcel to [221 Baker Street] and ask for Mrs. [Hudson].
+    The primary key is the customer number, and the foreign key points to Orders.
+    Version 3 of the General Public License was released on 29 June 2007.
+    Hi, my name is [Tobias] and I have been using Linux since 2004.
+    [Peter Novak] and [Ingrid Solheim] wrote the first draft of the report.
+    Log in as admin with password: [Tr0ub4dor&3] and change it at once.
+    The Great Barrier Reef stretches for 2300 kilometres along Queensland.
+    Patient: [Luis Ferreira], date of birth: [1954-11-02], admitted with chest pain.
+    Thanks again for the review, [Kwame], I will push the fix tonight.
+    She moved to [Rue Lepic 54] after leaving the Sorbonne.
+    The keynote by Prof. [Eleanor Whitcombe] starts at 9 in Hall B.
+"""
+
 
 def mask(spark, texts):
     found = find_personal_data(documents(spark, texts).withColumn("spans", F.lit("clash")))
@@ -74,6 +99,36 @@ def test_held_out_mentions_are_found_and_skip_edges_find_more_of_them():
     assert len(found_by(plain_chain) & truth) < 0.8 * len(truth)
 
 
+def test_precision_and_recall_on_sentences_annotated_by_hand():
+    truth, texts = set(), []
+    for number, line in enumerate(ANNOTATED.strip().splitlines()):
+        texts.append(re.sub(r"[][]", "", line.strip()))
+        marks = enumerate(re.finditer(r"\[.*?\]", line.strip()))
+        truth |= {(number, mark.start() - 2 * before, mark.end() - 2 * before - 2) for before, mark in marks}
+    tagged = skip_chain.tag(pa.array(texts), default_tagger())
+    found = {(number, start, end) for number, spans in tagged.items() for _, start, end in spans}
+    assert len(found & truth) >= 0.85 * len(found)
+    assert len(found & truth) >= 0.75 * len(truth)
+
+
+def test_labels_do_not_depend_on_the_windows_of_plain_words(monkeypatch):
+    texts = pa.array([text for text, _ in made_up_examples(200, seed=2)])
+    whole = skip_chain.tag(texts, default_tagger())
+    monkeypatch.setattr(skip_chain, "_PLAIN_WINDOW", 37)
+    assert skip_chain.tag(texts, default_tagger()) == whole
+
+
+def test_a_cue_reaches_across_sixteen_megabytes_in_bounded_memory():
+    filler = " ".join(f"{prose(11, n).capitalize()}." for n in range(2300))
+    text, tagger = f"We met Dr. Okonkwo today. {' '.join([filler] * 100)} Okonkwo left.", default_tagger()
+    tracemalloc.start()
+    spans = skip_chain.tag(pa.array([text]), tagger)[0]
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert len(text) > 16_000_000 and peak < 200_000_000
+    assert spans[-1] == ("name", len(text) - 13, len(text) - 6)
+
+
 def test_message_passing_agrees_with_enumerating_all_labellings():
     tagger = default_tagger()
     graph = skip_chain._graph(pa.array(["dear Zed Quill, Zed and Quill"]), tagger.words)
