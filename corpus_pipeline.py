@@ -19,30 +19,50 @@ from holdercheck.llm.queries import piece_checksums, read
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are in none of the languages that the corpus is labelled with."""
+    """Drop the documents that are in none of the languages that the corpus is labelled with.
+
+    Null, empty and letterless texts go. Long texts are scored whole, repeated rows share their fate, and a tie between
+    languages keeps the document. If no row has a label, every text with a letter stays.
+    """
     filters = fit_filters(docs)
     return keeping_columns(docs, lambda rows: keep_known_languages(rows, filters))
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that an earlier document has, and the documents of which nothing is left."""
+    """Remove the lines that an earlier document has, and the documents of which nothing is left.
+
+    Null and blank texts go. Every line of a long text is looked at. Of equal texts the smallest id stays, and so do
+    rows that repeat this id.
+    """
     cleaned = keeping_columns(docs, drop_repeated_lines).where(F.col("text").rlike(r"\S"))
     return cleaned.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
+    """Keep the first document of each group of near duplicates.
+
+    Null and empty texts are like no other and stay, as do rows without an id. Long texts are compared whole. Ties go
+    to the smallest id, whose repeated rows all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote too much of the snapshot's benchmark."""
+    """Drop the documents that quote too much of the snapshot's benchmark.
+
+    Null and empty texts stay, and so does everything if the benchmark is empty. Long texts are scanned whole, and
+    repeated rows share their fate. A text that is exactly at the limit goes.
+    """
     benchmark = read(spark, sf_dir, "benchmark")
     return keeping_columns(docs, lambda rows: find_contamination(rows, benchmark).where("NOT contaminated"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the documents' token ids into the pieces of training sequences."""
+    """Cut the documents' token ids into the pieces of training sequences.
+
+    A null or empty text is its end mark alone, and a long one is cut into as many pieces as it needs. Every repeated
+    row is packed.
+    """
     return piece_checksums(docs)
 
 

@@ -1,7 +1,8 @@
 """Operators that turn a crawl into training data for language models.
 
 A corpus is a DataFrame with an integer ``doc_id`` and a ``text``. Unless an operator says otherwise, it
-returns every row that it is given, with all its columns, and replaces those named like its results.
+returns every row that it is given, with all its columns, and replaces those named like its results. No rows
+give no rows, and no text is ever cut: one of any length is one row, so the longest must fit in a task's memory.
 """
 
 import sys

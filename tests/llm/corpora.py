@@ -1,10 +1,12 @@
 """Builders for small corpora. All texts in these tests are made up."""
 
 import math
+import os
 import random
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 SCHEMAS = {
     "documents": pa.schema(
@@ -27,6 +29,10 @@ ODD_TEXTS = [
 ]
 
 
+def tokenizer_dir():
+    return os.environ.get("TOKENIZER_DIR") or pytest.skip("set TOKENIZER_DIR to the folder with the tokenizers")
+
+
 def words(count, seed, letters="abcdefghiklmnoprstu"):
     """Nonsense words, the same for the same seed."""
     rng = random.Random(seed)

@@ -12,12 +12,12 @@ from tokenizers import Tokenizer
 from holdercheck.llm.packing import Packing, assemble_sequences, cheapest_cuts, pack_documents
 from holdercheck.llm.queries import TOKENIZER_FILE
 from holdercheck.llm.tokens import encode_by_word, word_encoder
-from tests.llm.corpora import ODD_TEXTS, documents, prose
+from tests.llm.corpora import ODD_TEXTS, documents, prose, tokenizer_dir
 from tests.support import rows
 
 
 def tokenizer_file(name=TOKENIZER_FILE):
-    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+    return os.path.join(tokenizer_dir(), name)
 
 
 @pytest.fixture(scope="module")

@@ -2,12 +2,17 @@ import pytest
 
 import corpus_pipeline
 from holdercheck.llm.frames import store
-from tests.llm.corpora import prose, write_snapshot
+from tests.llm.corpora import prose, table, tokenizer_dir, write_snapshot
 from tests.support import rows
 
 FOOTER, QUESTION = "thanks for reading this page", prose(20, "question")
 
 
+@pytest.fixture(autouse=True)
+def needs_tokenizer():
+    tokenizer_dir()
+
+
 @pytest.fixture
 def snapshot(tmp_path):
     texts = [
@@ -44,5 +49,23 @@ def test_each_stage_removes_its_own_and_keeps_the_columns(spark, snapshot):
     assert rows(pack(spark, docs, snapshot).where("start = 0"), "doc_id") == [(0,), (0,), (1,), (7,)]
 
 
+@pytest.mark.parametrize(
+    ("stage", "kept"),
+    [
+        ("language_id", [3, 3, 4, 5]),
+        ("line_dedup", [3, 3, 5]),
+        ("near_duplicates", [1, 2, 3, 3, 5]),
+        ("decontamination", [1, 2, 3, 3, 4]),
+        ("packing", [1, 2, 3, 3, 4, 5]),
+    ],
+)
+def test_each_stage_alone_takes_nulls_ties_repeated_rows_and_very_long_texts(spark, snapshot, stage, kept):
+    long_text = " ".join([prose(2000, "long")] * 100)
+    texts = [(1, None), (2, ""), (3, long_text), (3, long_text), (4, long_text), (5, f"{prose(380, 5)} {QUESTION}")]
+    docs = table(spark, "documents", [(*text, "xx", None, None) for text in texts])
+    result = dict(corpus_pipeline.STAGES)[stage](spark, docs, snapshot)
+    assert [doc_id for (doc_id,) in rows(result.where("start = 0" if stage == "packing" else "true"), "doc_id")] == kept
+
+
 def test_no_documents_give_no_pieces(spark, tmp_path):
     assert corpus_pipeline.run(spark, str(write_snapshot(tmp_path))).isEmpty()
