@@ -29,8 +29,8 @@ _BY_ARRIVAL = (ARRIVAL, "batch_id", "received_at", "line_no")
 
 
 def known_files(tables: Tables) -> DataFrame:
-    """The ``FILE_KEY`` and ``batch_id`` of every file that was accepted or rejected."""
-    return union_all(tables[name].select(*FILE_KEY, "batch_id") for name in ("accepted_files", "rejected_files"))
+    """The ``FILE_KEY`` of every file that was accepted or rejected."""
+    return union_all(tables[name].select(*FILE_KEY) for name in ("accepted_files", "rejected_files"))
 
 
 def standing_rejects(tables: Tables) -> DataFrame:

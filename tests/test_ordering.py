@@ -86,3 +86,20 @@ def test_a_hot_key_is_split_when_joined_to_a_summary(spark):
         joined = join_summary(facts, summary, ["key"]).select("*", F.spark_partition_id().alias("task")).toArrow()
     assert len(joined) == 60_000
     assert max(entry["counts"].as_py() for entry in joined["task"].value_counts()) < 15_000
+
+
+def test_verdicts_as_of_many_times_equal_a_search_of_all_checks(spark, tiny_slices):
+    rng = random.Random(5)
+    checked = [("1", "u", NOW + timedelta(seconds=40 * rng.randrange(12)), n, f"verdict {n}") for n in range(30)]
+    asked = [(tax_id, "u", NOW + timedelta(seconds=n)) for tax_id in "12" for n in range(-50, 500)]
+    found = history.verdicts_as_of(
+        spark.createDataFrame(asked, "tax_id string, unit string, at timestamp_ntz"),
+        spark.createDataFrame(checked, "tax_id string, unit string, updated_at timestamp_ntz, id long, status string"),
+    )
+
+    def searched(tax_id, at):
+        own = [check for check in checked if check[0] == tax_id]
+        latest = max((check for check in own if check[2] <= at), default=[None])
+        return latest[-1], min((check[2] for check in own if check[2] > at), default=None)
+
+    assert rows(found) == [(tax_id, unit, at, *searched(tax_id, at)) for tax_id, unit, at in asked]
