@@ -3,20 +3,37 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdercheck.llm.frames import document_key, let, named, store_counted, text_lines, with_findings
+from holdercheck.llm.frames import document_key, let, named, store_counted, text_or_empty, with_findings
+from holdercheck.llm.license_digests import FULL_TEXT_DIGESTS
 from holdercheck.llm.license_texts import ALL_RIGHTS_RESERVED, wordings
-from holdercheck.operators.joins import broadcast_if_small
+from holdercheck.operators.joins import broadcast_if_small, union_all
 
 _NO_LETTERS = r"[^\p{L}\p{N}]"
 
 # A line that states who holds the copyright. A wrapped clause that starts with that word has no sign or year.
-_COPYRIGHT_LINE = rf"{_NO_LETTERS}*?(?:©|\(c\)\s*\d{{4}}|copyright\s*(?:©|\(c\)|\d{{4}}|[\[<](?:year|yyyy))).*?"
+_COPYRIGHT_SIGN = r"(?:©|\(c\)\s*\d{4}|copyright\s*(?:©|\(c\)|\d{4}|[\[<](?:year|yyyy)))"
+_COPYRIGHT_LINE = rf"{_NO_LETTERS}*?{_COPYRIGHT_SIGN}.*?"
 _RESERVATION = r"(?=all rights reserved|\z)"
 _LIST_MARK = rf"{_NO_LETTERS}*+(?:\d{{1,2}}|[a-z])[.)]\s+(?=\p{{L}})"
+_WRAPPED_COPYRIGHT = rf"(?dim)^([^\p{{L}}\p{{N}}\n]*?{_COPYRIGHT_SIGN}.{{0,200}}+)\n(?=.{{0,100}}?reserved)"
+_COPYRIGHT_HEAD = rf"(?d)\A(?:(?>{_COPYRIGHT_LINE}|{_NO_LETTERS}*+all rights reserved).*+)++"
+
+# Where short licences number their clauses and name their holder, as they read once case and punctuation are gone.
+_VARYING_PARTS = {
+    "[1-4](?=redistributions|neitherthename|thenames?of)": "",
+    "(?:neither)?thenames?of.{1,160}?may(?:not)?beusedtoendorse": "nonamemaybeusedtoendorse",
+    "isprovidedby.{1,120}?asisand": "isprovidedasisand",
+    "asisand.{1,80}?disclaims?allwarranties": "asisanddisclaimsallwarranties",
+    "innoeventshall.{1,120}?beliable": "innoeventshallanybeliable",
+}
+
+# Words with which a text grants rights, so that "all rights reserved" is only part of its copyright statement.
+_GRANT = "herebygrant|(?:is|are)permitted|licen[cs]edunder"
 
 # Spellings that mean the same in a licence, as they read once case and punctuation are gone.
 EQUIVALENT_SPELLINGS = {
@@ -41,7 +58,10 @@ def _canonical_lines() -> Column:
         wording = F.regexp_replace(F.lower(line), rf"(?s)\A(?:{_COPYRIGHT_LINE}{_RESERVATION}|{_LIST_MARK})", "")
         return F.regexp_replace(F.replace(wording, F.lit(" "), F.lit("")), r"[^\p{L}\p{N}&]+", "")
 
-    return F.array_remove(F.transform(text_lines(), squeeze), "")
+    text = text_or_empty()
+    is_reserved = text.contains("eserved") | text.contains("ESERVED")
+    unwrapped = F.when(is_reserved, F.regexp_replace(text, _WRAPPED_COPYRIGHT, "$1 ")).otherwise(text)
+    return F.array_remove(F.transform(F.split(unwrapped, "\n"), squeeze), "")
 
 
 def _unless_alone(values: Column, reservation: str) -> Column:
@@ -50,7 +70,24 @@ def _unless_alone(values: Column, reservation: str) -> Column:
 
 
 def _whole(lines: Column) -> Column:
-    return F.array_join(_unless_alone(lines, "allrightsreserved"), "")
+    """The lines as one text that names no holder."""
+
+    def anonymous(text: Column) -> Column:
+        replaced = text
+        for pattern, wording in _VARYING_PARTS.items():
+            replaced = F.regexp_replace(replaced, pattern, wording)
+        return F.when(text.contains("innoeventshall"), replaced).otherwise(text)
+
+    return let(F.array_join(_unless_alone(lines, "allrightsreserved"), ""), anonymous)
+
+
+def _verbatim() -> Column:
+    """All letters and digits after the copyright lines at the top. No way of wrapping the text changes them.
+
+    Long licences have list marks and copyright statements in their midst, which only line breaks would give away.
+    """
+    body = F.regexp_replace(F.lower(text_or_empty()), _COPYRIGHT_HEAD, "")
+    return F.regexp_replace(F.replace(body, F.lit(" "), F.lit("")), r"[^\p{L}\p{N}&]+", "")
 
 
 def _digest(canonical: Column) -> Column:
@@ -61,31 +98,54 @@ def _digest(canonical: Column) -> Column:
     return F.sha2(F.when(has_variant, respelled).otherwise(canonical), 256)
 
 
+def _listed(spark: SparkSession, entries: Iterable[tuple[str, str]], column: str) -> DataFrame:
+    listed = json.dumps([{"license": license_id, column: value} for license_id, value in entries])
+    schema = f"array<struct<license: string, {column}: string>>"
+    return spark.range(1).select(F.inline(F.from_json(F.lit(listed), schema)))
+
+
+def license_digests(catalogue: DataFrame) -> DataFrame:
+    """Each ``license`` with the ``digest`` of both canonical forms of its ``text``, or else with a given ``digest``."""
+    forms = F.array_remove(F.array(let(_canonical_lines(), _whole), _verbatim()), "")
+    given = F.array("digest") if "digest" in catalogue.columns else F.array()
+    digests = F.when(F.isnull("text"), given).otherwise(F.transform(forms, _digest))
+    return catalogue.select("license", F.explode(digests).alias("digest")).dropna(subset="digest").distinct()
+
+
 def known_licenses(spark: SparkSession) -> DataFrame:
-    """The built-in catalogue, with the columns ``license`` and ``text``. Union it with your own to extend it."""
-    entries = json.dumps([{"license": license_id, "text": text} for license_id, text in wordings()])
-    return spark.range(1).select(F.inline(F.from_json(F.lit(entries), "array<struct<license: string, text: string>>")))
+    """The built-in catalogue: each ``license`` with a ``text`` or, for the long ones, a ``digest``.
+
+    Union it by name with your own to extend it.
+    """
+    digests = ((license_id, digest) for license_id, own in FULL_TEXT_DIGESTS.items() for digest in own)
+    return union_all([_listed(spark, wordings(), "text"), _listed(spark, digests, "digest")])
 
 
 def scan_licenses(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFrame:
     """Add ``text_license``, the licence that the entire text is, and the sorted ``licenses`` that it is or states.
 
     A text states a licence if one of its lines is, in its entirety, a wording of the catalogue. Case, spacing,
-    punctuation, list marks, copyright statements and equivalent spellings never matter; any other change does.
-    Of several licences with one wording, ``text_license`` is the first by name. Null and empty texts have none.
+    punctuation, list marks, copyright statements, holders' names and equivalent spellings do not matter; any other
+    change does. "All rights reserved" counts only in a text that grants nothing.
+
+    Of several licences with one wording, ``text_license`` is the first by name. Null and empty texts have none, a text
+    of any length is read whole, and repeated rows get the same result.
     """
     catalogue = known_licenses(docs.sparkSession) if catalogue is None else catalogue
-    wording = catalogue.select("license", let(_canonical_lines(), _whole).alias("wording")).where("wording <> ''")
-    digests, count = store_counted(
-        wording.select("license", _digest(F.col("wording")).alias("digest")).distinct(), "license-digests"
-    )
+    digests, count = store_counted(license_digests(catalogue), "license-digests")
+
+    def wordings_of(lines: Column) -> Column:
+        """The two forms of the whole text, and then its lines."""
+        is_header = F.array_contains(lines, "allrightsreserved") & F.array_join(lines, "").rlike(_GRANT)
+        stated = F.when(is_header, F.array_remove(lines, "allrightsreserved")).otherwise(lines)
+        return F.concat(F.array(_whole(lines), _verbatim()), stated)
 
     key = document_key()
-    parts = let(_canonical_lines(), lambda lines: F.array_prepend(lines, _whole(lines)))
-    parts = docs.select(*named(key), "text").select(*key, F.posexplode(parts).alias("part", "wording"))
+    parts = F.posexplode(let(_canonical_lines(), wordings_of)).alias("part", "wording")
+    parts = docs.select(*named(key), "text").select(*key, parts)
     matches = parts.withColumn("digest", _digest(F.col("wording"))).join(broadcast_if_small(digests, count), "digest")
     findings = matches.groupBy(*key).agg(
-        F.min(F.when(F.col("part") == 0, F.col("license"))).alias("text_license"),
+        F.min(F.when(F.col("part") < 2, F.col("license"))).alias("text_license"),
         _unless_alone(F.sort_array(F.collect_set("license")), ALL_RIGHTS_RESERVED).alias("licenses"),
     )
     return with_findings(

@@ -1,10 +1,22 @@
 import textwrap
+from pathlib import Path
+
+import pytest
 
 from holdercheck.llm.license_texts import ALL_RIGHTS_RESERVED, TEXTS
 from holdercheck.llm.licenses import scan_licenses
 from tests.llm.corpora import documents
 from tests.support import rows
 
+# Where Debian keeps the common licences, and those of its names that are no SPDX identifiers.
+SYSTEM_LICENSES = Path("/usr/share/common-licenses")
+SPDX_IDS = {
+    "Artistic": "Artistic-1.0-Perl",
+    "BSD": "BSD-3-Clause",
+    **{name: f"{name}-only" for name in ("GFDL-1.2", "GFDL-1.3", "LGPL-2.1")},
+    **{name: f"{name}.0-only" for name in ("GPL-1", "GPL-2", "GPL-3", "LGPL-2", "LGPL-3")},
+}
+
 
 def scan(spark, texts, **options):
     return [found[1:] for found in rows(scan_licenses(documents(spark, texts), **options).drop("text"))]
@@ -42,3 +54,26 @@ def test_an_own_catalogue_with_ties_and_blanks(spark):
         (None, None, [], "d"),
         *[(1, "A", ["A", "B"], "d")] * 2,
     ]
+
+
+@pytest.mark.skipif(not SYSTEM_LICENSES.is_dir(), reason="this system has no licence texts")
+def test_the_common_licences_are_named_also_rewrapped_and_under_a_copyright_line(spark):
+    def variants(text):
+        header = "Copyright (c) 2024 A Made-Up Firm\nAll rights reserved.\n\n"
+        refilled = "\n\n".join(textwrap.fill(paragraph, 53) for paragraph in text.split("\n\n"))
+        filled_in = text.replace("[yyyy] [name of copyright owner]", "2024 Nobody")
+        without_appendix = "".join(text.partition("END OF TERMS AND CONDITIONS")[:2])
+        return text, header + refilled, filled_in, without_appendix
+
+    files = [path for path in SYSTEM_LICENSES.iterdir() if not path.is_symlink()]
+    cases = [(text, SPDX_IDS.get(path.name, path.name)) for path in files for text in variants(path.read_text())]
+    found = scan(spark, [text for text, _ in cases])
+    assert [name for name, _ in found] == [name for _, name in cases]
+    assert not any(ALL_RIGHTS_RESERVED in stated for _, stated in found)
+
+
+def test_holders_may_be_named_and_a_reservation_above_a_grant_is_no_licence(spark):
+    bsd = "Copyright (c) 2005, Made-Up Developers.\nAll rights reserved.\n" + TEXTS["BSD-3-Clause"]
+    named = bsd.replace("the copyright holder", "Made-Up, Inc.").replace("THE COPYRIGHT HOLDER", "THE REGENT")
+    found = scan(spark, [named, f"{bsd}\nThis package also bundles other software."])
+    assert found == [("BSD-3-Clause", ["BSD-3-Clause"]), (None, [])]
