@@ -72,12 +72,19 @@ def prepare_claim(
         return claim, Changes()
 
     exchange = Exchange(warehouse.root / f"exchange/{now:%Y%m%d_%H%M%S}-{uuid.uuid4().hex[:8]}")
-    files = ((write_batches, exchange.batches), (write_manifests, exchange.manifests))
-    run_together(warehouse.spark, [partial(write, claim.records, path) for write, path in files])
+    ids = broadcast_if_small(claim.records.selectExpr("attempt_id AS id"), claim.size)
+
+    def claimed(attempts: DataFrame) -> DataFrame:
+        return attempts.join(ids, "id", "left_semi")
+
+    steps = [
+        partial(tables.partitions_with, "attempts", claimed, *OPEN_PHASES["attempts"]),
+        partial(write_batches, claim.records, exchange.batches),
+        partial(write_manifests, claim.records, exchange.manifests),
+    ]
+    head, *_ = run_together(warehouse.spark, steps)
     log.info("exported %d attempts to %s", claim.size, exchange.root)
 
-    ids = broadcast_if_small(claim.records.selectExpr("attempt_id AS id"), claim.size)
-    head = tables.partitions_with("attempts", lambda rows: rows.join(ids, "id", "left_semi"), *OPEN_PHASES["attempts"])
     changes = Changes().overwrite(head, queue.claim(head.rows, ids, now, policy))
     changes.append["manifest_records"] = claim.records
     if set(policy.statuses) != {"pending"}:
