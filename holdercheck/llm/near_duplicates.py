@@ -3,7 +3,8 @@
 Documents with equal shingle sets collapse into one. The others are bucketed by their parity sketches, which
 loses no similar pair. Pairs from a bucket must pass the bit sketch and are then verified on their texts.
 Only pairs that could still join two groups are ever formed, so a million near copies, or a million pages
-around one template, cost about a million checks.
+around one template, cost about a million checks. Buckets that stay crowded with unrelated documents are split
+again by the passages that these share, and what is left is compared in tiles of bounded size.
 """
 
 from __future__ import annotations
@@ -12,16 +13,18 @@ import math
 from functools import reduce
 from itertools import count
 from operator import add
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdercheck.llm.batches import byte_sizes, chunk_bounds, text_udf
 from holdercheck.llm.frames import document_key, named, store, store_counted, store_with
 from holdercheck.llm.memory import releasing
 from holdercheck.llm.parity_sketch import BIT_SKETCH_WORDS, Similarity, shingle_sets
+from holdercheck.llm.passage_buckets import split_by_passages
 from holdercheck.llm.sketch_buckets import candidate_buckets, profile
 from holdercheck.operators.joins import broadcast_if_small, join_summary, narrow_to
 from holdercheck.operators.linkage import connected_components
@@ -29,7 +32,27 @@ from holdercheck.operators.linkage import connected_components
 # Once no more pairs than this are open per bucket member, checking them all is cheaper than another pass of stars.
 _FEW_PAIRS_PER_MEMBER = 8
 
+# In the first pass a document meets only this many hubs. The later passes take all buckets that stay open.
+_FIRST_HUBS = 4
+
+# The members of a bucket meet in tiles of about this many.
+TILE_MEMBERS = 1000
+
 _SKETCH = ("doc_id", "n_shingles", "bits")
+_MEMBER = "struct(doc_id, component, n_shingles, bits)"
+
+
+class _Open(NamedTuple):
+    """The ``members`` of buckets with several groups, their number, the pairs across groups and all pairs."""
+
+    members: DataFrame
+    n_members: int
+    pairs: float
+    all_pairs: float
+
+    @property
+    def is_crowded(self) -> bool:
+        return self.pairs > _FEW_PAIRS_PER_MEMBER * self.n_members
 
 
 def _plausible(pairs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -60,11 +83,38 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
     return both.where(F.arrow_udf(similar, "boolean").asNondeterministic()("text_a", "text_b")).select("a", "b")
 
 
-def _pairs(members: DataFrame, first: str, condition: str) -> DataFrame:
-    """Each member ``a`` that is ``first``, with those members ``b`` of its bucket that meet the ``condition``."""
-    member = F.struct("doc_id", "component", "n_shingles", "bits")
-    firsts = members.where(first).select("bucket", member.alias("a"))
-    return members.withColumn("b", member).join(firsts, "bucket").where(condition)
+def _stars(spokes: DataFrame, members: DataFrame) -> DataFrame:
+    """Each spoke ``b`` with the hub ``a`` of its bucket, if that is of another group."""
+    hubs = members.where("doc_id = hub").selectExpr("bucket", f"{_MEMBER} AS a")
+    return spokes.selectExpr("bucket", f"{_MEMBER} AS b").join(hubs, "bucket").where("a.component <> b.component")
+
+
+def _closest_spokes(members: DataFrame) -> DataFrame:
+    """Each document in one bucket of each of the few hubs that it shares most buckets with."""
+    spokes = members.where("doc_id <> hub").groupBy("hub", "component", *_SKETCH)
+    spokes = spokes.agg(F.min("bucket").alias("bucket"), F.count("*").alias("shared"))
+    place = F.dense_rank().over(Window.partitionBy("doc_id").orderBy(F.desc("shared"), "hub"))
+    return spokes.withColumn("place", place).where(F.col("place") <= _FIRST_HUBS)
+
+
+def _tiled_pairs(members: DataFrame) -> DataFrame:
+    """Each member ``a`` outside the largest group of its bucket with those ``b`` of other groups, each pair once.
+
+    Either side is dealt into tiles, and a join key is one tile of each, so a large bucket is shared by many tasks.
+    """
+
+    def side(rows: DataFrame, name: str, own: str, other: str) -> DataFrame:
+        return rows.selectExpr(
+            "bucket",
+            f"{_MEMBER} AS {name}",
+            f"component = largest AS {name}_in_largest",
+            f"pmod(xxhash64(doc_id), ceil({own} / {TILE_MEMBERS})) AS tile_of_{own}",
+            f"explode(sequence(0L, ceil({other} / {TILE_MEMBERS}) - 1)) AS tile_of_{other}",
+        )
+
+    strays = side(members.where("component <> largest"), "a", "strays", "size")
+    met = side(members, "b", "size", "strays").join(strays.hint("merge"), ["bucket", "tile_of_strays", "tile_of_size"])
+    return met.where("b_in_largest OR a.component < b.component")
 
 
 def _labelled(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -75,7 +125,8 @@ def _labelled(rows: DataFrame, components: DataFrame) -> DataFrame:
 def _unsettled(members: DataFrame, step: int) -> DataFrame:
     """The buckets with several groups: ``size``, ``pairs`` across groups, ``largest`` group, ``fewest`` shingles.
 
-    Their ``hub`` is at first the smallest member, which is the closest to a bare template, and later any member.
+    ``strays`` counts the members outside the largest group. The ``hub`` is at first the smallest member, which is
+    the closest to a bare template, and later any member.
     """
     draw = f"xxhash64(doc_id, {step})" if step else "n_shingles"
     groups = members.groupBy("bucket", "component").agg(
@@ -87,6 +138,7 @@ def _unsettled(members: DataFrame, step: int) -> DataFrame:
         F.expr("sum(size) AS size"),
         F.expr("(sum(size) * sum(size) - sum(size * size)) / 2 AS pairs"),
         F.expr("max_by(component, size) AS largest"),
+        F.expr("sum(size) - max(size) AS strays"),
         F.expr("min(fewest) AS fewest"),
         F.expr("min(drawn).doc_id AS hub"),
         F.expr("count(*) AS groups"),
@@ -94,21 +146,45 @@ def _unsettled(members: DataFrame, step: int) -> DataFrame:
     return buckets.where("groups > 1")
 
 
-def _viable(members: DataFrame, texts: DataFrame, similarity: Similarity) -> tuple[DataFrame, int]:
-    """The members that share enough with other groups to match the smallest in their bucket, and their number."""
+def _still_open(members: DataFrame, step: int) -> _Open:
+    """The members of the ``_unsettled`` buckets, each with what is known of its bucket."""
+    members = members.select("bucket", "component", *_SKETCH)
+    totals = F.count("*"), F.sum("size"), F.sum("pairs"), F.expr("sum(size * (size - 1) / 2)")
+    buckets, n_buckets, *load = store_with(_unsettled(members, step), "open-buckets", *totals)
+    members = members.join(broadcast_if_small(buckets.drop("pairs", "groups"), n_buckets), "bucket")
+    return _Open(store(members, "open-members") if n_buckets else members, *load)
+
+
+def _shingles(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each ``shingle`` of each distinct text of the members, with the ``fewest`` shingles in any of its buckets."""
 
     def hashes(chunk: pa.Array) -> pa.Array:
         sets = shingle_sets(chunk, similarity.words)
         return pa.ListArray.from_arrays(sets.offsets.astype(np.int32), sets.hashes.view(np.int64))
 
-    groups = broadcast_if_small(*store_counted(members.select("doc_id", "component").distinct(), "open-documents"))
-    docs = texts.join(groups, "doc_id").withColumn("hashes", text_udf(hashes, "array<bigint>")("text"))
-    shingles = store(docs.select("doc_id", "component", F.explode("hashes").alias("shingle")), "open-shingles")
+    groups = members.groupBy("doc_id", "component").agg(F.min("fewest").alias("fewest"))
+    docs = texts.join(broadcast_if_small(*store_counted(groups, "open-documents")), "doc_id").distinct()
+    docs = docs.withColumn("hashes", text_udf(hashes, "array<bigint>")("text"))
+    docs = docs.selectExpr("* EXCEPT (text)", "xxhash64(doc_id, text) AS text_id", "bigint(size(hashes)) AS n_shingles")
+    return store(docs.withColumn("shingle", F.explode("hashes")).drop("hashes"), "open-shingles")
+
+
+def _viable(unsettled: _Open, shingles: DataFrame, similarity: Similarity) -> _Open:
+    """Only the members that share enough with other groups to match the smallest in their bucket."""
     crossing = shingles.groupBy("shingle").agg(F.expr("min(component) < max(component) AS crosses")).where("crosses")
     crossing = broadcast_if_small(*store_counted(crossing, "crossing-shingles"))
     shared = shingles.join(crossing, "shingle", "left_semi").groupBy("doc_id").count()
     enough = f"{100 + similarity.percent} * count >= {similarity.percent} * (n_shingles + fewest)"
-    return store_counted(members.join(shared, "doc_id").where(enough), "viable-members")
+    members, n_members = store_counted(unsettled.members.join(shared, "doc_id").where(enough), "viable-members")
+    return unsettled._replace(members=members, n_members=n_members)
+
+
+def _split(unsettled: _Open, shingles: DataFrame, similarity: Similarity, step: int) -> _Open:
+    """The same documents in buckets by their passages, or the ``_viable`` ones if those buckets hold more pairs."""
+    sketches = unsettled.members.select("component", *_SKETCH).distinct()
+    members = store(split_by_passages(shingles, similarity.percent).join(sketches, "doc_id"), "members")
+    split = _still_open(members, step)
+    return split if split.pairs < unsettled.pairs else _viable(unsettled, shingles, similarity)
 
 
 def _components(
@@ -116,34 +192,33 @@ def _components(
 ) -> tuple[DataFrame, int]:
     """The components of the given links and all those within buckets, and how many nodes they have at most.
 
-    Members are checked against their bucket's hub, and those that can link no further are set aside, for as long
-    as that halves the pairs across groups. Then all of those pairs are checked.
+    Members are checked against their bucket's hub. Then those that can link no further are set aside or, if that pass
+    settled little, the buckets are split. This goes on for as long as it halves the pairs across groups. Then all of
+    those pairs are checked.
     """
-    unsettled, open_texts = members.withColumn("component", F.col("doc_id")), texts
-    open_pairs, exhaustive = math.inf, False
+    members, open_texts = members.withColumn("component", F.col("doc_id")), texts
+    pairs, pairs_before, exhaustive = _stars(_closest_spokes(members), members), math.inf, False
     for step in count():
-        if exhaustive:
-            pairs = _pairs(unsettled, "component <> largest", "b.component = largest OR a.component < b.component")
-        else:
-            pairs = _pairs(unsettled, "doc_id = hub", "a.component <> b.component")
         found, n_found = store_counted(_verified(_plausible(pairs, similarity), open_texts, similarity), "links")
         if n_found or step == 0:
             links, n_links = links.union(found), n_links + n_found
             components = connected_components(links, n_links)
         if exhaustive:
             break
-        members = _labelled(unsettled.select("bucket", *_SKETCH), broadcast_if_small(components, 2 * n_links))
-        buckets, n_buckets, n_members, pairs_left = store_with(
-            _unsettled(members, step), "open-buckets", F.count("*"), F.sum("size"), F.sum("pairs")
-        )
-        if not n_buckets:
+        labels = broadcast_if_small(components, 2 * n_links)
+        unsettled = _still_open(_labelled(members.select("bucket", *_SKETCH), labels), step)
+        if unsettled.is_crowded:
+            shingles = _shingles(unsettled.members, open_texts, similarity)
+            if unsettled.pairs > min(pairs_before, unsettled.all_pairs) / 2:
+                unsettled = _split(unsettled, shingles, similarity, step)
+            else:
+                unsettled = _viable(unsettled, shingles, similarity)
+        if not unsettled.n_members:
             break
-        buckets = broadcast_if_small(buckets.select("bucket", "largest", "fewest", "hub"), n_buckets)
-        unsettled = store(members.join(buckets, "bucket"), "open-members")
-        exhaustive = pairs_left <= _FEW_PAIRS_PER_MEMBER * n_members or pairs_left > open_pairs / 2
-        if not exhaustive:
-            unsettled, n_members = _viable(unsettled, open_texts, similarity)
-        open_texts, open_pairs = narrow_to(texts, unsettled.select("doc_id"), n_members), pairs_left
+        exhaustive = not unsettled.is_crowded or unsettled.pairs > pairs_before / 2
+        members, pairs_before = unsettled.members, unsettled.pairs
+        pairs = _tiled_pairs(members) if exhaustive else _stars(members, members)
+        open_texts = narrow_to(texts, members.select("doc_id"), unsettled.n_members)
     return components, 2 * n_links
 
 
@@ -158,7 +233,8 @@ def duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) ->
 
     Words are separated by ASCII white space and compared with A to Z lower-cased. A text with fewer words than
     a shingle is one shingle; one that is null or has no words has none and links with nothing. Rows that share
-    an id are one document with all their links. A row without an id has no links and no component.
+    an id are one document with all their links. A row without an id has no links and no component. A text of any
+    length is compared whole, and no rows give none.
     """
     docs, key = docs.select(F.col("doc_id").cast("bigint"), "text"), document_key()
     profiles, shingles = store_with(profile(docs, similarity), "profiles", F.sum("n_shingles"))

@@ -8,6 +8,8 @@ import pytest
 from holdercheck.llm import near_duplicates
 from holdercheck.llm.near_duplicates import duplicate_groups
 from holdercheck.llm.parity_sketch import ShingleSets, Similarity, bit_sketches, cell_sketches, shingle_sets
+from holdercheck.llm.passage_buckets import split_by_passages
+from holdercheck.operators import joins
 from tests.llm.corpora import documents, prose, words
 from tests.support import rows
 
@@ -22,6 +24,37 @@ def similar_pairs(texts):
     return [(a, b) for (a, one), (b, other) in pairs if 4 * len(one & other) >= 3 * len(one | other)]
 
 
+def components_of(count, links):
+    component = np.arange(count)
+    for a, b in links:
+        low, high = sorted((component[a], component[b]))
+        component[component == high] = low
+    return component.tolist()
+
+
+def similar_sets(sets):
+    """All pairs that share three quarters of their elements, from the product of the sets' incidence matrix."""
+    codes = {element: code for code, element in enumerate(set().union(*sets))}
+    incidence = np.zeros((len(sets), len(codes)), np.float32)
+    for row, elements in zip(incidence, sets):
+        row[[codes[element] for element in elements]] = 1
+    common, sizes = incidence @ incidence.T, incidence.sum(axis=1)
+    return np.argwhere(np.triu(7 * common >= 3 * (sizes + sizes[:, None]), 1)).tolist()
+
+
+@pytest.fixture
+def formed(monkeypatch):
+    """The number of distinct pairs that each pass of the join looks at."""
+    counts, plausible = [], near_duplicates._plausible
+
+    def counted(pairs, similarity):
+        counts.append(pairs.select("a.doc_id", "b.doc_id").distinct().count())
+        return plausible(pairs, similarity)
+
+    monkeypatch.setattr(near_duplicates, "_plausible", counted)
+    return counts
+
+
 def borderline_texts():
     """Prefixes across size bands, a chain of overlaps, edited copies, and thin texts around one boilerplate."""
     rng, base, texts = random.Random(0), words(420, "base"), []
@@ -54,12 +87,10 @@ def test_similar_sets_that_fill_a_single_cell_still_meet():
     assert len(np.intersect1d(own.signatures[own.owners == 0], own.signatures[own.owners == 1])) > max(own.spare)
 
 
-def test_groups_equal_those_of_comparing_all_pairs(spark):
+def test_groups_equal_those_of_comparing_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "TILE_MEMBERS", 7)
     texts = borderline_texts()
-    component = list(range(len(texts)))
-    for a, b in similar_pairs(texts):
-        low, high = sorted((component[a], component[b]))
-        component = [low if value == high else value for value in component]
+    component = components_of(len(texts), similar_pairs(texts))
     found = rows(duplicate_groups(documents(spark, texts).repartition(3)), "doc_id", "n_shingles", "component_id")
     assert found == [(number, len(shingles(text)), component[number]) for number, text in enumerate(texts)]
 
@@ -79,22 +110,43 @@ def test_a_large_group_of_near_copies_among_odd_rows(spark):
     ]
 
 
-def test_templates_and_rival_groups_are_not_compared_pair_by_pair(spark, monkeypatch):
+def test_templates_and_rival_groups_are_not_compared_pair_by_pair(spark, formed):
     # A page is linked if it and the barest one, with 40 words of its own, add at most a third to the template.
     pages = [f"{prose(304, 'template')} {prose(40 + n % 40, n)}" for n in range(600)]
     rivals = [f"{prose(304, 'stem')} {prose(55, f'branch {n % 2}')} {n}" for n in range(600)]
-    formed, plausible = [], near_duplicates._plausible
-
-    def counted(pairs, similarity):
-        formed.append(pairs.select("a.doc_id", "b.doc_id").distinct().count())
-        return plausible(pairs, similarity)
-
-    monkeypatch.setattr(near_duplicates, "_plausible", counted)
     found = rows(duplicate_groups(documents(spark, pages + rivals)), "doc_id", "component_id")
     assert found == [(n, 600 + n % 2 if n >= 600 else 0 if n % 40 <= 20 else n) for n in range(1200)]
     assert sum(formed) < 20 * 1200
 
 
+def test_documents_of_stock_paragraphs_form_few_pairs_without_broadcasts(spark, formed, monkeypatch, record_property):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", -1)
+    rng, stock = random.Random(0), [prose(60, f"stock {n}") for n in range(40)]
+    choices = [rng.sample(stock, 6) for _ in range(1900)]
+    choices += [rng.sample(chosen, 5 + n % 2) for n, chosen in enumerate(choices[:100])]
+    texts = [" ".join(chosen) for chosen in choices]
+    component = components_of(2000, similar_sets([shingles(text) for text in texts]))
+    assert len(set(component)) <= 1900
+    docs = documents(spark, [*enumerate(texts), (1900, texts[1900])])
+    assert set(rows(duplicate_groups(docs), "doc_id", "component_id")) == set(enumerate(component))
+    record_property("pairs_by_pass", formed)
+    assert sum(formed) < 0.05 * 2000 * 1999 / 2
+
+
+def test_splitting_by_passages_separates_no_similar_sets(spark):
+    rng = random.Random(1)
+    stock = [{(n, at) for at in range(rng.choice([1, 2, 5, 9, 30]))} for n in range(14)]
+    sets = [set().union(*rng.sample(stock, rng.randint(1, 7)), {("own", n)} if n % 3 else ()) for n in range(400)]
+    listed = [(n, n, len(elements), 1, hash(element)) for n, elements in enumerate(sets) for element in elements]
+    table = spark.createDataFrame(listed, "doc_id long, component long, n_shingles long, fewest long, shingle long")
+    buckets = [set() for _ in sets]
+    for bucket, doc_id in rows(split_by_passages(table.selectExpr("*", "xxhash64(doc_id) AS text_id"), 75)):
+        buckets[doc_id].add(bucket)
+    links = similar_sets(sets)
+    assert len(links) > 400
+    assert all(buckets[a] & buckets[b] for a, b in links)
+
+
 def test_a_threshold_that_sketches_cannot_serve_is_refused():
     with pytest.raises(ValueError, match="similarity"):
         Similarity(percent=50)
