@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from holdercheck.llm.batches import byte_sizes, chunk_bounds, text_udf
 from holdercheck.llm.frames import document_key, named, store, store_counted, store_with
-from holdercheck.llm.memory import releasing
+from holdercheck.llm.memory import releasing, small_batches
 from holdercheck.llm.parity_sketch import BIT_SKETCH_WORDS, Similarity, shingle_sets
 from holdercheck.llm.passage_buckets import split_by_passages
 from holdercheck.llm.sketch_buckets import candidate_buckets, profile
@@ -228,14 +228,7 @@ def _by_smallest_id(components: DataFrame, nodes: int) -> DataFrame:
     return broadcast_if_small(renamed.select("node", "smallest"), nodes)
 
 
-def duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """``doc_id``, ``text_hash``, ``n_shingles`` and ``component_id``, the smallest id that a row reaches by links.
-
-    Words are separated by ASCII white space and compared with A to Z lower-cased. A text with fewer words than
-    a shingle is one shingle; one that is null or has no words has none and links with nothing. Rows that share
-    an id are one document with all their links. A row without an id has no links and no component. A text of any
-    length is compared whole, and no rows give none.
-    """
+def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
     docs, key = docs.select(F.col("doc_id").cast("bigint"), "text"), document_key()
     profiles, shingles = store_with(profile(docs, similarity), "profiles", F.sum("n_shingles"))
     linkable = profiles.where("n_shingles > 0 AND doc_id IS NOT NULL")
@@ -257,6 +250,18 @@ def duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) ->
     return grouped.withColumnRenamed("component", "component_id")
 
 
+def duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """``doc_id``, ``text_hash``, ``n_shingles`` and ``component_id``, the smallest id that a row reaches by links.
+
+    Words are separated by ASCII white space and compared with A to Z lower-cased. A text with fewer words than
+    a shingle is one shingle; one that is null or has no words has none and links with nothing. Rows that share
+    an id are one document with all their links. A row without an id has no links and no component. A text of any
+    length is compared whole, and no rows give none.
+    """
+    with small_batches(docs.sparkSession):
+        return _grouped(docs, similarity)
+
+
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Keep the document with the smallest id of each group, and the rows without an id."""
     later = duplicate_groups(docs, similarity).where("doc_id > component_id").select("doc_id")

@@ -18,8 +18,8 @@ from holdercheck.llm.parity_sketch import BAND_MASK, Similarity, bit_sketches, c
 from holdercheck.operators.joins import broadcast_if_small
 
 # The cells that a task sorts at a time, before and after the shuffle, at about 60 bytes each.
-CELLS_PER_DEAL = 750_000
-CELLS_PER_GROUP = 500_000
+CELLS_PER_DEAL = 400_000
+CELLS_PER_GROUP = 250_000
 
 # A cell that this many documents of one deal have is too common to send to one place.
 _COMMON = 4
@@ -63,8 +63,8 @@ def _cells_of(batches: Iterable[pa.RecordBatch], similarity: Similarity) -> Iter
             ids, sets = batch["doc_id"][chunk].to_numpy(), shingle_sets(batch["text"][chunk], similarity.words)
             held += [np.stack([cells.signatures, ids[cells.owners]]) for cells in cell_sketches(sets, similarity)]
             if sum(cells.shape[1] for cells in held) >= CELLS_PER_DEAL:
-                yield np.hstack(held)
-                held = []
+                dealt, held = np.hstack(held), []
+                yield dealt
     if held:
         yield np.hstack(held)
 
