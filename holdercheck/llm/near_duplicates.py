@@ -31,6 +31,8 @@ from holdercheck.operators.linkage import connected_components
 
 # Once no more pairs than this are open per bucket member, checking them all is cheaper than another pass of stars.
 _FEW_PAIRS_PER_MEMBER = 8
+# Beyond this many, they are never all checked before the buckets have been split.
+_MANY_PAIRS_PER_MEMBER = 500
 
 # In the first pass a document meets only this many hubs. The later passes take all buckets that stay open.
 _FIRST_HUBS = 4
@@ -43,17 +45,23 @@ _MEMBER = "struct(doc_id, component, n_shingles, bits)"
 
 
 class _Open(NamedTuple):
-    """The ``members`` of buckets with several groups, their number, the pairs across groups and all pairs."""
+    """The ``members`` of buckets with several groups, and the pairs there: across groups, in all, and of groups."""
 
     members: DataFrame
     n_members: int
     pairs: float
     all_pairs: float
+    group_pairs: float
 
     @property
     def is_crowded(self) -> bool:
         return self.pairs > _FEW_PAIRS_PER_MEMBER * self.n_members
 
+    @property
+    def repays_splitting(self) -> bool:
+        """Not so for large groups with a few strays each, whose sketches are compared sooner than they are split."""
+        return max(self.group_pairs / _FEW_PAIRS_PER_MEMBER, self.pairs / _MANY_PAIRS_PER_MEMBER) > self.n_members
+
 
 def _plausible(pairs: DataFrame, similarity: Similarity) -> DataFrame:
     """The distinct ids of those members ``a`` and ``b`` that neither their sizes nor their bit sketches rule out."""
@@ -149,8 +157,8 @@ def _unsettled(members: DataFrame, step: int) -> DataFrame:
 def _still_open(members: DataFrame, step: int) -> _Open:
     """The members of the ``_unsettled`` buckets, each with what is known of its bucket."""
     members = members.select("bucket", "component", *_SKETCH)
-    totals = F.count("*"), F.sum("size"), F.sum("pairs"), F.expr("sum(size * (size - 1) / 2)")
-    buckets, n_buckets, *load = store_with(_unsettled(members, step), "open-buckets", *totals)
+    totals = "count(*)", "sum(size)", "sum(pairs)", "sum(size / 2 * (size - 1))", "sum(groups / 2 * (groups - 1))"
+    buckets, n_buckets, *load = store_with(_unsettled(members, step), "open-buckets", *map(F.expr, totals))
     members = members.join(broadcast_if_small(buckets.drop("pairs", "groups"), n_buckets), "bucket")
     return _Open(store(members, "open-members") if n_buckets else members, *load)
 
@@ -207,12 +215,10 @@ def _components(
             break
         labels = broadcast_if_small(components, 2 * n_links)
         unsettled = _still_open(_labelled(members.select("bucket", *_SKETCH), labels), step)
-        if unsettled.is_crowded:
-            shingles = _shingles(unsettled.members, open_texts, similarity)
-            if unsettled.pairs > min(pairs_before, unsettled.all_pairs) / 2:
-                unsettled = _split(unsettled, shingles, similarity, step)
-            else:
-                unsettled = _viable(unsettled, shingles, similarity)
+        if unsettled.repays_splitting and unsettled.pairs > min(pairs_before, unsettled.all_pairs) / 2:
+            unsettled = _split(unsettled, _shingles(unsettled.members, open_texts, similarity), similarity, step)
+        elif unsettled.is_crowded and unsettled.pairs <= pairs_before / 2:
+            unsettled = _viable(unsettled, _shingles(unsettled.members, open_texts, similarity), similarity)
         if not unsettled.n_members:
             break
         exhaustive = not unsettled.is_crowded or unsettled.pairs > pairs_before / 2
