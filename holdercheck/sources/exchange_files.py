@@ -6,7 +6,7 @@ the few files that Spark's file source overlooks.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from datetime import datetime
 from itertools import count
 from typing import NamedTuple
@@ -28,10 +28,13 @@ FILE_KEY = ["path", "modified_micros", "size"]
 
 UNREADABLE, NO_BATCH = "unreadable", "no batch folder"
 
-# JSON and CSV files with visible names, except the CSVs under ``batches``, which hold the questions.
-_WATCHED = r"^(?!.*/batches/[^/]+/[^/]+$).*/[^/_.][^/]*\.(?i:json|csv)$"
+# JSON and CSV files, except the CSVs under ``batches``, which hold the questions.
+_WATCHED = r"^(?!.*/batches/[^/]+/[^/]+$).*\.(?i:json|csv)$"
 _HIDDEN = "{[_.]*,}.{[jJ][sS][oO][nN],[cC][sS][vV]}"
 
+# How the folders begin in which our own writers and Spark's keep unfinished work.
+_UNFINISHED = ("_draft-", "_temporary", ".spark-staging-")
+
 _LINE = "make_valid_utf8(value) AS value"
 
 
@@ -67,26 +70,32 @@ def stream_text(spark: SparkSession, folder: str) -> DataFrame:
     return _with_file(lines.where(F.col("_metadata.file_path").rlike(_WATCHED)), _LINE)
 
 
-def _hidden_files(folder: Folder) -> Iterator[str]:
-    """Hidden folders are passed over, because that is where Spark and the lookups keep unfinished work."""
+def _hidden_entries(spark: SparkSession, folder: Folder) -> Iterator[str]:
+    """The files and folders at any depth that Spark's listings leave out for their names, except unfinished work."""
     for depth in count():
-        yield from folder.files_matching("[^_.]*/" * depth + _HIDDEN)
-        if not folder.has_match("[^_.]*/" * depth + "[^_.]*"):
+        above = "[^_.]*/" * depth
+        yield from folder.files_matching(above + _HIDDEN)
+        for hidden in {entry.rpartition("/")[0] for entry in folder.matching(f"{above}[_.]*/*")}:
+            if not hidden.rpartition("/")[2].startswith(_UNFINISHED):
+                yield folder / hidden
+                yield from _hidden_entries(spark, Folder(spark, folder / hidden))
+        if not folder.has_match(f"{above}[^_.]*"):
             return
 
 
-def overlooked_text(folder: Folder, rejected: Sequence[str], known: DataFrame) -> list[DataFrame]:
-    """The lines of files that are not ``known`` and that ``stream_text`` never sees.
+def overlooked_text(folder: Folder, known: DataFrame, streamed: DataFrame) -> list[DataFrame]:
+    """The lines of the files that are neither ``known`` in their present state nor among the ``streamed`` lines.
 
-    Those are files with hidden names, and ``rejected`` ones that have been replaced under the same name.
+    ``stream_text`` reads a path once, and only a visible one. So these are the files with hidden names or in hidden
+    folders, and those that were filled, extended or replaced afterwards. Tasks compare the listing with the known
+    files by size and time, and no other file is opened.
     """
     spark = known.sparkSession
-    replaceable = (path for path in rejected if path.startswith(folder / "") and Folder(spark, path).is_file())
-    if not (candidates := sorted({*_hidden_files(folder), *replaceable})):
-        return []
-    listed = union_all(map(_with_file, scan(spark, candidates, "binaryFile")))
-    paths = [path for (path,) in listed.join(known, FILE_KEY, "left_anti").select("path").collect()]
-    return [_with_file(lines, _LINE) for lines in scan(spark, paths, "text", **TEXT_OPTIONS)]
+    listings = scan(spark, [folder.path, *_hidden_entries(spark, folder)], "binaryFile", ignoreMissingFiles=True)
+    listed = union_all(map(_with_file, listings)).where(F.col("path").rlike(_WATCHED))
+    unread = listed.join(known, FILE_KEY, "left_anti").select("path").subtract(streamed.select("path").distinct())
+    paths = [path for (path,) in unread.collect()]
+    return [_with_file(lines, _LINE) for lines in scan(spark, paths, "text", ignoreMissingFiles=True, **TEXT_OPTIONS)]
 
 
 def _manifests(text: DataFrame) -> DataFrame:

@@ -15,7 +15,6 @@ from holdercheck.plans.exchange import REJECTS_IN_A_ROW
 from holdercheck.scratch import materialize
 from holdercheck.sources import exchange_files
 from holdercheck.sources.filesystem import Folder
-from holdercheck.sources.tables import Tables
 from holdercheck.sources.warehouse import Changes, Warehouse
 from holdercheck.streaming.inbox import Increment, Sweeps, start_with_heartbeat
 
@@ -44,19 +43,21 @@ def watch_exchange(
     under any name, its own included. After ``max_rejects`` damaged files in a row the stream stops with
     ``TooManyRejects``, but only once it has committed the whole increment; ``None`` or 0 lets it carry on.
 
-    Hidden names and replaced files are found by ``Sweeps``. Alerts wait for those, so that none is false.
+    A worker may go on appending whole lines to its file, of which only the new ones then apply; an empty file is
+    one that it has not begun. Such changes, and hidden files and folders, are found by ``Sweeps``. Alerts wait for
+    those, so that none is false.
     """
     spark, sweeps = warehouse.spark, Sweeps()
 
     def take_in(increment: Increment) -> None:
         tables, now = warehouse.current(), clock()
-        texts = [increment.rows] if increment.size else []
+        texts, known = [increment.rows] if increment.size else [], exchange.known_files(tables)
         if swept := not increment.is_repeated and sweeps.is_due():
-            texts += _overlooked(tables, Folder(spark, folder))
+            texts += map(materialize, exchange_files.overlooked_text(Folder(spark, folder), known, increment.rows))
 
         changes, claims, in_a_row = Changes(), None, 0
         if texts:
-            arrivals = exchange_files.sort_out(union_all(texts), exchange.known_files(tables))
+            arrivals = exchange_files.sort_out(union_all(texts), known)
             changes = exchange.prepare_intake(tables, arrivals, now)
             claims = arrivals.records if arrivals.accepted else None
             before = tables.notes.get(REJECTS_IN_A_ROW, 0)
@@ -73,10 +74,3 @@ def watch_exchange(
             raise TooManyRejects(f"{in_a_row} files in a row were damaged; see rejected_files")
 
     return start_with_heartbeat(exchange_files.stream_text(spark, folder), take_in, checkpoint, every)
-
-
-def _overlooked(tables: Tables, folder: Folder) -> list[DataFrame]:
-    rejected = []
-    if "rejected_files" in tables:
-        rejected = [path for (path,) in exchange.standing_rejects(tables).select("path").distinct().collect()]
-    return list(map(materialize, exchange_files.overlooked_text(folder, rejected, exchange.known_files(tables))))

@@ -88,6 +88,40 @@ def test_bad_files_are_set_aside_block_nothing_and_may_be_sent_again(watched):
     assert (1,) not in rows(standing_rejects(watched.warehouse.current()), "batch_id")
 
 
+def test_files_that_grow_after_they_were_read_add_only_their_new_lines(watched):
+    records = [{"macro_id": n, "cpf": "1", "uc": f"{n + 1}"} for n in (1, 2)]
+    watched.land({"batch_id=1/m.json": json.dumps({"gerado_em": NOW.isoformat(), "registros": records})})
+    watched.land({"batch_id=1/r.csv": SOUND, "batch_id=3/m.json": "", "batch_id=3/r.csv": ""})
+    watched.catch_up()
+    assert watched.answered() == [1]
+
+    watched.land({"batch_id=1/r.csv": f"{SOUND}1;3;N\n", "batch_id=3/m.json": manifest(3), "batch_id=3/r.csv": SOUND})
+    watched.catch_up()
+    tables = watched.warehouse.current()
+    assert rows(tables["result_log"], "attempt_id", "line_no", "outcome") == [
+        (1, 0, "applies"),
+        (2, 1, "applies"),
+        (3, 0, "applies"),
+    ]
+    assert rows(tables["archived_results"], "batch_id", "flag") == [(1, "N"), (1, "S"), (3, "S")]
+    assert (watched.answered(), tables["attempts"].count(), tables["rejected_files"].count()) == ([1, 2, 3], 12, 0)
+
+    watched.catch_up()
+    assert watched.warehouse.current().version == tables.version
+
+
+def test_hidden_folders_are_read_once_unless_they_hold_unfinished_work(watched):
+    finished = ["_late/batch_id=1/r.csv", ".sync/_more/batch_id=2/_r.csv", "_by=me/batch_id=3/_n=1.csv"]
+    unfinished = [f"{name}/batch_id=4/r.csv" for name in ("_temporary/0", ".sync/_draft-1", ".spark-staging-1")]
+    watched.land({f"batch_id={n}/m.json": manifest(n) for n in range(1, 5)})
+    watched.land(dict.fromkeys([*finished, *unfinished, "batch_id=4/_below/r.csv"], SOUND))
+    watched.catch_up()
+    tables = watched.warehouse.current()
+    accepted = tables["accepted_files"].where("kind = 'results'")
+    assert (watched.answered(), rows(accepted, "batch_id", "row_count")) == ([1, 2, 3], [(1, 1), (2, 1), (3, 1)])
+    assert rows(tables["rejected_files"], "reason") == [("no batch folder",)]
+
+
 def test_three_rejects_in_a_row_stop_the_stream_but_not_its_restart(watched):
     watched.land({"batch_id=1/a.csv": WITHOUT_UNIT, "batch_id=1/b.csv": WITHOUT_UNIT, "batch_id=2/m.json": manifest(2)})
     watched.land({"batch_id=1/c.csv": WITHOUT_UNIT, "batch_id=1/d.csv": WITHOUT_UNIT})
