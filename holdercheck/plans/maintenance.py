@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,10 +12,9 @@ from holdercheck.functions.answers import CATALOG
 from holdercheck.operators import maintenance
 from holdercheck.operators.joins import broadcast_if_small, union_all
 from holdercheck.plans.reporting import DAILY_MARK
-from holdercheck.plans.staging import staged_partitions
-from holdercheck.schemas import FOREIGN_KEYS, OPEN, columns, conform
+from holdercheck.schemas import FOREIGN_KEYS, OPEN, columns, conform, partition_columns
 from holdercheck.scratch import materialize_counted
-from holdercheck.sources.tables import gathered
+from holdercheck.sources.tables import Tables, gathered
 from holdercheck.sources.warehouse import Changes, Warehouse
 
 # Rows that are no longer of use: disabled units, answers with retired statuses and unfinished imports.
@@ -35,18 +35,45 @@ def seed_catalog(warehouse: Warehouse, answers: Sequence[tuple[int, str, str]] =
     return merged
 
 
+class _Edits:
+    """Changes to single rows of several tables, which rewrite only the partitions that hold those rows."""
+
+    def __init__(self, tables: Tables, is_changed: str, is_kept: str = "true"):
+        self._tables, self._is_changed, self._is_kept = tables, is_changed, is_kept
+        self.changes = Changes(notes={DAILY_MARK: None})
+
+    def add(self, table: str, edit: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Edit a table and return the rows that this changes. A table without partitions counts as one."""
+        if partition_columns(table):
+            touched = self._tables.partitions_with(table, lambda rows: edit(rows).where(self._is_changed))
+            edited = edit(touched.rows)
+            if touched.chosen:
+                self.changes.drop[table], self.changes.append[table] = touched, edited.where(self._is_kept)
+        else:
+            edited = edit(self._tables[table])
+            if not edited.where(self._is_changed).isEmpty():
+                self.changes.replace[table] = edited.where(self._is_kept)
+        return edited.where(self._is_changed)
+
+    def commit(self, warehouse: Warehouse) -> None:
+        """Publish the edits together. Without any there is no new version, and the reports need no recount."""
+        if self.changes.drop or self.changes.replace:
+            warehouse.commit(self._tables, self.changes)
+
+
 def repair_statuses(warehouse: Warehouse) -> DataFrame:
-    """Respell old statuses and requeue attempts that left the queue without a response; returns the changes."""
-    tables = warehouse.current()
+    """Respell old statuses and requeue attempts that left the queue without a response; returns the changes.
+
+    Only the partitions with a faulty row are rewritten, so a run that finds none writes nothing.
+    """
+    edits = _Edits(warehouse.current(), "status IS DISTINCT FROM old_status")
     repaired = {
-        "attempts": maintenance.repair_attempts(tables["attempts"]),
-        "responses": maintenance.respell_statuses(tables["responses"]),
+        "attempts": edits.add("attempts", maintenance.repair_attempts),
+        "responses": edits.add("responses", maintenance.respell_statuses),
     }
-    warehouse.commit(tables, Changes(replace=repaired, notes={DAILY_MARK: None}))
+    edits.commit(warehouse)
     return union_all(
-        rows.where("status <> old_status").selectExpr(
-            f"'{table}' AS table_name", "id", "old_status", "status AS new_status"
-        )
+        rows.selectExpr(f"'{table}' AS table_name", "id", "old_status", "status AS new_status")
         for table, rows in repaired.items()
     )
 
@@ -54,11 +81,12 @@ def repair_statuses(warehouse: Warehouse) -> DataFrame:
 def cascade_delete(warehouse: Warehouse, conditions: Mapping[str, Column | str]) -> DataFrame:
     """Delete the rows that meet each table's condition, and whatever depends on them.
 
-    Returns ``table_name``, ``id`` and ``action`` for every affected row. Foreign keys that dangled before
-    are left as they are. Earlier versions of the warehouse still hold the rows until their folders expire.
+    Returns ``table_name``, ``id`` and ``action`` for every affected row, and rewrites only the tables and partitions
+    that hold one. Foreign keys that dangled before are left as they are. Earlier versions of the warehouse still
+    hold the rows until their folders expire.
     """
-    tables = warehouse.current()
-    marked: dict[str, DataFrame] = {}
+    edits = _Edits(warehouse.current(), "action IS NOT NULL", "action IS DISTINCT FROM 'deleted'")
+    affected: dict[str, DataFrame] = {}
     deleted_ids: dict[str, DataFrame] = {}
     for table in maintenance.DELETE_ORDER:
         parents = {parent for child, _, parent in FOREIGN_KEYS if child == table} & deleted_ids.keys()
@@ -66,22 +94,19 @@ def cascade_delete(warehouse: Warehouse, conditions: Mapping[str, Column | str])
             continue
         condition = conditions.get(table, "false")
         condition = F.expr(condition) if isinstance(condition, str) else condition
-        marked[table] = maintenance.mark_deletes(table, tables[table], condition, deleted_ids)
+        mark = partial(maintenance.mark_deletes, table, condition=condition, deleted_ids=deleted_ids)
+        affected[table] = edits.add(table, mark)
         if any(parent == table for _, _, parent in FOREIGN_KEYS):
-            ids, count = materialize_counted(marked[table].where("action = 'deleted'").select("id"))
+            ids, count = materialize_counted(affected[table].where("action = 'deleted'").select("id"))
             deleted_ids[table] = broadcast_if_small(ids, count)
 
-    kept = {table: rows.where("action IS DISTINCT FROM 'deleted'") for table, rows in marked.items()}
-    changes = Changes(replace=kept, notes={DAILY_MARK: None})
-    if "staged_rows" in kept and "staged_rows" not in conditions:
-        del kept["staged_rows"]
-        changes.drop["staged_rows"] = staged_partitions(tables, deleted_ids["imports"].toDF("import_id"))
+    kept = edits.changes.append
+    if "staged_rows" not in conditions:
+        # These rows go with their import, whose partitions are dropped whole.
+        kept.pop("staged_rows", None)
     if "attempts" in kept:
         # The joins may have scattered the queue over all tasks. The history is one partition and needs no shuffle.
         queue, history = (kept["attempts"].where(f"({OPEN}) {test}") for test in ("IS TRUE", "IS NOT TRUE"))
         kept["attempts"] = history.union(gathered(queue, "attempts"))
-    warehouse.commit(tables, changes)
-    return union_all(
-        rows.where("action IS NOT NULL").selectExpr(f"'{table}' AS table_name", "id", "action")
-        for table, rows in marked.items()
-    )
+    edits.commit(warehouse)
+    return union_all(rows.selectExpr(f"'{table}' AS table_name", "id", "action") for table, rows in affected.items())
