@@ -31,12 +31,17 @@ def stage_arriving_files(
 
     A backlog thus drains in commits of bounded size, and a stop loses one of them at most. The stream only brings
     the names: the ledger keeps a list from being opened twice, and one in parts is read whole when its first part
-    is admitted. Hidden names are found by ``Sweeps``.
+    is admitted.
+
+    ``Sweeps`` find the hidden names and, once no backlog waits, the lists that were empty or rejected when the stream
+    brought them and have been written again since.
     """
-    spark, sweeps = warehouse.spark, Sweeps()
+    spark, sweeps, second_looks = warehouse.spark, Sweeps(), Sweeps()
 
     def stage(increment: Increment) -> None:
         arrivals = [increment.rows] if increment.size else []
+        if increment.size < max_files and not increment.is_repeated and second_looks.is_due():
+            arrivals = [contact_files.visible_urls(spark, landing)]
         if sweeps.is_due():
             arrivals += contact_files.hidden_urls(spark, landing)
         for urls in arrivals:

@@ -57,6 +57,17 @@ def test_arriving_files_are_staged_once(warehouse_of, tmp_path):
     ]
 
 
+def test_lists_that_were_empty_or_rejected_are_staged_once_they_are_sound(warehouse_of, tmp_path):
+    warehouse, landing = warehouse_of(), tmp_path / "landing"
+    landing.mkdir()
+    for empty, headless in (("", "Nome\nA\n"), (f"{HEADER}\nA;1;1\n", f"{HEADER}\nA;2;2\nB;3;3\n")):
+        assert warehouse.current()["staged_rows"].isEmpty()
+        (landing / "a.csv").write_text(empty)
+        (landing / "b.csv").write_text(headless)
+        intake.stage_arriving_files(warehouse, str(landing), str(tmp_path / "progress")).awaitTermination()
+    assert rows(warehouse.current()["imports"], "filename", "total_rows") == [("a.csv", 1), ("b.csv", 2)]
+
+
 def test_a_backlog_drains_in_bounded_increments_and_no_file_is_skipped(warehouse_of, tmp_path):
     warehouse, landing = warehouse_of(), tmp_path / "landing"
     (landing / "filename=parts.csv").mkdir(parents=True)
