@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
-from html.parser import HTMLParser
+from collections import defaultdict
 from typing import NamedTuple
 
+from holdercheck.llm.html_tags import decoded, parse_tag, texts_and_tags
+
 # Where a block lies. The later values mark the article more precisely.
 FURNITURE, UNMARKED, MAIN, ARTICLE = range(4)
 
@@ -36,6 +37,9 @@ _NEUTRAL_WORDS = frozenset(
 )
 _DESCRIPTIVE_PREFIXES = frozenset("category has no tag with".split())
 
+# Pages repeat most of their tags, so what was made of this many short ones is remembered.
+_KNOWN_TAGS, _SHORT_TAG = 20_000, 200
+
 
 class Block(NamedTuple):
     """``path`` names the block's element and its parent.
@@ -53,31 +57,23 @@ class Block(NamedTuple):
     is_link: bool
 
 
-class _Setting(NamedTuple):
-    """What the elements around a place say of it. ``fence`` numbers the nearest that is furniture."""
-
-    zone: int = UNMARKED
-    region: int = 0
-    hint: int = 0
-    fence: int = 0
+class _Tag(NamedTuple):
+    """What a tag says. Its class, id or role may mark the element as furniture, or only hint at that."""
 
-
-class _Element(NamedTuple):
-    """An open element. An inline one repeats the ``block``, ``path``, ``number`` and ``parent`` around it."""
-
-    tag: str
-    block: str
-    path: str
-    number: int
-    parent: int
-    setting: _Setting
+    name: str
+    opens: bool
+    closes: bool
+    is_block: bool
+    is_main: bool
+    is_furniture: bool
+    hints: bool
     unseen: bool
 
 
-def _judge_names(attributes: dict[str, str | None]) -> tuple[bool, bool]:
+def _judge_names(attributes: dict[str, str]) -> tuple[bool, bool]:
     """Whether an element's class, id or role marks it as furniture, and whether one hints at that."""
     hints = False
-    for name in f"{attributes.get('class') or ''} {attributes.get('id') or ''}".split():
+    for name in f"{attributes.get('class', '')} {attributes.get('id', '')}".split():
         words = [word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", name)]
         if _FURNITURE_WORDS.intersection(words) and words[0] not in _DESCRIPTIVE_PREFIXES:
             if all(word in _FURNITURE_WORDS or word in _NEUTRAL_WORDS for word in words):
@@ -86,87 +82,131 @@ def _judge_names(attributes: dict[str, str | None]) -> tuple[bool, bool]:
     return attributes.get("role") in _FURNITURE_ROLES, hints
 
 
-def _is_hidden(attributes: dict[str, str | None]) -> bool:
-    return "hidden" in attributes or "display:none" in (attributes.get("style") or "").replace(" ", "")
+def _is_hidden(attributes: dict[str, str]) -> bool:
+    return "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", "")
 
 
-class _BlockReader(HTMLParser):
-    def __init__(self) -> None:
-        super().__init__()
-        self.blocks: list[tuple[Block, int]] = []
-        self._open, self._counts = [_Element("", "", "</>", 0, 0, _Setting(), False)], Counter()
-        self._parts, self._link_chars, self._elements, self._page_form = [], 0, 0, 0
+class _Tags(dict):
+    """Tags by what stands between their brackets."""
+
+    def __missing__(self, inside: str) -> _Tag:
+        name, attributes, closes_itself = parse_tag(inside)
+        opens, is_main = inside[0] != "/", name == "main" or attributes.get("role") == "main"
+        is_named, hints = (False, False) if name in ("html", "body") else _judge_names(attributes)
+        is_furniture, unseen = is_named or name in _FURNITURE_TAGS, name in _UNSEEN or _is_hidden(attributes)
+        tag = _Tag(name, opens, closes_itself or not opens, name in _BLOCKS, is_main, is_furniture, hints, unseen)
+        if len(inside) <= _SHORT_TAG:
+            if len(self) >= _KNOWN_TAGS:
+                self.clear()
+            self[inside] = tag
+        return tag
+
+
+_TAGS = _Tags()
 
-    def _setting(self, tag: str, attributes: dict[str, str | None]) -> _Setting:
+
+class _Element:
+    """An open element, with what it and those around it say of its content.
+
+    ``place`` is the name, path, number and parent of the nearest block element. ``setting`` is the zone, region and
+    hint of a ``Block``, and the *fence*, which numbers the nearest element that is furniture.
+    """
+
+    __slots__ = ("name", "is_block", "place", "setting", "unseen")
+
+    def __init__(self, name: str, is_block: bool, place: tuple, setting: tuple, unseen: bool) -> None:
+        self.name, self.is_block, self.place, self.setting, self.unseen = name, is_block, place, setting, unseen
+
+
+class _BlockReader:
+    def __init__(self) -> None:
+        self._open = [_Element("", False, ("", "</>", 0, 0), (UNMARKED, 0, 0, 0), False)]
+        self._counts = defaultdict(int)
+        self._blocks, self._parts, self._link_chars, self._elements, self._page_form = [], [], 0, 0, 0
+
+    def read(self, html: str) -> list[tuple[Block, int]]:
+        """The page's blocks, each with its fence."""
+        for text, inside in texts_and_tags(html):
+            if text and not self._open[-1].unseen:
+                self._parts.append(text := decoded(text) if "&" in text else text)
+                if self._counts["a"]:
+                    self._link_chars += len(text.strip())
+            if inside:
+                tag = _TAGS[inside]
+                if tag.opens:
+                    self._start(tag)
+                if tag.closes:
+                    self._end(tag.name, tag.is_block)
+        self._end_block()
+        return self._blocks
+
+    def _setting(self, tag: _Tag) -> tuple[int, int, int, int]:
         (zone, region, hint, fence), number = self._open[-1].setting, self._elements
-        if tag == "main" or attributes.get("role") == "main":
-            return _Setting(ARTICLE, region) if zone == ARTICLE else _Setting(MAIN, number)
-        is_named, hints = _judge_names(attributes) if attributes and tag not in ("html", "body") else (False, False)
-        if tag == "form" and not fence:
+        if tag.is_main:
+            return (ARTICLE, region, 0, 0) if zone == ARTICLE else (MAIN, number, 0, 0)
+        if tag.name == "form" and not fence:
             self._page_form = number
-        if tag == "article":
+        if tag.name == "article":
             # An article within another is a comment on it. Some sites wrap the whole page in one form.
             fence = number if zone == ARTICLE else 0 if fence == self._page_form else fence
             zone, region = ARTICLE, number
-        if is_named or tag in _FURNITURE_TAGS or (tag == "header" and zone == UNMARKED and not fence):
+        if tag.is_furniture or (tag.name == "header" and zone == UNMARKED and not fence):
             fence = number
-        return _Setting(zone, region, number if hints else hint, fence)
+        return zone, region, number if tag.hints else hint, fence
 
-    def end_block(self) -> None:
-        if text := " ".join("".join(self._parts).split()):
-            element, is_link = self._open[-1], 2 * self._link_chars > len(text)
-            *place, fence = element.setting
-            self.blocks.append((Block(text, element.path, element.parent, *place, is_link), fence))
+    def _end_block(self) -> None:
+        if not self._parts:
+            return
+        text = "".join(self._parts).strip()
+        # Of all white space only the plain space is printable.
+        if "  " in text or not text.isprintable():
+            text = " ".join(text.split())
+        if text:
+            (_, path, _, parent), (zone, region, hint, fence) = self._open[-1].place, self._open[-1].setting
+            is_link = 2 * self._link_chars > len(text)
+            self._blocks.append((Block(text, path, parent, zone, region, hint, is_link), fence))
         self._parts, self._link_chars = [], 0
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in _BLOCKS:
-            self.end_block()
-            around = self._open[-1].block
-            if around == "p" or (around == tag and tag in _CLOSED_BY_SIBLING):
-                self.handle_endtag(around)
-        if tag == "br":
-            self._parts.append(" ")
-        if tag in _VOID:
+    def _start(self, tag: _Tag) -> None:
+        name = tag.name
+        if tag.is_block:
+            self._end_block()
+            around = self._open[-1].place[0]
+            if around == "p" or (around == name and name in _CLOSED_BY_SIBLING):
+                self._end(around, True)
+        if name in _VOID:
+            if name == "br":
+                self._parts.append(" ")
             return
-        attributes, outer = dict(attrs), self._open[-1]
-        self._counts[tag] += 1
+        outer = self._open[-1]
+        self._counts[name] += 1
         self._elements += 1
-        setting, unseen = self._setting(tag, attributes), outer.unseen or tag in _UNSEEN or _is_hidden(attributes)
-        if tag in _BLOCKS:
-            path = f"<{outer.block}/{tag}>"
-            self._open.append(_Element(tag, tag, path, self._elements, outer.number, setting, unseen))
+        place, setting, unseen = outer.place, self._setting(tag), outer.unseen or tag.unseen
+        if tag.is_block:
+            place = name, f"<{place[0]}/{name}>", self._elements, place[2]
         else:
-            self._open.append(_Element(tag, *outer[1:-1], unseen or setting.fence == self._elements))
+            unseen = unseen or setting[-1] == self._elements
+        self._open.append(_Element(name, tag.is_block, place, setting, unseen))
 
-    def handle_endtag(self, tag: str) -> None:
-        while self._counts[tag]:
-            if self._open[-1].tag in _BLOCKS:
-                if tag not in _BLOCKS and not self._open[-1].unseen:
+    def _end(self, name: str, is_block: bool) -> None:
+        while self._counts[name]:
+            if self._open[-1].is_block:
+                if not is_block and not self._open[-1].unseen:
                     return
-                self.end_block()
-            closed = self._open.pop().tag
+                self._end_block()
+            closed = self._open.pop().name
             self._counts[closed] -= 1
-            if closed == tag:
+            if closed == name:
                 return
 
-    def handle_data(self, data: str) -> None:
-        if not self._open[-1].unseen:
-            self._parts.append(data)
-            self._link_chars += len(data.strip()) if self._counts["a"] else 0
-
-    def parse_marked_section(self, start: int, report: int = 1) -> int:
-        """Read ``<![...>`` as a comment, as browsers do. The inherited method raises on unknown keywords."""
-        return self.parse_bogus_comment(start, report)
-
 
 def _wrapper(fenced: list[tuple[Block, int]]) -> int:
     """The element that passes for furniture but holds most of the page, with its headline or as its only article."""
-    chars = Counter()
+    chars = defaultdict(int)
     for block, fence in fenced:
         chars[fence] += 0 if block.is_link else len(block.text)
     largest = max(chars, key=chars.get, default=0)
-    if not largest or 2 * chars[largest] <= chars.total():
+    if not largest or 2 * chars[largest] <= sum(chars.values()):
         return 0
     has_headline = {fence for block, fence in fenced if block.path.endswith("/h1>")} & {0, largest} == {largest}
     marked = {fence for block, fence in fenced if block.zone > UNMARKED}
@@ -175,10 +215,6 @@ def _wrapper(fenced: list[tuple[Block, int]]) -> int:
 
 def read_blocks(html: str) -> list[Block]:
     """The blocks in page order, with references decoded and white space collapsed. Any string is accepted."""
-    reader = _BlockReader()
-    # Decoding fails on numbers with thousands of digits, all of which stand for the replacement character.
-    reader.feed(re.sub(r"&#0*([0-9]{1,8})[0-9]*", r"&#\1", html))
-    reader.close()
-    reader.end_block()
-    unfenced = 0, _wrapper(reader.blocks)
-    return [block if fence in unfenced else block._replace(zone=FURNITURE) for block, fence in reader.blocks]
+    fenced = _BlockReader().read(html)
+    unfenced = 0, _wrapper(fenced)
+    return [block if fence in unfenced else Block(*block[:3], FURNITURE, *block[4:]) for block, fence in fenced]

@@ -9,9 +9,9 @@ unique but no article, an article that was copied is repeated but no boilerplate
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -47,7 +47,8 @@ _SHARES = 4
 # ``monotonically_increasing_id`` numbers the arrays, and so tells which task has stored one.
 _TASK = "shiftright({}, 33)"
 
-_BASE = 0x9E3779B97F4A7C15
+_BASE = np.uint64(0x9E3779B97F4A7C15)
+_FIRST_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 
 
 @dataclass(frozen=True)
@@ -76,62 +77,91 @@ class _Keys(NamedTuple):
     pages: np.ndarray
 
 
-def _token_lines(array: pa.RecordBatch) -> tuple[pa.Array, np.ndarray]:
-    """Each block's path and words, every one followed by a space, and where each page's blocks begin."""
-    lines = pc.binary_join_element_wise(array["path"].flatten(), array["text"].flatten(), "", " ")
-    return lines, offsets_of(pc.list_value_length(array["text"]).to_numpy())
+class _Tokens(NamedTuple):
+    """The ``hashes`` of each block's path and words, and the offsets at which ``blocks`` and ``pages`` begin in them.
+
+    The same word is a different token on each of the pages' ``hosts``.
+    """
+
+    hashes: np.ndarray
+    blocks: np.ndarray
+    pages: np.ndarray
+    hosts: np.ndarray
+
 
+def _token_hashes(stream: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """A hash of the bytes from each bound to the next. They are read eight at a time, and most tokens have no more."""
+    padded = np.concatenate([stream, np.zeros(8, np.uint8)])
+    eights = np.ndarray(len(stream) + 1, "<u8", padded, strides=(1,))
+    starts, sizes = bounds[:-1], np.diff(bounds)
+    hashes = eights[starts] & _FIRST_BYTES.take(sizes, mode="clip")
 
-def _powers(base: int, count: int) -> np.ndarray:
-    """``base`` to the powers from 1 to ``count``, modulo 2**64."""
-    low = np.cumprod(np.full(1024, base, np.uint64))
-    return np.outer(low[-1] ** np.arange(count // 1024 + 1, dtype=np.uint64), low).ravel()[:count]
+    long = np.flatnonzero(sizes > 8)
+    offsets = offsets_of((sizes[long] - 1) // 8)
+    owners = owners_of(offsets)
+    skipped = 8 * (np.arange(offsets[-1]) - offsets[owners] + 1)
+    further = eights[starts[long][owners] + skipped] & _FIRST_BYTES.take(sizes[long][owners] - skipped, mode="clip")
+    hashes[long] += np.add.reduceat(mix(further + skipped.view(np.uint64) * _BASE), offsets[:-1])
+    return mix(hashes)
 
 
-def _keys(array: pa.RecordBatch, length: int) -> _Keys:
-    """Hash by prefix sums over the bytes, which is several times cheaper than splitting the text into words."""
-    lines, first_blocks = _token_lines(array)
-    first_bytes = offsets_of(byte_sizes(lines))[first_blocks]
+def _first_blocks(array: pa.RecordBatch) -> np.ndarray:
+    return offsets_of(pc.list_value_length(array["text"]).to_numpy())
+
+
+def _tokens(array: pa.RecordBatch) -> _Tokens:
+    """Hash the bytes where they lie, which is several times cheaper than splitting the text into words."""
+    lines = pc.binary_join_element_wise(array["path"].flatten(), array["text"].flatten(), "", " ")
+    first_bytes = offsets_of(byte_sizes(lines))
     stream = np.frombuffer(lines.buffers()[2] or b"", np.uint8, first_bytes[-1])
     bounds = np.concatenate([[0], np.flatnonzero(stream == ord(" ")) + 1])
-    terms = _powers(_BASE, len(stream))
-    terms *= stream
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(terms, out=terms)[bounds[1:] - 1]])
+    blocks, hosts = np.searchsorted(bounds, first_bytes), array["host"].to_numpy().view(np.uint64)
+    pages = blocks[_first_blocks(array)]
+    return _Tokens(_token_hashes(stream, bounds) + np.repeat(hosts, np.diff(pages)), blocks, pages, hosts)
 
-    first_tokens = np.searchsorted(bounds, first_bytes)
-    pages, hosts = owners_of(first_tokens), array["host"].to_numpy().view(np.uint64)
-    starts = np.flatnonzero(np.arange(len(pages)) + length <= first_tokens[1:][pages])
-    hashes = (sums[starts + length] - sums[starts]) * _powers(pow(_BASE, -1, 2**64), len(stream))[bounds[starts]]
-    pages = pages[starts]
-    return _Keys(np.concatenate([mix(hashes + hosts[pages]), hosts]), np.concatenate([pages, np.arange(len(array))]))
+
+def _keys(tokens: _Tokens, length: int) -> _Keys:
+    hashes, pages = tokens.hashes.copy(), owners_of(tokens.pages)
+    for ahead in range(1, length):
+        hashes *= _BASE
+        hashes[:-ahead] += tokens.hashes[ahead:]
+    fits = np.arange(length, len(pages) + length) <= tokens.pages[1:][pages]
+    return _Keys(np.append(mix(hashes[fits]), tokens.hosts), np.append(pages[fits], np.arange(len(tokens.hosts))))
 
 
 def _repetition(
     array: pa.RecordBatch, counted: np.ndarray, answers: pa.StructArray | None, n_buckets: int, repeats: Repeats
 ) -> list[list[bool]]:
     """Which of all the array's blocks are repeated, and which are template. An end mark follows each page's tokens."""
-    lines, first_blocks = _token_lines(array)
-    words = split_words(lines)
-    first_words = words.offsets[first_blocks]
-    codes = np.insert(words.codes, first_words[1:], len(words.vocabulary) + np.arange(len(array)))
-    offsets = offsets_of(np.diff(first_words) + 1)
-    pages, marks_before = owners_of(offsets), owners_of(first_blocks)
+    tokens = _tokens(array)
+    encoded = pa.array(tokens.hashes).dictionary_encode()
+    codes = np.insert(encoded.indices.to_numpy(), tokens.pages[1:], len(encoded.dictionary) + np.arange(len(array)))
+    offsets = offsets_of(np.diff(tokens.pages) + 1)
+    pages, marks_before = owners_of(offsets), owners_of(_first_blocks(array))
     starts = np.flatnonzero(np.arange(len(codes)) + repeats.min_tokens < offsets[1:][pages])
 
-    others = counted_elsewhere(_keys(array, repeats.min_tokens).keys, answers, n_buckets)
+    others = counted_elsewhere(_keys(tokens, repeats.min_tokens).keys, answers, n_buckets)
     elsewhere = np.zeros(len(codes), np.int64)
     elsewhere[starts], other_pages = np.split(others, [len(starts)])
-    _, hosts = np.unique(array["host"].to_numpy(), return_inverse=True)
+    _, hosts = np.unique(tokens.hosts, return_inverse=True)
     host_pages = np.bincount(hosts, counted)[hosts] + other_pages
     supports = [2, np.maximum(repeats.template_pages, repeats.template_share * host_pages)[pages]]
-    # The same word is a different token on each host.
-    tokens = pa.array(hosts[pages] << 32 | codes).dictionary_encode().indices.to_numpy()
-    covers = covered_by_repeats(tokens, pages, repeats.min_tokens, supports, counted, elsewhere)
-    firsts, ends = words.offsets[:-1] + marks_before + 1, words.offsets[1:] + marks_before
+    covers = covered_by_repeats(codes, pages, repeats.min_tokens, supports, counted, elsewhere)
+    firsts, ends = tokens.blocks[:-1] + marks_before + 1, tokens.blocks[1:] + marks_before
     enough = repeats.min_cover * (ends - firsts)
     return [(sums[ends] - sums[firsts] >= enough).tolist() for sums in map(offsets_of, covers)]
 
 
+def _articles(array: pa.RecordBatch, repeated: list[bool], template: list[bool]) -> pa.RecordBatch:
+    """The article and the number of repeated blocks for each row that has one of the array's pages."""
+    fields = (array[name].flatten().to_numpy(zero_copy_only=False).tolist() for name in Block._fields)
+    blocks, spans = list(map(Block, *fields)), [slice(*span) for span in pairwise(_first_blocks(array).tolist())]
+    texts = pa.array([article_text(blocks[own], repeated[own], template[own]) for own in spans], pa.string())
+    counts, pages = pa.array([sum(repeated[own]) for own in spans]), pc.list_parent_indices(array["urls"])
+    places = array["page_ids"].flatten(), array["urls"].flatten()
+    return pa.record_batch([*places, texts.take(pages), counts.take(pages)], _TEXTS)
+
+
 def _packed(pages: dict[bytes, dict], chars: int) -> pa.RecordBatch:
     """Distinct pages by their digests as one row, compressed so that it is as small in a shuffle as on disk."""
     sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 3), use_threads=False)
@@ -165,12 +195,12 @@ def _stored_arrays(pages: DataFrame, pages_per_array: int) -> tuple[DataFrame, i
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, count, chars = {}, 0, 0
         for row in (row.as_py() for batch in batches for row in batch.to_struct_array()):
-            blocks = read_blocks(row["html"] or "")
-            digest = xxhash.xxh3_128_digest(json.dumps([row["host"], blocks]).encode())
+            texts, *markup = list(zip(*read_blocks(row["html"] or ""))) or [()] * len(Block._fields)
+            digest = xxhash.xxh3_128_digest("\n".join([repr((row["host"], markup)), *texts]).encode())
             if digest not in held:
-                fields = {name: [block[place] for block in blocks] for place, name in enumerate(Block._fields)}
+                fields = dict(zip(Block._fields, [texts, *markup]))
                 held[digest] = {"host": row["host"], "page_ids": [], "urls": [], **fields}
-                chars += sum(map(len, fields["text"]))
+                chars += sum(map(len, texts))
             held[digest]["page_ids"].append(row["page_id"])
             held[digest]["urls"].append(row["url"])
             count += 1
@@ -199,7 +229,7 @@ def _page_counts(arrays: DataFrame, length: int, n_buckets: int, share: int) ->
     @releasing
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row, array, counted in _unpacked(batches):
-            keys, pages = _keys(array, length)
+            keys, pages = _keys(_tokens(array), length)
             chosen = np.flatnonzero(buckets_of(keys, n_buckets) % _SHARES == share)
             keys, codes = np.unique(keys[chosen], return_inverse=True)
             pairs = np.sort(codes * len(array) + pages[chosen])
@@ -224,13 +254,7 @@ def extract_main_text(pages: DataFrame, repeats: Repeats = Repeats()) -> DataFra
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row, array, counted in _unpacked(batches):
             repeated, template = _repetition(array, counted, row["answers"].values, n_buckets, repeats)
-            texts, own = [], slice(0, 0)
-            for page in array.to_pylist():
-                blocks = list(map(Block, *(page[name] for name in Block._fields)))
-                own = slice(own.stop, own.stop + len(blocks))
-                outcome = article_text(blocks, repeated[own], template[own]), sum(repeated[own])
-                texts += [(*place, *outcome) for place in zip(page["page_ids"], page["urls"])]
-            yield pa.record_batch(list(zip(*texts)), _TEXTS)
+            yield _articles(array, repeated, template)
 
     answers = union_all(
         store(answer_counts(_page_counts(arrays, repeats.min_tokens, n_buckets, share)), "shared-substrings")

@@ -10,22 +10,24 @@ from holdercheck.llm.batches import run_starts
 
 
 def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """Sort the suffixes by their first ``depth`` tokens and then by position, doubling the prefix each pass.
+    """Sort the suffixes by their first ``depth`` tokens and then by position.
 
+    Each pass sorts by as many ranks of the pass before as fit 63 bits, so it at least doubles the sorted prefix.
     Tokens are integers from 0 to below twice their number. Returns the suffixes' positions in that order, and for
     each the rank of its prefix. Neighbours of equal rank have a common prefix of ``depth`` tokens or more.
     """
-    count = len(tokens)
     ranks, sorted_to = tokens.astype(np.int64) + 1, 1
     while sorted_to < depth:
-        step = min(sorted_to, depth - sorted_to)
-        keys = ranks * (2 * count + 1)
-        keys[:-step] += ranks[step:]
+        bits, keys, stride = int(ranks.max(initial=1)).bit_length(), ranks.copy(), sorted_to
+        sorted_to = min(stride * (63 // bits), depth)
+        for ahead in (*range(stride, sorted_to - stride, stride), sorted_to - stride):
+            keys <<= bits
+            keys[:-ahead] |= ranks[ahead:]
         order = np.argsort(keys)
         ranks[order] = np.cumsum(run_starts(keys[order]))
-        sorted_to += step
-    ranks, positions = np.divmod(np.sort(ranks * count + np.arange(count)), count)
-    return positions, ranks
+    bits = len(tokens).bit_length()
+    ordered = np.sort(ranks << bits | np.arange(len(tokens)))
+    return ordered & ((1 << bits) - 1), ordered >> bits
 
 
 def covered_by_repeats(

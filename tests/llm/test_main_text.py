@@ -11,7 +11,7 @@ from hypothesis import given, settings, strategies
 
 from holdercheck.llm.html_blocks import FURNITURE, read_blocks
 from holdercheck.llm.main_text import Repeats, extract_main_text
-from holdercheck.llm.suffix_array import covered_by_repeats
+from holdercheck.llm.suffix_array import covered_by_repeats, suffix_array
 from tests.llm.corpora import prose, table
 from tests.support import rows
 
@@ -40,6 +40,23 @@ def test_the_suffix_array_finds_what_a_search_of_all_substrings_finds(length):
         assert found.tolist() == [is_covered(page, at, support) for page in pages for at in range(len(page))]
 
 
+@pytest.mark.parametrize("kinds, count, depth", [(2, 0, 8), (2, 3, 8), (2, 300, 70), (3, 900, 8), (5000, 3000, 13)])
+def test_suffixes_are_in_the_order_of_a_plain_sort(kinds, count, depth):
+    tokens = np.random.default_rng(count).integers(0, kinds, count).tolist() * 2
+    positions, ranks = suffix_array(np.array(tokens, np.int64), depth)
+    assert positions.tolist() == sorted(range(len(tokens)), key=lambda at: tokens[at : at + depth])
+    prefixes = [tokens[at : at + depth] for at in positions]
+    assert (np.diff(ranks) == 0).tolist() == [one == other for one, other in zip(prefixes, prefixes[1:])]
+
+
+def test_words_that_differ_only_in_a_late_byte_or_in_order_are_no_repeat_across_arrays(spark):
+    words = ["a" * 7, "a" * 8, "a" * 16, "a" * 40 + "b", "a" * 40 + "c", "a" * 8 + "b" * 8 + "c" * 8]
+    words += ["a" * 8 + "c" * 8 + "b" * 8, "é" * 30, "é" * 30]
+    pages = [(n, "http://a.test/", f"<p>{f'{word} ' * 12}<p>page{n}") for n, word in enumerate(words)]
+    found = extract_main_text(table(spark, "pages", pages), Repeats(pages_per_array=1))
+    assert rows(found, "page_id", "n_repeated") == [(n, words.count(word) - 1) for n, word in enumerate(words)]
+
+
 def test_repetition_alone_finds_the_article_on_a_host_of_several_arrays(spark):
     def page(number):
         menu = "".join(f"<div>{entry}</div>" for entry in ("Home", "News", "Sport", "About us", "Jobs"))
