@@ -1,15 +1,17 @@
-"""Looking up the keys of a load in tables that are far larger, without shuffling those tables."""
+"""Looking up the keys of a load or a claim in tables that are far larger, without shuffling those tables."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from functools import partial
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from holdercheck.operators.joins import BROADCAST_ROWS, narrow_to
+from holdercheck.schemas import IDS_PER_RANGE
 from holdercheck.scratch import new_folder
 from holdercheck.session import changed_settings
 
@@ -19,6 +21,30 @@ _BITS_PER_KEY = 10
 
 _MOST_BYTES_PER_KEY = 1000
 
+# The most intervals in one condition on ids, which Parquet tests against every row group.
+_MOST_SPANS = 64
+
+
+def id_ranges(column: str) -> Column:
+    """An aggregate: the numbers of the ranges of ``IDS_PER_RANGE`` in which the column has an id."""
+    return F.expr(f"collect_set({column} DIV {IDS_PER_RANGE} - int({column} % {IDS_PER_RANGE} < 0))")
+
+
+def within_ranges(stored: DataFrame, ranges: Iterable[int]) -> DataFrame:
+    """At least the rows whose ``id`` is in these ``id_ranges``. Between many, only the widest gaps are left out.
+
+    Entities are written in the order of their ids, so the scan skips the row groups in the gaps.
+    """
+    ranges = sorted(ranges)
+    gaps = [(last, following) for last, following in pairwise(ranges) if following > last + 1]
+    widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _MOST_SPANS - 1]
+    ends = sorted([*ranges[:1], *(end for gap in widest for end in gap), *ranges[-1:]])
+    spans = [
+        f"(id >= {max(first * IDS_PER_RANGE, -(2**63))} AND id <= {min((last + 1) * IDS_PER_RANGE, 2**63) - 1})"
+        for first, last in zip(ends[::2], ends[1::2])
+    ]
+    return stored.where(" OR ".join(spans) or "false")
+
 
 @contextmanager
 def narrowing(spark: SparkSession, count: int) -> Iterator[Callable[[DataFrame, DataFrame], DataFrame]]:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from holdercheck.functions.dates import moment, second_key
 from holdercheck.operators.joins import broadcast_if_small, flag_members
+from holdercheck.operators.key_filters import id_ranges, within_ranges
 from holdercheck.operators.ordering import first_per_key, number_few, number_rows, top_rows
-from holdercheck.scratch import materialize_counted
+from holdercheck.scratch import materialize_counted, materialize_with
 
 BATCH_SIZE = 2000
 CLAIM_LIFETIME = timedelta(hours=2)
@@ -90,21 +91,47 @@ def next_batch(queue: DataFrame, size: int | None = None, policy: Policy = Polic
 
 
 def oldest_claimable(
-    attempts: DataFrame, customers: DataFrame, units: DataFrame, size: int | None = None, policy: Policy = Policy()
+    fronts: Iterable[DataFrame],
+    customers: DataFrame,
+    units: DataFrame,
+    size: int | None = None,
+    policy: Policy = Policy(),
 ) -> tuple[DataFrame, int]:
     """The ``next_batch`` of the ``claimable`` attempts, materialized, and its size.
 
-    Nearly every attempt is claimable, so the head of the queue is tried first, which shuffles none of the
-    three tables. The whole queue is joined only if that head has too few, or to deduplicate it.
+    ``fronts`` are ever longer beginnings of the queue, the last of them all of it. The first that fills the batch
+    gives it, and the later ones are never read.
     """
     size = batch_size(size)
+    for attempts in fronts:
+        batch, found = _batch_within(attempts, customers, units, size, policy)
+        if found == size:
+            break
+    return batch, found
+
+
+def _batch_within(
+    attempts: DataFrame, customers: DataFrame, units: DataFrame, size: int, policy: Policy
+) -> tuple[DataFrame, int]:
+    """Nearly every attempt is claimable, so the head of the queue is tried first.
+
+    That shuffles none of the three tables, and reads customers and units only around the ids of the head. All the
+    attempts are joined only if that head has too few, or to deduplicate them.
+    """
     waiting = attempts.where(policy.waiting()).select(*QUEUE_ORDER, "customer_id", "unit_id", "status")
     if not policy.deduplicate:
-        head, head_size = materialize_counted(top_rows(waiting, [policy.priority(), *QUEUE_ORDER], HEAD_BATCHES * size))
-        named = broadcast_if_small(head, head_size).join(_tax_ids(customers), "customer_id")
-        resolved = broadcast_if_small(named, head_size).join(_unit_numbers(units), "unit_id")
+        head, seen = materialize_with(
+            top_rows(waiting, [policy.priority(), *QUEUE_ORDER], HEAD_BATCHES * size),
+            size=F.count("*"),
+            customers=id_ranges("customer_id"),
+            units=id_ranges("unit_id"),
+        )
+        tax_ids = _tax_ids(within_ranges(customers, seen["customers"]))
+        numbers = _unit_numbers(within_ranges(units, seen["units"]))
+        named = broadcast_if_small(head, seen["size"]).join(tax_ids, "customer_id")
+        resolved = broadcast_if_small(named, seen["size"]).join(numbers, "unit_id")
         batch, found = materialize_counted(next_batch(resolved, size, policy))
-        if found == size or head_size < HEAD_BATCHES * size:
+        if found == size or seen["size"] < HEAD_BATCHES * size:
             return batch, found
     return materialize_counted(next_batch(claimable(waiting, customers, units, policy), size, policy))
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 from functools import partial
@@ -19,11 +20,14 @@ from holdercheck.parallel import run_together
 from holdercheck.plans.reporting import DAILY_MARK
 from holdercheck.schemas import OPEN_PHASES
 from holdercheck.sources.batch_files import Exchange, write_batches, write_manifests
-from holdercheck.sources.tables import Tables
+from holdercheck.sources.tables import Partitions, Tables, partition_value, partitions_of
 from holdercheck.sources.warehouse import Changes, Warehouse
 
 log = logging.getLogger(__name__)
 
+# A claim first reads the earliest days with so many partitions, and so many times more whenever those fall short.
+FRONT_PARTITIONS = 8
+
 
 @dataclass(frozen=True)
 class Claim:
@@ -50,13 +54,13 @@ def claim_batch(
 
 def choose_batch(tables: Tables, now: datetime, size: int | None, policy: Policy) -> Claim:
     """The next batch, which is not claimed yet."""
-    batch, count = queue.oldest_claimable(*_queue_tables(tables), size, policy)
+    batch, count = queue.oldest_claimable(_fronts(tables, policy), tables["customers"], tables["units"], size, policy)
     return _as_claim(batch.withColumn("batch_no", F.lit(1)), count, tables, now)
 
 
 def choose_all(tables: Tables, now: datetime, size: int | None, policy: Policy) -> Claim:
     """The whole queue as consecutive batches, which are not claimed yet."""
-    batches = queue.plan_batches(*_queue_tables(tables), size, policy)
+    batches = queue.plan_batches(tables.open_rows("attempts"), tables["customers"], tables["units"], size, policy)
     return _as_claim(batches, batches.count(), tables, now)
 
 
@@ -73,12 +77,8 @@ def prepare_claim(
 
     exchange = Exchange(warehouse.root / f"exchange/{now:%Y%m%d_%H%M%S}-{uuid.uuid4().hex[:8]}")
     ids = broadcast_if_small(claim.records.selectExpr("attempt_id AS id"), claim.size)
-
-    def claimed(attempts: DataFrame) -> DataFrame:
-        return attempts.join(ids, "id", "left_semi")
-
     steps = [
-        partial(tables.partitions_with, "attempts", claimed, *OPEN_PHASES["attempts"]),
+        partial(_claimed_partitions, tables, claim, ids),
         partial(write_batches, claim.records, exchange.batches),
         partial(write_manifests, claim.records, exchange.manifests),
     ]
@@ -104,8 +104,28 @@ def release_stale_claims(warehouse: Warehouse, now: datetime, lifetime: timedelt
     return stale.chosen
 
 
-def _queue_tables(tables: Tables) -> tuple[DataFrame, DataFrame, DataFrame]:
-    return tables.open_rows("attempts"), tables["customers"], tables["units"]
+def _fronts(tables: Tables, policy: Policy) -> Iterator[DataFrame]:
+    """The pending attempts up to ever later days, whose successors are not even listed, and then the whole queue.
+
+    A policy that deduplicates or prefers another status gets the whole at once, since its choice may lie anywhere.
+    """
+    if policy.statuses[0] == "pending" and not policy.deduplicate:
+        names = [name for name in tables.partition_names("attempts") if partition_value(name, "phase") == "pending"]
+        dated, count = sorted((partition_value(name, "queued_on"), name) for name in names), FRONT_PARTITIONS
+        while count < len(dated) and (day := dated[count - 1][0]) < dated[-1][0]:
+            early = [name for queued_on, name in dated if queued_on <= day]
+            pending = tables.pruned("attempts", set(early)).open_rows("attempts", "pending")
+            yield pending.where(f"nvl(date(updated_at) < DATE '{dated[len(early)][0]}', true)")
+            count = FRONT_PARTITIONS * len(early)
+    yield tables.open_rows("attempts")
+
+
+def _claimed_partitions(tables: Tables, claim: Claim, ids: DataFrame) -> Partitions:
+    """In a long queue only those partitions are searched that the claimed attempts' own values name."""
+    if len(tables.partition_names("attempts")) > FRONT_PARTITIONS:
+        claimed = claim.records.selectExpr("attempt_id AS id", "status", "queued_at AS updated_at")
+        tables = tables.pruned("attempts", partitions_of(claimed, "attempts"))
+    return tables.partitions_with("attempts", lambda rows: rows.join(ids, "id", "left_semi"), *OPEN_PHASES["attempts"])
 
 
 def _as_claim(batch: DataFrame, size: int, tables: Tables, now: datetime) -> Claim:

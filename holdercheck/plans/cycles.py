@@ -21,7 +21,7 @@ from holdercheck.operators.results import match, match_in_order
 from holdercheck.plans import claims, lookups, recording, reporting
 from holdercheck.sources.batch_files import Exchange, read_manifest_records, read_results
 from holdercheck.sources.tables import Tables
-from holdercheck.sources.warehouse import Warehouse
+from holdercheck.sources.warehouse import Changes, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -31,6 +31,9 @@ CYCLE_INTERVAL = timedelta(seconds=60)
 _LAST_START = "last_cycle_started_at"
 _OPEN_BATCH = "open_cycle_batch"
 
+# The version that the last entry was logged in, and how many pending attempts were claimed from then up to another.
+_TALLY = "cycle_queue_tally"
+
 
 def run_cycle(
     warehouse: Warehouse,
@@ -117,10 +120,12 @@ def _start(warehouse: Warehouse, now: datetime, size: int | None, policy: Policy
     claim, changes = claims.prepare_claim(warehouse, tables, chosen, now, policy)
     changes.notes[_LAST_START] = now.isoformat()
     if claim.exchange is None:
-        changes.append["cycle_log"] = _log_entry(tables, now)
+        _add_log_entry(changes, tables, now)
     else:
         changes.notes[_OPEN_BATCH] = {"exchange": claim.exchange.root, "claimed": claim.size}
         changes.notes[_OPEN_BATCH]["deduplicated"] = policy.deduplicate
+        if (tally := _tally(tables)) and set(policy.statuses) == {"pending"}:
+            changes.notes[_TALLY] = tally | {"up_to": tables.version + 1, "claimed": claim.size}
     warehouse.commit(tables, changes)
     return claim.exchange is not None
 
@@ -146,14 +151,33 @@ def _record(warehouse: Warehouse, exchange: Exchange, now: datetime, close: bool
     # While the batch stays open its own claims must not be released, however long the outage lasts.
     recorded, changes = recording.prepare_recording(tables, records, results, now, close, rules)
     counts = recorded.applied, recorded.active, recorded.inactive, recorded.released
-    changes.append["cycle_log"] = _log_entry(tables, started_at, batch["claimed"], *counts)
+    _add_log_entry(changes, tables, started_at, batch["claimed"], *counts)
     if close:
         changes.notes[_OPEN_BATCH] = None
     warehouse.commit(tables, changes)
     log.info("the cycle of %s recorded %d answers to %d claims", started_at, recorded.applied, batch["claimed"])
 
 
-def _log_entry(
+def _tally(tables: Tables) -> dict[str, int] | None:
+    """The ``_TALLY``, unless another job has changed the attempts since."""
+    tally = tables.notes.get(_TALLY)
+    return tally if tally and tables.changed_in.get("attempts", 0) <= tally["up_to"] else None
+
+
+def _queue_sizes(tables: Tables) -> DataFrame:
+    """One row with the numbers of ``pending`` and ``processing`` attempts.
+
+    A cycle that follows another takes them from the log, so that a loop counts the queue only once.
+    """
+    if tally := _tally(tables):
+        entry, claimed = tables.since(tally["logged_in"] - 1)["cycle_log"], tally["claimed"]
+        return entry.selectExpr(f"pending_after - {claimed} AS pending", f"processing_after + {claimed} AS processing")
+    counts = (f"count_if(status = '{status}') AS {status}" for status in ("pending", "processing"))
+    return tables.open_rows("attempts").selectExpr(*counts)
+
+
+def _add_log_entry(
+    changes: Changes,
     tables: Tables,
     started_at: datetime,
     claimed: int = 0,
@@ -161,10 +185,10 @@ def _log_entry(
     active: int = 0,
     inactive: int = 0,
     released: int = 0,
-) -> DataFrame:
-    """What a cycle does to the attempts in ``tables``, as one row. An unresolved answer is queued as well."""
+) -> None:
+    """Log what a cycle does to the attempts in ``tables``, as one row. An unresolved answer is queued as well."""
     unresolved, returned = applied - active - inactive, applied + released
-    return tables.open_rows("attempts").selectExpr(
+    changes.append["cycle_log"] = _queue_sizes(tables).selectExpr(
         f"TIMESTAMP_NTZ '{started_at}' AS started_at",
         f"{tables.version} AS version",
         f"{claimed} AS claimed",
@@ -172,6 +196,7 @@ def _log_entry(
         f"{inactive} AS inactive",
         f"{unresolved} AS unresolved",
         f"{released} AS released",
-        f"count_if(status = 'pending') + {returned + unresolved} AS pending_after",
-        f"count_if(status = 'processing') - {returned} AS processing_after",
+        f"pending + {returned + unresolved} AS pending_after",
+        f"processing - {returned} AS processing_after",
     )
+    changes.notes[_TALLY] = {"logged_in": tables.version + 1, "up_to": tables.version + 1, "claimed": 0}

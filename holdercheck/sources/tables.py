@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Container, Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 from typing import Any, NamedTuple
 
@@ -87,6 +87,18 @@ class Tables:
         """The rows of partitions that ``partitions_with`` has named."""
         return _within(self._read(table, located=True), names)
 
+    def partition_names(self, table: str) -> list[str]:
+        """The name of each partition folder of a table. Several versions may have written one of the same name."""
+        return [name for part in self.parts.get(table, []) for name in part.partitions or ()]
+
+    def pruned(self, table: str, names: Container[str]) -> Tables:
+        """A view that lists only the named partition folders. Attached rows have none and stay, so still filter."""
+        parts = [
+            part._replace(partitions=part.partitions and [name for name in part.partitions if name in names])
+            for part in self.parts.get(table, [])
+        ]
+        return Tables(self.spark, self.version, self.parts | {table: parts})
+
     def since(self, version: int) -> Tables:
         """Only the rows that were written after a version."""
         later = {table: [part for part in parts if part.version > version] for table, parts in self.parts.items()}
@@ -158,6 +170,18 @@ def _within(located: DataFrame, names: dict[int, set[str]]) -> DataFrame:
     return rows.drop("_version", "_partition")
 
 
+def partitions_of(rows: DataFrame, table: str) -> set[str]:
+    """The names of the partitions to which these rows belong by their values."""
+    placed = rows.withColumns({name: F.expr(value) for name, value in partition_columns(table).items()})
+    return {name for (name,) in placed.selectExpr(_partition_name(table)).distinct().collect()}
+
+
+def partition_value(name: str, column: str) -> str:
+    """The value that a partition's name gives a column, or '' for null."""
+    value = dict(level.split("=") for level in name.split("/"))[column]
+    return "" if value == _NULL_PARTITION else value
+
+
 def gathered(rows: DataFrame, table: str) -> DataFrame:
     """The rows with those of one partition together, so that it is written as few files. A large one is split."""
     together = rows.selectExpr("*", f"xxhash64({', '.join(partition_columns(table).values())}) AS _partition")
