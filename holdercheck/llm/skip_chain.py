@@ -13,10 +13,12 @@ graph for a whole text.
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cache
 from itertools import islice
 from typing import NamedTuple
 
@@ -149,17 +151,25 @@ def _subgraph(described: _Described, at: np.ndarray) -> _Graph:
     """The variables of the tokens ``at`` these places, and the edges among them."""
     words, columns, likeness, sizes = described
     text = np.searchsorted(words.offsets, at, side="right") - 1
-    first, end = words.offsets[text], words.offsets[text + 1]
+    before, remaining = at - words.offsets[text], words.offsets[text + 1] - at
+
+    @cache
+    def neighbours(distance: int) -> np.ndarray:
+        codes = words.codes.take(at + distance, mode="clip")
+        codes[before < -distance if distance < 0 else remaining <= distance] = -1
+        return columns.take(codes, axis=1)
 
     def value(column: int, distance: int) -> np.ndarray:
-        within = (first <= at + distance) & (at + distance < end)
-        return columns[column][np.where(within, words.codes[np.where(within, at + distance, at)], -1)]
+        return neighbours(distance)[column]
 
     features, used = np.empty((len(_FEATURES), len(at)), np.int32), 0
     for active, parts in zip(features, _FEATURES):
-        shape = [sizes[column] for column, _ in parts]
-        active[:] = used + np.ravel_multi_index([value(*part) for part in parts], shape)
-        used += np.prod(shape)
+        active[:] = value(*parts[0])
+        for column, distance in parts[1:]:
+            active *= sizes[column]
+            active += value(column, distance)
+        active += used
+        used += math.prod(sizes[column] for column, _ in parts)
 
     kin, plain = text * len(likeness) + likeness[words.codes[at]], value(_SHAPE, 0) >= _LOWER_CASE
     # Similar neighbours get only their skip edge. Two edges would form a loop in which messages reinforce themselves.
@@ -169,7 +179,7 @@ def _subgraph(described: _Described, at: np.ndarray) -> _Graph:
     order = np.flatnonzero(~plain)[np.argsort(kin[~plain], kind="stable")]
     skips = np.flatnonzero(np.diff(kin[order]) == 0)
     edges = [(adjacent[kind], adjacent[kind] + 1) for kind in (~apart, apart)] + [(order[skips], order[skips + 1])]
-    return _Graph(at - first, text, features, edges, value(_WORD, 0) == 0)
+    return _Graph(before, text, features, edges, value(_WORD, 0) == 0)
 
 
 def _softmax(scores: np.ndarray) -> np.ndarray:
@@ -180,7 +190,9 @@ def _softmax(scores: np.ndarray) -> np.ndarray:
 
 def _propagate(graph: _Graph, tagger: Tagger) -> tuple[np.ndarray, list[list[np.ndarray]]]:
     """Each variable's log belief, and the log messages that the edges of each kind send to their two ends."""
-    beliefs = sum(tagger.weights.take(active, axis=1) for active in graph.features)
+    beliefs = np.zeros((len(tagger.weights), len(graph.tokens)), tagger.weights.dtype)
+    for active in graph.features:
+        beliefs += tagger.weights.take(active, axis=1)
     messages = [[np.zeros((len(beliefs), len(end)), beliefs.dtype) for end in ends] for ends in graph.edges]
     # A message is sent again only if its source's belief has moved since, which soon leaves plain prose at rest.
     moved_at, step = np.zeros(len(graph.tokens), np.int16), 0
