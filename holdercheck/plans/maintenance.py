@@ -14,7 +14,7 @@ from holdercheck.operators.joins import broadcast_if_small, union_all
 from holdercheck.plans.reporting import DAILY_MARK
 from holdercheck.schemas import FOREIGN_KEYS, OPEN, columns, conform, partition_columns
 from holdercheck.scratch import materialize_counted
-from holdercheck.sources.tables import Tables, gathered
+from holdercheck.sources.tables import Tables, gathered, spread_imports
 from holdercheck.sources.warehouse import Changes, Warehouse
 
 # Rows that are no longer of use: disabled units, answers with retired statuses and unfinished imports.
@@ -101,9 +101,8 @@ def cascade_delete(warehouse: Warehouse, conditions: Mapping[str, Column | str])
             deleted_ids[table] = broadcast_if_small(ids, count)
 
     kept = edits.changes.append
-    if "staged_rows" not in conditions:
-        # These rows go with their import, whose partitions are dropped whole.
-        kept.pop("staged_rows", None)
+    if "staged_rows" in kept:
+        kept["staged_rows"] = spread_imports(kept["staged_rows"])
     if "attempts" in kept:
         # The joins may have scattered the queue over all tasks. The history is one partition and needs no shuffle.
         queue, history = (kept["attempts"].where(f"({OPEN}) {test}") for test in ("IS TRUE", "IS NOT TRUE"))

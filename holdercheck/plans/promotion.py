@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from holdercheck.functions.dates import moment
 from holdercheck.operators import entities
 from holdercheck.operators.entities import PAIR
-from holdercheck.operators.joins import broadcast_if_small, join_summary, union_all
+from holdercheck.operators.joins import broadcast_if_small, flag_members, join_summary, union_all
 from holdercheck.operators.key_filters import narrowing
 from holdercheck.operators.ordering import number_rows
 from holdercheck.parallel import run_together
@@ -170,7 +170,9 @@ def _consume(tables: Tables, backlog: _Backlog, now: datetime) -> Changes:
 
     span = backlog.first, backlog.last
     consumed = tables.partitions_with("staged_rows", of_backlog, "waiting")
-    stamped = spread_imports(consumed.rows.withColumn("processed_at", moment(now)), backlog.rows)
+    # Other imports in the same partitions keep waiting.
+    flagged = flag_members(consumed.rows, backlog.import_ids, "is_consumed")
+    stamped = spread_imports(flagged.withColumn("processed_at", F.when(F.col("is_consumed"), moment(now))))
     changes = Changes(drop={"staged_rows": consumed}, append={"staged_rows": stamped})
     # Rows of the same files that were promoted earlier count too.
     pairs = entities.distinct_pair_counts(of_backlog(tables["staged_rows"]))

@@ -13,6 +13,7 @@ from holdercheck.plans.promotion import promote
 from holdercheck.plans.staging import StagingRun
 from holdercheck.scratch import materialize_with
 from holdercheck.sources import contact_files
+from holdercheck.sources.tables import spread_imports
 from holdercheck.sources.warehouse import Changes, Warehouse
 from holdercheck.streaming.inbox import Increment, Sweeps, read_inbox, start, start_with_heartbeat
 
@@ -67,7 +68,8 @@ def promote_arriving_rows(
         tables = warehouse.current()
         rows, ids = materialize_with(increment, first=F.min("id"), last=F.max("id"))
         known = tables["staged_rows"].where(F.col("id").between(ids["first"], ids["last"]))
-        warehouse.commit(tables, Changes(append={"staged_rows": rows.join(known, "id", "left_anti").distinct()}))
+        unseen = spread_imports(rows.join(known, "id", "left_anti")).distinct()
+        warehouse.commit(tables, Changes(append={"staged_rows": unseen}))
         promote(warehouse, clock())
 
     return start(read_inbox(warehouse.spark, inbox, "staged_rows"), merge, checkpoint, every)
