@@ -8,15 +8,15 @@ from datetime import datetime
 from functools import cache
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdercheck.operators import file_reports, history, origins, quality, reports
 from holdercheck.operators.dashboard import Dashboard, build_dashboard
 from holdercheck.operators.joins import union_all
-from holdercheck.schemas import FINISHED
+from holdercheck.schemas import FINISHED, import_range
 from holdercheck.scratch import materialize
-from holdercheck.sources.tables import Tables
+from holdercheck.sources.tables import Tables, spread_imports
 from holdercheck.sources.warehouse import Changes, Warehouse
 
 log = logging.getLogger(__name__)
@@ -27,6 +27,9 @@ REPORT_TABLES = {"daily_agg": "qty", "coverage_agg": "pairs_processed", "file_ag
 # The note that tells which attempts the daily table has counted. Jobs that rewrite the history clear it.
 DAILY_MARK = "daily_counted"
 
+_ANNOTATED_ROW = """staged_id bigint, import_id bigint, row_idx bigint, tax_id string, unit string, outcome string,
+    partner_no string, checked_at timestamp_ntz, status_at_load string, next_checked_at timestamp_ntz"""
+
 
 def refresh_reports(
     warehouse: Warehouse, names: Sequence[str] = tuple(REPORT_TABLES), attributed: bool = False
@@ -142,16 +145,26 @@ def export_verified_contacts(warehouse: Warehouse, folder: str) -> DataFrame:
 def export_annotated_lists(warehouse: Warehouse, folder: str, import_id: int | None = None) -> DataFrame:
     """Write the rows of all completed imports, or of one, with their verdicts, and return what the export holds.
 
-    The new Parquet folder has a partition for each ``import_id``, with the rows in the order of their list.
+    The new Parquet folder has a partition for each ``import_range``, sorted by import and in the order of each list,
+    so its files do not multiply with the lists. A list that is exported alone lies in a folder named by its id.
     """
     spark, tables = warehouse.spark, warehouse.current()
     staged = tables["staged_rows"]
     if import_id is not None:
         staged = staged.where(F.col("import_id") == import_id)
     rows = history.annotate_lists(staged, *(tables[name] for name in ("imports", "customers", "units", "attempts")))
-    tasks, order = int(spark.conf.get("spark.sql.shuffle.partitions")), ("import_id", "row_idx")
-    rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order).write.partitionBy("import_id").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder).select(rows.columns)
+    levels = ["import_range"] if import_id is None else ["import_range", "import_id"]
+    placed = spread_imports(rows).withColumn("import_range", F.expr(import_range()))
+    placed.sortWithinPartitions("import_range", "import_id", "row_idx").write.partitionBy(*levels).parquet(folder)
+    return read_annotated_lists(spark, folder)
+
+
+def read_annotated_lists(spark: SparkSession, folder: str, import_id: int | None = None) -> DataFrame:
+    """The rows of an export, or those of one import, for which only the files of its range are opened."""
+    rows = spark.read.schema(f"{_ANNOTATED_ROW}, import_range bigint").parquet(folder)
+    if import_id is not None:
+        rows = rows.where(f"import_range = {import_range(f'{import_id:d}')} AND import_id = {import_id:d}")
+    return rows.select(_ANNOTATED_ROW.split()[::2])
 
 
 def _daily_table(tables: Tables, attempts: DataFrame, attributed: bool) -> DataFrame:

@@ -5,7 +5,7 @@ from unittest import mock
 import pytest
 
 from holdercheck import schemas
-from holdercheck.plans import maintenance, promotion, staging
+from holdercheck.plans import maintenance, promotion, reporting, staging
 from holdercheck.plans.preview import Rehearsal
 from holdercheck.sources.warehouse import Changes
 from holdercheck.streaming import intake
@@ -59,3 +59,15 @@ def test_imports_of_one_range_are_removed_and_promoted_separately(spark, warehou
     maintenance.cascade_delete(warehouse, {"imports": "id = 2"})
     left = warehouse.current()["staged_rows"]
     assert rows(left, "id") == rows(spark.read.parquet(*left.inputFiles()), "id") == [(6,), (7,), (8,), (9,)]
+
+
+def test_short_lists_are_exported_in_few_files_and_can_be_read_one_by_one(spark, warehouse_of, tmp_path):
+    ids, folder = range(900, 1100), str(tmp_path / "export")
+    exported = reporting.export_annotated_lists(warehouse_of(imports=ledger(ids), staged_rows=waiting(ids)), folder)
+    assert rows(exported, "import_id", "row_idx", "outcome") == [(n, row, "unchecked") for n in ids for row in (0, 1)]
+    assert len(exported.inputFiles()) <= 10
+
+    one = reporting.read_annotated_lists(spark, folder, import_id=1042)
+    assert [(row.import_id, row.row_idx) for row in one.collect()] == [(1042, 0), (1042, 1)]
+    scan = one._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numFiles").value() == sum("/import_range=1/" in path for path in exported.inputFiles())
