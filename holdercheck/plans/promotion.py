@@ -21,7 +21,7 @@ from holdercheck.operators.ordering import number_rows
 from holdercheck.parallel import run_together
 from holdercheck.schemas import HAS_PAIR, conform, empty_table
 from holdercheck.scratch import materialize, materialize_with
-from holdercheck.sources.tables import Tables, spread_imports
+from holdercheck.sources.tables import Tables
 from holdercheck.sources.warehouse import Changes, Warehouse
 
 log = logging.getLogger(__name__)
@@ -168,12 +168,14 @@ def _consume(tables: Tables, backlog: _Backlog, now: datetime) -> Changes:
     def of_backlog(rows: DataFrame) -> DataFrame:
         return join_summary(rows.where(F.col("import_id").between(*span)), backlog.import_ids, ["import_id"], "semi")
 
+    def stamp(waiting: DataFrame) -> DataFrame:
+        # Other imports in the same partitions keep waiting.
+        flagged = flag_members(waiting, backlog.import_ids, "is_consumed")
+        return flagged.withColumn("processed_at", F.when(F.col("is_consumed"), moment(now)))
+
     span = backlog.first, backlog.last
     consumed = tables.partitions_with("staged_rows", of_backlog, "waiting")
-    # Other imports in the same partitions keep waiting.
-    flagged = flag_members(consumed.rows, backlog.import_ids, "is_consumed")
-    stamped = spread_imports(flagged.withColumn("processed_at", F.when(F.col("is_consumed"), moment(now))))
-    changes = Changes(drop={"staged_rows": consumed}, append={"staged_rows": stamped})
+    changes = Changes(drop={"staged_rows": consumed}, append={"staged_rows": tables.rewritten(consumed, stamp)})
     # Rows of the same files that were promoted earlier count too.
     pairs = entities.distinct_pair_counts(of_backlog(tables["staged_rows"]))
     ledger = tables.partitions_with("imports", lambda rows: rows.where(F.col("id").between(*span)))

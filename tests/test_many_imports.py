@@ -5,11 +5,11 @@ from unittest import mock
 import pytest
 
 from holdercheck import schemas
-from holdercheck.plans import maintenance, promotion, reporting, staging
+from holdercheck.plans import end_to_end, maintenance, promotion, reporting, staging
 from holdercheck.plans.preview import Rehearsal
 from holdercheck.sources.warehouse import Changes
 from holdercheck.streaming import intake
-from tests.support import NOW, deliver, frame, rows, tax_id, unit
+from tests.support import HEADER, NOW, deliver, frame, rows, tax_id, unit
 
 
 def ledger(ids, status="completed"):
@@ -71,3 +71,24 @@ def test_short_lists_are_exported_in_few_files_and_can_be_read_one_by_one(spark,
     assert [(row.import_id, row.row_idx) for row in one.collect()] == [(1042, 0), (1042, 1)]
     scan = one._jdf.queryExecution().executedPlan().collectLeaves().head()
     assert scan.metrics().apply("numFiles").value() == sum("/import_range=1/" in path for path in exported.inputFiles())
+
+
+@pytest.fixture
+def landing(tmp_path):
+    """Thirty lists of one row."""
+    folder = tmp_path / "landing"
+    folder.mkdir()
+    for n in range(1, 31):
+        (folder / f"new{n:02d}.csv").write_text(f"{HEADER}\nSomebody;{n};{n}\n")
+    return str(folder)
+
+
+def test_an_ingest_stamps_its_short_lists_without_a_shuffle_and_in_few_files(warehouse_of, landing):
+    warehouse = warehouse_of()
+    with mock.patch.object(warehouse, "commit", wraps=warehouse.commit) as commit:
+        end_to_end.ingest(warehouse, landing, NOW)
+    staged = warehouse.current()["staged_rows"]
+    assert rows(staged, "import_id", "tax_id", "processed_at") == [(n, tax_id(n), NOW) for n in range(1, 31)]
+    assert len(staged.inputFiles()) <= 10
+    stamped = commit.call_args.args[1].append["staged_rows"]
+    assert "partitioning(" not in stamped._jdf.queryExecution().executedPlan().toString()
