@@ -5,6 +5,7 @@ from unittest import mock
 import pytest
 
 from holdercheck import schemas
+from holdercheck.operators import lookup
 from holdercheck.plans import end_to_end, maintenance, promotion, reporting, staging
 from holdercheck.plans.preview import Rehearsal
 from holdercheck.sources.warehouse import Changes
@@ -92,3 +93,13 @@ def test_an_ingest_stamps_its_short_lists_without_a_shuffle_and_in_few_files(war
     assert len(staged.inputFiles()) <= 10
     stamped = commit.call_args.args[1].append["staged_rows"]
     assert "partitioning(" not in stamped._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_whole_run_reports_every_short_list_from_few_files(spark, warehouse_of, landing):
+    ids = range(900, 1100)
+    warehouse = warehouse_of(imports=ledger(ids), staged_rows=waiting(ids))
+    resolver = lookup.stored_pages(frame(spark, "lookup_pages", []))
+    report = end_to_end.run_everything(warehouse, landing, resolver, NOW).files
+    expected = [(n, 2, 2) for n in ids] + [(n, 1, 1) for n in range(1100, 1130)]
+    assert rows(report, "import_id", "rows_ok", "pairs") == expected
+    assert len(warehouse.current()["staged_rows"].inputFiles()) <= 10
