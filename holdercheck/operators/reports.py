@@ -141,21 +141,45 @@ def filter_options(daily: DataFrame) -> DataFrame:
     return periods.agg(*amounts).union(everything)
 
 
-def vendor_options(daily: DataFrame) -> DataFrame:
-    """Per vendor, its days, months, companies and origins, and 'all', with the amount of data behind each."""
-    values = {
-        "day": day_key("day"),
-        "month": month_key("day"),
-        "company": F.col("company"),
-        "origin": F.col("origin"),
-        "all": F.lit("all"),
+def vendor_options(daily: DataFrame, tasks: int | None = None) -> DataFrame:
+    """Per vendor, its days, months, companies and origins, and 'all', with the amount of data behind each.
+
+    Split by origin, the daily table grows with the files. So the rows of each origin are sorted, in so many ``tasks``,
+    and its first row of each day, month and company is marked. Those marks add up to the distinct counts, and only
+    the sums by origin, and by day and company, are repeated for the options that select them.
+    """
+    marks = {
+        "new_day": _first_in_origin("day", "day"),
+        "new_month": _first_in_origin("trunc(day, 'month')", "day"),
+        "new_origin": _first_in_origin("origin", "day"),
+        "new_company": _first_in_origin("company", "company"),
     }
-    choices = F.explode(F.map_from_arrays(F.lit(list(values)), F.array(*values.values()))).alias("kind", "value")
-    label = F.when(F.col("kind") == "month", month_label("day")).otherwise(F.col("value")).alias("label")
-    return daily.select("*", choices).where("value IS NOT NULL").groupBy("vendor", "kind", "value", label).agg(
+    marked = (daily.repartition(tasks, "vendor", "origin") if tasks else daily).withColumns(marks)
+    groups = [["vendor", "day", "company"], ["vendor", "origin"]]
+    sums = marked.groupingSets(groups, "vendor", "day", "company", "origin").agg(
+        F.expr("if(grouping(origin) = 1, 'all', NULL) AS everything"),
         F.expr("count(*) AS agg_rows"),
+        *(F.sum(name).alias(name) for name in ("qty", *marks)),
+    )
+    kinds = {
+        "day": (day_key("day"), day_key("day"), "new_day"),
+        "month": (month_key("day"), month_label("day"), "new_month"),
+        "company": ("company", "company", "new_company"),
+        "origin": ("origin", "origin", "new_origin"),
+        "all": ("everything", "everything", "new_origin"),
+    }
+    choices = F.stack(F.lit(len(kinds)), *(part for kind, own in kinds.items() for part in (F.lit(kind), *own)))
+    options = sums.select("*", choices.alias("kind", "value", "label", "origins")).where("value IS NOT NULL")
+    return options.groupBy("vendor", "kind", "value", "label").agg(
+        F.expr("nvl(sum(agg_rows), 0) AS agg_rows"),
         F.expr("sum(qty) AS qty"),
-        F.expr("count(DISTINCT day) AS days"),
-        F.expr("count(DISTINCT company) AS companies"),
-        F.expr("count(DISTINCT origin) AS origins"),
+        F.expr("count(DISTINCT day) + nvl(sum(if(kind = 'origin', new_day, NULL)), 0) AS days"),
+        F.expr("count(DISTINCT company) + nvl(sum(if(kind = 'origin', new_company, NULL)), 0) AS companies"),
+        F.expr("nvl(sum(origins), 0) AS origins"),
     )
+
+
+def _first_in_origin(value: str, order: str) -> Column:
+    """1 in one row for each vendor, origin and SQL ``value``, which ``order`` keeps together. Nulls get no mark."""
+    previous = f"lag({value}) OVER (PARTITION BY vendor, origin ORDER BY {order} NULLS FIRST)"
+    return F.expr(f"int(origin IS NOT NULL AND {value} IS DISTINCT FROM {previous})")

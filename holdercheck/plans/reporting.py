@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager
 from datetime import datetime
 from functools import cache
 from typing import NamedTuple
@@ -16,6 +17,7 @@ from holdercheck.operators.dashboard import Dashboard, build_dashboard
 from holdercheck.operators.joins import union_all
 from holdercheck.schemas import FINISHED, import_range
 from holdercheck.scratch import materialize
+from holdercheck.session import shuffles_sized_for, tasks_for
 from holdercheck.sources.tables import Tables, spread_imports
 from holdercheck.sources.warehouse import Changes, Warehouse
 
@@ -55,7 +57,8 @@ def refresh_reports(
     for name in names:
         try:
             notes = {DAILY_MARK: None} if name == "daily_agg" else {}
-            warehouse.commit(warehouse.current(), Changes(replace={name: builders[name]()}, notes=notes))
+            with _sized_shuffles(tables, attributed and name == "daily_agg"):
+                warehouse.commit(warehouse.current(), Changes(replace={name: builders[name]()}, notes=notes))
         except Exception as error:
             log.exception("could not refresh %s; it keeps its last content", name)
             failures[name] = error
@@ -109,7 +112,8 @@ def merge_daily(warehouse: Warehouse, created_before: datetime = datetime.max, a
     if counted and wanted.extends(counted):
         attempts, stored = attempts.where(f"NOT ({counted.condition()})"), [tables["daily_agg"]]
     merged = reports.sum_daily(union_all([_daily_table(tables, attempts, attributed), *stored]), reports.DIMENSIONS)
-    return warehouse.commit(tables, Changes(replace={"daily_agg": merged}, notes={DAILY_MARK: wanted}))
+    with _sized_shuffles(tables, attributed):
+        return warehouse.commit(tables, Changes(replace={"daily_agg": merged}, notes={DAILY_MARK: wanted}))
 
 
 def dashboard(warehouse: Warehouse, selection: reports.Selection | None = None) -> Dashboard:
@@ -120,7 +124,8 @@ def dashboard(warehouse: Warehouse, selection: reports.Selection | None = None)
 
 def filter_options(warehouse: Warehouse, vendor: str | None = None) -> DataFrame:
     """What the dashboard can be filtered by once a vendor is chosen, for one or each, from the attributed table."""
-    return reports.vendor_options(warehouse.current()["daily_agg"].where(reports.Selection(vendor=vendor).condition()))
+    daily = warehouse.current()["daily_agg"].where(reports.Selection(vendor=vendor).condition())
+    return reports.vendor_options(daily, tasks_for(warehouse.spark, daily.count()))
 
 
 def reconcile_filters(warehouse: Warehouse, selection: reports.Selection = reports.Selection()) -> DataFrame:
@@ -167,6 +172,11 @@ def read_annotated_lists(spark: SparkSession, folder: str, import_id: int | None
     return rows.select(_ANNOTATED_ROW.split()[::2])
 
 
+def _sized_shuffles(tables: Tables, attributed: bool) -> AbstractContextManager[None]:
+    """Only an attributed daily table shuffles the attempts themselves. The plain one counts them first."""
+    return shuffles_sized_for(tables.spark, tables["attempts"].count() if attributed else 0)
+
+
 def _daily_table(tables: Tables, attempts: DataFrame, attributed: bool) -> DataFrame:
     if not attributed:
         return reports.daily_counts(attempts, tables["responses"])

@@ -1,8 +1,10 @@
 from datetime import date, datetime
 from decimal import Decimal
+from itertools import product
 
 import pytest
 
+from holdercheck import session
 from holdercheck.operators import file_reports, quality, reports
 from holdercheck.operators.reports import Selection
 from holdercheck.plans import maintenance, reporting
@@ -175,3 +177,39 @@ def test_options_and_reconciliation_under_a_filter(spark, warehouse_of):
         ("both", APRIL.date(), "north", 1, 2, -1, 0, False),
         ("company", None, "north", 2, 4, -2, 1, False),
     ]
+
+
+def test_vendor_options_count_exactly_without_repeating_the_daily_rows(spark):
+    days = None, date(2025, 3, 30), date(2025, 3, 31), date(2025, 4, 1)
+    names = "vendor", "day", "company", "origin", "status"
+    every = product([None, "v"], days, [None, "north", "all"], [None, "a.csv", "b.csv"], ["active", "inactive"])
+    cells = [dict(zip(names, cell), qty=n) for n, cell in enumerate(every) if n % 7 > 2]
+    selected = {}
+    for cell in cells:
+        day = cell["day"] and cell["day"].isoformat()
+        values = cell | {"day": day, "month": day and day[:7], "all": "all"}
+        for kind in ("day", "month", "company", "origin", "all"):
+            if values[kind]:
+                selected.setdefault((cell["vendor"], kind, values[kind]), []).append(cell)
+    expected = {
+        key: (len(own), sum(c["qty"] for c in own), *(len({c[name] for c in own} - {None}) for name in names[1:4]))
+        for key, own in selected.items()
+    }
+
+    options = reports.vendor_options(frame(spark, "daily_agg", cells))
+    found = rows(options.drop("label"))
+    assert len(found) == len(expected) and {row[:3]: row[3:] for row in found} == expected
+    assert "Aggregate" in options._jdf.queryExecution().optimizedPlan().toString().partition("Generate")[2]
+
+
+def test_an_attributed_refresh_takes_more_tasks_for_more_attempts(spark, warehouse_of, monkeypatch):
+    initial, seen = "spark.sql.adaptive.coalescePartitions.initialPartitionNum", []
+    tasks = spark.sparkContext.defaultParallelism + 20
+    attempts = [{"id": n, "customer_id": 1, "response_id": 1, "status": "active"} for n in range(2 * tasks)]
+    warehouse = warehouse_of(**TABLES | {"attempts": attempts})
+    commit = warehouse.commit
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 2)
+    monkeypatch.setattr(warehouse, "commit", lambda *args: seen.append(spark.conf.get(initial, None)) or commit(*args))
+    assert reporting.refresh_reports(warehouse, ["daily_agg"], attributed=True) == {}
+    assert (seen, spark.conf.get(initial, None)) == ([str(tasks)], None)
+    assert rows(reporting.filter_options(warehouse).where("kind = 'all'"), "vendor", "qty") == [("vendor1", 2 * tasks)]
