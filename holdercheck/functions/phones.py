@@ -14,7 +14,13 @@ MAX_DIGITS = 13
 
 def slot_digits() -> Column:
     """An array with the digits of each slot's area code followed by those of its number; null counts as empty."""
-    return F.array(*(digits(F.expr(f"concat_ws('', area_{slot}, phone_{slot})")) for slot in PHONE_SLOTS))
+    return F.array(*map(_digits_of_slot, PHONE_SLOTS))
+
+
+def _digits_of_slot(slot: int) -> Column:
+    """Most slots are empty and need no pattern."""
+    parts = f"area_{slot}, phone_{slot}"
+    return F.when(F.expr(f"coalesce({parts}) IS NULL"), "").otherwise(digits(F.expr(f"concat_ws('', {parts})")))
 
 
 def delivered_phones() -> Column:

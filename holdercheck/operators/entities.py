@@ -70,13 +70,14 @@ def resolve_keys(rows: DataFrame, customers: DataFrame, units: DataFrame) -> Dat
     """
     customer_ids = customers.groupBy("tax_id").agg(F.expr("min(id) AS customer_id")).dropna()
     unit_ids = units.groupBy("customer_id", "unit").agg(F.expr("min(id) AS unit_id")).dropna()
-    return join_summary(join_summary(rows, customer_ids, ["tax_id"]), unit_ids, ["customer_id", "unit"])
+    # A sort is fast if its first key tells the rows apart, and all new customers have the same null id.
+    return join_summary(join_summary(rows, customer_ids, ["tax_id"]), unit_ids, ["unit", "customer_id"])
 
 
 def arriving_pairs(waiting: DataFrame, customers: DataFrame, units: DataFrame) -> DataFrame:
     """Each file's first row of every pair, cleaned and with its stored ids. Later copies add nothing."""
     rows = waiting.where(HAS_PAIR).select(*ARRIVAL_ORDER, *PAIR, "raw_name", *ADDRESS, slot_digits().alias("slots"))
-    firsts = first_per_key(rows, ["import_id", *PAIR], ["row_idx"])
+    firsts = first_per_key(rows, [*PAIR, "import_id"], ["row_idx"])
     return resolve_keys(clean_contacts(firsts), customers, units)
 
 

@@ -21,6 +21,9 @@ _BITS_PER_KEY = 10
 
 _MOST_BYTES_PER_KEY = 1000
 
+# A filter takes two shuffles of the keys, so it cannot pay for a table with no more rows a key than this.
+_STORED_PER_KEY = 2
+
 # The most intervals in one condition on ids, which Parquet tests against every row group.
 _MOST_SPANS = 64
 
@@ -51,8 +54,8 @@ def narrowing(spark: SparkSession, count: int) -> Iterator[Callable[[DataFrame,
     """Provide ``narrow(stored, keys)``, which drops rows that match none of at most ``count`` single-column keys.
 
     Few keys are broadcast. Of more, Spark builds a runtime Bloom filter and applies it right above the scan, for
-    which the queries must run within this block. Beyond ``FILTERED_KEYS`` nothing is dropped. Callers therefore
-    still join, and get the same result in all three cases.
+    which the queries must run within this block. Beyond ``FILTERED_KEYS``, or if the table is hardly larger than the
+    load, nothing is dropped. Callers therefore still join, and get the same result in all three cases.
     """
     if not BROADCAST_ROWS < count <= FILTERED_KEYS:
         yield partial(narrow_to, count=count)
@@ -66,11 +69,13 @@ def narrowing(spark: SparkSession, count: int) -> Iterator[Callable[[DataFrame,
         **dict.fromkeys(("numBits", "maxNumBits"), _BITS_PER_KEY * count),
     }
     with changed_settings(spark, {f"spark.sql.optimizer.runtime.bloomFilter.{k}": v for k, v in settings.items()}):
-        yield _through_bloom_filter
+        yield partial(_through_bloom_filter, count=count)
 
 
-def _through_bloom_filter(stored: DataFrame, keys: DataFrame) -> DataFrame:
+def _through_bloom_filter(stored: DataFrame, keys: DataFrame, count: int) -> DataFrame:
     """Spark only builds a filter from a scan of known size with a selective condition, so the keys are made one."""
+    if stored.count() <= _STORED_PER_KEY * count:
+        return stored
     spark, (key,), span = keys.sparkSession, keys.columns, Observation()
     folder = new_folder(spark, "keys")
     keys.distinct().observe(span, F.min(key).alias("low"), F.max(key).alias("high")).write.parquet(folder)

@@ -22,6 +22,9 @@ QUEUE_ORDER = ("updated_at", "id")
 # How many batches long the head of the queue is that a claim looks at first.
 HEAD_BATCHES = 2
 
+# How many attempts it looks at next. Those without a customer or unit are never claimed, so they gather at the head.
+LONG_HEAD = 32_000
+
 
 @dataclass(frozen=True)
 class Policy:
@@ -116,12 +119,13 @@ def _batch_within(
     """Nearly every attempt is claimable, so the head of the queue is tried first.
 
     That shuffles none of the three tables, and reads customers and units only around the ids of the head. All the
-    attempts are joined only if that head has too few, or to deduplicate them.
+    attempts are joined only if even the ``LONG_HEAD`` has too few, or to deduplicate them.
     """
     waiting = attempts.where(policy.waiting()).select(*QUEUE_ORDER, "customer_id", "unit_id", "status")
-    if not policy.deduplicate:
+    waiting, shortest = waiting.where("unit_id IS NOT NULL"), HEAD_BATCHES * size
+    for length in () if policy.deduplicate else sorted({shortest, max(shortest, LONG_HEAD)}):
         head, seen = materialize_with(
-            top_rows(waiting, [policy.priority(), *QUEUE_ORDER], HEAD_BATCHES * size),
+            top_rows(waiting, [policy.priority(), *QUEUE_ORDER], length),
             size=F.count("*"),
             customers=id_ranges("customer_id"),
             units=id_ranges("unit_id"),
@@ -131,7 +135,7 @@ def _batch_within(
         named = broadcast_if_small(head, seen["size"]).join(tax_ids, "customer_id")
         resolved = broadcast_if_small(named, seen["size"]).join(numbers, "unit_id")
         batch, found = materialize_counted(next_batch(resolved, size, policy))
-        if found == size or seen["size"] < HEAD_BATCHES * size:
+        if found == size or seen["size"] < length:
             return batch, found
     return materialize_counted(next_batch(claimable(waiting, customers, units, policy), size, policy))
 

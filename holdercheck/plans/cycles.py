@@ -115,6 +115,7 @@ def _run(
 
 def _start(warehouse: Warehouse, now: datetime, size: int | None, policy: Policy, whole_queue: bool) -> bool:
     """Claim the cycle's batches, and tell whether there was anything to claim."""
+    warehouse.copy_open_rows("attempts")
     tables = warehouse.current()
     chosen = (claims.choose_all if whole_queue else claims.choose_batch)(tables, now, size, policy)
     claim, changes = claims.prepare_claim(warehouse, tables, chosen, now, policy)

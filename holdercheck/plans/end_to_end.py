@@ -19,6 +19,7 @@ def run_everything(
     warehouse: Warehouse, path: str, resolver: Resolver, now: datetime, size: int = cycles.CYCLE_BATCH_SIZE
 ) -> Dashboard:
     """Ingest, run one verification cycle and refresh the reports. Restart with the same ``now``."""
+    warehouse.copy_open_rows("attempts")
     ingest(warehouse, path, now)
     cycles.run_cycle(warehouse, resolver, now, size)
     if failures := reporting.refresh_reports(warehouse):

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
@@ -21,7 +21,7 @@ from holdercheck.operators.ordering import number_rows
 from holdercheck.parallel import run_together
 from holdercheck.schemas import HAS_PAIR, conform, empty_table
 from holdercheck.scratch import materialize, materialize_with
-from holdercheck.sources.tables import Tables
+from holdercheck.sources.tables import Tables, gathered
 from holdercheck.sources.warehouse import Changes, Warehouse
 
 log = logging.getLogger(__name__)
@@ -66,8 +66,9 @@ def promote(warehouse: Warehouse, now: datetime, import_id: int | None = None, d
         return Promotion(nothing, nothing, dict.fromkeys(ENTITY_TABLES, nothing))
     promotion = _find_new_rows(tables, backlog, ENTITY_TABLES)
     if not dry_run:
-        changes = _consume(tables, backlog, now)
-        changes.append |= _stored_rows(promotion.added, now)
+        steps = [partial(_consume, tables, backlog, now), partial(_stored_rows, promotion.added, now)]
+        changes, stored = run_together(warehouse.spark, steps)
+        changes.append |= stored
         warehouse.commit(tables, changes)
         log.info("promoted %d staged rows", backlog.rows)
     return promotion
@@ -148,20 +149,31 @@ def _search(
 
 
 def _stored_rows(added: dict[str, DataFrame], now: datetime) -> dict[str, DataFrame]:
-    """The new rows as they are stored, pointing to the new customers and units where there was no stored one."""
-    stored = {}
-    for table, rows in added.items():
-        for column, parent, key in (("customer_id", "customers", ["tax_id"]), ("unit_id", "units", list(PAIR))):
-            if column in rows.columns:
-                joined = rows.join(added[parent].selectExpr(*key, "id AS new_id"), key, "left")
-                rows = joined.withColumn(column, F.coalesce(column, "new_id")).drop("new_id")
-        stored[table] = conform(rows, table, now)
+    """The new rows as they are stored, pointing to the new customers and units where there was no stored one.
+
+    A new customer's units are new as well, so rows that have a unit get both ids from one join.
+    """
+    linked, customers = dict(added), added["customers"].selectExpr("tax_id", "id AS customer_id")
+    for table in {"units", "phones"} & set(added):
+        linked[table] = _with_new_ids(added[table], customers, ["tax_id"])
+    if of_units := {"attempts", "addresses"} & set(added):
+        linked["units"] = materialize(linked["units"].select("id", *PAIR, "customer_id"))
+        for table in of_units:
+            linked[table] = _with_new_ids(added[table], linked["units"].withColumnRenamed("id", "unit_id"), PAIR)
+    stored = {table: conform(rows, table, now) for table, rows in linked.items()}
     if "attempts" in added:
-        stored["attempts"] = stored["attempts"].sortWithinPartitions("id")
+        stored["attempts"] = gathered(stored["attempts"], "attempts").sortWithinPartitions("id")
         stored["attempt_sources"] = added["attempts"].withColumnRenamed("id", "attempt_id")
     return stored
 
 
+def _with_new_ids(rows: DataFrame, parents: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Fill in the ids that the rows lack from the ``parents``, which have a ``key`` and those ids."""
+    renamed = {name: f"new_{name}" for name in parents.columns if name not in key}
+    joined = rows.join(parents.withColumnsRenamed(renamed), list(key), "left")
+    return joined.withColumns({name: F.coalesce(name, new) for name, new in renamed.items()}).drop(*renamed.values())
+
+
 def _consume(tables: Tables, backlog: _Backlog, now: datetime) -> Changes:
     """Stamp the backlog's rows, and set ``rows_ok`` of its imports to their distinct pairs."""
 
