@@ -13,7 +13,7 @@ from holdercheck.operators import maintenance
 from holdercheck.operators.joins import broadcast_if_small, union_all
 from holdercheck.plans.reporting import DAILY_MARK
 from holdercheck.schemas import FOREIGN_KEYS, OPEN, columns, conform, partition_columns
-from holdercheck.scratch import materialize_counted
+from holdercheck.scratch import materialize, materialize_counted
 from holdercheck.sources.tables import Tables, gathered, spread_imports
 from holdercheck.sources.warehouse import Changes, Warehouse
 
@@ -40,20 +40,29 @@ class _Edits:
 
     def __init__(self, tables: Tables, is_changed: str, is_kept: str = "true"):
         self._tables, self._is_changed, self._is_kept = tables, is_changed, is_kept
+        self._found: dict[str, DataFrame] = {}
         self.changes = Changes(notes={DAILY_MARK: None})
 
     def add(self, table: str, edit: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Edit a table and return the rows that this changes. A table without partitions counts as one."""
+        """Edit a table and return the rows that this changes. A table without partitions counts as one.
+
+        Those rows are stored as they are found, so only rewriting the table reads it again.
+        """
+
+        def find(rows: DataFrame) -> DataFrame:
+            edited = edit(rows.withColumn("_before", F.struct(*columns(table))))
+            self._found[table] = materialize(edited.where(self._is_changed))
+            return self._found[table]
+
         if partition_columns(table):
-            touched = self._tables.partitions_with(table, lambda rows: edit(rows).where(self._is_changed))
-            edited = edit(touched.rows)
+            touched = self._tables.partitions_with(table, find)
             if touched.chosen:
-                self.changes.drop[table], self.changes.append[table] = touched, edited.where(self._is_kept)
-        else:
-            edited = edit(self._tables[table])
-            if not edited.where(self._is_changed).isEmpty():
-                self.changes.replace[table] = edited.where(self._is_kept)
-        return edited.where(self._is_changed)
+                self.changes.drop[table], self.changes.append[table] = touched, edit(touched.rows).where(self._is_kept)
+        elif not find(self._tables[table]).isEmpty():
+            self.changes.replace[table] = edit(self._tables[table]).where(self._is_kept)
+        changed = self._found[table]
+        self.changes.edited[table] = changed.select("_before.*"), conform(changed.where(self._is_kept), table)
+        return changed
 
     def commit(self, warehouse: Warehouse) -> None:
         """Publish the edits together. Without any there is no new version, and the reports need no recount."""

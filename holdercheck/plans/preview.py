@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdercheck.operators import diff
 from holdercheck.operators.joins import union_all
-from holdercheck.schemas import SCHEMAS, columns, empty_table
-from holdercheck.scratch import new_folder
+from holdercheck.schemas import SCHEMAS, columns, conform, empty_table
+from holdercheck.scratch import materialize, new_folder
 from holdercheck.sources.tables import Part, Tables
 from holdercheck.sources.warehouse import Changes, Warehouse
 
@@ -21,25 +22,32 @@ TABLES_WITH_IDS = tuple(table for table in SCHEMAS if "id" in columns(table))
 class Rehearsal(Warehouse):
     """Stands in for a warehouse. Jobs run on it unchanged and see each other's commits, but no table is written.
 
-    Commits stay lazy DataFrames, so rehearse a few jobs, not a long loop. Files that a job exports go to the shared
-    scratch folder. A job that asks a lookup service still asks it.
+    Most commits stay lazy DataFrames, so rehearse a few jobs, not a long loop. Files that a job exports go to the
+    shared scratch folder, as do the partitions that it overwrites, which the next job would otherwise compute again.
+    A job that asks a lookup service still asks it.
     """
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse.spark, new_folder(warehouse.spark, "rehearsal"))
-        self._stored = self._tables = warehouse.current()
-        self._replaced: set[str] = set()
-        self._dropped: dict[str, dict[int, set[str]]] = defaultdict(lambda: defaultdict(set))
+        self._tables = warehouse.current()
+        self._removed: dict[str, list[DataFrame]] = defaultdict(list)
+        self._added: dict[str, list[DataFrame]] = defaultdict(list)
 
     def current(self) -> Tables:
         return self._tables
 
     def commit(self, base: Tables, changes: Changes) -> Tables:
-        self._replaced.update(changes.replace)
-        for table, partitions in changes.drop.items():
-            for version, names in partitions.names.items():
-                self._dropped[table][version] |= names
-        return super().commit(base, changes)
+        overwritten = (changes.drop.keys() & changes.append.keys()) - changes.edited.keys()
+        stored = {table: materialize(conform(changes.append[table], table)) for table in overwritten}
+        tables = super().commit(base, replace(changes, append=changes.append | stored))
+        for table in changes.replace | changes.drop | changes.append:
+            if table in changes.edited:
+                removed, added = changes.edited[table]
+            else:
+                removed, added = _removed_rows(base, changes, table), tables.since(base.version)[table]
+            self._removed[table].append(removed)
+            self._added[table].append(added)
+        return tables
 
     def changed_cells(self, tables: Sequence[str] = TABLES_WITH_IDS) -> DataFrame:
         """``table_name`` and ``id`` with the columns of ``diff.changed_cells``, for all that was rehearsed."""
@@ -52,13 +60,12 @@ class Rehearsal(Warehouse):
         return union_all(row.select(F.lit(table).alias("table_name"), "*") for table, row in counts.items())
 
     def _touched(self, table: str) -> tuple[DataFrame, DataFrame]:
-        """The stored rows that would go, and the rows that would be written. All others need no comparing."""
-        written = self._tables.since(self._stored.version)[table]
-        if table in self._replaced:
-            return self._stored[table], written
-        if table in self._dropped:
-            return self._stored.within(table, self._dropped[table]), written
-        return empty_table(self.spark, table), written
+        """The rows that the commits remove, and those that they add. All others need no comparing.
+
+        A row that one commit adds and a later one removes is on both sides, and cancels in the comparison.
+        """
+        nothing = [empty_table(self.spark, table)]
+        return union_all(self._removed[table] or nothing), union_all(self._added[table] or nothing)
 
     def _write(self, table: str, rows: DataFrame, version: int) -> Part:
         return Part(rows, version)
@@ -66,3 +73,9 @@ class Rehearsal(Warehouse):
     def _publish(self, tables: Tables) -> Tables:
         self._tables = tables
         return tables
+
+
+def _removed_rows(base: Tables, changes: Changes, table: str) -> DataFrame:
+    if table in changes.replace:
+        return base[table]
+    return changes.drop[table].rows if table in changes.drop else empty_table(base.spark, table)

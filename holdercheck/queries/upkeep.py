@@ -68,7 +68,9 @@ def preview_table_changes(
 ) -> DataFrame:
     """Cell by cell, what applying the results, repairing statuses and then erasing customers would change."""
     compared = (*ENTITY_TABLES, "responses")
-    rehearsal = Rehearsal(sandbox(spark, folder, *compared))
+    warehouse = sandbox(spark, folder, *compared)
+    warehouse.copy_open_rows("attempts")
+    rehearsal = Rehearsal(warehouse)
     recording.apply_results(rehearsal, *read_all(spark, folder, "manifest_records", "lookup_results"), now)
     maintenance.repair_statuses(rehearsal)
     maintenance.cascade_delete(rehearsal, _placeholder_or_from(vendor))

@@ -80,3 +80,24 @@ def test_a_rehearsed_claim_exports_nothing_and_untouched_tables_are_not_read(war
         ("attempts", 1, "updated_at", "updated", "2025-06-01 00:00:00", "2025-07-01 00:00:00"),
     ]
     assert (warehouse.root.names(), rehearsal.changed_cells(["units"]).inputFiles()) == (["versions"], [])
+
+
+def test_a_rehearsed_repair_and_erasure_compare_only_their_rows_even_under_null_and_repeated_ids(warehouse_of):
+    def attempt(id_, status, customer_id=1):
+        return {"id": id_, "customer_id": customer_id, "response_id": 4, "status": status}
+
+    faulty = [attempt(1, "exclude"), attempt(None, "exclude"), attempt(2, "exclude", customer_id=2)]
+    sound = [attempt(1, "active"), attempt(3, None, customer_id=None), *[attempt(4, "reprocess")] * 2]
+    rehearsal = Rehearsal(warehouse_of(customers=[{"id": 1}, {"id": 2}], attempts=faulty + sound))
+    maintenance.repair_statuses(rehearsal)
+    maintenance.cascade_delete(rehearsal, {"customers": "id = 2"})
+
+    cells = rehearsal.changed_cells(["attempts", "customers"])
+    assert rows(cells.where("column_name IN ('id', 'status')")) == [
+        ("attempts", None, "status", "updated", "exclude", "excluded"),
+        ("attempts", 1, "status", "updated", "exclude", "excluded"),
+        ("attempts", 2, "id", "deleted", "2", None),
+        ("attempts", 2, "status", "deleted", "exclude", None),
+        ("customers", 2, "id", "deleted", "2", None),
+    ]
+    assert cells.inputFiles() == []
