@@ -12,7 +12,7 @@ from holdercheck.functions.dates import moment
 from holdercheck.operators.joins import flag_members, union_all
 from holdercheck.operators.ordering import number_rows
 from holdercheck.plans.recording import Rules, prepare_recording
-from holdercheck.scratch import materialize_with
+from holdercheck.scratch import materialize, materialize_with
 from holdercheck.sources.exchange_files import FILE_KEY, Arrivals
 from holdercheck.sources.tables import Tables
 from holdercheck.sources.warehouse import Changes
@@ -42,7 +42,7 @@ def standing_rejects(tables: Tables) -> DataFrame:
 
 def prepare_intake(tables: Tables, arrivals: Arrivals, now: datetime) -> Changes:
     """Enter the files in ``accepted_files`` or ``rejected_files``, and record what the sound ones hold."""
-    changes = _record(tables, arrivals.records, arrivals.results, now) if arrivals.accepted else Changes()
+    changes = _record(tables, arrivals, now) if arrivals.accepted else Changes()
     files = arrivals.files.withColumn("seen_at", moment(now))
     if arrivals.accepted:
         changes.append["accepted_files"] = files.where("reason IS NULL")
@@ -65,13 +65,15 @@ def runs_of_rejects(arrivals: Arrivals, before: int) -> tuple[int, int]:
     return runs.selectExpr(f"max({length})", f"max(if(accepted_before = {arrivals.accepted}, {length}, 0))").first()
 
 
-def _record(tables: Tables, claims: DataFrame, arrived: DataFrame, now: datetime) -> Changes:
+def _record(tables: Tables, arrivals: Arrivals, now: datetime) -> Changes:
     """Store new manifests, apply the results that have one, and hold the others."""
-    results = tables["held_results"].unionByName(arrived)
-    batches = results.select("batch_id").union(claims.select("batch_id"))
+    results = tables["held_results"].unionByName(arrivals.results)
+    # The list of files names their batches, so their rows need not be parsed for that.
+    batches = tables["held_results"].select("batch_id").union(arrivals.files.where("reason IS NULL").select("batch_id"))
     in_span = F.col("batch_id").between(*batches.agg(F.min("batch_id"), F.max("batch_id")).first())
     stored = tables["manifest_records"].where(in_span)
-    unstored = claims.distinct().join(stored.select("batch_id").distinct(), "batch_id", "left_anti")
+    unstored = arrivals.records.distinct().join(stored.select("batch_id").distinct(), "batch_id", "left_anti")
+    unstored = materialize(unstored)
     records = stored.unionByName(unstored)
 
     results = flag_members(results, records.select("batch_id").distinct(), "ready")

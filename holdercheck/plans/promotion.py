@@ -144,7 +144,9 @@ def _search(
         rows = searches[table]()
         return table, number_rows(rows, entities.arrival_order(rows), "id", start=tables.last_id(table) + 1)
 
-    added = run_together(tables.spark, [partial(with_ids, table) for table in ENTITY_TABLES if table in wanted])
+    searched = [table for table in ENTITY_TABLES if table in wanted]
+    tables.find_last_ids(searched)
+    added = run_together(tables.spark, [partial(with_ids, table) for table in searched])
     return Promotion(waiting, kept, dict(added))
 
 

@@ -79,12 +79,13 @@ def stream_exchange_folder(spark: SparkSession, folder: str, now: datetime = AS_
     answers = answers.distinct().selectExpr("*", "left(string(received_at), 13) AS hour")
     answers = dated(answers, ["batch_id", "hour"], "received_at", "max")
     warehouse, root = sandbox(spark, folder, "attempts"), new_folder(spark, "stream")
+    before = warehouse.current()
     for number, period in enumerate(periods(answers.select("received_at"))):
         files, clock = Exchange(f"{root}/exchange/{number}"), partial(min, period[1], now)
         write_manifests(during(records, "claimed_at", period), files.manifests)
         write_results(during(answers, "received_at", period), files.results, dated=True)
         exchange.watch_exchange(warehouse, f"{root}/exchange", f"{root}/checkpoint", clock=clock).awaitTermination()
-    return _fate_of_claims(records, warehouse.current())
+    return _fate_of_claims(records, warehouse.current().since(before.version))
 
 
 def _fate_of_claims(records: DataFrame, tables: Tables) -> DataFrame:

@@ -50,6 +50,8 @@ def watch_exchange(
     spark, sweeps = warehouse.spark, Sweeps()
 
     def take_in(increment: Increment) -> None:
+        if increment.size:
+            warehouse.copy_open_rows("attempts")
         tables, now = warehouse.current(), clock()
         texts, known = [increment.rows] if increment.size else [], exchange.known_files(tables)
         if swept := not increment.is_repeated and sweeps.is_due():

@@ -135,3 +135,19 @@ def test_three_rejects_in_a_row_stop_the_stream_but_not_its_restart(watched):
     stopped = contents(watched.warehouse, "attempts", "rejected_files")
     watched.catch_up()
     assert contents(watched.warehouse, "attempts", "rejected_files") == stopped
+
+
+def test_arriving_results_find_their_claims_without_the_history(spark, warehouse_of, tmp_path):
+    statuses = [(1, "processing"), (None, "processing"), (2, None), (3, "active"), (3, "active")]
+    watched = Watched(warehouse_of(attempts=[{"id": id_, "status": status} for id_, status in statuses]), tmp_path)
+    files = {"batch_id=1/manifest.json": manifest(1), "batch_id=1/twice.csv": SOUND + "1;2;S\n;;\n"}
+    watched.land(files | {"batch_id=2/early.csv": SOUND, "batch_id=9/no rows.csv": "CPF;UC\n"})
+    watched.catch_up()
+
+    tables = watched.warehouse.current()
+    attempts = [(None, "processing"), (1, "pending"), (2, None), (3, "active"), (3, "active"), (4, "active")]
+    assert rows(tables["attempts"], "id", "status") == attempts
+    assert rows(tables["result_log"], "line_no", "outcome") == [(0, "applies"), (1, "repeat"), (2, "missing id")]
+    assert rows(tables["held_results"], "batch_id") == [(2,)]
+    claims = spark.read.parquet(*tables.open_rows("attempts", "processing").inputFiles())
+    assert rows(claims, "id") == [(None,), (1,)]

@@ -8,6 +8,7 @@ import pytest
 from holdercheck.operators import joins, key_filters, lookup, queue
 from holdercheck.plans import claims, cycles, promotion, staging
 from holdercheck.schemas import IDS_PER_RANGE
+from holdercheck.sources.tables import Tables
 from holdercheck.sources.warehouse import Changes, Warehouse
 from tests.support import EARLIER, HEADER, NOW, frame, queue_of, rows, settings, tax_id, unit
 
@@ -83,3 +84,26 @@ def test_staged_rows_are_sorted_only_for_many_lists(warehouse_of, tmp_path, monk
     assert rows(warehouse.current()["staged_rows"], "id", "import_id", "tax_id") == [(n, n, tax_id(n)) for n in (1, 2)]
     written = commit.call_args.args[1].append["staged_rows"]
     assert ("rangepartitioning" in written._jdf.queryExecution().executedPlan().toString()) == is_spread
+
+
+def test_the_last_ids_of_all_entities_take_one_scan_of_each_table(spark, warehouse_of):
+    dangling = {"id": 7, "customer_id": 30, "unit_id": 40}
+    warehouse = warehouse_of(
+        customers=[{"id": 2}, {"id": None}],
+        units=[{"id": 50, "customer_id": None}],
+        attempts=[dangling, dangling, {"id": None}],
+        phones=[{"id": -3}],
+        addresses=[],
+    )
+
+    def last_ids(tables):
+        with mock.patch.object(Tables, "_read", autospec=True, side_effect=Tables._read) as read:
+            tables.find_last_ids(promotion.ENTITY_TABLES)
+            ids = [tables.last_id(table) for table in promotion.ENTITY_TABLES]
+        return ids, sorted(call.args[1] for call in read.call_args_list)
+
+    tables = warehouse.current()
+    assert last_ids(tables) == ([30, 50, 7, 0, 0], sorted(promotion.ENTITY_TABLES))
+    later = frame(spark, "addresses", [{"id": 4, "customer_id": 1, "unit_id": 60}])
+    tables = warehouse.commit(tables, Changes(append={"addresses": later}))
+    assert last_ids(tables) == ([30, 60, 7, 0, 4], ["addresses"])
